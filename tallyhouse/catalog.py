@@ -2,21 +2,48 @@
 
 from collections.abc import Callable
 from importlib import import_module
+from importlib.util import find_spec
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.plans import markets, portfolio, star
+from tallyhouse import streaming
+from tallyhouse.plans import (
+    costs,
+    customers,
+    ingest,
+    layout,
+    markets,
+    model_outputs,
+    portfolio,
+    quality,
+    questions,
+    refreshes,
+    retrieval,
+    shop,
+    star,
+    workload,
+)
 
-SUBJECTS = (star, markets, portfolio)
+SUBJECTS = (
+    *(ingest, star, markets, portfolio),
+    *(shop, streaming, customers),
+    *(costs, workload, refreshes),
+    *(quality, layout),
+    *(questions, model_outputs, retrieval),
+)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: getattr(subject, name) for subject in SUBJECTS for name in subject.__all__
 }
 
-# DuckDB SQL that gives a job's result under its default arguments, where SQL can state it.
-SQL: dict[str, str] = {
-    name: statement
-    for subject in SUBJECTS
-    for name in subject.__all__
-    if (statement := getattr(import_module(f"{subject.__name__}.sql"), name.upper(), None))
-}
+
+def _statements(subject: ModuleType) -> dict[str, str]:
+    """The constants in a subject's ``sql`` module that are named after one of its jobs."""
+    module = f"{subject.__name__}.sql"
+    constants = vars(import_module(module)) if find_spec(module) else {}
+    return {name: constants[name.upper()] for name in subject.__all__ if name.upper() in constants}
+
+
+# DuckDB SQL that gives a job's whole result under its default arguments, where SQL can state it.
+SQL: dict[str, str] = {name: text for subject in SUBJECTS for name, text in _statements(subject).items()}

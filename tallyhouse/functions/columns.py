@@ -66,4 +66,4 @@ def record(**fields: Column) -> Column:
 
 def integer_array(values: Iterable[int]) -> Column:
     """A constant array, built in one call however long it is."""
-    return F.expr(f"array({','.join(str(int(value)) for value in values)})").cast("array<int>")
+    return F.expr(f"array({','.join(str(int(value)) for value in values)})").cast("array<bigint>")

@@ -67,3 +67,14 @@ def as_string_list(value: ColumnOrName) -> Column:
 def text_of(value: ColumnOrName) -> Column:
     """A string's text or any other value's JSON text; null for a JSON null."""
     return column(value).try_cast("string")
+
+
+def texts_of(value: ColumnOrName) -> Column:
+    """The texts of an array's elements. Any other value is a list of one, and a missing or null one is empty."""
+    elements = F.transform(as_array(value), lambda element: F.coalesce(text_of(element), F.lit("null")))
+    return F.coalesce(elements, F.array_compact(F.array(text_of(value))))
+
+
+def parse_text_list(text: ColumnOrName) -> Column:
+    """The elements of a JSON array stored as text; empty if the text is anything else."""
+    return F.coalesce(parse(text).try_cast("array<string>"), F.array())

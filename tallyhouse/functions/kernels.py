@@ -1,0 +1,118 @@
+"""The NumPy steps that tasks run on one bounded piece of a vector, text or graph job.
+
+They are pickled by value, so they travel with the task and the executors don't need this package installed.
+"""
+
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# The most cosines that a task holds at once.
+_TILE_SIZE = 2_000_000
+
+
+def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A column of equally long, non-zero vectors as a matrix of doubles whose rows have length 1."""
+    matrix = pc.list_flatten(vectors).to_numpy().astype("float64").reshape(len(vectors), -1)
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
+def greatest_columns(scores: np.ndarray, count: int) -> np.ndarray:
+    """For each row, the columns of its ``count`` greatest scores, in no particular order."""
+    count = min(count, scores.shape[1])
+    return np.argpartition(scores, -count, axis=1)[:, -count:]
+
+
+def true_columns(mask: np.ndarray, first: int) -> pa.ListArray:
+    """For each row, the list of columns in which it is true, the leftmost column being number ``first``."""
+    offsets = np.concatenate([[0], np.cumsum(mask.sum(axis=1))])
+    return pa.ListArray.from_arrays(offsets.astype("int32"), (np.nonzero(mask)[1] + first).astype("int32"))
+
+
+def _merge_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Join the components of the linked nodes. A node's label is the least node of its component."""
+    while (apart := labels[left] != labels[right]).any():
+        left, right = labels[left[apart]], labels[right[apart]]
+        np.minimum.at(labels, np.maximum(left, right), np.minimum(left, right))
+        while ((roots := labels[labels]) != labels).any():
+            labels = roots
+    return labels
+
+
+def component_labels(edges: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every ``node`` of a small graph with the least node of its ``component``."""
+    if pairs := [np.column_stack([batch["source"], batch["target"]]) for batch in edges]:
+        nodes, ends = np.unique(np.concatenate(pairs).ravel(), return_inverse=True)
+        labels = _merge_labels(np.arange(len(nodes)), ends[::2], ends[1::2])
+        yield pa.record_batch({"node": nodes, "component": nodes[labels]})
+
+
+def _cosine_tiles(members: pa.Table, probes: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Probe rows, member rows and their cosines, for every ``cell`` and the probes that list it in ``cells``."""
+    member_vectors, probe_vectors = unit_rows(members["embedding"]), unit_rows(probes["embedding"])
+    member_cells, visited = members["cell"].to_numpy(), pc.list_flatten(probes["cells"]).to_numpy()
+    order = np.argsort(visited, kind="stable")
+    visited, visitors = visited[order], pc.list_parent_indices(probes["cells"]).to_numpy()[order]
+    for cell in np.unique(member_cells):
+        inside = np.flatnonzero(member_cells == cell)
+        start, stop = np.searchsorted(visited, [cell, cell + 1])
+        step = max(1, _TILE_SIZE // len(inside))
+        for first in range(start, stop, step):
+            asking = visitors[first : min(first + step, stop)]
+            yield asking, inside, probe_vectors[asking] @ member_vectors[inside].T
+
+
+def nearest_members(members: pa.Table, probes: pa.Table, count: int) -> pa.Table:
+    """Each probe's ``count`` most similar members other than itself: ``id``, ``other``, ``cosine``, ``cell``."""
+    member_ids, probe_ids = members["id"].to_numpy(), probes["id"].to_numpy()
+    best, best_rows = np.full((len(probes), count), -np.inf), np.zeros((len(probes), count), "int64")
+    for asking, inside, cosines in _cosine_tiles(members, probes):
+        cosines[probe_ids[asking, None] == member_ids[inside]] = -np.inf
+        leaders = greatest_columns(cosines, count)
+        scores = np.hstack([best[asking], np.take_along_axis(cosines, leaders, 1)])
+        rows = np.hstack([best_rows[asking], inside[leaders]])
+        kept = greatest_columns(scores, count)
+        best[asking], best_rows[asking] = np.take_along_axis(scores, kept, 1), np.take_along_axis(rows, kept, 1)
+    found = np.isfinite(best)
+    return pa.table(
+        {
+            "id": probe_ids[np.nonzero(found)[0]],
+            "other": member_ids[best_rows[found]],
+            "cosine": np.clip(best[found], -1, 1),
+            "cell": members["cell"].to_numpy()[best_rows[found]],
+        }
+    )
+
+
+def linked_members(members: pa.Table, probes: pa.Table, threshold: float) -> pa.Table:
+    """Edges that connect whatever the links of at least ``threshold`` connect: under one per vector, not per link."""
+    nodes, node_of = np.unique(np.concatenate([members["id"].to_numpy(), probes["id"].to_numpy()]), return_inverse=True)
+    labels = np.arange(len(nodes))
+    for asking, inside, cosines in _cosine_tiles(members, probes):
+        rows, columns = np.nonzero(cosines >= threshold)
+        labels = _merge_labels(labels, node_of[len(members) + asking[rows]], node_of[inside[columns]])
+    joined = labels != np.arange(len(nodes))
+    return pa.table({"source": nodes[joined], "target": nodes[labels[joined]]})
+
+
+def keyword_scores(documents: pa.Table, questions: pa.Table) -> Iterator[np.ndarray]:
+    """For each question, every document's sum of weight products over the ``terms`` that the two share."""
+    held = pc.list_flatten(documents["terms"]).combine_chunks()
+    words = held.field("term").dictionary_encode()
+    order = np.argsort(words.indices.to_numpy(), kind="stable")
+    holders = pc.list_parent_indices(documents["terms"]).to_numpy()[order]
+    weights = held.field("weight").to_numpy()[order]
+    starts = np.searchsorted(words.indices.to_numpy()[order], np.arange(len(words.dictionary) + 1))
+    postings = {word: slice(*starts[number : number + 2]) for number, word in enumerate(words.dictionary.to_pylist())}
+    for asked in questions["terms"]:
+        scores = np.zeros(len(documents))
+        for term in asked.as_py():
+            if span := postings.get(term["term"]):
+                scores[holders[span]] += weights[span] * term["weight"]
+        yield scores

@@ -69,6 +69,16 @@ def sum_credits(value: ColumnOrName) -> Column:
     return F.sum(value).cast(CREDITS)
 
 
+def sum_gib(byte_count: ColumnOrName) -> Column:
+    """The sum of byte counts in GiB. Added as doubles, since a large history's bytes overflow a bigint."""
+    return F.sum(column(byte_count) / GIB)
+
+
+def approximate_p95(value: ColumnOrName) -> Column:
+    """The 95th percentile from a mergeable sketch, within a thousandth of the right rank."""
+    return F.percentile_approx(value, 0.95, 1000)
+
+
 def sum_if(condition: Column, value: ColumnOrName) -> Column:
     """The sum over the rows that meet a condition; 0 if there are none."""
     return or_zero(F.sum(F.when(condition, column(value))))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import present
 from tallyhouse.functions.numbers import or_zero, sum_if
 from tallyhouse.operators.joins import key_join
-from tallyhouse.operators.reshape import stack
+from tallyhouse.operators.reshape import stack, with_placeholders
 
 Tables = Mapping[str, DataFrame]
 
@@ -94,11 +94,8 @@ def check_constraints(tables: Tables, constraints: Sequence[Constraint]) -> Data
 
 def audit_summary(findings: DataFrame, constraints: Sequence[Constraint]) -> DataFrame:
     """One row per constraint from the result of ``check_constraints``, also where its table is empty."""
-    declared = findings.sparkSession.range(1).select(
-        F.explode(F.lit([constraint.name for constraint in constraints])).alias("constraint_name")
-    )
     return (
-        findings.unionByName(declared, allowMissingColumns=True)
+        with_placeholders(findings, constraint_name=[constraint.name for constraint in constraints])
         .groupBy("constraint_name")
         .agg(
             or_zero(F.sum("row_count")).alias("checked_rows"),

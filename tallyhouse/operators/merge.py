@@ -1,5 +1,6 @@
 """The MERGE statements that the jobs need, against stored tables. Each writes only the rows that change."""
 
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -28,13 +29,17 @@ def insert_new(table: StoredTable, rows: DataFrame, surrogate: str | None = None
     return table.append(new)
 
 
-def upsert_newer(table: StoredTable, rows: DataFrame, version: Column, **notes: Any) -> DataFrame:
-    """Keep the row with the greatest ``version`` for each key, and return the rows that were written.
+def upsert_newer(
+    table: StoredTable, rows: DataFrame, version: Column, keep: Sequence[str] = (), **notes: Any
+) -> DataFrame:
+    """Store the row with the greatest ``version`` for each key, and return the rows that were written.
 
-    A late row with a smaller version than the stored one changes nothing, so arrival order doesn't matter.
+    A late row with a smaller version than the stored one changes nothing, so arrival order doesn't matter. The
+    columns in ``keep`` are set on insert and never updated.
     """
     arrived = greatest_per_key(rows, table.key, version)
-    stored = table.read_or_empty(rows).select(*table.key, version.alias("_stored"))
+    stored = table.read_or_empty(rows).select(*table.key, F.struct(version.alias("_version"), *keep).alias("_stored"))
     compared = key_join(arrived, stored, table.key, "left", null_safe=True)
-    newer = compared.where(F.col("_stored").isNull() | (version > F.col("_stored")))
-    return table.upsert(newer.drop("_stored"), **notes)
+    newer = compared.where(F.col("_stored").isNull() | (version > F.col("_stored._version")))
+    kept = {name: F.coalesce(f"_stored.{name}", name) for name in keep}
+    return table.upsert(newer.withColumns(kept).drop("_stored"), **notes)

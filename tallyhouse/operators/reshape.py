@@ -23,3 +23,11 @@ def numbered_lines(rows: DataFrame, text: str) -> DataFrame:
     others = [name for name in rows.columns if name != text]
     lines = rows.select(*others, F.posexplode(F.split(text, r"\r?\n")).alias("line_no", "line"))
     return lines.withColumn("line_no", F.col("line_no") + 1).where(F.col("line") != "")
+
+
+def with_placeholders(rows: DataFrame, **labels: Iterable[str]) -> DataFrame:
+    """Add an otherwise null row for each combination of labels, so that grouping also reports empty groups."""
+    placeholders = rows.sparkSession.range(0, 1, 1, 1).drop("id")
+    for name, values in labels.items():
+        placeholders = placeholders.withColumn(name, F.explode(F.lit(list(values))))
+    return rows.unionByName(placeholders, allowMissingColumns=True)

@@ -41,11 +41,11 @@ class MarketCalendar:
         slots: list[int] = []
         for slot, market_day in enumerate(self.epoch_days):
             slots += [slot] * (market_day - first + 1 - len(slots))
-        return F.get(integer_array(slots), F.greatest(F.unix_date(day) - first, F.lit(0)))
+        return F.get(integer_array(slots), F.greatest(F.unix_date(day) - first, F.lit(0))).cast("int")
 
     def date(self, slot: str) -> Column:
         """The date of a slot."""
-        return F.date_from_unix_date(F.get(integer_array(self.epoch_days), F.col(slot)))
+        return F.date_from_unix_date(F.get(integer_array(self.epoch_days), F.col(slot)).cast("int"))
 
     def histories(self, series: DataFrame, value: Column, *, carry: bool) -> DataFrame:
         """Per ticker, ``history`` with an element for every slot.

@@ -1,9 +1,10 @@
 """Reading the raw tables, each a Parquet file or folder named ``<table>.parquet`` in one data folder."""
 
+from collections.abc import Iterator, Mapping, Sequence
 from datetime import datetime
 
-from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -27,6 +28,22 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
 
 
+class RawTables(Mapping[str, DataFrame]):
+    """A data folder's tables by name. Only those that are asked for need to exist."""
+
+    def __init__(self, spark: SparkSession, data_dir: str) -> None:
+        self._spark, self._data_dir = spark, data_dir
+
+    def __getitem__(self, table: str) -> DataFrame:
+        return read_table(self._spark, self._data_dir, table)
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(SCHEMAS)
+
+    def __len__(self) -> int:
+        return len(SCHEMAS)
+
+
 def read_checked(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Like ``read_table``, but fail at once where a missing column would otherwise be read as nulls."""
     path = table_path(data_dir, table)
@@ -59,3 +76,8 @@ def log_records(account_log: DataFrame, record_type: str, details: str) -> DataF
 def ingested(rows: DataFrame, *, since: datetime | None = None, before: datetime | None = None) -> DataFrame:
     """The rows of a landing table that arrived in a half-open period. Either end may be left open."""
     return rows.where(within("_ingested_at", since, before))
+
+
+def visible_at(refresh_times: Sequence[datetime]) -> list[tuple[datetime, datetime | None]]:
+    """Pair each refresh time with its arrival cutoff. Past refreshes see what had arrived; the last sees all."""
+    return [*((time, time) for time in refresh_times[:-1]), (refresh_times[-1], None)]

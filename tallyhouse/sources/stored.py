@@ -64,6 +64,11 @@ class Version:
     layers: list[Layer] = field(default_factory=list)
     notes: dict[str, Any] = field(default_factory=dict)
 
+    @property
+    def published_at(self) -> datetime:
+        """The time from which this was the table's state."""
+        return datetime.fromisoformat(self.time)
+
 
 class StoredTable:
     """A handle on a result table, showing the version it was opened at plus its own writes.
@@ -114,6 +119,11 @@ class StoredTable:
         """The notes committed so far."""
         return self.version.notes
 
+    @property
+    def versions_folder(self) -> str:
+        """The folder that gains a file whenever a version is published."""
+        return f"{self.path}/versions"
+
     def history(self) -> Iterator[Version]:
         """The published versions that led to this one, newest first."""
         version = self._load(self.version.number)
@@ -146,6 +156,10 @@ class StoredTable:
         added = [folder for layer in self.version.layers for folder in layer.rows if folder not in seen]
         return self._scan(added, StructType.fromJson(self.version.schema))
 
+    def start_over(self) -> None:
+        """Make this handle see an empty table, so that its next write replaces the rows and the notes."""
+        self.version = Version(number=self.version.number)
+
     def overwrite(self, rows: DataFrame, **notes: Any) -> DataFrame:
         """Replace the contents. Like every write, returns the written rows as read back from storage."""
         folder = self._write(rows, self._sort_by)
@@ -211,7 +225,7 @@ class StoredTable:
         return self.spark.read.load(paths, self._format, schema, **_FORMAT_OPTIONS[self._format])
 
     def _version_file(self, number: int) -> str:
-        return f"{self.path}/versions/{number:08d}.json"
+        return f"{self.versions_folder}/{number:08d}.json"
 
     def _load(self, number: int) -> Version:
         if number == 0:

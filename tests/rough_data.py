@@ -7,7 +7,6 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 from tallyhouse.sources.schemas import SCHEMAS
@@ -39,14 +38,13 @@ MAY_REPEAT = ("raw_trades", "raw_prices", "raw_users", "raw_accounts", "raw_orde
 
 
 def _with_nulls(values: pa.Array, random: np.random.Generator) -> pa.Array:
-    gone = pa.array(random.random(len(values)) < 0.06)
+    gone = (random.random(len(values)) < 0.06) | values.is_null().to_numpy(zero_copy_only=False)
     if pa.types.is_struct(values.type):
         fields = [_with_nulls(field, random) for field in values.flatten()]
-        return pa.StructArray.from_arrays(fields, fields=list(values.type), mask=pc.or_(gone, values.is_null()))
-    if pa.types.is_list(values.type) and not pa.types.is_floating(values.type.value_type):
-        elements = _with_nulls(values.values, random)
-        values = pa.ListArray.from_arrays(values.offsets, elements, values.type, mask=values.is_null())
-    return values.take(pa.array(np.arange(len(values)), mask=gone.to_numpy(zero_copy_only=False)))
+        values = pa.StructArray.from_arrays(fields, fields=list(values.type))
+    elif pa.types.is_list(values.type) and not pa.types.is_floating(values.type.value_type):
+        values = pa.ListArray.from_arrays(values.offsets, _with_nulls(values.values, random), values.type)
+    return values.take(pa.array(np.arange(len(values)), mask=gone))
 
 
 def write_rough_copy(source: Path, target: Path, seed: int = 7) -> None:
@@ -63,6 +61,10 @@ def write_rough_copy(source: Path, target: Path, seed: int = 7) -> None:
             columns[column] = values if protected else _with_nulls(values.combine_chunks(), random)
         copies = np.repeat(random.choice(everyone, 3), table.num_rows // 10) if name in MAY_REPEAT else everyone[:0]
         shuffled = random.permutation(np.concatenate([everyone, copies]))
+        if "_seq" in columns:
+            # Rows with the same feed position must stay copies, so they share the damage done to the first.
+            _, first, group = np.unique(table["_seq"].to_numpy(), return_index=True, return_inverse=True)
+            shuffled = first[group][shuffled]
         pq.write_table(pa.table(columns).take(shuffled), target / f"{name}.parquet")
 
 

@@ -80,7 +80,8 @@ def assert_same_rows(actual: Sequence[Sequence], expected: Sequence[Sequence], t
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path, tolerance: float = 1e-9) -> None:
     """Assert that a result has the column names, types and rows of the SQL."""
     expected = connect(data_dir).sql(sql)
-    assert result.dtypes == list(zip(expected.columns, map(_spark_type_name, expected.types), strict=True))
+    columns = list(zip(expected.columns, map(_spark_type_name, expected.types), strict=True))
+    assert result.dtypes == columns, f"columns differ: {set(result.dtypes) ^ set(columns) or 'in order'}"
     assert_same_rows(result.collect(), expected.fetchall(), tolerance)
 
 
