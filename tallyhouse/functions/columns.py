@@ -18,17 +18,17 @@ def column(value: ColumnOrName) -> Column:
 
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conjunction of any number of conditions; true if there are none."""
-    return reduce(operator.and_, conditions, F.lit(True))
+    return reduce(operator.and_, list(conditions) or [F.lit(True)])
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
     """The disjunction of any number of conditions; false if there are none."""
-    return reduce(operator.or_, conditions, F.lit(False))
+    return reduce(operator.or_, list(conditions) or [F.lit(False)])
 
 
 def present(*values: ColumnOrName) -> Column:
     """Whether none of the values is null."""
-    return all_of(column(value).isNotNull() for value in values)
+    return all_of(map(F.isnotnull, values))
 
 
 def holds(condition: Column) -> Column:
@@ -55,13 +55,13 @@ def all_labels(conditions: Mapping[str, Column]) -> Column:
 
 def translate(value: ColumnOrName, table: Mapping[Any, Any], otherwise: Any = None) -> Column:
     """Look a value up in a short table of constants."""
-    matches = [F.when(column(value) == key, F.lit(result)) for key, result in table.items()]
-    return F.coalesce(*matches, F.lit(otherwise))
+    value = column(value)
+    return F.coalesce(*[F.when(value == key, result) for key, result in table.items()], F.lit(otherwise))
 
 
-def record(**fields: Column) -> Column:
+def record(**fields: ColumnOrName) -> Column:
     """A struct with the given field names."""
-    return F.struct(*[value.alias(name) for name, value in fields.items()])
+    return F.struct(*[column(value).alias(name) for name, value in fields.items()])
 
 
 def integer_array(values: Iterable[int]) -> Column:

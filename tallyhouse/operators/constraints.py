@@ -1,14 +1,20 @@
-"""Declared keys, checked against the data. File-based tables enforce none by themselves."""
+"""Declared keys, checked against the data. File-based tables enforce none by themselves.
 
+However many constraints there are, each table is scanned once and there is no join: all keys, and the parent
+keys they should match, are counted in one aggregation. A frequent key is one row by the time it is shuffled.
+"""
+
+from abc import ABC, abstractmethod
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
-from tallyhouse.functions.columns import present
+from tallyhouse.functions.columns import present, record
 from tallyhouse.functions.numbers import or_zero, sum_if
-from tallyhouse.operators.joins import key_join
 from tallyhouse.operators.reshape import stack, with_placeholders
 
 Tables = Mapping[str, DataFrame]
@@ -19,44 +25,37 @@ class ConstraintViolation(RuntimeError):
 
 
 @dataclass(frozen=True)
-class Constraint:
+class Constraint(ABC):
     """A named rule about some columns of a table."""
 
     name: str
     table: str
     columns: Sequence[str]
 
-    def verdicts(self, tables: Tables) -> DataFrame:
-        """One row per distinct key, with its ``row_count`` and whether it ``violates`` the rule.
-
-        Counting first means that a frequent key is one row by the time it is shuffled or joined.
-        """
-        counts = tables[self.table].groupBy(*self.columns).agg(F.count("*").alias("row_count"))
-        return self._judge(counts, tables)
-
-    def _judge(self, counts: DataFrame, tables: Tables) -> DataFrame:
-        raise NotImplementedError
+    @abstractmethod
+    def is_violated(self, key: Sequence[str]) -> Column:
+        """Judge one distinct key from its columns, its ``row_count`` and whether it is ``in_parent``."""
 
 
 class Unique(Constraint):
     """No key occurs twice, null being equal to null."""
 
-    def _judge(self, counts: DataFrame, tables: Tables) -> DataFrame:
-        return counts.withColumn("violates", F.col("row_count") > 1)
+    def is_violated(self, key: Sequence[str]) -> Column:
+        return F.col("row_count") > 1
 
 
 class NotNull(Constraint):
     """None of the columns is null."""
 
-    def _judge(self, counts: DataFrame, tables: Tables) -> DataFrame:
-        return counts.withColumn("violates", ~present(*self.columns))
+    def is_violated(self, key: Sequence[str]) -> Column:
+        return ~present(*key)
 
 
 class PrimaryKey(Constraint):
     """Unique and not null."""
 
-    def _judge(self, counts: DataFrame, tables: Tables) -> DataFrame:
-        return counts.withColumn("violates", (F.col("row_count") > 1) | ~present(*self.columns))
+    def is_violated(self, key: Sequence[str]) -> Column:
+        return (F.col("row_count") > 1) | ~present(*key)
 
 
 @dataclass(frozen=True)
@@ -66,14 +65,31 @@ class ForeignKey(Constraint):
     parent: str
     parent_columns: Sequence[str]
 
-    def _judge(self, counts: DataFrame, tables: Tables) -> DataFrame:
-        parents = tables[self.parent].select(*self.parent_columns).toDF(*self.columns).distinct()
-        matched = key_join(counts, parents.withColumn("_found", F.lit(True)), self.columns, "left")
-        return matched.withColumn("violates", F.col("_found").isNull()).drop("_found")
+    def is_violated(self, key: Sequence[str]) -> Column:
+        return ~(F.col("in_parent") & present(*key))
 
 
-def _key_text(constraint: Constraint) -> Column:
-    return F.to_json(F.struct(*constraint.columns), {"ignoreNullFields": "false"})
+class _KeySlots:
+    """Columns that can hold the key of any constraint: one for each position in a key and type found there."""
+
+    def __init__(self, tables: Tables, constraints: Sequence[Constraint]) -> None:
+        schemas = {name: tables[name].schema for name in {constraint.table for constraint in constraints}}
+        self._names: dict[tuple[int, DataType], str] = {}
+        self.of = {
+            constraint.name: [
+                self._names.setdefault((place, schemas[constraint.table][name].dataType), f"key{len(self._names)}")
+                for place, name in enumerate(constraint.columns)
+            ]
+            for constraint in constraints
+        }
+        self._types = {name: data_type for (_, data_type), name in self._names.items()}
+        self.blank = {name: F.lit(None).cast(data_type) for name, data_type in self._types.items()}
+
+    def entry(self, constraint: Constraint, columns: Sequence[str], in_parent: bool) -> Column:
+        """One occurrence of a constraint's key."""
+        slots = zip(self.of[constraint.name], columns, strict=True)
+        values = {slot: F.col(name).try_cast(self._types[slot]) for slot, name in slots}
+        return record(constraint_name=F.lit(constraint.name), in_parent=F.lit(in_parent), **self.blank | values)
 
 
 def check_constraints(tables: Tables, constraints: Sequence[Constraint]) -> DataFrame:
@@ -81,15 +97,25 @@ def check_constraints(tables: Tables, constraints: Sequence[Constraint]) -> Data
 
     The rows that pass are counted too, under a null key, so the result alone gives the whole audit.
     """
-    findings = stack(
-        constraint.verdicts(tables).select(
-            F.lit(constraint.name).alias("constraint_name"),
-            F.when(F.col("violates"), _key_text(constraint)).alias("violating_key"),
-            "row_count",
-        )
-        for constraint in constraints
+    slots, entries = _KeySlots(tables, constraints), defaultdict(list)
+    for constraint in constraints:
+        entries[constraint.table].append(slots.entry(constraint, constraint.columns, in_parent=False))
+        if isinstance(constraint, ForeignKey):
+            entries[constraint.parent].append(slots.entry(constraint, constraint.parent_columns, in_parent=True))
+    keys = (
+        stack(tables[name].select(F.inline(F.array(*found))) for name, found in entries.items())
+        .groupBy("constraint_name", *slots.blank)
+        .agg(F.count_if(~F.col("in_parent")).alias("row_count"), F.bool_or("in_parent").alias("in_parent"))
+        .where(F.col("row_count") > 0)
     )
-    return findings.groupBy("constraint_name", "violating_key").agg(F.sum("row_count").alias("row_count"))
+
+    def text_if_violating(constraint: Constraint) -> Column:
+        key = slots.of[constraint.name]
+        text = F.to_json(record(**dict(zip(constraint.columns, key, strict=True))), {"ignoreNullFields": "false"})
+        return F.when((F.col("constraint_name") == constraint.name) & constraint.is_violated(key), text)
+
+    violating_key = F.coalesce(*map(text_if_violating, constraints)).alias("violating_key")
+    return keys.groupBy("constraint_name", violating_key).agg(F.sum("row_count").alias("row_count"))
 
 
 def audit_summary(findings: DataFrame, constraints: Sequence[Constraint]) -> DataFrame:
@@ -106,13 +132,17 @@ def audit_summary(findings: DataFrame, constraints: Sequence[Constraint]) -> Dat
     )
 
 
-def enforce(tables: Tables, constraints: Sequence[Constraint]) -> None:
-    """Raise ``ConstraintViolation`` naming every constraint that the data breaks."""
-    raise_if_untrusted(audit_summary(check_constraints(tables, constraints), constraints))
+def violating_rows(findings: DataFrame) -> dict[str, int]:
+    """The broken constraints in the result of ``check_constraints``, with the number of rows that break each."""
+    return dict(findings.where(present("violating_key")).groupBy("constraint_name").sum("row_count").collect())
 
 
-def raise_if_untrusted(summary: DataFrame) -> None:
-    """Raise ``ConstraintViolation`` if an audit summary lists any violation."""
-    broken = summary.where(~F.col("trusted")).select("constraint_name", "violating_rows").collect()
-    if broken:
-        raise ConstraintViolation("; ".join(f"{name} is broken by {rows} rows" for name, rows in sorted(broken)))
+def raise_if_any(violations: Mapping[str, int]) -> None:
+    """Raise ``ConstraintViolation`` naming every broken constraint, if there is one."""
+    if violations:
+        raise ConstraintViolation("; ".join(f"{rows} rows break {name}" for name, rows in sorted(violations.items())))
+
+
+def enforce(tables: Tables, constraints: Sequence[Constraint]) -> None:
+    """Raise ``ConstraintViolation`` unless the data satisfies all the constraints."""
+    raise_if_any(violating_rows(check_constraints(tables, constraints)))

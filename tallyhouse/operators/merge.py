@@ -3,14 +3,27 @@
 from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import key_join
-from tallyhouse.operators.ordered import with_serial_numbers
 from tallyhouse.operators.picking import greatest_per_key
 from tallyhouse.sources.stored import StoredTable
 
+# Fixed, so that surrogate keys don't depend on the size of the cluster.
+_KEY_LANES = 4096
+
+
+def with_surrogate_keys(rows: DataFrame, unique: Sequence[str], name: str, after: int = 0) -> DataFrame:
+    """Give every row a different number above ``after``. The same rows get the same numbers, with some gaps.
+
+    Rows are hashed into lanes, and lane i hands out the numbers that leave the remainder i. So the lanes needn't
+    know of each other, and a retried task numbers its rows as before.
+    """
+    lane = F.pmod(F.xxhash64(*unique), F.lit(_KEY_LANES))
+    turn = F.row_number().over(Window.partitionBy(lane).orderBy(*unique)).cast("bigint") - 1
+    return rows.withColumn(name, turn * _KEY_LANES + lane + (after + 1))
+
 
 def absent_from(table: StoredTable, rows: DataFrame) -> DataFrame:
     """The rows whose key the table doesn't hold."""
@@ -20,12 +33,12 @@ def absent_from(table: StoredTable, rows: DataFrame) -> DataFrame:
 def insert_new(table: StoredTable, rows: DataFrame, surrogate: str | None = None) -> DataFrame:
     """Insert the rows, one per key, whose key is new, and return them. Stored rows never change.
 
-    With ``surrogate``, new rows get consecutive numbers in that column, following the greatest one in use.
+    With ``surrogate``, new rows get keys in that column that are greater than any in use.
     """
     new = absent_from(table, rows)
     if surrogate:
         used = table.read().agg(F.max(surrogate)).first()[0] if table.exists else None
-        new = with_serial_numbers(new, table.key, surrogate, after=used or 0).select(surrogate, *rows.columns)
+        new = with_surrogate_keys(new, table.key, surrogate, after=used or 0).select(surrogate, *rows.columns)
     return table.append(new)
 
 

@@ -17,9 +17,6 @@ from tallyhouse.functions.numbers import add_known, or_zero
 from tallyhouse.operators.joins import key_join, lookup_join
 from tallyhouse.sources.scratch import materialize
 
-# Fixed, so that the same keys get the same serial numbers on any cluster.
-_SERIAL_BLOCKS = 4096
-
 _START, _END = Window.unboundedPreceding, Window.unboundedFollowing
 
 
@@ -87,14 +84,25 @@ def in_order(
 ) -> DataFrame:
     """Add a column for each measure, computed over each key's rows in the given order."""
     # Range boundaries come from a sample, so the blocks are written once for both passes to see the same ones.
-    blocks = rows.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id())
-    return _over_blocks(materialize(blocks), keys, order, measures)
-
-
-def with_serial_numbers(rows: DataFrame, unique: Sequence[str], name: str, after: int = 0) -> DataFrame:
-    """Number rows consecutively from ``after + 1``, in a repeatable but otherwise arbitrary order."""
-    blocks = rows.withColumn("_block", F.pmod(F.xxhash64(*unique), F.lit(_SERIAL_BLOCKS)))
-    return _over_blocks(blocks, [], unique, {name: position()}).withColumn(name, F.col(name) + after)
+    blocks = materialize(rows.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id()))
+    group = [*keys, "_block"]
+    carried = {name: f"_carry_{name}" for name in measures}
+    across = Window.partitionBy(*keys).orderBy("_block")
+    corrections = (
+        blocks.groupBy(*group)
+        .agg(*[measure.summary.alias(name) for name, measure in measures.items()])
+        .select(
+            *group,
+            F.count("*").over(across.rowsBetween(_START, _END)).alias("_blocks"),
+            *[measure.carry(F.col(name), across).alias(carried[name]) for name, measure in measures.items()],
+        )
+        .where(F.col("_blocks") > 1)
+        .drop("_blocks")
+    )
+    inside = Window.partitionBy(*group).orderBy(*order)
+    results = {name: measure.finish(F.col(carried[name]), inside) for name, measure in measures.items()}
+    corrected = key_join(blocks, F.broadcast(corrections), group, "left", null_safe=True)
+    return corrected.withColumns(results).drop("_block", *carried.values())
 
 
 def with_running_total(rows: DataFrame, keys: Sequence[str], time: str, value: str, name: str) -> DataFrame:
@@ -124,26 +132,3 @@ def exact_quantile(rows: DataFrame, keys: Sequence[str], value: str, share: floa
     return ranked.groupBy(*keys).agg(
         F.max("_total").alias("values"), (below + (above - below) * F.max(wanted % 1)).alias("quantile")
     )
-
-
-def _over_blocks(
-    blocks: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], measures: dict[str, Measure]
-) -> DataFrame:
-    group = [*keys, "_block"]
-    carried = {name: f"_carry_{name}" for name in measures}
-    across = Window.partitionBy(*keys).orderBy("_block")
-    corrections = (
-        blocks.groupBy(*group)
-        .agg(*[measure.summary.alias(name) for name, measure in measures.items()])
-        .select(
-            *group,
-            F.count("*").over(across.rowsBetween(_START, _END)).alias("_blocks"),
-            *[measure.carry(F.col(name), across).alias(carried[name]) for name, measure in measures.items()],
-        )
-        .where(F.col("_blocks") > 1)
-        .drop("_blocks")
-    )
-    inside = Window.partitionBy(*group).orderBy(*order)
-    results = {name: measure.finish(F.col(carried[name]), inside) for name, measure in measures.items()}
-    corrected = key_join(blocks, F.broadcast(corrections), group, "left", null_safe=True)
-    return corrected.withColumns(results).drop("_block", *carried.values())

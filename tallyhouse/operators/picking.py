@@ -1,6 +1,10 @@
-"""Choosing one or a few rows of every group. Each task cuts its rows down before anything is shuffled."""
+"""Choosing one or a few rows of every group.
 
-from collections.abc import Callable, Sequence
+Spark applies a rank limit of up to 1,000 on the map side as well (``WindowGroupLimit`` in the plan). So however
+large a group is, each task sends on only its own best rows, and no task ever holds the whole group.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,26 +12,6 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import ColumnOrName, present
 
 
-def _pick(rows: DataFrame, keys: Sequence[str], choose: Callable[[Column], Column]) -> DataFrame:
-    others = F.struct(*[name for name in rows.columns if name not in keys])
-    return rows.groupBy(*keys).agg(choose(others).alias("_row")).select(*keys, "_row.*").select(*rows.columns)
-
-
-def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: ColumnOrName) -> DataFrame:
-    """For each key, null included, the row with the greatest ``order``."""
-    return _pick(rows, keys, lambda row: F.max_by(row, order))
-
-
-def latest_versions(rows: DataFrame, *keys: str) -> DataFrame:
-    """For each non-null key of a landing table, the version that came last in its feed."""
-    return greatest_per_key(rows.where(present(*keys)), keys, "_seq")
-
-
-def first_versions(rows: DataFrame, *keys: str) -> DataFrame:
-    """For each non-null key of a landing table, the version that arrived first."""
-    return _pick(rows.where(present(*keys)), keys, lambda row: F.min_by(row, F.struct("_ingested_at", "_seq")))
-
-
 def top_per_group(
     rows: DataFrame,
     keys: Sequence[str],
@@ -39,8 +23,22 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in the column ``rank``.
 
-    Spark applies a rank limit of up to 1,000 on the map side as well, so a large group sends only ``count``
-    rows per task. With ``keep_ties``, equal rows share a rank and all stay.
+    With ``keep_ties``, equal rows share a rank and all stay.
     """
     position = (F.rank() if keep_ties else F.row_number()).over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(rank, position).where(F.col(rank) <= count)
+
+
+def greatest_per_key(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
+    """For each key, null included, the row with the greatest value."""
+    return top_per_group(rows, keys, [value.desc()], 1, "_rank").drop("_rank")
+
+
+def latest_versions(rows: DataFrame, *keys: str) -> DataFrame:
+    """For each non-null key of a landing table, the version that came last in its feed."""
+    return greatest_per_key(rows.where(present(*keys)), keys, F.col("_seq"))
+
+
+def first_versions(rows: DataFrame, *keys: str) -> DataFrame:
+    """For each non-null key of a landing table, the version that arrived first."""
+    return top_per_group(rows.where(present(*keys)), keys, ["_ingested_at", "_seq"], 1, "_rank").drop("_rank")

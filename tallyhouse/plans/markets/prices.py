@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import present
 from tallyhouse.functions.numbers import is_finite
+from tallyhouse.operators.picking import latest_versions
 from tallyhouse.sources.raw import read_table
 
 
@@ -20,8 +21,8 @@ def usable_quotes(prices: DataFrame) -> DataFrame:
 
 def daily_closes(prices: DataFrame) -> DataFrame:
     """Per ticker and date, the ``close_price`` and ``volume`` of the last usable version."""
-    by_day = usable_quotes(prices).groupBy("ticker", "price_date")
-    return by_day.agg(*[F.max_by(name, "_seq").alias(name) for name in ("close_price", "volume")])
+    latest = latest_versions(usable_quotes(prices), "ticker", "price_date")
+    return latest.select("ticker", "price_date", "close_price", "volume")
 
 
 def latest_closes(prices: DataFrame) -> DataFrame:

@@ -18,7 +18,8 @@ from tallyhouse.operators.constraints import (
     Unique,
     audit_summary,
     check_constraints,
-    raise_if_untrusted,
+    raise_if_any,
+    violating_rows,
 )
 from tallyhouse.operators.reshape import stack
 from tallyhouse.operators.rules import RowRule, count_violations, find_violations
@@ -82,10 +83,9 @@ def key_constraint_audit(
     """
     findings = materialize(check_constraints(RawTables(spark, data_dir), constraints))
     write_tables(output_or_scratch(spark, output_dir), violating_keys=findings.dropna())
-    summary = audit_summary(findings, constraints)
     if strict:
-        raise_if_untrusted(summary)
-    return summary
+        raise_if_any(violating_rows(findings))
+    return audit_summary(findings, constraints)
 
 
 def rule_violations(

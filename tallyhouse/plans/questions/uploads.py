@@ -7,12 +7,12 @@ from tallyhouse.functions import json_values
 from tallyhouse.functions.columns import all_labels, first_label, holds, present
 from tallyhouse.functions.text import strip_ascii
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.operators.ordered import with_serial_numbers
+from tallyhouse.operators.merge import with_surrogate_keys
 from tallyhouse.plans.questions.bank import CLASSIFIERS, LIST_COLUMNS, stored_bank
 from tallyhouse.session import run_together
 from tallyhouse.sources.raw import read_payloads, read_table
 from tallyhouse.sources.scratch import materialize, output_or_scratch
-from tallyhouse.sources.stored import StoredTable, write_tables
+from tallyhouse.sources.stored import write_tables
 
 DIFFICULTIES = ("simple", "medium", "hard")
 QUESTION_TYPES = ("scenario", "dilemma", "reflection", "debate_starter", "creative", "what_if", "puzzle")
@@ -111,7 +111,7 @@ def import_uploads(payloads: DataFrame, source_bank: DataFrame, output_dir: str)
         F.lit(0).alias("edits_applied"),
     )
     last_id = bank.agg(F.max("question_id")).first()[0] or 0
-    numbered = with_serial_numbers(additions, _ITEM, "question_id", after=last_id).drop(*_ITEM)
+    numbered = with_surrogate_keys(additions, _ITEM, "question_id", after=last_id).drop(*_ITEM)
     counts = [F.count_if(present("item_no") & (F.col("outcome") == name)).alias(name) for name in OUTCOMES]
     run_together(
         spark,

@@ -1,15 +1,17 @@
 """The whole star-schema load: raw tables to dimensions, facts and the position mart, linked by surrogate keys."""
 
+from collections import Counter
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import present
+from tallyhouse.functions.columns import present, translate
 from tallyhouse.functions.numbers import VALUATION
-from tallyhouse.operators.constraints import ForeignKey, PrimaryKey, enforce
+from tallyhouse.operators.constraints import ForeignKey, PrimaryKey, check_constraints, raise_if_any, violating_rows
 from tallyhouse.operators.joins import key_join, lookup_join
-from tallyhouse.operators.reshape import stack
+from tallyhouse.operators.reshape import stack, with_placeholders
 from tallyhouse.plans.star import dimensions, facts, marts
 from tallyhouse.session import run_together
 from tallyhouse.sources.raw import ingested, read_checked
@@ -53,10 +55,16 @@ CONSTRAINTS = (
 _LANDING_TABLES = ("raw_trades", "raw_prices", "raw_users", "raw_accounts")
 
 
-def load_star_schema(
-    spark: SparkSession, data_dir: str, output_dir: str, cutoff: datetime | None = None
-) -> dict[str, DataFrame]:
-    """Load the rows that arrived before ``cutoff``, and return the model's tables by name.
+@dataclass(frozen=True)
+class Load:
+    """The model's tables as one load published them, and the rows of each that its audit found to break a key."""
+
+    tables: dict[str, DataFrame]
+    key_violations: Counter[str]
+
+
+def load_star_schema(spark: SparkSession, data_dir: str, output_dir: str, cutoff: datetime | None = None) -> Load:
+    """Load the rows that arrived before ``cutoff``.
 
     Everything is written as a draft and published only once all declared keys hold. Dimensions are published
     first and never lose a row, so a stop at any point leaves a consistent model, and a restart completes it.
@@ -70,10 +78,14 @@ def load_star_schema(
     _rebuild_facts(tables, raw)
     _rebuild_mart(tables)
     contents = {name: tables[name].read() for name in MODEL}
-    enforce(contents, CONSTRAINTS)
+    violations = violating_rows(check_constraints(contents, CONSTRAINTS))
+    raise_if_any(violations)
     for table in tables.values():
         table.publish()
-    return contents
+    per_table = Counter()
+    for constraint in CONSTRAINTS:
+        per_table[constraint.table] += violations.get(constraint.name, 0)
+    return Load(contents, per_table)
 
 
 def _merge_dimensions(tables: dict[str, StoredTable], raw: dict[str, DataFrame], listings: DataFrame) -> None:
@@ -157,13 +169,15 @@ def star_schema_load(
         )
 
     tallies = stack(
-        tally(name, load, rows)
-        for name in MODEL
-        for load, rows in (("first", first[name]), ("final", final[name]), ("listed", spark.range(1)))
+        tally(name, label, load.tables[name]) for name in MODEL for label, load in (("first", first), ("final", final))
     )
-    return tallies.groupBy("table_name").agg(
-        F.count_if(F.col("load") == "first").alias("first_rows"),
-        F.count_if(F.col("load") == "final").alias("final_rows"),
-        F.sum("control").alias("control_total"),
-        F.lit(0).cast("bigint").alias("key_violations"),
+    return (
+        with_placeholders(tallies, table_name=MODEL)
+        .groupBy("table_name")
+        .agg(
+            F.count_if(F.col("load") == "first").alias("first_rows"),
+            F.count_if(F.col("load") == "final").alias("final_rows"),
+            F.sum("control").alias("control_total"),
+            translate("table_name", final.key_violations).cast("bigint").alias("key_violations"),
+        )
     )
