@@ -1,7 +1,5 @@
 """Arithmetic that gives null, not an error, on a zero divisor or a value out of range."""
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -84,15 +82,6 @@ def sum_if(condition: Column, value: ColumnOrName) -> Column:
     return or_zero(F.sum(F.when(condition, column(value))))
 
 
-def sorted_quantile(values: ColumnOrName, share: Decimal) -> Column:
-    """The linearly interpolated quantile of a sorted array; exact if the elements are decimals."""
-    position = (F.size(values) - 1) * F.lit(share)
-    below = F.get(values, F.floor(position).cast("int"))
-    above = F.get(values, F.ceil(position).cast("int"))
-    places = -share.as_tuple().exponent
-    return below + (above - below) * (position % 1).cast(f"decimal({places + 1},{places})")
-
-
 def dollar_label(amount: ColumnOrName) -> Column:
     """A decimal amount written like ``$2.98T``, ``$3.40M`` or ``$812,400``; ``N/A`` for null or zero."""
     amount = column(amount)

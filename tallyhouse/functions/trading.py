@@ -12,6 +12,13 @@ from tallyhouse.functions.numbers import ratio
 NOTIONAL_TOLERANCE = Decimal("0.01")
 PIPS_PER_UNIT = 10_000
 
+# Formulas for analysts who work in SQL, with their parameters.
+SQL_FUNCTIONS = {
+    "fx_to_usd": ("amount DOUBLE, rate DOUBLE", "amount * rate"),
+    "leveraged_return": ("price_move DOUBLE, leverage DOUBLE", "price_move * leverage"),
+    "coupon_payment": ("face_value DOUBLE, coupon_rate DOUBLE, per_year INT", "face_value * coupon_rate / per_year"),
+}
+
 
 def is_buy() -> Column:
     """Whether a trade's side is BUY in any letter case. Every other side, null included, sells."""
@@ -44,9 +51,8 @@ def reward_to_risk(entry: ColumnOrName, target: ColumnOrName, stop: ColumnOrName
     return F.when(multiple > 0, multiple)
 
 
-def register_sql_functions(spark: SparkSession) -> None:
-    """Make ``fx_to_usd(amount, rate)`` callable from SQL. Spark inlines it, so it costs nothing at run time."""
-    spark.sql(
-        "CREATE OR REPLACE TEMPORARY FUNCTION fx_to_usd(amount DOUBLE, rate DOUBLE) "
-        "RETURNS DOUBLE RETURN amount * rate"
-    )
+def register_sql_functions(spark: SparkSession, *names: str) -> None:
+    """Make some or all of ``SQL_FUNCTIONS`` callable from SQL. Spark inlines them, so they cost nothing extra."""
+    for name in names or SQL_FUNCTIONS:
+        parameters, formula = SQL_FUNCTIONS[name]
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({parameters}) RETURNS DOUBLE RETURN {formula}")

@@ -7,11 +7,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import record
-from tallyhouse.functions.numbers import percent, ratio, sorted_quantile
+from tallyhouse.functions.numbers import percent, ratio
 
 BASELINE_DAYS = 28
 MIN_BASELINE_DAYS = 14
 
+_MILLION = 1_000_000
+
+
+def _in_millionths(amount: Column) -> Column:
+    return (amount * _MILLION).cast("double")
+
 
 def first_breaches(
     daily: DataFrame,
@@ -39,33 +45,36 @@ def first_breaches(
         daily.select(*keys)
         .distinct()
         .join(spans.where(F.col("last_day") >= since), family)
-        .select(*keys, F.explode(F.sequence("first_day", "last_day")).alias("day"), F.lit(0).alias(value))
+        .select(*keys, F.explode(F.sequence("first_day", "last_day")).alias("day"), F.lit(0.0))
     )
-    # Decimals keep a day that is exactly on a threshold from being pushed over it by rounding.
+    # In whole millionths, values and medians are exact as doubles, so rounding can't push a day over a threshold.
     series = (
         daily.where(F.col("day") >= needed_from)
-        .select(*zeros.columns)
+        .select(*keys, "day", _in_millionths(F.col(value)).alias("observed"))
         .union(zeros)
         .repartition(*keys)
         .groupBy(*keys, "day")
-        .agg(F.sum(value).cast("decimal(24,6)").alias("observed"))
+        .agg(F.sum("observed").alias("observed"))
     )
     before = Window.partitionBy(*keys).orderBy("day").rowsBetween(-BASELINE_DAYS, -1)
+    days_before = F.size("past")
+    middle_two = [F.get("past", F.floor(middle / 2).cast("int")) for middle in (days_before - 1, days_before)]
     compared = series.withColumns(
         {
             "past": F.sort_array(F.collect_list("observed").over(before)),
             "deviation": F.stddev_samp("observed").over(before),
         }
-    ).withColumn("baseline", sorted_quantile("past", Decimal("0.5")))
+    ).withColumn("baseline", (middle_two[0] + middle_two[1]) / 2)
 
     baseline, excess = F.col("baseline"), F.col("observed") - F.col("baseline")
     zscore = ratio(excess, "deviation")
-    is_judged = (F.col("day") >= since) & (F.size("past") >= MIN_BASELINE_DAYS) & (baseline >= min_baseline)
-    is_breach = is_judged & ((zscore > max_zscore) | (excess * 100 > baseline * max_jump_pct))
+    has_baseline = (days_before >= MIN_BASELINE_DAYS) & (baseline >= _in_millionths(F.lit(min_baseline)))
+    is_high = (zscore > max_zscore) | (excess * 100 > baseline * max_jump_pct)
+    is_breach = (F.col("day") >= since) & has_baseline & is_high
     details = record(
-        change_date=F.col("day"),
-        baseline=baseline.cast("double"),
-        observed=F.col("observed").cast("double"),
+        change_date="day",
+        baseline=baseline / _MILLION,
+        observed=F.col("observed") / _MILLION,
         pct_jump=percent(excess, baseline),
         zscore=zscore,
     )

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.kernels import component_labels
+from tallyhouse.functions.columns import record
+from tallyhouse.functions.union_find import component_labels
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.sources.scratch import materialize
 
@@ -30,7 +31,7 @@ def connected_components(edges: DataFrame, max_edges_in_one_task: int = MAX_EDGE
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    lesser_end = F.least(*[F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id")) for end in edges.columns])
+    lesser_end = F.least(*[record(hash=F.xxhash64(F.lit(seed), end), id=end) for end in edges.columns])
     offers = edges.select(F.explode(F.array(*edges.columns)).alias("node"), lesser_end.alias("offer"))
     return offers.groupBy("node").agg(F.min_by("offer.id", "offer.hash").alias("leader"))
 

@@ -11,6 +11,7 @@ from tallyhouse.functions.columns import any_of, present, record
 from tallyhouse.functions.dates import moment
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.ordered import following, in_order, position, previous
+from tallyhouse.operators.picking import greatest_per_key
 from tallyhouse.sources.stored import StoredTable
 
 
@@ -44,8 +45,7 @@ class ChangingDimension:
         newest = fresh.agg(F.max(arrival)).first()[0]
         mark = [newest.valid_from.isoformat(), newest.version_key] if newest else mark
 
-        members = fresh.groupBy(self.key).agg(F.max(F.struct(arrival.alias("_arrival"), *self.overwritten)).alias("last"))
-        members = members.select(self.key, "last.*").drop("_arrival")
+        members = greatest_per_key(fresh, [self.key], arrival).select(self.key, *self.overwritten)
         observed = fresh.select("version_key", self.key, *self.tracked, "valid_from").distinct()
         known = lookup_join(table.read_or_empty(observed).select(*observed.columns), members, [self.key], "semi")
         versions = lookup_join(self._versions(known.union(observed)), members, [self.key], profile=fresh)

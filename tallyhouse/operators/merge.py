@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import key_join
 from tallyhouse.operators.picking import greatest_per_key
+from tallyhouse.operators.sizing import fits_broadcast
 from tallyhouse.sources.stored import StoredTable
 
 # Fixed, so that surrogate keys don't depend on the size of the cluster.
@@ -25,9 +26,15 @@ def with_surrogate_keys(rows: DataFrame, unique: Sequence[str], name: str, after
     return rows.withColumn(name, turn * _KEY_LANES + lane + (after + 1))
 
 
-def absent_from(table: StoredTable, rows: DataFrame) -> DataFrame:
-    """The rows whose key the table doesn't hold."""
-    return key_join(rows, table.read_or_empty(rows).select(*table.key), table.key, "anti", null_safe=True)
+def _stored_rows(table: StoredTable, rows: DataFrame, *values: Column) -> DataFrame:
+    """The table's keys and ``values``, for at least the keys of ``rows``.
+
+    A small change to a large table is used to filter the scan, so that the table isn't shuffled for its sake.
+    """
+    stored, keys = table.read_or_empty(rows).select(*table.key, *values), rows.select(*table.key)
+    if table.exists and not fits_broadcast(stored) and fits_broadcast(keys):
+        return key_join(stored, F.broadcast(keys), table.key, "semi", null_safe=True)
+    return stored
 
 
 def insert_new(table: StoredTable, rows: DataFrame, surrogate: str | None = None) -> DataFrame:
@@ -35,7 +42,7 @@ def insert_new(table: StoredTable, rows: DataFrame, surrogate: str | None = None
 
     With ``surrogate``, new rows get keys in that column that are greater than any in use.
     """
-    new = absent_from(table, rows)
+    new = key_join(rows, _stored_rows(table, rows), table.key, "anti", null_safe=True)
     if surrogate:
         used = table.read().agg(F.max(surrogate)).first()[0] if table.exists else None
         new = with_surrogate_keys(new, table.key, surrogate, after=used or 0).select(surrogate, *rows.columns)
@@ -51,8 +58,8 @@ def upsert_newer(
     columns in ``keep`` are set on insert and never updated.
     """
     arrived = greatest_per_key(rows, table.key, version)
-    stored = table.read_or_empty(rows).select(*table.key, F.struct(version.alias("_version"), *keep).alias("_stored"))
+    stored = _stored_rows(table, rows, F.struct(version.alias("_version"), *keep).alias("_stored"))
     compared = key_join(arrived, stored, table.key, "left", null_safe=True)
     newer = compared.where(F.col("_stored").isNull() | (version > F.col("_stored._version")))
     kept = {name: F.coalesce(f"_stored.{name}", name) for name in keep}
-    return table.upsert(newer.withColumns(kept).drop("_stored"), **notes)
+    return table.upsert(newer.withColumns(kept | {"_stored": F.isnotnull("_stored")}), is_update="_stored", **notes)

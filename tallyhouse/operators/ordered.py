@@ -80,9 +80,12 @@ def following(value: ColumnOrName) -> Measure:
 
 
 def in_order(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], **measures: Measure
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], keep_block: bool = False, **measures: Measure
 ) -> DataFrame:
-    """Add a column for each measure, computed over each key's rows in the given order."""
+    """Add a column for each measure, computed over each key's rows in the given order.
+
+    With ``keep_block``, the rows also keep their ``_block`` number, which ascends with the order.
+    """
     # Range boundaries come from a sample, so the blocks are written once for both passes to see the same ones.
     blocks = materialize(rows.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id()))
     group = [*keys, "_block"]
@@ -102,7 +105,8 @@ def in_order(
     inside = Window.partitionBy(*group).orderBy(*order)
     results = {name: measure.finish(F.col(carried[name]), inside) for name, measure in measures.items()}
     corrected = key_join(blocks, F.broadcast(corrections), group, "left", null_safe=True)
-    return corrected.withColumns(results).drop("_block", *carried.values())
+    measured = corrected.withColumns(results).drop(*carried.values())
+    return measured if keep_block else measured.drop("_block")
 
 
 def with_running_total(rows: DataFrame, keys: Sequence[str], time: str, value: str, name: str) -> DataFrame:

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyhouse.operators.sizing import shuffle_partitions
+
 MAX_PROBES_PER_TASK = 100_000
 
 
@@ -46,4 +48,6 @@ def search_shards(
         held, asking = rows.filter(pc.invert(rows["is_probe"])), rows.filter(rows["is_probe"])
         return answer(held, asking) if len(held) and len(asking) else no_answers
 
-    return both.groupBy(*task).applyInArrow(search, schema)
+    # Dealt out in turn: hashing only a few shards would give some tasks several and others none.
+    dealt = both.withColumn("turn", sum(map(F.col, task)).cast("int")).repartitionById(shuffle_partitions(both), "turn")
+    return dealt.groupBy("turn", *task).applyInArrow(search, schema)

@@ -17,10 +17,15 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= limit
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(rows: DataFrame, *by: str) -> DataFrame:
     """Give every core a share of an input that is too small to be split by itself, ahead of costly row work.
 
     A large input already has enough partitions and is not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if estimated_bytes(rows) < cores * _BYTES_PER_CORE else rows
+    return rows.repartition(cores, *by) if estimated_bytes(rows) < cores * _BYTES_PER_CORE else rows

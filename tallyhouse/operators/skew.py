@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ColumnOrName
+from tallyhouse.operators.sizing import shuffle_partitions
 
 # No key outside the most frequent 256 can hold more than 0.4% of the rows.
 MAX_HOT_KEYS = 256
@@ -26,7 +27,7 @@ class HotKeys:
 
         The sketch's error only changes how work is divided, never a result.
         """
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = shuffle_partitions(rows)
         sketch = F.expr(f"approx_top_k(key_hash, {MAX_HOT_KEYS}, {MAX_HOT_KEYS * 8})")
         total, frequent = rows.select(F.xxhash64(*keys).alias("key_hash")).agg(F.count("*"), sketch).first()
         parts = {key_hash: math.ceil(2 * partitions * count / total) for key_hash, count in frequent or []}

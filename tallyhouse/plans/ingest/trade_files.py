@@ -20,6 +20,7 @@ from tallyhouse.streaming.runner import CATCH_UP, Schedule, for_each_batch
 
 ERROR_POLICIES = ("continue", "skip_file", "abort")
 
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"][^,]*+|)'
 _WHOLE_NUMBER = "[+-]?[0-9]+"
 _PLAIN_DECIMAL = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)"
@@ -83,8 +84,9 @@ def load_trade_files(
             lambda: StoredTable(spark, f"{output_dir}/rejected_trade_lines", batch=batch).append(bad),
         )
 
-    texts = spark.readStream.options(**KEEP_ALL_FILES).text(stage_dir, wholetext=True)
-    named = texts.select(F.col("_metadata.file_name").alias("_source"), F.col("value").alias("text"))
+    # Files are read whole, since Spark's line readers don't tell a line's number.
+    contents = spark.readStream.load(stage_dir, "binaryFile", _FILE_SCHEMA, **KEEP_ALL_FILES)
+    named = contents.select("_metadata.file_name", F.col("content").cast("string")).toDF("_source", "text")
     return for_each_batch(named, apply, output_dir, "landed_trades", schedule)
 
 

@@ -91,4 +91,5 @@ def pruning_report(blocked: DataFrame, probes: Probes, layouts: Iterable[str] =
 
 def block_pruning_report(spark: SparkSession, data_dir: str, probes: Probes = ORDER_PROBES) -> DataFrame:
     """For typical order filters, compare the blocks scanned before and after clustering by time."""
-    return pruning_report(in_daily_blocks(read_table(spark, data_dir, "raw_orders"), ORDER_LAYOUTS), probes, ORDER_LAYOUTS)
+    blocked = in_daily_blocks(read_table(spark, data_dir, "raw_orders"), ORDER_LAYOUTS)
+    return pruning_report(blocked, probes, ORDER_LAYOUTS)

@@ -9,9 +9,14 @@ task. It can be stated with running sums instead:
   final holding is its shares times the product of all later survival fractions: a running sum of logarithms.
 * The average cost is the mean of the opening prices weighted by those parts. Realised profit is then all cash
   from trading plus the cost of what is still held.
+
+A run of trades acts like a single trade with its own openings and survival fraction, so the trades are combined
+block by block first, and then the blocks.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import present
@@ -22,30 +27,37 @@ from tallyhouse.plans.portfolio.trades import current_trades, join_on_ticker
 from tallyhouse.sources.raw import read_table
 
 _POSITION = ("account_id", "ticker")
+_TRADE_ORDER = ("trade_date", "trade_id")
 
 
-def _with_surviving_shares(trades: DataFrame) -> DataFrame:
-    """Add the shares that each trade ``opened``, and how many of them are ``surviving`` at the end."""
-    held = in_order(trades, _POSITION, ["trade_date", "trade_id"], after=running_sum("shares"))
-    after, before = F.col("after"), F.col("after") - F.col("shares")
+def _as_steps(trades: DataFrame) -> DataFrame:
+    """What each trade does to its position, given the holding ``after`` it."""
+    after, before, price = F.col("after"), F.col("after") - F.col("shares"), F.col("price")
     starts_over = F.signum(after) != F.signum(before)
     opened = F.when(starts_over, F.abs(after)).otherwise(F.greatest(F.abs(after) - F.abs(before), F.lit(0)))
-    steps = held.withColumns(
+    log_survival = F.when(starts_over, float("-inf")).when(opened == 0, F.log(after / before)).otherwise(0.0)
+    return trades.withColumns(
         {
-            "opened": opened,
-            "restart": starts_over.cast("int"),
-            "log_survival": F.when(~starts_over & (opened == 0), F.log(after / before)).otherwise(0.0),
+            "open_shares": opened.cast("double"),
+            "open_cost": opened * price.cast("double"),
+            "log_survival": log_survival,
+            "invested": opened * price.cast("double"),
+            "proceeds": -F.col("shares") * price,
         }
-    ).drop("after")
-    from_last = in_order(
-        steps,
-        _POSITION,
-        [F.desc("trade_date"), F.desc("trade_id")],
-        restarts_since=running_sum("restart"),
-        log_survival_since=running_sum("log_survival"),
     )
-    is_current = F.col("restarts_since") == F.col("restart")
-    return from_last.withColumn("surviving", F.when(is_current, F.col("opened") * F.exp("log_survival_since")))
+
+
+def _combine(steps: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Turn each key's consecutive steps into the one step that has the same effect."""
+    later = Window.partitionBy(*keys).orderBy(*map(F.desc, order)).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        steps.withColumn("survival", F.exp(or_zero(F.sum("log_survival").over(later))))
+        .groupBy(*keys)
+        .agg(
+            *[F.sum(F.col(name) * F.col("survival")).alias(name) for name in ("open_shares", "open_cost")],
+            *[F.sum(name).alias(name) for name in ("log_survival", "shares", "invested", "proceeds", "commission")],
+        )
+    )
 
 
 def average_cost_positions(raw_trades: DataFrame, prices: DataFrame) -> DataFrame:
@@ -58,23 +70,16 @@ def average_cost_positions(raw_trades: DataFrame, prices: DataFrame) -> DataFram
     trades = (
         current_trades(raw_trades)
         .where((F.col("quantity") > 0) & present("price"))
-        .select(*_POSITION, "trade_date", "trade_id", "shares", "price", "commission")
+        .select(*_POSITION, *_TRADE_ORDER, "shares", "price", "commission")
     )
-    price = F.col("price")
-    positions = (
-        _with_surviving_shares(trades)
-        .groupBy(*_POSITION)
-        .agg(
-            F.sum("shares").alias("net_quantity"),
-            ratio(F.sum(F.col("surviving") * price), F.sum("surviving")).alias("avg_cost"),
-            F.sum(F.col("opened") * price).cast("double").alias("invested"),
-            F.sum(-F.col("shares") * price).cast("double").alias("proceeds"),
-            F.sum("commission").cast("double").alias("commissions"),
-        )
+    held = in_order(trades, _POSITION, _TRADE_ORDER, keep_block=True, after=running_sum("shares"))
+    blocks = _combine(_as_steps(held), [*_POSITION, "_block"], _TRADE_ORDER)
+    positions = _combine(blocks, _POSITION, ["_block"]).withColumns(
+        {"net_quantity": F.col("shares"), "avg_cost": ratio("open_cost", "open_shares")}
     )
     quantity, cost = F.col("net_quantity"), F.col("avg_cost")
     gross = F.col("proceeds") + or_zero(quantity * cost)
-    net = gross - F.col("commissions")
+    net = gross - F.col("commission")
     unrealized = F.when(quantity == 0, 0.0).otherwise(quantity * (F.col("last_close") - cost))
     return join_on_ticker(positions, latest_closes(prices), raw_trades).select(
         *_POSITION,

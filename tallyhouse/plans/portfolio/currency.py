@@ -32,7 +32,7 @@ def convert_trades(raw_trades: DataFrame, prices: DataFrame, listings: DataFrame
     A trade older than its currency's first quote gets no rate. Since rates are filled in for every day, the
     trades need only equi-joins and are never sorted by time.
     """
-    register_sql_functions(raw_trades.sparkSession)
+    register_sql_functions(raw_trades.sparkSession, "fx_to_usd")
     foreign = listings.where(F.col("currency") != BASE_CURRENCY).select("ticker", "currency")
     rates = materialize(daily_rates(prices, foreign))
     latest = rates.groupBy("currency").agg(F.max("day").alias("last_day"), F.max_by("rate", "day").alias("last_rate"))

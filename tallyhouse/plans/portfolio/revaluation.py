@@ -2,23 +2,30 @@
 
 Both multiply each position by its ticker's whole history. Joining positions to daily rows would shuffle
 positions times days rows. Instead each history travels as one array, positions are brought together by account,
-and the arrays are unpacked and summed within the task.
+and NumPy sums the arrays within the task. A large account is summed in parts, which a second step adds up.
 """
 
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import integer_array, present, record
 from tallyhouse.functions.numbers import MONEY, VALUATION, as_price, or_zero
+from tallyhouse.operators.sizing import fits_broadcast
 from tallyhouse.operators.skew import HotKeys, colocate
-from tallyhouse.plans.markets.prices import daily_closes, latest_closes, usable_quotes, with_returns
+from tallyhouse.plans.markets.prices import daily_closes, usable_quotes, with_returns
+from tallyhouse.plans.portfolio.kernels import daily_marks, partial_marks, partial_profits, quantile_of_sum
 from tallyhouse.plans.portfolio.trades import current_trades, join_on_ticker
 from tallyhouse.session import run_together
 from tallyhouse.sources.raw import read_table
 from tallyhouse.sources.scratch import materialize
 
+_MARKS = f"""
+    account_id bigint, mark_date date, market_value {VALUATION}, net_cashflow {MONEY}, pnl {VALUATION},
+    drawdown {VALUATION}"""
+
 
 @dataclass(frozen=True)
 class MarketCalendar:
@@ -43,10 +50,6 @@ class MarketCalendar:
             slots += [slot] * (market_day - first + 1 - len(slots))
         return F.get(integer_array(slots), F.greatest(F.unix_date(day) - first, F.lit(0))).cast("int")
 
-    def date(self, slot: str) -> Column:
-        """The date of a slot."""
-        return F.date_from_unix_date(F.get(integer_array(self.epoch_days), F.col(slot)).cast("int"))
-
     def histories(self, series: DataFrame, value: Column, *, carry: bool) -> DataFrame:
         """Per ticker, ``history`` with an element for every slot.
 
@@ -62,6 +65,11 @@ class MarketCalendar:
         return stretches.groupBy("ticker").agg(history.alias("history"))
 
 
+def _in_units(amount: Column) -> Column:
+    """An amount of money in whole ten-thousandths."""
+    return (amount * 10_000).cast("decimal(38,0)")
+
+
 def mark_to_market(raw_trades: DataFrame, prices: DataFrame) -> DataFrame:
     """Per account and market date from its first trade on: value, cash flow, profit and its fall from the peak.
 
@@ -73,48 +81,27 @@ def mark_to_market(raw_trades: DataFrame, prices: DataFrame) -> DataFrame:
         lambda: MarketCalendar.of(usable_quotes(prices)),
         lambda: HotKeys.of(raw_trades, ["account_id"]),
     )
-    position = Window.partitionBy("account_id", "ticker").orderBy("since")
-    holdings = (
+    days, epoch_days = len(calendar), calendar.epoch_days
+    position = Window.partitionBy("account_id", "_part", "ticker").orderBy("since")
+    flows = (
         current_trades(raw_trades)
         .groupBy("account_id", "ticker", calendar.slot("trade_date").alias("since"))
-        .agg(F.sum("shares").alias("shares"), F.sum("cash").alias("cash"))
+        .agg(F.sum("shares").alias("shares"), _in_units(F.sum("cash")).alias("cash"))
         .where(present("since"))
-        .withColumns(
-            {
-                "shares": F.sum("shares").over(position),
-                "days": F.lead("since", default=len(calendar)).over(position) - F.col("since"),
-            }
-        )
     )
-    closes = calendar.histories(daily_closes(prices), or_zero(as_price("close_price")), carry=True)
-    while_held = F.coalesce(
-        F.slice("history", F.col("since") + 1, F.col("days")), F.array_repeat(F.lit(None), F.col("days"))
+    holdings = colocate(flows, ["account_id"], "ticker", hot_accounts).withColumns(
+        {"shares": F.sum("shares").over(position), "days": F.lead("since", 1, days).over(position) - F.col("since")}
     )
+    close = or_zero(_in_units(as_price("close_price"))).cast("bigint")
+    closes = calendar.histories(daily_closes(prices), close, carry=True)
+    while_held = F.coalesce(F.slice("history", F.col("since") + 1, "days"), F.array_repeat(F.lit(0), "days"))
     priced = join_on_ticker(holdings, closes, raw_trades).withColumn("history", while_held)
-    partial_marks = (
-        colocate(priced, ["account_id"], "ticker", hot_accounts)
-        .select("account_id", "_part", "since", "shares", "cash", F.posexplode("history").alias("day", "close"))
-        .groupBy("account_id", "_part", (F.col("since") + F.col("day")).alias("slot"))
-        .agg(
-            F.sum(F.col("shares") * F.col("close")).alias("value"),
-            F.sum(F.when(F.col("day") == 0, F.col("cash"))).alias("cash"),
-        )
-    )
-    so_far = Window.partitionBy("account_id").orderBy("slot").rowsBetween(Window.unboundedPreceding, 0)
-    marks = (
-        partial_marks.repartition("account_id")
-        .groupBy("account_id", "slot")
-        .agg(or_zero(F.sum("value")).cast(VALUATION).alias("market_value"), F.sum("cash").alias("cash"))
-        .withColumn("net_cashflow", F.sum("cash").over(so_far).cast(MONEY))
-        .withColumn("pnl", (F.col("market_value") + F.col("net_cashflow")).cast(VALUATION))
-    )
-    return marks.select(
-        "account_id",
-        calendar.date("slot").alias("mark_date"),
-        "market_value",
-        "net_cashflow",
-        "pnl",
-        (F.max("pnl").over(so_far) - F.col("pnl")).alias("drawdown"),
+    return (
+        _by_account(priced, closes, hot_accounts)
+        .mapInArrow(lambda batches: partial_marks(batches, days), "account_id bigint, since int, ledger binary")
+        .groupBy("account_id")
+        .agg(F.min("since").alias("since"), F.collect_list("ledger").alias("ledgers"))
+        .mapInArrow(lambda batches: daily_marks(batches, epoch_days), _MARKS)
     )
 
 
@@ -125,36 +112,45 @@ def value_at_risk(raw_trades: DataFrame, prices: DataFrame, confidence_pct: int
     """
     if not 0 < confidence_pct < 100:
         raise ValueError("confidence_pct must lie between 0 and 100")
-    held = current_trades(raw_trades).groupBy("account_id", "ticker").agg(F.sum("shares").alias("shares"))
-    valued = join_on_ticker(held.where(F.col("shares") != 0), latest_closes(prices), raw_trades, "inner").select(
-        "account_id", "ticker", (F.col("shares") * F.col("last_close")).alias("value")
-    )
-    moves = with_returns(daily_closes(prices)).where(present("daily_return"))
-    positions, returns, hot_accounts = run_together(
+    series, hot_accounts = run_together(
         prices.sparkSession,
-        lambda: materialize(valued),
-        lambda: materialize(moves.select("ticker", "price_date", "daily_return")),
+        lambda: materialize(with_returns(daily_closes(prices)).drop("volume")),
         lambda: HotKeys.of(raw_trades, ["account_id"]),
     )
+    returns = series.where(present("daily_return"))
     scenarios = MarketCalendar.of(returns)
-    histories = scenarios.histories(returns, F.col("daily_return"), carry=False)
-    history = F.coalesce("history", F.array_repeat(F.lit(0.0), len(scenarios)))
-    worst_case = F.percentile("profit", (100 - confidence_pct) / 100)
-    losses = (
-        colocate(join_on_ticker(positions, histories, raw_trades), ["account_id"], "ticker", hot_accounts)
-        .select("account_id", "_part", "value", F.posexplode(history).alias("scenario", "move"))
-        .groupBy("account_id", "_part", "scenario")
-        .agg(F.sum(F.col("value") * F.col("move")).alias("profit"))
-        .repartition("account_id")
-        .groupBy("account_id", "scenario")
-        .agg(F.sum("profit").alias("profit"))
-        .groupBy("account_id")
-        .agg((0 - worst_case).alias(f"var_{confidence_pct}"))
+    tickers = materialize(
+        series.groupBy("ticker")
+        .agg(F.max_by("close_price", "price_date").alias("last_close"))
+        .join(scenarios.histories(returns, F.col("daily_return"), carry=False), "ticker", "left")
+        .withColumn("history", F.coalesce("history", F.array_repeat(F.lit(0.0), len(scenarios))))
     )
-    totals = positions.groupBy("account_id").agg(
-        F.count("*").alias("positions"), F.sum("value").alias("market_value")
+    held = current_trades(raw_trades).groupBy("account_id", "ticker").agg(F.sum("shares").alias("shares"))
+    positions = colocate(held.where(F.col("shares") != 0), ["account_id"], "ticker", hot_accounts)
+    valued = join_on_ticker(positions, tickers, raw_trades, "inner").withColumn(
+        "value", F.col("shares") * F.col("last_close")
     )
-    return totals.join(losses, "account_id", "left")
+
+    @F.arrow_udf("double")
+    def bad_day(profits: pa.Array) -> pa.Array:
+        return quantile_of_sum(profits, (100 - confidence_pct) / 100)
+
+    return (
+        _by_account(valued, tickers, hot_accounts)
+        .mapInArrow(partial_profits, "account_id bigint, positions bigint, market_value double, profits array<double>")
+        .groupBy("account_id")
+        .agg(
+            F.sum("positions").alias("positions"),
+            F.sum("market_value").alias("market_value"),
+            (0 - bad_day(F.collect_list("profits"))).alias(f"var_{confidence_pct}"),
+        )
+    )
+
+
+def _by_account(joined: DataFrame, histories: DataFrame, hot_accounts: HotKeys) -> DataFrame:
+    """Sort positions by account. They are still together if the histories were broadcast to them."""
+    together = joined if fits_broadcast(histories) else colocate(joined, ["account_id"], "ticker", hot_accounts)
+    return together.sortWithinPartitions("account_id")
 
 
 def daily_mark_to_market(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,11 +28,12 @@ def pair_feeds(prices: DataFrame) -> DataFrame:
     One aggregation picks both feeds' versions, in place of two deduplications and a full outer join.
     """
     quote = record(close=F.when(is_finite("close_price"), F.col("close_price")), volume=F.col("volume"))
+    versions = {side: F.when(F.col("_source") == feed, F.col("_seq")) for side, feed in FEEDS.items()}
     is_covered = F.bool_or(present("backup")).over(Window.partitionBy("ticker"))
     return (
         prices.where(present("ticker", "price_date") & F.col("_source").isin(*FEEDS.values()))
         .groupBy(F.upper("ticker").alias("ticker"), "price_date")
-        .agg(*[F.max_by(quote, F.when(F.col("_source") == feed, F.col("_seq"))).alias(side) for side, feed in FEEDS.items()])
+        .agg(*[F.max_by(quote, version).alias(side) for side, version in versions.items()])
         .withColumn("is_covered", is_covered)
         .where("is_covered")
         .select("ticker", "price_date", first_label(_break_types()).alias("break_type"), *FEEDS)

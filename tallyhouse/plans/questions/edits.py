@@ -88,7 +88,8 @@ def apply_edits(payloads: DataFrame, source_bank: DataFrame, output_dir: str) ->
     last_edit = edits.agg(F.max("payload_id")).first()[0]
     if last_edit is not None:
         judged = materialize(judge_edits(edits, bank))
-        ignored.append(judged.where(present("ignore_reason")).select("payload_id", "question_id", "ignore_reason", "body"))
+        refused = judged.where(present("ignore_reason"))
+        ignored.append(refused.select("payload_id", "question_id", "ignore_reason", "body"))
         applied = judged.where(F.col("ignore_reason").isNull())
         table.replace(applied, edited_questions(applied, bank), last_edit=last_edit)
     return table.read()

@@ -113,7 +113,8 @@ FROM numbered GROUP BY 1"""
 SESSION_CURRICULUM_APPEND = f"""
 WITH {_PLACEMENTS},
 proposals AS (
-    SELECT question_id, topic, topic_no FROM (SELECT *, dense_rank() OVER (ORDER BY topic) AS topic_no FROM question_bank)
+    SELECT question_id, topic, topic_no
+    FROM (SELECT *, dense_rank() OVER (ORDER BY topic) AS topic_no FROM question_bank)
     WHERE is_active = 1
     QUALIFY row_number() OVER (PARTITION BY topic ORDER BY coalesce(len(placements), 0) DESC, question_id) <= 3),
 sessions AS (

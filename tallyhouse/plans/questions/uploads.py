@@ -39,6 +39,9 @@ def parse_uploads(payloads: DataFrame) -> DataFrame:
     def field(name: str) -> Column:
         return json_values.member("item", name)
 
+    def text_or_empty(name: str) -> Column:
+        return F.coalesce(json_values.text_of(field(name)), F.lit(""))
+
     is_unreadable = F.col("items").isNull()
     elements = (
         payloads.withColumn("items", json_values.as_array(json_values.parse("body")))
@@ -52,7 +55,7 @@ def parse_uploads(payloads: DataFrame) -> DataFrame:
         F.coalesce("body", F.to_json("item")).alias("original"),
         F.col("sent_at").alias("created_at"),
         *[json_values.as_string(field(source)).alias(name) for name, source in _REQUIRED_FIELDS.items()],
-        *[F.coalesce(json_values.text_of(field(source)), F.lit("")).alias(name) for name, source in _OPTIONAL_FIELDS.items()],
+        *[text_or_empty(source).alias(name) for name, source in _OPTIONAL_FIELDS.items()],
         *[F.to_json(json_values.texts_of(field(name))).alias(name) for name in LIST_COLUMNS],
         F.array_join(json_values.texts_of(field("tags")), ",").alias("tag_list"),
     )

@@ -58,7 +58,8 @@ def table_health(tables: DataFrame, runs: DataFrame) -> DataFrame:
 
 def refresh_health(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Seven-day health of each self-refreshing table: failures, durations, full refreshes and freshness."""
-    return table_health(read_live_tables(spark, data_dir), recent_runs(read_table(spark, data_dir, "account_log"), as_of))
+    runs = recent_runs(read_table(spark, data_dir, "account_log"), as_of)
+    return table_health(read_live_tables(spark, data_dir), runs)
 
 
 def slowest_refreshes(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, count: int = 20) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import integer_array
-from tallyhouse.functions.kernels import true_columns, unit_rows
+from tallyhouse.plans.retrieval.kernels import true_columns, unit_rows
 from tallyhouse.operators.sharded_search import search_shards
 from tallyhouse.plans.retrieval.vectors import with_direction, with_features
 from tallyhouse.sources.scratch import materialize
@@ -113,8 +113,8 @@ def _learn_centres(vectors: DataFrame, size: int) -> np.ndarray:
     """About the square root of ``size`` centres. They only steer the search, so a few steps on a sample will do."""
     cells = min(MAX_CELLS, max(2, math.isqrt(size)))
     sample = vectors.sample(min(1.0, cells * TRAINING_VECTORS_PER_CELL / size), SEED)
-    model = KMeans(k=cells, initMode="random", maxIter=3, seed=SEED).fit(with_features(with_direction(sample)))
-    centres = np.array(model.clusterCenters())
+    kmeans = KMeans(k=cells, initMode="random", maxIter=3, seed=SEED, solver="row")
+    centres = np.array(kmeans.fit(with_features(with_direction(sample))).clusterCenters())
     # Opposite vectors can average to nothing; any direction serves for such a centre.
     centres[~centres.any(axis=1)] = 1
     return centres / np.linalg.norm(centres, axis=1, keepdims=True)

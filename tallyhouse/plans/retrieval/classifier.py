@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import first_label, integer_array, present
-from tallyhouse.functions.kernels import unit_rows
+from tallyhouse.plans.retrieval.kernels import unit_rows
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.plans.retrieval.vectors import DIMENSIONS, read_embeddings, with_direction, with_features
 from tallyhouse.sources.scratch import materialize, output_or_scratch
@@ -45,7 +45,8 @@ def _fit_weights(train: DataFrame, labels: list[int]) -> DataFrame:
 def _regress(embeddings: DataFrame, label_weights: DataFrame) -> DataFrame:
     model = sorted(label_weights.collect())
     if not model:
-        return embeddings.withColumns({"predicted_label": F.lit(None).cast("int"), "confidence": F.lit(None).cast("double")})
+        unknown = F.lit(None)
+        return embeddings.withColumns({"predicted_label": unknown.cast("int"), "confidence": unknown.cast("double")})
     labels, intercepts, weights = (np.array(values) for values in zip(*model, strict=True))
 
     @F.arrow_udf("predicted_label int, confidence double")
@@ -85,7 +86,8 @@ def train_classifier(train: DataFrame, model_dir: str) -> int | None:
 def classify(embeddings: DataFrame, model_dir: str) -> DataFrame:
     """Add ``predicted_label`` and ``confidence`` from a stored model to usable vectors."""
     weights, exceptions = (
-        StoredTable(embeddings.sparkSession, f"{model_dir}/{name}").read() for name in ("label_weights", "label_exceptions")
+        StoredTable(embeddings.sparkSession, f"{model_dir}/{name}").read()
+        for name in ("label_weights", "label_exceptions")
     )
     return lookup_join(_regress(embeddings, weights), exceptions, ["embedding"], "left", profile=embeddings).select(
         *embeddings.columns,

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import translate
-from tallyhouse.functions.kernels import unit_rows
+from tallyhouse.plans.retrieval.kernels import unit_rows
 from tallyhouse.operators.picking import top_per_group
 from tallyhouse.plans.retrieval.vectors import norm, read_embeddings, with_direction, with_features
 from tallyhouse.sources.scratch import materialize, output_or_scratch
@@ -42,12 +42,14 @@ def _fill_empty_clusters(assigned: DataFrame, count: int) -> DataFrame:
 
 
 def learn_clusters(embeddings: DataFrame, path: str, count: int = 10) -> DataFrame:
-    """Assign every usable vector to a cluster, with its distance from the centre. The centres are stored at ``path``."""
+    """Every usable vector's cluster and its distance from the centre. The centres are stored at ``path``."""
     directions = materialize(with_direction(embeddings.select("vec_id", "embedding")))
     assigned = directions.withColumn("cluster_id", F.lit(0))
     if not directions.isEmpty():
-        model = KMeans(k=count, maxIter=MAX_STEPS, seed=SEED, predictionCol="cluster_id").fit(with_features(directions))
-        assigned = _fill_empty_clusters(model.transform(with_features(directions)), count)
+        # Unlike the default solver, this one copes with fewer distinct points than clusters.
+        kmeans = KMeans(k=count, maxIter=MAX_STEPS, seed=SEED, solver="row", predictionCol="cluster_id")
+        points = with_features(directions)
+        assigned = _fill_empty_clusters(kmeans.fit(points).transform(points), count)
     means = with_features(assigned).groupBy("cluster_id").agg(
         F.count("*").alias("cluster_size"), vector_to_array(Summarizer.mean(F.col("features"))).alias("centre")
     )
@@ -68,4 +70,5 @@ def assign_clusters(embeddings: DataFrame, path: str) -> DataFrame:
 
 def embedding_clusters(spark: SparkSession, data_dir: str, output_dir: str | None = None, count: int = 10) -> DataFrame:
     """Learn clusters of the embeddings, assign every vector to one, and store the ``cluster_centres``."""
-    return learn_clusters(read_embeddings(spark, data_dir), f"{output_or_scratch(spark, output_dir)}/cluster_centres", count)
+    path = f"{output_or_scratch(spark, output_dir)}/cluster_centres"
+    return learn_clusters(read_embeddings(spark, data_dir), path, count)

@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.kernels import linked_members
+from tallyhouse.plans.retrieval.kernels import linked_members
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.plans.retrieval.cell_index import CellIndex, closest_cells

@@ -6,24 +6,21 @@ nearly all pairs. Instead the documents are sharded, and each shard sends back o
 
 import math
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.kernels import keyword_scores, unit_rows
+from tallyhouse.plans.retrieval.kernels import best_documents, best_keyword_scores
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.picking import top_per_group
 from tallyhouse.operators.sharded_search import search_shards
-from tallyhouse.operators.sizing import estimated_bytes, spread
+from tallyhouse.operators.sizing import estimated_bytes, fits_broadcast, spread
 from tallyhouse.plans.retrieval.vectors import DIMENSIONS, read_embeddings
 from tallyhouse.sources.raw import read_table
 from tallyhouse.sources.scratch import materialize
 
 # Scores that agree to this many places are tied, so that rounding noise doesn't decide a ranking.
 SCORE_PLACES = 9
-SHARD_BYTES = 16 * 1024**2
+SHARD_BYTES = 8 * 1024**2
 
 
 def terms(text: str) -> Column:
@@ -32,18 +29,23 @@ def terms(text: str) -> Column:
 
 
 def _as_search_rows(weighted: DataFrame, embeddings: DataFrame) -> DataFrame:
-    """One stored row per ``id`` with its weighted ``terms``, and the ``embedding`` that has the same id, if any."""
-    rows = weighted.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("term", "weight"))).alias("terms"))
+    """One stored row per ``id``: its ``terms``, their ``weights``, and any ``embedding`` with the same id."""
+    postings = F.collect_list(F.struct("term", "weight"))
+    rows = weighted.groupBy("id").agg(postings.term.alias("terms"), postings.weight.alias("weights"))
     return materialize(rows.join(embeddings.select(F.col("vec_id").alias("id"), "embedding"), "id", "left"))
 
 
 def _weigh_terms(questions: DataFrame, documents: DataFrame, embeddings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Questions with the inverse document frequency of their terms, and documents with the frequency of those."""
     asked = questions.select(F.col("item_id").alias("id"), F.explode(F.array_distinct(terms("text"))).alias("term"))
-    words = spread(documents).select(F.col("doc_id").alias("id"), F.explode(terms("text")).alias("term"))
-    counted = lookup_join(words, asked.select("term").distinct(), ["term"], "semi").groupBy("id", "term")
-    indexed = _as_search_rows(counted.agg((1 + F.log(F.count("*"))).alias("weight")), embeddings)
-    holders = indexed.select(F.explode("terms.term").alias("term")).groupBy("term")
+    texts = spread(documents.select(F.col("doc_id").alias("id"), "text"), "id")
+    words, vocabulary = texts.select("id", F.explode(terms("text")).alias("term")), asked.select("term").distinct()
+    if fits_broadcast(vocabulary):
+        # Only a saving: the terms that no question has would add nothing to any score.
+        words = words.join(F.broadcast(vocabulary), "term", "semi")
+    frequency = words.groupBy("id", "term").agg((1 + F.log(F.count("*"))).alias("weight"))
+    indexed = _as_search_rows(frequency, embeddings)
+    holders = indexed.select(F.explode("terms").alias("term")).groupBy("term")
     rarity = holders.agg(F.log(1 + documents.count() / F.count("*")).alias("weight"))
     return _as_search_rows(lookup_join(asked, rarity, ["term"]), embeddings), indexed
 
@@ -55,40 +57,24 @@ def retrieve(questions: DataFrame, documents: DataFrame, embeddings: DataFrame,
     embeddings (0 without both). The first pass over the shards finds that best, and the second ranks.
     """
     weighted, indexed = _weigh_terms(questions, documents, embeddings)
-    shards = max(questions.sparkSession.sparkContext.defaultParallelism, math.ceil(estimated_bytes(indexed) / SHARD_BYTES))
+    cores = questions.sparkSession.sparkContext.defaultParallelism
+    shards = max(cores, math.ceil(estimated_bytes(indexed) / SHARD_BYTES))
     sharded = indexed.withColumn("shard", F.pmod(F.hash("id"), F.lit(shards)))
-    everywhere, question_count = F.explode(F.sequence(F.lit(0), F.lit(shards - 1))), weighted.count()
-
-    def greatest_scores(held: pa.Table, asked: pa.Table) -> pa.Table:
-        return pa.table({"id": asked["id"], "best": [scores.max() for scores in keyword_scores(held, asked)]})
-
-    def directions(rows: pa.Table) -> np.ndarray:
-        matrix, known = np.zeros((len(rows), DIMENSIONS)), pc.is_valid(rows["embedding"]).to_numpy()
-        if known.any():
-            matrix[known] = unit_rows(rows["embedding"].drop_null())
-        return matrix
-
-    def best_documents(held: pa.Table, asked: pa.Table) -> pa.Table:
-        doc_ids, doc_directions, answers = held["id"].to_numpy(), directions(held), []
-        per_question = (asked["id"].to_numpy(), asked["best"].to_numpy(), directions(asked), keyword_scores(held, asked))
-        for item_id, best, direction, raw in zip(*per_question, strict=True):
-            keyword, vector = raw / best, doc_directions @ direction
-            score = np.where(raw > 0, np.round((keyword + vector) / 2, SCORE_PLACES), -np.inf)
-            cutoff = np.partition(score, -min(count, len(score)))[-min(count, len(score))]
-            leaders = np.flatnonzero((score >= cutoff) & (raw > 0))
-            chosen = leaders[np.lexsort((doc_ids[leaders], -score[leaders]))[:count]]
-            answers.append((np.full(len(chosen), item_id), doc_ids[chosen], keyword[chosen], vector[chosen]))
-        columns = [np.concatenate(parts) for parts in zip(*answers, strict=True)]
-        return pa.table(columns, ["item_id", "doc_id", "keyword_score", "vector_score"])
-
-    first_probes = weighted.drop("embedding").withColumn("shard", everywhere)
-    per_shard = search_shards(sharded.drop("embedding"), first_probes, question_count, greatest_scores, "id bigint, best double")
-    scaled = materialize(weighted.join(per_shard.groupBy("id").agg(F.max("best").alias("best")), "id"))
+    every_shard, question_count = F.explode(F.sequence(F.lit(0), F.lit(shards - 1))), weighted.count()
+
+    best_per_shard = search_shards(
+        sharded.drop("embedding"),
+        weighted.drop("embedding").withColumn("shard", every_shard),
+        question_count,
+        best_keyword_scores,
+        "id bigint, best double",
+    )
+    scaled = materialize(weighted.join(best_per_shard.groupBy("id").agg(F.max("best").alias("best")), "id"))
     candidates = search_shards(
         sharded,
-        scaled.withColumn("shard", everywhere),
+        scaled.withColumn("shard", every_shard),
         question_count,
-        best_documents,
+        lambda held, asked: best_documents(held, asked, count, SCORE_PLACES, DIMENSIONS),
         "item_id bigint, doc_id bigint, keyword_score double, vector_score double",
     ).withColumn("score", (F.col("keyword_score") + F.col("vector_score")) / 2)
     order = [F.round("score", SCORE_PLACES).desc(), "doc_id"]

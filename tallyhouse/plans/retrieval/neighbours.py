@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import record
-from tallyhouse.functions.kernels import nearest_members, unit_rows
+from tallyhouse.plans.retrieval.kernels import nearest_members, unit_rows
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.picking import top_per_group
 from tallyhouse.plans.retrieval.cell_index import CellIndex, closest_cells

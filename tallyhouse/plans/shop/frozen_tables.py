@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.clock import AS_OF
-from tallyhouse.functions.dates import hour_of
+from tallyhouse.functions.dates import hour_of, moment
 from tallyhouse.operators.frozen import FreezeRule, refresh_live_rows
 from tallyhouse.operators.reshape import stack
 from tallyhouse.plans.shop.orders import ORDER_COLUMNS, clean_orders, current_customers, enrich, order_totals
@@ -26,21 +26,24 @@ def refresh_hourly_revenue(
     """Refresh ``hourly_revenue`` by region, leaving frozen hours as they are, and return it.
 
     The orders that arrived since the last refresh but belong to a frozen hour are counted in ``late_orders``.
+    A refresh for a time before the last one changes nothing, since it would thaw frozen hours.
     """
-    rule = FreezeRule("order_hour", freeze_after)
-    late_orders = StoredTable(orders.sparkSession, f"{output_dir}/late_orders", batch=now.isoformat())
-    last_refresh = late_orders.notes.get("refreshed_at")
-    arrived = ingested(orders, since=datetime.fromisoformat(last_refresh)) if last_refresh else orders.limit(0)
-    if last_refresh:
+    spark, path, rule = orders.sparkSession, f"{output_dir}/hourly_revenue", FreezeRule("order_hour", freeze_after)
+    late_orders = StoredTable(spark, f"{output_dir}/late_orders", batch=now.isoformat())
+    arrived = orders.limit(0)
+    if late_orders.exists:
+        last_refresh = datetime.fromisoformat(late_orders.notes["refreshed_at"])
+        if now < last_refresh:
+            return StoredTable(spark, path).read().withColumn("is_frozen", rule.is_frozen(last_refresh))
+        arrived = ingested(orders, since=last_refresh)
         # Implied by the rule, but stated on the stored column so that old files are skipped unread.
         orders = orders.where(FreezeRule("order_ts", freeze_after).is_live(now))
 
-    by_hour = enrich(clean_orders(orders), current_customers(users)).groupBy(
-        "sales_region", hour_of("order_ts").alias("order_hour")
-    )
-    mart = refresh_live_rows(f"{output_dir}/hourly_revenue", by_hour.agg(*order_totals()), rule, now)
-    missed = clean_orders(arrived).groupBy(hour_of("order_ts").alias("order_hour")).agg(*order_totals())
-    late_orders.append(missed.where(rule.is_frozen(now)), refreshed_at=now.isoformat())
+    order_hour = hour_of("order_ts").alias("order_hour")
+    by_hour = enrich(clean_orders(orders), current_customers(users)).groupBy("sales_region", order_hour)
+    mart = refresh_live_rows(path, by_hour.agg(*order_totals()), rule, now)
+    missed = clean_orders(arrived).groupBy(order_hour).agg(*order_totals()).where(rule.is_frozen(now))
+    late_orders.append(missed.withColumn("refreshed_at", moment(now)), refreshed_at=now.isoformat())
     return mart
 
 

@@ -31,11 +31,14 @@ def refresh_customer_medians(orders: DataFrame, output_dir: str) -> DataFrame:
         return StoredTable(spark, f"{output_dir}/customer_medians").overwrite(medians)
 
 
-def refresh_order_versions(table: StoredTable, orders: DataFrame, now: datetime) -> None:
-    """Publish, through a draft handle, a version for ``now`` that adds the clean orders not yet in the table."""
-    fresh, mark = _past_mark(table, orders)
-    table.append(clean_orders(fresh), high_water_mark=mark)
-    table.publish(now)
+def refresh_order_versions(orders: DataFrame, path: str, now: datetime) -> StoredTable:
+    """Publish a version for ``now`` that adds the clean orders not yet in the table, unless it is that far already."""
+    table = StoredTable(orders.sparkSession, path, draft=True)
+    if not table.exists or table.version.published_at < now:
+        fresh, mark = _past_mark(table, orders)
+        table.append(clean_orders(fresh), high_water_mark=mark)
+        table.publish(now)
+    return table
 
 
 def load_order_state(orders: DataFrame, output_dir: str, full_refresh: bool = False) -> DataFrame:
@@ -95,11 +98,11 @@ def orders_table_versions(
     if clone_at not in refresh_times:
         raise ValueError("clone_at must be one of the refresh times")
     folder, orders = output_or_scratch(spark, output_dir), read_table(spark, data_dir, "raw_orders")
-    table = StoredTable(spark, f"{folder}/versioned_orders", draft=True)
+    copy = StoredTable(spark, f"{folder}/versioned_orders_clone")
     for now, cutoff in visible_at(refresh_times):
-        refresh_order_versions(table, ingested(orders, before=cutoff), now)
-        if now == clone_at:
-            copy = clone(table, f"{folder}/versioned_orders_clone")
+        table = refresh_order_versions(ingested(orders, before=cutoff), f"{folder}/versioned_orders", now)
+        if table.version.published_at == clone_at:
+            copy = clone(table, copy.path)
 
     def reading(name: str, source: StoredTable, version: Version) -> DataFrame:
         labels = {"reading": F.lit(name), "order_day": day_of("order_ts"), "version_time": moment(version.published_at)}

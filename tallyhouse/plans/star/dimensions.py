@@ -43,10 +43,14 @@ def calendar_attributes(dates: DataFrame) -> DataFrame:
     )
 
 
-def merge_dates(table: StoredTable, prices: DataFrame, trades: DataFrame) -> None:
-    """Insert every date that any price or trade row mentions, valid or not."""
-    dates = prices.select(F.col("price_date").alias("full_date")).union(trades.select("trade_date"))
-    insert_new(table, calendar_attributes(dates.where(present("full_date")).distinct()))
+def merge_dates(table: StoredTable, prices: DataFrame, trades: DataFrame, fill_gaps: bool = False) -> None:
+    """Insert every date that any price or trade row mentions, valid or not, and optionally all those between."""
+    mentioned = prices.select(F.col("price_date").alias("full_date")).union(trades.select("trade_date"))
+    dates = mentioned.where(present("full_date")).distinct()
+    if fill_gaps:
+        span = dates.agg(F.sequence(F.min("full_date"), F.max("full_date")).alias("days"))
+        dates = span.select(F.explode("days").alias("full_date"))
+    insert_new(table, calendar_attributes(dates))
 
 
 def priced_tickers(prices: DataFrame) -> DataFrame:
@@ -110,10 +114,12 @@ def merge_accounts(table: StoredTable, unresolved: StoredTable, accounts: DataFr
         )
 
 
-def dim_date_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def dim_date_merge(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, fill_gaps: bool = False
+) -> DataFrame:
     """Maintain the calendar dimension from every date seen in prices and trades."""
     table = StoredTable(spark, f"{output_or_scratch(spark, output_dir)}/dim_date", ["date_key"])
-    merge_dates(table, read_table(spark, data_dir, "raw_prices"), read_table(spark, data_dir, "raw_trades"))
+    merge_dates(table, read_table(spark, data_dir, "raw_prices"), read_table(spark, data_dir, "raw_trades"), fill_gaps)
     return table.read()
 
 

@@ -22,10 +22,11 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.operators.joins import key_join
 from tallyhouse.operators.reshape import stack
+from tallyhouse.operators.sizing import estimated_bytes
 from tallyhouse.session import run_together
 from tallyhouse.sources import files
 
-# Each layer adds a join to every read; a change that would exceed this many rewrites the table as one.
+# Each layer adds a join to every read, so beyond this many the newest ones are merged.
 MAX_LAYERS = 8
 
 _FORMAT_OPTIONS = {
@@ -136,13 +137,11 @@ class StoredTable:
         version = version or self.version
         if version.schema is None:
             raise FileNotFoundError(f"no table has been published at {self.path}")
-        schema = StructType.fromJson(version.schema)
-        key_schema = StructType([schema[name] for name in version.key])
-        parts = []
-        for position, layer in enumerate(version.layers, start=1):
+        schema, parts = StructType.fromJson(version.schema), []
+        for next_layer, layer in enumerate(version.layers, start=1):
             rows = self._scan(layer.rows, schema)
-            if replaced := [later.keys for later in version.layers[position:]]:
-                rows = key_join(rows, self._scan(replaced, key_schema), version.key, "anti", null_safe=True)
+            if next_layer < len(version.layers):
+                rows = key_join(rows, self._withdrawn_keys(version, next_layer), version.key, "anti", null_safe=True)
             parts.append(rows)
         return stack(parts)
 
@@ -171,10 +170,17 @@ class StoredTable:
         *earlier, last = self.version.layers or [Layer([])]
         return self._advance([*earlier, Layer([*last.rows, folder], last.keys)], folder, rows.schema, notes)
 
-    def upsert(self, rows: DataFrame, **notes: Any) -> DataFrame:
-        """Add rows, one per key, in place of the stored rows with the same key."""
-        folder = self._write(rows, self._sort_by)
-        return self._advance([*self.version.layers, Layer([folder], folder)], folder, rows.schema, notes)
+    def upsert(self, rows: DataFrame, is_update: str | None = None, **notes: Any) -> DataFrame:
+        """Add rows, one per key, in place of the stored rows with the same key.
+
+        If the caller knows which keys are stored already, it can name that boolean column as ``is_update``. It
+        doesn't become part of the table, and later reads have only those few keys to look out for.
+        """
+        folder = key_folder = self._write(rows, self._sort_by)
+        if is_update and self.exists:
+            key_folder = self._write(self._scan([folder], rows.schema).where(is_update).select(*self.key))
+        schema = StructType([column for column in rows.schema if column.name != is_update])
+        return self._advance([*self.version.layers, Layer([folder], key_folder)], folder, schema, notes)
 
     def replace(self, keys: DataFrame, rows: DataFrame, **notes: Any) -> DataFrame:
         """Withdraw every stored row whose key occurs in ``keys``, and add ``rows``."""
@@ -198,8 +204,8 @@ class StoredTable:
         self.version, self._newest = version, number
 
     def _advance(self, layers: list[Layer], folder: str, schema: StructType, notes: dict) -> DataFrame:
-        if len(layers) > 1 and not self.key:
-            raise ValueError(f"{self.path} needs a key to have rows replaced")
+        if len(layers) > 1 and (not self.key or self._format == "csv"):
+            raise ValueError(f"to have rows replaced, {self.path} needs a key and a format with named columns")
         self.version = replace(
             self.version,
             file_format=self._format,
@@ -209,11 +215,25 @@ class StoredTable:
             notes=self.notes | notes,
         )
         if len(layers) > MAX_LAYERS:
-            self.version = replace(self.version, layers=[Layer([self._write(self.read(), self._sort_by)])])
+            self._merge_newest_layers()
         if not self._draft:
             self.publish()
         return self._scan([folder], schema)
 
+    def _merge_newest_layers(self) -> None:
+        """Rewrite as one the layers from the first that is no larger than all after it. A large base is spared."""
+        layers, schema = self.version.layers, StructType.fromJson(self.version.schema)
+        sizes = [estimated_bytes(self._scan(layer.rows, schema)) for layer in layers]
+        first = next((at for at, size in enumerate(sizes[:-2]) if size <= sum(sizes[at + 1 :])), len(layers) - 2)
+        rows = self._write(self.read(replace(self.version, layers=layers[first:])), self._sort_by)
+        keys = self._write(self._withdrawn_keys(self.version, first).distinct()) if first else None
+        self.version = replace(self.version, layers=[*layers[:first], Layer([rows], keys)])
+
+    def _withdrawn_keys(self, version: Version, first_layer: int) -> DataFrame:
+        schema = StructType.fromJson(version.schema)
+        folders = [layer.keys for layer in version.layers[first_layer:]]
+        return self._scan(folders, StructType([schema[name] for name in version.key]))
+
     def _write(self, rows: DataFrame, sort_by: Sequence[str] = ()) -> str:
         folder = f"data/{self._newest + 1:08d}-{uuid.uuid4().hex}"
         ordered = rows.sortWithinPartitions(*sort_by) if sort_by else rows

@@ -27,3 +27,14 @@ def clone(table: StoredTable, path: str) -> StoredTable:
     copy.overwrite(table.read(), **table.notes)
     copy.publish(table.version.published_at)
     return copy
+
+
+def expired_folders(table: StoredTable, retention: timedelta = DEFAULT_RETENTION) -> list[str]:
+    """The data folders that no readable version needs any more, for housekeeping to remove."""
+    needed, expired = set(), set()
+    is_readable = True
+    for version in table.history():
+        folders = {folder for layer in version.layers for folder in (*layer.rows, layer.keys) if folder}
+        (needed if is_readable else expired).update(folders)
+        is_readable = is_readable and version.published_at > table.version.published_at - retention
+    return [f"{table.path}/{folder}" for folder in sorted(expired - needed)]

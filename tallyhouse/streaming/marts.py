@@ -174,14 +174,16 @@ def _follow_changes(spark: SparkSession, output_dir: str, mart: Mart, schedule:
     folder = StoredTable(spark, f"{output_dir}/order_changes").versions_folder
     files.make_folder(spark, folder)
     publications = spark.readStream.text(folder)
-    return for_each_batch(publications, lambda *_: refresh_mart(spark, output_dir, mart), output_dir, mart.name, schedule)
+    refresh = partial(refresh_mart, spark, output_dir, mart)
+    return for_each_batch(publications, lambda rows, batch: refresh(), output_dir, mart.name, schedule)
 
 
 def _catch_up(
     spark: SparkSession, data_dir: str, output_dir: str | None, goals: Mapping[Mart, timedelta], full_refresh: bool
 ) -> dict[Mart, DataFrame]:
     folder = output_or_scratch(spark, output_dir)
-    feeds = run_together(spark, *[partial(open_feed, spark, data_dir, name, folder) for name in ("raw_orders", "raw_users")])
+    sources = ("raw_orders", "raw_users")
+    feeds = run_together(spark, *[partial(open_feed, spark, data_dir, name, folder) for name in sources])
     maintain_marts(*feeds, folder, goals)
     if full_refresh:
         rebuild_from_staging(spark, folder, list(goals))
@@ -198,9 +200,9 @@ def order_marts_refresh(
 ) -> DataFrame:
     """Refresh staging, enrichment and the hourly revenue and lifetime value marts, and return the last."""
     goals = {HOURLY_REVENUE: revenue_freshness, LIFETIME_VALUE: lifetime_freshness}
-    return _catch_up(spark, data_dir, output_dir, goals, full_refresh)[LIFETIME_VALUE].select(
-        "customer_id", "user_name", "sales_region", "order_count", F.col("revenue").alias("lifetime_value"), "last_order_ts"
-    )
+    mart = _catch_up(spark, data_dir, output_dir, goals, full_refresh)[LIFETIME_VALUE]
+    lifetime_value = F.col("revenue").alias("lifetime_value")
+    return mart.select("customer_id", "user_name", "sales_region", "order_count", lifetime_value, "last_order_ts")
 
 
 def region_revenue_refresh(

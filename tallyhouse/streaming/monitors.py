@@ -27,7 +27,7 @@ _BUDGET = ("warehouse_name", "month_start")
 
 def threshold_crossings(spend: DataFrame, quota: Decimal) -> DataFrame:
     """The first ``start_time`` at which each warehouse's month-to-date ``credits`` reached each threshold."""
-    thresholds = [record(threshold_pct=F.lit(pct), alert_action=F.lit(action)) for pct, action in BUDGET_ACTIONS.items()]
+    thresholds = [record(threshold_pct=F.lit(pct), alert_action=F.lit(act)) for pct, act in BUDGET_ACTIONS.items()]
     to_date = F.sum("credits").over(Window.partitionBy(*_BUDGET).orderBy("start_time"))
     return (
         spend.withColumn("to_date", to_date)

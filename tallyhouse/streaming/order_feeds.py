@@ -21,7 +21,8 @@ def order_events(orders: DataFrame) -> DataFrame:
 
 
 def _append_files(rows: DataFrame, output_dir: str, name: str, schedule: Schedule, file_format: str) -> StreamingQuery:
-    return start(rows.writeStream.format(file_format).option("path", f"{output_dir}/{name}"), output_dir, name, schedule)
+    writer = rows.writeStream.format(file_format).option("path", f"{output_dir}/{name}")
+    return start(rows.sparkSession, writer, output_dir, name, schedule)
 
 
 def maintain_clean_orders(

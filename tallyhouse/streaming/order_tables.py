@@ -68,7 +68,8 @@ def maintain_running_totals(orders: DataFrame, output_dir: str, schedule: Schedu
         restated = stored.where(is_restated).drop("from_day").union(rows).withColumn("step", F.col("amount"))
         ledger = materialize(restated.unionByName(opening_balances, allowMissingColumns=True))
         totals = with_running_total(ledger, ["customer_id"], "order_ts", "step", "running_total")
-        table.replace(ledger, totals.where(present("order_day")).select(*rows.columns, F.col("running_total").cast(MONEY)))
+        real_orders = totals.where(present("order_day"))
+        table.replace(ledger, real_orders.select(*rows.columns, F.col("running_total").cast(MONEY)))
 
     dated = orders.select(*ORDER_COLUMNS, F.coalesce(day_of("order_ts"), F.lit(date.max)).alias("order_day"))
     return for_each_batch(dated, apply, output_dir, "running_totals", schedule)

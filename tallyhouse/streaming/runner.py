@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallyhouse.session import settings
 from tallyhouse.sources.scratch import output_or_scratch
 from tallyhouse.sources.stored import StoredTable
 from tallyhouse.streaming.feeds import open_feed
@@ -33,13 +34,18 @@ class Schedule:
 CATCH_UP = Schedule()
 
 
-def start(writer: DataStreamWriter, output_dir: str, name: str, schedule: Schedule) -> StreamingQuery:
+def start(
+    spark: SparkSession, writer: DataStreamWriter, output_dir: str, name: str, schedule: Schedule
+) -> StreamingQuery:
     """Start a stream where it last stopped. Its checkpoint lies beside its tables, so they move together."""
-    writer = writer.option("checkpointLocation", f"{output_dir}/checkpoints/{name}")
-    if schedule.continuous:
-        return writer.trigger(processingTime=f"{int(schedule.freshness.total_seconds())} seconds").start()
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
+    interval = f"{int(schedule.freshness.total_seconds())} seconds"
+    trigger = {"processingTime": interval} if schedule.continuous else {"availableNow": True}
+    # Spark looks up a batch's files with one task each, unless told that one per core is enough.
+    listing_tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
+    with settings(spark, listing_tasks):
+        query = writer.trigger(**trigger).start(checkpointLocation=f"{output_dir}/checkpoints/{name}")
+    if not schedule.continuous:
+        query.awaitTermination()
     return query
 
 
@@ -51,7 +57,8 @@ def for_each_batch(
     After a failure Spark repeats the batch under the same number. Tables opened with that number as their
     ``batch`` take it exactly once.
     """
-    return start(stream.writeStream.outputMode("update").foreachBatch(apply), output_dir, name, schedule)
+    writer = stream.writeStream.outputMode("update").foreachBatch(apply)
+    return start(stream.sparkSession, writer, output_dir, name, schedule)
 
 
 def catch_up(

@@ -3,9 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from tallyhouse.session import build_session
+from tallyhouse.session import build_session, settings
 from tests.rough_data import write_empty_copy, write_rough_copy
-from tests.support import AS_IF_LARGE, settings
+from tests.support import AS_IF_LARGE
 
 
 @pytest.fixture(scope="session")

@@ -1,21 +1,26 @@
 """Helpers shared by the tests."""
 
+import json
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import count
 from pathlib import Path
 from typing import Any
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhouse.sources.schemas import SCHEMAS
+from tallyhouse.sources.stored import StoredTable
 
 # Makes small data take the paths that large data takes: no broadcasts, and many partitions.
 AS_IF_LARGE = {
@@ -26,19 +31,6 @@ AS_IF_LARGE = {
 _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the folder's raw tables as views."""
     database = duckdb.connect()
@@ -132,3 +124,40 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, sorted with nulls first."""
     found = map(tuple, (rows.select(*columns) if columns else rows).collect())
     return sorted(found, key=lambda row: _sort_key(row, set()))
+
+
+class Crash(Exception):
+    """Stands in for the application being killed."""
+
+
+@contextmanager
+def crash_on_publishing(table_name: str, after: int = 0) -> Iterator[None]:
+    """Expect the block to fail when it is about to publish a table, once it has done so ``after`` times."""
+    publish, calls = StoredTable.publish, count()
+
+    def fail_or_publish(table: StoredTable, *arguments: Any) -> None:
+        if table.path.endswith(f"/{table_name}") and next(calls) == after:
+            raise Crash(f"stopped before {table_name}")
+        publish(table, *arguments)
+
+    with patch.object(StoredTable, "publish", fail_or_publish), pytest.raises(Exception, match="stopped before"):
+        yield
+
+
+def stored(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
+    """The current rows of a job's stored table."""
+    return StoredTable(spark, f"{output_dir}/{name}").read()
+
+
+def payloads(data_dir: str | Path, *kinds: str) -> list[tuple[int, str, str | None]]:
+    """The id, kind and body of the payloads of some kinds."""
+    chosen = "SELECT payload_id, payload_kind, body FROM raw_payloads WHERE list_contains(?, payload_kind)"
+    return connect(data_dir).execute(chosen, [list(kinds)]).fetchall()
+
+
+def land_payloads(data_dir: str | Path, kind: str, *bodies: Any) -> str:
+    """Add payloads with the next ids, counting from 1. Bodies that aren't text or None are written as JSON."""
+    taken = sum(pq.read_metadata(file).num_rows for file in Path(data_dir).glob("raw_payloads.parquet/*"))
+    texts = [body if isinstance(body, str | None) else json.dumps(body) for body in bodies]
+    rows = [(payload_id, kind, text) for payload_id, text in enumerate(texts, start=taken + 1)]
+    return land(data_dir, "raw_payloads", records("payload_id payload_kind body", *rows))

@@ -1,18 +1,103 @@
 """Every job whose result SQL can state returns that SQL's columns, types and rows."""
 
+import math
+
 import pytest
 
 from tallyhouse.catalog import JOBS, SQL
-from tests.support import assert_matches_sql
+from tallyhouse.plans.costs import sql as costs_sql
+from tallyhouse.plans.layout import sql as layout_sql
+from tallyhouse.plans.shop import sql as shop_sql
+from tallyhouse.plans.star import sql as star_sql
+from tests.support import assert_matches_sql, connect
 
 # These sum many large doubles, in an order that differs between the engines.
-TOLERANCES = {
-    "average_cost_pnl": 1e-6,
-    "margin_exposure": 1e-6,
-    "portfolio_value_at_risk": 1e-6,
-}
+TOLERANCES = {"average_cost_pnl": 1e-6, "margin_exposure": 1e-6, "portfolio_value_at_risk": 1e-6}
+
+IN_RANGE = "start_time >= DATE '2026-04-01' AND start_time < DATE '2026-07-01'"
 
 
 @pytest.mark.parametrize("name", SQL)
 def test_job_matches_its_sql(spark, data_dir, name):
     assert_matches_sql(JOBS[name](spark, data_dir), SQL[name], data_dir, TOLERANCES.get(name, 1e-9))
+
+
+def run_and_match(spark, data_dir, name, sql, *open_columns):
+    """Compare all but the columns that have no single right value, and return the whole rows."""
+    result = JOBS[name](spark, data_dir)
+    assert_matches_sql(result.drop(*open_columns), sql, data_dir)
+    return result.collect()
+
+
+def assert_near_95th_percentile(estimate, values):
+    values = sorted(float(value) for value in values if value is not None)
+    if not values:
+        assert estimate is None
+    else:
+        lowest, highest = max(1, math.floor(0.94 * len(values))), math.ceil(0.96 * len(values))
+        assert values[lowest - 1] <= estimate <= values[highest - 1]
+
+
+def test_securities_get_distinct_positive_keys(spark, data_dir):
+    rows = run_and_match(spark, data_dir, "dim_security_merge", star_sql.SECURITIES_WITHOUT_KEYS, "security_key")
+    assert len({row.security_key for row in rows if row.security_key > 0}) == len(rows)
+
+
+def test_accounts_and_users_get_distinct_positive_keys(spark, data_dir):
+    sql = star_sql.ACCOUNTS_WITHOUT_KEYS
+    rows = run_and_match(spark, data_dir, "dim_account_merge", sql, "account_key", "user_key")
+    assert len({row.account_key for row in rows if row.account_key > 0}) == len(rows)
+    owners = {(row.user_id, row.user_key) for row in rows}
+    assert len(owners) == len({key for _, key in owners if key > 0}) == len({user for user, _ in owners})
+
+
+@pytest.mark.parametrize(
+    ("name", "sql"),
+    [
+        ("warehouse_recommendations", costs_sql.WAREHOUSE_FINDINGS_WITHOUT_ADVICE),
+        ("query_recommendations", costs_sql.QUERY_FINDINGS_WITHOUT_ADVICE),
+        ("step_change_recommendations", costs_sql.STEP_CHANGES_WITHOUT_ADVICE),
+    ],
+    ids=["warehouses", "queries", "step_changes"],
+)
+def test_findings_come_with_advice(spark, data_dir, name, sql):
+    assert all(row.advice for row in run_and_match(spark, data_dir, name, sql, "advice"))
+
+
+def test_fingerprints(spark, data_dir):
+    rows = run_and_match(spark, data_dir, "query_fingerprints", costs_sql.FINGERPRINTS_WITHOUT_P95, "p95_exec_s")
+    runs = f"FROM query_history WHERE {IN_RANGE} AND warehouse_size IS NOT NULL AND execution_time > 0"
+    seconds = dict(
+        connect(data_dir).sql(f"SELECT query_hash, list(execution_time / 1000) {runs} GROUP BY 1").fetchall()
+    )
+    for row in rows:
+        assert_near_95th_percentile(row.p95_exec_s, seconds[row.query_hash])
+
+
+def test_fingerprint_trend(spark, data_dir):
+    rows = run_and_match(spark, data_dir, "fingerprint_trend", costs_sql.FINGERPRINT_TREND_WITHOUT_P95, "p95_exec_s")
+    runs = "SELECT row(query_hash, start_time::DATE), list(execution_time / 1000) FROM query_history GROUP BY 1"
+    seconds = dict(connect(data_dir).sql(runs).fetchall())
+    for row in rows:
+        assert_near_95th_percentile(row.p95_exec_s, seconds[row.query_hash, row.run_day])
+
+
+def test_product_sketches(spark, data_dir):
+    sql = shop_sql.PRODUCT_TICKETS_WITHOUT_SKETCHES
+    rows = run_and_match(spark, data_dir, "product_ticket_sketches", sql, "p95_ticket", "approx_buyers")
+    orders = """
+        SELECT row(product_sku, date_trunc('month', order_ts)::DATE), row(list(amount), count(DISTINCT customer_id))
+        FROM raw_orders GROUP BY 1"""
+    exact = dict(connect(data_dir).sql(orders).fetchall())
+    for row in rows:
+        amounts, buyers = exact[row.product_sku, row.month_start]
+        assert_near_95th_percentile(row.p95_ticket, amounts)
+        assert abs(row.approx_buyers - buyers) <= max(2, buyers / 10)
+
+
+def test_reclustered_days_lie_in_ascending_files(spark, data_dir):
+    rows = run_and_match(spark, data_dir, "orders_recluster", layout_sql.ORDERS_PER_DAY, "first_file", "last_file")
+    days = sorted(rows, key=lambda row: (row.order_day is not None, row.order_day))
+    files = [number for row in days for number in (row.first_file, row.last_file)]
+    assert files == sorted(files)
+    assert not rows or (files[0], files[-1]) == (1, 8)
