@@ -1,8 +1,10 @@
 """Helpers for assembling expressions."""
 
+import json
 import operator
 from collections.abc import Iterable, Mapping
 from functools import reduce
+from itertools import chain
 from typing import Any
 
 from pyspark.sql import Column
@@ -55,15 +57,17 @@ def all_labels(conditions: Mapping[str, Column]) -> Column:
 
 def translate(value: ColumnOrName, table: Mapping[Any, Any], otherwise: Any = None) -> Column:
     """Look a value up in a short table of constants."""
-    value = column(value)
-    return F.coalesce(*[F.when(value == key, result) for key, result in table.items()], F.lit(otherwise))
+    if not table:
+        return F.lit(otherwise)
+    constants = F.create_map(*map(F.lit, chain.from_iterable(table.items())))
+    return F.coalesce(F.try_element_at(constants, value), F.lit(otherwise))
 
 
 def record(**fields: ColumnOrName) -> Column:
     """A struct with the given field names."""
-    return F.struct(*[column(value).alias(name) for name, value in fields.items()])
+    return F.named_struct(*chain.from_iterable((F.lit(name), value) for name, value in fields.items()))
 
 
 def integer_array(values: Iterable[int]) -> Column:
     """A constant array, built in one call however long it is."""
-    return F.expr(f"array({','.join(str(int(value)) for value in values)})").cast("array<bigint>")
+    return F.from_json(F.lit(json.dumps(list(map(int, values)))), "array<bigint>")

@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import all_of, present
-from tallyhouse.operators.sizing import fits_broadcast
+from tallyhouse.functions.columns import present
+from tallyhouse.operators.sizing import fits_broadcast, is_plain_scan
 from tallyhouse.operators.skew import HotKeys, row_salt
+from tallyhouse.sources.scratch import materialize
 
 
 def key_join(
@@ -18,8 +19,8 @@ def key_join(
     With ``null_safe``, a null key matches a null key.
     """
     renamed = {name: f"_other_{name}" for name in on}
-    pairs = [(F.col(name), F.col(alias)) for name, alias in renamed.items()]
-    condition = all_of(left.eqNullSafe(right) if null_safe else left == right for left, right in pairs)
+    equals = "<=>" if null_safe else "="
+    condition = F.expr(" AND ".join(f"`{name}` {equals} `{alias}`" for name, alias in renamed.items()))
     return rows.join(other.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
@@ -41,6 +42,9 @@ def lookup_join(
     Finding the hot keys takes a pass over the key columns of ``rows``. Where they are costly to compute, give
     as ``profile`` a cheaper frame with about the same key frequencies, such as the raw table behind them.
     """
+    if not fits_broadcast(lookup) and not is_plain_scan(lookup):
+        # An aggregate of a large table is guessed to be large. Its true size may spare shuffling the rows.
+        lookup = materialize(lookup)
     if fits_broadcast(lookup):
         return key_join(rows, F.broadcast(lookup), on, how, null_safe=null_safe)
     hot = HotKeys.of(rows if profile is None else profile, on)

@@ -11,6 +11,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def is_plain_scan(rows: DataFrame) -> bool:
+    """Whether the rows are simply some columns of a table, so that the size estimate can be trusted."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    return (plan.child() if plan.nodeName() == "Project" else plan).children().isEmpty()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -1,6 +1,5 @@
 """Finding the keys that are too frequent for one task, and splitting them."""
 
-import json
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -8,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import ColumnOrName
+from tallyhouse.functions.columns import ColumnOrName, integer_array
 from tallyhouse.operators.sizing import shuffle_partitions
 
 # No key outside the most frequent 256 can hold more than 0.4% of the rows.
@@ -37,8 +36,8 @@ class HotKeys:
         """The number of parts for a row's key: 1 unless it is hot."""
         if not self.parts_by_hash:
             return F.lit(1)
-        table = F.from_json(F.lit(json.dumps(self.parts_by_hash)), "map<string,int>").cast("map<bigint,int>")
-        return F.coalesce(F.try_element_at(table, F.xxhash64(*keys)), F.lit(1))
+        table = F.map_from_arrays(integer_array(self.parts_by_hash), integer_array(self.parts_by_hash.values()))
+        return F.coalesce(F.try_element_at(table, F.xxhash64(*keys)).cast("int"), F.lit(1))
 
 
 def row_salt(rows: DataFrame) -> Column:

@@ -38,7 +38,7 @@ class Evidence:
     @classmethod
     def gather(cls, spark: SparkSession, data_dir: str, investigation: Investigation) -> "Evidence":
         """Check the three sources, then summarise them side by side."""
-        sources = [read_checked(spark, data_dir, name) for name in ("metering_history", "account_log", "query_history")]
+        sources = read_checked(spark, data_dir, "metering_history", "account_log", "query_history")
         metering, account_log, query_history = sources
         usage, *summaries = materialize_all(
             spend.daily_usage(metering, investigation),

@@ -11,7 +11,6 @@ from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.picking import latest_versions, top_per_group
 from tallyhouse.plans.portfolio.trades import current_trades
 from tallyhouse.sources.raw import read_table
-from tallyhouse.sources.scratch import materialize
 
 KEY_SEGMENTS = ("premium", "institution")
 
@@ -25,15 +24,14 @@ def most_traded_by_country(
 ) -> DataFrame:
     """The tickers that customers of some segments trade most often in each country. Tied tickers all stay.
 
-    The two dimensions are filtered, joined and stored first. The choice of how to join the trades then rests on
-    their true size, rather than on an estimate that knows nothing of the filter.
+    The two dimensions are filtered and joined first, so that the trades meet only one small table.
     """
     customers = latest_versions(users, "user_id").where(F.col("segment").isin(*segments))
     owners = latest_versions(accounts, "account_id").select("account_id", "user_id")
     countries = lookup_join(owners, customers.select("user_id", "country"), ["user_id"], profile=accounts)
     trades = current_trades(raw_trades).select("account_id", "ticker", "notional")
     totals = (
-        lookup_join(trades, materialize(countries.drop("user_id")), ["account_id"], profile=raw_trades)
+        lookup_join(trades, countries.drop("user_id"), ["account_id"], profile=raw_trades)
         .groupBy("country", "ticker")
         .agg(F.count("*").alias("trades"), sum_money("notional").alias("traded_notional"))
     )

@@ -8,7 +8,6 @@ from tallyhouse.operators.joins import as_of_join
 from tallyhouse.plans.markets.prices import corporate_actions, daily_closes
 from tallyhouse.plans.portfolio.trades import current_trades, join_on_ticker
 from tallyhouse.sources.raw import read_table
-from tallyhouse.sources.scratch import materialize
 
 
 def dividend_schedule(listings: DataFrame, prices: DataFrame) -> DataFrame:
@@ -47,4 +46,4 @@ def entitlements(raw_trades: DataFrame, schedule: DataFrame) -> DataFrame:
 def dividend_entitlements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who receives each dividend and how much, from the holdings just before its ex-date."""
     listings, prices = read_table(spark, data_dir, "security_ref"), read_table(spark, data_dir, "raw_prices")
-    return entitlements(read_table(spark, data_dir, "raw_trades"), materialize(dividend_schedule(listings, prices)))
+    return entitlements(read_table(spark, data_dir, "raw_trades"), dividend_schedule(listings, prices))

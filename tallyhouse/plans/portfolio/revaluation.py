@@ -93,7 +93,7 @@ def mark_to_market(raw_trades: DataFrame, prices: DataFrame) -> DataFrame:
         {"shares": F.sum("shares").over(position), "days": F.lead("since", 1, days).over(position) - F.col("since")}
     )
     close = or_zero(_in_units(as_price("close_price"))).cast("bigint")
-    closes = calendar.histories(daily_closes(prices), close, carry=True)
+    closes = materialize(calendar.histories(daily_closes(prices), close, carry=True))
     while_held = F.coalesce(F.slice("history", F.col("since") + 1, "days"), F.array_repeat(F.lit(0), "days"))
     priced = join_on_ticker(holdings, closes, raw_trades).withColumn("history", while_held)
     return (

@@ -66,7 +66,7 @@ def session_documents(bank: DataFrame) -> DataFrame:
 
 
 def rolling_curriculum(bank: DataFrame) -> DataFrame:
-    """A stand-in curriculum of ``week_number`` and ``topic``: week w teaches topics w and w + 1, in text order."""
+    """The default curriculum of ``week_number`` and ``topic``: week w teaches topics w and w + 1, in text order."""
     topics = in_order(bank.select("topic").distinct(), [], ["topic"], number=position())
     number = F.col("number").cast("int")
     return topics.select(F.explode(F.array(number - 1, number)).alias("week_number"), "topic")

@@ -69,12 +69,13 @@ def load_star_schema(spark: SparkSession, data_dir: str, output_dir: str, cutoff
     Everything is written as a draft and published only once all declared keys hold. Dimensions are published
     first and never lose a row, so a stop at any point leaves a consistent model, and a restart completes it.
     """
-    raw = {name: ingested(read_checked(spark, data_dir, name), before=cutoff) for name in _LANDING_TABLES}
+    *landed, listings = read_checked(spark, data_dir, *_LANDING_TABLES, "security_ref")
+    raw = {name: ingested(rows, before=cutoff) for name, rows in zip(_LANDING_TABLES, landed, strict=True)}
     tables = {
         name: StoredTable(spark, f"{output_dir}/{name}", MODEL.get(name, ()), draft=True)
         for name in (*SIDE_OUTPUTS, *MODEL)
     }
-    _merge_dimensions(tables, raw, read_checked(spark, data_dir, "security_ref"))
+    _merge_dimensions(tables, raw, listings)
     _rebuild_facts(tables, raw)
     _rebuild_mart(tables)
     contents = {name: tables[name].read() for name in MODEL}

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Mapping, Sequence
 from datetime import datetime
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -11,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.functions.dates import within
 from tallyhouse.operators.sizing import spread
+from tallyhouse.session import run_together
 from tallyhouse.sources.schemas import SCHEMAS
 
 
@@ -44,8 +46,12 @@ class RawTables(Mapping[str, DataFrame]):
         return len(SCHEMAS)
 
 
-def read_checked(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Like ``read_table``, but fail at once where a missing column would otherwise be read as nulls."""
+def read_checked(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
+    """Read several tables, but fail at once where a missing column would otherwise be read as nulls."""
+    return run_together(spark, *[partial(_read_checked, spark, data_dir, table) for table in tables])
+
+
+def _read_checked(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     path = table_path(data_dir, table)
     try:
         found = spark.read.parquet(path).columns

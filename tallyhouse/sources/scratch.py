@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.session import run_together
+from tallyhouse.session import run_together, settings
 from tallyhouse.sources import files
 
 
@@ -52,7 +52,9 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached while several outputs are written from them."""
-    rows.persist()
+    # Otherwise the cache keeps every shuffle partition, however small, and each becomes a file.
+    with settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
         yield rows
     finally:

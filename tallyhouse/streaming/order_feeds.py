@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators.reshape import tag_matches
 from tallyhouse.plans.shop.orders import clean_orders, is_return
-from tallyhouse.sources.raw import ingested, read_table
+from tallyhouse.sources import files
+from tallyhouse.sources.raw import ingested, read_table, table_path
 from tallyhouse.sources.scratch import output_or_scratch
 from tallyhouse.streaming.feeds import deliver, open_feed, watch_folder
 from tallyhouse.streaming.runner import CATCH_UP, Schedule, start
@@ -48,15 +49,17 @@ def clean_orders_stream(
 ) -> DataFrame:
     """Ingest arriving order files into a cleaned table.
 
-    The orders come in two deliveries, before and from ``pause_at``. The stream stops after the first, and
-    resumes from its checkpoint for the second.
+    A folder of orders is watched where it is. A single file is replayed as two deliveries, before and from
+    ``pause_at``: the stream stops after the first, and resumes from its checkpoint for the second.
     """
     schedule, folder = Schedule(freshness), output_or_scratch(spark, output_dir)
-    orders, inbox = read_table(spark, data_dir, "raw_orders"), f"{folder}/inbox/order_deliveries"
-    deliveries = {"first": ingested(orders, before=pause_at), "second": ingested(orders, since=pause_at)}
-    for name, rows in deliveries.items():
-        deliver(rows, inbox, name, file_count=2)
+    orders, inbox = read_table(spark, data_dir, "raw_orders"), table_path(data_dir, "raw_orders")
+    if not files.is_folder(spark, inbox):
+        inbox = f"{folder}/inbox/order_deliveries"
+        deliver(ingested(orders, before=pause_at), inbox, "first", file_count=2)
         maintain_clean_orders(watch_folder(spark, inbox, "raw_orders"), folder, schedule)
+        deliver(ingested(orders, since=pause_at), inbox, "second", file_count=2)
+    maintain_clean_orders(watch_folder(spark, inbox, "raw_orders"), folder, schedule)
     return spark.read.schema(clean_orders(orders).schema).parquet(f"{folder}/clean_orders")
 
 

@@ -17,6 +17,7 @@ from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.merge import insert_new, upsert_newer
 from tallyhouse.operators.ordered import with_running_total
 from tallyhouse.plans.shop.orders import ORDER_COLUMNS, is_return, order_totals
+from tallyhouse.session import settings
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.stored import StoredTable
 from tallyhouse.streaming.runner import CATCH_UP, Schedule, catch_up, for_each_batch
@@ -29,10 +30,12 @@ def maintain_daily_revenue(orders: DataFrame, output_dir: str, schedule: Schedul
         table = StoredTable(
             changed_days.sparkSession, f"{output_dir}/daily_revenue", ["order_day"], batch=batch, sort_by=["order_day"]
         )
-        table.upsert(changed_days.repartition(1))
+        table.upsert(changed_days)
 
     totals = orders.groupBy(day_of("order_ts").alias("order_day")).agg(*order_totals())
-    return for_each_batch(totals, apply, output_dir, "daily_revenue", schedule)
+    # Each task sums its own orders first, so one partition of state is enough, and it writes one ordered file.
+    with settings(orders.sparkSession, {"spark.sql.shuffle.partitions": 1}):
+        return for_each_batch(totals, apply, output_dir, "daily_revenue", schedule)
 
 
 def maintain_latest_orders(orders: DataFrame, output_dir: str, schedule: Schedule = CATCH_UP) -> StreamingQuery:

@@ -1,7 +1,9 @@
 import os
+import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tallyhouse.session import build_session, settings
 from tests.rough_data import write_empty_copy, write_rough_copy
@@ -59,11 +61,26 @@ def as_if_large(spark):
         yield
 
 
+@pytest.fixture
+def only_scalable_plans(monkeypatch):
+    """Fails the test if anything that is written or collected compares all pairs or calls Python row by row."""
+    write, collect = DataFrame.write.fget, DataFrame.collect
+
+    def checked(rows):
+        plan = rows._jdf.queryExecution().sparkPlan().toString()
+        assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan), plan
+        return rows
+
+    monkeypatch.setattr(DataFrame, "write", property(lambda rows: write(checked(rows))))
+    monkeypatch.setattr(DataFrame, "collect", lambda rows: collect(checked(rows)))
+
+
 @pytest.fixture(params=["sample", "rough", "empty"])
 def data_dir(request):
     """The sample tables, a damaged copy of them run as large data would be, and empty tables."""
     if request.param == "rough":
         request.getfixturevalue("as_if_large")
+        request.getfixturevalue("only_scalable_plans")
     return request.getfixturevalue(f"{request.param}_dir")
 
 

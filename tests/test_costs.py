@@ -87,7 +87,7 @@ def test_the_digest_covers_every_intent_and_states_the_total(spark, data_dir):
     assert all(answer and answer in briefing for answer in topics.values())
     assert briefing.startswith("# Cost briefing, 2026-04-01 to 2026-06-30\n\n## Totals")
     assert "null" not in briefing
-    spent = "SELECT sum(credits_used) FROM metering_history WHERE start_time::DATE BETWEEN '2026-04-01' AND '2026-06-30'"
+    spent = "SELECT sum(credits_used) FROM metering_history WHERE date_trunc('quarter', start_time) = '2026-04-01'"
     [(total,)] = connect(data_dir).sql(spent).fetchall()
     assert topics["why"].startswith(f"- **{total:,.1f} credits**" if total else "Nothing was billed")
 

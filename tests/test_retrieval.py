@@ -33,7 +33,7 @@ def directions(data_dir):
     """Each usable vector scaled to length 1, by id."""
     rows = connect(data_dir).sql("SELECT vec_id, embedding FROM embeddings WHERE len(embedding) = 64").fetchall()
     vectors = {vec_id: np.array(values, "float64") for vec_id, values in rows}
-    return {n: vector / np.linalg.norm(vector) for n, vector in vectors.items() if np.isfinite(vector).all() and vector.any()}
+    return {n: v / np.linalg.norm(v) for n, v in vectors.items() if np.isfinite(v).all() and v.any()}
 
 
 def assert_good_neighbours(spark, data_dir):
