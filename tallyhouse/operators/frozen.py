@@ -30,24 +30,32 @@ class FreezeRule:
         return F.col(self.column).isNull() | within(self.column, now - self.older_than, None)
 
 
-def refresh_live_rows(
-    path: str, definition: DataFrame, rule: FreezeRule, now: datetime, backfill: DataFrame | None = None
-) -> DataFrame:
+def refresh_live_rows(path: str, definition: DataFrame, rule: FreezeRule, now: datetime) -> DataFrame:
     """Bring a table's live rows up to date with its definition, and return all rows with ``is_frozen``.
 
-    The first refresh computes everything, unless there is a ``backfill`` table to adopt the frozen rows from as
-    they are; columns that it lacks stay null in them. The rule's age may change between refreshes: rows that
-    thaw are computed again.
+    The first refresh computes everything. The rule's age may change between refreshes: rows that thaw are
+    computed again.
     """
-    if rule.column not in definition.columns:
-        raise ValueError(f"rows can be frozen only by a column of the table, and {rule.column!r} isn't one")
-    table = StoredTable(definition.sparkSession, path, [rule.column])
-    live = definition.where(rule.is_live(now))
+    table = _open(path, definition, rule)
     if table.exists:
-        table.replace(table.read().where(rule.is_live(now)), live)
-    elif backfill is None:
-        table.overwrite(definition)
+        table.replace(table.read().where(rule.is_live(now)), definition.where(rule.is_live(now)))
     else:
-        adopted = backfill.where(rule.is_frozen(now))
-        table.overwrite(live.unionByName(adopted, allowMissingColumns=True).select(*definition.columns))
+        table.overwrite(definition)
     return table.read().withColumn("is_frozen", rule.is_frozen(now))
+
+
+def backfill(path: str, definition: DataFrame, rule: FreezeRule, now: datetime, history: DataFrame) -> DataFrame:
+    """Create the table without computing its frozen rows, and return all rows with ``is_frozen``.
+
+    The frozen rows are adopted from ``history`` as they are, with nulls in the columns that it lacks.
+    """
+    table = _open(path, definition, rule)
+    live, adopted = definition.where(rule.is_live(now)), history.where(rule.is_frozen(now))
+    rows = table.overwrite(live.unionByName(adopted, allowMissingColumns=True).select(*definition.columns))
+    return rows.withColumn("is_frozen", rule.is_frozen(now))
+
+
+def _open(path: str, definition: DataFrame, rule: FreezeRule) -> StoredTable:
+    if rule.column not in definition.columns:
+        raise ValueError(f"rows can be frozen only by a column of the table, and {rule.column!r} isn't one")
+    return StoredTable(definition.sparkSession, path, [rule.column])

@@ -56,6 +56,29 @@ def lookup_join(
     return key_join(scattered, copies, [*on, "_salt"], how, null_safe=null_safe).drop("_salt")
 
 
+def within_range_of(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Drop some of the rows that can't match ``keys``: those outside the range of one of its columns.
+
+    The ranges become constants of the scan. Ids and times mostly grow as a table does, so a new batch then reads
+    only the table's newest files. For a small table that isn't worth the extra pass.
+    """
+    if fits_broadcast(rows):
+        return rows
+    limits = [
+        F.struct(F.min(name).cast("string"), F.max(name).cast("string"), F.bool_or(F.isnull(name)))
+        for name in keys.columns
+    ]
+    for name, (low, high, has_null) in zip(keys.columns, keys.agg(*limits).first(), strict=True):
+        in_range = F.col(name).between(*[F.lit(text).cast(rows.schema[name].dataType) for text in (low, high)])
+        rows = rows.where(in_range | F.isnull(name) if has_null else in_range)
+    return rows
+
+
+def matching_rows(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose key, null included, occurs in ``keys``. This is how a batch finds what it affects."""
+    return lookup_join(within_range_of(rows, keys), keys, keys.columns, "semi", null_safe=True)
+
+
 def as_of_join(
     rows: DataFrame, series: DataFrame, keys: Sequence[str], day: str, series_day: str, *, strict: bool = False
 ) -> DataFrame:

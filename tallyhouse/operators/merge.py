@@ -6,7 +6,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import key_join
+from tallyhouse.operators.joins import key_join, matching_rows, within_range_of
 from tallyhouse.operators.picking import greatest_per_key
 from tallyhouse.operators.sizing import fits_broadcast
 from tallyhouse.sources.stored import StoredTable
@@ -31,10 +31,11 @@ def _stored_rows(table: StoredTable, rows: DataFrame, *values: Column) -> DataFr
 
     A small change to a large table is used to filter the scan, so that the table isn't shuffled for its sake.
     """
-    stored, keys = table.read_or_empty(rows).select(*table.key, *values), rows.select(*table.key)
-    if table.exists and not fits_broadcast(stored) and fits_broadcast(keys):
-        return key_join(stored, F.broadcast(keys), table.key, "semi", null_safe=True)
-    return stored
+    keys = rows.select(*table.key)
+    stored = table.read_or_empty(rows).select(*table.key, *values)
+    if not table.exists or fits_broadcast(stored):
+        return stored
+    return matching_rows(stored, keys) if fits_broadcast(keys) else within_range_of(stored, keys)
 
 
 def insert_new(table: StoredTable, rows: DataFrame, surrogate: str | None = None) -> DataFrame:

@@ -6,11 +6,12 @@ that is only being considered, which spares writing it first.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import present, record
 from tallyhouse.functions.dates import day_of
+from tallyhouse.sources.raw import read_table
 
 # Two ways to store the orders: one block per date of the given column.
 ORDER_LAYOUTS = {"arrival": "_ingested_at", "clustered": "order_ts"}
@@ -28,6 +29,14 @@ def in_file_blocks(scan: DataFrame) -> DataFrame:
     return scan.withColumns({"layout": F.lit(FILE_LAYOUT), "block": F.col("_metadata.file_path")})
 
 
+def read_blocked_orders(spark: SparkSession, data_dir: str, real_files: bool) -> tuple[DataFrame, list[str]]:
+    """The orders in their real files or in both daily layouts, and the names of those layouts."""
+    orders = read_table(spark, data_dir, "raw_orders")
+    if real_files:
+        return in_file_blocks(orders), [FILE_LAYOUT]
+    return in_daily_blocks(orders, ORDER_LAYOUTS), list(ORDER_LAYOUTS)
+
+
 def as_point(rows: DataFrame, columns: Sequence[str], name: str, value: Column) -> Column:
     """A value of one column in a form that all the columns share, yet that sorts by the value's own type."""
     typed = {other: (value if other == name else F.lit(None)).cast(rows.schema[other].dataType) for other in columns}

@@ -14,7 +14,7 @@ from tallyhouse.operators.ordered import in_order, position
 from tallyhouse.operators.reshape import with_placeholders
 from tallyhouse.operators.sizing import estimated_bytes
 from tallyhouse.operators.skew import row_salt
-from tallyhouse.plans.layout.blocks import FILE_LAYOUT, ORDER_LAYOUTS, block_ranges, in_daily_blocks, in_file_blocks
+from tallyhouse.plans.layout.blocks import FILE_LAYOUT, block_ranges, in_file_blocks, read_blocked_orders
 from tallyhouse.sources.raw import read_table
 from tallyhouse.sources.scratch import materialize, output_or_scratch
 from tallyhouse.sources.stored import StoredTable
@@ -76,11 +76,11 @@ def recluster(rows: DataFrame, path: str, key: str, file_count: int | None = Non
 
 
 def clustering_depth_report(
-    spark: SparkSession, data_dir: str, columns: Sequence[str] = ("order_ts", "customer_id")
+    spark: SparkSession, data_dir: str, columns: Sequence[str] = ("order_ts", "customer_id"), real_files: bool = False
 ) -> DataFrame:
-    """Compare how well the orders are clustered when stored by arrival and by order time."""
-    blocked = in_daily_blocks(read_table(spark, data_dir, "raw_orders"), ORDER_LAYOUTS)
-    return clustering_depth(blocked, columns, ORDER_LAYOUTS)
+    """Compare how well the orders are clustered when stored by arrival and by order time, or measure their files."""
+    blocked, layouts = read_blocked_orders(spark, data_dir, real_files)
+    return clustering_depth(blocked, columns, layouts)
 
 
 def orders_recluster(

@@ -12,8 +12,7 @@ from tallyhouse.functions.columns import all_of, record
 from tallyhouse.functions.dates import moment, within
 from tallyhouse.functions.numbers import or_zero, percent
 from tallyhouse.operators.reshape import with_placeholders
-from tallyhouse.plans.layout.blocks import FILE_LAYOUT, ORDER_LAYOUTS, in_daily_blocks
-from tallyhouse.sources.raw import read_table
+from tallyhouse.plans.layout.blocks import FILE_LAYOUT, read_blocked_orders
 
 
 @dataclass(frozen=True)
@@ -89,7 +88,9 @@ def pruning_report(blocked: DataFrame, probes: Probes, layouts: Iterable[str] =
     )
 
 
-def block_pruning_report(spark: SparkSession, data_dir: str, probes: Probes = ORDER_PROBES) -> DataFrame:
-    """For typical order filters, compare the blocks scanned before and after clustering by time."""
-    blocked = in_daily_blocks(read_table(spark, data_dir, "raw_orders"), ORDER_LAYOUTS)
-    return pruning_report(blocked, probes, ORDER_LAYOUTS)
+def block_pruning_report(
+    spark: SparkSession, data_dir: str, probes: Probes = ORDER_PROBES, real_files: bool = False
+) -> DataFrame:
+    """For typical order filters, count the blocks scanned before and after clustering by time, or the real files."""
+    blocked, layouts = read_blocked_orders(spark, data_dir, real_files)
+    return pruning_report(blocked, probes, layouts)

@@ -28,6 +28,7 @@ from tallyhouse.sources.raw import read_table
 
 _POSITION = ("account_id", "ticker")
 _TRADE_ORDER = ("trade_date", "trade_id")
+_ADDITIVE = ("log_survival", "shares", "closed", "invested", "proceeds", "commission")
 
 
 def _as_steps(trades: DataFrame) -> DataFrame:
@@ -42,6 +43,7 @@ def _as_steps(trades: DataFrame) -> DataFrame:
             "open_cost": opened * price.cast("double"),
             "log_survival": log_survival,
             "invested": opened * price.cast("double"),
+            "closed": F.abs("shares") - opened,
             "proceeds": -F.col("shares") * price,
         }
     )
@@ -55,7 +57,7 @@ def _combine(steps: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
         .groupBy(*keys)
         .agg(
             *[F.sum(F.col(name) * F.col("survival")).alias(name) for name in ("open_shares", "open_cost")],
-            *[F.sum(name).alias(name) for name in ("log_survival", "shares", "invested", "proceeds", "commission")],
+            *[F.sum(name).alias(name) for name in _ADDITIVE],
         )
     )
 
@@ -78,7 +80,7 @@ def average_cost_positions(raw_trades: DataFrame, prices: DataFrame) -> DataFram
         {"net_quantity": F.col("shares"), "avg_cost": ratio("open_cost", "open_shares")}
     )
     quantity, cost = F.col("net_quantity"), F.col("avg_cost")
-    gross = F.col("proceeds") + or_zero(quantity * cost)
+    gross = F.when(F.col("closed") == 0, 0.0).otherwise(F.col("proceeds") + or_zero(quantity * cost))
     net = gross - F.col("commission")
     unrealized = F.when(quantity == 0, 0.0).otherwise(quantity * (F.col("last_close") - cost))
     return join_on_ticker(positions, latest_closes(prices), raw_trades).select(

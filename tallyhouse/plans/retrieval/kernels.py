@@ -26,12 +26,6 @@ def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def greatest_columns(scores: np.ndarray, count: int) -> np.ndarray:
-    """For each row, the columns of its ``count`` greatest scores, in no particular order."""
-    count = min(count, scores.shape[1])
-    return np.argpartition(scores, -count, axis=1)[:, -count:]
-
-
 def true_columns(mask: np.ndarray, first: int) -> pa.ListArray:
     """For each row, the list of columns in which it is true, the leftmost column being number ``first``."""
     offsets = np.concatenate([[0], np.cumsum(mask.sum(axis=1))])
@@ -58,12 +52,16 @@ def nearest_members(members: pa.Table, probes: pa.Table, count: int) -> pa.Table
     member_ids, probe_ids = members["id"].to_numpy(), probes["id"].to_numpy()
     best, best_rows = np.full((len(probes), count), -np.inf), np.zeros((len(probes), count), "int64")
     for asking, inside, cosines in _cosine_tiles(members, probes):
-        cosines[probe_ids[asking, None] == member_ids[inside]] = -np.inf
-        leaders = greatest_columns(cosines, count)
-        scores = np.hstack([best[asking], np.take_along_axis(cosines, leaders, 1)])
-        rows = np.hstack([best_rows[asking], inside[leaders]])
-        kept = greatest_columns(scores, count)
-        best[asking], best_rows[asking] = np.take_along_axis(scores, kept, 1), np.take_along_axis(rows, kept, 1)
+        # Each probe swaps its worst find for the tile's best while that is a gain, which is seldom for long.
+        while len(asking):
+            leader, worst = cosines.argmax(axis=1), best[asking].argmin(axis=1)
+            cosine = cosines[np.arange(len(asking)), leader]
+            cosines[np.arange(len(asking)), leader] = -np.inf
+            gains = cosine > best[asking, worst]
+            swaps = gains & (member_ids[inside[leader]] != probe_ids[asking])
+            places = asking[swaps], worst[swaps]
+            best[places], best_rows[places] = cosine[swaps], inside[leader[swaps]]
+            asking, cosines = asking[gains], cosines[gains]
     found = np.isfinite(best)
     return pa.table(
         {

@@ -8,8 +8,9 @@ from tallyhouse.functions.columns import record
 from tallyhouse.plans.retrieval.kernels import nearest_members, unit_rows
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.picking import top_per_group
-from tallyhouse.plans.retrieval.cell_index import CellIndex, closest_cells
+from tallyhouse.plans.retrieval.cell_index import SEED, CellIndex, closest_cells
 from tallyhouse.plans.retrieval.vectors import distinct_embeddings, read_embeddings
+from tallyhouse.sources.scratch import materialize
 
 CALIBRATION_PROBES = 256
 
@@ -28,9 +29,10 @@ def cells_for_recall(index: CellIndex, count: int, recall: float) -> int:
     """How many cells a search must visit to find a given share of the true neighbours.
 
     That depends on the data: a few if it is well clustered, many if it is not. So it is measured, by searching
-    everywhere for a fixed number of probes and looking at where their neighbours turned out to be.
+    everywhere for a few hundred probes and looking at where their neighbours turned out to be.
     """
-    sample = index.members.orderBy(F.xxhash64("id")).limit(CALIBRATION_PROBES).select("id", "embedding")
+    share = min(1.0, CALIBRATION_PROBES / int(index.sizes.sum()))
+    sample = materialize(index.members.select("id", "embedding").sample(share, SEED))
     truth = _search(index, sample, len(index.centres), count).join(sample, "id").toArrow()
     cosines = unit_rows(truth["embedding"]) @ index.centres.T
     needed = (cosines >= np.take_along_axis(cosines, truth["cell"].to_numpy()[:, None], 1)).sum(axis=1)

@@ -31,9 +31,11 @@ def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_embeddings(embeddings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each distinct ``embedding`` under the least ``id`` that has it, and that ``id`` for every ``vec_id``."""
-    vectors = materialize(embeddings.groupBy("embedding").agg(F.min("vec_id").alias("id")))
-    copies = lookup_join(embeddings.select("vec_id", "embedding"), vectors, ["embedding"])
-    return vectors, materialize(copies.drop("embedding"))
+    # Sorting by whole arrays is slow. With a hash in front, they are compared only where it is equal.
+    hashed = embeddings.select("vec_id", F.xxhash64("embedding").alias("hash"), "embedding")
+    vectors = materialize(hashed.groupBy("hash", "embedding").agg(F.min("vec_id").alias("id")))
+    copies = lookup_join(hashed, vectors, ["hash", "embedding"])
+    return vectors.drop("hash"), materialize(copies.select("vec_id", "id"))
 
 
 def with_direction(embeddings: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.clock import AS_OF
 from tallyhouse.functions.dates import hour_of, moment
-from tallyhouse.operators.frozen import FreezeRule, refresh_live_rows
+from tallyhouse.operators.frozen import FreezeRule, backfill, refresh_live_rows
 from tallyhouse.operators.reshape import stack
 from tallyhouse.plans.shop.orders import ORDER_COLUMNS, clean_orders, current_customers, enrich, order_totals
 from tallyhouse.sources.raw import ingested, read_table, visible_at
@@ -78,9 +78,9 @@ def orders_backfill_migration(
     old_table = StoredTable(spark, f"{folder}/order_history")
     history = old_table.overwrite(ingested(orders, before=history_until).select(*ORDER_COLUMNS))
     definition = orders.select(*ORDER_COLUMNS, (F.col("amount") * TAX_RATE).cast("decimal(13,3)").alias("est_tax"))
-    states = []
-    for days in freeze_days:
-        rule = FreezeRule("order_ts", timedelta(days=days))
-        rows = refresh_live_rows(f"{folder}/orders_with_tax", definition, rule, as_of, backfill=history)
-        states.append(rows.select(F.lit(days).alias("freeze_days"), "*"))
-    return stack(states)
+    path = f"{folder}/orders_with_tax"
+    first_rule, *later_rules = [FreezeRule("order_ts", timedelta(days=days)) for days in freeze_days]
+    states = [backfill(path, definition, first_rule, as_of, history)]
+    states += [refresh_live_rows(path, definition, rule, as_of) for rule in later_rules]
+    labels = [F.lit(days).alias("freeze_days") for days in freeze_days]
+    return stack(rows.select(label, "*") for label, rows in zip(labels, states, strict=True))

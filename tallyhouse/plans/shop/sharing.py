@@ -31,6 +31,15 @@ def shared_orders(
     return tag_matches(visible, "consumer", shares).select(*SHARED_COLUMNS)
 
 
+def register_share(shares: DataFrame, name: str = "orders_for") -> None:
+    """Offer everyone's share to SQL as a view with a parameter: ``SELECT * FROM orders_for('READER_A')``."""
+    shares.createOrReplaceTempView(f"{name}_everyone")
+    shares.sparkSession.sql(
+        f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(reader STRING) RETURNS TABLE "
+        f"RETURN SELECT * FROM {name}_everyone WHERE consumer = reader"
+    )
+
+
 def entitled_orders_share(
     spark: SparkSession, data_dir: str, entitlements: Entitlements = ENTITLEMENTS, consumer: str | None = None
 ) -> DataFrame:

@@ -1,6 +1,8 @@
 """Small-file access on whichever file system a path names: HDFS, an object store or a shared disk."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -44,6 +46,18 @@ def make_transient_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return path
 
 
+@contextmanager
+def transient_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Like ``make_transient_folder``, but the folder is removed as soon as the block ends."""
+    path = make_transient_folder(spark, parent, prefix)
+    try:
+        yield path
+    finally:
+        system, location = _locate(spark, path)
+        system.delete(location, True)
+        system.cancelDeleteOnExit(location)
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a finished file or folder its final name, refusing to replace anything."""
     system, location = _locate(spark, target)

@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.session import run_together, settings
 from tallyhouse.sources import files
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -23,8 +26,19 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_dir(spark: SparkSession) -> str:
-    """A new, empty folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    return files.make_transient_folder(spark, _shared_folder(spark), "tallyhouse")
+    """A new, empty folder under ``spark.checkpoint.dir``. It lasts as long as the application or scratch scope."""
+    return files.make_transient_folder(spark, _scope.get() or _shared_folder(spark), "tallyhouse")
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made in a block when it ends, so that a long-running stream doesn't pile them up."""
+    with files.transient_folder(spark, _shared_folder(spark), "tallyhouse") as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
 
 
 def output_or_scratch(spark: SparkSession, output_dir: str | None) -> str:

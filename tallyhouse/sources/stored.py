@@ -20,14 +20,14 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.joins import key_join
+from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.reshape import stack
 from tallyhouse.operators.sizing import estimated_bytes
 from tallyhouse.session import run_together
 from tallyhouse.sources import files
 
-# Each layer adds a join to every read, so beyond this many the newest ones are merged.
-MAX_LAYERS = 8
+# Each layer adds files, and often a join, to every read. Beyond this many the newest ones are merged.
+MAX_LAYERS = 16
 
 _FORMAT_OPTIONS = {
     "parquet": {},
@@ -45,9 +45,9 @@ _FORMAT_OPTIONS = {
 
 @dataclass(frozen=True)
 class Layer:
-    """Folders of rows, and the folder of keys whose rows in earlier layers no longer count."""
+    """A folder of rows, and any folder of keys whose rows in earlier layers no longer count."""
 
-    rows: list[str]
+    rows: str
     keys: str | None = None
 
 
@@ -106,7 +106,7 @@ class StoredTable:
         while batch is not None and self.version.batch == batch:
             self.version = self._load(self.version.parent)
         self.key = list(key) or self.version.key
-        if len(self.version.layers) > 1 and self.key != self.version.key:
+        if any(layer.keys for layer in self.version.layers) and self.key != self.version.key:
             raise ValueError(f"{path} is keyed by {self.version.key}, not {self.key}")
         self._format = self.version.file_format if self.exists else file_format
 
@@ -137,22 +137,23 @@ class StoredTable:
         version = version or self.version
         if version.schema is None:
             raise FileNotFoundError(f"no table has been published at {self.path}")
-        schema, parts = StructType.fromJson(version.schema), []
-        for next_layer, layer in enumerate(version.layers, start=1):
-            rows = self._scan(layer.rows, schema)
-            if next_layer < len(version.layers):
-                rows = key_join(rows, self._withdrawn_keys(version, next_layer), version.key, "anti", null_safe=True)
-            parts.append(rows)
-        return stack(parts)
+        schema, parts, folders = StructType.fromJson(version.schema), [], []
+        for place, layer in enumerate(version.layers):
+            if layer.keys and folders:
+                earlier, withdrawn = self._scan(folders, schema), self._withdrawn_keys(version, place)
+                parts.append(lookup_join(earlier, withdrawn, version.key, "anti", null_safe=True))
+                folders = []
+            folders.append(layer.rows)
+        return stack([*parts, self._scan(folders, schema)])
 
     def read_or_empty(self, like: DataFrame) -> DataFrame:
         """The rows, or no rows with the columns of ``like`` before the first write."""
         return self.read() if self.exists else like.limit(0)
 
     def read_appended(self, after: int) -> DataFrame:
-        """The rows that an append-only table has gained since the version numbered ``after``."""
-        seen = {folder for layer in self._load(after).layers for folder in layer.rows}
-        added = [folder for layer in self.version.layers for folder in layer.rows if folder not in seen]
+        """The rows that an append-only table has gained since a version, and any older ones merged with them."""
+        seen = self._load(after).layers
+        added = [layer.rows for layer in self.version.layers if layer not in seen]
         return self._scan(added, StructType.fromJson(self.version.schema))
 
     def start_over(self) -> None:
@@ -162,13 +163,12 @@ class StoredTable:
     def overwrite(self, rows: DataFrame, **notes: Any) -> DataFrame:
         """Replace the contents. Like every write, returns the written rows as read back from storage."""
         folder = self._write(rows, self._sort_by)
-        return self._advance([Layer([folder])], folder, rows.schema, notes)
+        return self._advance([Layer(folder)], rows.schema, notes)
 
     def append(self, rows: DataFrame, **notes: Any) -> DataFrame:
         """Add rows."""
         folder = self._write(rows, self._sort_by)
-        *earlier, last = self.version.layers or [Layer([])]
-        return self._advance([*earlier, Layer([*last.rows, folder], last.keys)], folder, rows.schema, notes)
+        return self._advance([*self.version.layers, Layer(folder)], rows.schema, notes)
 
     def upsert(self, rows: DataFrame, is_update: str | None = None, **notes: Any) -> DataFrame:
         """Add rows, one per key, in place of the stored rows with the same key.
@@ -180,7 +180,7 @@ class StoredTable:
         if is_update and self.exists:
             key_folder = self._write(self._scan([folder], rows.schema).where(is_update).select(*self.key))
         schema = StructType([column for column in rows.schema if column.name != is_update])
-        return self._advance([*self.version.layers, Layer([folder], key_folder)], folder, schema, notes)
+        return self._advance([*self.version.layers, Layer(folder, key_folder)], schema, notes)
 
     def replace(self, keys: DataFrame, rows: DataFrame, **notes: Any) -> DataFrame:
         """Withdraw every stored row whose key occurs in ``keys``, and add ``rows``."""
@@ -191,7 +191,7 @@ class StoredTable:
             lambda: self._write(rows, self._sort_by),
             lambda: self._write(keys.select(*self.key).distinct()),
         )
-        return self._advance([*self.version.layers, Layer([folder], key_folder)], folder, rows.schema, notes)
+        return self._advance([*self.version.layers, Layer(folder, key_folder)], rows.schema, notes)
 
     def publish(self, time: datetime | None = None) -> None:
         """Make this handle's writes visible, as the table's state at ``time`` (by default now, in UTC)."""
@@ -203,8 +203,8 @@ class StoredTable:
         files.create_text(self.spark, self._version_file(number), json.dumps(asdict(version)))
         self.version, self._newest = version, number
 
-    def _advance(self, layers: list[Layer], folder: str, schema: StructType, notes: dict) -> DataFrame:
-        if len(layers) > 1 and (not self.key or self._format == "csv"):
+    def _advance(self, layers: list[Layer], schema: StructType, notes: dict) -> DataFrame:
+        if layers[-1].keys and (not self.key or self._format == "csv"):
             raise ValueError(f"to have rows replaced, {self.path} needs a key and a format with named columns")
         self.version = replace(
             self.version,
@@ -218,20 +218,21 @@ class StoredTable:
             self._merge_newest_layers()
         if not self._draft:
             self.publish()
-        return self._scan([folder], schema)
+        return self._scan([layers[-1].rows], schema)
 
     def _merge_newest_layers(self) -> None:
         """Rewrite as one the layers from the first that is no larger than all after it. A large base is spared."""
         layers, schema = self.version.layers, StructType.fromJson(self.version.schema)
-        sizes = [estimated_bytes(self._scan(layer.rows, schema)) for layer in layers]
+        sizes = [estimated_bytes(self._scan([layer.rows], schema)) for layer in layers]
         first = next((at for at, size in enumerate(sizes[:-2]) if size <= sum(sizes[at + 1 :])), len(layers) - 2)
         rows = self._write(self.read(replace(self.version, layers=layers[first:])), self._sort_by)
-        keys = self._write(self._withdrawn_keys(self.version, first).distinct()) if first else None
-        self.version = replace(self.version, layers=[*layers[:first], Layer([rows], keys)])
+        withdraws = first > 0 and any(layer.keys for layer in layers[first:])
+        keys = self._write(self._withdrawn_keys(self.version, first).distinct()) if withdraws else None
+        self.version = replace(self.version, layers=[*layers[:first], Layer(rows, keys)])
 
     def _withdrawn_keys(self, version: Version, first_layer: int) -> DataFrame:
         schema = StructType.fromJson(version.schema)
-        folders = [layer.keys for layer in version.layers[first_layer:]]
+        folders = [layer.keys for layer in version.layers[first_layer:] if layer.keys]
         return self._scan(folders, StructType([schema[name] for name in version.key]))
 
     def _write(self, rows: DataFrame, sort_by: Sequence[str] = ()) -> str:

@@ -34,7 +34,7 @@ def expired_folders(table: StoredTable, retention: timedelta = DEFAULT_RETENTION
     needed, expired = set(), set()
     is_readable = True
     for version in table.history():
-        folders = {folder for layer in version.layers for folder in (*layer.rows, layer.keys) if folder}
+        folders = {folder for layer in version.layers for folder in (layer.rows, layer.keys) if folder}
         (needed if is_readable else expired).update(folders)
         is_readable = is_readable and version.published_at > table.version.published_at - retention
     return [f"{table.path}/{folder}" for folder in sorted(expired - needed)]

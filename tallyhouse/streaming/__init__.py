@@ -2,7 +2,8 @@
 
 Each ``maintain_*`` function takes streams, an output folder and a ``Schedule``. Each job of ``(spark, data_dir)``
 runs one of them until it has caught up with the raw tables, and returns the resulting table; run again with the
-same ``output_dir``, it processes only the files that have arrived since.
+same ``output_dir``, it processes only the files that have arrived since. Under a continuous schedule, a job runs
+until its streams are stopped.
 
 No row is dropped for being late, and the results don't depend on how the rows are batched.
 """

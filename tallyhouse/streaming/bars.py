@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.columns import present
-from tallyhouse.operators.joins import key_join, lookup_join
+from tallyhouse.operators.joins import matching_rows
 from tallyhouse.operators.merge import upsert_newer
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.stored import StoredTable
-from tallyhouse.streaming.runner import CATCH_UP, Schedule, catch_up, for_each_batch
+from tallyhouse.streaming.runner import CATCH_UP, Schedule, StreamedTable, for_each_batch
 
 _BAR = ("ticker", "trade_date")
 
@@ -39,9 +39,9 @@ def maintain_daily_bars(trades: DataFrame, output_dir: str, schedule: Schedule =
         bars = StoredTable(rows.sparkSession, f"{output_dir}/daily_bars", _BAR, batch=batch)
         before = current.read_or_empty(rows)
         entering = upsert_newer(current, rows, F.col("_seq"))
-        leaving = key_join(before, entering.select("trade_id"), ["trade_id"], "semi")
-        touched = materialize(entering.union(leaving).select(*_BAR).distinct())
-        bars.replace(touched, daily_bars(lookup_join(current.read(), touched, _BAR, "semi", profile=entering)))
+        leaving = matching_rows(before, entering.select("trade_id"))
+        touched = materialize(entering.union(leaving).select(*_BAR).dropna().distinct())
+        bars.replace(touched, daily_bars(matching_rows(current.read(), touched)))
 
     versions = trades.where(present("trade_id")).select(
         "trade_id", F.upper("ticker").alias("ticker"), "trade_date", "price", "quantity", "_seq"
@@ -49,6 +49,9 @@ def maintain_daily_bars(trades: DataFrame, output_dir: str, schedule: Schedule =
     return for_each_batch(versions, apply, output_dir, "daily_bars", schedule)
 
 
-def trade_ohlcv_bars(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def trade_ohlcv_bars(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, schedule: Schedule = CATCH_UP
+) -> DataFrame:
     """Build daily open, high, low, close and volume bars from the trade stream, honouring corrections."""
-    return catch_up(spark, data_dir, "raw_trades", maintain_daily_bars, output_dir, "daily_bars")
+    table = StreamedTable("daily_bars", "raw_trades", maintain_daily_bars)
+    return table.run(spark, data_dir, output_dir, schedule)

@@ -16,13 +16,15 @@ BACKLOG_BATCHES = 3
 KEEP_ALL_FILES = {"maxFileAge": "36500d"}
 
 
-def watch_folder(spark: SparkSession, folder: str, table: str, batches: int = BACKLOG_BATCHES) -> DataFrame:
-    """The stream of Parquet files that are in a folder or arrive there, under a raw table's declared schema."""
+def watch_folder(spark: SparkSession, folder: str, table: str, batches: int | None = None) -> DataFrame:
+    """The stream of Parquet files that are in a folder or arrive there, under a raw table's declared schema.
+
+    A batch takes all new files, unless the files now present are to be divided into about ``batches`` batches.
+    """
     schema = SCHEMAS[table]
-    waiting = len(spark.read.schema(schema).parquet(folder, recursiveFileLookup=True).inputFiles())
     reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, **KEEP_ALL_FILES)
-    if waiting:
-        reader = reader.option("maxFilesPerTrigger", math.ceil(waiting / batches))
+    if batches and (present := spark.read.schema(schema).parquet(folder, recursiveFileLookup=True).inputFiles()):
+        reader = reader.option("maxFilesPerTrigger", math.ceil(len(present) / batches))
     return reader.parquet(folder)
 
 
@@ -35,7 +37,7 @@ def deliver(rows: DataFrame, inbox: str, name: str, file_count: int) -> None:
         files.rename(spark, pending, f"{inbox}/{name}")
 
 
-def open_feed(spark: SparkSession, data_dir: str, table: str, output_dir: str) -> DataFrame:
+def open_feed(spark: SparkSession, data_dir: str, table: str, output_dir: str, continuous: bool = False) -> DataFrame:
     """A raw table as a stream.
 
     A table that is a folder is watched where it is. One that is a single file can't grow or be read in parts,
@@ -45,4 +47,4 @@ def open_feed(spark: SparkSession, data_dir: str, table: str, output_dir: str) -
     if not files.is_folder(spark, folder):
         folder = f"{output_dir}/inbox/{table}"
         deliver(read_table(spark, data_dir, table), folder, "extract", BACKLOG_BATCHES)
-    return watch_folder(spark, folder, table)
+    return watch_folder(spark, folder, table, None if continuous else BACKLOG_BATCHES)

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.functions.columns import present
 from tallyhouse.functions.dates import day_of, hour_of
 from tallyhouse.functions.numbers import sum_money
-from tallyhouse.operators.joins import key_join, lookup_join
+from tallyhouse.operators.joins import matching_rows
 from tallyhouse.operators.merge import upsert_newer
 from tallyhouse.plans.shop.orders import customer_versions, enrich, staged_orders
 from tallyhouse.session import run_together
@@ -29,7 +29,7 @@ from tallyhouse.sources.refresh_log import RefreshLog
 from tallyhouse.sources.scratch import materialize, output_or_scratch
 from tallyhouse.sources.stored import StoredTable
 from tallyhouse.streaming.feeds import open_feed
-from tallyhouse.streaming.runner import Schedule, for_each_batch
+from tallyhouse.streaming.runner import CATCH_UP, Schedule, await_all, for_each_batch
 
 
 @dataclass(frozen=True)
@@ -42,12 +42,11 @@ class Mart:
 
     def summarise(self, rows: DataFrame) -> DataFrame:
         """Add up changes, or the mart's own rows. Amounts are counted so that revenue can go back to null."""
+        amounts, revenue = F.sum("amount_count"), sum_money("revenue")
         return rows.groupBy(*self.key).agg(
             F.sum("order_count").alias("order_count"),
-            F.sum("amount_count").alias("amount_count"),
-            F.when(F.sum("amount_count") != 0, sum_money("revenue"))
-            .otherwise(F.nullif(sum_money("revenue"), F.lit(0)))
-            .alias("revenue"),
+            amounts.alias("amount_count"),
+            F.when((amounts != 0) | (revenue != 0), revenue).alias("revenue"),
             *self.details(),
         )
 
@@ -102,8 +101,8 @@ def _refresh_upstream(output_dir: str, rows: DataFrame, batch: int) -> None:
 
     new_orders, changed = run_together(spark, stage_orders, stage_customers)
     with log.refreshing("enriched_orders", "INCREMENTAL"):
-        due = enrich(new_orders.union(lookup_join(earlier_orders, changed, ["customer_id"], "semi")), customers.read())
-        withdrawn = lookup_join(enriched.read_or_empty(due), changed, ["customer_id"], "semi")
+        due = enrich(new_orders.union(matching_rows(earlier_orders, changed)), customers.read())
+        withdrawn = matching_rows(enriched.read_or_empty(due), changed)
         added = enriched.replace(changed, due)
         changes.append(_as_changes(added, 1, batch).union(_as_changes(withdrawn, -1, batch)))
 
@@ -117,13 +116,12 @@ def refresh_mart(spark: SparkSession, output_dir: str, mart: Mart) -> None:
     with RefreshLog(spark, output_dir).refreshing(mart.name, "INCREMENTAL" if has_news else "NO_DATA"):
         if not has_news:
             return
-        # The batch is checked as well as the version, since a repeated batch is stored under a new version.
+        # Newer files can also hold a batch that was repeated or merged, so the batch number decides.
         deltas = mart.summarise(changes.read_appended(seen_version).where(F.col("batch") > seen_batch))
         totals = deltas
         if table.exists:
             deltas = materialize(deltas)
-            touched = key_join(table.read(), deltas.select(*mart.key), mart.key, "semi", null_safe=True)
-            totals = mart.summarise(touched.union(deltas))
+            totals = mart.summarise(matching_rows(table.read(), deltas.select(*mart.key)).union(deltas))
         table.replace(deltas, totals.where(F.col("order_count") > 0), seen=_position(changes))
 
 
@@ -178,16 +176,17 @@ def _follow_changes(spark: SparkSession, output_dir: str, mart: Mart, schedule:
     return for_each_batch(publications, lambda rows, batch: refresh(), output_dir, mart.name, schedule)
 
 
-def _catch_up(
-    spark: SparkSession, data_dir: str, output_dir: str | None, goals: Mapping[Mart, timedelta], full_refresh: bool
-) -> dict[Mart, DataFrame]:
-    folder = output_or_scratch(spark, output_dir)
-    sources = ("raw_orders", "raw_users")
-    feeds = run_together(spark, *[partial(open_feed, spark, data_dir, name, folder) for name in sources])
-    maintain_marts(*feeds, folder, goals)
-    if full_refresh:
-        rebuild_from_staging(spark, folder, list(goals))
-    return {mart: StoredTable(spark, f"{folder}/{mart.name}").read() for mart in goals}
+def _run_on_feeds(
+    spark: SparkSession, data_dir: str, output_dir: str, goals: Mapping[Mart, timedelta], continuous: bool, full: bool
+) -> None:
+    if continuous and full:
+        raise ValueError("a full refresh can't run beside continuous streams")
+    sources = [
+        partial(open_feed, spark, data_dir, name, output_dir, continuous) for name in ("raw_orders", "raw_users")
+    ]
+    await_all(maintain_marts(*run_together(spark, *sources), output_dir, goals, continuous))
+    if full:
+        rebuild_from_staging(spark, output_dir, list(goals))
 
 
 def order_marts_refresh(
@@ -196,18 +195,25 @@ def order_marts_refresh(
     output_dir: str | None = None,
     revenue_freshness: timedelta = timedelta(minutes=5),
     lifetime_freshness: timedelta = timedelta(hours=1),
+    continuous: bool = False,
     full_refresh: bool = False,
 ) -> DataFrame:
     """Refresh staging, enrichment and the hourly revenue and lifetime value marts, and return the last."""
+    folder = output_or_scratch(spark, output_dir)
     goals = {HOURLY_REVENUE: revenue_freshness, LIFETIME_VALUE: lifetime_freshness}
-    mart = _catch_up(spark, data_dir, output_dir, goals, full_refresh)[LIFETIME_VALUE]
-    lifetime_value = F.col("revenue").alias("lifetime_value")
-    return mart.select("customer_id", "user_name", "sales_region", "order_count", lifetime_value, "last_order_ts")
+    _run_on_feeds(spark, data_dir, folder, goals, continuous, full_refresh)
+    mart = StoredTable(spark, f"{folder}/{LIFETIME_VALUE.name}").read().withColumnRenamed("revenue", "lifetime_value")
+    return mart.select("customer_id", "user_name", "sales_region", "order_count", "lifetime_value", "last_order_ts")
 
 
 def region_revenue_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, full_refresh: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    schedule: Schedule = CATCH_UP,
+    full_refresh: bool = False,
 ) -> DataFrame:
     """Keep daily revenue by region current, moving a customer's past revenue when they change region."""
-    marts = _catch_up(spark, data_dir, output_dir, {DAILY_REVENUE: timedelta(minutes=5)}, full_refresh)
-    return marts[DAILY_REVENUE].drop("amount_count")
+    folder = output_or_scratch(spark, output_dir)
+    _run_on_feeds(spark, data_dir, folder, {DAILY_REVENUE: schedule.freshness}, schedule.continuous, full_refresh)
+    return StoredTable(spark, f"{folder}/{DAILY_REVENUE.name}").read().drop("amount_count")

@@ -10,11 +10,11 @@ from tallyhouse.functions.billing import is_warehouse_metering
 from tallyhouse.functions.columns import present, record
 from tallyhouse.functions.dates import bucket_start, floor_minutes
 from tallyhouse.functions.numbers import sum_credits
-from tallyhouse.operators.joins import key_join, lookup_join
+from tallyhouse.operators.joins import matching_rows
 from tallyhouse.operators.merge import insert_new
 from tallyhouse.sources.raw import log_records
 from tallyhouse.sources.stored import StoredTable
-from tallyhouse.streaming.runner import CATCH_UP, Schedule, catch_up, for_each_batch
+from tallyhouse.streaming.runner import CATCH_UP, Schedule, StreamedTable, for_each_batch
 
 MONTHLY_QUOTA = Decimal(50)
 
@@ -57,7 +57,7 @@ def maintain_budget_alerts(
         )
         added = spend.append(rows.groupBy(*_BUDGET, "start_time").agg(sum_credits("credits_used").alias("credits")))
         touched = added.select(*_BUDGET).distinct()
-        alerts.replace(touched, threshold_crossings(key_join(spend.read(), touched, _BUDGET, "semi"), quota))
+        alerts.replace(touched, threshold_crossings(matching_rows(spend.read(), touched), quota))
 
     billed = metering.where(is_warehouse_metering() & present("entity_name")).select(
         F.col("entity_name").alias("warehouse_name"),
@@ -75,7 +75,7 @@ def maintain_failure_alerts(account_log: DataFrame, output_dir: str, schedule: S
         spark = rows.sparkSession
         known = StoredTable(spark, f"{output_dir}/refresh_failures", ["entity_name", "logged_at"], batch=batch)
         touched = insert_new(known, rows.distinct()).select("window_start").distinct()
-        periods = lookup_join(known.read(), touched, ["window_start"], "semi").groupBy("window_start")
+        periods = matching_rows(known.read(), touched).groupBy("window_start")
         StoredTable(spark, f"{output_dir}/failure_alerts", ["window_start"], batch=batch).upsert(
             periods.agg(
                 F.count("*").alias("failures"),
@@ -92,11 +92,17 @@ def maintain_failure_alerts(account_log: DataFrame, output_dir: str, schedule: S
     return for_each_batch(failures, apply, output_dir, "failure_alerts", schedule)
 
 
-def budget_burn_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def budget_burn_alerts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, schedule: Schedule = CATCH_UP
+) -> DataFrame:
     """Watch the metering stream for the hour in which each warehouse reaches each share of its monthly quota."""
-    return catch_up(spark, data_dir, "metering_history", maintain_budget_alerts, output_dir, "budget_alerts")
+    table = StreamedTable("budget_alerts", "metering_history", maintain_budget_alerts)
+    return table.run(spark, data_dir, output_dir, schedule)
 
 
-def refresh_failure_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def refresh_failure_alerts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, schedule: Schedule = CATCH_UP
+) -> DataFrame:
     """Raise an alert for every ten-minute period in which a table refresh failed."""
-    return catch_up(spark, data_dir, "account_log", maintain_failure_alerts, output_dir, "failure_alerts")
+    table = StreamedTable("failure_alerts", "account_log", maintain_failure_alerts)
+    return table.run(spark, data_dir, output_dir, schedule)

@@ -1,6 +1,6 @@
 """Order tables that only ever grow. Spark's file sink writes them as plain folders that any engine can read."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,28 +44,30 @@ def clean_orders_stream(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    freshness: timedelta = timedelta(minutes=1),
+    schedule: Schedule = CATCH_UP,
     pause_at: datetime = datetime(2026, 5, 1),
 ) -> DataFrame:
-    """Ingest arriving order files into a cleaned table.
+    """Ingest arriving order files into a cleaned table, by default with a freshness goal of one minute.
 
     A folder of orders is watched where it is. A single file is replayed as two deliveries, before and from
     ``pause_at``: the stream stops after the first, and resumes from its checkpoint for the second.
     """
-    schedule, folder = Schedule(freshness), output_or_scratch(spark, output_dir)
+    folder = output_or_scratch(spark, output_dir)
     orders, inbox = read_table(spark, data_dir, "raw_orders"), table_path(data_dir, "raw_orders")
     if not files.is_folder(spark, inbox):
         inbox = f"{folder}/inbox/order_deliveries"
         deliver(ingested(orders, before=pause_at), inbox, "first", file_count=2)
-        maintain_clean_orders(watch_folder(spark, inbox, "raw_orders"), folder, schedule)
+        maintain_clean_orders(watch_folder(spark, inbox, "raw_orders"), folder)
         deliver(ingested(orders, since=pause_at), inbox, "second", file_count=2)
-    maintain_clean_orders(watch_folder(spark, inbox, "raw_orders"), folder, schedule)
+    maintain_clean_orders(watch_folder(spark, inbox, "raw_orders"), folder, schedule).awaitTermination()
     return spark.read.schema(clean_orders(orders).schema).parquet(f"{folder}/clean_orders")
 
 
-def order_events_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def order_events_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, schedule: Schedule = CATCH_UP
+) -> DataFrame:
     """Keep one event table that stacks orders and refunds with a source tag."""
     folder = output_or_scratch(spark, output_dir)
-    orders = open_feed(spark, data_dir, "raw_orders", folder)
-    maintain_order_events(orders, folder)
+    orders = open_feed(spark, data_dir, "raw_orders", folder, schedule.continuous)
+    maintain_order_events(orders, folder, schedule).awaitTermination()
     return spark.read.schema(order_events(orders).schema).parquet(f"{folder}/order_events")

@@ -17,10 +17,9 @@ from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.merge import insert_new, upsert_newer
 from tallyhouse.operators.ordered import with_running_total
 from tallyhouse.plans.shop.orders import ORDER_COLUMNS, is_return, order_totals
-from tallyhouse.session import settings
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.stored import StoredTable
-from tallyhouse.streaming.runner import CATCH_UP, Schedule, catch_up, for_each_batch
+from tallyhouse.streaming.runner import CATCH_UP, Schedule, StreamedTable, for_each_batch
 
 
 def maintain_daily_revenue(orders: DataFrame, output_dir: str, schedule: Schedule = CATCH_UP) -> StreamingQuery:
@@ -34,8 +33,7 @@ def maintain_daily_revenue(orders: DataFrame, output_dir: str, schedule: Schedul
 
     totals = orders.groupBy(day_of("order_ts").alias("order_day")).agg(*order_totals())
     # Each task sums its own orders first, so one partition of state is enough, and it writes one ordered file.
-    with settings(orders.sparkSession, {"spark.sql.shuffle.partitions": 1}):
-        return for_each_batch(totals, apply, output_dir, "daily_revenue", schedule)
+    return for_each_batch(totals, apply, output_dir, "daily_revenue", schedule, state_partitions=1)
 
 
 def maintain_latest_orders(orders: DataFrame, output_dir: str, schedule: Schedule = CATCH_UP) -> StreamingQuery:
@@ -93,23 +91,33 @@ def maintain_unrefunded_orders(orders: DataFrame, output_dir: str, schedule: Sch
     return for_each_batch(narrow, apply, output_dir, "unrefunded_orders", schedule)
 
 
-def daily_revenue_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def daily_revenue_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, schedule: Schedule = CATCH_UP
+) -> DataFrame:
     """Keep a per-day revenue pre-aggregate current from the order stream."""
-    totals = catch_up(spark, data_dir, "raw_orders", maintain_daily_revenue, output_dir, "daily_revenue")
-    return totals.orderBy("order_day")
+    table = StreamedTable("daily_revenue", "raw_orders", maintain_daily_revenue)
+    return table.run(spark, data_dir, output_dir, schedule).orderBy("order_day")
 
 
-def latest_order_per_customer(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def latest_order_per_customer(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, schedule: Schedule = CATCH_UP
+) -> DataFrame:
     """Keep each customer's most recent order current from the order stream."""
-    return catch_up(spark, data_dir, "raw_orders", maintain_latest_orders, output_dir, "latest_orders").drop("_seq")
+    table = StreamedTable("latest_orders", "raw_orders", maintain_latest_orders)
+    return table.run(spark, data_dir, output_dir, schedule).drop("_seq")
 
 
-def running_customer_total(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def running_customer_total(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, schedule: Schedule = CATCH_UP
+) -> DataFrame:
     """Keep a running spend per customer current, correcting later totals when an order arrives late."""
-    totals = catch_up(spark, data_dir, "raw_orders", maintain_running_totals, output_dir, "running_totals")
-    return totals.drop("amount", "order_day")
+    table = StreamedTable("running_totals", "raw_orders", maintain_running_totals)
+    return table.run(spark, data_dir, output_dir, schedule).drop("amount", "order_day")
 
 
-def orders_without_refunds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def orders_without_refunds(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, schedule: Schedule = CATCH_UP
+) -> DataFrame:
     """Keep the list of unrefunded orders current, withdrawing an order when its return arrives."""
-    return catch_up(spark, data_dir, "raw_orders", maintain_unrefunded_orders, output_dir, "unrefunded_orders")
+    table = StreamedTable("unrefunded_orders", "raw_orders", maintain_unrefunded_orders)
+    return table.run(spark, data_dir, output_dir, schedule)

@@ -1,6 +1,6 @@
 """Starting streams."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyhouse.session import settings
-from tallyhouse.sources.scratch import output_or_scratch
+from tallyhouse.sources.scratch import output_or_scratch, scratch_scope
 from tallyhouse.sources.stored import StoredTable
 from tallyhouse.streaming.feeds import open_feed
 
@@ -35,14 +35,21 @@ CATCH_UP = Schedule()
 
 
 def start(
-    spark: SparkSession, writer: DataStreamWriter, output_dir: str, name: str, schedule: Schedule
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    output_dir: str,
+    name: str,
+    schedule: Schedule,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start a stream where it last stopped. Its checkpoint lies beside its tables, so they move together."""
     interval = f"{int(schedule.freshness.total_seconds())} seconds"
     trigger = {"processingTime": interval} if schedule.continuous else {"availableNow": True}
     # Spark looks up a batch's files with one task each, unless told that one per core is enough.
-    listing_tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
-    with settings(spark, listing_tasks):
+    own_settings = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
+    if state_partitions:
+        own_settings["spark.sql.shuffle.partitions"] = state_partitions
+    with settings(spark, own_settings):
         query = writer.trigger(**trigger).start(checkpointLocation=f"{output_dir}/checkpoints/{name}")
     if not schedule.continuous:
         query.awaitTermination()
@@ -50,26 +57,48 @@ def start(
 
 
 def for_each_batch(
-    stream: DataFrame, apply: Callable[[DataFrame, int], None], output_dir: str, name: str, schedule: Schedule
+    stream: DataFrame,
+    apply: Callable[[DataFrame, int], None],
+    output_dir: str,
+    name: str,
+    schedule: Schedule,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start a stream that calls ``apply(rows, batch)`` with the new or updated rows of every batch.
 
     After a failure Spark repeats the batch under the same number. Tables opened with that number as their
     ``batch`` take it exactly once.
     """
-    writer = stream.writeStream.outputMode("update").foreachBatch(apply)
-    return start(stream.sparkSession, writer, output_dir, name, schedule)
 
+    def apply_and_tidy(rows: DataFrame, batch: int) -> None:
+        with scratch_scope(rows.sparkSession):
+            apply(rows, batch)
 
-def catch_up(
-    spark: SparkSession,
-    data_dir: str,
-    source: str,
-    maintain: Callable[[DataFrame, str], StreamingQuery],
-    output_dir: str | None,
-    table: str,
-) -> DataFrame:
-    """Feed all that is new in a raw table to a ``maintain_*`` function, and read a table that it keeps."""
-    folder = output_or_scratch(spark, output_dir)
-    maintain(open_feed(spark, data_dir, source, folder), folder)
-    return StoredTable(spark, f"{folder}/{table}").read()
+    writer = stream.writeStream.outputMode("update").foreachBatch(apply_and_tidy)
+    return start(stream.sparkSession, writer, output_dir, name, schedule, state_partitions)
+
+
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait for streams that belong together. When one stops or fails, so do the others."""
+    try:
+        while not any(query.awaitTermination(timeout=1) for query in queries):
+            pass
+    finally:
+        for query in queries:
+            query.stop()
+
+
+@dataclass(frozen=True)
+class StreamedTable:
+    """A stored table, the raw table that feeds it, and the function that keeps it current."""
+
+    name: str
+    source: str
+    maintain: Callable[[DataFrame, str, Schedule], StreamingQuery]
+
+    def run(self, spark: SparkSession, data_dir: str, output_dir: str | None, schedule: Schedule) -> DataFrame:
+        """Feed the table until its stream stops, and return its rows."""
+        folder = output_or_scratch(spark, output_dir)
+        feed = open_feed(spark, data_dir, self.source, folder, schedule.continuous)
+        self.maintain(feed, folder, schedule).awaitTermination()
+        return StoredTable(spark, f"{folder}/{self.name}").read()

@@ -7,7 +7,7 @@ from pyspark.sql.classic.dataframe import DataFrame
 
 from tallyhouse.session import build_session, settings
 from tests.rough_data import write_empty_copy, write_rough_copy
-from tests.support import AS_IF_LARGE
+from tests.support import AS_IF_LARGE, DATASETS
 
 
 @pytest.fixture(scope="session")
@@ -18,6 +18,8 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            # Tiny queries end before the optimizing compiler could pay for itself.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },
@@ -61,27 +63,28 @@ def as_if_large(spark):
         yield
 
 
-@pytest.fixture
-def only_scalable_plans(monkeypatch):
-    """Fails the test if anything that is written or collected compares all pairs or calls Python row by row."""
+@pytest.fixture(scope="session", autouse=True)
+def only_scalable_plans():
+    """Fails a test run as if large if anything it writes or collects compares all pairs or calls Python by row."""
     write, collect = DataFrame.write.fget, DataFrame.collect
 
     def checked(rows):
-        plan = rows._jdf.queryExecution().sparkPlan().toString()
-        assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan), plan
+        if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") == "-1":
+            plan = rows._jdf.queryExecution().sparkPlan().toString()
+            assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan), plan
         return rows
 
-    monkeypatch.setattr(DataFrame, "write", property(lambda rows: write(checked(rows))))
-    monkeypatch.setattr(DataFrame, "collect", lambda rows: collect(checked(rows)))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrame, "write", property(lambda rows: write(checked(rows))))
+        patch.setattr(DataFrame, "collect", lambda rows: collect(checked(rows)))
+        yield
 
 
-@pytest.fixture(params=["sample", "rough", "empty"])
-def data_dir(request):
-    """The sample tables, a damaged copy of them run as large data would be, and empty tables."""
-    if request.param == "rough":
-        request.getfixturevalue("as_if_large")
-        request.getfixturevalue("only_scalable_plans")
-    return request.getfixturevalue(f"{request.param}_dir")
+@pytest.fixture(params=DATASETS)
+def data_dir(spark, request):
+    """The folder of each dataset in turn, with the session set up for it."""
+    with settings(spark, DATASETS[request.param]):
+        yield request.getfixturevalue(f"{request.param}_dir")
 
 
 @pytest.fixture

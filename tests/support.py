@@ -28,6 +28,9 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 
+# The sample tables, a damaged copy of them, and empty tables, with the settings that each is run under.
+DATASETS = {"sample": {}, "rough": AS_IF_LARGE, "empty": {}}
+
 _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 

@@ -23,7 +23,7 @@ def test_every_job_is_listed_and_described(capsys):
         ("back_office_reports", "report_date=2026-03-31", date(2026, 3, 31)),
         ("back_office_reports", "output_dir=s3a://bucket/a=b", "s3a://bucket/a=b"),
         ("key_constraint_audit", "strict=true", True),
-        ("clean_orders_stream", "freshness=300", timedelta(minutes=5)),
+        ("order_marts_refresh", "revenue_freshness=300", timedelta(minutes=5)),
         ("star_schema_load", 'cutoffs=["2026-02-01", null]', (datetime(2026, 2, 1), None)),
         ("entitled_orders_share", 'entitlements={"a": ["WEST"]}', {"a": ("WEST",)}),
         ("question_search", 'search={"text": "7", "limit": null}', Search(text="7", limit=None)),

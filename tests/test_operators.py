@@ -11,7 +11,7 @@ from tallyhouse.operators import constraints, ordered
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.graph import longest_paths, shortest_paths
 from tallyhouse.operators.intervals import overlaps_and_depths
-from tallyhouse.operators.joins import as_of_join, key_join, lookup_join
+from tallyhouse.operators.joins import as_of_join, key_join, lookup_join, matching_rows
 from tallyhouse.operators.skew import HotKeys
 from tests.support import assert_same_rows, tuples
 
@@ -74,6 +74,12 @@ def test_salted_joins_equal_plain_joins(spark, skewed, how, null_safe):
     assert tuples(salted) == tuples(plain)
 
 
+@pytest.mark.parametrize("keys", [[], [None], [7, 9], [0, None, 30]])
+def test_matching_rows_equal_a_null_safe_semi_join(spark, skewed, keys):
+    found = matching_rows(skewed, spark.createDataFrame([(key,) for key in keys], "key int"))
+    assert tuples(found) == [row for row in tuples(skewed) if row[0] in keys]
+
+
 def test_salting_splits_the_hot_keys_only(spark, skewed):
     assert len(HotKeys.of(skewed, ["key"]).parts_by_hash) == 2
     joined = lookup_join(skewed, spark.range(40).toDF("key"), ["key"], "left").withColumn(

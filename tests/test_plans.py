@@ -4,7 +4,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import lookup_join, matching_rows
 from tallyhouse.plans import costs, portfolio, workload
 from tallyhouse.session import settings
 from tallyhouse.sources.raw import read_table
@@ -33,6 +33,12 @@ def test_five_triage_lists_take_one_scan_and_one_shuffle(spark, sample_dir):
     assert (plan.count("FileScan"), plan.count("Exchange ")) == (1, 1)
 
 
+def test_a_batch_pushes_its_key_range_into_the_scan_of_a_large_table(spark, sample_dir, as_if_large):
+    orders = read_table(spark, sample_dir, "raw_orders")
+    times = spark.sql("VALUES (TIMESTAMP_NTZ '2026-03-08 02:30:00.000001') AS batch(order_ts)")
+    assert "GreaterThanOrEqual(order_ts,2026-03-08T02:30:00.000001)" in plan_of(matching_rows(orders, times))
+
+
 def test_a_lookup_is_broadcast_by_its_true_size(spark, sample_dir):
     trades = read_table(spark, sample_dir, "raw_trades").select("trade_id", "side")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):

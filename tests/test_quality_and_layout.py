@@ -10,7 +10,7 @@ from tallyhouse.plans import layout, quality
 from tallyhouse.plans.layout.blocks import in_daily_blocks, in_file_blocks
 from tallyhouse.plans.layout.clustering import clustering_depth, recluster
 from tallyhouse.plans.layout.lookup_index import look_up, write_index
-from tallyhouse.plans.layout.pruning import During, pruning_report
+from tallyhouse.plans.layout.pruning import During, Equals, pruning_report
 from tallyhouse.plans.quality.join_health import COMMON_JOINS
 from tallyhouse.sources.generated import generate_orders
 from tallyhouse.sources.raw import read_table
@@ -77,6 +77,17 @@ def test_reclustering_real_files_makes_ranges_prune(spark, output):
         assert depth <= pruning_report(files, three_days).first().blocks_scanned <= most_scanned
 
 
+def test_the_reports_can_measure_the_raw_files_themselves(spark, inbox):
+    for customers in ((1, 5), (5, 9), (None, None)):
+        land(inbox, "raw_orders", [{"customer_id": customer} for customer in customers])
+    assert tuples(layout.clustering_depth_report(spark, inbox, real_files=True)) == [
+        ("files", "customer_id", 2, 1.0, 2.0, 2, False),
+        ("files", "order_ts", 0, None, None, None, False),
+    ]
+    probes = {"between": [Equals("customer_id", 3)]}
+    assert tuples(layout.block_pruning_report(spark, inbox, probes, real_files=True))[0][2:6] == (3, 1, 0, 0)
+
+
 def test_a_frequent_time_continues_over_several_sorted_files(spark, output):
     orders = generate_orders(spark, 8000).withColumn("order_ts", F.when(F.col("order_id") % 2 == 0, F.col("order_ts")))
     _, files = recluster(orders, output, "order_ts")

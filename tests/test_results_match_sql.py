@@ -1,6 +1,7 @@
 """Every job whose result SQL can state returns that SQL's columns, types and rows."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -9,7 +10,8 @@ from tallyhouse.plans.costs import sql as costs_sql
 from tallyhouse.plans.layout import sql as layout_sql
 from tallyhouse.plans.shop import sql as shop_sql
 from tallyhouse.plans.star import sql as star_sql
-from tests.support import assert_matches_sql, connect
+from tallyhouse.session import settings
+from tests.support import DATASETS, assert_matches_sql, connect
 
 # These sum many large doubles, in an order that differs between the engines.
 TOLERANCES = {"average_cost_pnl": 1e-6, "margin_exposure": 1e-6, "portfolio_value_at_risk": 1e-6}
@@ -17,9 +19,26 @@ TOLERANCES = {"average_cost_pnl": 1e-6, "margin_exposure": 1e-6, "portfolio_valu
 IN_RANGE = "start_time >= DATE '2026-04-01' AND start_time < DATE '2026-07-01'"
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """Runs the selected comparisons several at a time, since one job on small data leaves most cores idle."""
+
+    def compare(dataset, name, folder):
+        session = spark.newSession()
+        with settings(session, DATASETS[dataset]):
+            assert_matches_sql(JOBS[name](session, folder), SQL[name], folder, TOLERANCES.get(name, 1e-9))
+
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    cases = [(params["dataset"], params["name"]) for params in selected]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {case: pool.submit(compare, *case, request.getfixturevalue(f"{case[0]}_dir")) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", SQL)
-def test_job_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(JOBS[name](spark, data_dir), SQL[name], data_dir, TOLERANCES.get(name, 1e-9))
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_job_matches_its_sql(comparisons, dataset, name):
+    comparisons[dataset, name].result()
 
 
 def run_and_match(spark, data_dir, name, sql, *open_columns):

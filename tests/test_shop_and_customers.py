@@ -5,9 +5,10 @@ import pytest
 
 from tallyhouse.catalog import JOBS, SQL
 from tallyhouse.operators.constraints import ConstraintViolation
-from tallyhouse.operators.frozen import FreezeRule, refresh_live_rows
+from tallyhouse.operators.frozen import FreezeRule, backfill, refresh_live_rows
 from tallyhouse.plans import shop
 from tallyhouse.plans.customers.master import USER_HISTORY, upsert_users
+from tallyhouse.plans.shop.sharing import register_share
 from tallyhouse.sources.refresh_log import RefreshLog
 from tests.support import assert_matches_sql, crash_on_publishing, land, raw_rows, records, stored, tuples
 
@@ -19,6 +20,7 @@ ORDER = "order_id customer_id order_ts order_status amount _ingested_at"
     [
         ("hourly_revenue_frozen", "late_orders", 2),
         ("orders_table_versions", "versioned_orders_clone", 0),
+        ("orders_backfill_migration", "orders_with_tax", 1),
         ("user_history_scd2", "user_history", 1),
         ("user_delete_cascade", "raw_trades", 0),
     ],
@@ -56,7 +58,7 @@ def test_backfill_adopts_history_as_it_is(spark, output):
     history = raw_rows(spark, "raw_orders", records("order_ts amount", ("2026-01-01", 99), ("2026-06-30", 99)))
     definition, now = source.selectExpr("order_ts", "amount", "'new' AS added"), datetime(2026, 7, 1)
     rule = FreezeRule("order_ts", timedelta(days=30))
-    rows = refresh_live_rows(output, definition, rule, now, history.select("order_ts", "amount", "order_id"))
+    rows = backfill(output, definition, rule, now, history.select("order_ts", "amount", "order_id"))
     assert tuples(rows, "amount", "added", "is_frozen") == [(2, "new", False), (99, None, True)]
     with pytest.raises(ValueError, match="column of the table"):
         refresh_live_rows(output, definition, FreezeRule("_ingested_at", timedelta(days=30)), now)
@@ -93,6 +95,9 @@ def test_a_consumer_sees_only_its_regions_and_nothing_personal(spark, inbox):
     assert tuples(shop.entitled_orders_share(spark, inbox, entitlements, "one")) == [("one", 1, "NORTH", None, 120)]
     assert tuples(shop.entitled_orders_share(spark, inbox, entitlements, "two"), "amount") == [(Decimal("89.99"),)]
     assert shop.entitled_orders_share(spark, inbox, entitlements, "stranger").isEmpty()
+    register_share(shop.entitled_orders_share(spark, inbox, entitlements))
+    assert tuples(spark.sql("SELECT order_id FROM orders_for('two')")) == [(2,)]
+    assert spark.sql("SELECT * FROM orders_for('stranger')").isEmpty()
 
 
 def test_user_loads_quarantine_incomplete_rows_and_stop_on_a_broken_key(spark, output):

@@ -1,12 +1,13 @@
 from datetime import datetime, timedelta
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.merge import insert_new, upsert_newer, with_surrogate_keys
 from tallyhouse.session import settings
-from tallyhouse.sources.scratch import materialize, scratch_dir
+from tallyhouse.sources.scratch import materialize, materialize_all, scratch_dir, scratch_scope
 from tallyhouse.sources.stored import MAX_LAYERS, StoredTable
 from tallyhouse.sources.versions import clone, expired_folders, version_as_of
 from tests.support import tuples
@@ -83,6 +84,15 @@ def test_many_changes_are_merged_without_rewriting_a_large_base(spark, output, r
     assert table.version.layers[0] == base
 
 
+def test_many_appends_are_merged_and_new_rows_can_still_be_found(spark, output, rows):
+    table = StoredTable(spark, output)
+    for step in range(MAX_LAYERS + 3):
+        table.append(rows((step, "")))
+    assert len(table.version.layers) == 3
+    assert tuples(table.read(), "id") == tuples(table.read_appended(1), "id") == [(n,) for n in range(MAX_LAYERS + 3)]
+    assert tuples(table.read_appended(MAX_LAYERS + 2), "id") == [(MAX_LAYERS + 2,)]
+
+
 @pytest.mark.parametrize("file_format", ["parquet", "orc", "json", "csv"])
 def test_awkward_text_survives_every_format(spark, output, rows, file_format):
     values = [(1, ' a,"b"\nc\\ '), (2, None), (3, "→ é")]
@@ -136,3 +146,11 @@ def test_scratch_lies_in_the_shared_checkpoint_folder(spark):
     folder = scratch_dir(spark)
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert Path(folder).parent == Path(shared)
+
+
+def test_a_scratch_scope_removes_only_what_was_made_inside_it(spark):
+    outside = materialize(spark.range(1))
+    with scratch_scope(spark):
+        inside = materialize_all(spark.range(1), spark.range(2))
+    exists = [Path(urlparse(rows.inputFiles()[0]).path).exists() for rows in (outside, *inside)]
+    assert exists == [True, False, False]

@@ -11,7 +11,6 @@ from tallyhouse.sources.refresh_log import RefreshLog
 from tallyhouse.sources.stored import StoredTable
 from tallyhouse.streaming import marts
 from tallyhouse.streaming.feeds import watch_folder
-from tallyhouse.streaming.order_feeds import maintain_clean_orders
 from tallyhouse.streaming.runner import Schedule
 from tallyhouse.streaming.sql import HOURLY_REGION_REVENUE
 from tests.support import assert_matches_sql, connect, crash_on_publishing, land, records, stored, tuples
@@ -23,7 +22,7 @@ USER = "user_id user_name sales_region _seq"
 def last_written(spark, output, name):
     """The rows that the last batch wrote to a table."""
     table = StoredTable(spark, f"{output}/{name}")
-    return spark.read.parquet(f"{table.path}/{table.version.layers[-1].rows[-1]}")
+    return spark.read.parquet(f"{table.path}/{table.version.layers[-1].rows}")
 
 
 @pytest.mark.parametrize(
@@ -52,16 +51,16 @@ def test_appending_streams_take_only_new_files_into_a_plain_folder(spark, inbox,
     land(inbox, "raw_orders", records(ORDER, (3, 1, None, "RETURNED", 5)))
     for _ in range(2):
         assert streaming.order_events_stream(spark, inbox, output).count() == 4
-        maintain_clean_orders(watch_folder(spark, f"{inbox}/raw_orders.parquet", "raw_orders"), output)
+        streaming.clean_orders_stream(spark, inbox, output)
     assert connect(inbox).sql(
         f"SELECT order_id FROM '{output}/clean_orders/*.parquet' ORDER BY 1"
     ).fetchall() == [(1,), (3,)]
 
 
-def test_a_freshness_goal_under_a_minute_is_refused(spark, inbox):
-    assert Schedule(timedelta(seconds=60))
+def test_a_freshness_goal_under_a_minute_is_refused():
+    assert Schedule() == Schedule(timedelta(seconds=60))
     with pytest.raises(ValueError, match="at least 60 seconds"):
-        streaming.clean_orders_stream(spark, inbox, freshness=timedelta(seconds=59))
+        Schedule(timedelta(seconds=59))
 
 
 def test_a_late_order_rewrites_only_its_day_and_its_customers_later_totals(spark, inbox, output):
