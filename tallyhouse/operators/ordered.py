@@ -88,20 +88,11 @@ def in_order(
     """
     # Range boundaries come from a sample, so the blocks are written once for both passes to see the same ones.
     blocks = materialize(rows.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id()))
-    group = [*keys, "_block"]
-    carried = {name: f"_carry_{name}" for name in measures}
-    across = Window.partitionBy(*keys).orderBy("_block")
-    corrections = (
-        blocks.groupBy(*group)
-        .agg(*[measure.summary.alias(name) for name, measure in measures.items()])
-        .select(
-            *group,
-            F.count("*").over(across.rowsBetween(_START, _END)).alias("_blocks"),
-            *[measure.carry(F.col(name), across).alias(carried[name]) for name, measure in measures.items()],
-        )
-        .where(F.col("_blocks") > 1)
-        .drop("_blocks")
-    )
+    group, carried = [*keys, "_block"], {name: f"_carry_{name}" for name in measures}
+    corrections = _corrections(blocks, keys, measures).withColumnsRenamed(carried)
+    if len(blocks.inputFiles()) == 1:
+        # One file is one block, which nothing can span.
+        corrections = corrections.limit(0)
     inside = Window.partitionBy(*group).orderBy(*order)
     results = {name: measure.finish(F.col(carried[name]), inside) for name, measure in measures.items()}
     corrected = key_join(blocks, F.broadcast(corrections), group, "left", null_safe=True)
@@ -109,6 +100,19 @@ def in_order(
     return measured if keep_block else measured.drop("_block")
 
 
+def _corrections(blocks: DataFrame, keys: Sequence[str], measures: dict[str, Measure]) -> DataFrame:
+    """Each measure's carry into every block of the groups that span several."""
+    across = Window.partitionBy(*keys).orderBy("_block")
+    return (
+        blocks.groupBy(*keys, "_block")
+        .agg(*[measure.summary.alias(name) for name, measure in measures.items()])
+        .withColumns({name: measure.carry(F.col(name), across) for name, measure in measures.items()})
+        .withColumn("_spans", F.count("*").over(across.rowsBetween(_START, _END)) > 1)
+        .where("_spans")
+        .drop("_spans")
+    )
+
+
 def with_running_total(rows: DataFrame, keys: Sequence[str], time: str, value: str, name: str) -> DataFrame:
     """Add the sum of ``value`` over the key's rows at or before the row's time; a null time comes last.
 

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-# What one core gets through in a moment even when each row needs parsing.
-_BYTES_PER_CORE = 32 * 1024**2
+# A scan can't split a Parquet row group, and those are commonly up to this large.
+_ROW_GROUP_BYTES = 128 * 1024**2
+_LEAST_BYTES_PER_TASK = 64 * 1024
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -33,5 +34,7 @@ def spread(rows: DataFrame, *by: str) -> DataFrame:
 
     A large input already has enough partitions and is not shuffled.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *by) if estimated_bytes(rows) < cores * _BYTES_PER_CORE else rows
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows)
+    if size >= cores * _ROW_GROUP_BYTES:
+        return rows
+    return rows.repartition(min(cores, size // _LEAST_BYTES_PER_TASK + 1), *by)

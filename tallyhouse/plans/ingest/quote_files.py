@@ -11,6 +11,7 @@ from tallyhouse.sources.raw import read_payloads
 from tallyhouse.sources.scratch import materialize, output_or_scratch
 from tallyhouse.sources.stored import write_tables
 
+# The line layouts of the three formats, and how a close is written in all of them.
 _FIXED_WIDTHS = {"ticker": 10, "date": 10, "close": 12}
 _XML_FORM = (
     r"""\s*<quote\s+ticker\s*=\s*(?:"[^"<]*"|'[^'<]*')\s*>"""

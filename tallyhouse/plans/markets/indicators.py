@@ -14,6 +14,7 @@ from tallyhouse.plans.markets.prices import in_date_order, read_closes
 MACD_SPANS = (12, 26, 9)
 _MACD_WEIGHTS = tuple(2 / (span + 1) for span in MACD_SPANS)
 
+# The customary RSI length and levels, the volume bands in percent of the mean, and the trading days of a month.
 RSI_ROWS, OVERBOUGHT, OVERSOLD = 14, 70, 30
 HIGH_VOLUME_PCT, LOW_VOLUME_PCT = 120, 80
 ROWS_PER_MONTH = 21

@@ -16,7 +16,7 @@ def current_trades(raw_trades: DataFrame) -> DataFrame:
     Adds ``shares``, positive for a buy, and ``cash``, the notional received (negative if paid). A missing
     notional moves no cash, and a missing commission is 0. Accounts and tickers needn't be known elsewhere.
     """
-    latest = latest_versions(raw_trades.drop("_ingested_at"), "trade_id")
+    latest = latest_versions(raw_trades, "trade_id")
     return latest.where(present("account_id", "ticker", "trade_date", "quantity")).withColumns(
         {
             "ticker": F.upper("ticker"),

@@ -11,6 +11,7 @@ from tallyhouse.functions.dates import day_of
 from tallyhouse.functions.numbers import sum_credits
 from tallyhouse.sources.raw import read_table
 
+# How far a day may be from the mean, from the quartiles, and from a comparable day.
 MAX_DEVIATIONS = 3
 MAX_QUARTILE_RANGES = 1.5
 MAX_CHANGE_PCT = 50

@@ -15,6 +15,7 @@ from tallyhouse.sources.raw import read_payloads, read_table
 from tallyhouse.sources.scratch import materialize, output_or_scratch
 from tallyhouse.sources.stored import StoredTable
 
+# The values that an edit's ``op`` may have.
 OPERATIONS = ("toggle_favourite", "deactivate", "restore", "set_tags", "delete")
 
 

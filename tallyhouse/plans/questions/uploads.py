@@ -14,8 +14,10 @@ from tallyhouse.sources.raw import read_payloads, read_table
 from tallyhouse.sources.scratch import materialize, output_or_scratch
 from tallyhouse.sources.stored import write_tables
 
+# The values that an upload may give as its level and its type.
 DIFFICULTIES = ("simple", "medium", "hard")
 QUESTION_TYPES = ("scenario", "dilemma", "reflection", "debate_starter", "creative", "what_if", "puzzle")
+
 OUTCOMES = ("new", "duplicate", "invalid")
 
 # The bank's columns, and the fields that carry them in an upload.

@@ -22,6 +22,9 @@ MAX_SHARD_VECTORS = 200_000
 TRAINING_VECTORS_PER_CELL = 40
 SEED = 1
 
+# Turns a matrix of cosines between probes and centres into a mask of the cells that each probe visits.
+CellChoice = Callable[[np.ndarray], np.ndarray]
+
 
 @dataclass(frozen=True)
 class CellIndex:
@@ -74,14 +77,11 @@ class CellIndex:
     def search(
         self,
         probes: DataFrame,
-        choose_cells: Callable[[np.ndarray], np.ndarray],
+        choose_cells: CellChoice,
         answer: Callable[[pa.Table, pa.Table], pa.Table],
         schema: str,
     ) -> DataFrame:
-        """Take each probe, itself a member, to the cells it chooses: once per shard, however many lie there.
-
-        ``choose_cells`` turns a matrix of cosines between probes and centres into a mask of the cells to visit.
-        """
+        """Take each probe, itself a member, to the cells it chooses: once per shard, however many lie there."""
         centres, shard_cells = self.centres, self.shard_cells
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,7 +99,7 @@ class CellIndex:
         return search_shards(self.members, visits, int(self.sizes.sum()), answer, schema)
 
 
-def closest_cells(count: int) -> Callable[[np.ndarray], np.ndarray]:
+def closest_cells(count: int) -> CellChoice:
     """Chooses the ``count`` cells whose centres are most similar to the probe."""
 
     def choose(cosines: np.ndarray) -> np.ndarray:

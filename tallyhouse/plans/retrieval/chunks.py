@@ -10,19 +10,23 @@ from tallyhouse.operators.sizing import spread
 from tallyhouse.sources.raw import read_table
 
 
-def fixed_chunks(documents: DataFrame, size: int = 500, overlap: int = 50) -> DataFrame:
+def fixed_chunks(text: str, size: int, overlap: int) -> Column:
     """Chunks of ``size`` that each repeat the last ``overlap`` of the one before, until one reaches the end."""
     if not 0 <= overlap < size:
         raise ValueError("the overlap must be shorter than the chunks")
     stride = size - overlap
     # One scan that looks a chunk ahead and steps a stride. ``substring`` would start over for every chunk.
-    chunks = F.regexp_extract_all("text", F.lit(f"(?s)(?=(.{{1,{size}}})).{{1,{stride}}}"), 1)
-    index = F.col("index")
-    return (
-        documents.select("doc_id", F.posexplode(chunks).alias("index", "chunk_text"))
-        .where((index == 0) | (F.length("chunk_text") > overlap))
-        .select("doc_id", (index + 1).alias("chunk_no"), (index * stride).alias("start_offset"), "chunk_text")
-    )
+    windows = F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{1,{size}}})).{{1,{stride}}}"), 1)
+    with_new_text = F.filter(windows, lambda chunk, index: (index == 0) | (F.length(chunk) > overlap))
+    return F.transform(with_new_text, lambda chunk, index: record(start_offset=index * stride, chunk_text=chunk))
+
+
+def paragraph_chunks(text: str) -> Column:
+    """The pieces between line feeds that aren't blank, however long."""
+    lines = F.split(text, "\n")
+    starts = _line_starts(F.transform(lines, F.length))
+    pieces = F.zip_with(starts, lines, lambda start, line: record(start_offset=start, chunk_text=line))
+    return F.filter(pieces, lambda piece: F.trim(piece.chunk_text) != "")
 
 
 def _line_starts(line_lengths: Column) -> Column:
@@ -30,7 +34,7 @@ def _line_starts(line_lengths: Column) -> Column:
 
     @F.arrow_udf("array<int>")
     def starts(lengths: pa.Array) -> pa.Array:
-        counts = lengths.value_lengths().to_numpy()
+        counts = lengths.value_lengths().fill_null(0).to_numpy()
         offsets = np.concatenate([[0], np.cumsum(counts)])
         before = np.concatenate([[0], np.cumsum(lengths.flatten().to_numpy().astype("int64") + 1)])
         within = before[:-1] - np.repeat(before[offsets[:-1]], counts)
@@ -39,19 +43,18 @@ def _line_starts(line_lengths: Column) -> Column:
     return starts(line_lengths)
 
 
-def paragraph_chunks(documents: DataFrame) -> DataFrame:
-    """The pieces between line feeds that aren't blank, however long."""
-    lines = documents.where(F.col("text").isNotNull()).select("doc_id", F.split("text", "\n").alias("lines"))
-    located = lines.withColumn("starts", _line_starts(F.transform("lines", F.length)))
-    pieces = F.zip_with("starts", "lines", lambda start, line: record(start_offset=start, chunk_text=line))
-    paragraphs = F.filter(pieces, lambda piece: F.trim(piece.chunk_text) != "")
-    numbered = located.select("doc_id", F.posexplode(paragraphs).alias("index", "paragraph"))
-    return numbered.select("doc_id", (F.col("index") + 1).alias("chunk_no"), "paragraph.*")
+def cut_documents(documents: DataFrame, **strategies: Column) -> DataFrame:
+    """Every non-empty document's chunks under each named strategy, numbered from 1, in one scan."""
+    cuts = F.array(*[record(strategy=F.lit(name), chunks=chunks) for name, chunks in strategies.items()])
+    return (
+        documents.where(F.col("text") != "")
+        .select("doc_id", F.inline(cuts))
+        .select("doc_id", "strategy", F.posexplode("chunks").alias("index", "chunk"))
+        .select("doc_id", "strategy", (F.col("index") + 1).alias("chunk_no"), "chunk.*")
+    )
 
 
 def document_chunks(spark: SparkSession, data_dir: str, size: int = 500, overlap: int = 50) -> DataFrame:
     """Cut every document into retrieval chunks, by fixed size with overlap and by paragraph."""
-    documents = spread(read_table(spark, data_dir, "documents").select("doc_id", "text").where(F.col("text") != ""))
-    fixed = fixed_chunks(documents, size, overlap).withColumn("strategy", F.lit("fixed"))
-    both = fixed.union(paragraph_chunks(documents).withColumn("strategy", F.lit("paragraph")))
-    return both.select("doc_id", "strategy", "chunk_no", "start_offset", "chunk_text")
+    documents = spread(read_table(spark, data_dir, "documents").select("doc_id", "text"), "doc_id")
+    return cut_documents(documents, fixed=fixed_chunks("text", size, overlap), paragraph=paragraph_chunks("text"))

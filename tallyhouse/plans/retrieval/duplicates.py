@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyhouse.plans.retrieval.kernels import linked_members
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.plans.retrieval.cell_index import CellIndex, closest_cells
+from tallyhouse.plans.retrieval.cell_index import CellChoice, CellIndex, closest_cells
 from tallyhouse.plans.retrieval.vectors import distinct_embeddings, read_embeddings
 from tallyhouse.sources.scratch import materialize
 
@@ -31,7 +31,7 @@ def _components(vectors: DataFrame, threshold: float) -> DataFrame:
         return vectors.sparkSession.createDataFrame([], "node bigint, component bigint")
     index = CellIndex.build(vectors, size)
 
-    def links(probes: DataFrame, choose_cells) -> DataFrame:
+    def links(probes: DataFrame, choose_cells: CellChoice) -> DataFrame:
         return index.search(
             probes,
             choose_cells,

@@ -77,8 +77,7 @@ def merge_securities(table: StoredTable, prices: DataFrame, listings: DataFrame,
 
 def first_users(users: DataFrame) -> DataFrame:
     """Every user as first delivered."""
-    narrow = users.select("user_id", *USER_ATTRIBUTES, "_ingested_at", "_seq")
-    return first_versions(narrow, "user_id").select("user_id", *USER_ATTRIBUTES)
+    return first_versions(users, "user_id").select("user_id", *USER_ATTRIBUTES)
 
 
 def merge_users(table: StoredTable, users: DataFrame) -> None:
@@ -86,11 +85,11 @@ def merge_users(table: StoredTable, users: DataFrame) -> None:
     insert_new(table, first_users(users), surrogate="user_key")
 
 
-def known_accounts(accounts: DataFrame, users: DataFrame) -> DataFrame:
-    """``account_id`` and ``user_id`` of the accounts that the dimension admits, straight from the raw tables."""
-    first = first_versions(accounts.select("account_id", "user_id", "_ingested_at", "_seq"), "account_id")
-    owners = users.select("user_id").distinct()
-    return lookup_join(first.select("account_id", "user_id"), owners, ["user_id"], "semi", profile=accounts)
+def known_accounts(accounts: DataFrame, users: DataFrame, *attributes: str) -> DataFrame:
+    """The accounts that the dimension admits, straight from the raw tables, with their owner's id and attributes."""
+    owners = first_users(users).select("user_id", *attributes) if attributes else users.select("user_id").distinct()
+    first = first_versions(accounts, "account_id").select("account_id", "user_id")
+    return lookup_join(first, owners, ["user_id"], profile=accounts)
 
 
 def merge_accounts(table: StoredTable, unresolved: StoredTable, accounts: DataFrame, dim_user: DataFrame) -> None:

@@ -38,9 +38,7 @@ def daily_price_facts(prices: DataFrame) -> DataFrame:
     ``prev_close`` and ``daily_return`` refer to the ticker's previous such date, however long ago, and
     ``cumulative_return`` to its first. Returns come from the closes before rounding.
     """
-    usable = prices.where(is_finite("close_price")).select(
-        F.upper("ticker").alias("ticker"), "price_date", *_BAR_PRICES, "volume", "_seq"
-    )
+    usable = prices.where(is_finite("close_price")).withColumn("ticker", F.upper("ticker"))
     series = Window.partitionBy("ticker").orderBy("price_date")
     previous_close = F.lag("close_price").over(series)
     return latest_versions(usable, "ticker", "price_date").select(
@@ -56,7 +54,7 @@ def daily_price_facts(prices: DataFrame) -> DataFrame:
 
 def signed_trades(trades: DataFrame) -> DataFrame:
     """The last version of each trade, ticker and side upper-cased, with quantity and cash flow signed by side."""
-    return latest_versions(trades.drop("_ingested_at"), "trade_id").withColumns(
+    return latest_versions(trades, "trade_id").withColumns(
         {
             "ticker": F.upper("ticker"),
             "side": F.upper("side"),
@@ -91,10 +89,9 @@ def write_trade_facts(
     fact: StoredTable, dropped: StoredTable, trades: DataFrame, resolved: DataFrame, keys: Sequence[str]
 ) -> None:
     """Overwrite ``fact`` with the resolved trades under ``keys``, and ``dropped`` with all the others."""
-    kept_columns = [name for name in trades.columns if name != "_ingested_at"]
-    without_id = trades.where(F.col("trade_id").isNull()).select(*kept_columns, F.lit("missing_trade_id"))
+    without_id = trades.where(F.col("trade_id").isNull()).withColumn("drop_reason", F.lit("missing_trade_id"))
     with cached(resolved) as rows:
-        rejected = rows.where(present("drop_reason")).select(*kept_columns, "drop_reason")
+        rejected = rows.where(present("drop_reason")).select(*trades.columns, "drop_reason")
         run_together(
             fact.spark,
             lambda: fact.overwrite(rows.where(F.col("drop_reason").isNull()).select(*keys, *TRADE_MEASURES)),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import present
 from tallyhouse.functions.numbers import MONEY, as_price, is_finite, percent, sum_money
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.plans.star.dimensions import first_users, known_accounts, priced_tickers, with_listing
+from tallyhouse.plans.star.dimensions import known_accounts, priced_tickers, with_listing
 from tallyhouse.plans.star.facts import signed_trades
 from tallyhouse.sources.raw import read_table
 from tallyhouse.sources.scratch import output_or_scratch
@@ -100,10 +100,8 @@ def monthly_notional_by_segment(spark: SparkSession, data_dir: str) -> DataFrame
         .groupBy("account_id", "month_start")
         .agg(F.count("*").alias("trades"), F.sum("notional").alias("notional"))
     )
-    owners = first_users(users).select("user_id", "segment")
-    segments = lookup_join(known_accounts(accounts, users), owners, ["user_id"], profile=accounts)
     by_segment = (
-        by_account.join(segments, "account_id")
+        by_account.join(known_accounts(accounts, users, "segment"), "account_id")
         .groupBy("segment", F.year("month_start").alias("year"), F.month("month_start").alias("month"))
         .agg(F.sum("trades").alias("trades"), sum_money("notional").alias("traded_notional"))
     )

@@ -15,6 +15,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, datetime
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -269,7 +270,7 @@ def write_tables(output_dir: str, file_format: str = "parquet", **tables: DataFr
     """Overwrite several tables in one folder side by side, and return each as read back, by name."""
     spark = next(iter(tables.values())).sparkSession
 
-    def writer(name: str):
-        return lambda: StoredTable(spark, f"{output_dir}/{name}", file_format=file_format).overwrite(tables[name])
+    def write(name: str) -> DataFrame:
+        return StoredTable(spark, f"{output_dir}/{name}", file_format=file_format).overwrite(tables[name])
 
-    return dict(zip(tables, run_together(spark, *map(writer, tables)), strict=True))
+    return dict(zip(tables, run_together(spark, *[partial(write, name) for name in tables]), strict=True))

@@ -1,5 +1,6 @@
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -12,8 +13,10 @@ from tallyhouse.plans.questions.bank import Search
 def test_every_job_is_listed_and_described(capsys):
     main(["list"])
     listing = capsys.readouterr().out
+    documentation = Path(__file__).parents[1].joinpath("JOBS.md").read_text("utf-8")
     for name in JOBS:
         assert f"  {name} " in listing
+        assert f"[`{name}`]" in documentation
         main(["describe", name])
 
 

@@ -39,7 +39,9 @@ def last_written(spark, output, name):
         ("region_revenue_refresh", "enriched_orders"),
     ],
 )
-def test_a_stop_within_a_batch_neither_loses_nor_doubles_rows(spark, tiny_dir, output, job, table):
+def test_a_stop_within_a_batch_neither_loses_nor_doubles_rows(spark, tiny_dir, output, monkeypatch, job, table):
+    # The tables' layers are merged after three batches here, as they are after many in a long-running stream.
+    monkeypatch.setattr("tallyhouse.sources.stored.MAX_LAYERS", 2)
     with crash_on_publishing(table, after=1):
         JOBS[job](spark, tiny_dir, output)
     assert_matches_sql(JOBS[job](spark, tiny_dir, output), SQL[job], tiny_dir)
