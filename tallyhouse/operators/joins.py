@@ -56,7 +56,7 @@ def lookup_join(
     return key_join(scattered, copies, [*on, "_salt"], how, null_safe=null_safe).drop("_salt")
 
 
-def within_range_of(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def _within_range_of(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Drop some of the rows that can't match ``keys``: those outside the range of one of its columns.
 
     The ranges become constants of the scan. Ids and times mostly grow as a table does, so a new batch then reads
@@ -76,7 +76,17 @@ def within_range_of(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 def matching_rows(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows whose key, null included, occurs in ``keys``. This is how a batch finds what it affects."""
-    return lookup_join(within_range_of(rows, keys), keys, keys.columns, "semi", null_safe=True)
+    return lookup_join(_within_range_of(rows, keys), keys, keys.columns, "semi", null_safe=True)
+
+
+def narrowed_to(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """At least the table's rows with these keys, cut down as far as that can be done without a shuffle.
+
+    Joining a small batch to the result spares shuffling a large table for its sake.
+    """
+    if fits_broadcast(table):
+        return table
+    return matching_rows(table, keys) if fits_broadcast(keys) else _within_range_of(table, keys)
 
 
 def as_of_join(

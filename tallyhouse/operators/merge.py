@@ -6,9 +6,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import key_join, matching_rows, within_range_of
+from tallyhouse.operators.joins import key_join, narrowed_to
 from tallyhouse.operators.picking import greatest_per_key
-from tallyhouse.operators.sizing import fits_broadcast
 from tallyhouse.sources.stored import StoredTable
 
 # Fixed, so that surrogate keys don't depend on the size of the cluster.
@@ -27,15 +26,9 @@ def with_surrogate_keys(rows: DataFrame, unique: Sequence[str], name: str, after
 
 
 def _stored_rows(table: StoredTable, rows: DataFrame, *values: Column) -> DataFrame:
-    """The table's keys and ``values``, for at least the keys of ``rows``.
-
-    A small change to a large table is used to filter the scan, so that the table isn't shuffled for its sake.
-    """
-    keys = rows.select(*table.key)
+    """The table's keys and ``values``, for at least the keys of ``rows``."""
     stored = table.read_or_empty(rows).select(*table.key, *values)
-    if not table.exists or fits_broadcast(stored):
-        return stored
-    return matching_rows(stored, keys) if fits_broadcast(keys) else within_range_of(stored, keys)
+    return narrowed_to(stored, rows.select(*table.key)) if table.exists else stored
 
 
 def insert_new(table: StoredTable, rows: DataFrame, surrogate: str | None = None) -> DataFrame:

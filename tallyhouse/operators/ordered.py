@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import ColumnOrName
 from tallyhouse.functions.numbers import add_known, or_zero
 from tallyhouse.operators.joins import key_join, lookup_join
+from tallyhouse.operators.sizing import file_count
 from tallyhouse.sources.scratch import materialize
 
 _START, _END = Window.unboundedPreceding, Window.unboundedFollowing
@@ -90,7 +91,7 @@ def in_order(
     blocks = materialize(rows.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id()))
     group, carried = [*keys, "_block"], {name: f"_carry_{name}" for name in measures}
     corrections = _corrections(blocks, keys, measures).withColumnsRenamed(carried)
-    if len(blocks.inputFiles()) == 1:
+    if file_count(blocks) == 1:
         # One file is one block, which nothing can span.
         corrections = corrections.limit(0)
     inside = Window.partitionBy(*group).orderBy(*order)

@@ -12,6 +12,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def file_count(rows: DataFrame) -> int:
+    """The number of files behind the rows, without fetching their names one by one."""
+    return len(rows._jdf.inputFiles())
+
+
 def is_plain_scan(rows: DataFrame) -> bool:
     """Whether the rows are simply some columns of a table, so that the size estimate can be trusted."""
     plan = rows._jdf.queryExecution().optimizedPlan()

@@ -13,6 +13,9 @@ from tallyhouse.operators.sizing import shuffle_partitions
 # No key outside the most frequent 256 can hold more than 0.4% of the rows.
 MAX_HOT_KEYS = 256
 
+# One task merges the sketches, each of some 32 kB, so there mustn't be one for every file of a huge table.
+_MAX_SKETCHES = 4000
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -28,7 +31,8 @@ class HotKeys:
         """
         partitions = shuffle_partitions(rows)
         sketch = F.expr(f"approx_top_k(key_hash, {MAX_HOT_KEYS}, {MAX_HOT_KEYS * 8})")
-        total, frequent = rows.select(F.xxhash64(*keys).alias("key_hash")).agg(F.count("*"), sketch).first()
+        hashes = rows.select(F.xxhash64(*keys).alias("key_hash")).coalesce(_MAX_SKETCHES)
+        total, frequent = hashes.agg(F.count("*"), sketch).first()
         parts = {key_hash: math.ceil(2 * partitions * count / total) for key_hash, count in frequent or []}
         return cls({key_hash: count for key_hash, count in parts.items() if count > 1})
 

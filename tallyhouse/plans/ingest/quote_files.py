@@ -7,7 +7,8 @@ from tallyhouse.functions.columns import present, record
 from tallyhouse.functions.numbers import PRICE
 from tallyhouse.functions.text import matches_wholly, parse_iso_date, parse_strictly
 from tallyhouse.operators.reshape import numbered_lines
-from tallyhouse.sources.raw import read_payloads
+from tallyhouse.operators.sizing import spread
+from tallyhouse.sources.raw import read_table
 from tallyhouse.sources.scratch import materialize, output_or_scratch
 from tallyhouse.sources.stored import write_tables
 
@@ -52,7 +53,8 @@ def parse_quotes(payloads: DataFrame) -> DataFrame:
         "price_date": parse_iso_date("fields.date"),
         "close_price": parse_strictly("fields.close", _CLOSE_FORM, PRICE),
     }
-    lines = numbered_lines(payloads.select("payload_id", "payload_kind", "body"), "body")
+    bodies = payloads.where(F.col("payload_kind").isin(*_FORMATS)).select("payload_id", "payload_kind", "body")
+    lines = spread(numbered_lines(bodies, "body"), "payload_id", "line_no")
     is_valid = present(*_QUOTE)
     return (
         lines.withColumn("fields", F.coalesce(*by_kind))
@@ -69,7 +71,7 @@ def parse_quotes(payloads: DataFrame) -> DataFrame:
 
 def quote_files_parse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse fixed-width, XML and log quote files into ``quotes``, keeping bad lines in ``rejected_quote_lines``."""
-    lines = materialize(parse_quotes(read_payloads(spark, data_dir, *_FORMATS)))
+    lines = materialize(parse_quotes(read_table(spark, data_dir, "raw_payloads")))
     write_tables(
         output_or_scratch(spark, output_dir),
         quotes=lines.where("is_valid").drop("line", "is_valid"),

@@ -43,12 +43,14 @@ class MarketCalendar:
         return len(self.epoch_days)
 
     def slot(self, day: str) -> Column:
-        """The slot of the first market date on or after a date; null after the last."""
-        first = self.epoch_days[0] if self.epoch_days else 0
-        slots: list[int] = []
-        for slot, market_day in enumerate(self.epoch_days):
-            slots += [slot] * (market_day - first + 1 - len(slots))
-        return F.get(integer_array(slots), F.greatest(F.unix_date(day) - first, F.lit(0))).cast("int")
+        """The slot of the first market date on or after a date, by binary search; null after the last."""
+        dates, sought = integer_array(self.epoch_days), F.unix_date(day)
+        steps = F.array(*[F.lit(2**power) for power in range(len(self).bit_length(), -1, -1)])
+
+        def skip_if_earlier(slot: Column, step: Column) -> Column:
+            return F.when(F.get(dates, slot + step - 1) < sought, slot + step).otherwise(slot)
+
+        return F.aggregate(steps, F.lit(0), skip_if_earlier, lambda slot: F.when(slot < len(self), slot))
 
     def histories(self, series: DataFrame, value: Column, *, carry: bool) -> DataFrame:
         """Per ticker, ``history`` with an element for every slot.

@@ -5,6 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.operators.sizing import file_count
 from tallyhouse.sources import files
 from tallyhouse.sources.raw import read_table, table_path
 from tallyhouse.sources.schemas import SCHEMAS
@@ -23,17 +24,17 @@ def watch_folder(spark: SparkSession, folder: str, table: str, batches: int | No
     """
     schema = SCHEMAS[table]
     reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, **KEEP_ALL_FILES)
-    if batches and (present := spark.read.schema(schema).parquet(folder, recursiveFileLookup=True).inputFiles()):
-        reader = reader.option("maxFilesPerTrigger", math.ceil(len(present) / batches))
+    if batches and (present := file_count(spark.read.schema(schema).parquet(folder, recursiveFileLookup=True))):
+        reader = reader.option("maxFilesPerTrigger", math.ceil(present / batches))
     return reader.parquet(folder)
 
 
-def deliver(rows: DataFrame, inbox: str, name: str, file_count: int) -> None:
+def deliver(rows: DataFrame, inbox: str, name: str, pieces: int) -> None:
     """Put rows into a watched folder as several files that appear together. A name is delivered only once."""
     spark = rows.sparkSession
     if not files.exists(spark, f"{inbox}/{name}"):
         pending = f"{inbox}/_pending-{uuid.uuid4().hex}"
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / file_count)).parquet(pending)
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / pieces)).parquet(pending)
         files.rename(spark, pending, f"{inbox}/{name}")
 
 

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.functions.columns import present
 from tallyhouse.functions.dates import day_of, hour_of
 from tallyhouse.functions.numbers import sum_money
-from tallyhouse.operators.joins import matching_rows
+from tallyhouse.operators.joins import matching_rows, narrowed_to
 from tallyhouse.operators.merge import upsert_newer
 from tallyhouse.plans.shop.orders import customer_versions, enrich, staged_orders
 from tallyhouse.session import run_together
@@ -101,7 +101,9 @@ def _refresh_upstream(output_dir: str, rows: DataFrame, batch: int) -> None:
 
     new_orders, changed = run_together(spark, stage_orders, stage_customers)
     with log.refreshing("enriched_orders", "INCREMENTAL"):
-        due = enrich(new_orders.union(matching_rows(earlier_orders, changed)), customers.read())
+        affected = new_orders.union(matching_rows(earlier_orders, changed))
+        mentioned = new_orders.select("customer_id").union(changed)
+        due = enrich(affected, narrowed_to(customers.read(), mentioned))
         withdrawn = matching_rows(enriched.read_or_empty(due), changed)
         added = enriched.replace(changed, due)
         changes.append(_as_changes(added, 1, batch).union(_as_changes(withdrawn, -1, batch)))

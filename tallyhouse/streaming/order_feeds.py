@@ -56,9 +56,9 @@ def clean_orders_stream(
     orders, inbox = read_table(spark, data_dir, "raw_orders"), table_path(data_dir, "raw_orders")
     if not files.is_folder(spark, inbox):
         inbox = f"{folder}/inbox/order_deliveries"
-        deliver(ingested(orders, before=pause_at), inbox, "first", file_count=2)
+        deliver(ingested(orders, before=pause_at), inbox, "first", pieces=2)
         maintain_clean_orders(watch_folder(spark, inbox, "raw_orders"), folder)
-        deliver(ingested(orders, since=pause_at), inbox, "second", file_count=2)
+        deliver(ingested(orders, since=pause_at), inbox, "second", pieces=2)
     maintain_clean_orders(watch_folder(spark, inbox, "raw_orders"), folder, schedule).awaitTermination()
     return spark.read.schema(clean_orders(orders).schema).parquet(f"{folder}/clean_orders")
 

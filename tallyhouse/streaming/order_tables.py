@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.functions.columns import present, record
 from tallyhouse.functions.dates import day_of
 from tallyhouse.functions.numbers import MONEY
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import lookup_join, narrowed_to
 from tallyhouse.operators.merge import insert_new, upsert_newer
 from tallyhouse.operators.ordered import with_running_total
 from tallyhouse.plans.shop.orders import ORDER_COLUMNS, is_return, order_totals
@@ -85,7 +85,8 @@ def maintain_unrefunded_orders(orders: DataFrame, output_dir: str, schedule: Sch
             for name in ("returned_orders", "unrefunded_orders")
         )
         new_returns = insert_new(returned, rows.where(is_return() & present("order_id")).select("order_id").distinct())
-        unrefunded.replace(new_returns, lookup_join(rows.drop("order_status"), returned.read(), ["order_id"], "anti"))
+        barred = narrowed_to(returned.read(), rows.select("order_id"))
+        unrefunded.replace(new_returns, lookup_join(rows.drop("order_status"), barred, ["order_id"], "anti"))
 
     narrow = orders.select("order_id", "customer_id", "amount", "order_status")
     return for_each_batch(narrow, apply, output_dir, "unrefunded_orders", schedule)

@@ -71,6 +71,12 @@ def test_marks_carry_prices_forward_and_stay_exact_beyond_64_bits(spark, inbox):
     ]
 
 
+def test_placeholder_dates_are_market_days_like_any_other(spark, inbox):
+    land(inbox, "raw_prices", [*closes("A", 1, start=date(1900, 1, 1)), *closes("A", 3, start=date(9999, 12, 31))])
+    land(inbox, "raw_trades", records(TRADE, (1, 1, "A", "2026-01-05", "BUY", 2, 1, 2, 0)))
+    assert tuples(portfolio.daily_mark_to_market(spark, inbox)) == [(1, date(9999, 12, 31), 6, -2, 4, 0)]
+
+
 def test_value_at_risk_with_and_without_scenarios(spark, inbox):
     land(
         inbox,
