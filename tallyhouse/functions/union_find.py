@@ -1,10 +1,11 @@
-"""Union-find in NumPy, for a piece of a graph that is small enough for one task.
+"""Union-find in NumPy, for the share of a graph that one task holds.
 
 The module is pickled by value, so the executors don't need it installed.
 """
 
 import sys
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,9 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# A million edges, at Spark's usual batch size.
+_BATCHES_AT_ONCE = 100
+
 
 def merge_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Join the components of the linked nodes. A node's label is the least node of its component."""
@@ -23,9 +27,12 @@ def merge_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.
     return labels
 
 
-def component_labels(edges: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every ``node`` of a small graph with the least node of its ``component``."""
-    if pairs := [np.column_stack([batch["source"], batch["target"]]) for batch in edges]:
-        nodes, ends = np.unique(np.concatenate(pairs).ravel(), return_inverse=True)
-        labels = merge_labels(np.arange(len(nodes)), ends[::2], ends[1::2])
-        yield pa.record_batch({"node": nodes, "component": nodes[labels]})
+def local_hubs(edges: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each share of the edges, every ``node`` with its ``hub``: the node of least rank that it reaches there."""
+    for share in batched(edges, _BATCHES_AT_ONCE):
+        table = pa.Table.from_batches(share)
+        ids, ranks = (np.concatenate([table[f"source{kind}"], table[f"target{kind}"]]) for kind in ("", "_rank"))
+        nodes, first, ends = np.unique(ids, return_index=True, return_inverse=True)
+        by_rank = np.argsort(ranks[first], kind="stable")
+        labels = merge_labels(np.arange(len(nodes)), *np.split(np.argsort(by_rank)[ends], 2))
+        yield pa.record_batch({"node": nodes[by_rank], "hub": nodes[by_rank][labels]})

@@ -3,43 +3,38 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import record
-from tallyhouse.functions.union_find import component_labels
+from tallyhouse.functions.union_find import local_hubs
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.sources.scratch import materialize
 
-# 32 MB of edges, which one task finishes in about a second.
-MAX_EDGES_IN_ONE_TASK = 2_000_000
 
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Every ``node`` of an edge, with the least node that it reaches as its ``component``.
 
-def connected_components(edges: DataFrame, max_edges_in_one_task: int = MAX_EDGES_IN_ONE_TASK) -> DataFrame:
-    """Every ``node`` of an edge, with a ``component`` label that it shares with exactly the nodes it reaches.
-
-    While the graph is large, every node merges into whichever of itself and its neighbours has the least hash.
-    Fresh hashes each time shrink even a long chain by a constant factor per step. The small graph that is left
-    is solved directly, and its labels are handed back down through the merges.
+    Each task contracts the pieces of the graph that it holds to one hub each. Hubs that share a node form the
+    next, smaller graph, and so on until no edge is left; then the labels are handed back down. Hubs are chosen by
+    a fresh hash at every step, which shrinks even a long chain by a constant factor. However many edges a node has,
+    it is shuffled once for each task that saw it.
     """
-    edges, merges = materialize(edges.select("source", "target")), []
-    while edges.count() > max_edges_in_one_task:
-        merges.append(materialize(_choose_leaders(edges, seed=len(merges))))
-        edges = materialize(_contract(edges, merges[-1]))
-    labels = edges.coalesce(1).mapInArrow(component_labels, "node bigint, component bigint")
-    for leaders in reversed(merges):
-        inherited = lookup_join(leaders, materialize(labels).toDF("leader", "component"), ["leader"], "left")
-        labels = inherited.select("node", F.coalesce("component", "leader").alias("component"))
-    return materialize(labels)
-
-
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    lesser_end = F.least(*[record(hash=F.xxhash64(F.lit(seed), end), id=end) for end in edges.columns])
-    offers = edges.select(F.explode(F.array(*edges.columns)).alias("node"), lesser_end.alias("offer"))
-    return offers.groupBy("node").agg(F.min_by("offer.id", "offer.hash").alias("leader"))
-
-
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    moved = edges
-    for end in edges.columns:
-        moved = lookup_join(moved, leaders.toDF(end, f"{end}_leader"), [end], profile=edges)
-    ends = [f"{end}_leader" for end in edges.columns]
-    merged = moved.select(F.greatest(*ends).alias("source"), F.least(*ends).alias("target"))
-    return merged.where(F.col("source") != F.col("target")).distinct()
+    steps = [_contract(edges, seed=0)]
+    while not (between_hubs := _shared_nodes(steps[-1])).isEmpty():
+        steps.append(_contract(between_hubs, seed=len(steps)))
+    labels = steps.pop().select("node", F.array_min("hubs").alias("root"))
+    for step in reversed(steps):
+        members = step.select("node", F.array_min("hubs").alias("hub"))
+        inherited = lookup_join(members, labels.toDF("hub", "root"), ["hub"], "left")
+        labels = materialize(inherited.select("node", F.coalesce("root", "hub").alias("root")))
+    least = labels.groupBy("root").agg(F.min("node").alias("component"))
+    return lookup_join(labels, least, ["root"]).drop("root")
+
+
+def _contract(edges: DataFrame, seed: int) -> DataFrame:
+    ends = edges.select(*[F.col(end).cast("bigint") for end in ("source", "target")])
+    ranked = ends.withColumns({f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in ends.columns})
+    hubs = ranked.mapInArrow(local_hubs, "node bigint, hub bigint")
+    return materialize(hubs.groupBy("node").agg(F.collect_set("hub").alias("hubs")))
+
+
+def _shared_nodes(step: DataFrame) -> DataFrame:
+    edges = step.select(F.array_min("hubs").alias("source"), F.explode("hubs").alias("target"))
+    return edges.where(F.col("source") != F.col("target"))

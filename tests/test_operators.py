@@ -125,13 +125,12 @@ def test_paths_through_a_deep_chain_a_shortcut_and_cycles(spark):
     assert dict(longest_paths(edges).collect()) == {n: n for n in range(1, 38)} | endless
 
 
-@pytest.mark.parametrize("max_edges_in_one_task", [10_000, 40])
-def test_connected_components(spark, max_edges_in_one_task):
-    chain, star, pairs = range(150), range(1000, 1100), [{n, -n} for n in range(2000, 2030)]
-    edges = [(n, n + 1) for n in chain[:-1]] + [(star[0], n) for n in star] + [tuple(pair) for pair in pairs]
-    labels = connected_components(spark.createDataFrame(edges, "source bigint, target bigint"), max_edges_in_one_task)
-    groups = [sorted(nodes) for _, nodes in labels.groupBy("component").agg(F.collect_list("node")).collect()]
-    assert sorted(groups, key=min) == sorted(map(sorted, [chain, star, *pairs]), key=min)
+def test_components_of_a_chain_a_star_and_a_loop(spark, as_if_large):
+    chain, star = [(node + 1, node) for node in range(300)], [(2000, node) for node in range(1000, 1200)]
+    edges = spark.createDataFrame([*chain, *star, (-5, -5)], "source bigint, target bigint").repartition(16, "target")
+    expected = [(-5, -5), *((node, 0) for node in range(301)), *((node, 1000) for node in [*range(1000, 1200), 2000])]
+    assert tuples(connected_components(edges)) == expected
+    assert connected_components(edges.limit(0)).isEmpty()
 
 
 def test_constraints_name_every_offending_key(spark):
