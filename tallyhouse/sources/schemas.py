@@ -65,7 +65,19 @@ SCHEMAS = {
             was_used int>>""",
     "raw_payloads": """
         payload_id bigint, payload_kind string, sent_at timestamp_ntz, question_id bigint, body string""",
+    "bond_ref": """
+        bond_id bigint, issuer_name string, currency string, face_value decimal(18,2), coupon_pct decimal(9,4),
+        payments_per_year int, issue_date date, maturity_date date,
+        payments array<struct<ex_date date, pay_date date>>""",
+    "raw_bond_trades": """
+        trade_id bigint, account_id bigint, bond_id bigint, trade_date date, side string, quantity bigint,
+        price_pct decimal(18,4), _ingested_at timestamp_ntz, _seq bigint""",
+    "share_access_log": """
+        access_id bigint, accessed_at timestamp_ntz, share_name string, consumer string, consumer_region string,
+        objects_accessed array<string>, rows_returned bigint, bytes_scanned bigint""",
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "embeddings": "vec_id bigint, embedding array<float>, label int",
     "benchmark": "item_id bigint, text string",
+    "labels": "doc_id bigint, quality int, toxic int",
+    "pages": "page_id bigint, url string, html string",
 }

@@ -1,7 +1,7 @@
 """Intermediate results, kept where losing an executor doesn't lose them."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import partial
@@ -52,10 +52,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     Like ``checkpoint()`` this cuts the lineage and fixes anything non-deterministic. Being Parquet, the result
     also has a true size for join planning and can be read one column at a time.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_dir(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_dir(rows.sparkSession))
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
+def keep_only_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the result of a computation of many steps, and free the disk that its steps took.
+
+    Each step's shuffle files go as soon as it is written, and the steps' own tables go at the end.
+    """
+    folder = scratch_dir(spark)
+    with scratch_scope(spark), settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        return _written(compute(), folder)
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
