@@ -2,8 +2,8 @@
 
 The items are indexed by CGK embeddings and bit-sampling hashes (``edit_index``), the index is broadcast, and each task
 looks up the item-sized windows of its own documents and verifies every collision by exact edit distance. The corpus is
-never shuffled. A window is embedded unless it has too many words or word pairs that no item has: an edit can account
-for only one such word and two such pairs, so skipping those windows loses nothing.
+never shuffled. A window is embedded unless it has too many short word n-grams that no item has: an edit can account for
+only n of them, so skipping those windows loses nothing.
 """
 
 import math
@@ -25,6 +25,7 @@ _LEAKS = "array<struct<item_id bigint, words bigint, edits bigint, start bigint,
 
 # Passages whose lengths differ by less than this factor are looked up with the same windows.
 _SIZE_STEP = 1.25
+_NGRAM_LENGTHS = (3, 2, 1)
 
 
 @dataclass(frozen=True)
@@ -92,7 +93,8 @@ def _is_letter_or_digit(data: np.ndarray) -> np.ndarray:
     leads = np.flatnonzero((data == 0xC2) | (data - 0xE2 < 2))
     first, second = data[leads], data[leads + 1]
     inside[leads[first == 0xC2, None] + np.arange(2)] = False
-    inside[leads[((first == 0xE2) & (second <= 0x81)) | ((first == 0xE3) & (second == 0x80)), None] + np.arange(3)] = False
+    is_wide_mark = ((first == 0xE2) & (second <= 0x81)) | ((first == 0xE3) & (second == 0x80))
+    inside[leads[is_wide_mark, None] + np.arange(3)] = False
     return inside
 
 
@@ -102,10 +104,9 @@ def _words(texts: pa.Array) -> Words:
 
 @dataclass(frozen=True)
 class _Block:
-    """A block of the benchmark: its words and word pairs, and for each size class an index with its items' ids."""
+    """A block of the benchmark: its n-grams of each length, and for each size class an index with its items' ids."""
 
-    words: HashSet
-    word_pairs: HashSet
+    ngrams: dict[int, HashSet]
     indexes: list[tuple[EditIndex, np.ndarray]]
 
     @classmethod
@@ -124,21 +125,20 @@ class _Block:
         for members in (np.flatnonzero(classes == size) for size in np.unique(classes[classes >= 0])):
             index = EditIndex.build([passages[at] for at in members], matching.max_edit_rate, matching.recall)
             indexes.append((index, ids[members]))
-        return cls(HashSet.of(hashes), HashSet.of(window_hashes(hashes, 2)), indexes)
+        return cls({length: HashSet.of(window_hashes(hashes, length)) for length in _NGRAM_LENGTHS}, indexes)
 
     def leaks(self, texts: pa.Array) -> pa.Array:
         """For each text, the longest and then closest match of each item."""
         words = _words(texts)
         hashes = words.hashes()
-        strange = [~self.words.holds(hashes), ~self.word_pairs.holds(window_hashes(hashes, 2))]
         widest = max((index.walks.width for index, _ in self.indexes), default=0)
-        strange_words, strange_pairs = (np.cumsum(np.pad(marks, (1, widest)), dtype=np.int32) for marks in strange)
+        strange = {
+            length: np.cumsum(np.pad(~known.holds(window_hashes(hashes, length)), (1, widest)), dtype=np.int32)
+            for length, known in self.ngrams.items()
+        }
         found = [np.empty((6, 0), np.int64)]
         for index, item_ids in self.indexes:
-            width, edits = index.walks.width, int(index.allowed_edits.max())
-            starts = np.flatnonzero(strange_pairs[width - 1 :][: len(hashes)] - strange_pairs[: len(hashes)] <= 2 * edits)
-            starts = starts[strange_words[starts + width] - strange_words[starts] <= edits]
-            found.append(_verified(index, item_ids, hashes, words.bounds, starts))
+            found.append(_verified(index, item_ids, hashes, words.bounds, _possible_starts(index, strange, len(hashes))))
         owner, item_id, length, edits, start, end = np.concatenate(found, axis=1)
         order = np.lexsort((end, start, edits, -length, item_id, owner))
         best = order[runs(owner[order], item_id[order])[0]]
@@ -146,6 +146,15 @@ class _Block:
         return as_lists(leaks, np.bincount(owner[best], minlength=len(texts)))
 
 
+def _possible_starts(index: EditIndex, strange: dict[int, np.ndarray], count: int) -> np.ndarray:
+    """The windows whose strange n-grams, given as running totals, are few enough to be due to edits."""
+    width, edits, starts = index.walks.width, int(index.allowed_edits.max()), slice(count)
+    for length, totals in strange.items():
+        possible = totals[width - length + 1 :][starts] - totals[starts] <= length * edits
+        starts = np.flatnonzero(possible) if isinstance(starts, slice) else starts[possible]
+    return starts
+
+
 def _verified(
     index: EditIndex, item_ids: np.ndarray, hashes: np.ndarray, bounds: np.ndarray, starts: np.ndarray
 ) -> np.ndarray:

@@ -14,6 +14,7 @@ import numpy as np
 from tallyhouse.llm.arrays import bounds_of, mix, owners_of, ramp
 
 _SAMPLED_STEPS = 4
+_SAMPLES_PER_WALK = 4
 _TRIALS = 400
 _CELLS_AT_ONCE = 2**16
 
@@ -43,7 +44,10 @@ class HashSet:
 
 @dataclass(frozen=True)
 class Walks:
-    """Independent CGK walks over windows of ``width`` words: for each step and walk, a coin and a sampling weight."""
+    """Independent CGK walks over windows of ``width`` words.
+
+    Each step has a coin for each walk, and a weight for each walk's samples, which is 0 unless they sample it.
+    """
 
     width: int
     coins: np.ndarray
@@ -52,23 +56,23 @@ class Walks:
     @classmethod
     def draw(cls, width: int, repetitions: int) -> "Walks":
         """The same walks for the same arguments. A walk needs two steps for a word, on average."""
-        random, shape = np.random.default_rng([width, repetitions]), (2 * width, repetitions)
+        random, shape = np.random.default_rng([width, repetitions]), (2 * width, repetitions * _SAMPLES_PER_WALK)
         sampled = random.random(shape).argsort(axis=0) < _SAMPLED_STEPS
-        return cls(width, _random_words(random, shape) | 1, (_random_words(random, shape) | 1) * sampled)
+        coins = _random_words(random, (2 * width, repetitions)).astype(np.uint32) | 1
+        return cls(width, coins, (_random_words(random, shape) | 1) * sampled)
 
     def keys(self, words: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """For each walk, the key of the window at each start."""
-        windows = words.take(starts[:, None] + np.arange(self.width + 1), mode="clip")
+        """For each sample of each walk, the key of the window at each start."""
+        windows = words.take(starts[:, None] + np.arange(self.width + 1), mode="clip").astype(np.uint32)
         # Zero pads the embedding: its coin never moves the walk on.
         windows[:, -1] = 0
         places = np.tile(np.arange(len(starts)) * (self.width + 1), (self.coins.shape[1], 1))
-        keys = np.zeros(places.shape, np.uint64)
+        keys = np.zeros((self.weights.shape[1], len(starts)), np.uint64)
         for coins, weights in zip(self.coins, self.weights, strict=True):
             symbols, sampling = windows.take(places), np.flatnonzero(weights)
-            keys[sampling] += symbols[sampling] * weights[sampling, None]
+            keys[sampling] += symbols[sampling // _SAMPLES_PER_WALK] * weights[sampling, None]
             symbols *= coins[:, None]
-            symbols >>= 63
-            places += symbols.view(np.int64)
+            places += symbols >> 31
         return mix(keys)
 
 

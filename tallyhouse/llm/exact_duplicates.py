@@ -29,7 +29,7 @@ _RUNS = "node bigint, run binary"
 _DIGEST_BYTES = 32
 
 # A fingerprint is the SHA-256 digest followed by a witness: the text's length and an unrelated 64-bit hash.
-_ENTRY = np.dtype([("fingerprint", "S48"), ("identifier", "i8"), ("copies", "i8")])
+ENTRY = np.dtype([("fingerprint", "S48"), ("identifier", "i8"), ("copies", "i8")])
 
 
 def exact_duplicates(
@@ -81,8 +81,8 @@ def _merge_tree(entries: DataFrame, bits: int, rounds_per_shuffle: int) -> DataF
 
     def leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            run = np.ones(len(batch), _ENTRY)
-            run["fingerprint"] = as_bytes(batch["fingerprint"])[0].view(_ENTRY["fingerprint"])
+            run = np.ones(len(batch), ENTRY)
+            run["fingerprint"] = as_bytes(batch["fingerprint"])[0].view(ENTRY["fingerprint"])
             run["identifier"] = batch["identifier"]
             run = merge_runs(run)
             yield _cut(run, zlib.crc32(run[:1].tobytes()), bits, levels[0])
@@ -118,7 +118,7 @@ def merge_runs(entries: np.ndarray) -> np.ndarray:
 
 
 def _merged(arrived: pa.Table) -> np.ndarray:
-    return merge_runs(np.frombuffer(b"".join(arrived["run"].to_pylist()), _ENTRY))
+    return merge_runs(np.frombuffer(b"".join(arrived["run"].to_pylist()), ENTRY))
 
 
 def _cut(run: np.ndarray, node: int, bits: int, decided: int) -> pa.RecordBatch:

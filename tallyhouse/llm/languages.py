@@ -63,6 +63,7 @@ _RANGE_STARTS = np.array(list(_SCRIPT_RANGES), np.uint32)
 _SCRIPTS, _RANGE_SCRIPTS = np.unique(list(_SCRIPT_RANGES.values()), return_inverse=True)
 
 _LONGEST_NGRAM = 4
+_ENTRIES_AT_ONCE = 4096
 _CELLS_PER_LANGUAGE = 2**17
 # All languages together have at most this many weights, which bounds the broadcast model at 64 MB.
 _MOST_CELLS = 2**24
@@ -109,6 +110,12 @@ class _Spellings:
         scripts = np.where(initials > 0, _RANGE_SCRIPTS[_RANGE_STARTS.searchsorted(initials, "right") - 1], -1)
         return cls(encoded.indices.to_numpy(), letters, np.append(starts, len(letters)), scripts)
 
+    def parts(self) -> Iterator["_Spellings"]:
+        """The entries in order, so few at a time that their arrays stay in the processor's cache."""
+        for first in range(0, len(self.scripts), _ENTRIES_AT_ONCE):
+            bounds, scripts = self.bounds[first:][: _ENTRIES_AT_ONCE + 1], self.scripts[first:][:_ENTRIES_AT_ONCE]
+            yield _Spellings(self.word_entries[:0], self.letters[bounds[0] : bounds[-1]], bounds - bounds[0], scripts)
+
     def ngram_cells(self, cells: int) -> Iterator[np.ndarray]:
         """For each length of n-gram, the cell of the one at each place. Cell 0 takes those that leave their word."""
         lengths = np.diff(self.bounds)
@@ -166,8 +173,11 @@ def _counts(texts: pa.Array, cells: int) -> np.ndarray:
     """How many words of the texts are in each script, followed by how many of their n-grams are in each cell."""
     spellings = _Spellings.of(Words.of(texts))
     uses = np.bincount(spellings.word_entries) * (spellings.scripts >= 0)
-    by_place = np.repeat(uses.astype(float), np.diff(spellings.bounds))
-    ngrams = sum(np.bincount(found, by_place, cells) for found in spellings.ngram_cells(cells))
+    ngrams = np.zeros(cells)
+    for part, first in zip(spellings.parts(), range(0, len(uses), _ENTRIES_AT_ONCE), strict=True):
+        by_place = np.repeat(uses[first:][:_ENTRIES_AT_ONCE].astype(float), np.diff(part.bounds))
+        for found in part.ngram_cells(cells):
+            np.add.at(ngrams, found, by_place)
     return np.concatenate([np.bincount(spellings.scripts.clip(0), uses, len(_SCRIPTS)), ngrams])
 
 
@@ -216,7 +226,8 @@ def _label(texts: pa.Array, model: LanguageModel, switch_penalty: float) -> pa.A
     spellings = _Spellings.of(words)
     spelled = np.flatnonzero(spellings.scripts[spellings.word_entries] >= 0)
     entries, lengths = spellings.word_entries[spelled], np.diff(spelled.searchsorted(words.bounds))
-    scores = _word_scores(spellings, model, switch_penalty).take(entries, axis=0)
+    by_entry = [_word_scores(part, model, switch_penalty) for part in spellings.parts()]
+    scores = np.concatenate([model.weights[:0], *by_entry]).take(entries, axis=0)
     states, owners = best_paths(scores, lengths, switch_penalty), owners_of(lengths)
 
     firsts, counts = runs(owners, states)

@@ -1,15 +1,13 @@
 """Removing lines that many documents share, such as notices and licence text. Only Spark's own functions are used."""
 
-from string import ascii_lowercase, ascii_uppercase
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.text import lower_ascii, strip_ascii
 from tallyhouse.llm.corpus import identified, text_or_empty, unused_name
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.sources.scratch import keep_only_result, materialize
 
-_BLANKS = " \t\n\v\f\r"
 _KEY = ["key_high", "key_low"]
 
 
@@ -42,19 +40,13 @@ def _lines() -> Column:
     return F.split(text_or_empty(), "\n")
 
 
-def _lower_a_to_z(text: Column) -> Column:
-    # On ASCII text ``lower`` does the same as ``translate``, many times faster.
-    is_ascii = F.octet_length(text) == F.length(text)
-    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
-
-
 def _lines_to_drop(docs: DataFrame, min_length: int, min_documents: int) -> DataFrame:
     """For each document that loses lines, their places. Only hashes and places are shuffled, never the lines."""
     keys = (
         docs.select("doc_id", F.posexplode(_lines()).alias("place", "line"))
-        .withColumn("line", F.btrim("line", F.lit(_BLANKS)))
+        .withColumn("line", strip_ascii("line"))
         .where(F.length("line") >= min_length)
-        .withColumn("key", _lower_a_to_z(F.col("line")))
+        .withColumn("key", lower_ascii("line"))
     )
     halves = [F.xxhash64(F.lit(half), "key").alias(half) for half in _KEY]
     occurrences = materialize(keys.select("doc_id", "place", *halves))
