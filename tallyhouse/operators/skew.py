@@ -10,12 +10,6 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import ColumnOrName, integer_array
 from tallyhouse.operators.sizing import shuffle_partitions
 
-# No key outside the most frequent 256 can hold more than 0.4% of the rows.
-MAX_HOT_KEYS = 256
-
-# One task merges the sketches, each of some 32 kB, so there mustn't be one for every file of a huge table.
-_MAX_SKETCHES = 4000
-
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -25,13 +19,15 @@ class HotKeys:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        """Find, with one pass of a fixed-size sketch, the keys that would fill over half a shuffle partition.
+        """Find, with one pass of a sketch, every key that would fill over half a shuffle partition.
 
-        The sketch's error only changes how work is divided, never a result.
+        There are fewer such keys than twice the partitions, and the sketch is sized to match. Its error only changes
+        how work is divided, never a result.
         """
-        partitions = shuffle_partitions(rows)
-        sketch = F.expr(f"approx_top_k(key_hash, {MAX_HOT_KEYS}, {MAX_HOT_KEYS * 8})")
-        hashes = rows.select(F.xxhash64(*keys).alias("key_hash")).coalesce(_MAX_SKETCHES)
+        partitions, cores = shuffle_partitions(rows), rows.sparkSession.sparkContext.defaultParallelism
+        sketch = F.expr(f"approx_top_k(key_hash, {2 * partitions}, {4 * partitions + 256})")
+        # The sketches are merged in one place, so there is one for each core and not for each file of a huge table.
+        hashes = rows.select(F.xxhash64(*keys).alias("key_hash")).coalesce(cores)
         total, frequent = hashes.agg(F.count("*"), sketch).first()
         parts = {key_hash: math.ceil(2 * partitions * count / total) for key_hash, count in frequent or []}
         return cls({key_hash: count for key_hash, count in parts.items() if count > 1})
@@ -50,7 +46,8 @@ def row_salt(rows: DataFrame) -> Column:
     It doesn't depend on the order of rows within a partition, so unlike ``rand()`` it comes out the same when a
     lost task is run again.
     """
-    return F.xxhash64(F.spark_partition_id(), *rows.columns)
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    return F.xxhash64(F.spark_partition_id(), *hashable)
 
 
 def colocate(rows: DataFrame, keys: Sequence[str], split_by: str, hot: HotKeys) -> DataFrame:
