@@ -32,20 +32,21 @@ def lookup_join(
     *,
     null_safe: bool = False,
     profile: DataFrame | None = None,
+    worth_bytes: int = 0,
 ) -> DataFrame:
     """``key_join`` for ``rows`` in which one key may be very frequent.
 
-    A ``lookup`` within the session's broadcast limit is broadcast. Beyond it, the rows of each hot key are
-    scattered over several partitions and only those keys' lookup rows are copied to each. Adaptive execution
-    can't be left to do that: it doesn't split a join that has an aggregation directly on either side.
+    A ``lookup`` within the session's broadcast limit, or within ``worth_bytes``, is broadcast. Beyond it, the rows
+    of each hot key are scattered over several partitions and only those keys' lookup rows are copied to each. Adaptive
+    execution can't be left to do that: it doesn't split a join that has an aggregation directly on either side.
 
     Finding the hot keys takes a pass over the key columns of ``rows``. Where they are costly to compute, give
     as ``profile`` a cheaper frame with about the same key frequencies, such as the raw table behind them.
     """
-    if not fits_broadcast(lookup) and not is_plain_scan(lookup):
+    if not fits_broadcast(lookup, worth_bytes) and not is_plain_scan(lookup):
         # An aggregate of a large table is guessed to be large. Its true size may spare shuffling the rows.
         lookup = materialize(lookup)
-    if fits_broadcast(lookup):
+    if fits_broadcast(lookup, worth_bytes):
         return key_join(rows, F.broadcast(lookup), on, how, null_safe=null_safe)
     hot = HotKeys.of(rows if profile is None else profile, on)
     if not hot.parts_by_hash:

@@ -23,10 +23,13 @@ def is_plain_scan(rows: DataFrame) -> bool:
     return (plan.child() if plan.nodeName() == "Project" else plan).children().isEmpty()
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows are within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+def fits_broadcast(rows: DataFrame, worth_bytes: int = 0) -> bool:
+    """Whether the rows are within ``spark.sql.autoBroadcastJoinThreshold``, or within what a broadcast is worth.
+
+    Nothing fits in a session that has broadcasts switched off.
+    """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+    return limit >= 0 and estimated_bytes(rows) <= max(limit, worth_bytes)
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
