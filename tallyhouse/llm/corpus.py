@@ -1,4 +1,4 @@
-"""What the operators share: which rows count as documents, and how texts reach a NumPy kernel."""
+"""What the operators share: which rows count as documents, how texts reach a kernel, and how results return."""
 
 import math
 from collections.abc import Callable, Iterator
@@ -9,10 +9,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import SLICE_BYTES, slices
-from tallyhouse.operators.sizing import shuffle_partitions
+from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.sizing import fits_broadcast, shuffle_partitions
 
 VECTORS = "name string, vector binary"
 
+# Shuffling a corpus to attach a few bytes to each text costs far more than broadcasting a stored table of this size.
+_WORTH_BROADCASTING = 16 * 1024**2
+
 
 def text_or_empty(column: str = "text") -> Column:
     """A text column with null read as the empty text."""
@@ -48,6 +52,16 @@ def identified(docs: DataFrame) -> DataFrame:
     return docs.withColumn(rank, F.row_number().over(versions)).where(F.col(rank) == 1).drop(rank)
 
 
+def join_by_id(docs: DataFrame, stored: DataFrame, how: str = "inner") -> DataFrame:
+    """Join a stored table of one row per ``doc_id``: by broadcast if its files are small, and else by a shuffle."""
+    return docs.join(F.broadcast(stored) if fits_broadcast(stored, _WORTH_BROADCASTING) else stored, "doc_id", how)
+
+
+def look_up(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Like ``join_by_id``, for keys that may be very frequent in ``rows``: a shuffle splits those."""
+    return lookup_join(rows, table, keys, how, worth_bytes=_WORTH_BROADCASTING)
+
+
 def in_fold(folds: int, remainder: int) -> Column:
     """Whether the CRC-32 of a row's ``doc_id``, written as text, leaves this remainder. False without an id."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == remainder, F.lit(False))

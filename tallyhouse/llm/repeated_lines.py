@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import lower_ascii, strip_ascii
-from tallyhouse.llm.corpus import identified, text_or_empty, unused_name
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.llm.corpus import identified, join_by_id, look_up, text_or_empty, unused_name
 from tallyhouse.sources.scratch import keep_only_result, materialize
 
 _KEY = ["key_high", "key_low"]
@@ -26,7 +25,7 @@ def drop_repeated_lines(
     docs = identified(docs)
     drops = keep_only_result(docs.sparkSession, lambda: _lines_to_drop(docs, min_length, min_documents))
     lines, dropped = unused_name(docs, "_lines"), unused_name(docs, "_dropped")
-    marked = docs.join(drops.toDF("doc_id", dropped), "doc_id", "left").withColumns(
+    marked = join_by_id(docs, drops.toDF("doc_id", dropped), "left").withColumns(
         {lines: _lines(), dropped: F.coalesce(dropped, F.array().cast("array<int>"))}
     )
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped)
@@ -55,5 +54,5 @@ def _lines_to_drop(docs: DataFrame, min_length: int, min_documents: int) -> Data
         .agg(F.count_distinct("doc_id").alias("holders"), F.max("doc_id").alias("keeper"))
         .where(F.col("holders") >= min_documents)
     )
-    surplus = lookup_join(occurrences, repeated.drop("holders"), _KEY).where(F.col("doc_id") != F.col("keeper"))
+    surplus = look_up(occurrences, repeated.drop("holders"), _KEY).where(F.col("doc_id") != F.col("keeper"))
     return surplus.groupBy("doc_id").agg(F.collect_list("place").alias("places"))
