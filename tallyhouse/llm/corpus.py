@@ -53,7 +53,7 @@ def identified(docs: DataFrame) -> DataFrame:
 
 
 def join_by_id(docs: DataFrame, stored: DataFrame, how: str = "inner") -> DataFrame:
-    """Join a stored table of one row per ``doc_id``: by broadcast if its files are small, and else by a shuffle."""
+    """Join a stored table on ``doc_id``: by broadcast if its files are small, and else by a shuffle."""
     return docs.join(F.broadcast(stored) if fits_broadcast(stored, _WORTH_BROADCASTING) else stored, "doc_id", how)
 
 

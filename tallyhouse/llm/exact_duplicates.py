@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import as_binary, as_bytes, bounds_of, runs
-from tallyhouse.llm.corpus import identified, map_texts
+from tallyhouse.llm.corpus import identified, join_by_id, map_texts
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.sizing import shuffle_partitions
 from tallyhouse.sources.scratch import materialize
@@ -64,7 +64,7 @@ def exact_duplicates(
 def drop_exact_duplicates(docs: DataFrame, keep: Literal["smallest", "largest"] = "smallest") -> DataFrame:
     """One document of each group of equal texts, with all its columns."""
     surplus = exact_duplicates(docs, keep).where(~F.col("kept")).select("doc_id")
-    return identified(docs).join(materialize(surplus), "doc_id", "anti")
+    return join_by_id(identified(docs), materialize(surplus), "anti")
 
 
 def _fingerprints(ids: np.ndarray, texts: pa.Array) -> pa.RecordBatch:

@@ -16,21 +16,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import bitmaps
-from tallyhouse.llm.corpus import identified, map_texts
+from tallyhouse.llm.corpus import identified, join_by_id, look_up, map_texts
 from tallyhouse.llm.parcels import Capacity
 from tallyhouse.llm.rare_shingles import Similarity, profile_sets, shared_prefixes
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.operators.picking import top_per_group
 from tallyhouse.sources.scratch import keep_only_result, materialize
 
+TILE_SIZE = 128
+
 _OPENING_BLOCKS = 3
 _ALLOWANCE_GROWTH = 30
 _UNLIMITED = 2**31 - 1
+_ENDS = ("doc_id", "component", "other_id", "other_component")
 
 
 def near_duplicates(
-    docs: DataFrame, similarity: Similarity = Similarity(), tile_size: int = 128, capacity: Capacity = Capacity()
+    docs: DataFrame, similarity: Similarity = Similarity(), tile_size: int = TILE_SIZE, capacity: Capacity = Capacity()
 ) -> DataFrame:
     """For each ``doc_id``, its ``n_shingles`` and its ``component_id``: the smallest id that it reaches by links.
 
@@ -39,25 +41,23 @@ def near_duplicates(
     are compared by 64-bit hashes. Rows are documents as ``corpus.identified`` says, other columns are ignored, and an
     empty table gives no rows.
     """
-
-    def group() -> DataFrame:
-        join = _Join.prepare(identified(docs), similarity, tile_size, capacity)
-        labels = join.components().select(F.col("doc_id").alias("set_id"), "component")
-        return lookup_join(join.membership, labels, ["set_id"], "left").select(
-            "doc_id", "n_shingles", F.coalesce("component", "set_id").alias("component_id")
-        )
-
-    return keep_only_result(docs.sparkSession, group)
+    docs = identified(docs)
+    return keep_only_result(docs.sparkSession, lambda: _Join.prepare(docs, similarity, tile_size, capacity).groups())
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The document with the smallest id of each group, with all its columns."""
-    surplus = near_duplicates(docs, similarity).where(F.col("doc_id") != F.col("component_id"))
-    return identified(docs).join(materialize(surplus.select("doc_id")), "doc_id", "anti")
+    docs = identified(docs)
+
+    def surplus() -> DataFrame:
+        groups = _Join.prepare(docs, similarity, TILE_SIZE, Capacity()).groups()
+        return groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
+
+    return join_by_id(docs, keep_only_result(docs.sparkSession, surplus), "anti")
 
 
 def similar_pairs(
-    docs: DataFrame, similarity: Similarity = Similarity(), tile_size: int = 128, capacity: Capacity = Capacity()
+    docs: DataFrame, similarity: Similarity = Similarity(), tile_size: int = TILE_SIZE, capacity: Capacity = Capacity()
 ) -> tuple[DataFrame, DataFrame]:
     """Every link between different shingle sets, and the documents that have each set.
 
@@ -87,30 +87,31 @@ class _Join:
         filled = profiles.where(F.col("size") > 0)
         distinct = materialize(filled.groupBy("digest", "size").agg(F.min("doc_id").alias("doc_id")))
         set_ids = distinct.select("digest", F.col("doc_id").alias("set_id"))
-        membership = lookup_join(profiles.drop("repeated"), set_ids, ["digest"], "left").select(
+        membership = look_up(profiles.drop("repeated"), set_ids, ["digest"], "left").select(
             "doc_id", F.col("size").alias("n_shingles"), F.coalesce("set_id", "doc_id").alias("set_id")
         )
         prefixes = materialize(shared_prefixes(docs, profiles, distinct, similarity, capacity))
         seats = materialize(_seats(prefixes, similarity))
-        seated = docs.select("doc_id", "text").join(materialize(seats.select("doc_id").distinct()), "doc_id", "semi")
+        seated = join_by_id(docs, materialize(seats.where(F.col("choice") == 1).select("doc_id")), "semi")
         sets = materialize(map_texts(seated, partial(bitmaps.sign_sets, similarity), bitmaps.SIGNED_SETS))
         return cls(similarity, tile_size, membership, seats, sets)
 
     def singletons(self) -> DataFrame:
         """The labels before any link is known. A component's ``weight`` is its number of sets."""
-        return self.sets.select("doc_id", F.col("doc_id").alias("component"), F.lit(1).cast("bigint").alias("weight"))
+        return materialize(self.sets.selectExpr("doc_id", "doc_id AS component", "1L AS weight"))
 
-    def components(self) -> DataFrame:
-        """The labels once every link is accounted for."""
+    def groups(self) -> DataFrame:
+        """Every document with its ``component_id``, once every link is accounted for."""
         # Near copies share most of their blocks, so a few of each document's are enough to connect most of them.
-        opening = top_per_group(self.seats, ["doc_id"], [F.desc("crowd"), "block"], _OPENING_BLOCKS).drop("rank")
+        opening = self.seats.where(F.col("choice") <= _OPENING_BLOCKS)
         labels, allowance, complete = self.singletons(), 1, False
-        labels = _merged(labels, self.sweep(materialize(opening), labels, allowance)[0])
+        labels = _merged(labels, self.sweep(opening, labels, allowance)[0])
         while not complete:
             allowance = min(allowance * _ALLOWANCE_GROWTH, _UNLIMITED)
             links, complete = self.sweep(self.seats, labels, allowance)
             labels = _merged(labels, links)
-        return labels
+        labelled = look_up(self.membership, labels.withColumnRenamed("doc_id", "set_id"), ["set_id"], "left")
+        return labelled.select("doc_id", "n_shingles", F.coalesce("component", "set_id").alias("component_id"))
 
     def sweep(self, seats: DataFrame, labels: DataFrame, allowance: int) -> tuple[DataFrame, bool]:
         """Verified links between components, and whether those are all that there are.
@@ -119,40 +120,42 @@ class _Join:
         ``allowance`` most promising pairs verified.
         """
         large_component = F.when(F.col("weight") > self.tile_size, F.col("component"))
-        seats = seats.join(labels, "doc_id").withColumn("strip", F.xxhash64("block", large_component))
+        seats = join_by_id(seats, labels).withColumn("strip", F.xxhash64("block", large_component))
         strips = materialize(_open_strips(seats, self.tile_size))
         tiles = self._tiles(seats, strips)
-        tile_pairs = _tile_pairs(strips, allowance).join(tiles, "tile_id")
+        # The tile pairs of a crowded block come from one task, so at least one of these joins must spread them.
+        tile_pairs = _tile_pairs(strips, allowance).join(tiles.hint("shuffle_hash"), "tile_id")
         tile_pairs = tile_pairs.join(tiles.toDF("other_tile_id", "other_tile"), "other_tile_id")
         compare = partial(bitmaps.compare_tiles, self.similarity, allowance)
-        passing = (
-            tile_pairs.select("tile", "other_tile")
-            .mapInArrow(compare, bitmaps.CANDIDATES)
-            .groupBy("doc_id", "component", "other_id", "other_component")
-            .agg(F.min("bound").alias("bound"), F.bool_or("more").alias("more"))
+        passing = tile_pairs.select("tile", "other_tile").mapInArrow(compare, bitmaps.CANDIDATES)
+        best_first = Window.partitionBy("component").orderBy(F.desc("bound"), "doc_id", "other_id")
+        candidates = materialize(
+            passing.withColumn("rank", F.dense_rank().over(best_first))
+            .where(F.col("rank") <= allowance + 1)
+            .groupBy(*_ENDS)
+            .agg(F.min("rank").alias("rank"), F.bool_or(F.col("more") | (F.col("rank") > allowance)).alias("more"))
         )
-        best_first = [F.desc("bound"), "doc_id", "other_id"]
-        candidates = materialize(top_per_group(passing, ["component"], best_first, allowance + 1))
-        within = F.col("rank") <= allowance
-        complete = candidates.where(F.col("more") | ~within).isEmpty() and _all_tiles_met(strips, allowance)
-        return materialize(self._verified(candidates.where(within))), complete
+        complete = candidates.where("more").isEmpty() and _all_tiles_met(strips, allowance)
+        return materialize(self._verified(candidates.where(F.col("rank") <= allowance))), complete
 
     def _tiles(self, seats: DataFrame, strips: DataFrame) -> DataFrame:
-        placed = lookup_join(seats, strips.select("strip", "tiles"), ["strip"])
-        signed = placed.join(self.sets.select("doc_id", "signature"), "doc_id")
+        placed = look_up(seats, strips.select("strip", "tiles"), ["strip"])
+        signed = join_by_id(placed, self.sets.select("doc_id", "signature"))
         tile_id = F.xxhash64("strip", F.pmod(F.xxhash64("doc_id", "block"), "tiles"))
         seat = F.struct("doc_id", "size", "leading", "component", "weight", "signature")
         return materialize(signed.groupBy(tile_id.alias("tile_id")).agg(F.collect_list(seat).alias("tile")))
 
     def _verified(self, candidates: DataFrame) -> DataFrame:
-        sets, ends = self.sets.select("doc_id", "shingles"), ["doc_id", "component", "other_id", "other_component"]
-        pairs = lookup_join(candidates.select(*ends), sets.toDF("other_id", "other_shingles"), ["other_id"])
+        sets, candidates = self.sets.select("doc_id", "shingles"), candidates.select(*_ENDS)
+        others = join_by_id(sets, candidates.select(F.col("other_id").alias("doc_id")), "semi")
+        others = others.toDF("other_id", "other_shingles")
+        pairs = lookup_join(join_by_id(sets, candidates), others, ["other_id"], profile=candidates)
         overlap = F.arrow_udf(bitmaps.overlaps, "bigint").asNondeterministic()("shingles", "other_shingles")
         both_sizes = F.expr("length(shingles) div 8 + length(other_shingles) div 8")
-        measured = pairs.join(sets, "doc_id").select(*ends, overlap.alias("overlap"), both_sizes.alias("both_sizes"))
+        measured = pairs.select(*_ENDS, overlap.alias("overlap"), both_sizes.alias("both_sizes"))
         union = F.col("both_sizes") - F.col("overlap")
         linked = measured.where(100 * F.col("overlap") >= self.similarity.percent * union)
-        return linked.select(*ends, (F.col("overlap") / union).alias("jaccard"))
+        return linked.select(*_ENDS, (F.col("overlap") / union).alias("jaccard"))
 
 
 def _band(size: Column) -> Column:
@@ -161,7 +164,7 @@ def _band(size: Column) -> Column:
 
 
 def _seats(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each document in each ``block`` where it may find a partner; a block's ``crowd`` is its leading documents.
+    """Each document in each ``block`` where it may find a partner. Its first ``choice`` is the most crowded one.
 
     Two documents meet in the band of the smaller one, so a document also visits the bands below its own. Of blocks
     with the same members only one is kept.
@@ -181,7 +184,8 @@ def _seats(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
         .groupBy("high", "low", "crowd")
         .agg(F.min("block").alias("block"))
     )
-    return lookup_join(seats, blocks.select("block", "crowd"), ["block"])
+    choice = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("crowd"), "block"))
+    return look_up(seats, materialize(blocks.select("block", "crowd")), ["block"]).withColumn("choice", choice)
 
 
 def _open_strips(seats: DataFrame, tile_size: int) -> DataFrame:
@@ -226,7 +230,7 @@ def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
     if links.isEmpty():
         return labels
     merges = connected_components(links.select("component", "other_component").toDF("source", "target"))
-    moved = lookup_join(labels, merges.toDF("component", "merged"), ["component"], "left")
+    moved = look_up(labels, merges.toDF("component", "merged"), ["component"], "left")
     moved = moved.select("doc_id", F.coalesce("merged", "component").alias("component"))
-    weights = moved.groupBy("component").agg(F.count("*").alias("weight"))
-    return materialize(lookup_join(moved, weights, ["component"]))
+    weights = materialize(moved.groupBy("component").agg(F.count("*").alias("weight")))
+    return materialize(look_up(moved, weights, ["component"]))

@@ -1,21 +1,23 @@
 """Shuffling a few bytes for every word of a corpus, without the cost of a Spark row for each.
 
 A task packs its records for the same destination into one binary value, a parcel, and Spark shuffles the parcels.
-The bytes are laid out plane by plane, so that the high bytes of ids and positions vanish in Spark's compression.
+Each ``doc_id`` is stored as a step from the one before and the bytes are compressed plane by plane, which leaves little
+more than the random bits of the hashes.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, GroupedData
 
-from tallyhouse.llm.arrays import runs
+from tallyhouse.llm.arrays import bounds_of, runs
 from tallyhouse.operators.sizing import shuffle_partitions
 
-PARCELS = "address bigint, records binary"
+PARCELS = "address bigint, count bigint, records binary"
 
 # The multiplier and modulus of Lehmer's generator.
 _MULTIPLIER, _MODULUS = 48271, 2**31 - 1
@@ -71,11 +73,13 @@ class Route:
 
     def unpack(self, parcels: pa.Table) -> np.ndarray:
         """The records in some parcels."""
-        width = self.dtype.itemsize
-        planes = [np.frombuffer(parcel, np.uint8).reshape(width, -1).T for parcel in parcels["records"].to_pylist()]
-        records = np.empty(sum(map(len, planes)), self.dtype)
-        if planes:
-            np.concatenate(planes, out=records.view(np.uint8).reshape(-1, width))
+        bounds, codec, width = bounds_of(parcels["count"].to_numpy()), pa.Codec("zstd"), self.dtype.itemsize
+        records = np.empty(bounds[-1], self.dtype)
+        rows, ids = records.view(np.uint8).reshape(-1, width), records["doc_id"]
+        for parcel, (start, end) in zip(parcels["records"], pairwise(bounds.tolist()), strict=True):
+            planes = codec.decompress(parcel.as_buffer(), (end - start) * width)
+            rows[start:end] = np.frombuffer(planes, np.uint8).reshape(width, -1).T
+            np.cumsum(ids[start:end], out=ids[start:end])
         return records
 
     def _spans(self) -> list[int]:
@@ -97,7 +101,11 @@ class Route:
         ranges = (records["bucket"] // span).astype(np.min_scalar_type(self.buckets // span))
         order = np.argsort(ranges, kind="stable")
         starts, counts = runs(ranges[order])
-        rows = records.take(order).view(np.uint8).reshape(-1, self.dtype.itemsize)
-        packed = [rows[start : start + count].T.tobytes() for start, count in zip(starts, counts, strict=True)]
+        records = records.take(order)
+        previous_ids = np.roll(records["doc_id"], 1)
+        previous_ids[starts] = 0
+        records["doc_id"] -= previous_ids
+        rows, codec = records.view(np.uint8).reshape(-1, self.dtype.itemsize), pa.Codec("zstd", compression_level=1)
+        packed = [codec.compress(rows[start:end].T.tobytes(), True) for start, end in pairwise(bounds_of(counts))]
         addresses = ranges[order[starts]].astype(np.int64) * span + sender % span
-        return pa.record_batch({"address": addresses, "records": pa.array(packed, pa.binary())})
+        return pa.record_batch({"address": addresses, "count": counts, "records": pa.array(packed, pa.binary())})

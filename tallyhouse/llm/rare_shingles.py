@@ -111,13 +111,14 @@ def _common_shingles(profiles: DataFrame, least: float) -> pa.Array:
 
 def _shared_tokens(records: np.ndarray, bucket: int) -> tuple[np.ndarray, np.ndarray]:
     """The holder and token of each occurrence of a key that repeats. Keys that collide only add candidates."""
-    order = np.argsort(records["key"])
-    keys = records["key"][order].astype(np.int64)
-    _, counts = runs(keys)
-    shared, counts = np.repeat(counts > 1, counts), counts[counts > 1]
-    classes = np.minimum(2 * np.log2(counts), _COMMON_CLASS - 1).astype(np.int64)
-    tokens = (np.repeat(classes, counts) << _CLASS_SHIFT) + (bucket << _BUCKET_SHIFT) + keys[shared]
-    return records["doc_id"][order[shared]], tokens
+    ordered = np.sort(records["key"].astype(np.uint64) << 32 | np.arange(len(records), dtype=np.uint64))
+    _, counts = runs(ordered >> 32)
+    shared, counts = ordered[np.repeat(counts > 1, counts)].astype(np.uint32), counts[counts > 1]
+    classes = np.zeros(len(records), np.int64)
+    classes[shared] = np.repeat(np.minimum(2 * np.log2(counts), _COMMON_CLASS - 1), counts)
+    shared.sort()
+    tokens = (classes[shared] << _CLASS_SHIFT) + (bucket << _BUCKET_SHIFT) + records["key"][shared]
+    return records["doc_id"][shared], tokens
 
 
 def _common_tokens(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import GOLDEN, Words, as_lists, as_structs, owners_of, ramp, runs, slices, window_hashes
-from tallyhouse.llm.corpus import identified, map_texts, text_or_empty, unused_name
+from tallyhouse.llm.corpus import identified, join_by_id, map_texts, text_or_empty, unused_name
 from tallyhouse.llm.parcels import PARCELS, Capacity, Route, bucket_of_id
 from tallyhouse.sources.scratch import keep_only_result, materialize
 
@@ -45,7 +45,7 @@ def drop_repeated_passages(docs: DataFrame, window: int = 13, capacity: Capacity
     docs = identified(docs)
     found = keep_only_result(docs.sparkSession, lambda: _repeated_spans(docs, window, capacity))
     words, spans = unused_name(docs, "_words"), unused_name(docs, "_spans")
-    marked = docs.join(found.toDF("doc_id", spans), "doc_id", "left").withColumns(
+    marked = join_by_id(docs, found.toDF("doc_id", spans), "left").withColumns(
         {
             words: F.regexp_extract_all(text_or_empty(), F.lit(r"[^\x20\x09-\x0D]+"), 0),
             spans: F.coalesce(spans, F.array().cast(_SPANS)),
@@ -78,7 +78,7 @@ def _repeated_spans(docs: DataFrame, window: int, capacity: Capacity) -> DataFra
     lengths = F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, span: total + span.end - span.start)
     extensions = suspects.agg(F.sum(lengths)).first()[0] or 0
     route = _route("u8", capacity.buckets(docs, extensions), capacity, earlier_only=True)
-    windows = _in_fixed_order(texts.join(suspects, "doc_id")).mapInArrow(partial(_extend, route, window), PARCELS)
+    windows = _in_fixed_order(join_by_id(texts, suspects)).mapInArrow(partial(_extend, route, window), PARCELS)
     return _hit_spans(windows, route, before=0, after=window)
 
 
