@@ -17,7 +17,9 @@ _CONTAINERS = set(
     "body main article section div td center header footer nav aside menu form fieldset dialog details summary "
     "address hgroup".split()
 )
-_UNSHOWN = set("title script style template noscript svg iframe object canvas video audio select textarea button".split())
+_UNSHOWN = set(
+    "title script style template noscript svg iframe object canvas video audio select textarea button".split()
+)
 _CHILDLESS = set("area base br col embed hr img input link meta source track wbr".split())
 _CLOSED_BY_SIBLING = {"li", "dt", "dd", "tr", "td", "th"}
 
@@ -76,7 +78,7 @@ class _Flattener(HTMLParser):
         unshown = tag in _UNSHOWN or "hidden" in values or bool(_HIDING_STYLE.search(values.get("style") or ""))
         if tag in _CHILDLESS:
             self.handle_data(" " if tag in ("br", "hr") else "")
-        elif _is_block(tag) or unshown:
+        elif _is_block(tag) or unshown or self._current.unshown:
             self._enter(tag, values, unshown)
         elif tag == "a":
             self._in_link = "href" in values
