@@ -79,12 +79,17 @@ def per_text(
     return F.arrow_udf(apply, result_type).asNondeterministic()(F.make_valid_utf8(text_or_empty(column)))
 
 
-def map_texts(docs: DataFrame, kernel: Callable[[np.ndarray, pa.Array], pa.RecordBatch], schema: str) -> DataFrame:
+def map_texts(
+    docs: DataFrame,
+    kernel: Callable[[np.ndarray, pa.Array], pa.RecordBatch],
+    schema: str,
+    slice_bytes: int = SLICE_BYTES,
+) -> DataFrame:
     """The rows that a kernel makes of each slice of ids and non-null texts."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch["text"]):
+            for part in slices(batch["text"], slice_bytes):
                 yield kernel(batch["doc_id"][part].to_numpy(), batch["text"][part])
 
     return docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text")).mapInArrow(apply, schema)

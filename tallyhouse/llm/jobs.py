@@ -50,8 +50,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, sequence_
     Without a file, the tokenizer is ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names.
     """
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    pieces = token_pieces(docs, tokenizer_file, sequence_length)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), sequence_length)
+    return pack_pieces(token_pieces(docs, tokenizer_file, sequence_length, with_ids=False), sequence_length)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str, similarity: Similarity = Similarity()) -> DataFrame:

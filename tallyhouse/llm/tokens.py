@@ -1,12 +1,15 @@
 """Tokenizing documents and cutting them into pieces that fit a training sequence."""
 
 import json
+import zlib
 from functools import cached_property
-from itertools import batched, chain
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -14,24 +17,28 @@ from tokenizers import Tokenizer
 from tallyhouse.llm.arrays import as_binary, as_bytes, bounds_of, owners_of, ramp
 from tallyhouse.llm.corpus import identified, map_texts, text_or_empty
 
-_PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
+_PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 _ID = np.dtype("<u4")
 
-# About 100 MB in each Python worker.
-_REMEMBERED_SEGMENTS = 690_000
-_SEGMENTS_AT_ONCE = 256
+# How the byte-level pre-tokenizer divides a text into words.
+_BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+# The larger a slice, the more of its words are repeats.
+_SLICE_BYTES = 6 * 1024**2
 
 
 class Encoder:
-    """A ``tokenizers`` tokenizer that encodes each distinct word once.
+    """Gives the ids of a ``tokenizers`` tokenizer, several times faster if that is a plain byte-level BPE.
 
-    A byte-level BPE tokenizer never merges across certain places, such as the space before a word. Texts are cut
-    there, and the ids of the segments are remembered. Any other tokenizer is given the whole texts.
+    Such a tokenizer never merges across the space before a word. So texts are cut there, each distinct segment is
+    encoded once, and ordinary words go through ``tiktoken`` with the same vocabulary. Any other segment, and the whole
+    texts of any other tokenizer, go through the tokenizer itself.
     """
 
     def __init__(self, definition: str) -> None:
-        self._definition, self._remembered = definition, {}
-        self._can_cut = _is_plain_byte_level(json.loads(definition))
+        parts = json.loads(definition)
+        self._definition, self._added_tokens = definition, [token["content"] for token in parts["added_tokens"]]
+        self._ranks = _merge_ranks(parts["model"], definition) if _is_plain_byte_level(parts) else None
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -40,43 +47,68 @@ class Encoder:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _word_encoder(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding("words", pat_str=_BYTE_LEVEL_PATTERN, mergeable_ranks=self._ranks, special_tokens={})
+
     @cached_property
     def _token_bytes(self) -> np.ndarray:
-        """How many bytes each id stands for. A byte-level vocabulary spells a byte as one character."""
-        vocabulary = self._tokenizer.get_vocab()
-        return np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
+        return np.bincount(list(self._ranks.values()), list(map(len, self._ranks))).astype(np.int32)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts, without added special tokens, and the bounds of each text among them."""
-        if not self._can_cut:
-            encoded = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
-            return np.fromiter(chain.from_iterable(encoded), _ID), bounds_of(np.array([len(ids) for ids in encoded]))
         data, text_bounds = as_bytes(texts)
-        cuts = _safe_cuts(data, text_bounds)
+        is_cut = np.pad(_starts_word(data[:-1], data[1:]) & bool(self._ranks), (0, 2))
+        is_cut[text_bounds] = True
+        cuts = np.flatnonzero(is_cut)
         segments = as_binary(data, cuts).dictionary_encode()
-        known = self._look_up(segments.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, bounds = as_bytes(pa.array(known, pa.large_binary()).take(segments.indices))
+        is_ordinary = self._is_ordinary(segments.dictionary)
+        ordinary, others = (segments.dictionary.filter(chosen) for chosen in (is_ordinary, ~is_ordinary))
+        encoded = pa.concat_arrays([self._encode_others(others), self._encode_ordinary(ordinary)])
+        places = np.where(is_ordinary, len(others) + np.cumsum(is_ordinary), np.cumsum(~is_ordinary)) - 1
+        ids, bounds = as_bytes(encoded.take(places).take(segments.indices))
         return ids.view(_ID), bounds[cuts.searchsorted(text_bounds)] // _ID.itemsize
 
-    def _look_up(self, segments: list[bytes]) -> list[bytes]:
-        known = list(map(self._remembered.get, segments))
-        missing = [place for place, ids in enumerate(known) if ids is None]
-        # Frequent segments were met first, so it is the latest that make room.
-        for _ in range(min(len(self._remembered) + len(missing) - _REMEMBERED_SEGMENTS, len(self._remembered))):
-            self._remembered.popitem()
-        for places in batched(missing, _SEGMENTS_AT_ONCE):
-            for place, ids in zip(places, self._encode_segments([segments[place] for place in places]), strict=True):
-                known[place] = ids
-                if len(ids) <= 16 * _ID.itemsize:
-                    self._remembered[segments[place]] = ids
-        return known
-
-    def _encode_segments(self, segments: list[bytes]) -> list[bytes]:
-        words = [segment.decode() for segment in segments]
-        [encoding] = self._tokenizer.encode_batch_fast([words], is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, _ID)
-        bounds = bounds_of(self._token_bytes[ids]).searchsorted(bounds_of(np.array(list(map(len, segments)))))
-        return as_binary(ids, bounds).to_numpy(zero_copy_only=False).tolist()
+    def _is_ordinary(self, segments: pa.Array) -> np.ndarray:
+        """Words without added tokens, all below U+0800, where the libraries' Unicode versions can't differ."""
+        data, bounds = as_bytes(segments)
+        ordinary = _starts_word(data[bounds[:-1]], data.take(bounds[:-1] + 1, mode="clip")) & (np.diff(bounds) > 1)
+        for token in self._added_tokens:
+            ordinary &= ~pc.match_substring(segments, token).to_numpy(zero_copy_only=False)
+        return ordinary & (np.maximum.reduceat(data, bounds[:-1]) < 0xE0) & bool(self._ranks)
+
+    def _encode_ordinary(self, segments: pa.Array) -> pa.Array:
+        if not len(segments):
+            return segments
+        data, bounds = as_bytes(segments)
+        ids = self._word_encoder.encode_to_numpy(data.tobytes().decode(), disallowed_special=())
+        return as_binary(ids, bounds_of(self._token_bytes[ids]).searchsorted(bounds))
+
+    def _encode_others(self, segments: pa.Array) -> pa.Array:
+        encoded = [self._tokenizer.encode(text.decode(), add_special_tokens=False).ids for text in segments.to_pylist()]
+        return as_binary(np.fromiter(chain.from_iterable(encoded), _ID), bounds_of(np.fromiter(map(len, encoded), int)))
+
+
+def _starts_word(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Whether two bytes are a space and then the start of a character that is certainly no white space."""
+    return (first == ord(" ")) & ((second - 0x21 < 0x5E) | ((second > 0xC2) & (second - 0xE1 > 2)))
+
+
+def _merge_ranks(model: dict, definition: str) -> dict[bytes, int] | None:
+    """Each token's bytes with its id, if merging by least id is the same as following the list of merges.
+
+    It is if the ids rise with the merges and every token, encoded alone, comes out as itself.
+    """
+    # A byte-level vocabulary spells a printable byte as itself, and the others, in order, from U+0100 on.
+    unprintable = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+    to_bytes = {0x100 + place: byte for place, byte in enumerate(unprintable)}
+    merged = ["".join(pair).replace(" ", "") for pair in model["merges"]]
+    ids, bpe = model["vocab"], Tokenizer.from_str(definition).model
+    letters = [token for token in ids if len(token) == 1]
+    is_same = all(ids[a] < ids[b] for a, b in pairwise(merged)) and all(len(bpe.tokenize(t)) == 1 for t in merged)
+    if not is_same or len(letters) != 256:
+        return None
+    return {token.translate(to_bytes).encode("latin-1"): ids[token] for token in (*letters, *merged)}
 
 
 def _is_plain_byte_level(definition: dict) -> bool:
@@ -93,32 +125,20 @@ def _is_plain_byte_level(definition: dict) -> bool:
 
 def _is_never_cut(added_token: dict) -> bool:
     takes_context = added_token["lstrip"] or added_token["rstrip"] or added_token["single_word"]
-    return added_token["content"].isascii() and set(added_token["content"]).isdisjoint(" \n.,") and not takes_context
-
-
-def _safe_cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """Places where the byte-level pre-tokenizer always starts a new word, whatever lies further off.
-
-    They are before a space or line feed that precedes a letter, after such a line feed, and between an ASCII letter
-    and a full stop or comma. Characters whose first byte is also that of some white space don't count as letters.
-    """
-    ascii_letter = (data | 0x20) - ord("a") < 26
-    starts_word = ascii_letter | ((data > 0xC2) & (data - 0xE1 > 2))
-    is_cut = np.zeros(len(data) + 1, bool)
-    line_ends = (data[:-1] == ord("\n")) & starts_word[1:]
-    is_cut[:-2] = line_ends | ((data[:-1] == ord(" ")) & starts_word[1:])
-    is_cut[1:-1] |= line_ends | (ascii_letter[:-1] & ((data[1:] == ord(".")) | (data[1:] == ord(","))))
-    is_cut[text_bounds] = True
-    return np.flatnonzero(is_cut)
+    return " " not in added_token["content"] and not takes_context
 
 
-def token_pieces(docs: DataFrame, tokenizer_file: str, max_length: int = 2048, end_id: int = 0) -> DataFrame:
+def token_pieces(
+    docs: DataFrame, tokenizer_file: str, max_length: int = 2048, end_id: int = 0, with_ids: bool = True
+) -> DataFrame:
     """Each document's ids, followed by ``end_id``, in pieces of at most ``max_length``.
 
     A piece has its ``doc_id``, its number ``piece`` from 0, its ``start`` among the document's ids, its ``length``,
-    and its ``ids`` as little-endian 32-bit integers. Only a longer document is cut, and only its first piece may be
-    short. A null or empty text is one piece of just ``end_id``. Rows are documents as ``corpus.identified`` says, and
-    other columns are ignored. The tokenizer's file is read where the job is submitted, and broadcast.
+    the checksum ``ids_crc32`` and, ``with_ids``, the ``ids`` themselves, all as little-endian 32-bit integers. Only a
+    longer document is cut, and only its first piece may be short.
+
+    A null or empty text is one piece of just ``end_id``. Rows are documents as ``corpus.identified`` says, and other
+    columns are ignored. The tokenizer's file is read where the job is submitted, and broadcast.
     """
     encoder = docs.sparkSession.sparkContext.broadcast(Encoder(Path(tokenizer_file).read_text("utf-8")))
 
@@ -127,9 +147,11 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_length: int = 2048, e
         full_pieces, first_lengths = np.divmod(np.diff(bounds), max_length)
         owners, numbers = owners_of(full_pieces + 1), ramp(full_pieces + 1)
         ends = first_lengths[owners] + 1 + numbers * max_length
-        lengths = np.minimum(ends, max_length)
-        pieces = as_binary(np.insert(ids, bounds[1:], end_id), bounds_of(lengths))
-        columns = [doc_ids[owners], numbers.astype(np.int32), ends - lengths, lengths, pieces]
-        return pa.record_batch(columns, ["doc_id", "piece", "start", "length", "ids"])
-
-    return map_texts(identified(docs).withColumn("text", F.make_valid_utf8(text_or_empty())), cut, _PIECES)
+        ids, lengths = np.insert(ids, bounds[1:], end_id), np.minimum(ends, max_length)
+        checksums = [zlib.crc32(ids[start:end]) for start, end in pairwise(bounds_of(lengths))]
+        columns = [doc_ids[owners], numbers.astype(np.int32), ends - lengths, lengths, checksums]
+        pieces = pa.record_batch(columns, ["doc_id", "piece", "start", "length", "ids_crc32"])
+        return pieces.append_column("ids", as_binary(ids, bounds_of(lengths))) if with_ids else pieces
+
+    valid = identified(docs).withColumn("text", F.make_valid_utf8(text_or_empty()))
+    return map_texts(valid, cut, f"{_PIECES}, ids binary" if with_ids else _PIECES, _SLICE_BYTES)

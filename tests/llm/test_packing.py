@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tallyhouse.llm import packed_sequences, tokens
+from tallyhouse.llm import packed_sequences
 from tallyhouse.llm.packing import assemble_sequences, best_fit_decreasing, fewest_bins, pack_pieces
 from tallyhouse.llm.tokens import Encoder, token_pieces
 from tests.llm.support import ODD_TEXTS, assert_clashing_columns_kept, documents, with_clashing_columns
@@ -31,6 +31,12 @@ def encoders(request):
     return Encoder(Path(path).read_text("utf-8")), Tokenizer.from_file(path)
 
 
+def assert_same_ids(encoder, tokenizer, texts):
+    ids, bounds = encoder.encode(pa.array(texts))
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
+
+
 def sequences_of(rows, capacity):
     """The number of sequences, after checking that each is gapless and fits."""
     sequences = defaultdict(list)
@@ -45,12 +51,11 @@ def sequences_of(rows, capacity):
 @given(texts=st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), min_size=1, max_size=4))
 @settings(deadline=None, database=None, max_examples=500)
 def test_encoding_by_segments_changes_no_id(encoders, texts):
-    encoder, tokenizer = encoders
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(tokens, "_REMEMBERED_SEGMENTS", 50)
-        ids, bounds = encoder.encode(pa.array(texts))
-    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
-    assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
+    assert_same_ids(*encoders, texts)
+
+
+def test_every_character_of_ordinary_words_is_encoded_alike(encoders):
+    assert_same_ids(*encoders, [" a{0}b 1{0}2 !{0}? {0}{0} x".format(chr(code)) for code in range(0x900)])
 
 
 @given(st.lists(st.integers(1, 11), min_size=1, max_size=6), st.sampled_from([11, 12]))
