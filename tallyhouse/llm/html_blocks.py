@@ -12,7 +12,9 @@ BLOCKS = f"array<struct<text string, {', '.join(f'{name} double' for name in MEA
 
 # HTML elements by their part in the layout. All others are inline and don't interrupt a block.
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
-_RUNNING_TEXT = set("p blockquote pre ul ol li dl dt dd table caption thead tbody tfoot tr th figure figcaption".split())
+_RUNNING_TEXT = set(
+    "p blockquote pre ul ol li dl dt dd table caption thead tbody tfoot tr th figure figcaption".split()
+)
 _CONTAINERS = set(
     "body main article section div td center header footer nav aside menu form fieldset dialog details summary "
     "address hgroup".split()

@@ -194,7 +194,9 @@ def _open_strips(seats: DataFrame, tile_size: int) -> DataFrame:
     A large component has a strip of its own in a block, which needn't meet itself. All others share a ``mixed`` one.
     """
     strips = seats.groupBy("block", "strip").agg(
-        F.ceil(F.count("*") / tile_size).alias("tiles"), F.min("component").alias("low"), F.max("component").alias("high")
+        F.ceil(
+            F.count("*") / tile_size
+        ).alias("tiles"), F.min("component").alias("low"), F.max("component").alias("high")
     )
     block = Window.partitionBy("block")
     still_open = strips.withColumn("open", F.min("low").over(block) < F.max("high").over(block)).where("open")

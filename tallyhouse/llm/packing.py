@@ -63,7 +63,9 @@ def fewest_bins(lengths: np.ndarray, capacity: int) -> int:
     return int(max(bounds))
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = 2048, partition_size: int = 100_000, exchanges: int = 4) -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame, capacity: int = 2048, partition_size: int = 100_000, exchanges: int = 4
+) -> DataFrame:
     """Every piece with its ``sequence_id``, and its ``offset`` there, without gaps from 0.
 
     ``pieces`` has ``doc_id``, ``piece`` and a ``length`` from 0 to ``capacity``; null counts as 0, and any other length
@@ -93,7 +95,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, partition_size: int = 1
         if not (exchanges_left and has_partners and saved):
             break
         finished.append(placed.where(~can_improve))
-        pool, dealt_by, first_partition = placed.where(can_improve), F.xxhash64("sequence_id"), first_partition + partitions
+        pool, dealt_by, first_partition = placed.where(can_improve), F.xxhash64(
+            "sequence_id"
+        ), first_partition + partitions
 
     place = unused_name(numbered, "_place")
     places = reduce(DataFrame.unionByName, finished, placed).select("item", F.struct("sequence_id", "offset", "gap"))

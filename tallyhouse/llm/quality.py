@@ -1,8 +1,8 @@
 """A quality classifier: kernel ridge regression on document statistics, calibrated to a probability.
 
 Random Fourier features stand in for a Gaussian kernel, so the fit is a linear one of fixed size. Every partition sums
-its share of the normal equations, and only those sums reach the solver. They are kept by fold, which gives each labelled
-row a score from a fit that hasn't seen it; isotonic regression on those scores is the calibration.
+its share of the normal equations, and only those sums reach the solver. They are kept by fold, which gives each
+labelled row a score from a fit that hasn't seen it; isotonic regression on those scores is the calibration.
 """
 
 import string

@@ -54,7 +54,9 @@ def test_case_punctuation_and_position_do_not_hide_a_leak(spark):
     disguised = "“" + QUESTION.upper().replace(" ", " —\n") + "”"
     texts = [disguised, "filler " * 100_000 + QUESTION, QUESTION[:45], QUESTION[45:], "yes", *ODD_TEXTS]
     items = benchmark(spark, (1, f"{QUESTION}\nA long answer follows here."), (2, "yes"), (3, None), (None, QUESTION))
-    rows = find_leaks(support.with_clashing_columns(documents(spark, [(None, text) for text in texts])), items).collect()
+    rows = find_leaks(
+        support.with_clashing_columns(documents(spark, [(None, text) for text in texts])), items
+    ).collect()
     assert [row.leaks for row in rows[:2]] == [[(item, 16, 0, at, at + 16) for item in (-1, 1)] for at in (0, 100_000)]
     assert not any(row.leaks for row in rows[2:])
     support.assert_clashing_columns_kept(rows)
@@ -62,9 +64,13 @@ def test_case_punctuation_and_position_do_not_hide_a_leak(spark):
 
 def test_a_benchmark_in_several_blocks_or_none(spark):
     items = [" ".join(prose(Random(seed), 20)) for seed in range(6)]
-    docs, table = documents(spark, dict(enumerate([*items, " ".join(items), "clean"]))), benchmark(spark, *enumerate(items))
+    docs, table = documents(spark, dict(enumerate([*items, " ".join(items), "clean"]))), benchmark(
+        spark, *enumerate(items)
+    )
     in_blocks = Matching(block_bytes=400)
-    leaked = [[leak.item_id for leak in row.leaks] for row in find_leaks(docs, table, in_blocks).orderBy("doc_id").collect()]
+    leaked = [
+        [leak.item_id for leak in row.leaks] for row in find_leaks(docs, table, in_blocks).orderBy("doc_id").collect()
+    ]
     assert leaked == [[0], [1], [2], [3], [4], [5], [0, 1, 2, 3, 4, 5], []]
     assert drop_contaminated(docs, table.union(table), in_blocks).collect() == [(7, "clean")]
     assert drop_contaminated(docs, table.limit(0)).count() == 8

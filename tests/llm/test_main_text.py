@@ -84,7 +84,9 @@ def test_held_out_layouts(spark, tree):
 
 def test_sample_pages_give_exactly_their_article(spark, sample_dir):
     articles = {
-        page_id: " ".join(html.unescape(re.sub("<[^>]*>", " ", re.search("(?s)<article>.*</article>", page)[0])).split())
+        page_id: " ".join(
+            html.unescape(re.sub("<[^>]*>", " ", re.search("(?s)<article>.*</article>", page)[0])).split()
+        )
         for page_id, page in connect(sample_dir).sql("SELECT page_id, html FROM pages").fetchall()
     }
     found = page_main_text(spark, sample_dir).collect()

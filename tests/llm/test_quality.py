@@ -46,10 +46,15 @@ def test_violators_are_pooled_by_weight():
 def test_the_kernel_learns_what_no_line_can_and_any_text_gets_a_score(spark, as_if_large):
     """Made-up texts are good only if about half their words are in capitals."""
     random, shares = Random(0), [0, 0.5, 1] * 100
-    texts = [" ".join(f"{'WORD' if n < 60 * share else 'word'}{w}" for n, w in enumerate(prose(random, 60))) for share in shares]
+    texts = [
+        " ".join(f"{'WORD' if n < 60 * share else 'word'}{w}" for n, w in enumerate(prose(random, 60)))
+        for share in shares
+    ]
     docs = documents(spark, [*enumerate(texts), *[(None, text) for text in ODD_TEXTS]])
     labels = [*((n, int(shares[n] == 0.5)) for n in range(240)), (1, 1), (None, 0), (250, None), (251, 7)]
-    model = fit_quality(support.with_clashing_columns(docs), spark.createDataFrame(labels, "doc_id bigint, quality int"))
+    model = fit_quality(
+        support.with_clashing_columns(docs), spark.createDataFrame(labels, "doc_id bigint, quality int")
+    )
 
     scored = score_quality(docs, model).collect()
     assert [row.predicted for row in scored[240:300]] == [0, 1, 0] * 20
