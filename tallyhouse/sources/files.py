@@ -25,6 +25,13 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.isDirectory(location)
 
 
+def stamp(spark: SparkSession, path: str) -> str:
+    """A file's modification time and length, which change when it is written again."""
+    system, location = _locate(spark, path)
+    status = system.getFileStatus(location)
+    return f"{status.getModificationTime()}-{status.getLen()}"
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path as a full URI, resolved against the cluster's default file system."""
     system, location = _locate(spark, path)
@@ -65,6 +72,14 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise FileExistsError(f"cannot create {target}: another writer got there first")
 
 
+def copy_file(spark: SparkSession, pattern: str, target: str) -> None:
+    """Write the contents of the one file that matches a pattern to ``target``."""
+    (source_system, wanted), (target_system, location) = _locate(spark, pattern), _locate(spark, target)
+    [source] = source_system.globStatus(wanted)
+    streams = source_system.open(source.getPath()), target_system.create(location, True)
+    getattr(spark._jvm, "org.apache.hadoop.io.IOUtils").copyBytes(*streams, spark._jsc.hadoopConfiguration(), True)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The contents of a small UTF-8 file."""
     system, location = _locate(spark, path)

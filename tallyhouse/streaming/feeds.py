@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.sizing import file_count
 from tallyhouse.sources import files
-from tallyhouse.sources.raw import read_table, table_path
+from tallyhouse.sources.raw import SourceError, read_table, table_path
 from tallyhouse.sources.schemas import SCHEMAS
+from tallyhouse.sources.scratch import materialize
 
 # A backlog is worked off in about this many batches, so that a failure doesn't cost all of it.
 BACKLOG_BATCHES = 3
@@ -38,14 +39,28 @@ def deliver(rows: DataFrame, inbox: str, name: str, pieces: int) -> None:
         files.rename(spark, pending, f"{inbox}/{name}")
 
 
+def deliver_new_rows(spark: SparkSession, data_dir: str, table: str, inbox: str, pieces: int) -> None:
+    """Deliver those rows of a single-file table that the inbox lacks, unless the file is as it was the last time.
+
+    A stream can't take rows back, so a file that has lost or changed any is refused.
+    """
+    rows, name = read_table(spark, data_dir, table), f"extract-{files.stamp(spark, table_path(data_dir, table))}"
+    if files.exists(spark, inbox) and not files.exists(spark, f"{inbox}/{name}"):
+        delivered = spark.read.schema(rows.schema).parquet(inbox, recursiveFileLookup=True)
+        if not delivered.exceptAll(rows).isEmpty():
+            raise SourceError(f"{table} has lost rows that were already streamed; start again in a new output folder")
+        rows = materialize(rows.exceptAll(delivered))
+    deliver(rows, inbox, name, pieces)
+
+
 def open_feed(spark: SparkSession, data_dir: str, table: str, output_dir: str, continuous: bool = False) -> DataFrame:
     """A raw table as a stream.
 
-    A table that is a folder is watched where it is. One that is a single file can't grow or be read in parts,
-    so it is cut into several files under ``output_dir`` first.
+    A table that is a folder is watched where it is. Spark can't watch a single file, so each run first puts that
+    file's new rows into a folder under ``output_dir``.
     """
     folder = table_path(data_dir, table)
     if not files.is_folder(spark, folder):
         folder = f"{output_dir}/inbox/{table}"
-        deliver(read_table(spark, data_dir, table), folder, "extract", BACKLOG_BATCHES)
+        deliver_new_rows(spark, data_dir, table, folder, BACKLOG_BATCHES)
     return watch_folder(spark, folder, table, None if continuous else BACKLOG_BATCHES)

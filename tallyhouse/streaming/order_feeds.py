@@ -11,7 +11,7 @@ from tallyhouse.plans.shop.orders import clean_orders, is_return
 from tallyhouse.sources import files
 from tallyhouse.sources.raw import ingested, read_table, table_path
 from tallyhouse.sources.scratch import output_or_scratch
-from tallyhouse.streaming.feeds import deliver, open_feed, watch_folder
+from tallyhouse.streaming.feeds import deliver, deliver_new_rows, open_feed, watch_folder
 from tallyhouse.streaming.runner import CATCH_UP, Schedule, start
 
 
@@ -58,7 +58,7 @@ def clean_orders_stream(
         inbox = f"{folder}/inbox/order_deliveries"
         deliver(ingested(orders, before=pause_at), inbox, "first", pieces=2)
         maintain_clean_orders(watch_folder(spark, inbox, "raw_orders"), folder)
-        deliver(ingested(orders, since=pause_at), inbox, "second", pieces=2)
+        deliver_new_rows(spark, data_dir, "raw_orders", inbox, pieces=2)
     maintain_clean_orders(watch_folder(spark, inbox, "raw_orders"), folder, schedule).awaitTermination()
     return spark.read.schema(clean_orders(orders).schema).parquet(f"{folder}/clean_orders")
 
