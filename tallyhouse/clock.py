@@ -1,7 +1,8 @@
 """The reporting time.
 
 No report reads the wall clock: "the last seven days" is counted back from an ``as_of`` argument, so a run can be
-repeated later with the same result.
+repeated later with the same result: rows dated after it are left out. A report that is given no ``as_of`` counts back
+from ``AS_OF``, and also takes any later rows.
 """
 
 from datetime import datetime

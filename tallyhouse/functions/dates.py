@@ -5,6 +5,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyhouse.clock import AS_OF
 from tallyhouse.functions.columns import ColumnOrName, column, translate
 
 GRANULARITIES = ("DAY", "WEEK", "MONTH")
@@ -25,9 +26,14 @@ def within(time: ColumnOrName, start: date | None, end: date | None) -> Column:
     return after_start & (column(time) < moment(end)) if end else after_start
 
 
-def recent(time: ColumnOrName, as_of: datetime, days: float) -> Column:
-    """Whether the time is no more than ``days`` before ``as_of``."""
-    return within(time, as_of - timedelta(days=days), None)
+def known_at(time: ColumnOrName, as_of: datetime | None) -> Column:
+    """Whether the time is no later than ``as_of``. Without one, every row is known."""
+    return column(time) <= moment(as_of) if as_of else F.lit(True)
+
+
+def recent(time: ColumnOrName, as_of: datetime | None, days: float) -> Column:
+    """Whether the time is known at ``as_of`` and no more than ``days`` before it."""
+    return within(time, (as_of or AS_OF) - timedelta(days=days), None) & known_at(time, as_of)
 
 
 def day_of(time: ColumnOrName) -> Column:

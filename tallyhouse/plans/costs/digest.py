@@ -1,12 +1,14 @@
 """The investigation in words: a Markdown briefing, and a short answer for each kind of question.
 
-Every analysis contributes candidate lines to a topic, each with a weight. A topic shows its weightiest lines.
+Every analysis contributes findings to a topic, each weighted by its impact. All findings are stored. A topic shows its
+weightiest ones, and says how many there are in all.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ColumnOrName, column, present, record, translate
+from tallyhouse.functions.numbers import or_zero
 from tallyhouse.operators.picking import top_per_group
 from tallyhouse.operators.reshape import stack, with_placeholders
 from tallyhouse.plans.costs import recommendations as rules
@@ -16,7 +18,7 @@ from tallyhouse.plans.costs.investigation import LAST_QUARTER, Investigation
 from tallyhouse.plans.costs.report import Evidence
 from tallyhouse.sources.raw import read_table
 from tallyhouse.sources.scratch import materialize, output_or_scratch
-from tallyhouse.sources.stored import StoredTable
+from tallyhouse.sources.stored import write_tables
 
 LINES_PER_TOPIC = 5
 
@@ -26,11 +28,11 @@ TOPICS = {
     "services": ("Costliest services", "No service is above the noise floor."),
     "warehouses": ("Costliest warehouses", "No warehouse is above the noise floor."),
     "when": ("When spend stepped up", "No series broke above its baseline, so any growth was gradual."),
-    "slow": ("Queries that slowed down", "None of the costliest query shapes became much slower."),
+    "slow": ("Queries that slowed down", "No query shape became much slower."),
     "fix": ("What to fix first", "No rule fired."),
     "idle": ("Idle warehouses", "No warehouse spends much of its time idle."),
     "queue": ("Queuing", "No warehouse keeps its queries waiting."),
-    "spill": ("Spilling queries", "None of the costliest query shapes spills much."),
+    "spill": ("Spilling queries", "No query shape spills much."),
     "clustering": ("Automatic clustering", "No notable spend."),
     "materialized_views": ("Materialized views", "No notable spend."),
     "ingest": ("Continuous loading", "No notable spend."),
@@ -96,19 +98,34 @@ def _shape_lines(shapes: DataFrame) -> DataFrame:
     slowdown, remote, local = rules.slowdown_pct(), F.col("gb_spill_remote"), F.col("gb_spill_local")
     shape = F.concat_ws(" on ", _say("`%s`", "query_hash"), "warehouse_name")
     slow = _say("%s: from %.1f s to %.1f s (%+.0f%%)", shape, "avg_early_s", "avg_late_s", slowdown)
+    seconds_lost = (F.col("avg_late_s") - F.col("avg_early_s")) * F.col("runs_late")
     spill = _say("%s: %.1f GB remote, %.1f GB local", shape, remote, local)
     return _lines(
         shapes.fillna(0.0, ["gb_spill_remote", "gb_spill_local"]),
-        _line("slow", slowdown, slow, slowdown > rules.SLOWDOWN_PCT),
+        _line("slow", seconds_lost, slow, slowdown > rules.SLOWDOWN_PCT),
         _line("spill", remote, spill, (remote > rules.REMOTE_SPILL_GB) | (local > rules.LOCAL_SPILL_GB)),
     )
 
 
-def _candidate_lines(evidence: Evidence) -> DataFrame:
+def _advice_lines(evidence: Evidence) -> DataFrame:
+    """Recommendations by severity, and within a severity by the credits that their target spent."""
+    spenders = [
+        evidence.health.select("warehouse_name", "total_credits"),
+        evidence.shapes.select("query_hash", "est_credits"),
+        evidence.step_series.where(F.col("day") >= evidence.investigation.start).select("name", "credits"),
+    ]
+    spent = stack(rows.toDF("target", "credits") for rows in spenders).groupBy("target").sum("credits")
+    findings = evidence.findings(shortlisted=False).join(spent.toDF("target", "credits"), "target", "left")
+    credits = F.abs(or_zero("credits")).cast("double")
+    fix = _say("**%s** (%s) `%s`: %s", "area", "severity", "target", "advice")
+    return _lines(findings, _line("fix", credits / (1 + credits) - F.col("priority"), fix))
+
+
+def all_findings(evidence: Evidence) -> DataFrame:
+    """Every finding's ``topic``, ``weight`` and ``text``."""
     investigation = evidence.investigation
     day = F.col("change_date").cast("string")
     step = _say("`%s`: from %.2f to %.2f credits a day on %s", "subject", "baseline", "observed", day)
-    fix = _say("**%s** (%s) `%s`: %s", "area", "severity", "target", "advice")
     spender = _say("`%s`: %,.2f credits", "object_name", F.col("credits").cast("double"))
     route = _say("%s: %,.3f TB", F.coalesce("route", F.lit("unknown route")), "route_tb")
     routes = services.transfers(evidence.account_log, investigation).select("route", "route_tb").distinct()
@@ -121,9 +138,9 @@ def _candidate_lines(evidence: Evidence) -> DataFrame:
                 spend.changepoints(evidence.scoped, investigation),
                 _line("when", F.col("observed") - F.col("baseline"), step),
             ),
-            _lines(evidence.findings(), _line("fix", -F.col("priority"), fix)),
+            _advice_lines(evidence),
             _lines(
-                services.costliest_objects(evidence.serverless, investigation, LINES_PER_TOPIC),
+                services.object_spend(evidence.serverless, investigation),
                 _line(
                     translate("service_type", _TOPIC_OF_SERVICE),
                     "credits",
@@ -135,14 +152,16 @@ def _candidate_lines(evidence: Evidence) -> DataFrame:
     )
 
 
-def short_answers(evidence: Evidence) -> DataFrame:
-    """One row per topic, with its ``title`` and a few lines of ``markdown``."""
-    shown = top_per_group(_candidate_lines(evidence), ["topic"], [F.desc("weight"), "text"], LINES_PER_TOPIC)
+def short_answers(findings: DataFrame, lines_per_topic: int) -> DataFrame:
+    """One row per topic, with its ``title`` and its weightiest findings as ``markdown``."""
+    shown = top_per_group(findings, ["topic"], [F.desc("weight"), "text"], lines_per_topic)
+    counted = shown.unionByName(findings.groupBy("topic").count(), allowMissingColumns=True)
     bullets = F.sort_array(F.collect_list(record(rank=F.col("rank"), text=F.concat(F.lit("- "), "text")))).text
+    more = F.when(F.max("count") > lines_per_topic, _say(f"\n*Showing {lines_per_topic} of %,d.*", F.max("count")))
     when_empty = translate("topic", {topic: fallback for topic, (_, fallback) in TOPICS.items()})
-    title = translate("topic", {topic: heading for topic, (heading, _) in TOPICS.items()})
-    markdown = F.coalesce(F.nullif(F.array_join(bullets, "\n"), F.lit("")), when_empty)
-    return with_placeholders(shown, topic=TOPICS).groupBy("topic").agg(title.alias("title"), markdown.alias("markdown"))
+    title = translate("topic", {topic: heading for topic, (heading, _) in TOPICS.items()}).alias("title")
+    markdown = F.coalesce(F.nullif(F.concat_ws("\n", bullets, more), F.lit("")), when_empty).alias("markdown")
+    return with_placeholders(counted, topic=TOPICS).groupBy("topic").agg(title, markdown)
 
 
 def briefing(answers: DataFrame, investigation: Investigation) -> DataFrame:
@@ -156,19 +175,30 @@ def briefing(answers: DataFrame, investigation: Investigation) -> DataFrame:
 
 
 def findings_digest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, investigation: Investigation = LAST_QUARTER
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    investigation: Investigation = LAST_QUARTER,
+    lines_per_topic: int = LINES_PER_TOPIC,
 ) -> DataFrame:
-    """Compile the investigation into one Markdown briefing, plus a short answer for each question intent."""
-    answers = materialize(short_answers(Evidence.gather(spark, data_dir, investigation)))
-    table = StoredTable(spark, f"{output_or_scratch(spark, output_dir)}/findings_digest")
-    return table.overwrite(briefing(answers, investigation).union(answers))
+    """Compile the investigation into one Markdown briefing, plus a short answer for each question intent.
+
+    Every finding, shown or not, is stored in ``all_findings``.
+    """
+    folder, evidence = output_or_scratch(spark, output_dir), Evidence.gather(spark, data_dir, investigation)
+    findings = write_tables(folder, all_findings=all_findings(evidence))["all_findings"]
+    answers = materialize(short_answers(findings, lines_per_topic))
+    return write_tables(folder, findings_digest=briefing(answers, investigation).union(answers))["findings_digest"]
 
 
 def cost_question_answers(
-    spark: SparkSession, data_dir: str, investigation: Investigation = LAST_QUARTER
+    spark: SparkSession,
+    data_dir: str,
+    investigation: Investigation = LAST_QUARTER,
+    lines_per_topic: int = LINES_PER_TOPIC,
 ) -> DataFrame:
     """Answer every free-text cost question from the investigation."""
-    answers = short_answers(Evidence.gather(spark, data_dir, investigation))
+    answers = short_answers(materialize(all_findings(Evidence.gather(spark, data_dir, investigation))), lines_per_topic)
     # One row of a few lines for each of a fixed list of topics.
     by_intent = F.broadcast(answers.select(F.col("topic").alias("intent"), F.col("markdown").alias("answer")))
     questions = route_questions(read_table(spark, data_dir, "raw_payloads"))

@@ -36,8 +36,8 @@ def _mean_seconds(when: Column) -> Column:
     return F.avg(F.when(when, F.col("execution_time"))) / 1000
 
 
-def costliest_shapes(history: DataFrame, investigation: Investigation, count: int = 200) -> DataFrame:
-    """The shapes with the most estimated credits, with their timings in the early and the late half."""
+def measure_shapes(history: DataFrame, investigation: Investigation) -> DataFrame:
+    """Every shape with its estimated credits, and its timings in the early and the late half."""
     early = F.col("is_early")
     return (
         _billable(history, investigation)
@@ -61,11 +61,14 @@ def costliest_shapes(history: DataFrame, investigation: Investigation, count: in
             ratio(F.sum("partitions_scanned"), F.sum("partitions_total")).alias("scan_ratio"),
             estimated_credits(F.col("rate")).alias("est_credits"),
         )
-        .orderBy(F.desc("est_credits"), "query_hash")
-        .limit(count)
     )
 
 
+def costliest(shapes: DataFrame, count: int = 200) -> DataFrame:
+    """The shapes with the most estimated credits."""
+    return shapes.orderBy(F.desc("est_credits"), "query_hash").limit(count)
+
+
 def shape_trend(history: DataFrame, investigation: Investigation, granularity: str) -> DataFrame:
     """Duration, scan, spill and pruning of every shape per bucket, counting failed and cached runs too."""
     scanned, total = F.sum("partitions_scanned"), F.sum("partitions_total")
@@ -108,7 +111,7 @@ def query_fingerprints(
     spark: SparkSession, data_dir: str, investigation: Investigation = LAST_QUARTER, count: int = 200
 ) -> DataFrame:
     """The costliest query shapes, with early and late timings, approximate p95, spill and pruning."""
-    return costliest_shapes(read_table(spark, data_dir, "query_history"), investigation, count)
+    return costliest(measure_shapes(read_table(spark, data_dir, "query_history"), investigation), count)
 
 
 def fingerprint_trend(

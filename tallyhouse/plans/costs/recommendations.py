@@ -7,12 +7,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.billing import WAREHOUSE_SERVICE
-from tallyhouse.functions.columns import first_label, holds, one_of, present, record, translate
+from tallyhouse.functions.columns import all_labels, first_label, holds, one_of, present, record, translate
 from tallyhouse.functions.numbers import growth_percent, sum_if
 from tallyhouse.operators.changepoints import first_breaches
 from tallyhouse.operators.picking import top_per_group
 from tallyhouse.plans.costs import warehouses
-from tallyhouse.plans.costs.fingerprints import costliest_shapes
+from tallyhouse.plans.costs.fingerprints import costliest, measure_shapes
 from tallyhouse.plans.costs.investigation import LAST_QUARTER, Investigation
 from tallyhouse.plans.costs.services import MIN_OBJECT_DAILY_CREDITS
 from tallyhouse.plans.costs.spend import MIN_DAILY_CREDITS, daily_usage
@@ -111,10 +111,9 @@ def slowdown_pct() -> Column:
     return F.when(comparable, growth_percent("avg_late_s", "avg_early_s"))
 
 
-def query_findings(shapes: DataFrame, investigation: Investigation) -> DataFrame:
-    """Those of the costliest shapes that slowed down, are new, spill or prune poorly."""
+def _query_rules(investigation: Investigation) -> list[Rule]:
     spills_remotely = holds(F.col("gb_spill_remote") > REMOTE_SPILL_GB)
-    rules = [
+    return [
         Rule(
             "Query regression",
             slowdown_pct() > SLOWDOWN_PCT,
@@ -151,8 +150,17 @@ def query_findings(shapes: DataFrame, investigation: Investigation) -> DataFrame
             "It reads nearly all of a large table. Filter on bare columns, and cluster the table by the main one.",
         ),
     ]
-    reviewed = shapes.orderBy(F.desc("est_credits"), "query_hash").limit(REVIEWED_SHAPES)
-    return apply_rules(reviewed, "query_hash", rules)
+
+
+def query_findings(shapes: DataFrame, investigation: Investigation) -> DataFrame:
+    """Those of the shapes that slowed down, are new, spill or prune poorly."""
+    return apply_rules(shapes, "query_hash", _query_rules(investigation))
+
+
+def with_flags(shapes: DataFrame, investigation: Investigation) -> DataFrame:
+    """Add each shape's ``slowdown_pct``, and as ``flags`` the areas of the rules that it trips."""
+    flags = all_labels({rule.area: rule.fires for rule in _query_rules(investigation)})
+    return shapes.withColumns({"slowdown_pct": slowdown_pct(), "flags": flags})
 
 
 def step_change_series(usage: DataFrame, investigation: Investigation) -> DataFrame:
@@ -167,12 +175,14 @@ def step_change_series(usage: DataFrame, investigation: Investigation) -> DataFr
     return named.groupBy("family", "name", "day").agg(F.sum("credits").alias("credits"))
 
 
-def step_change_findings(series: DataFrame, investigation: Investigation) -> DataFrame:
-    """The steepest step changes of each family. Warehouse metering is left to the warehouse rules."""
+def step_change_findings(
+    series: DataFrame, investigation: Investigation, count: int | None = REVIEWED_STEP_CHANGES
+) -> DataFrame:
+    """Each family's ``count`` steepest step changes, or all. Warehouse metering is left to the warehouse rules."""
     is_service = F.col("family") == "service"
     min_baseline = F.when(is_service, MIN_DAILY_CREDITS).otherwise(MIN_OBJECT_DAILY_CREDITS)
     breaches = first_breaches(series, "family", "name", "credits", investigation.start, min_baseline)
-    steepest = top_per_group(breaches, ["family"], [F.desc("pct_jump"), "name"], REVIEWED_STEP_CHANGES)
+    steepest = top_per_group(breaches, ["family"], [F.desc("pct_jump"), "name"], count) if count else breaches
     spent = series.groupBy("family", "name").agg(sum_if(F.col("day") >= investigation.start, "credits").alias("spent"))
     rules = [
         Rule(
@@ -207,7 +217,7 @@ def query_recommendations(
     spark: SparkSession, data_dir: str, investigation: Investigation = LAST_QUARTER
 ) -> DataFrame:
     """Flag the costliest query shapes that regressed, are new, spill or prune poorly."""
-    shapes = costliest_shapes(read_table(spark, data_dir, "query_history"), investigation, REVIEWED_SHAPES)
+    shapes = costliest(measure_shapes(read_table(spark, data_dir, "query_history"), investigation), REVIEWED_SHAPES)
     return query_findings(shapes, investigation).drop("priority")
 
 

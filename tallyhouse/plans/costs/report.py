@@ -12,9 +12,9 @@ from tallyhouse.functions.numbers import growth_percent, sum_if
 from tallyhouse.operators.reshape import stack
 from tallyhouse.plans.costs import fingerprints, recommendations, services, spend, warehouses
 from tallyhouse.plans.costs.investigation import LAST_QUARTER, Investigation
+from tallyhouse.sources.exports import export_files
 from tallyhouse.sources.raw import read_checked
 from tallyhouse.sources.scratch import materialize_all, output_or_scratch
-from tallyhouse.sources.stored import write_tables
 
 # Usage is billed with a delay, so the newest record is looked for among the last few days only.
 FRESHNESS_LOOKBACK = timedelta(days=3)
@@ -44,7 +44,7 @@ class Evidence:
             spend.daily_usage(metering, investigation),
             warehouses.health(metering, account_log, investigation),
             warehouses.event_churn(warehouses.completed_events(account_log, investigation), investigation),
-            fingerprints.costliest_shapes(query_history, investigation),
+            fingerprints.measure_shapes(query_history, investigation),
         )
         series = materialize_all(
             spend.credits_by_scope(usage, investigation),
@@ -57,11 +57,13 @@ class Evidence:
         """Every subject's credits in the range and the period before."""
         return spend.compare_periods(self.scoped, self.investigation)
 
-    def findings(self) -> DataFrame:
-        """The findings of all rules."""
+    def findings(self, shortlisted: bool = True) -> DataFrame:
+        """The findings of all rules: on the costliest shapes and steepest steps only, or on all of them."""
+        shapes = fingerprints.costliest(self.shapes, recommendations.REVIEWED_SHAPES) if shortlisted else self.shapes
+        steps = recommendations.REVIEWED_STEP_CHANGES if shortlisted else None
         of_warehouses = recommendations.warehouse_findings(self.health, self.churn, self.investigation)
-        of_queries = recommendations.query_findings(self.shapes, self.investigation)
-        of_steps = recommendations.step_change_findings(self.step_series, self.investigation)
+        of_queries = recommendations.query_findings(shapes, self.investigation)
+        of_steps = recommendations.step_change_findings(self.step_series, self.investigation, steps)
         return stack([of_warehouses, of_queries, of_steps.select(*of_queries.columns)])
 
 
@@ -92,10 +94,10 @@ def verdict(comparison: DataFrame, metering: DataFrame, investigation: Investiga
 def cost_forensics_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, investigation: Investigation = LAST_QUARTER
 ) -> DataFrame:
-    """Run every cost analysis for one date range, export each as CSV, and return the verdict on the bill."""
+    """Run every cost analysis for one date range, export each as a CSV file, and return the verdict on the bill."""
     evidence = Evidence.gather(spark, data_dir, investigation)
     granularities = [investigation.granularity]
-    write_tables(
+    export_files(
         output_or_scratch(spark, output_dir),
         "csv",
         recommendations=evidence.findings().orderBy("priority", "area", "target"),
@@ -106,7 +108,7 @@ def cost_forensics_report(
         load_trend=warehouses.load_trend(evidence.account_log, investigation, granularities),
         warehouse_health=evidence.health,
         warehouse_churn=evidence.churn,
-        query_fingerprints=evidence.shapes.withColumn("slowdown_pct", recommendations.slowdown_pct()),
+        query_fingerprints=recommendations.with_flags(fingerprints.costliest(evidence.shapes), investigation),
         database_compute=fingerprints.costliest_databases(evidence.query_history, investigation),
         transfers=services.transfers(evidence.account_log, investigation),
     )

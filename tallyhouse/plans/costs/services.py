@@ -8,7 +8,6 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.clock import AS_OF
 from tallyhouse.functions.billing import WAREHOUSE_SERVICE, is_warehouse_metering
 from tallyhouse.functions.columns import one_of, translate
 from tallyhouse.functions.dates import day_of, recent
@@ -34,7 +33,6 @@ KNOWN_SERVICES = (
     "REPLICATION",
     "DATA_QUALITY_MONITORING",
 )
-MAX_PIVOT_COLUMNS = 1000
 
 # Single objects cost far less than whole services, so a smaller baseline is worth watching.
 MIN_OBJECT_DAILY_CREDITS = Decimal("0.05")
@@ -50,8 +48,8 @@ def serverless_usage(usage: DataFrame, investigation: Investigation) -> DataFram
     )
 
 
-def costliest_objects(serverless: DataFrame, investigation: Investigation, count: int = 15) -> DataFrame:
-    """Each service's costliest objects in the range, with the ``change_date`` on which they began to climb."""
+def object_spend(serverless: DataFrame, investigation: Investigation) -> DataFrame:
+    """Every object's totals in the range, with the ``change_date`` on which it began to climb."""
     keys = ["service_type", "object_name"]
     totals = (
         serverless.where(F.col("day") >= investigation.start)
@@ -63,9 +61,15 @@ def costliest_objects(serverless: DataFrame, investigation: Investigation, count
             F.sum("files_processed").alias("files_processed"),
         )
     )
-    leaders = top_per_group(totals, ["service_type"], [F.desc("credits"), "object_name"], count, "spend_rank")
     climbs = first_breaches(serverless, *keys, "credits", investigation.start, MIN_OBJECT_DAILY_CREDITS)
-    return leaders.join(climbs, keys, "left").select(*keys, "spend_rank", *totals.columns[2:], "change_date")
+    return totals.join(climbs, keys, "left").select(*totals.columns, "change_date")
+
+
+def costliest_objects(serverless: DataFrame, investigation: Investigation, count: int = 15) -> DataFrame:
+    """The spend of each service's costliest objects, with their ``spend_rank``."""
+    objects = object_spend(serverless, investigation)
+    leaders = top_per_group(objects, ["service_type"], [F.desc("credits"), "object_name"], count, "spend_rank")
+    return leaders.select("service_type", "object_name", "spend_rank", *objects.columns[2:])
 
 
 def transfers(account_log: DataFrame, investigation: Investigation) -> DataFrame:
@@ -113,7 +117,7 @@ def transfer_by_route(spark: SparkSession, data_dir: str, investigation: Investi
     return transfers(read_table(spark, data_dir, "account_log"), investigation)
 
 
-def ingest_and_replication_daily(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def ingest_and_replication_daily(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Daily cost and volume of each continuous load and replicated database over 30 days, ranked per service."""
     daily = (
         read_table(spark, data_dir, "metering_history")
@@ -138,9 +142,7 @@ def credits_service_pivot(spark: SparkSession, data_dir: str, output_dir: str |
     metering = read_table(spark, data_dir, "metering_history")
     by_day = metering.groupBy(day_of("start_time").alias("usage_date"), "service_type")
     daily = materialize(by_day.agg(sum_credits("credits_used").alias("credits")))
-    found = [service for (service,) in daily.select("service_type").distinct().take(MAX_PIVOT_COLUMNS + 1)]
-    if len(found) > MAX_PIVOT_COLUMNS:
-        raise ValueError(f"over {MAX_PIVOT_COLUMNS} service types are too many to give each a column")
+    found = [service for (service,) in daily.select("service_type").distinct().collect()]
     write_tables(output_or_scratch(spark, output_dir), credits_by_service=_pivot(daily, _column_names(found)))
     fixed = _pivot(daily, {service: service.lower() for service in KNOWN_SERVICES}, "other_services")
     return fixed.withColumn("total_credits", sum(F.col(name) for name in fixed.columns[1:]))

@@ -5,7 +5,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.clock import AS_OF
 from tallyhouse.functions.billing import is_warehouse_metering
 from tallyhouse.functions.columns import present
 from tallyhouse.functions.dates import day_of, recent
@@ -34,7 +33,7 @@ def daily_storage(account_log: DataFrame) -> DataFrame:
 
 
 def cost_summary_30d(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime | None = None
 ) -> DataFrame:
     """One row of thirty-day warehouse credits and average storage. Also stores ``daily_storage``."""
     account_log = read_table(spark, data_dir, "account_log").where(recent("logged_at", as_of, 30))

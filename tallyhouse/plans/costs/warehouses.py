@@ -7,7 +7,6 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.clock import AS_OF
 from tallyhouse.functions.billing import hourly_rate, is_warehouse_metering
 from tallyhouse.functions.columns import holds, present
 from tallyhouse.functions.dates import GRANULARITIES, day_of, hour_of, recent
@@ -16,9 +15,9 @@ from tallyhouse.operators.picking import top_per_group
 from tallyhouse.operators.reshape import tag_matches
 from tallyhouse.plans.costs.investigation import LAST_QUARTER, Investigation
 from tallyhouse.plans.costs.spend import buckets
+from tallyhouse.sources.exports import export_files
 from tallyhouse.sources.raw import log_records, read_table
 from tallyhouse.sources.scratch import output_or_scratch
-from tallyhouse.sources.stored import write_tables
 
 # An hour with less running load than this counts as idle.
 IDLE_LOAD = Decimal("0.05")
@@ -127,7 +126,7 @@ def warehouse_event_churn(
     details = ("event_name", "event_reason", "event_state", "cluster_number")
     listed = events.select("warehouse_name", "logged_at", *details)
     newest = top_per_group(listed, ["warehouse_name"], [F.desc("logged_at"), *details], EXPORTED_EVENTS, "recency")
-    write_tables(output_or_scratch(spark, output_dir), "csv", warehouse_events=newest)
+    export_files(output_or_scratch(spark, output_dir), "csv", warehouse_events=newest)
     return event_churn(events, investigation)
 
 
@@ -138,7 +137,7 @@ def warehouse_load_trend(
     return load_trend(read_table(spark, data_dir, "account_log"), investigation, GRANULARITIES)
 
 
-def _recent_warehouse_metering(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
+def _recent_warehouse_metering(spark: SparkSession, data_dir: str, as_of: datetime | None) -> DataFrame:
     metering = read_table(spark, data_dir, "metering_history")
     return metering.where(is_warehouse_metering() & recent("start_time", as_of, 30))
 
@@ -147,7 +146,7 @@ def _credit_totals() -> list[Column]:
     return [sum_credits(billed).alias(name) for name, billed in _CREDIT_COLUMNS.items()]
 
 
-def cloud_services_alerts(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def cloud_services_alerts(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Flag the days on which cloud services exceed a tenth of compute, the share that is billed.
 
     Covers 30 days for the whole ACCOUNT and 7 days for each WAREHOUSE.
@@ -165,7 +164,7 @@ def cloud_services_alerts(spark: SparkSession, data_dir: str, as_of: datetime =
     )
 
 
-def warehouse_credit_summary(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def warehouse_credit_summary(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Thirty-day credits and activity of each warehouse."""
     metering = _recent_warehouse_metering(spark, data_dir, as_of)
     return metering.groupBy(F.col("entity_name").alias("warehouse_name")).agg(

@@ -4,6 +4,8 @@ A clean series has one row per date. So a window over a ticker, or an array of i
 calendar however often the feed repeats that ticker.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -31,9 +33,15 @@ def latest_closes(prices: DataFrame) -> DataFrame:
     return usable_quotes(prices).groupBy("ticker").agg(last.alias("last_close"))
 
 
-def read_closes(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_prices(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """The raw price table, up to the date of ``as_of`` if one is given."""
+    prices = read_table(spark, data_dir, "raw_prices")
+    return prices.where(F.col("price_date") <= as_of.date()) if as_of else prices
+
+
+def read_closes(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """The clean series of the raw price table."""
-    return daily_closes(read_table(spark, data_dir, "raw_prices"))
+    return daily_closes(read_prices(spark, data_dir, as_of))
 
 
 def ticker_history() -> WindowSpec:

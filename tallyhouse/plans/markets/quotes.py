@@ -9,18 +9,18 @@ from tallyhouse.clock import AS_OF
 from tallyhouse.functions.columns import first_label, present
 from tallyhouse.functions.numbers import PRICE, as_price, dollar_label, or_zero, percent
 from tallyhouse.operators.joins import key_join
-from tallyhouse.plans.markets.prices import latest_closes, read_closes, ticker_history
+from tallyhouse.plans.markets.prices import latest_closes, read_closes, read_prices, ticker_history
 from tallyhouse.sources.raw import read_table
 
 AT_THE_MONEY_PCT = 1
 
 
-def current_quotes(closes: DataFrame, listings: DataFrame, as_of: datetime = AS_OF) -> DataFrame:
+def current_quotes(closes: DataFrame, listings: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """Each ticker's last close with its change, 52-week range, spread and market capitalisation.
 
     The change is measured against at least one dollar, so that penny stocks don't show absurd percentages.
     """
-    within_year = F.when(F.col("price_date") >= (as_of - timedelta(days=365)).date(), F.col("close_price"))
+    within_year = F.when(F.col("price_date") >= (as_of or AS_OF).date() - timedelta(days=365), F.col("close_price"))
     quotes = (
         closes.withColumn("previous_close", F.lag("close_price").over(ticker_history()))
         .groupBy("ticker")
@@ -45,12 +45,13 @@ def current_quotes(closes: DataFrame, listings: DataFrame, as_of: datetime = AS_
     )
 
 
-def classify_options(listings: DataFrame, last_closes: DataFrame, as_of: datetime = AS_OF) -> DataFrame:
+def classify_options(listings: DataFrame, last_closes: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """Each distinct unexpired call and put with its intrinsic value, and whether it is ITM, ATM or OTM."""
     chains = key_join(listings.select("ticker", "option_chain"), last_closes, ["ticker"], "left")
+    is_live = F.col("expiry") >= (as_of or AS_OF).date()
     options = chains.select(
         "ticker", F.inline(F.array_distinct("option_chain")), as_price("last_close").alias("spot")
-    ).where(F.col("option_type").isin("CALL", "PUT") & present("strike") & (F.col("expiry") >= as_of.date()))
+    ).where(F.col("option_type").isin("CALL", "PUT") & present("strike") & is_live)
     above_strike = F.col("spot") - F.col("strike")
     payoff = F.when(F.col("option_type") == "CALL", above_strike).otherwise(-above_strike)
     moneyness = first_label(
@@ -60,12 +61,12 @@ def classify_options(listings: DataFrame, last_closes: DataFrame, as_of: datetim
     return options.withColumns({"intrinsic_value": intrinsic, "moneyness": moneyness})
 
 
-def quote_snapshot(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def quote_snapshot(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """The current quote and fundamentals of every ticker."""
-    return current_quotes(read_closes(spark, data_dir), read_table(spark, data_dir, "security_ref"), as_of)
+    return current_quotes(read_closes(spark, data_dir, as_of), read_table(spark, data_dir, "security_ref"), as_of)
 
 
-def option_moneyness(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def option_moneyness(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Classify every live option as in, at or out of the money."""
-    last_closes = latest_closes(read_table(spark, data_dir, "raw_prices"))
+    last_closes = latest_closes(read_prices(spark, data_dir, as_of))
     return classify_options(read_table(spark, data_dir, "security_ref"), last_closes, as_of)

@@ -11,12 +11,12 @@ from tallyhouse.plans.markets.prices import corporate_actions, read_closes
 from tallyhouse.sources.raw import read_table
 
 
-def adjust_for_splits(closes: DataFrame, listings: DataFrame, as_of: datetime = AS_OF) -> DataFrame:
+def adjust_for_splits(closes: DataFrame, listings: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """Express every close and volume in today's shares, so that close times volume stays the same.
 
     A split applies to the prices before its ex-date, once that date has come.
     """
-    effective = F.filter(corporate_actions("SPLIT"), lambda split: split.ex_date <= as_of.date())
+    effective = F.filter(corporate_actions("SPLIT"), lambda split: split.ex_date <= (as_of or AS_OF).date())
     splits = listings.select("ticker", effective.alias("splits")).where(F.size("splits") > 0)
 
     def apply(factor: Column, split: Column) -> Column:
@@ -37,6 +37,6 @@ def adjust_for_splits(closes: DataFrame, listings: DataFrame, as_of: datetime =
     )
 
 
-def split_adjusted_prices(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def split_adjusted_prices(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Price and volume history restated for later splits and reverse splits."""
-    return adjust_for_splits(read_closes(spark, data_dir), read_table(spark, data_dir, "security_ref"), as_of)
+    return adjust_for_splits(read_closes(spark, data_dir, as_of), read_table(spark, data_dir, "security_ref"), as_of)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.clock import AS_OF
 from tallyhouse.functions.columns import first_label, holds
-from tallyhouse.functions.dates import day_of, epoch_seconds, moment
+from tallyhouse.functions.dates import day_of, epoch_seconds, known_at, moment
 from tallyhouse.functions.text import matches_wholly
 from tallyhouse.functions.trading import notional_is_off
 from tallyhouse.operators.constraints import (
@@ -106,9 +106,14 @@ def source_freshness(
     late_after: timedelta = timedelta(hours=3),
     stale_after: timedelta = timedelta(days=1),
 ) -> DataFrame:
-    """How far each source lags behind: FRESH, LATE, STALE or EMPTY."""
+    """How far each source lags behind: FRESH, LATE, STALE or EMPTY.
+
+    Rows dated after ``as_of`` are left out, since a single one would hide a dead feed.
+    """
     newest = stack(
-        read_table(spark, data_dir, table).agg(F.lit(table).alias("table_name"), F.max(time).alias("latest_record"))
+        read_table(spark, data_dir, table)
+        .where(known_at(time, as_of))
+        .agg(F.lit(table).alias("table_name"), F.max(time).alias("latest_record"))
         for table, time in LOADED_THROUGH.items()
     )
     lag = epoch_seconds(moment(as_of)) - epoch_seconds("latest_record")

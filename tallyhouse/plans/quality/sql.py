@@ -48,14 +48,15 @@ SELECT *, date_diff('second', latest_record, TIMESTAMP '2026-07-01') AS lag_sec,
        CASE WHEN lag_sec IS NULL THEN 'EMPTY' WHEN lag_sec > 86400 THEN 'STALE' WHEN lag_sec > 10800 THEN 'LATE'
             ELSE 'FRESH' END AS status
 FROM (
-    SELECT 'raw_trades' AS table_name, max(_ingested_at) AS latest_record FROM raw_trades
-    UNION ALL SELECT 'raw_prices', max(_ingested_at) FROM raw_prices
-    UNION ALL SELECT 'raw_users', max(_ingested_at) FROM raw_users
-    UNION ALL SELECT 'raw_accounts', max(_ingested_at) FROM raw_accounts
-    UNION ALL SELECT 'raw_orders', max(_ingested_at) FROM raw_orders
-    UNION ALL SELECT 'metering_history', max(end_time) FROM metering_history
-    UNION ALL SELECT 'query_history', max(end_time) FROM query_history
-    UNION ALL SELECT 'account_log', max(logged_at) FROM account_log)"""
+    SELECT 'raw_trades' AS table_name, max(_ingested_at) FILTER (_ingested_at <= '2026-07-01') AS latest_record
+    FROM raw_trades
+    UNION ALL SELECT 'raw_prices', max(_ingested_at) FILTER (_ingested_at <= '2026-07-01') FROM raw_prices
+    UNION ALL SELECT 'raw_users', max(_ingested_at) FILTER (_ingested_at <= '2026-07-01') FROM raw_users
+    UNION ALL SELECT 'raw_accounts', max(_ingested_at) FILTER (_ingested_at <= '2026-07-01') FROM raw_accounts
+    UNION ALL SELECT 'raw_orders', max(_ingested_at) FILTER (_ingested_at <= '2026-07-01') FROM raw_orders
+    UNION ALL SELECT 'metering_history', max(end_time) FILTER (end_time <= '2026-07-01') FROM metering_history
+    UNION ALL SELECT 'query_history', max(end_time) FILTER (end_time <= '2026-07-01') FROM query_history
+    UNION ALL SELECT 'account_log', max(logged_at) FILTER (logged_at <= '2026-07-01') FROM account_log)"""
 
 PRICE_FEED_RECONCILIATION = """
 WITH quotes AS (

@@ -5,7 +5,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.clock import AS_OF
 from tallyhouse.functions.columns import present
 from tallyhouse.functions.dates import duration_seconds, epoch_seconds, recent
 from tallyhouse.functions.numbers import or_zero, ratio, sum_if
@@ -13,7 +12,7 @@ from tallyhouse.plans.refreshes.lineage import read_live_tables
 from tallyhouse.sources.raw import log_records, read_table
 
 
-def recent_runs(account_log: DataFrame, as_of: datetime = AS_OF) -> DataFrame:
+def recent_runs(account_log: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """The week's distinct refresh runs. One that succeeded has its ``duration`` and the second it ``finished``."""
     runs = log_records(account_log.where(recent("logged_at", as_of, 7)), "REFRESH", "refresh_run").distinct()
     finished = F.when(F.col("refresh_state") == "SUCCEEDED", epoch_seconds("end_time"))
@@ -56,13 +55,13 @@ def table_health(tables: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
-def refresh_health(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def refresh_health(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Seven-day health of each self-refreshing table: failures, durations, full refreshes and freshness."""
     runs = recent_runs(read_table(spark, data_dir, "account_log"), as_of)
     return table_health(read_live_tables(spark, data_dir), runs)
 
 
-def slowest_refreshes(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, count: int = 20) -> DataFrame:
+def slowest_refreshes(spark: SparkSession, data_dir: str, as_of: datetime | None = None, count: int = 20) -> DataFrame:
     """The week's longest successful refresh runs, and whether each outlasted its table's freshness goal."""
     details = ("qualified_name", "logged_at", "refresh_action", "refresh_trigger")
     runs = recent_runs(read_table(spark, data_dir, "account_log"), as_of).where(present("qualified_name", "duration"))

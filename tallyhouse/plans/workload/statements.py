@@ -6,7 +6,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.clock import AS_OF
 from tallyhouse.functions.columns import present
 from tallyhouse.functions.dates import recent
 from tallyhouse.functions.text import lower_ascii
@@ -61,7 +60,9 @@ def match_patterns(history: DataFrame, patterns: Mapping[str, str]) -> DataFrame
     )
 
 
-def repeated_query_texts(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, count: int = 20) -> DataFrame:
+def repeated_query_texts(
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None, count: int = 20
+) -> DataFrame:
     """Identical slow statements repeated in the last day, which a result cache should have served."""
     history = read_table(spark, data_dir, "query_history")
     return uncached_repeats(history.where(recent("start_time", as_of, 1)), count)

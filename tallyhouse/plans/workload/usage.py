@@ -5,7 +5,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.clock import AS_OF
 from tallyhouse.functions.billing import MS_PER_HOUR, estimated_credits, hourly_rate
 from tallyhouse.functions.columns import present
 from tallyhouse.functions.dates import day_of, recent
@@ -14,11 +13,13 @@ from tallyhouse.plans.workload.triage import is_successful_read, succeeded
 from tallyhouse.sources.raw import read_table
 
 
-def _recent_queries(spark: SparkSession, data_dir: str, as_of: datetime, days: int) -> DataFrame:
+def _recent_queries(spark: SparkSession, data_dir: str, as_of: datetime | None, days: int) -> DataFrame:
     return read_table(spark, data_dir, "query_history").where(recent("start_time", as_of, days))
 
 
-def user_credit_attribution(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, count: int = 30) -> DataFrame:
+def user_credit_attribution(
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None, count: int = 30
+) -> DataFrame:
     """The user and warehouse pairs whose successful queries used most estimated credits in 30 days."""
     return (
         _recent_queries(spark, data_dir, as_of, 30)
@@ -35,7 +36,7 @@ def user_credit_attribution(spark: SparkSession, data_dir: str, as_of: datetime
 
 
 def user_performance_summary(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, count: int = 20
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None, count: int = 20
 ) -> DataFrame:
     """The users whose successful reads were slowest on average in the last week."""
     return (
@@ -55,7 +56,7 @@ def user_performance_summary(
     )
 
 
-def warehouse_daily_latency(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def warehouse_daily_latency(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Compare latency and queuing across warehouses, day by day, over the last week.
 
     ``avg_pct_queued`` is the mean of the queued queries' own shares of waiting, so a short query counts as much

@@ -30,7 +30,7 @@ from tallyhouse.sources import files
 # Each layer adds files, and often a join, to every read. Beyond this many the newest ones are merged.
 MAX_LAYERS = 16
 
-_FORMAT_OPTIONS = {
+FORMAT_OPTIONS = {
     "parquet": {},
     "orc": {},
     "json": {},
@@ -43,6 +43,9 @@ _FORMAT_OPTIONS = {
     },
 }
 
+# Parquet keeps each page's least and greatest value, so in a sorted file a search reads one page of this many rows.
+_SORTED_FILE_OPTIONS = {"parquet.page.row.count.limit": "2000"}
+
 
 @dataclass(frozen=True)
 class Layer:
@@ -80,7 +83,7 @@ class StoredTable:
         batch: names the unit of work. If the newest version was written under the same name, the handle starts
             from the version before it, so redoing an interrupted batch never applies it twice.
         draft: hold writes back until ``publish`` is called, so that they can be checked first.
-        sort_by: columns that every written file is sorted by.
+        sort_by: columns that every written file is sorted by, so that a search by them reads little of it.
         file_format: parquet, orc, json or csv. An existing table keeps its own.
 
     Keyword arguments of the write methods are notes, such as a high-water mark. They are committed together
@@ -98,8 +101,8 @@ class StoredTable:
         sort_by: Sequence[str] = (),
         file_format: str = "parquet",
     ) -> None:
-        if file_format not in _FORMAT_OPTIONS:
-            raise ValueError(f"file_format must be one of {', '.join(_FORMAT_OPTIONS)}, not {file_format!r}")
+        if file_format not in FORMAT_OPTIONS:
+            raise ValueError(f"file_format must be one of {', '.join(FORMAT_OPTIONS)}, not {file_format!r}")
         self.spark, self.path = spark, path
         self._batch, self._draft, self._sort_by = batch, draft, list(sort_by)
         self._newest = self._newest_number()
@@ -194,6 +197,10 @@ class StoredTable:
         )
         return self._advance([*self.version.layers, Layer(folder, key_folder)], rows.schema, notes)
 
+    def note(self, **notes: Any) -> None:
+        """Add notes to a draft, to be committed when it is published."""
+        self.version = replace(self.version, notes=self.notes | notes)
+
     def publish(self, time: datetime | None = None) -> None:
         """Make this handle's writes visible, as the table's state at ``time`` (by default now, in UTC)."""
         time = time or datetime.now(UTC).replace(tzinfo=None)
@@ -238,13 +245,13 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, sort_by: Sequence[str] = ()) -> str:
         folder = f"data/{self._newest + 1:08d}-{uuid.uuid4().hex}"
-        ordered = rows.sortWithinPartitions(*sort_by) if sort_by else rows
-        ordered.write.save(f"{self.path}/{folder}", self._format, **_FORMAT_OPTIONS[self._format])
+        writer = rows.sortWithinPartitions(*sort_by).write.options(**_SORTED_FILE_OPTIONS) if sort_by else rows.write
+        writer.save(f"{self.path}/{folder}", self._format, **FORMAT_OPTIONS[self._format])
         return folder
 
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         paths = [f"{self.path}/{folder}" for folder in folders]
-        return self.spark.read.load(paths, self._format, schema, **_FORMAT_OPTIONS[self._format])
+        return self.spark.read.load(paths, self._format, schema, **FORMAT_OPTIONS[self._format])
 
     def _version_file(self, number: int) -> str:
         return f"{self.versions_folder}/{number:08d}.json"
@@ -266,11 +273,11 @@ class StoredTable:
         return newest
 
 
-def write_tables(output_dir: str, file_format: str = "parquet", **tables: DataFrame) -> dict[str, DataFrame]:
+def write_tables(output_dir: str, **tables: DataFrame) -> dict[str, DataFrame]:
     """Overwrite several tables in one folder side by side, and return each as read back, by name."""
     spark = next(iter(tables.values())).sparkSession
 
     def write(name: str) -> DataFrame:
-        return StoredTable(spark, f"{output_dir}/{name}", file_format=file_format).overwrite(tables[name])
+        return StoredTable(spark, f"{output_dir}/{name}").overwrite(tables[name])
 
     return dict(zip(tables, run_together(spark, *[partial(write, name) for name in tables]), strict=True))

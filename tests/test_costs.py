@@ -2,7 +2,6 @@ import csv
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
-from urllib.parse import urlparse
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -12,15 +11,16 @@ from tallyhouse.plans import costs, workload
 from tallyhouse.plans.costs.intents import FALLBACK_INTENT, INTENT_KEYWORDS
 from tallyhouse.plans.costs.investigation import Investigation
 from tallyhouse.sources.raw import SourceError
+from tallyhouse.sources.stored import FORMAT_OPTIONS
 from tests.support import connect, land, records, stored, tuples
 
 METERING = "service_type entity_name start_time credits_used"
 
 
-def exported(spark, output, name):
+def exported(output, name):
     """An export as any CSV reader would see it."""
-    files = sorted(Path(urlparse(uri).path) for uri in stored(spark, output, name).inputFiles())
-    return [row for file in files for row in csv.DictReader(file.read_text("utf-8").splitlines(keepends=True))]
+    with Path(output, f"{name}.csv").open(encoding="utf-8", newline="") as file:
+        return list(csv.DictReader(file))
 
 
 def daily_credits(name, *credits):
@@ -55,23 +55,26 @@ def test_changepoints_at_the_thresholds(spark, inbox):
 
 def test_the_report_exports_what_the_investigation_covers_and_a_rerun_replaces_it(spark, sample_dir, output):
     costs.cost_forensics_report(spark, sample_dir, output)
-    findings = [(row["priority"], row["area"]) for row in exported(spark, output, "recommendations")]
+    findings = [(row["priority"], row["area"]) for row in exported(output, "recommendations")]
     rule_jobs = (costs.warehouse_recommendations, costs.query_recommendations, costs.step_change_recommendations)
     assert findings == sorted(findings)
     assert len(findings) == sum(job(spark, sample_dir).count() for job in rule_jobs)
     for name in ("period_rankings", "changepoints", "query_fingerprints", "database_compute", "transfers"):
-        assert len(exported(spark, output, name)) == stored(spark, output, name).count() > 0
+        plain_read = spark.read.csv(f"{output}/{name}.csv", **FORMAT_OPTIONS["csv"])
+        assert len(exported(output, name)) == plain_read.count() > 0
+    assert any(row["flags"] for row in exported(output, "query_fingerprints"))
 
-    warehouse = exported(spark, output, "warehouse_health")[0]["warehouse_name"]
+    warehouse = exported(output, "warehouse_health")[0]["warehouse_name"]
     narrow = Investigation(date(2026, 6, 1), date(2026, 6, 30), "week", Decimal(0), [warehouse], ["PIPE"])
     verdict = costs.cost_forensics_report(spark, sample_dir, output, narrow).first()
-    trend = exported(spark, output, "credit_trend")
+    trend = exported(output, "credit_trend")
     assert {(row["granularity"], row["subject"]) for row in trend} == {
         ("WEEK", s) for s in ("TOTAL ACCOUNT", "PIPE", warehouse)
     }
     assert verdict.credits_current == sum(Decimal(row["credits"]) for row in trend if row["subject"] == "PIPE")
-    assert {row["service_type"] for row in exported(spark, output, "serverless_spend")} == {"PIPE"}
-    assert len(exported(spark, output, "warehouse_health")) == 1
+    assert {row["service_type"] for row in exported(output, "serverless_spend")} == {"PIPE"}
+    assert len(exported(output, "warehouse_health")) == 1
+    assert len(list(Path(output).rglob("*.csv"))) == 11
 
 
 def test_a_source_without_its_columns_is_refused(spark, tmp_path):
@@ -109,7 +112,7 @@ def test_only_the_newest_completed_events_are_exported(spark, inbox, output):
     land(inbox, "account_log", records("record_type entity_name logged_at wh_event", *events))
     assert tuples(costs.warehouse_event_churn(spark, inbox, output), "resumes") == [(510,)]
     assert sorted(
-        int(row["cluster_number"]) for row in exported(spark, output, "warehouse_events")
+        int(row["cluster_number"]) for row in exported(output, "warehouse_events")
     ) == list(range(10, 510))
 
 
@@ -141,3 +144,22 @@ def test_patterns_cover_the_whole_text_and_one_query_can_be_diagnosed(spark, inb
     assert tuples(
         workload.query_diagnoses(spark, inbox, "3"), "execution_s", "pct_scanned", "symptoms"
     ) == [(20, 87.5, "slow")]
+
+
+def test_a_thousand_and_one_services_each_get_a_column(spark, inbox, output):
+    land(inbox, "metering_history", records(METERING, *[(f"S{n}", None, "2026-01-01", 1) for n in range(1001)]))
+    assert tuples(costs.credits_service_pivot(spark, inbox, output), "other_services") == [(1001,)]
+    assert stored(spark, output, "credits_by_service").first()[1:] == (1,) * 1001
+
+
+def test_the_digest_stores_every_finding_and_shows_the_costliest(spark, inbox, output):
+    idle = [("WAREHOUSE_METERING", f"W{n}", "2026-05-01", 30 + n) for n in range(7)]
+    land(inbox, "metering_history", records(METERING, *idle))
+    loads = [("LOAD", f"W{n}", "2026-05-01", {"avg_running": 0}) for n in range(7)]
+    land(land(inbox, "query_history", []), "account_log", records("record_type entity_name logged_at wh_load", *loads))
+    [(advice,)] = tuples(
+        costs.findings_digest(spark, inbox, output, lines_per_topic=2).where("topic = 'fix'"), "markdown"
+    )
+    assert advice.split("`")[1::2] == ["W6", "W5"]
+    assert advice.endswith("*Showing 2 of 7.*")
+    assert stored(spark, output, "all_findings").where("topic = 'fix'").count() == 7
