@@ -31,7 +31,7 @@ def _stored_rows(table: StoredTable, rows: DataFrame, *values: Column) -> DataFr
     return narrowed_to(stored, rows.select(*table.key)) if table.exists else stored
 
 
-def insert_new(table: StoredTable, rows: DataFrame, surrogate: str | None = None) -> DataFrame:
+def insert_new(table: StoredTable, rows: DataFrame, surrogate: str | None = None, **notes: Any) -> DataFrame:
     """Insert the rows, one per key, whose key is new, and return them. Stored rows never change.
 
     With ``surrogate``, new rows get keys in that column that are greater than any in use.
@@ -40,7 +40,7 @@ def insert_new(table: StoredTable, rows: DataFrame, surrogate: str | None = None
     if surrogate:
         used = table.read().agg(F.max(surrogate)).first()[0] if table.exists else None
         new = with_surrogate_keys(new, table.key, surrogate, after=used or 0).select(surrogate, *rows.columns)
-    return table.append(new)
+    return table.append(new, **notes)
 
 
 def upsert_newer(

@@ -1,14 +1,20 @@
 """Removing closed users, and everything that belongs to them, from copies of the raw tables."""
 
+import warnings
+from collections.abc import Iterable
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.picking import latest_versions
 from tallyhouse.operators.reshape import stack, with_placeholders
+from tallyhouse.sources import files
 from tallyhouse.sources.raw import RawTables
 from tallyhouse.sources.scratch import materialize, output_or_scratch
-from tallyhouse.sources.stored import write_tables
+from tallyhouse.sources.stored import StoredTable, write_tables
+from tallyhouse.sources.versions import expired_folders
 
 
 def closed_users(users: DataFrame) -> DataFrame:
@@ -23,12 +29,25 @@ def accounts_of(user_ids: DataFrame, accounts: DataFrame) -> DataFrame:
     return lookup_join(current, user_ids, ["user_id"], "semi", profile=accounts).select("account_id")
 
 
+def _report_superseded(spark: SparkSession, output_dir: str, names: Iterable[str]) -> None:
+    tables = [StoredTable(spark, f"{output_dir}/{name}") for name in names]
+    folders = [folder for table in tables for folder in expired_folders(table, retention=timedelta(0))]
+    folders = [folder for folder in folders if files.exists(spark, folder)]
+    listing = spark.range(0, 1, 1, 1).select(F.explode(F.lit(folders).cast("array<string>")).alias("folder"))
+    write_tables(output_dir, folders_to_purge=listing)
+    if folders:
+        warnings.warn(f"the erasure is incomplete until {output_dir}/folders_to_purge is acted on", stacklevel=3)
+
+
 def user_delete_cascade(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Copy users, accounts, trades and orders without the closed users' rows, and count what was left out.
 
     Every copy depends on the untouched sources alone, so a run that stopped half-way is simply repeated.
+
+    The copies of an earlier run into the same folder may still hold users who have closed since. The library deletes
+    no data, so the job warns of those files and lists them in ``folders_to_purge``. Nothing reads them any more.
     """
-    raw = RawTables(spark, data_dir)
+    raw, folder = RawTables(spark, data_dir), output_or_scratch(spark, output_dir)
     users = materialize(closed_users(raw["raw_users"]))
     accounts = materialize(accounts_of(users, raw["raw_accounts"]))
     erased_ids = {
@@ -38,9 +57,9 @@ def user_delete_cascade(spark: SparkSession, data_dir: str, output_dir: str | No
         "raw_trades": accounts,
     }
     copies = write_tables(
-        output_or_scratch(spark, output_dir),
-        **{name: lookup_join(raw[name], ids, ids.columns, "anti") for name, ids in erased_ids.items()},
+        folder, **{name: lookup_join(raw[name], ids, ids.columns, "anti") for name, ids in erased_ids.items()}
     )
+    _report_superseded(spark, folder, copies)
     counted = stack(
         rows.select(F.lit(name).alias("table_name"), F.lit(counter).alias("counter"))
         for name, ids in erased_ids.items()

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 from itertools import pairwise
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from tallyhouse.operators.constraints import PrimaryKey, enforce
 from tallyhouse.operators.history import ChangingDimension
 from tallyhouse.operators.picking import latest_versions
 from tallyhouse.session import run_together
+from tallyhouse.sources.loads import last_load, next_load
 from tallyhouse.sources.raw import ingested, read_table
 from tallyhouse.sources.scratch import output_or_scratch
 from tallyhouse.sources.stored import StoredTable
@@ -26,16 +28,16 @@ USER_HISTORY = ChangingDimension(
 )
 
 
-def upsert_users(load: DataFrame, output_dir: str) -> StoredTable:
+def upsert_users(load: DataFrame, output_dir: str, **notes: Any) -> StoredTable:
     """Merge one load into the ``users`` table, in which its last row of each user replaces the stored one.
 
-    Rows that lack a required column go to ``rejected_users``. If the merged table would have a repeated
+    Rows that lack a required column go to ``rejected_users``, once. If the merged table would have a repeated
     ``user_id``, the run fails and nothing is published. ``_load`` and ``_action`` tell what last wrote a row.
     """
     spark = load.sparkSession
     table = StoredTable(spark, f"{output_dir}/users", ["user_id"], draft=True)
     load_no = table.version.number + 1
-    rejected = StoredTable(spark, f"{output_dir}/rejected_users", batch=load_no)
+    rejected = StoredTable(spark, f"{output_dir}/rejected_users", ["_seq"], batch=load_no)
     missing = all_labels({name: F.col(name).isNull() for name in REQUIRED_COLUMNS})
 
     accepted = latest_versions(load.where(present(*REQUIRED_COLUMNS)).select(*USER_COLUMNS, "_seq"), "user_id")
@@ -45,28 +47,22 @@ def upsert_users(load: DataFrame, output_dir: str) -> StoredTable:
         F.lit(load_no).alias("_load"),
         first_label({"updated": F.col("is_known")}, "inserted").alias("_action"),
     )
-    run_together(
-        spark,
-        lambda: table.upsert(merged),
-        lambda: rejected.append(load.where(~present(*REQUIRED_COLUMNS)).withColumn("null_columns", missing)),
-    )
+    incomplete = load.where(~present(*REQUIRED_COLUMNS)).withColumn("null_columns", missing)
+    run_together(spark, lambda: table.upsert(merged, **notes), lambda: rejected.replace(incomplete, incomplete))
     enforce({"users": table.read()}, [PrimaryKey("users_pk", "users", ["user_id"])])
     table.publish()
     return table
 
 
-def _loads(spark: SparkSession, data_dir: str, boundaries: Sequence[datetime]) -> list[DataFrame]:
-    users = read_table(spark, data_dir, "raw_users")
-    return [ingested(users, since=start, before=end) for start, end in pairwise([None, *boundaries, None])]
-
-
 def users_dedup_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, boundaries: Sequence[datetime] = LOAD_BOUNDARIES
 ) -> DataFrame:
     """Keep a clean table with exactly one row per user, and tell what the last load did to each."""
-    folder = output_or_scratch(spark, output_dir)
-    for load in _loads(spark, data_dir, boundaries):
-        table = upsert_users(load, folder)
+    folder, users = output_or_scratch(spark, output_dir), read_table(spark, data_dir, "raw_users")
+    table = StoredTable(spark, f"{folder}/users")
+    for cutoff in (*boundaries, None):
+        if load := next_load(table, cutoff, users):
+            table = upsert_users(ingested(users, since=last_load(table).resume_at, before=cutoff), folder, load=load)
     last_action = F.when(F.col("_load") == table.version.number, F.col("_action")).otherwise("untouched")
     return table.read().select(*USER_COLUMNS, last_action.alias("last_action"))
 
@@ -75,9 +71,9 @@ def user_history_scd2(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, boundaries: Sequence[datetime] = LOAD_BOUNDARIES
 ) -> DataFrame:
     """Maintain the user dimension with a new version for every change of segment, country or region."""
-    path = f"{output_or_scratch(spark, output_dir)}/user_history"
-    for load in _loads(spark, data_dir, boundaries):
-        history = USER_HISTORY.load(path, load)
+    path, users = f"{output_or_scratch(spark, output_dir)}/user_history", read_table(spark, data_dir, "raw_users")
+    for start, end in pairwise([None, *boundaries, None]):
+        history = USER_HISTORY.load(path, ingested(users, since=start, before=end))
     return history.select(
         *("user_id", "version_no", *USER_HISTORY.tracked, "previous_segment", "user_name"),
         *("valid_from", "valid_to", "is_current"),

@@ -13,6 +13,7 @@ from tallyhouse.operators.merge import upsert_newer
 from tallyhouse.operators.ordered import exact_quantile
 from tallyhouse.operators.reshape import stack
 from tallyhouse.plans.shop.orders import clean_orders, order_totals
+from tallyhouse.sources.loads import next_load
 from tallyhouse.sources.raw import ingested, read_table, visible_at
 from tallyhouse.sources.refresh_log import RefreshLog
 from tallyhouse.sources.scratch import output_or_scratch
@@ -41,26 +42,27 @@ def refresh_order_versions(orders: DataFrame, path: str, now: datetime) -> Store
     return table
 
 
-def load_order_state(orders: DataFrame, output_dir: str, full_refresh: bool = False) -> DataFrame:
-    """Upsert the rows past the high-water mark into ``current_orders``, and return that table.
+def load_order_state(
+    orders: DataFrame, output_dir: str, cutoff: datetime | None = None, full_refresh: bool = False
+) -> DataFrame:
+    """Upsert the rows from the high-water mark to ``cutoff`` into ``current_orders``, and return that table.
 
     The mark is an arrival time, so an old order that arrives late is still taken. It is committed together with
     the rows, so a restart resumes exactly there. Rows without an id go to ``rejected_orders``. ``first_run``
-    and ``last_run`` tell which runs brought an order and its current row.
+    and ``last_run`` tell which runs brought an order and its current row; a finished run isn't repeated.
     """
     spark = orders.sparkSession
     table = StoredTable(spark, f"{output_dir}/current_orders", ["order_id"])
-    run = table.version.number + 1
-    rejected = StoredTable(spark, f"{output_dir}/rejected_orders", batch=run)
+    rejected = StoredTable(spark, f"{output_dir}/rejected_orders", batch=table.version.number + 1)
     if full_refresh:
         table.start_over()
         rejected.start_over()
-    fresh, mark = _past_mark(table, orders)
-    rejected.append(fresh.where(F.col("order_id").isNull()))
-    rows = fresh.where(present("order_id")).select(
-        *ORDER_STATE, F.lit(run).alias("first_run"), F.lit(run).alias("last_run"), "_seq"
-    )
-    upsert_newer(table, rows, F.col("_seq"), keep=["first_run"], high_water_mark=mark)
+    if load := next_load(table, cutoff, orders):
+        fresh, mark = _past_mark(table, ingested(orders, before=cutoff))
+        rejected.append(fresh.where(F.col("order_id").isNull()))
+        runs = [F.lit(load.number).alias(name) for name in ("first_run", "last_run")]
+        rows = fresh.where(present("order_id")).select(*ORDER_STATE, *runs, "_seq")
+        upsert_newer(table, rows, F.col("_seq"), keep=["first_run"], high_water_mark=mark, load=load)
     return table.read().drop("_seq")
 
 
@@ -126,5 +128,5 @@ def orders_incremental_upsert(
     """Keep the current state of every order, loading only what arrived since the last run."""
     folder, orders = output_or_scratch(spark, output_dir), read_table(spark, data_dir, "raw_orders")
     for cutoff in cutoffs[-1:] if full_refresh else cutoffs:
-        current = load_order_state(ingested(orders, before=cutoff), folder, full_refresh)
+        current = load_order_state(orders, folder, cutoff, full_refresh)
     return current

@@ -16,6 +16,7 @@ from tallyhouse.operators.joins import key_join, lookup_join
 from tallyhouse.operators.merge import insert_new
 from tallyhouse.operators.picking import first_versions
 from tallyhouse.session import run_together
+from tallyhouse.sources.loads import Load, next_load
 from tallyhouse.sources.raw import ingested, read_table
 from tallyhouse.sources.scratch import cached, output_or_scratch
 from tallyhouse.sources.stored import StoredTable
@@ -69,10 +70,10 @@ def with_listing(tickers: DataFrame, listings: DataFrame) -> DataFrame:
     )
 
 
-def merge_securities(table: StoredTable, prices: DataFrame, listings: DataFrame, load_no: int) -> None:
+def merge_securities(table: StoredTable, prices: DataFrame, listings: DataFrame, load: Load) -> None:
     """Insert the new tickers, stamped with the number of the load that brought them."""
-    securities = with_listing(priced_tickers(prices), listings).withColumn("load_no", F.lit(load_no))
-    insert_new(table, securities, surrogate="security_key")
+    securities = with_listing(priced_tickers(prices), listings).withColumn("load_no", F.lit(load.number))
+    insert_new(table, securities, surrogate="security_key", load=load)
 
 
 def first_users(users: DataFrame) -> DataFrame:
@@ -129,7 +130,8 @@ def dim_security_merge(
     table = StoredTable(spark, f"{output_or_scratch(spark, output_dir)}/dim_security", ["ticker"])
     prices, listings = read_table(spark, data_dir, "raw_prices"), read_table(spark, data_dir, "security_ref")
     for cutoff in cutoffs:
-        merge_securities(table, ingested(prices, before=cutoff), listings, load_no=table.version.number + 1)
+        if load := next_load(table, cutoff, prices):
+            merge_securities(table, ingested(prices, before=cutoff), listings, load)
     return table.read().select("ticker", "security_key", "company_name", "sector", "load_no")
 
 
@@ -140,11 +142,14 @@ def dim_account_merge(
     folder = output_or_scratch(spark, output_dir)
     dim_user = StoredTable(spark, f"{folder}/dim_user", ["user_id"])
     dim_account = StoredTable(spark, f"{folder}/dim_account", ["account_id"])
-    unresolved = StoredTable(spark, f"{folder}/unresolved_accounts")
+    unresolved = StoredTable(spark, f"{folder}/unresolved_accounts", draft=True)
     users, accounts = read_table(spark, data_dir, "raw_users"), read_table(spark, data_dir, "raw_accounts")
     for cutoff in cutoffs:
-        merge_users(dim_user, ingested(users, before=cutoff))
-        merge_accounts(dim_account, unresolved, ingested(accounts, before=cutoff), dim_user.read())
+        if load := next_load(unresolved, cutoff, users, accounts):
+            merge_users(dim_user, ingested(users, before=cutoff))
+            merge_accounts(dim_account, unresolved, ingested(accounts, before=cutoff), dim_user.read())
+            unresolved.note(load=load)
+            unresolved.publish()
     return lookup_join(dim_account.read(), dim_user.read(), ["user_key"]).select(
         "account_id", "account_key", "account_type", "opening_balance", "user_id", "user_key", *USER_ATTRIBUTES
     )

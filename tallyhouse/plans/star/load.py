@@ -1,7 +1,5 @@
 """The whole star-schema load: raw tables to dimensions, facts and the position mart, linked by surrogate keys."""
 
-from collections import Counter
-from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +12,7 @@ from tallyhouse.operators.joins import key_join, lookup_join
 from tallyhouse.operators.reshape import stack, with_placeholders
 from tallyhouse.plans.star import dimensions, facts, marts
 from tallyhouse.session import run_together
+from tallyhouse.sources.loads import Load, next_load
 from tallyhouse.sources.raw import ingested, read_checked
 from tallyhouse.sources.scratch import output_or_scratch
 from tallyhouse.sources.stored import StoredTable
@@ -52,22 +51,18 @@ CONSTRAINTS = (
     ForeignKey("position_user", "mart_portfolio_pnl", ["user_key"], "dim_user", ["user_key"]),
 )
 
+_MART = "mart_portfolio_pnl"
 _LANDING_TABLES = ("raw_trades", "raw_prices", "raw_users", "raw_accounts")
 
 
-@dataclass(frozen=True)
-class Load:
-    """The model's tables as one load published them, and the rows of each that its audit found to break a key."""
-
-    tables: dict[str, DataFrame]
-    key_violations: Counter[str]
-
-
-def load_star_schema(spark: SparkSession, data_dir: str, output_dir: str, cutoff: datetime | None = None) -> Load:
-    """Load the rows that arrived before ``cutoff``.
+def load_star_schema(
+    spark: SparkSession, data_dir: str, output_dir: str, cutoff: datetime | None = None
+) -> dict[str, StoredTable]:
+    """Load the rows that arrived before ``cutoff``, unless the model is that far already, and return its tables.
 
     Everything is written as a draft and published only once all declared keys hold. Dimensions are published
-    first and never lose a row, so a stop at any point leaves a consistent model, and a restart completes it.
+    first and never lose a row, so a stop at any point leaves a consistent model, and a restart completes it. The mart
+    is published last, and its notes are the record of the finished loads.
     """
     *landed, listings = read_checked(spark, data_dir, *_LANDING_TABLES, "security_ref")
     raw = {name: ingested(rows, before=cutoff) for name, rows in zip(_LANDING_TABLES, landed, strict=True)}
@@ -75,24 +70,38 @@ def load_star_schema(spark: SparkSession, data_dir: str, output_dir: str, cutoff
         name: StoredTable(spark, f"{output_dir}/{name}", MODEL.get(name, ()), draft=True)
         for name in (*SIDE_OUTPUTS, *MODEL)
     }
-    _merge_dimensions(tables, raw, listings)
-    _rebuild_facts(tables, raw)
-    _rebuild_mart(tables)
-    contents = {name: tables[name].read() for name in MODEL}
+    if load := next_load(tables[_MART], cutoff, *landed):
+        _merge_dimensions(tables, raw, listings, load)
+        _rebuild_facts(tables, raw)
+        _rebuild_mart(tables)
+        contents = {name: tables[name].read() for name in MODEL}
+        tables[_MART].note(load=load, key_violations=_audit(contents))
+        if load.number == 1:
+            tables[_MART].note(first_rows=dict(_control_values(contents).groupBy("table_name").count().collect()))
+        for table in tables.values():
+            table.publish()
+    return tables
+
+
+def _audit(contents: dict[str, DataFrame]) -> dict[str, int]:
+    """The number of each table's rows that break a key. Any such row fails the load."""
     violations = violating_rows(check_constraints(contents, CONSTRAINTS))
     raise_if_any(violations)
-    for table in tables.values():
-        table.publish()
-    per_table = Counter()
-    for constraint in CONSTRAINTS:
-        per_table[constraint.table] += violations.get(constraint.name, 0)
-    return Load(contents, per_table)
+    return {name: sum(violations.get(key.name, 0) for key in CONSTRAINTS if key.table == name) for name in MODEL}
 
 
-def _merge_dimensions(tables: dict[str, StoredTable], raw: dict[str, DataFrame], listings: DataFrame) -> None:
-    # The mart is published last, so its version counts the loads that finished.
-    load_no = tables["mart_portfolio_pnl"].version.number + 1
+def _control_values(contents: dict[str, DataFrame]) -> DataFrame:
+    """For every row of the model, its table's name and its part in that table's control total."""
+    controls = {name: F.col(CONTROL_COLUMNS[name]) if name in CONTROL_COLUMNS else F.lit(None) for name in contents}
+    return stack(
+        rows.select(F.lit(name), F.lit(1), controls[name].cast(VALUATION)).toDF("table_name", "row", "control")
+        for name, rows in contents.items()
+    )
+
 
+def _merge_dimensions(
+    tables: dict[str, StoredTable], raw: dict[str, DataFrame], listings: DataFrame, load: Load
+) -> None:
     def merge_users_then_accounts() -> None:
         dimensions.merge_users(tables["dim_user"], raw["raw_users"])
         dimensions.merge_accounts(
@@ -103,7 +112,7 @@ def _merge_dimensions(tables: dict[str, StoredTable], raw: dict[str, DataFrame],
         listings.sparkSession,
         merge_users_then_accounts,
         lambda: dimensions.merge_dates(tables["dim_date"], raw["raw_prices"], raw["raw_trades"]),
-        lambda: dimensions.merge_securities(tables["dim_security"], raw["raw_prices"], listings, load_no),
+        lambda: dimensions.merge_securities(tables["dim_security"], raw["raw_prices"], listings, load),
         lambda: tables["dropped_rows"].overwrite(_unusable_rows(raw)),
     )
 
@@ -149,7 +158,7 @@ def _rebuild_mart(tables: dict[str, StoredTable]) -> None:
     positions = marts.open_positions(trades, ["account_key", "security_key", "user_key"])
     last_prices = prices.groupBy("security_key").agg(F.max_by("close_price", "date_key").alias("last_price"))
     priced = lookup_join(positions, last_prices, ["security_key"], "left", profile=trades)
-    tables["mart_portfolio_pnl"].overwrite(marts.with_valuation(priced))
+    tables[_MART].overwrite(marts.with_valuation(priced))
 
 
 def star_schema_load(
@@ -158,27 +167,21 @@ def star_schema_load(
     output_dir: str | None = None,
     cutoffs: dimensions.Cutoffs = dimensions.LOAD_CUTOFFS,
 ) -> DataFrame:
-    """Load the brokerage warehouse once per cutoff, and report row counts and control totals per table."""
-    folder = output_or_scratch(spark, output_dir)
-    loads = [load_star_schema(spark, data_dir, folder, cutoff) for cutoff in cutoffs]
-    first, final = loads[0], loads[-1]
-
-    def tally(name: str, load: str, rows: DataFrame) -> DataFrame:
-        control = F.col(CONTROL_COLUMNS[name]) if load == "final" and name in CONTROL_COLUMNS else F.lit(None)
-        return rows.select(
-            F.lit(name).alias("table_name"), F.lit(load).alias("load"), control.cast(VALUATION).alias("control")
-        )
+    """Load the brokerage warehouse once per cutoff, and report row counts and control totals per table.
 
-    tallies = stack(
-        tally(name, label, load.tables[name]) for name in MODEL for label, load in (("first", first), ("final", final))
-    )
+    A cutoff that the warehouse has passed is skipped, so running again changes nothing unless rows have arrived.
+    """
+    folder = output_or_scratch(spark, output_dir)
+    for cutoff in cutoffs:
+        tables = load_star_schema(spark, data_dir, folder, cutoff)
+    notes = tables[_MART].notes
     return (
-        with_placeholders(tallies, table_name=MODEL)
+        with_placeholders(_control_values({name: tables[name].read() for name in MODEL}), table_name=MODEL)
         .groupBy("table_name")
         .agg(
-            F.count_if(F.col("load") == "first").alias("first_rows"),
-            F.count_if(F.col("load") == "final").alias("final_rows"),
+            translate("table_name", notes["first_rows"], 0).cast("bigint").alias("first_rows"),
+            F.count("row").alias("final_rows"),
             F.sum("control").alias("control_total"),
-            translate("table_name", final.key_violations).cast("bigint").alias("key_violations"),
+            translate("table_name", notes["key_violations"]).cast("bigint").alias("key_violations"),
         )
     )

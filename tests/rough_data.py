@@ -19,12 +19,18 @@ NEVER_NULL = {
     "table_catalog": {"qualified_name"},
     "question_bank": {"question_id", "topic", "age_group", "difficulty", "question_type", "question_text"},
     "raw_payloads": {"payload_id", "payload_kind"},
+    "bond_ref": {"bond_id"},
+    "share_access_log": {"access_id", "accessed_at"},
     "documents": {"doc_id"},
+    "labels": {"doc_id"},
+    "pages": {"page_id"},
     "embeddings": {"vec_id"},
     "benchmark": {"item_id"},
 }
 HOT_COLUMNS = {
     "raw_trades": ("account_id", "ticker"),
+    "raw_bond_trades": ("account_id", "bond_id"),
+    "share_access_log": ("consumer",),
     "raw_prices": ("ticker",),
     "raw_users": ("user_id",),
     "raw_accounts": ("user_id",),
@@ -61,9 +67,9 @@ def write_rough_copy(source: Path, target: Path, seed: int = 7) -> None:
             columns[column] = values if protected else _with_nulls(values.combine_chunks(), random)
         copies = np.repeat(random.choice(everyone, 3), table.num_rows // 10) if name in MAY_REPEAT else everyone[:0]
         shuffled = random.permutation(np.concatenate([everyone, copies]))
-        if "_seq" in columns:
+        for position in {"_seq", "access_id"} & set(columns):
             # Rows with the same feed position must stay copies, so they share the damage done to the first.
-            _, first, group = np.unique(table["_seq"].to_numpy(), return_index=True, return_inverse=True)
+            _, first, group = np.unique(table[position].to_numpy(), return_index=True, return_inverse=True)
             shuffled = first[group][shuffled]
         pq.write_table(pa.table(columns).take(shuffled), target / f"{name}.parquet")
 

@@ -75,10 +75,10 @@ def test_the_calendar_takes_only_new_dates(spark, brokerage, output):
 
 
 def test_a_later_load_keeps_earlier_rows_and_a_restart_gives_the_same_tables(spark, brokerage, output):
-    first = load_star_schema(spark, brokerage, f"{output}/smooth", CUTOFF).tables
-    final = load_star_schema(spark, brokerage, f"{output}/smooth").tables
+    first = load_star_schema(spark, brokerage, f"{output}/smooth", CUTOFF)
+    final = load_star_schema(spark, brokerage, f"{output}/smooth")
     for name in ("dim_security", "dim_user", "dim_account"):
-        assert set(tuples(first[name])) < set(tuples(final[name]))
+        assert set(tuples(first[name].read())) < set(tuples(final[name].read()))
     assert tuples(stored(spark, f"{output}/smooth", "unresolved_accounts"), "account_id", "drop_reason") == [
         (30, "unknown_owner"),
         (40, "missing_owner"),
@@ -89,9 +89,9 @@ def test_a_later_load_keeps_earlier_rows_and_a_restart_gives_the_same_tables(spa
     load_star_schema(spark, brokerage, f"{output}/stopped", CUTOFF)
     with crash_on_publishing("dim_account"):
         load_star_schema(spark, brokerage, f"{output}/stopped")
-    restarted = load_star_schema(spark, brokerage, f"{output}/stopped").tables
+    restarted = load_star_schema(spark, brokerage, f"{output}/stopped")
     for name in MODEL:
-        assert tuples(restarted[name]) == tuples(final[name])
+        assert tuples(restarted[name].read()) == tuples(final[name].read())
 
 
 def test_nothing_is_published_if_a_key_breaks(spark, brokerage, output):
