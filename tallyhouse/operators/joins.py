@@ -2,14 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
-from tallyhouse.functions.columns import present
+from tallyhouse.functions.columns import all_of, present
 from tallyhouse.operators.sizing import fits_broadcast, is_plain_scan
 from tallyhouse.operators.skew import HotKeys, row_salt
 from tallyhouse.sources.scratch import materialize
 
+_LISTED_KEYS = 500
+
 
 def key_join(
     rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner", *, null_safe: bool = False
@@ -57,14 +60,18 @@ def lookup_join(
     return key_join(scattered, copies, [*on, "_salt"], how, null_safe=null_safe).drop("_salt")
 
 
-def _within_range_of(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Drop some of the rows that can't match ``keys``: those outside the range of one of its columns.
+def _pruned_for(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Drop, by constants that reach the scan, some of the rows that can't match ``keys``.
 
-    The ranges become constants of the scan. Ids and times mostly grow as a table does, so a new batch then reads
-    only the table's newest files. For a small table that isn't worth the extra pass.
+    A few keys are listed, so that a table sorted by them is read only where they lie. Of more keys the ranges are
+    given: ids and times mostly grow as a table does, so a new batch then reads only its newest files. For a small
+    table neither is worth the extra pass.
     """
     if fits_broadcast(rows):
         return rows
+    listed = keys.select(*[F.col(name).cast("string") for name in keys.columns]).distinct().take(_LISTED_KEYS + 1)
+    if len(listed) <= _LISTED_KEYS:
+        return rows.where(all_of(_among(rows.schema[name], {key[name] for key in listed}) for name in keys.columns))
     limits = [
         F.struct(F.min(name).cast("string"), F.max(name).cast("string"), F.bool_or(F.isnull(name)))
         for name in keys.columns
@@ -75,9 +82,14 @@ def _within_range_of(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows
 
 
+def _among(field: StructField, texts: set[str | None]) -> Column:
+    is_listed = F.col(field.name).isin([F.lit(text).cast(field.dataType) for text in sorted(texts - {None})])
+    return is_listed | F.isnull(field.name) if None in texts else is_listed
+
+
 def matching_rows(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows whose key, null included, occurs in ``keys``. This is how a batch finds what it affects."""
-    return lookup_join(_within_range_of(rows, keys), keys, keys.columns, "semi", null_safe=True)
+    return lookup_join(_pruned_for(rows, keys), keys, keys.columns, "semi", null_safe=True)
 
 
 def narrowed_to(table: DataFrame, keys: DataFrame) -> DataFrame:
@@ -87,7 +99,7 @@ def narrowed_to(table: DataFrame, keys: DataFrame) -> DataFrame:
     """
     if fits_broadcast(table):
         return table
-    return matching_rows(table, keys) if fits_broadcast(keys) else _within_range_of(table, keys)
+    return matching_rows(table, keys) if fits_broadcast(keys) else _pruned_for(table, keys)
 
 
 def as_of_join(

@@ -19,6 +19,8 @@ INDEXED_ORDER_COLUMNS = ("customer_id", "product_sku", "order_status")
 # A value in this share of all blocks or more is found about as fast by a scan.
 SCATTERED_PCT = 20
 
+_LISTED_BLOCKS = 10_000
+
 
 def write_index(blocked: DataFrame, columns: Sequence[str], path: str) -> DataFrame:
     """Store one row per ``column_name``, non-null ``lookup_value`` and block holding it, sorted for lookups."""
@@ -43,10 +45,12 @@ def look_up(blocked: DataFrame, index: DataFrame, column: str, value: Any) -> Da
     """The rows with a value, read only from the blocks that the index names.
 
     The block names are fetched and made a constant, which lets Spark drop the other files before it opens any.
-    There are at most as many as the table has files.
+    A value that is scattered over too many blocks to list is simply scanned for.
     """
     entries = index.where((F.col("column_name") == column) & (F.col("lookup_value") == F.lit(value).cast("string")))
-    blocks = [block for (block,) in entries.select("block").collect()]
+    blocks = [block for (block,) in entries.select("block").take(_LISTED_BLOCKS + 1)]
+    if len(blocks) > _LISTED_BLOCKS:
+        return blocked.where(F.col(column) == value)
     in_named_block = F.col("block").isin(blocks) | (F.col("block").isNull() & F.lit(None in blocks))
     return blocked.where(in_named_block & (F.col(column) == value))
 

@@ -35,8 +35,10 @@ def maintain_daily_bars(trades: DataFrame, output_dir: str, schedule: Schedule =
     """
 
     def apply(rows: DataFrame, batch: int) -> None:
-        current = StoredTable(rows.sparkSession, f"{output_dir}/bar_trades", ["trade_id"], batch=batch)
-        bars = StoredTable(rows.sparkSession, f"{output_dir}/daily_bars", _BAR, batch=batch)
+        # Ids grow with the dates, so this order serves searches by bar and by id alike.
+        spark, order = rows.sparkSession, ["trade_date", "ticker"]
+        current = StoredTable(spark, f"{output_dir}/bar_trades", ["trade_id"], batch=batch, sort_by=order)
+        bars = StoredTable(spark, f"{output_dir}/daily_bars", _BAR, batch=batch)
         before = current.read_or_empty(rows)
         entering = upsert_newer(current, rows, F.col("_seq"))
         leaving = matching_rows(before, entering.select("trade_id"))

@@ -84,10 +84,11 @@ def _as_changes(enriched: DataFrame, sign: int, batch: int) -> DataFrame:
 def _refresh_upstream(output_dir: str, rows: DataFrame, batch: int) -> None:
     """Take one batch of orders and customer versions through staging and enrichment."""
     spark, log = rows.sparkSession, RefreshLog(rows.sparkSession, output_dir)
-    orders, customers, enriched, changes = (
-        StoredTable(spark, f"{output_dir}/{name}", ["customer_id"], batch=batch)
-        for name in ("staged_orders", "staged_customers", "enriched_orders", "order_changes")
+    orders, customers, enriched = (
+        StoredTable(spark, f"{output_dir}/{name}", ["customer_id"], batch=batch, sort_by=["customer_id"])
+        for name in ("staged_orders", "staged_customers", "enriched_orders")
     )
+    changes = StoredTable(spark, f"{output_dir}/order_changes", batch=batch)
     arrived_orders, arrived_customers = (rows.where(present(name)).select(f"{name}.*") for name in rows.columns)
     earlier_orders = orders.read_or_empty(arrived_orders)
 
@@ -112,7 +113,7 @@ def _refresh_upstream(output_dir: str, rows: DataFrame, batch: int) -> None:
 def refresh_mart(spark: SparkSession, output_dir: str, mart: Mart) -> None:
     """Apply the changes that a mart hasn't seen. A group left without orders disappears."""
     changes = StoredTable(spark, f"{output_dir}/order_changes")
-    table = StoredTable(spark, f"{output_dir}/{mart.name}", mart.key)
+    table = StoredTable(spark, f"{output_dir}/{mart.name}", mart.key, sort_by=mart.key)
     seen_version, seen_batch = table.notes.get("seen", (0, -1))
     has_news = changes.exists and changes.version.batch > seen_batch
     with RefreshLog(spark, output_dir).refreshing(mart.name, "INCREMENTAL" if has_news else "NO_DATA"):
@@ -131,14 +132,14 @@ def rebuild_from_staging(spark: SparkSession, output_dir: str, marts: Sequence[M
     """Recompute the enriched orders and the marts in full. The streams must not be running."""
     log = RefreshLog(spark, output_dir)
     orders, customers, enriched, changes = (
-        StoredTable(spark, f"{output_dir}/{name}")
+        StoredTable(spark, f"{output_dir}/{name}", sort_by=["customer_id"])
         for name in ("staged_orders", "staged_customers", "enriched_orders", "order_changes")
     )
     with log.refreshing("enriched_orders", "FULL", "requested"):
         everything = _as_changes(enriched.overwrite(enrich(orders.read(), customers.read())), 1, changes.version.batch)
     for mart in marts:
         with log.refreshing(mart.name, "FULL", "requested"):
-            table = StoredTable(spark, f"{output_dir}/{mart.name}", mart.key)
+            table = StoredTable(spark, f"{output_dir}/{mart.name}", mart.key, sort_by=mart.key)
             table.overwrite(mart.summarise(everything), seen=_position(changes))
 
 
@@ -146,6 +147,16 @@ def _position(changes: StoredTable) -> tuple[int, int]:
     return changes.version.number, changes.version.batch
 
 
+def maintain_enrichment(orders: DataFrame, users: DataFrame, output_dir: str, schedule: Schedule) -> StreamingQuery:
+    """Keep the staging tables, the enriched orders and their changes current."""
+    both = (
+        staged_orders(orders)
+        .select(F.struct("*").alias("order"))
+        .unionByName(customer_versions(users).select(F.struct("*").alias("customer")), allowMissingColumns=True)
+    )
+    return for_each_batch(both, partial(_refresh_upstream, output_dir), output_dir, "enriched_orders", schedule)
+
+
 def maintain_marts(
     orders: DataFrame, users: DataFrame, output_dir: str, goals: Mapping[Mart, timedelta], continuous: bool = False
 ) -> list[StreamingQuery]:
@@ -156,13 +167,7 @@ def maintain_marts(
     """
     spark = orders.sparkSession
     schedules = {mart: Schedule(goal, continuous) for mart, goal in goals.items()}
-    both = (
-        staged_orders(orders)
-        .select(F.struct("*").alias("order"))
-        .unionByName(customer_versions(users).select(F.struct("*").alias("customer")), allowMissingColumns=True)
-    )
-    tightest = Schedule(min(goals.values()), continuous)
-    upstream = for_each_batch(both, partial(_refresh_upstream, output_dir), output_dir, "enriched_orders", tightest)
+    upstream = maintain_enrichment(orders, users, output_dir, Schedule(min(goals.values()), continuous))
     if continuous:
         return [upstream, *(_follow_changes(spark, output_dir, mart, schedule) for mart, schedule in schedules.items())]
     run_together(spark, *[partial(refresh_mart, spark, output_dir, mart) for mart in goals])
@@ -186,9 +191,11 @@ def _run_on_feeds(
     sources = [
         partial(open_feed, spark, data_dir, name, output_dir, continuous) for name in ("raw_orders", "raw_users")
     ]
-    await_all(maintain_marts(*run_together(spark, *sources), output_dir, goals, continuous))
     if full:
+        maintain_enrichment(*run_together(spark, *sources), output_dir, CATCH_UP)
         rebuild_from_staging(spark, output_dir, list(goals))
+    else:
+        await_all(maintain_marts(*run_together(spark, *sources), output_dir, goals, continuous))
 
 
 def order_marts_refresh(

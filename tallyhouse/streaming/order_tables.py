@@ -12,27 +12,34 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.columns import present, record
 from tallyhouse.functions.dates import day_of
-from tallyhouse.functions.numbers import MONEY
-from tallyhouse.operators.joins import lookup_join, narrowed_to
+from tallyhouse.functions.numbers import MONEY, add_known, or_zero, sum_money
+from tallyhouse.operators.joins import key_join, lookup_join, matching_rows, narrowed_to
 from tallyhouse.operators.merge import insert_new, upsert_newer
 from tallyhouse.operators.ordered import with_running_total
 from tallyhouse.plans.shop.orders import ORDER_COLUMNS, is_return, order_totals
+from tallyhouse.session import run_together
+from tallyhouse.sources.exports import export_files
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.stored import StoredTable
 from tallyhouse.streaming.runner import CATCH_UP, Schedule, StreamedTable, for_each_batch
 
 
 def maintain_daily_revenue(orders: DataFrame, output_dir: str, schedule: Schedule = CATCH_UP) -> StreamingQuery:
-    """Keep ``daily_revenue``. With one row per day, the totals do fit Spark's own streaming aggregation."""
+    """Keep ``daily_revenue`` in day order, and a copy for other readers in the file ``daily_revenue.parquet``.
+
+    With one row per day, the totals do fit Spark's own streaming aggregation. A batch computes only the days that it
+    touches, and the rows of the other days are carried over as they are.
+    """
 
     def apply(changed_days: DataFrame, batch: int) -> None:
-        table = StoredTable(
-            changed_days.sparkSession, f"{output_dir}/daily_revenue", ["order_day"], batch=batch, sort_by=["order_day"]
-        )
-        table.upsert(changed_days)
+        table = StoredTable(changed_days.sparkSession, f"{output_dir}/daily_revenue", batch=batch)
+        changed_days = materialize(changed_days)
+        untouched = key_join(table.read_or_empty(changed_days), changed_days, ["order_day"], "anti", null_safe=True)
+        days = table.overwrite(untouched.union(changed_days).coalesce(1).sortWithinPartitions("order_day"))
+        export_files(output_dir, "parquet", daily_revenue=days)
 
     totals = orders.groupBy(day_of("order_ts").alias("order_day")).agg(*order_totals())
-    # Each task sums its own orders first, so one partition of state is enough, and it writes one ordered file.
+    # Each task sums its own orders first, so one partition of state is enough.
     return for_each_batch(totals, apply, output_dir, "daily_revenue", schedule, state_partitions=1)
 
 
@@ -41,7 +48,8 @@ def maintain_latest_orders(orders: DataFrame, output_dir: str, schedule: Schedul
     lateness = record(untimed=F.col("order_ts").isNull(), time=F.col("order_ts"), seq=F.col("_seq"))
 
     def apply(rows: DataFrame, batch: int) -> None:
-        table = StoredTable(rows.sparkSession, f"{output_dir}/latest_orders", ["customer_id"], batch=batch)
+        key = ["customer_id"]
+        table = StoredTable(rows.sparkSession, f"{output_dir}/latest_orders", key, batch=batch, sort_by=key)
         upsert_newer(table, rows, lateness)
 
     narrow = orders.select("customer_id", "order_id", "order_ts", "amount", "_seq")
@@ -52,30 +60,50 @@ def maintain_running_totals(orders: DataFrame, output_dir: str, schedule: Schedu
     """Keep ``running_totals``: every order with its customer's spend up to its time.
 
     A batch restates each customer it mentions from the earliest day it mentions. The days before enter as one
-    opening balance, so a new order of a big customer doesn't rewrite that customer's history.
+    opening balance: the customer's stored closing balance less the restated rows. So a new order of a big customer
+    neither reads nor rewrites that customer's history.
     """
 
     def apply(rows: DataFrame, batch: int) -> None:
-        key = ["customer_id", "order_day"]
-        table = StoredTable(rows.sparkSession, f"{output_dir}/running_totals", key, batch=batch)
-        touched = rows.groupBy("customer_id").agg(F.min("order_day").alias("from_day"))
-        stored = lookup_join(table.read_or_empty(rows).select(*rows.columns), touched, ["customer_id"], null_safe=True)
-        is_restated = F.col("order_day") >= F.col("from_day")
-        opening_balances = (
-            stored.where(~is_restated)
-            .groupBy("customer_id")
-            .agg(F.max("order_ts").alias("order_ts"), F.sum("amount").alias("step"))
+        spark, customer, key = rows.sparkSession, ["customer_id"], ["customer_id", "order_day"]
+        table = StoredTable(spark, f"{output_dir}/running_totals", key, batch=batch, sort_by=key)
+        balances = StoredTable(spark, f"{output_dir}/closing_balances", customer, batch=batch, sort_by=customer)
+        touched = materialize(rows.groupBy("customer_id").agg(F.min("order_day").alias("from_day")))
+        restated = materialize(_from_touched_days(table.read_or_empty(rows).select(*rows.columns), touched))
+        closing = matching_rows(balances.read_or_empty(_balances(_entries(rows))), touched.select(*customer))
+        opening = _balances(closing.union(_entries(restated, sign=-1))).where(F.col("amounts") > 0)
+
+        ledger = restated.union(rows)
+        totals = with_running_total(ledger, customer, "order_ts", "amount", "since_opening")
+        totals = lookup_join(totals, opening, customer, "left", null_safe=True, profile=ledger)
+        running_total = add_known(F.col("balance"), F.col("since_opening")).cast(MONEY).alias("running_total")
+        run_together(
+            spark,
+            lambda: table.replace(ledger, totals.select(*rows.columns, running_total)),
+            lambda: balances.upsert(_balances(closing.union(_entries(rows)))),
         )
-        restated = stored.where(is_restated).drop("from_day").union(rows).withColumn("step", F.col("amount"))
-        ledger = materialize(restated.unionByName(opening_balances, allowMissingColumns=True))
-        totals = with_running_total(ledger, ["customer_id"], "order_ts", "step", "running_total")
-        real_orders = totals.where(present("order_day"))
-        table.replace(ledger, real_orders.select(*rows.columns, F.col("running_total").cast(MONEY)))
 
     dated = orders.select(*ORDER_COLUMNS, F.coalesce(day_of("order_ts"), F.lit(date.max)).alias("order_day"))
     return for_each_batch(dated, apply, output_dir, "running_totals", schedule)
 
 
+def _from_touched_days(stored: DataFrame, touched: DataFrame) -> DataFrame:
+    """Each touched customer's stored rows from their ``from_day`` on."""
+    recent = stored.where(F.col("order_day") >= F.lit(touched.agg(F.min("from_day")).first()[0]))
+    own = lookup_join(narrowed_to(recent, touched.select("customer_id")), touched, ["customer_id"], null_safe=True)
+    return own.where(F.col("order_day") >= F.col("from_day")).drop("from_day")
+
+
+def _entries(orders: DataFrame, sign: int = 1) -> DataFrame:
+    """Orders as changes of balance. Amounts are counted, since a total is null until there is one."""
+    counted = (present("amount").cast("bigint") * sign).alias("amounts")
+    return orders.select("customer_id", (or_zero("amount") * sign).cast(MONEY).alias("balance"), counted)
+
+
+def _balances(entries: DataFrame) -> DataFrame:
+    return entries.groupBy("customer_id").agg(sum_money("balance").alias("balance"), F.sum("amounts").alias("amounts"))
+
+
 def maintain_unrefunded_orders(orders: DataFrame, output_dir: str, schedule: Schedule = CATCH_UP) -> StreamingQuery:
     """Keep ``unrefunded_orders``. A return withdraws its order's published rows, and bars those yet to come."""
 

@@ -65,7 +65,7 @@ def test_a_freshness_goal_under_a_minute_is_refused():
         Schedule(timedelta(seconds=59))
 
 
-def test_a_late_order_rewrites_only_its_day_and_its_customers_later_totals(spark, inbox, output):
+def test_a_late_order_changes_only_its_day_and_its_customers_later_totals(spark, inbox, output):
     orders = [(n, customer, f"2026-03-0{n}", "shipped", 10) for n, customer in ((1, 7), (2, 8), (3, 7), (5, 7))]
     for arrivals in ([*orders, (6, 7, None, "shipped", None)], [(4, 7, "2026-03-03", "shipped", 1)]):
         land(inbox, "raw_orders", records(ORDER, *arrivals))
@@ -74,7 +74,9 @@ def test_a_late_order_rewrites_only_its_day_and_its_customers_later_totals(spark
         latest = streaming.latest_order_per_customer(spark, inbox, output)
     assert tuples(totals, "order_id", "running_total") == [(1, 10), (2, 10), (3, 21), (4, 21), (5, 31), (6, 31)]
     assert tuples(last_written(spark, output, "running_totals"), "order_id") == [(3,), (4,), (5,), (6,)]
-    assert tuples(last_written(spark, output, "daily_revenue")) == [(date(2026, 3, 3), 2, 11)]
+    days = [(None, 1, None), *[(date(2026, 3, n), 1 + (n == 3), 10 + (n == 3)) for n in (1, 2, 3, 5)]]
+    assert stored(spark, output, "daily_revenue").collect() == days
+    assert connect(inbox).sql(f"FROM '{output}/daily_revenue.parquet'").fetchall() == days
     assert tuples(latest, "customer_id", "order_id") == [(7, 6), (8, 2)]
 
 
@@ -131,11 +133,7 @@ def test_a_full_refresh_gives_the_same_marts_and_every_refresh_is_logged(spark,
             stored(spark, output, "hourly_region_revenue").drop("amount_count"), HOURLY_REGION_REVENUE, tiny_dir
         )
     log = RefreshLog(spark, output).read().orderBy("started_at").collect()
-    assert [entry.refresh_action for entry in log if entry.table_name == "lifetime_value"] == [
-        "INCREMENTAL",
-        "NO_DATA",
-        "FULL",
-    ]
+    assert [entry.refresh_action for entry in log if entry.table_name == "lifetime_value"] == ["INCREMENTAL", "FULL"]
     assert {"staged_orders", "staged_customers"} == {entry.table_name for entry in log[:2]}
     assert all(entry.refresh_state == "SUCCEEDED" and entry.started_at <= entry.ended_at for entry in log)
 
