@@ -4,10 +4,29 @@
 apart, so each ``as_*`` function here gives null unless the value really has that JSON type.
 """
 
-from pyspark.sql import Column
+from collections.abc import Callable
+from functools import wraps
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ColumnOrName, column
+from tallyhouse.session import settings
+
+
+def allowing_repeated_keys(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let a job take the last value of a key that repeats in an object, where Spark would call the text malformed.
+
+    That is a session setting. It lasts only for the call, so the job must store what it parses before it returns.
+    """
+
+    @wraps(job)
+    def run(spark: SparkSession, *arguments: Any, **options: Any) -> DataFrame:
+        with settings(spark, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+            return job(spark, *arguments, **options)
+
+    return run
 
 
 def parse(text: ColumnOrName) -> Column:

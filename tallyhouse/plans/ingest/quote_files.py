@@ -14,10 +14,11 @@ from tallyhouse.sources.stored import write_tables
 
 # The line layouts of the three formats, and how a close is written in all of them.
 _FIXED_WIDTHS = {"ticker": 10, "date": 10, "close": 12}
-_XML_FORM = (
-    r"""\s*<quote\s+ticker\s*=\s*(?:"[^"<]*"|'[^'<]*')\s*>"""
-    r"\s*<date\s*>[^<]*</date\s*>\s*<close\s*>[^<]*</close\s*>\s*</quote\s*>\s*"
+_XML_ATTRIBUTES = r"""(?:\s+[^\s=<>]+\s*=\s*(?:"[^"<]*"|'[^'<]*'))*+\s*"""
+_XML_DATE, _XML_CLOSE = (
+    rf"<{name}\s*>(?:[^<]++|<!\[CDATA\[.*?\]\]>)*+</{name}\s*>\s*" for name in ("date", "close")
 )
+_XML_FORM = rf"\s*<quote{_XML_ATTRIBUTES}>\s*(?:{_XML_DATE}{_XML_CLOSE}|{_XML_CLOSE}{_XML_DATE})</quote\s*>\s*"
 _LOG_FORM = r"\A([^ ]*) INFO ticker=([^ ]*) close=([^ ]*)\z"
 _CLOSE_FORM = r"[0-9]{1,14}(?:\.[0-9]{1,4})?"
 _QUOTE = ("ticker", "price_date", "close_price")

@@ -1,6 +1,6 @@
 """Bulk-loading CSV trade files from a staging folder."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, DecimalType, StringType, StructField, StructType
@@ -10,6 +10,7 @@ from tallyhouse.functions.text import matches_wholly, parse_iso_date, parse_stri
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.reshape import numbered_lines
 from tallyhouse.session import run_together
+from tallyhouse.sources import files
 from tallyhouse.sources.documents import write_documents
 from tallyhouse.sources.raw import read_payloads
 from tallyhouse.sources.schemas import TRADE_FIELDS
@@ -20,7 +21,6 @@ from tallyhouse.streaming.runner import CATCH_UP, Schedule, for_each_batch
 
 ERROR_POLICIES = ("continue", "skip_file", "abort")
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"][^,]*+|)'
 _WHOLE_NUMBER = "[+-]?[0-9]+"
 _PLAIN_DECIMAL = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)"
@@ -52,10 +52,29 @@ def parse_trade_lines(lines: DataFrame) -> DataFrame:
     return typed.withColumn("error", error).drop("fields")
 
 
-def _parse_files(staged: DataFrame) -> DataFrame:
-    records = numbered_lines(staged, "text").where(F.col("line_no") > 1)
-    # Evens out the parsing of a few large files among many small ones, and the size of the files written.
-    return parse_trade_lines(records.hint("rebalance"))
+def _number_lines(staged: DataFrame) -> DataFrame:
+    """Each file's non-empty lines after its header, with their ``line_no``, although many tasks read one file.
+
+    A line's number is its place in its split plus the lines of the file's earlier splits.
+    """
+    split, line = ["_source", "file_block_start"], F.col("line")
+    lines = materialize(staged.withColumn("serial", F.monotonically_increasing_id()))
+    counted = lines.groupBy(*split, "file_size").agg(
+        F.count("*").alias("lines"),
+        F.sum(F.octet_length(line) + 1).alias("bytes"),
+        F.max("serial").alias("last_serial"),
+    )
+    so_far = Window.partitionBy("_source").orderBy("file_block_start")
+    # Every line was counted with a line feed, and the reader drops a byte order mark, which has three bytes.
+    ends_open = (F.sum("bytes").over(so_far) - F.col("file_size")).isin(1, -2).alias("ends_open")
+    splits = counted.select(*split, "last_serial", F.sum("lines").over(so_far).alias("last_line_no"), ends_open)
+    ends_in_crlf = line.endswith("\r") & ~(F.col("ends_open") & (F.col("serial") == F.col("last_serial")))
+    numbered = lookup_join(lines, splits, split).select(
+        "_source",
+        (F.col("last_line_no") - (F.col("last_serial") - F.col("serial"))).cast("int").alias("line_no"),
+        F.when(ends_in_crlf, F.left(line, F.length(line) - 1)).otherwise(line).alias("line"),
+    )
+    return numbered.where((F.col("line_no") > 1) & (line != ""))
 
 
 def load_trade_files(
@@ -64,29 +83,33 @@ def load_trade_files(
     """Append the trades of every staged file not yet loaded to ``landed_trades``.
 
     Bad lines go to ``rejected_trade_lines``. Under ``continue`` the rest of their file is loaded, and under
-    ``skip_file`` it is not. Under ``abort`` the load fails and stores nothing, and the next one tries the same
-    files again. The stream's checkpoint is the list of loaded files, so none is read twice.
+    ``skip_file`` it goes there too, with the error ``file_skipped``. Under ``abort`` the load fails and stores
+    nothing, and the next one tries the same files again. The stream's checkpoint is the list of files that have been
+    dealt with, so none is read twice.
     """
     if on_error not in ERROR_POLICIES:
         raise ValueError(f"on_error must be one of {', '.join(ERROR_POLICIES)}, not {on_error!r}")
 
     def apply(staged: DataFrame, batch: int) -> None:
-        lines = materialize(_parse_files(staged))
-        bad = lines.where(present("error")).select("_source", "line_no", "line", "error")
-        good = lines.where(F.col("error").isNull()).drop("line", "error").withColumn("_ingested_at", F.localtimestamp())
-        if on_error == "abort" and (culprit := bad.orderBy("_source", "line_no").first()):
+        lines = materialize(parse_trade_lines(_number_lines(staged)))
+        faulty = lines.where(present("error"))
+        if on_error == "abort" and (culprit := faulty.orderBy("_source", "line_no").first()):
             raise ValueError(f"line {culprit.line_no} of {culprit['_source']} has a bad {culprit.error}")
         if on_error == "skip_file":
-            good = lookup_join(good, bad.select("_source").distinct(), ["_source"], "anti")
+            skipped = faulty.select("_source", F.lit("file_skipped").alias("verdict")).distinct()
+            judged = lookup_join(lines, skipped, ["_source"], "left")
+            lines = judged.withColumn("error", F.coalesce("error", "verdict")).drop("verdict")
+        bad = lines.where(present("error")).select("_source", "line_no", "line", "error")
+        good = lines.where(F.col("error").isNull()).drop("line", "error").withColumn("_ingested_at", F.localtimestamp())
         run_together(
             spark,
             lambda: StoredTable(spark, f"{output_dir}/landed_trades", batch=batch).append(good),
             lambda: StoredTable(spark, f"{output_dir}/rejected_trade_lines", batch=batch).append(bad),
         )
 
-    # Files are read whole, since Spark's line readers don't tell a line's number.
-    contents = spark.readStream.load(stage_dir, "binaryFile", _FILE_SCHEMA, **KEEP_ALL_FILES)
-    named = contents.select("_metadata.file_name", F.col("content").cast("string")).toDF("_source", "text")
+    text = spark.readStream.options(**KEEP_ALL_FILES).text(stage_dir, lineSep="\n")
+    located = text.select("value", "_metadata.file_name", "_metadata.file_block_start", "_metadata.file_size")
+    named = located.withColumnsRenamed({"value": "line", "file_name": "_source"})
     return for_each_batch(named, apply, output_dir, "landed_trades", schedule)
 
 
@@ -97,10 +120,13 @@ def staged_trade_files_load(
     folder = output_or_scratch(spark, output_dir)
     payloads = read_payloads(spark, data_dir, "trade_csv")
     staged = payloads.select(F.concat("payload_id", F.lit(".csv")).alias("_source"), F.col("body").alias("text"))
+    if files.exists(spark, f"{folder}/stage"):
+        listing = spark.read.load(f"{folder}/stage", "binaryFile").select(F.col("_metadata.file_name").alias("_source"))
+        staged = staged.join(materialize(listing), "_source", "anti")
     write_documents(staged, f"{folder}/stage", F.col("_source"), F.col("text"))
     load_trade_files(spark, f"{folder}/stage", folder, on_error)
     landed, rejected = (StoredTable(spark, f"{folder}/{name}") for name in ("landed_trades", "rejected_trade_lines"))
-    lines = _parse_files(staged.limit(0))
+    lines = parse_trade_lines(numbered_lines(staged.limit(0), "text"))
     if landed.exists:
         lines = landed.read().unionByName(rejected.read(), allowMissingColumns=True)
     return lines.select(

@@ -51,6 +51,7 @@ def compare_runs(records: DataFrame) -> DataFrame:
     )
 
 
+@json_values.allowing_repeated_keys
 def model_eval_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every evaluation run, and count the cases that regressed since the run before."""
     return compare_runs(materialize(parse_records(read_payloads(spark, data_dir, "eval_record"))))

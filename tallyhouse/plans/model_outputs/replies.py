@@ -18,13 +18,17 @@ _FENCE = r"```(?:json)?\s*"
 _OUTERMOST_BRACES = r"(?s)\A[^{]*+(\{.*\})"
 _LIST_FIELDS = ("discussion_points", "follow_up_questions")
 _FIELDS = ("question_text", "context", "hint", "sample_answer", *_LIST_FIELDS, "tags")
+_AS_TEXTS = f"questions array<struct<{', '.join(f'{name} string' for name in _FIELDS)}>>"
 
 
 def _normalised(name: str) -> Column:
-    value = json_values.member("question", name)
-    if name in _LIST_FIELDS:
-        return F.transform(json_values.texts_of(value), strip_unicode)
-    return F.coalesce(strip_unicode(json_values.text_of(value)), F.lit(""))
+    """A field's text. The variant tells its type, but would write ``1.0`` as ``1`` and sort an object's keys."""
+    text = F.col("question.texts")[name]
+    if name not in _LIST_FIELDS:
+        return F.coalesce(strip_unicode(text), F.lit(""))
+    is_array = present(json_values.as_array(json_values.member("question.questions", name)))
+    elements = F.when(is_array, F.from_json(text, "array<string>")).otherwise(F.array_compact(F.array(text)))
+    return F.transform(elements, lambda element: strip_unicode(F.coalesce(element, F.lit("null"))))
 
 
 def extract_questions(replies: DataFrame) -> DataFrame:
@@ -47,7 +51,8 @@ def extract_questions(replies: DataFrame) -> DataFrame:
         .withColumn("questions", json_values.as_array(json_values.member("document", "questions")))
         .withColumn("parse_error", parse_error)
         .withColumn("failed_body", F.when(failed, F.col("body")))
-        .select("*", F.posexplode_outer(F.when(~failed, questions)).alias("index", "question"))
+        .withColumn("texts", F.from_json("braced", _AS_TEXTS)["questions"])
+        .select("*", F.posexplode_outer(F.when(~failed, F.arrays_zip(questions, "texts"))).alias("index", "question"))
         .select(
             "payload_id",
             or_zero(F.col("index") + 1).alias("item_no"),
@@ -58,6 +63,7 @@ def extract_questions(replies: DataFrame) -> DataFrame:
     )
 
 
+@json_values.allowing_repeated_keys
 def model_reply_parse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Extract the questions from all model replies, keeping the replies that fail in ``failed_replies``."""
     questions = materialize(extract_questions(read_payloads(spark, data_dir, "question_reply")))

@@ -84,6 +84,7 @@ def valid_outputs(validated: DataFrame, kind: str) -> DataFrame:
     return validated.where(F.col("is_valid") & (F.col("payload_kind") == kind)).select("payload_id", f"{kind}.*")
 
 
+@json_values.allowing_repeated_keys
 def agent_output_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate all structured outputs. The valid ones are stored by kind, the others in ``invalid_outputs``."""
     validated = materialize(validate_outputs(read_payloads(spark, data_dir, *OUTPUT_SCHEMAS)))
@@ -95,6 +96,7 @@ def agent_output_validation(spark: SparkSession, data_dir: str, output_dir: str
     return validated.select("payload_id", "payload_kind", "is_valid", "bad_fields")
 
 
+@json_values.allowing_repeated_keys
 def recommendation_reward_to_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each valid buy or sell recommendation stands to gain per unit it risks, and whether its prices agree.
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import all_of, any_of, record
-from tallyhouse.functions.json_values import parse_text_list
+from tallyhouse.functions.json_values import allowing_repeated_keys, parse_text_list
 from tallyhouse.functions.text import lower_ascii
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.ordered import in_order, position
@@ -121,9 +121,10 @@ def duplicate_groups(bank: DataFrame) -> DataFrame:
     )
 
 
+@allowing_repeated_keys
 def question_search(spark: SparkSession, data_dir: str, search: Search = EXAMPLE_SEARCH) -> DataFrame:
     """Search the bank with any mix of filters, and return the newest matches."""
-    return find_questions(read_table(spark, data_dir, "question_bank"), search)
+    return materialize(find_questions(read_table(spark, data_dir, "question_bank"), search))
 
 
 def question_bank_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -96,6 +96,7 @@ def apply_edits(payloads: DataFrame, source_bank: DataFrame, output_dir: str) ->
     return table.read()
 
 
+@json_values.allowing_repeated_keys
 def question_edits_apply(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply toggles, deactivations, restores, tag updates and deletes in order, and return the questions left."""
     payloads, bank = read_payloads(spark, data_dir, "bank_edit"), read_table(spark, data_dir, "question_bank")

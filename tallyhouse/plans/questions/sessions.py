@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import present
-from tallyhouse.functions.json_values import parse_text_list
+from tallyhouse.functions.json_values import allowing_repeated_keys, parse_text_list
 from tallyhouse.functions.numbers import or_zero
 from tallyhouse.functions.text import path_safe_name
 from tallyhouse.operators.joins import lookup_join
@@ -110,6 +110,7 @@ def reorder_session(table: StoredTable, session_name: str, question_ids: Sequenc
     table.replace(listed, listed.withColumn("order_index", (place - 1).cast("int")))
 
 
+@allowing_repeated_keys
 def session_markdown_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List every class session, and export each as a Markdown file in the folder ``sessions``."""
     sessions = materialize(session_documents(read_table(spark, data_dir, "question_bank")))

@@ -130,6 +130,7 @@ def import_uploads(payloads: DataFrame, source_bank: DataFrame, output_dir: str)
     return real_items.select(*_ITEM, "outcome", "errors", "existing_id")
 
 
+@json_values.allowing_repeated_keys
 def question_upload_import(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Import uploaded question files: validate with all reasons, skip duplicates and append the rest."""
     payloads, bank = read_payloads(spark, data_dir, "question_upload"), read_table(spark, data_dir, "question_bank")

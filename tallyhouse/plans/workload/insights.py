@@ -5,23 +5,24 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.clock import AS_OF
+from tallyhouse.functions import json_values
 from tallyhouse.functions.columns import present
 from tallyhouse.functions.dates import day_of, recent
 from tallyhouse.functions.numbers import or_zero, rounded_percent
 from tallyhouse.sources.raw import log_records, read_table
+from tallyhouse.sources.scratch import materialize
 
 # The insight types which say that automatic pruning helped a query.
 PRUNING_INSIGHTS = ("AUTO_PRUNING", "INDEX_AND_AUTO_PRUNING")
 PREVIEW_LENGTH = 200
 
 
-def _recent_insights(spark: SparkSession, data_dir: str, as_of: datetime, days: int) -> DataFrame:
+def _recent_insights(spark: SparkSession, data_dir: str, as_of: datetime | None, days: int) -> DataFrame:
     account_log = read_table(spark, data_dir, "account_log").where(recent("logged_at", as_of, days))
     return log_records(account_log, "INSIGHT", "insight")
 
 
-def insight_landscape(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def insight_landscape(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Which kinds of insight were raised last week, for how many shapes, and what they suggest."""
     insights = _recent_insights(spark, data_dir, as_of, 7)
     # Suggestions are unpacked so that only distinct ones are gathered; an insight is counted on its first.
@@ -38,16 +39,17 @@ def insight_landscape(spark: SparkSession, data_dir: str, as_of: datetime = AS_O
     )
 
 
-def insight_details(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+@json_values.allowing_repeated_keys
+def insight_details(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Last week's distinct insights with their JSON messages flattened to one row per top-level field."""
     insights = _recent_insights(spark, data_dir, as_of, 7)
-    identity = ("logged_at", "query_id", "insight_type", "is_opportunity")
-    fields = F.try_parse_json("message_json").try_cast("map<string,string>")
-    distinct = insights.select(*identity, "message_json").distinct()
-    return distinct.select(*identity, F.explode_outer(fields).alias("field_name", "field_value"))
+    about = "logged_at warehouse_name query_id insight_topic insight_type is_opportunity suggestions".split()
+    fields = json_values.parse("message_json").try_cast("map<string,string>")
+    distinct = insights.withColumnRenamed("entity_name", "warehouse_name").select(*about, "message_json").distinct()
+    return materialize(distinct.select(*about, F.explode_outer(fields).alias("field_name", "field_value")))
 
 
-def insight_adoption(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, count: int = 50) -> DataFrame:
+def insight_adoption(spark: SparkSession, data_dir: str, as_of: datetime | None = None, count: int = 50) -> DataFrame:
     """How often automatic pruning helped in 30 days: per DAY, and for each of the most recurring SHAPEs."""
     helped = _recent_insights(spark, data_dir, as_of, 30).where(F.col("insight_type").isin(*PRUNING_INSIGHTS))
     measures = [
@@ -69,7 +71,9 @@ def insight_adoption(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
     return days.select(F.lit("DAY").alias("scope"), "*").union(shapes.select(F.lit("SHAPE"), "*"))
 
 
-def insight_pruning_payoff(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, count: int = 50) -> DataFrame:
+def insight_pruning_payoff(
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None, count: int = 50
+) -> DataFrame:
     """The queries that skipped most data last week thanks to automatic pruning."""
     insights = _recent_insights(spark, data_dir, as_of, 7).where(F.col("insight_type").isin(*PRUNING_INSIGHTS))
     total = F.col("partitions_total")

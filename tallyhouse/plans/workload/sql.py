@@ -14,7 +14,8 @@ def _rounded_pct(part: str, places: int) -> str:
 
 def _insights(since: str) -> str:
     return f"""(
-    SELECT logged_at, insight.* FROM account_log WHERE record_type = 'INSIGHT' AND logged_at >= DATE '{since}')"""
+    SELECT logged_at, entity_name, insight.* FROM account_log
+    WHERE record_type = 'INSIGHT' AND logged_at >= DATE '{since}')"""
 
 
 def _triage_list(name: str, length: int, since: str, condition: str, order: str) -> str:
@@ -45,6 +46,7 @@ SELECT query_id, warehouse_name, warehouse_size, total_elapsed_time / 1000 AS el
        queued_provisioning_time / 1000 AS provisioning_s, bytes_scanned / 2 ** 30 AS gb_scanned,
        bytes_spilled_local / 2 ** 30 AS gb_spill_local, bytes_spilled_remote / 2 ** 30 AS gb_spill_remote,
        partitions_scanned, partitions_total, {_rounded_pct("partitions_scanned", 2)} AS pct_scanned,
+       100 * queued_overload_time / nullif(total_elapsed_time, 0) AS pct_queued,
        concat_ws(',', if(execution_time > 10000, 'slow', NULL), if(queued_overload_time > 5000, 'queued', NULL),
                  if({_UNPRUNED}, 'pruning', NULL), if({_SPILLS}, 'spill', NULL)) AS symptoms
 FROM query_history"""
@@ -94,7 +96,8 @@ FROM {_insights("2026-06-24")} GROUP BY 1, 2"""
 INSIGHT_DETAILS = f"""
 SELECT * EXCLUDE (message), message ->> field_name AS field_value FROM (
     SELECT * EXCLUDE (message_json), unnest(if(len(json_keys(message)) > 0, json_keys(message), [NULL])) AS field_name
-    FROM (SELECT DISTINCT logged_at, query_id, insight_type, is_opportunity, message_json,
+    FROM (SELECT DISTINCT logged_at, entity_name AS warehouse_name, query_id, insight_topic, insight_type,
+                 is_opportunity, suggestions, message_json,
                  if(json_valid(message_json), message_json, NULL) AS message
           FROM {_insights("2026-06-24")}))"""
 

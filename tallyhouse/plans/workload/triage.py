@@ -5,11 +5,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.clock import AS_OF
 from tallyhouse.functions.billing import hourly_rate
 from tallyhouse.functions.columns import all_labels, record
 from tallyhouse.functions.dates import recent
-from tallyhouse.functions.numbers import GIB, rounded_percent
+from tallyhouse.functions.numbers import GIB, percent, rounded_percent
 from tallyhouse.operators.picking import top_per_group
 from tallyhouse.sources.raw import read_table
 
@@ -47,7 +46,7 @@ def _symptoms() -> dict[str, Column]:
     }
 
 
-def worst_queries(history: DataFrame, as_of: datetime = AS_OF) -> DataFrame:
+def worst_queries(history: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """Five ranked lists from one scan: the last day's slow and queued queries, and the last week's poorly
     pruned, spilling and expensive ones."""
     symptoms, today, duration = _symptoms(), recent("start_time", as_of, 1), F.col("execution_time")
@@ -106,11 +105,12 @@ def diagnose(history: DataFrame) -> DataFrame:
         "partitions_scanned",
         "partitions_total",
         "pct_scanned",
+        percent("queued_overload_time", "total_elapsed_time").alias("pct_queued"),
         all_labels(_symptoms()).alias("symptoms"),
     )
 
 
-def query_triage_lists(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def query_triage_lists(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """The worst recent queries. ``query_diagnoses`` gives the details of any one of them."""
     return worst_queries(read_table(spark, data_dir, "query_history"), as_of)
 

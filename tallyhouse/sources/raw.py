@@ -64,12 +64,7 @@ def _read_checked(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def read_payloads(spark: SparkSession, data_dir: str, *kinds: str) -> DataFrame:
-    """The unparsed payloads of some kinds, spread over the cluster for parsing.
-
-    JSON allows a key to repeat within an object, so the session is told to keep the last value rather than
-    treat such a body as malformed.
-    """
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    """The unparsed payloads of some kinds, spread over the cluster for parsing."""
     return spread(read_table(spark, data_dir, "raw_payloads").where(F.col("payload_kind").isin(*kinds)))
 
 

@@ -4,11 +4,13 @@ import csv
 import re
 from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
+from pathlib import Path
 from xml.etree import ElementTree
 
 import pytest
 
 from tallyhouse.plans.ingest import quote_files_parse, staged_trade_files_load
+from tallyhouse.session import settings
 from tests.support import assert_same_rows, land_payloads, payloads, stored, tuples
 
 HEADER = "trade_id,account_id,ticker,trade_date,side,quantity,price,notional,commission"
@@ -37,6 +39,7 @@ def plain_decimal(places):
 def parse_trade(line):
     types = [whole_number, whole_number, str, iso_date, str, whole_number, *map(plain_decimal, (4, 2, 2))]
     try:
+        assert "\r" not in line
         fields = next(csv.reader([line], strict=True))
         return ("loaded", *[parse(text) if text else None for parse, text in zip(types, fields, strict=True)])
     except (csv.Error, ValueError, TypeError, ArithmeticError, AssertionError):
@@ -66,9 +69,9 @@ def lines_of(data_dir, *kinds):
                 yield payload_id, number, kind, line
 
 
-def assert_trades_match(spark, data_dir):
+def assert_trades_match(spark, data_dir, output=None):
     expected = [(payload, n, *parse_trade(line)) for payload, n, _, line in lines_of(data_dir, "trade_csv") if n > 1]
-    assert_same_rows(staged_trade_files_load(spark, data_dir).collect(), expected)
+    assert_same_rows(staged_trade_files_load(spark, data_dir, output).collect(), expected)
 
 
 def assert_quotes_match(spark, data_dir, output):
@@ -113,7 +116,20 @@ def test_error_policies(spark, inbox, output):
     with pytest.raises(Exception, match=r"line 3 of 2\.csv has a bad quantity"):
         staged_trade_files_load(spark, inbox, output, "abort")
     skipped = staged_trade_files_load(spark, inbox, output, "skip_file")
-    assert tuples(skipped, "payload_id", "line_no", "load_status") == [(1, 2, "loaded"), (2, 3, "rejected")]
+    assert tuples(skipped, "payload_id", "load_status") == [(1, "loaded"), (2, "rejected"), (2, "rejected")]
+    quarantine = stored(spark, output, "rejected_trade_lines")
+    assert tuples(quarantine, "line_no", "error") == [(2, "file_skipped"), (3, "quantity")]
+
+
+def test_a_large_file_is_read_by_several_tasks_and_staged_once(spark, inbox, output):
+    lines = [GOOD.replace("1,", f"{n},", 1) if n % 7 else "" for n in range(3000)]
+    land_payloads(inbox, "trade_csv", "\r\n".join([HEADER, *lines]), f"\ufeff{HEADER}\n{GOOD}\r\n{GOOD}\r")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "10k"}):
+        assert_trades_match(spark, inbox, output)
+    assert len(stored(spark, output, "landed_trades").inputFiles()) > 2
+    staged = Path(output, "stage/1.csv").stat().st_mtime_ns
+    assert_trades_match(spark, inbox, output)
+    assert Path(output, "stage/1.csv").stat().st_mtime_ns == staged
 
 
 def test_sample_quote_files(spark, data_dir, output):
@@ -126,6 +142,9 @@ def test_awkward_quote_lines(spark, inbox, output):
     elements = [xml.replace("T", ticker) for ticker in tickers]
     elements += [xml + xml, xml + "x", xml[:-1], xml.replace("quote", "bid"), xml.replace("1.5", " 1.5")]
     elements += [xml.replace('"', "'").replace("><", "> <"), xml.replace("1.5", "&#49;")]
+    elements += [xml.replace("1.5", "<![CDATA[1]]>.5"), xml.replace(" ticker", ' venue="X" ticker')]
+    elements += ['<quote ticker="T"><close>2</close><date>2026-01-05</date></quote>', xml.replace(' ticker="T"', "")]
+    elements += [xml.replace('"T"', '"T" ticker="U"')]
     closes = ["1", "1.", ".5", "-1", "1.23456", "9" * 14, "9" * 15, ""]
     logs = [f"2026-01-05 INFO ticker=é close={close}" for close in closes]
     logs += [

@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from tallyhouse.catalog import JOBS
 from tallyhouse.plans import model_outputs
 from tests.support import assert_same_rows, land_payloads, payloads, stored, tuples
 
@@ -163,3 +164,9 @@ def test_regressions_compare_with_the_nearest_earlier_run(spark, inbox):
     ]
     found = tuples(model_outputs.model_eval_regressions(spark, land_payloads(inbox, "eval_record", *bodies)))
     assert found == [("s", 1, 3, 2, pytest.approx(2 / 3), None, 0, 0), ("s", 4, 2, 1, 0.5, 1, 1, 1)]
+
+
+def test_other_values_than_strings_keep_their_json_text(spark, inbox):
+    reply = '{"questions": [{"hint": 1.0, "tags": {"b": [true], "a": null}, "discussion_points": [2.5, null, " x "]}]}'
+    [row] = JOBS["model_reply_parse"](spark, land_payloads(inbox, "question_reply", reply)).collect()
+    assert (row.hint, row.tags, row.discussion_points) == ("1.0", '{"b":[true],"a":null}', ["2.5", "null", "x"])
