@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, materialize_all
 
 
 def _extended(paths: DataFrame, span: int) -> DataFrame:
@@ -47,3 +47,23 @@ def longest_paths(edges: DataFrame) -> DataFrame:
         before, unsettled = unsettled, walks.where(is_open).select("source").distinct().count()
         if unsettled in (0, before):
             return walks.groupBy("source").agg(F.nullif(F.max("hops"), F.lit(span)).alias("hops"))
+
+
+def labels_reached(edges: DataFrame, labels: DataFrame, least_only: bool = False) -> DataFrame:
+    """For each ``node``, every ``label`` of itself and of the nodes that it reaches, or only the least of them.
+
+    Labels are handed back along the edges until none is new, so no pair of nodes is ever listed. Each node also has
+    one shortcut, whose length doubles at every step, which keeps a long chain from taking a step for each link.
+    """
+    edges = materialize(edges.select("source", "target").distinct())
+    shortcuts = edges.groupBy("source").agg(F.min("target").alias("target"))
+    known, keys = labels.select("node", "label"), ["node"] if least_only else ["node", "label"]
+    while True:
+        offered = lookup_join(edges.union(shortcuts), known.toDF("target", "label"), ["target"])
+        offers = known.withColumn("is_new", F.lit(False)).union(offered.select("source", "label", F.lit(True)))
+        best = offers.groupBy(*keys).agg(F.min(F.struct("label", "is_new")).alias("best")).select("node", "best.*")
+        onward = lookup_join(shortcuts, shortcuts.toDF("target", "beyond"), ["target"], "left")
+        best, shortcuts = materialize_all(best, onward.select("source", F.coalesce("beyond", "target").alias("target")))
+        known = best.drop("is_new")
+        if best.where("is_new").isEmpty():
+            return known

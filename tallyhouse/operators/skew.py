@@ -48,12 +48,3 @@ def row_salt(rows: DataFrame) -> Column:
     """
     hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
     return F.xxhash64(F.spark_partition_id(), *hashable)
-
-
-def colocate(rows: DataFrame, keys: Sequence[str], split_by: str, hot: HotKeys) -> DataFrame:
-    """Bring each key's rows into one partition, except that hot keys are divided by ``split_by``.
-
-    Grouping by the keys and the added column ``_part`` then needs no further shuffle.
-    """
-    parted = rows.withColumn("_part", F.pmod(F.xxhash64(split_by), hot.parts(*keys)))
-    return parted.repartition(*keys, "_part")

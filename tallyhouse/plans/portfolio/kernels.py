@@ -1,16 +1,16 @@
-"""The NumPy steps of revaluation, each on one Arrow batch of rows sorted by account.
+"""The NumPy steps of revaluation, each on the rows of some accounts.
 
-Money is counted in whole ten-thousandths, so it stays exact. Where 64 bits might not do, a batch falls back to
+Money is counted in whole ten-thousandths, so it stays exact. Where 64 bits might not do, a task falls back to
 Python's unbounded integers. The module is pickled by value, so the executors don't need it installed.
 """
 
-import pickle
 import sys
 from collections.abc import Iterator
 from decimal import Decimal
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -18,6 +18,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Leaves room for adding cash to value and for subtracting from a peak.
 _SAFE_MAGNITUDE = 2**60
 _ACCOUNTS_PER_OUTPUT_BATCH = 500
+_ROWS_AT_ONCE = 2000
 
 
 def _integer_type(*terms: np.ndarray) -> type:
@@ -37,23 +38,51 @@ def _as_decimals(units: np.ndarray, scale: int) -> pa.Array:
     return whole.cast(pa.decimal128(38)).view(pa.decimal128(38, scale))
 
 
-def partial_marks(batches: Iterator[pa.RecordBatch], days: int) -> Iterator[pa.RecordBatch]:
-    """Sum holdings into each account's ``ledger``: its value and the cash it moved on every day."""
-    for batch in batches:
-        accounts, account_of = np.unique(batch["account_id"].to_numpy(), return_inverse=True)
-        since, shares = batch["since"].to_numpy(), batch["shares"].to_numpy()
-        closes, lengths = batch["history"].flatten().to_numpy(), batch["history"].value_lengths().to_numpy()
-        cash = _as_integers(batch["cash"])
-        holding = np.repeat(np.arange(len(batch)), lengths)
-        day = np.arange(len(closes)) + (since + lengths - np.cumsum(lengths))[holding]
-
-        exact = _integer_type(shares * float(closes.max()), cash)
-        ledgers = np.zeros((len(accounts), 2, days), exact)
-        np.add.at(ledgers.reshape(-1), account_of[holding] * 2 * days + day, shares.astype(exact)[holding] * closes)
-        np.add.at(ledgers[:, 1], (account_of, since), cash.astype(exact))
-        first_day = np.full(len(accounts), days, "int32")
-        np.minimum.at(first_day, account_of, since)
-        yield pa.record_batch({"account_id": accounts, "since": first_day, "ledger": list(map(pickle.dumps, ledgers))})
+def _as_lists(matrix: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype="int32") * matrix.shape[1], matrix.ravel())
+
+
+def _as_halves(ledgers: np.ndarray) -> dict[str, pa.ListArray]:
+    """Rows of integers as ``low + high * 2**63``. Where 64 bits will do, ``high`` is left empty."""
+    low, high = (ledgers % 2**63, ledgers >> 63) if ledgers.dtype == object else (ledgers, ledgers[:, :0])
+    return {"low": _as_lists(low.astype(np.int64)), "high": _as_lists(high.astype(np.int64))}
+
+
+def _from_halves(ledgers: pa.StructArray) -> np.ndarray:
+    low, high = ledgers.field("low").flatten().to_numpy().reshape(len(ledgers), -1), ledgers.field("high")
+    if (is_wide := high.value_lengths().to_numpy() > 0).any():
+        low = low.astype(object)
+        low[is_wide] += high.flatten().to_numpy().astype(object).reshape(-1, low.shape[1]) << 63
+    return low
+
+
+def _history_rows(rows: pa.Table, histories: pa.Table, days: int) -> tuple[np.ndarray, np.ndarray]:
+    """The histories as a matrix, and each row's place in it. Place -1, of unknown tickers, is all zeros."""
+    matrix = pc.list_flatten(histories["history"]).to_numpy().reshape(len(histories), days)
+    return np.pad(matrix, [(0, 1), (0, 0)]), pc.index_in(rows["ticker"], histories["ticker"]).fill_null(-1).to_numpy()
+
+
+def partial_marks(flows: pa.Table, histories: pa.Table, days: int) -> pa.Table:
+    """Sum trades into each account's ledger: its value on every day, followed by the cash it moved on every day."""
+    closes, ticker = _history_rows(flows, histories, days)
+    accounts, account = np.unique(flows["account_id"].to_numpy(), return_inverse=True)
+    since, shares, cash = flows["since"].to_numpy(), flows["shares"].to_numpy(), _as_integers(flows["cash"])
+    exact = _integer_type(shares * closes.max(axis=1, initial=1).astype("float64")[ticker], cash)
+    ledgers, first_day = np.zeros((len(accounts), 2 * days), exact), np.full(len(accounts), days, "int32")
+    np.add.at(ledgers, (account, days + since), cash.astype(exact))
+    np.minimum.at(first_day, account, since)
+
+    # After each trade, its position has a new size that lasts until the position's next trade.
+    order = np.lexsort((since, ticker, account))
+    account, ticker, since, shares = account[order], ticker[order], since[order], shares[order].astype(exact)
+    opens = (np.diff(account, prepend=-1) != 0) | (np.diff(ticker, prepend=0) != 0)
+    held = np.cumsum(shares) - (np.cumsum(shares) - shares)[opens][np.cumsum(opens) - 1]
+    lengths = np.where(np.roll(opens, -1), days, np.roll(since, -1)) - since
+    for rows in np.array_split(np.arange(len(order)), len(order) // _ROWS_AT_ONCE + 1):
+        row, ends = np.repeat(rows, lengths[rows]), np.cumsum(lengths[rows])
+        day = np.arange(len(row)) + np.repeat(since[rows] + lengths[rows] - ends, lengths[rows])
+        np.add.at(ledgers.reshape(-1), account[row] * 2 * days + day, held[row] * closes[ticker[row], day])
+    return pa.table({"account_id": accounts, "since": first_day, **_as_halves(ledgers)})
 
 
 def daily_marks(batches: Iterator[pa.RecordBatch], epoch_days: list[int]) -> Iterator[pa.RecordBatch]:
@@ -62,10 +91,10 @@ def daily_marks(batches: Iterator[pa.RecordBatch], epoch_days: list[int]) -> Ite
     for batch in batches:
         for start in range(0, len(batch), _ACCOUNTS_PER_OUTPUT_BATCH):
             accounts = batch.slice(start, _ACCOUNTS_PER_OUTPUT_BATCH)
-            parts = np.stack(list(map(pickle.loads, accounts["ledgers"].flatten().to_pylist())))
+            parts = _from_halves(accounts["ledgers"].flatten())
             counts = accounts["ledgers"].value_lengths().to_numpy()
             ledgers = np.add.reduceat(parts.astype(_integer_type(parts)), np.cumsum(counts) - counts)
-            value, cash = ledgers[:, 0], np.cumsum(ledgers[:, 1], axis=1)
+            value, cash = ledgers[:, : len(dates)], np.cumsum(ledgers[:, len(dates) :], axis=1)
             pnl, is_open = value + cash, np.arange(len(dates)) >= accounts["since"].to_numpy()[:, None]
             peak = np.maximum.accumulate(np.where(is_open, pnl, pnl.min()), axis=1)
             account, day = np.nonzero(is_open)
@@ -81,21 +110,18 @@ def daily_marks(batches: Iterator[pa.RecordBatch], epoch_days: list[int]) -> Ite
             )
 
 
-def partial_profits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sum positions into each account's count, value and ``profits`` under every scenario."""
-    for batch in batches:
-        accounts, starts, counts = np.unique(batch["account_id"].to_numpy(), return_index=True, return_counts=True)
-        values, moves = batch["value"].to_numpy(), batch["history"].flatten().to_numpy().reshape(len(batch), -1)
-        profits = np.add.reduceat(values[:, None] * moves, starts)
-        offsets = np.arange(len(accounts) + 1, dtype="int32") * moves.shape[1]
-        yield pa.record_batch(
-            {
-                "account_id": accounts,
-                "positions": counts,
-                "market_value": np.add.reduceat(values, starts),
-                "profits": pa.ListArray.from_arrays(offsets, profits.ravel()),
-            }
-        )
+def partial_profits(positions: pa.Table, histories: pa.Table, days: int) -> pa.Table:
+    """Sum the priced positions into each account's count, value and ``profits`` under every scenario."""
+    positions = positions.filter(pc.is_in(positions["ticker"], histories["ticker"])).sort_by("account_id")
+    moves, ticker = _history_rows(positions, histories, days)
+    accounts, account, counts = np.unique(positions["account_id"].to_numpy(), return_inverse=True, return_counts=True)
+    values = positions["shares"].to_numpy() * histories["last_close"].to_numpy()[ticker]
+    profits = np.zeros((len(accounts), days))
+    for rows in (slice(start, start + _ROWS_AT_ONCE) for start in range(0, len(values), _ROWS_AT_ONCE)):
+        present, starts = np.unique(account[rows], return_index=True)
+        profits[present] += np.add.reduceat(values[rows, None] * moves[ticker[rows]], starts)
+    columns = [accounts, counts, np.bincount(account, values).astype("float64"), _as_lists(profits)]
+    return pa.table(columns, ["account_id", "positions", "market_value", "profits"])
 
 
 def quantile_of_sum(parts: pa.Array, share: float) -> pa.Array:

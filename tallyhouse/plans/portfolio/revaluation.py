@@ -1,10 +1,12 @@
 """Valuing every account on every market day: as it was (mark to market), or as it is now (value at risk).
 
 Both multiply each position by its ticker's whole history. Joining positions to daily rows would shuffle
-positions times days rows. Instead each history travels as one array, positions are brought together by account,
-and NumPy sums the arrays within the task. A large account is summed in parts, which a second step adds up.
+positions times days rows. Instead a task gets a bucket of tickers' histories, as arrays, and the positions in those
+tickers of a share of the accounts. NumPy sums them per account there, and only the sums are shuffled on.
 """
 
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -13,15 +15,19 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import integer_array, present, record
 from tallyhouse.functions.numbers import MONEY, VALUATION, as_price, or_zero
-from tallyhouse.operators.sizing import fits_broadcast
-from tallyhouse.operators.skew import HotKeys, colocate
+from tallyhouse.operators.sizing import shuffle_partitions
+from tallyhouse.operators.skew import HotKeys
 from tallyhouse.plans.markets.prices import daily_closes, usable_quotes, with_returns
 from tallyhouse.plans.portfolio.kernels import daily_marks, partial_marks, partial_profits, quantile_of_sum
-from tallyhouse.plans.portfolio.trades import current_trades, join_on_ticker
-from tallyhouse.session import run_together
+from tallyhouse.plans.portfolio.trades import current_trades
 from tallyhouse.sources.raw import read_table
 from tallyhouse.sources.scratch import materialize
 
+# The most daily values that a task should hold, as histories or as sums: 32 MB of each.
+_VALUES_PER_TASK = 4_000_000
+
+_LEDGER = "account_id bigint, since int, low array<bigint>, high array<bigint>"
+_PROFITS = "account_id bigint, positions bigint, market_value double, profits array<double>"
 _MARKS = f"""
     account_id bigint, mark_date date, market_value {VALUATION}, net_cashflow {MONEY}, pnl {VALUATION},
     drawdown {VALUATION}"""
@@ -78,31 +84,20 @@ def mark_to_market(raw_trades: DataFrame, prices: DataFrame) -> DataFrame:
     A ticker without a price that day keeps its latest close, and adds nothing before it has one. Commissions
     and splits are left out.
     """
-    calendar, hot_accounts = run_together(
-        prices.sparkSession,
-        lambda: MarketCalendar.of(usable_quotes(prices)),
-        lambda: HotKeys.of(raw_trades, ["account_id"]),
-    )
+    calendar = MarketCalendar.of(usable_quotes(prices))
     days, epoch_days = len(calendar), calendar.epoch_days
-    position = Window.partitionBy("account_id", "_part", "ticker").orderBy("since")
     flows = (
         current_trades(raw_trades)
-        .groupBy("account_id", "ticker", calendar.slot("trade_date").alias("since"))
-        .agg(F.sum("shares").alias("shares"), _in_units(F.sum("cash")).alias("cash"))
+        .withColumns({"since": calendar.slot("trade_date"), "cash": _in_units(F.col("cash"))})
         .where(present("since"))
-    )
-    holdings = colocate(flows, ["account_id"], "ticker", hot_accounts).withColumns(
-        {"shares": F.sum("shares").over(position), "days": F.lead("since", 1, days).over(position) - F.col("since")}
+        .select("account_id", "ticker", "since", "shares", "cash")
     )
     close = or_zero(_in_units(as_price("close_price"))).cast("bigint")
     closes = materialize(calendar.histories(daily_closes(prices), close, carry=True))
-    while_held = F.coalesce(F.slice("history", F.col("since") + 1, "days"), F.array_repeat(F.lit(0), "days"))
-    priced = join_on_ticker(holdings, closes, raw_trades).withColumn("history", while_held)
     return (
-        _by_account(priced, closes, hot_accounts)
-        .mapInArrow(lambda batches: partial_marks(batches, days), "account_id bigint, since int, ledger binary")
+        _sum_per_account(flows, closes, raw_trades, days, partial_marks, _LEDGER)
         .groupBy("account_id")
-        .agg(F.min("since").alias("since"), F.collect_list("ledger").alias("ledgers"))
+        .agg(F.min("since").alias("since"), F.collect_list(F.struct("low", "high")).alias("ledgers"))
         .mapInArrow(lambda batches: daily_marks(batches, epoch_days), _MARKS)
     )
 
@@ -114,11 +109,7 @@ def value_at_risk(raw_trades: DataFrame, prices: DataFrame, confidence_pct: int
     """
     if not 0 < confidence_pct < 100:
         raise ValueError("confidence_pct must lie between 0 and 100")
-    series, hot_accounts = run_together(
-        prices.sparkSession,
-        lambda: materialize(with_returns(daily_closes(prices)).drop("volume")),
-        lambda: HotKeys.of(raw_trades, ["account_id"]),
-    )
+    series = materialize(with_returns(daily_closes(prices)).drop("volume"))
     returns = series.where(present("daily_return"))
     scenarios = MarketCalendar.of(returns)
     tickers = materialize(
@@ -128,18 +119,13 @@ def value_at_risk(raw_trades: DataFrame, prices: DataFrame, confidence_pct: int
         .withColumn("history", F.coalesce("history", F.array_repeat(F.lit(0.0), len(scenarios))))
     )
     held = current_trades(raw_trades).groupBy("account_id", "ticker").agg(F.sum("shares").alias("shares"))
-    positions = colocate(held.where(F.col("shares") != 0), ["account_id"], "ticker", hot_accounts)
-    valued = join_on_ticker(positions, tickers, raw_trades, "inner").withColumn(
-        "value", F.col("shares") * F.col("last_close")
-    )
 
     @F.arrow_udf("double")
     def bad_day(profits: pa.Array) -> pa.Array:
         return quantile_of_sum(profits, (100 - confidence_pct) / 100)
 
     return (
-        _by_account(valued, tickers, hot_accounts)
-        .mapInArrow(partial_profits, "account_id bigint, positions bigint, market_value double, profits array<double>")
+        _sum_per_account(held.where("shares != 0"), tickers, raw_trades, len(scenarios), partial_profits, _PROFITS)
         .groupBy("account_id")
         .agg(
             F.sum("positions").alias("positions"),
@@ -149,10 +135,28 @@ def value_at_risk(raw_trades: DataFrame, prices: DataFrame, confidence_pct: int
     )
 
 
-def _by_account(joined: DataFrame, histories: DataFrame, hot_accounts: HotKeys) -> DataFrame:
-    """Sort positions by account. They are still together if the histories were broadcast to them."""
-    together = joined if fits_broadcast(histories) else colocate(joined, ["account_id"], "ticker", hot_accounts)
-    return together.sortWithinPartitions("account_id")
+def _sum_per_account(
+    rows: DataFrame,
+    histories: DataFrame,
+    raw_trades: DataFrame,
+    days: int,
+    kernel: Callable[[pa.Table, pa.Table, int], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Run ``kernel(rows, histories, days)`` for each bucket of tickers and each lane of accounts.
+
+    A bucket's histories are copied once for each lane, never for each position. A very large account is divided
+    among several lanes by ticker.
+    """
+    accounts = raw_trades.agg(F.approx_count_distinct("account_id")).first()[0]
+    buckets = max(math.ceil(histories.count() * days / _VALUES_PER_TASK), 1)
+    lanes = max(math.ceil(accounts * days / _VALUES_PER_TASK), math.ceil(2 * shuffle_partitions(rows) / buckets))
+    bucket = F.pmod(F.hash("ticker"), F.lit(buckets))
+    part = F.pmod(F.xxhash64("ticker"), HotKeys.of(raw_trades, ["account_id"]).parts("account_id"))
+    dealt = rows.withColumns({"bucket": bucket, "lane": F.pmod(F.hash("account_id", part), F.lit(lanes))})
+    copied = histories.withColumns({"bucket": bucket, "lane": F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))})
+    tasks = dealt.groupBy("bucket", "lane").cogroup(copied.groupBy("bucket", "lane"))
+    return tasks.applyInArrow(lambda own_rows, own_histories: kernel(own_rows, own_histories, days), schema)
 
 
 def daily_mark_to_market(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import holds, present
 from tallyhouse.functions.dates import duration_seconds
 from tallyhouse.functions.numbers import or_zero
-from tallyhouse.operators.graph import longest_paths, shortest_paths
+from tallyhouse.operators.graph import labels_reached, longest_paths, shortest_paths
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.session import run_together
 from tallyhouse.sources.raw import read_table
@@ -47,16 +47,12 @@ def inherited_lags(tables: DataFrame) -> DataFrame:
     """
     inherits, declared = F.upper("target_lag") == "DOWNSTREAM", duration_seconds("target_lag").alias("declared_sec")
     into_inheritors = lookup_join(reads(tables), _as(tables.where(inherits), "target"), ["target"], "semi")
-    demands = (
-        lookup_join(shortest_paths(into_inheritors), _as(tables, "source", declared), ["source"])
-        .groupBy(F.col("target").alias("qualified_name"))
-        .agg(F.min("declared_sec").alias("demanded_sec"))
-    )
+    goals = _as(tables, "node", declared.alias("label")).where(present("label"))
+    demands = labels_reached(into_inheritors.toDF("target", "source"), goals, least_only=True)
     return (
         tables.where(present("target_lag"))
         .select("qualified_name", declared)
-        .join(demands, "qualified_name", "left")
-        .select("qualified_name", "declared_sec", F.coalesce("demanded_sec", "declared_sec").alias("effective_sec"))
+        .join(demands.toDF("qualified_name", "effective_sec"), "qualified_name", "left")
     )
 
 
@@ -68,13 +64,11 @@ def layers(tables: DataFrame) -> DataFrame:
     """
     is_suspended = holds(F.col("scheduling_state") == "SUSPENDED")
     edges = lookup_join(reads(tables), _as(tables, "target"), ["target"], "semi")
-    depths, reached = run_together(tables.sparkSession, lambda: longest_paths(edges), lambda: shortest_paths(edges))
-    stalls = (
-        lookup_join(reached, _as(tables.where(is_suspended), "target"), ["target"], "semi")
-        .where(F.col("source") != F.col("target"))
-        .groupBy("source")
-        .count()
+    suspended = _as(tables.where(is_suspended), "node", F.col("qualified_name").alias("label"))
+    depths, reached = run_together(
+        tables.sparkSession, lambda: longest_paths(edges), lambda: labels_reached(edges, suspended)
     )
+    stalls = reached.where(F.col("node") != F.col("label")).groupBy(F.col("node").alias("source")).count()
     return (
         _as(tables, "source", "scheduling_state")
         .join(depths.withColumn("has_inputs", F.lit(True)), "source", "left")

@@ -2,12 +2,21 @@
 
 import re
 
+import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tallyhouse.catalog import JOBS, SQL
+from tallyhouse.operators import joins
 from tallyhouse.operators.joins import lookup_join, matching_rows
+from tallyhouse.operators.skew import HotKeys
 from tallyhouse.plans import costs, portfolio, workload
+from tallyhouse.plans.portfolio import revaluation
 from tallyhouse.session import settings
 from tallyhouse.sources.raw import read_table
+from tallyhouse.sources.schemas import SCHEMAS
+from tests.support import assert_matches_sql
 
 
 def plan_of(rows):
@@ -33,7 +42,8 @@ def test_five_triage_lists_take_one_scan_and_one_shuffle(spark, sample_dir):
     assert (plan.count("FileScan"), plan.count("Exchange ")) == (1, 1)
 
 
-def test_a_batch_pushes_its_key_range_into_the_scan_of_a_large_table(spark, sample_dir, as_if_large):
+def test_a_batch_pushes_its_key_range_into_the_scan_of_a_large_table(spark, sample_dir, as_if_large, monkeypatch):
+    monkeypatch.setattr(joins, "_LISTED_KEYS", 0)
     orders = read_table(spark, sample_dir, "raw_orders")
     times = spark.sql("VALUES (TIMESTAMP_NTZ '2026-03-08 02:30:00.000001') AS batch(order_ts)")
     assert "GreaterThanOrEqual(order_ts,2026-03-08T02:30:00.000001)" in plan_of(matching_rows(orders, times))
@@ -45,3 +55,51 @@ def test_a_lookup_is_broadcast_by_its_true_size(spark, sample_dir):
         few, many = (lookup_join(trades, trades.groupBy(key).agg(F.count("*")), [key]) for key in ("side", "trade_id"))
         assert "BroadcastHashJoin" in plan_of(few)
         assert "Broadcast" not in plan_of(many)
+
+
+def test_hundreds_of_hot_keys_are_all_split_when_there_are_partitions_for_them(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": 2000}):
+        assert len(HotKeys.of(spark.range(50_000).selectExpr("id % 500 AS key"), ["key"]).parts_by_hash) == 500
+
+
+@pytest.mark.parametrize("job", ["portfolio_value_at_risk", "daily_mark_to_market"])
+def test_revaluation_never_joins_histories_to_positions(spark, tiny_dir, as_if_large, monkeypatch, job):
+    monkeypatch.setattr(revaluation, "_VALUES_PER_TASK", 1000)
+    rows = JOBS[job](spark, tiny_dir)
+    assert "Join" not in plan_of(rows)
+    assert_matches_sql(rows, SQL[job], tiny_dir, 1e-6)
+
+
+def rows_read_by(spark, action):
+    """How many rows the tasks of an action read from files."""
+    context = spark.sparkContext
+
+    def newest_stage():
+        return context.runJob(context.range(1, numSlices=1), lambda _: [TaskContext.get().stageId()])[0]
+
+    first, _, last = newest_stage(), action(), newest_stage()
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    ran = [stage for stage in range(first, last) if context.statusTracker().getStageInfo(stage)]
+    return sum(context._jsc.sc().statusStore().lastStageAttempt(stage).inputRecords() for stage in ran)
+
+
+@pytest.mark.parametrize(
+    "job", ["order_marts_refresh", "running_customer_total", "latest_order_per_customer", "trade_ohlcv_bars"]
+)
+def test_ten_new_rows_read_little_of_a_large_stored_table(spark, inbox, output, job):
+    def land_numbered(first, count):
+        rows = spark.range(first, first + count, 1, 1).selectExpr(
+            *[f"id % 200000 AS {key}" for key in ("order_id", "customer_id", "user_id", "trade_id")],
+            *[f"date_add('2026-01-01', int(id % 200000 / 2000)) AS {day}" for day in ("order_ts", "trade_date")],
+            *["id AS _seq", "'shipped' AS order_status", "id % 50 AS ticker", "1 AS price", "1 AS quantity"],
+        )
+        for table in ("raw_orders", "raw_users", "raw_trades"):
+            known = [field for field in StructType.fromDDL(SCHEMAS[table]) if field.name in rows.columns]
+            typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in known])
+            typed.write.parquet(f"{inbox}/{table}.parquet", "append")
+
+    land_numbered(0, 200_000)
+    JOBS[job](spark, inbox, output)
+    land_numbered(323_456, 10)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        assert 0 < rows_read_by(spark, lambda: JOBS[job](spark, inbox, output)) < 100_000
