@@ -4,7 +4,7 @@ Probes are sent to shards, each shard scores them against its own rows, and only
 pairs that are compared never become rows.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.sizing import shuffle_partitions
+from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.sizing import estimated_bytes, fits_broadcast, shuffle_partitions
 
 MAX_PROBES_PER_TASK = 100_000
+SHARD_BYTES = 8 * 1024**2
 
 
 def search_shards(
@@ -38,8 +40,7 @@ def search_shards(
     if probe_count > MAX_PROBES_PER_TASK:
         demand = probes.groupBy("shard").agg(F.ceil(F.count("*") / MAX_PROBES_PER_TASK).alias("copies"))
         one_copy, every_copy = F.array(F.pmod(F.xxhash64("id"), "copies") + 1), F.sequence(F.lit(1), "copies")
-        # One short row per shard, so fewer than the job has tasks.
-        both = both.join(F.broadcast(demand), "shard")
+        both = lookup_join(both, demand, ["shard"])
         both = both.withColumn("copy", F.explode(F.when(F.col("is_probe"), one_copy).otherwise(every_copy)))
         task.append("copy")
     no_answers = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
@@ -51,3 +52,26 @@ def search_shards(
     # Dealt out in turn: hashing only a few shards would give some tasks several and others none.
     dealt = both.withColumn("turn", sum(map(F.col, task)).cast("int")).repartitionById(shuffle_partitions(both), "turn")
     return dealt.groupBy("turn", *task).applyInArrow(search, schema)
+
+
+def search_everywhere(
+    collection: DataFrame, probes: DataFrame, answer: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Call ``answer(rows, probes)`` so that every stored probe meets every stored row once. Both have an ``id``.
+
+    Probes within the session's broadcast limit are taken to the rows where they lie. Beyond it, the collection is
+    sharded and the probes visit the shards in blocks.
+    """
+    spark = collection.sparkSession
+    if fits_broadcast(probes):
+        shared = spark.sparkContext.broadcast(probes.toArrow())
+
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches if len(shared.value) else ():
+                yield from answer(pa.table(batch), shared.value).to_batches()
+
+        return collection.mapInArrow(search, schema)
+    shards = max(spark.sparkContext.defaultParallelism, estimated_bytes(collection) // SHARD_BYTES + 1)
+    sharded = collection.withColumn("shard", F.pmod(F.hash("id"), F.lit(shards)))
+    visits = probes.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+    return search_shards(sharded, visits, probes.count(), answer, schema)

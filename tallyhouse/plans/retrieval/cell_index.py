@@ -11,19 +11,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import integer_array
-from tallyhouse.plans.retrieval.kernels import true_columns, unit_rows
 from tallyhouse.operators.sharded_search import search_shards
+from tallyhouse.plans.retrieval.kernels import true_columns, unit_rows
 from tallyhouse.plans.retrieval.vectors import with_direction, with_features
 from tallyhouse.sources.scratch import materialize
 
-# The centres go to every task; this keeps them to 2 MB at 64 dimensions.
-MAX_CELLS = 4096
 MAX_SHARD_VECTORS = 200_000
-TRAINING_VECTORS_PER_CELL = 40
+CELLS_PER_SHARD = 4
 SEED = 1
 
-# Turns a matrix of cosines between probes and centres into a mask of the cells that each probe visits.
-CellChoice = Callable[[np.ndarray], np.ndarray]
+# Added to every angle bound, since arccos magnifies rounding errors near 0.
+_ANGLE_SLACK = 1e-6
 
 
 @dataclass(frozen=True)
@@ -51,7 +49,8 @@ class CellIndex:
         The cells are laid end to end and cut into shards of equal size. So small cells share a shard, and a
         crowded one is spread over several.
         """
-        centres = _learn_centres(vectors, size)
+        per_shard = min(MAX_SHARD_VECTORS, math.ceil(size / vectors.sparkSession.sparkContext.defaultParallelism))
+        centres = _learn_centres(vectors, CELLS_PER_SHARD * math.ceil(size / per_shard))
 
         @F.arrow_udf("cell int, angle double")
         def nearest_centre(embeddings: pa.Array) -> pa.Array:
@@ -64,7 +63,6 @@ class CellIndex:
         for cell, count, radius in placed.groupBy("cell").agg(F.count("*"), F.max("angle")).collect():
             sizes[cell], radii[cell] = count, radius
 
-        per_shard = min(MAX_SHARD_VECTORS, math.ceil(size / vectors.sparkSession.sparkContext.defaultParallelism))
         ends = np.cumsum(sizes)
         cell_start, cell_size = (integer_array(values)[F.col("cell")] for values in (ends - sizes, sizes))
         shard = F.floor((cell_start + F.pmod(F.xxhash64("id"), cell_size)) / per_shard).cast("int")
@@ -74,47 +72,34 @@ class CellIndex:
         ]
         return cls(placed.select("id", "embedding", "cell", shard.alias("shard")), sizes, centres, radii, shard_cells)
 
-    def search(
-        self,
-        probes: DataFrame,
-        choose_cells: CellChoice,
-        answer: Callable[[pa.Table, pa.Table], pa.Table],
-        schema: str,
-    ) -> DataFrame:
-        """Take each probe, itself a member, to the cells it chooses: once per shard, however many lie there."""
-        centres, shard_cells = self.centres, self.shard_cells
+    def compare_within(self, angle: float, answer: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+        """Have every two members that may be within an angle of each other meet, as a shard's row and a probe.
+
+        A member visits only its own cell and later ones, so two cells meet once, and of those only the cells that the
+        triangle inequality can't rule out. It goes to a shard once, however many of them lie there.
+        """
+        centres, shard_cells, reach = self.centres, self.shard_cells, self.radii + angle + _ANGLE_SLACK
+        least_cosine = np.where(reach < math.pi, np.cos(reach), -np.inf)
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                chosen = choose_cells(unit_rows(batch["embedding"]) @ centres.T)
+                directions, own_cells = unit_rows(batch["embedding"]), batch["cell"].to_numpy()[:, None]
                 for shard, cells in enumerate(shard_cells):
-                    here = chosen[:, cells.start : cells.stop]
+                    here = (own_cells <= cells) & (directions @ centres[cells].T >= least_cosine[cells])
                     if (rows := np.flatnonzero(here.any(axis=1))).size:
                         visits = batch.take(rows).append_column("cells", true_columns(here[rows], cells.start))
                         yield visits.append_column("shard", pa.array(np.full(len(rows), shard, "int32")))
 
-        visits = probes.select("id", "embedding").mapInArrow(
-            route, "id bigint, embedding array<float>, cells array<int>, shard int"
+        visits = self.members.select("id", "embedding", "cell").mapInArrow(
+            route, "id bigint, embedding array<float>, cell int, cells array<int>, shard int"
         )
         return search_shards(self.members, visits, int(self.sizes.sum()), answer, schema)
 
 
-def closest_cells(count: int) -> CellChoice:
-    """Chooses the ``count`` cells whose centres are most similar to the probe."""
-
-    def choose(cosines: np.ndarray) -> np.ndarray:
-        rank = min(count, cosines.shape[1])
-        return cosines >= np.partition(cosines, -rank, axis=1)[:, [-rank]]
-
-    return choose
-
-
-def _learn_centres(vectors: DataFrame, size: int) -> np.ndarray:
-    """About the square root of ``size`` centres. They only steer the search, so a few steps on a sample will do."""
-    cells = min(MAX_CELLS, max(2, math.isqrt(size)))
-    sample = vectors.sample(min(1.0, cells * TRAINING_VECTORS_PER_CELL / size), SEED)
+def _learn_centres(vectors: DataFrame, cells: int) -> np.ndarray:
+    """Up to so many centres, from all the vectors. They decide only the cost of a search, so a few steps will do."""
     kmeans = KMeans(k=cells, initMode="random", maxIter=3, seed=SEED, solver="row")
-    centres = np.array(kmeans.fit(with_features(with_direction(sample))).clusterCenters())
+    centres = np.array(kmeans.fit(with_features(with_direction(vectors))).clusterCenters())
     # Opposite vectors can average to nothing; any direction serves for such a centre.
     centres[~centres.any(axis=1)] = 1
     return centres / np.linalg.norm(centres, axis=1, keepdims=True)

@@ -1,28 +1,38 @@
-"""Predicting labels from embeddings with multinomial logistic regression.
+"""Predicting labels from embeddings by kernel ridge regression, one label against the rest.
 
-The model is stored as two plain tables: ``label_weights``, and ``label_exceptions``. The second is normally empty.
-If the regression does no better on its training rows than always guessing the commonest label, it holds the
-training vectors whose known label the regression would get wrong, so that at least those are labelled rightly.
+A vector's features are its direction and random waves of many lengths over it, so that labels needn't be separable by
+a plane. Every task sums its share of the normal equations. Their left side has a fixed size and is shared by all
+labels; their right side is one row per label and stays distributed. The model is the plain table ``label_weights``.
 """
 
+import sys
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import cloudpickle
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import first_label, integer_array, present
-from tallyhouse.plans.retrieval.kernels import unit_rows
-from tallyhouse.operators.joins import lookup_join
-from tallyhouse.plans.retrieval.vectors import DIMENSIONS, read_embeddings, with_direction, with_features
+from tallyhouse.functions.columns import first_label, present
+from tallyhouse.plans.retrieval.kernels import as_lists, unit_rows
+from tallyhouse.plans.retrieval.vectors import read_embeddings
 from tallyhouse.sources.scratch import materialize, output_or_scratch
 from tallyhouse.sources.stored import StoredTable, write_tables
 
-# The weights go to every task; this keeps them to 5 MB at 64 dimensions.
-MAX_LABELS = 10_000
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 TEST_EVERY = 5
-REGULARISATION = 0.001
-MAX_STEPS = 30
+WAVES = 512
+RIDGE = 0.01
+# A task scores against so many labels at once, whose weights take 5 MB.
+LABELS_PER_BLOCK = 1000
+
+# The waves count for less than the direction, so that they take up only what no plane explains.
+_WAVE_STRENGTH = 0.3
+_GUESS = "struct<score double, label int>"
 
 
 def with_split(embeddings: DataFrame) -> DataFrame:
@@ -31,69 +41,80 @@ def with_split(embeddings: DataFrame) -> DataFrame:
     return embeddings.withColumn("data_split", first_label(splits, "train"))
 
 
-def _fit_weights(train: DataFrame, labels: list[int]) -> DataFrame:
-    intercepts, weights = np.zeros(len(labels)), np.zeros((len(labels), DIMENSIONS))
-    if len(labels) > 1:
-        numbered = train.withColumn("label", F.array_position(integer_array(labels), F.col("label")) - 1)
-        regression = LogisticRegression(family="multinomial", regParam=REGULARISATION, maxIter=MAX_STEPS, tol=1e-4)
-        model = regression.fit(with_features(with_direction(numbered)))
-        intercepts, weights = model.interceptVector.toArray(), model.coefficientMatrix.toArray()
-    columns = {"label": labels, "intercept": intercepts, "weights": weights.tolist()}
-    return train.sparkSession.createDataFrame(pa.table(columns), "label int, intercept double, weights array<double>")
-
-
-def _regress(embeddings: DataFrame, label_weights: DataFrame) -> DataFrame:
-    model = sorted(label_weights.collect())
-    if not model:
-        unknown = F.lit(None)
-        return embeddings.withColumns({"predicted_label": unknown.cast("int"), "confidence": unknown.cast("double")})
-    labels, intercepts, weights = (np.array(values) for values in zip(*model, strict=True))
-
-    @F.arrow_udf("predicted_label int, confidence double")
-    def likeliest(vectors: pa.Array) -> pa.Array:
-        logits = np.einsum("vd,ld->vl", unit_rows(vectors), weights) + intercepts
-        confidence = 1 / np.exp(logits - logits.max(axis=1, keepdims=True)).sum(axis=1)
-        found = [labels[logits.argmax(axis=1)].astype("int32"), confidence]
-        return pa.StructArray.from_arrays(found, ["predicted_label", "confidence"])
-
-    return embeddings.withColumn("guess", likeliest("embedding")).select(*embeddings.columns, "guess.*")
-
-
-def _mislabelled(guesses: DataFrame) -> DataFrame:
-    """The distinct vectors whose commonest label isn't the one guessed, with that label and its share."""
-    votes = guesses.groupBy("embedding", "predicted_label", "label").count()
-    commonest = votes.groupBy("embedding", "predicted_label").agg(
-        F.max_by("label", F.struct("count", "label")).alias("known_label"),
-        (F.max("count") / F.sum("count")).alias("known_share"),
-    )
-    return commonest.where(F.col("known_label") != F.col("predicted_label")).drop("predicted_label")
+def _features(embeddings: pa.Array) -> np.ndarray:
+    directions, random = unit_rows(embeddings), np.random.RandomState(0)
+    frequencies = random.normal(size=(directions.shape[1], WAVES)) * np.geomspace(1, 64, WAVES)
+    waves = np.cos(directions @ frequencies + random.uniform(0, 2 * np.pi, WAVES))
+    return np.column_stack([np.ones(len(directions)), directions, waves * _WAVE_STRENGTH * np.sqrt(2 / WAVES)])
+
+
+def _as_rows(matrix: np.ndarray) -> pa.Array:
+    return as_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
+
+
+def _partial_equations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sum of the features for each ``label``, and each ``row`` of the sum of their outer products."""
+
+    def rows(matrix: np.ndarray, **keys: np.ndarray) -> pa.RecordBatch:
+        absent = pa.nulls(len(matrix), pa.int32())
+        return pa.record_batch({"label": absent, "row": absent, "sums": _as_rows(matrix)} | keys)
+
+    products = 0
+    for batch in batches:
+        batch = batch.sort_by("label")
+        features, (labels, starts) = _features(batch["embedding"]), np.unique(batch["label"], return_index=True)
+        products += features.T @ features
+        yield rows(np.add.reduceat(features, starts), label=labels)
+    if np.ndim(products):
+        yield rows(products, row=np.arange(len(products), dtype="int32"))
 
 
 def train_classifier(train: DataFrame, model_dir: str) -> int | None:
     """Learn from usable, labelled vectors, store the model, and return their commonest label."""
-    spark = train.sparkSession
-    counts = dict(train.groupBy("label").count().orderBy(F.desc("count"), "label").take(MAX_LABELS + 1))
-    if len(counts) > MAX_LABELS:
-        raise ValueError(f"over {MAX_LABELS} different labels are too many to classify")
-    weights = StoredTable(spark, f"{model_dir}/label_weights").overwrite(_fit_weights(train, list(counts)).coalesce(1))
-    guesses = _regress(train, weights)
-    right = guesses.where(F.col("predicted_label") == F.col("label")).count()
-    has_learnt = right > max(counts.values(), default=0)
-    write_tables(model_dir, label_exceptions=_mislabelled(guesses.limit(0) if has_learnt else guesses))
-    return next(iter(counts), None)
+    equations = materialize(
+        train.select("label", "embedding")
+        .mapInArrow(_partial_equations, "label int, row int, sums array<double>")
+        .groupBy("label", "row")
+        .agg(vector_to_array(Summarizer.sum(array_to_vector(F.col("sums")))).alias("sums"))
+    )
+    products = [sums for _, sums in sorted(equations.where(present("row")).select("row", "sums").collect())]
+    inverse = np.linalg.inv(products + RIDGE * np.eye(len(products)))
+
+    @F.arrow_udf("array<double>")
+    def solved(sums: pa.Array) -> pa.Array:
+        return _as_rows(sums.flatten().to_numpy().reshape(len(sums), -1) @ inverse)
+
+    # The first feature is 1, so its sum is the label's number of rows.
+    model = equations.where(present("label")).select("label", F.col("sums")[0], solved("sums"))
+    stored = write_tables(model_dir, label_weights=model.toDF("label", "rows", "weights"))["label_weights"]
+    return stored.agg(F.min_by("label", F.struct(-F.col("rows"), "label"))).first()[0]
+
+
+def _best_guess(block: DataFrame) -> Column:
+    """The highest score, and its label, among a block of the model's labels."""
+    model = block.select("label", "weights").toArrow().sort_by([("label", "descending")])
+    arrays = model["label"].to_numpy(), np.array(model["weights"].to_pylist())
+    shared = block.sparkSession.sparkContext.broadcast(arrays)
+
+    @F.arrow_udf(_GUESS)
+    def guess(embeddings: pa.Array) -> pa.Array:
+        labels, weights = shared.value
+        # Rounding hides the last bits, which depend on a vector's place in its batch.
+        scores = (_features(embeddings) @ weights.T).round(6)
+        return pa.StructArray.from_arrays([scores.max(axis=1), labels[scores.argmax(axis=1)]], ["score", "label"])
+
+    return guess("embedding") if len(model) else F.lit(None)
 
 
 def classify(embeddings: DataFrame, model_dir: str) -> DataFrame:
-    """Add ``predicted_label`` and ``confidence`` from a stored model to usable vectors."""
-    weights, exceptions = (
-        StoredTable(embeddings.sparkSession, f"{model_dir}/{name}").read()
-        for name in ("label_weights", "label_exceptions")
-    )
-    return lookup_join(_regress(embeddings, weights), exceptions, ["embedding"], "left", profile=embeddings).select(
-        *embeddings.columns,
-        F.coalesce("known_label", "predicted_label").alias("predicted_label"),
-        F.coalesce("known_share", "confidence").alias("confidence"),
-    )
+    """Add ``predicted_label`` and ``confidence``, its estimated probability, from a stored model to usable vectors."""
+    model = StoredTable(embeddings.sparkSession, f"{model_dir}/label_weights").read()
+    blocks, guessed = -(-model.count() // LABELS_PER_BLOCK), embeddings.withColumn("guess", F.lit(None).cast(_GUESS))
+    for block in range(blocks):
+        rival = _best_guess(model.where(F.pmod(F.hash("label"), F.lit(blocks)) == block))
+        guessed = (materialize(guessed) if block else guessed).withColumn("guess", F.greatest("guess", rival))
+    confidence = F.when(present("guess"), F.least(F.greatest("guess.score", F.lit(0.0)), F.lit(1.0)))
+    return guessed.withColumns({"predicted_label": F.col("guess.label"), "confidence": confidence}).drop("guess")
 
 
 def held_out_accuracy(scored: DataFrame, commonest_label: int | None) -> DataFrame:

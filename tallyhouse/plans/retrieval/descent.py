@@ -1,0 +1,57 @@
+"""The NumPy steps of nearest-neighbour descent. They are pickled by value, like the other kernels."""
+
+import sys
+from collections.abc import Callable, Iterator
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+
+from tallyhouse.plans.retrieval.kernels import as_lists, unit_rows
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def hyperplane_buckets(hashes: int, bits: int) -> Callable[[pa.Array], pa.Array]:
+    """A function that gives each vector a bucket for each hash: its side of ``bits`` random planes."""
+
+    def buckets(embeddings: pa.Array) -> pa.Array:
+        directions = unit_rows(embeddings)
+        planes = np.random.default_rng(0).normal(size=(directions.shape[1], hashes * bits))
+        sides = (directions @ planes > 0).reshape(len(directions), hashes, bits)
+        numbers = (sides << np.arange(bits)).sum(axis=2) * hashes + np.arange(hashes)
+        return as_lists(numbers.ravel(), np.full(len(numbers), hashes))
+
+    return buckets
+
+
+def compare_guests(length: int, meetings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Offer each guest of a meeting its best ``length`` fellow guests, as far as they beat its present list."""
+    for batch in meetings:
+        guests, offers = batch["guests"].flatten(), []
+        ids, to_beat = guests.field("id").to_numpy(), guests.field("to_beat").to_numpy()
+        for start, end in pairwise([0, *np.cumsum(batch["guests"].value_lengths())]):
+            directions = unit_rows(guests.field("embedding")[start:end])
+            cosines = (directions @ directions.T).clip(-1, 1)
+            np.fill_diagonal(cosines, -np.inf)
+            best = np.argsort(-cosines, axis=1)[:, :length]
+            guest, place = np.nonzero(np.take_along_axis(cosines, best, 1) > to_beat[start:end, None])
+            offers.append((start + guest, ids[start + best[guest, place]], cosines[guest, best[guest, place]]))
+        guest, others, cosines = map(np.concatenate, zip(*offers, strict=True))
+        guest, counts = np.unique(guest, return_counts=True)
+        lists = {"others": as_lists(others, counts), "cosines": as_lists(cosines, counts)}
+        yield pa.record_batch({"id": ids[guest], **lists})
+
+
+def keep_best(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut each row's ``others`` and ``cosines`` down to the best ``length`` distinct ones, in order."""
+    for batch in batches:
+        rows = batch["others"].value_parent_indices().to_numpy()
+        others, cosines = (batch[name].flatten().to_numpy() for name in ("others", "cosines"))
+        _, distinct = np.unique(rows * len(others) + np.unique(others, return_inverse=True)[1], return_index=True)
+        ranked = distinct[np.lexsort((-cosines[distinct], rows[distinct]))]
+        kept = ranked[np.arange(len(ranked)) - np.searchsorted(rows[ranked], rows[ranked]) < length]
+        counts = np.bincount(rows[kept], minlength=len(batch))
+        cut = {"others": as_lists(others[kept], counts), "cosines": as_lists(cosines[kept], counts)}
+        yield pa.record_batch({name: cut.get(name, batch[name]) for name in batch.column_names})

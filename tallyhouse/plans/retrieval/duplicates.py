@@ -1,51 +1,33 @@
 """Grouping vectors that are linked, directly or in chains, by a high cosine similarity. The groups are exact.
 
-Two things spare comparisons without losing a link that matters. At a high threshold, the triangle inequality
-rules out most cells. At a low one nearly everything falls into one giant group, whose members needn't be
-compared with each other at all.
+The triangle inequality rules out the cells that are too far away, and each remaining pair of cells is compared once. A
+task reports only enough links to connect what it found, so even a giant group costs about one edge for each member.
 """
 
 import math
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.plans.retrieval.kernels import linked_members
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.plans.retrieval.cell_index import CellChoice, CellIndex, closest_cells
+from tallyhouse.plans.retrieval.cell_index import CellIndex
+from tallyhouse.plans.retrieval.kernels import linked_members
 from tallyhouse.plans.retrieval.vectors import distinct_embeddings, read_embeddings
 from tallyhouse.sources.scratch import materialize
 
-NEARBY_CELLS = 8
-
-# Added to every angle bound, since arccos magnifies rounding errors near 0.
-_ANGLE_SLACK = 1e-6
-
 
 def _components(vectors: DataFrame, threshold: float) -> DataFrame:
     """``node`` and ``component`` of the distinct vectors that have a link."""
     size = vectors.count()
     if size < 2:
         return vectors.sparkSession.createDataFrame([], "node bigint, component bigint")
-    index = CellIndex.build(vectors, size)
-
-    def links(probes: DataFrame, choose_cells: CellChoice) -> DataFrame:
-        return index.search(
-            probes,
-            choose_cells,
-            lambda members, visitors: linked_members(members, visitors, threshold),
-            "source bigint, target bigint",
-        )
-
-    rough = connected_components(links(index.members, closest_cells(NEARBY_CELLS)))
-    giant = rough.groupBy("component").count().orderBy(F.desc("count"), "component").limit(1)
-    settled = rough.join(F.broadcast(giant), "component", "semi").select(F.col("node").alias("id"))
-    reach = index.radii + math.acos(threshold) + _ANGLE_SLACK
-    least_cosine = np.where(reach < math.pi, np.cos(reach), -np.inf)
-    remaining = links(index.members.join(settled, "id", "anti"), lambda cosines: cosines >= least_cosine)
-    return connected_components(remaining.union(rough))
+    links = CellIndex.build(vectors, size).compare_within(
+        math.acos(threshold),
+        lambda members, visitors: linked_members(members, visitors, threshold),
+        "source bigint, target bigint",
+    )
+    return connected_components(links)
 
 
 def similarity_groups(embeddings: DataFrame, threshold: float) -> DataFrame:

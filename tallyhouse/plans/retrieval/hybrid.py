@@ -1,26 +1,24 @@
 """Ranking documents for questions by keywords and by vector similarity together.
 
 Common words make nearly every document a candidate for every question, so joining the two on terms would produce
-nearly all pairs. Instead the documents are sharded, and each shard sends back only its best few per question.
+nearly all pairs. Instead each document is one row of weighted terms, and each task scores its own documents and sends
+back only its best few per question.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.plans.retrieval.kernels import best_documents, best_keyword_scores
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.picking import top_per_group
-from tallyhouse.operators.sharded_search import search_shards
-from tallyhouse.operators.sizing import estimated_bytes, fits_broadcast, spread
+from tallyhouse.operators.sharded_search import search_everywhere
+from tallyhouse.operators.sizing import spread
+from tallyhouse.plans.retrieval.kernels import best_documents, best_keyword_scores
 from tallyhouse.plans.retrieval.vectors import DIMENSIONS, read_embeddings
 from tallyhouse.sources.raw import read_table
 from tallyhouse.sources.scratch import materialize
 
 # Scores that agree to this many places are tied, so that rounding noise doesn't decide a ranking.
 SCORE_PLACES = 9
-SHARD_BYTES = 8 * 1024**2
 
 
 def terms(text: str) -> Column:
@@ -29,51 +27,49 @@ def terms(text: str) -> Column:
 
 
 def _as_search_rows(weighted: DataFrame, embeddings: DataFrame) -> DataFrame:
-    """One stored row per ``id``: its ``terms``, their ``weights``, and any ``embedding`` with the same id."""
-    postings = F.collect_list(F.struct("term", "weight"))
-    rows = weighted.groupBy("id").agg(postings.term.alias("terms"), postings.weight.alias("weights"))
-    return materialize(rows.join(embeddings.select(F.col("vec_id").alias("id"), "embedding"), "id", "left"))
+    """Store each ``id`` with its ``terms``, their ``weights``, and any ``embedding`` with the same id."""
+    vectors = embeddings.select(F.col("vec_id").alias("id"), "embedding")
+    return materialize(weighted.toDF("id", "terms", "weights").join(vectors, "id", "left"))
+
 
+def _term_frequencies(documents: DataFrame) -> DataFrame:
+    """Each document's distinct terms and damped counts. Sorted within the row, equal terms form runs."""
+    words, starts = F.col("words"), F.col("starts")
+    run_starts = F.transform(words, lambda word, place: F.when(~word.eqNullSafe(F.get(words, place - 1)), place))
 
-def _weigh_terms(questions: DataFrame, documents: DataFrame, embeddings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Questions with the inverse document frequency of their terms, and documents with the frequency of those."""
-    asked = questions.select(F.col("item_id").alias("id"), F.explode(F.array_distinct(terms("text"))).alias("term"))
-    texts = spread(documents.select(F.col("doc_id").alias("id"), "text"), "id")
-    words, vocabulary = texts.select("id", F.explode(terms("text")).alias("term")), asked.select("term").distinct()
-    if fits_broadcast(vocabulary):
-        # Only a saving: the terms that no question has would add nothing to any score.
-        words = words.join(F.broadcast(vocabulary), "term", "semi")
-    frequency = words.groupBy("id", "term").agg((1 + F.log(F.count("*"))).alias("weight"))
-    indexed = _as_search_rows(frequency, embeddings)
-    holders = indexed.select(F.explode("terms").alias("term")).groupBy("term")
-    rarity = holders.agg(F.log(1 + documents.count() / F.count("*")).alias("weight"))
-    return _as_search_rows(lookup_join(asked, rarity, ["term"]), embeddings), indexed
+    def weight(start: Column, number: Column) -> Column:
+        return 1 + F.log(F.coalesce(F.get(starts, number + 1), F.size(words)) - start)
+
+    return (
+        spread(documents.select("doc_id", "text").dropna(), "doc_id")
+        .withColumn("words", F.sort_array(terms("text")))
+        .withColumn("starts", F.array_compact(run_starts))
+        .select("doc_id", F.transform(starts, lambda start: words[start]), F.transform(starts, weight))
+    )
+
+
+def _term_rarities(questions: DataFrame, indexed: DataFrame, document_count: int) -> DataFrame:
+    """Each question's distinct terms that some document has, and their inverse document frequencies."""
+    asked = questions.select("item_id", F.explode(F.array_distinct(terms("text"))).alias("term"))
+    held = lookup_join(indexed.select(F.explode("terms").alias("term")), asked.select("term").distinct(), ["term"])
+    rarity = held.groupBy("term").agg(F.log(1 + document_count / F.count("*")).alias("weight"))
+    postings = F.collect_list(F.struct("term", "weight"))
+    return lookup_join(asked, rarity, ["term"]).groupBy("item_id").agg(postings.term, postings.weight)
 
 
 def retrieve(questions: DataFrame, documents: DataFrame, embeddings: DataFrame, count: int = 5) -> DataFrame:
     """Each question's best documents among those that share a term with it. The ranking is exact.
 
     The score is the mean of the tf-idf score, relative to the question's best, and the cosine of the two usable
-    embeddings (0 without both). The first pass over the shards finds that best, and the second ranks.
+    embeddings (0 without both). The first pass over the documents finds that best, and the second ranks.
     """
-    weighted, indexed = _weigh_terms(questions, documents, embeddings)
-    cores = questions.sparkSession.sparkContext.defaultParallelism
-    shards = max(cores, math.ceil(estimated_bytes(indexed) / SHARD_BYTES))
-    sharded = indexed.withColumn("shard", F.pmod(F.hash("id"), F.lit(shards)))
-    every_shard, question_count = F.explode(F.sequence(F.lit(0), F.lit(shards - 1))), weighted.count()
-
-    best_per_shard = search_shards(
-        sharded.drop("embedding"),
-        weighted.drop("embedding").withColumn("shard", every_shard),
-        question_count,
-        best_keyword_scores,
-        "id bigint, best double",
-    )
-    scaled = materialize(weighted.join(best_per_shard.groupBy("id").agg(F.max("best").alias("best")), "id"))
-    candidates = search_shards(
-        sharded,
-        scaled.withColumn("shard", every_shard),
-        question_count,
+    indexed = _as_search_rows(_term_frequencies(documents), embeddings)
+    weighted = _as_search_rows(_term_rarities(questions, indexed, documents.count()), embeddings)
+    keywords = indexed.drop("embedding"), weighted.drop("embedding")
+    best_per_task = search_everywhere(*keywords, best_keyword_scores, "id bigint, best double")
+    candidates = search_everywhere(
+        indexed,
+        materialize(weighted.join(best_per_task.groupBy("id").agg(F.max("best").alias("best")), "id")),
         lambda held, asked: best_documents(held, asked, count, SCORE_PLACES, DIMENSIONS),
         "item_id bigint, doc_id bigint, keyword_score double, vector_score double",
     ).withColumn("score", (F.col("keyword_score") + F.col("vector_score")) / 2)

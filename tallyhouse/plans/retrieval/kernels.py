@@ -26,10 +26,14 @@ def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
+def as_lists(values: np.ndarray, counts: np.ndarray) -> pa.ListArray:
+    """Consecutive values as lists of the given lengths."""
+    return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(counts)]).astype("int32"), values)
+
+
 def true_columns(mask: np.ndarray, first: int) -> pa.ListArray:
     """For each row, the list of columns in which it is true, the leftmost column being number ``first``."""
-    offsets = np.concatenate([[0], np.cumsum(mask.sum(axis=1))])
-    return pa.ListArray.from_arrays(offsets.astype("int32"), (np.nonzero(mask)[1] + first).astype("int32"))
+    return as_lists((np.nonzero(mask)[1] + first).astype("int32"), mask.sum(axis=1))
 
 
 def _cosine_tiles(members: pa.Table, probes: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -47,32 +51,6 @@ def _cosine_tiles(members: pa.Table, probes: pa.Table) -> Iterator[tuple[np.ndar
             yield asking, inside, probe_vectors[asking] @ member_vectors[inside].T
 
 
-def nearest_members(members: pa.Table, probes: pa.Table, count: int) -> pa.Table:
-    """Each probe's ``count`` most similar members other than itself: ``id``, ``other``, ``cosine``, ``cell``."""
-    member_ids, probe_ids = members["id"].to_numpy(), probes["id"].to_numpy()
-    best, best_rows = np.full((len(probes), count), -np.inf), np.zeros((len(probes), count), "int64")
-    for asking, inside, cosines in _cosine_tiles(members, probes):
-        # Each probe swaps its worst find for the tile's best while that is a gain, which is seldom for long.
-        while len(asking):
-            leader, worst = cosines.argmax(axis=1), best[asking].argmin(axis=1)
-            cosine = cosines[np.arange(len(asking)), leader]
-            cosines[np.arange(len(asking)), leader] = -np.inf
-            gains = cosine > best[asking, worst]
-            swaps = gains & (member_ids[inside[leader]] != probe_ids[asking])
-            places = asking[swaps], worst[swaps]
-            best[places], best_rows[places] = cosine[swaps], inside[leader[swaps]]
-            asking, cosines = asking[gains], cosines[gains]
-    found = np.isfinite(best)
-    return pa.table(
-        {
-            "id": probe_ids[np.nonzero(found)[0]],
-            "other": member_ids[best_rows[found]],
-            "cosine": np.clip(best[found], -1, 1),
-            "cell": members["cell"].to_numpy()[best_rows[found]],
-        }
-    )
-
-
 def linked_members(members: pa.Table, probes: pa.Table, threshold: float) -> pa.Table:
     """Edges that connect whatever the links of at least ``threshold`` connect: under one per vector, not per link."""
     nodes, node_of = np.unique(np.concatenate([members["id"].to_numpy(), probes["id"].to_numpy()]), return_inverse=True)

@@ -1,67 +1,91 @@
-"""The most similar vectors of every vector, approximately."""
+"""The most similar vectors of every vector, by nearest-neighbour descent.
 
-import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+Vectors are compared only within small meetings. The first meetings are the buckets of a few random-hyperplane hashes.
+After that, every vector hosts a meeting of the vectors that list it, since two vectors with a common neighbour are
+likely to be near each other. A step therefore costs in proportion to the collection. How long the lists must be depends
+on how well the data is clustered, so they grow until longer ones no longer improve the answers.
+"""
+
+import math
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import record
-from tallyhouse.plans.retrieval.kernels import nearest_members, unit_rows
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.picking import top_per_group
-from tallyhouse.plans.retrieval.cell_index import SEED, CellIndex, closest_cells
+from tallyhouse.plans.retrieval.descent import compare_guests, hyperplane_buckets, keep_best
 from tallyhouse.plans.retrieval.vectors import distinct_embeddings, read_embeddings
 from tallyhouse.sources.scratch import materialize
 
-CALIBRATION_PROBES = 256
+MEETING_SIZE = 256
 
+_HASHES = 6
+_LIST_GROWTH = 1.5
+# The lists grow when a step improves less than this share of the answers.
+_SLOW_PROGRESS = 0.25
 
-def _search(index: CellIndex, probes: DataFrame, cells: int, count: int) -> DataFrame:
-    found = index.search(
-        probes,
-        closest_cells(cells),
-        lambda members, visitors: nearest_members(members, visitors, count),
-        "id bigint, other bigint, cosine double, cell int",
-    )
-    return top_per_group(found, ["id"], [F.desc("cosine"), "other"], count)
-
+_LISTS = "others array<bigint>, cosines array<double>"
 
-def cells_for_recall(index: CellIndex, count: int, recall: float) -> int:
-    """How many cells a search must visit to find a given share of the true neighbours.
 
-    That depends on the data: a few if it is well clustered, many if it is not. So it is measured, by searching
-    everywhere for a few hundred probes and looking at where their neighbours turned out to be.
-    """
-    share = min(1.0, CALIBRATION_PROBES / int(index.sizes.sum()))
-    sample = materialize(index.members.select("id", "embedding").sample(share, SEED))
-    truth = _search(index, sample, len(index.centres), count).join(sample, "id").toArrow()
-    cosines = unit_rows(truth["embedding"]) @ index.centres.T
-    needed = (cosines >= np.take_along_axis(cosines, truth["cell"].to_numpy()[:, None], 1)).sum(axis=1)
-    return int(np.quantile(needed, recall, method="higher"))
+def _step(lists: DataFrame, meetings: Column, length: int, count: int) -> DataFrame:
+    """Each vector's best ``length`` others after its ``meetings``, and how many of its best ``count`` are new."""
+    to_beat = F.coalesce(F.get("cosines", length - 1), F.lit(-math.inf)).alias("to_beat")
+    guests = lists.select(F.explode(meetings).alias("meeting"), "id", "embedding", to_beat)
+    # A popular meeting is held in several rooms, drawn anew whenever the guest's list has changed.
+    rooms = guests.groupBy("meeting").agg(F.ceil(F.count("*") / (2 * MEETING_SIZE)).alias("rooms")).where("rooms > 1")
+    offers = (
+        lookup_join(guests, rooms, ["meeting"], "left")
+        .groupBy("meeting", F.pmod(F.xxhash64("meeting", "id", "to_beat"), "rooms"))
+        .agg(F.collect_list(F.struct("id", "embedding", "to_beat")).alias("guests"))
+        .select("guests")
+        .mapInArrow(partial(compare_guests, length), f"id bigint, {_LISTS}")
+    )
+    everything = F.collect_list(F.struct("others", "cosines"))
+    pooled = (
+        lists.withColumn("answers", F.slice("others", 1, count))
+        .unionByName(offers, allowMissingColumns=True)
+        .groupBy("id")
+        .agg(
+            *[F.any_value(name, True).alias(name) for name in ("embedding", "answers")],
+            *[F.flatten(everything[name]).alias(name) for name in ("others", "cosines")],
+        )
+    )
+    best = pooled.mapInArrow(partial(keep_best, length), pooled.schema.toNullable())
+    new_answers = F.size(F.array_except(F.slice("others", 1, count), "answers"))
+    return materialize(best.withColumn("new_answers", new_answers).drop("answers"))
 
 
-def _nearest_distinct(vectors: DataFrame, count: int, recall: float) -> DataFrame:
+def _nearest_distinct(vectors: DataFrame, count: int, tolerance: float) -> DataFrame:
     """``id``, ``other`` and ``cosine`` of each distinct vector's nearest other ones."""
-    size = vectors.count()
-    if size < 2:
-        return vectors.sparkSession.createDataFrame([], "id bigint, other bigint, cosine double")
-    index = CellIndex.build(vectors, size)
-    # However the cells turned out, a search must meet enough vectors to fill its answer.
-    enough = int(np.searchsorted(np.cumsum(np.sort(index.sizes)), count + 1)) + 1
-    cells = max(cells_for_recall(index, count, recall), enough)
-    return _search(index, index.members, cells, count).select("id", "other", "cosine")
+    size, length = vectors.count(), 4 * count
+    hashed = F.arrow_udf(hyperplane_buckets(_HASHES, bits=(size // MEETING_SIZE).bit_length()), "array<bigint>")
+    # One more meeting, by chance alone, makes sure that even an outlier meets enough vectors to fill its answer.
+    by_chance = -1 - F.pmod(F.xxhash64("id"), F.lit(size // MEETING_SIZE + 1))
+    empty = {"others": F.array().cast("array<bigint>"), "cosines": F.array().cast("array<double>")}
+    lists = _step(vectors.withColumns(empty), F.array_append(hashed("embedding"), by_chance), length, count)
+    while True:
+        lists = _step(lists, F.array_append("others", F.col("id")), length, count)
+        improved = (lists.agg(F.avg("new_answers")).first()[0] or 0) / count
+        if improved <= tolerance:
+            answers = F.slice(F.arrays_zip("others", "cosines"), 1, count)
+            return lists.select("id", F.inline(answers).alias("other", "cosine"))
+        if improved < _SLOW_PROGRESS:
+            length = math.ceil(length * _LIST_GROWTH)
 
 
-def nearest_neighbours(embeddings: DataFrame, count: int = 5, recall: float = 0.92) -> DataFrame:
-    """For every usable vector, ``count`` others by descending cosine, about ``recall`` of them the true nearest.
+def nearest_neighbours(embeddings: DataFrame, count: int = 5, tolerance: float = 0.05) -> DataFrame:
+    """For every usable vector, ``count`` others by descending cosine, nearly all of them the true nearest.
 
-    Copies of a vector are searched for once. They are each other's nearest neighbours, and only the first few of
-    them can appear in any answer.
+    The descent ends with a step that improves at most the share ``tolerance`` of all answers. Copies of a vector are
+    searched for once. They are each other's nearest neighbours, and only the first few can appear in any answer.
     """
     vectors, copies = distinct_embeddings(embeddings)
     first_copies = top_per_group(copies, ["id"], ["vec_id"], count + 1).select(
         F.col("id").alias("other"), F.col("vec_id").alias("neighbour_id")
     )
-    candidates = _nearest_distinct(vectors, count, recall).union(vectors.select("id", "id", F.lit(1.0)))
+    candidates = _nearest_distinct(vectors, count, tolerance).union(vectors.select("id", "id", F.lit(1.0)))
     best_first = F.sort_array(F.collect_list(record(negated=-F.col("cosine"), neighbour_id=F.col("neighbour_id"))))
     answers = candidates.join(first_copies, "other").groupBy("id").agg(F.slice(best_first, 1, count + 1).alias("best"))
     others = F.slice(F.filter("best", lambda candidate: candidate.neighbour_id != F.col("vec_id")), 1, count)
@@ -77,6 +101,6 @@ def nearest_neighbours(embeddings: DataFrame, count: int = 5, recall: float = 0.
     )
 
 
-def embedding_neighbours(spark: SparkSession, data_dir: str, count: int = 5, recall: float = 0.92) -> DataFrame:
+def embedding_neighbours(spark: SparkSession, data_dir: str, count: int = 5, tolerance: float = 0.05) -> DataFrame:
     """Semantic search for the whole collection: the most similar vectors of every vector."""
-    return nearest_neighbours(read_embeddings(spark, data_dir), count, recall)
+    return nearest_neighbours(read_embeddings(spark, data_dir), count, tolerance)

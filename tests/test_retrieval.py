@@ -8,6 +8,7 @@ import pytest
 from tallyhouse.catalog import SQL
 from tallyhouse.operators import sharded_search
 from tallyhouse.plans import retrieval
+from tallyhouse.plans.retrieval import classifier, neighbours
 from tallyhouse.plans.retrieval.classifier import classify
 from tallyhouse.plans.retrieval.clusters import assign_clusters
 from tallyhouse.plans.retrieval.vectors import read_embeddings
@@ -83,6 +84,12 @@ def test_neighbours_in_tiny_collections(spark, inbox, picks):
     assert_good_neighbours(spark, land_vectors(inbox, blobs(9, 4, 0.1)[0][picks]))
 
 
+def test_neighbours_are_found_by_descent_when_meetings_are_small(spark, inbox, monkeypatch):
+    monkeypatch.setattr(neighbours, "MEETING_SIZE", 32)
+    scattered, around_one = blobs(1200, 1, 100)[0], blobs(400, 1, 0.1, seed=1)[0]
+    assert_good_neighbours(spark, land_vectors(inbox, [*scattered, *around_one, around_one.mean(axis=0)]))
+
+
 def test_neighbours_along_one_line(spark, inbox):
     assert_good_neighbours(spark, land_vectors(inbox, [np.full(64, scale) for scale in (1, 2, 4, -1, -2, -4, 8)]))
 
@@ -123,13 +130,18 @@ def test_classifier_generalises_without_seeing_test_labels(spark, inbox, output)
     assert overall[:2] == (None, 79)
     assert overall[2] > 0.9 > 0.5 > overall[3]
     assert len(per_label) == 4
-    assert stored(spark, output, "label_exceptions").isEmpty()
     guesses = ("vec_id", "predicted_label", "confidence")
     assert tuples(classify(read_embeddings(spark, inbox), output), *guesses) == tuples(scored, *guesses)
     spoilt = land_vectors(f"{inbox}-spoilt", vectors, [label if n % 5 else 1 for n, label in enumerate(labels)])
     assert tuples(retrieval.embedding_classifier(spark, spoilt), *guesses) == tuples(scored, *guesses)
 
 
+def test_more_labels_than_a_block_holds(spark, inbox, monkeypatch):
+    monkeypatch.setattr(classifier, "LABELS_PER_BLOCK", 10)
+    rows = retrieval.embedding_classifier(spark, land_vectors(inbox, *blobs(600, 30, 0.3))).collect()
+    assert all(row.predicted_label == row.label for row in rows)
+
+
 def test_labels_that_no_plane_separates_still_beat_guessing(spark, inbox):
     angles = np.linspace(0, 2 * np.pi, 120, endpoint=False)
     circle = np.pad(np.column_stack([np.cos(angles), np.sin(angles)]), [(0, 0), (0, 62)])
