@@ -163,3 +163,37 @@ runs AS (
 SELECT account_id, min(trade_date) AS first_day, max(trade_date) AS last_day, count(*)::INT AS active_days,
        sum(n)::BIGINT AS trades, nullif(max(gap), 0)::INT AS gap_before
 FROM runs GROUP BY account_id, run"""
+
+BOND_COUPON_SCHEDULE = """
+WITH trades AS (
+    SELECT * FROM raw_bond_trades WHERE trade_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY trade_id ORDER BY _seq DESC) = 1),
+paydays AS (
+    SELECT bond_id, p.pay_date, coalesce(min(p.ex_date), p.pay_date) AS ex_date
+    FROM (SELECT bond_id, unnest(payments) AS p FROM bond_ref) WHERE p.pay_date IS NOT NULL GROUP BY 1, 2),
+holders AS (
+    SELECT account_id, bond_id, pay_date, ex_date, sum(if(upper(side) = 'BUY', quantity, -quantity)) AS held
+    FROM paydays JOIN trades USING (bond_id) WHERE trade_date < ex_date AND account_id IS NOT NULL GROUP BY ALL)
+SELECT account_id, bond_id, pay_date, ex_date, currency, held::BIGINT AS units,
+       ((held * (face_value::DECIMAL(24,2) * 100)::HUGEINT * (coupon_pct::DECIMAL(24,4) * 10000)::HUGEINT
+         + 500000::HUGEINT * payments_per_year) // (1000000::HUGEINT * payments_per_year))::DECIMAL(38,0) * 0.01
+           AS coupon_due,
+       if(pay_date = maturity_date, held::DECIMAL(20,0) * face_value, 0)::DECIMAL(38,2) AS principal_due
+FROM holders JOIN bond_ref USING (bond_id)
+WHERE held > 0 AND face_value > 0 AND payments_per_year > 0 AND coupon_pct >= 0"""
+
+FCT_CORPORATE_ACTIONS_LOAD = f"""
+WITH {_CLEAN},
+actions AS (
+    SELECT ticker, ex_date, coalesce(product(amount) FILTER (action_type = 'SPLIT'), 1) AS split_ratio,
+           coalesce(sum(amount) FILTER (action_type = 'DIVIDEND'), 0)::DECIMAL(38,4) AS per_share
+    FROM (SELECT DISTINCT ticker, unnest(corporate_actions, recursive := true) FROM security_ref)
+    WHERE action_type IN ('SPLIT', 'DIVIDEND') AND amount > 0 AND ex_date <= DATE '2026-07-01' GROUP BY ALL),
+restated AS (
+    SELECT account_id, a.*, shares * (
+        SELECT coalesce(product(split_ratio), 1) FROM actions earlier
+        WHERE earlier.ticker = a.ticker AND earlier.ex_date > trade_date AND earlier.ex_date < a.ex_date) AS carried
+    FROM trades t JOIN actions a ON a.ticker = t.ticker AND trade_date < a.ex_date)
+SELECT account_id, ticker, ex_date, split_ratio, per_share, sum(carried) AS shares_before,
+       shares_before * split_ratio AS shares_after, shares_before * per_share AS dividend_cash
+FROM restated GROUP BY 1, 2, 3, 4, 5 HAVING abs(shares_before) > 0.000001"""

@@ -1,9 +1,9 @@
 """The clean trades that all portfolio measures start from."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import present
+from tallyhouse.functions.columns import holds, present
 from tallyhouse.functions.numbers import or_zero
 from tallyhouse.functions.trading import signed_cashflow, signed_quantity
 from tallyhouse.operators.joins import lookup_join
@@ -31,3 +31,22 @@ def join_on_ticker(rows: DataFrame, per_ticker: DataFrame, raw_trades: DataFrame
     """Look up rows derived from the trades by ticker, splitting the tickers that the raw trades show to be hot."""
     frequencies = raw_trades.select(F.upper("ticker").alias("ticker"))
     return lookup_join(rows, per_ticker, ["ticker"], how, profile=frequencies)
+
+
+def daily_flows(trades: DataFrame, security: str) -> DataFrame:
+    """One row per account and security, whose ``flows`` list the net ``shares`` of each ``trade_date``.
+
+    The days are summed first, so however busy a position is, its list is bounded by the calendar.
+    """
+    days = trades.groupBy("account_id", security, "trade_date").agg(F.sum("shares").alias("shares"))
+    return days.groupBy("account_id", security).agg(F.collect_list(F.struct("trade_date", "shares")).alias("flows"))
+
+
+def net_flow(since: Column | None = None, before: Column | None = None) -> Column:
+    """The sum of a position's ``flows`` in a half-open period. A missing or null end is open."""
+
+    def add(total: Column, flow: Column) -> Column:
+        is_outside = holds(flow.trade_date < since) | holds(flow.trade_date >= before)
+        return F.when(is_outside, total).otherwise(total + flow.shares)
+
+    return F.aggregate("flows", F.lit(0).cast("bigint"), add)

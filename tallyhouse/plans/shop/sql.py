@@ -68,3 +68,10 @@ FROM raw_orders JOIN {customers()} USING (customer_id)
 JOIN (VALUES ('READER_A', 'NORTH'), ('READER_B', 'SOUTH'), ('READER_B', 'EAST'), ('READER_C', 'NORTH'),
              ('READER_C', 'ISLES')) e(consumer, sales_region) USING (sales_region)
 WHERE amount > 0"""
+
+SHARE_CONSUMPTION_DAILY = """
+SELECT accessed_at::DATE AS usage_date, share_name, consumer, count(*) AS queries,
+       len(list_distinct(flatten(list(coalesce(objects_accessed, []))))) AS distinct_objects,
+       sum(len(list_distinct(coalesce(objects_accessed, []))))::BIGINT AS object_reads,
+       sum(rows_returned)::BIGINT AS rows_returned, sum(bytes_scanned)::BIGINT AS bytes_scanned
+FROM (SELECT DISTINCT * FROM share_access_log) GROUP BY 1, 2, 3"""
