@@ -14,7 +14,9 @@ from tallyhouse.session import settings
 from tests.support import DATASETS, assert_matches_sql, connect
 
 # These sum many large doubles, in an order that differs between the engines.
-TOLERANCES = {"average_cost_pnl": 1e-6, "margin_exposure": 1e-6, "portfolio_value_at_risk": 1e-6}
+TOLERANCES = dict.fromkeys(
+    ["average_cost_pnl", "fct_corporate_actions_load", "margin_exposure", "portfolio_value_at_risk"], 1e-6
+)
 
 IN_RANGE = "start_time >= DATE '2026-04-01' AND start_time < DATE '2026-07-01'"
 
