@@ -16,7 +16,7 @@ from tallyhouse.llm.rare_shingles import Similarity
 SIGNED_SETS = "doc_id bigint, shingles binary, signature binary"
 CANDIDATES = "doc_id bigint, component bigint, other_id bigint, other_component bigint, bound double, more boolean"
 
-_BITS_PER_SHINGLE, _FEWEST_BITS, _MOST_BITS = 6, 64, 2**16
+_BITS_PER_SHINGLE, _FEWEST_BITS, _MOST_BITS = 4, 64, 2**15
 _WORDS_AT_ONCE = 2**18
 _SEAT = np.dtype([("doc_id", "i8"), ("size", "i8"), ("leading", "?"), ("component", "i8"), ("weight", "i8")])
 

@@ -5,8 +5,8 @@ bounded size, and a task compares two tiles: bit counts of the signatures rule o
 sorted shingles intersected (``bitmaps``). No filter can lose a link.
 
 Grouping needs only enough links to connect each group. It sweeps the blocks with a growing allowance, and skips every
-pair that is already connected, so a million near copies cost a few million comparisons. It ends with a sweep that left
-nothing out.
+pair that is already connected, so a million near copies cost a few million comparisons. A block is finished by a sweep
+that left nothing of it out.
 """
 
 from dataclasses import dataclass
@@ -104,17 +104,17 @@ class _Join:
         """Every document with its ``component_id``, once every link is accounted for."""
         # Near copies share most of their blocks, so a few of each document's are enough to connect most of them.
         opening = self.seats.where(F.col("choice") <= _OPENING_BLOCKS)
-        labels, allowance, complete = self.singletons(), 1, False
+        labels, seats, allowance = self.singletons(), self.seats, 1
         labels = _merged(labels, self.sweep(opening, labels, allowance)[0])
-        while not complete:
+        while not seats.isEmpty():
             allowance = min(allowance * _ALLOWANCE_GROWTH, _UNLIMITED)
-            links, complete = self.sweep(self.seats, labels, allowance)
-            labels = _merged(labels, links)
+            links, unfinished = self.sweep(seats, labels, allowance)
+            labels, seats = _merged(labels, links), look_up(seats, materialize(unfinished), ["block"], "semi")
         labelled = look_up(self.membership, labels.withColumnRenamed("doc_id", "set_id"), ["set_id"], "left")
         return labelled.select("doc_id", "n_shingles", F.coalesce("component", "set_id").alias("component_id"))
 
-    def sweep(self, seats: DataFrame, labels: DataFrame, allowance: int) -> tuple[DataFrame, bool]:
-        """Verified links between components, and whether those are all that there are.
+    def sweep(self, seats: DataFrame, labels: DataFrame, allowance: int) -> tuple[DataFrame, DataFrame]:
+        """Verified links between components, and each ``block`` that may hold further ones.
 
         Each tile meets the first ``allowance`` tiles of each strip of its block, and each component has its
         ``allowance`` most promising pairs verified.
@@ -122,12 +122,8 @@ class _Join:
         large_component = F.when(F.col("weight") > self.tile_size, F.col("component"))
         seats = join_by_id(seats, labels).withColumn("strip", F.xxhash64("block", large_component))
         strips = materialize(_open_strips(seats, self.tile_size))
-        tiles = self._tiles(seats, strips)
-        # The tile pairs of a crowded block come from one task, so at least one of these joins must spread them.
-        tile_pairs = _tile_pairs(strips, allowance).join(tiles.hint("shuffle_hash"), "tile_id")
-        tile_pairs = tile_pairs.join(tiles.toDF("other_tile_id", "other_tile"), "other_tile_id")
         compare = partial(bitmaps.compare_tiles, self.similarity, allowance)
-        passing = tile_pairs.select("tile", "other_tile").mapInArrow(compare, bitmaps.CANDIDATES)
+        passing = self._paired_tiles(seats, strips, allowance).mapInArrow(compare, bitmaps.CANDIDATES)
         best_first = Window.partitionBy("component").orderBy(F.desc("bound"), "doc_id", "other_id")
         candidates = materialize(
             passing.withColumn("rank", F.dense_rank().over(best_first))
@@ -135,15 +131,26 @@ class _Join:
             .groupBy(*_ENDS)
             .agg(F.min("rank").alias("rank"), F.bool_or(F.col("more") | (F.col("rank") > allowance)).alias("more"))
         )
-        complete = candidates.where("more").isEmpty() and _all_tiles_met(strips, allowance)
-        return materialize(self._verified(candidates.where(F.col("rank") <= allowance))), complete
-
-    def _tiles(self, seats: DataFrame, strips: DataFrame) -> DataFrame:
-        placed = look_up(seats, strips.select("strip", "tiles"), ["strip"])
+        cut_short = materialize(candidates.where("more").select("component"))
+        unverified = look_up(seats, cut_short, ["component"], "semi").select("block")
+        unmet = _strip_pairs(strips.where(F.col("tiles") > allowance)).select("block")
+        links = materialize(self._verified(candidates.where(F.col("rank") <= allowance)))
+        return links, unverified.union(unmet).distinct()
+
+    def _paired_tiles(self, seats: DataFrame, strips: DataFrame, allowance: int) -> DataFrame:
+        """Each ``tile`` beside each ``other_tile`` that it meets. Most are alone in their block and need no join."""
+        placed = look_up(seats, strips.select("strip", "tiles", "alone"), ["strip"])
         signed = join_by_id(placed, self.sets.select("doc_id", "signature"))
-        tile_id = F.xxhash64("strip", F.pmod(F.xxhash64("doc_id", "block"), "tiles"))
-        seat = F.struct("doc_id", "size", "leading", "component", "weight", "signature")
-        return materialize(signed.groupBy(tile_id.alias("tile_id")).agg(F.collect_list(seat).alias("tile")))
+        tile_id = F.xxhash64("strip", F.pmod(F.xxhash64("doc_id", "block"), "tiles")).alias("tile_id")
+        seat = F.struct("doc_id", "size", "leading", "component", "weight", "signature").alias("seat")
+        # Listing a tile's seats before the shuffle would save nothing, and costs a sort of all the signatures.
+        together = signed.select(tile_id, "alone", seat).repartition("tile_id")
+        tiles = together.groupBy("tile_id", "alone").agg(F.collect_list("seat").alias("tile"))
+        crowded = materialize(tiles.where(~F.col("alone")).drop("alone"))
+        # The tile pairs of a crowded block come from one task, so at least one of these joins must spread them.
+        pairs = _tile_pairs(strips.where(~F.col("alone")), allowance).join(crowded.hint("shuffle_hash"), "tile_id")
+        pairs = pairs.join(crowded.toDF("other_tile_id", "other_tile"), "other_tile_id")
+        return pairs.select("tile", "other_tile").union(tiles.where("alone").select("tile", "tile"))
 
     def _verified(self, candidates: DataFrame) -> DataFrame:
         sets, candidates = self.sets.select("doc_id", "shingles"), candidates.select(*_ENDS)
@@ -199,8 +206,12 @@ def _open_strips(seats: DataFrame, tile_size: int) -> DataFrame:
         ).alias("tiles"), F.min("component").alias("low"), F.max("component").alias("high")
     )
     block = Window.partitionBy("block")
-    still_open = strips.withColumn("open", F.min("low").over(block) < F.max("high").over(block)).where("open")
-    return still_open.select("block", "strip", "tiles", (F.col("low") < F.col("high")).alias("mixed"))
+    marks = {
+        "open": F.min("low").over(block) < F.max("high").over(block),
+        "alone": F.sum("tiles").over(block) == 1,
+        "mixed": F.col("low") < F.col("high"),
+    }
+    return strips.withColumns(marks).where("open").select("block", "strip", "tiles", "alone", "mixed")
 
 
 def _strip_pairs(strips: DataFrame) -> DataFrame:
@@ -223,10 +234,6 @@ def _tile_pairs(strips: DataFrame, allowance: int) -> DataFrame:
     )
 
 
-def _all_tiles_met(strips: DataFrame, allowance: int) -> bool:
-    return _strip_pairs(strips.where(F.col("tiles") > allowance)).isEmpty()
-
-
 def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
     """The labels after the linked components have joined."""
     if links.isEmpty():
