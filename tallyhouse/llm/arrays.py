@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 
 # How much text a kernel works on at once. Its arrays take some twenty times as much.
 SLICE_BYTES = 2 * 1024**2
+_SLICE_TEXTS = 5000
 
 # The constants of the SplitMix64 generator.
 GOLDEN, _SCRAMBLE_1, _SCRAMBLE_2 = map(np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
@@ -86,7 +87,7 @@ def as_lists(values: np.ndarray | pa.Array, counts: np.ndarray) -> pa.ListArray:
 
 def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Divide an array between its texts into parts of about ``slice_bytes``."""
-    starts, _ = runs(as_bytes(texts)[1][:-1] // slice_bytes)
+    starts, _ = runs(as_bytes(texts)[1][:-1] // slice_bytes, np.arange(len(texts)) // _SLICE_TEXTS)
     return (slice(start, end) for start, end in pairwise([*starts.tolist(), len(texts)]))
 
 

@@ -68,9 +68,10 @@ class QualityModel:
     probabilities: np.ndarray
 
     def score(self, texts: pa.Array) -> pa.Array:
-        """The probability that each text is good."""
-        raw = self.features(text_statistics(texts)) @ self.weights
-        return pa.array(np.interp(raw, self.raw_scores, self.probabilities))
+        """The probability that each text is good. A text without words never is."""
+        statistics = text_statistics(texts)
+        calibrated = np.interp(self.features(statistics) @ self.weights, self.raw_scores, self.probabilities)
+        return pa.array(calibrated * (statistics[:, STATISTICS.index("length")] > 0))
 
 
 def text_statistics(texts: pa.Array) -> np.ndarray:
@@ -105,12 +106,12 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
 
 
 def fit_quality(
-    docs: DataFrame, labels: DataFrame, waves: int = 256, bandwidth: float = 4.0, ridge: float = 0.1
+    docs: DataFrame, labels: DataFrame, waves: int = 256, bandwidth: float = 3.0, ridge: float = 0.1
 ) -> QualityModel:
     """Learn from every document whose ``doc_id`` has a ``quality`` of 0 or 1 in ``labels``.
 
     ``bandwidth`` is the kernel's width in standard deviations of the statistics. Null ids and other labels are
-    ignored, and several labels of one id count as their mean. With no labels at all, every text scores 0.5.
+    ignored, and several labels of one id count as their mean. With no labels at all, any words score 0.5.
     """
     valid = labels.where(F.col("quality").isin(0, 1))
     targets = valid.groupBy("doc_id").agg(F.avg("quality").alias("target"))
@@ -128,16 +129,16 @@ def fit_quality(
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Every row with the ``score`` of its ``text``, from 0 to 1, and ``predicted``: 1 from a score of 0.5, else 0.
 
-    A null text scores like the empty one. Each row is judged by itself, and other columns pass through, unless they
-    are named like an added one.
+    A text that is null or has no word scores 0. Each row is judged by itself, and other columns pass through, unless
+    they are named like an added one.
     """
-    scored = docs.withColumn("score", per_text(lambda texts: _in_steps(model, texts), "double"))
+    scored = docs.withColumn("score", per_text(model.score, "double"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
 def drop_low_quality(docs: DataFrame, model: QualityModel, min_score: float = 0.5) -> DataFrame:
     """The rows whose text scores at least ``min_score``, unchanged."""
-    return docs.where(per_text(lambda texts: _in_steps(model, texts), "double") >= min_score)
+    return docs.where(per_text(model.score, "double") >= min_score)
 
 
 def isotonic_curve(positions: np.ndarray, values: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -151,10 +152,6 @@ def isotonic_curve(positions: np.ndarray, values: np.ndarray, weights: np.ndarra
     return position_sums / totals, value_sums / totals
 
 
-def _in_steps(model: QualityModel, texts: pa.Array) -> pa.Array:
-    return pa.concat_arrays([model.score(texts[at : at + _ROWS_AT_ONCE]) for at in range(0, len(texts), _ROWS_AT_ONCE)])
-
-
 def _statistics_lists(texts: pa.Array) -> pa.Array:
     return as_lists(text_statistics(texts).ravel(), np.full(len(texts), len(STATISTICS)))
 

@@ -59,7 +59,7 @@ def test_the_kernel_learns_what_no_line_can_and_any_text_gets_a_score(spark, as_
     scored = score_quality(docs, model).collect()
     assert [row.predicted for row in scored[240:300]] == [0, 1, 0] * 20
     assert all(0 <= row.score <= 1 for row in scored)
-    assert scored[300].score == scored[301].score
+    assert scored[300].score == scored[301].score == 0
     kept = drop_low_quality(support.with_clashing_columns(docs), model).collect()
     assert [row[:2] for row in kept] == [row[:2] for row in scored if row.predicted]
     support.assert_clashing_columns_kept(kept)
