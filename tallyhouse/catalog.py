@@ -1,6 +1,6 @@
 """All jobs by name."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from importlib import import_module
 from importlib.util import find_spec
 from types import ModuleType
@@ -33,9 +33,13 @@ SUBJECTS = (
     *(questions, model_outputs, retrieval),
 )
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: getattr(subject, name) for subject in SUBJECTS for name in subject.__all__
-}
+
+def jobs_of(subjects: Sequence[ModuleType]) -> dict[str, Callable[..., DataFrame]]:
+    """The jobs that some packages list in their ``__all__``."""
+    return {name: getattr(subject, name) for subject in subjects for name in subject.__all__}
+
+
+JOBS = jobs_of(SUBJECTS)
 
 
 def _statements(subject: ModuleType) -> dict[str, str]:

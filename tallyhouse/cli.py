@@ -7,10 +7,10 @@ import json
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime, timedelta
 from decimal import Decimal
-from types import NoneType, UnionType
+from types import ModuleType, NoneType, UnionType
 from typing import Any, get_args, get_origin, get_type_hints
 
-from tallyhouse.catalog import JOBS, SUBJECTS
+from tallyhouse.catalog import SUBJECTS, jobs_of
 from tallyhouse.session import build_session
 
 _FROM_TEXT: dict[type, Callable[[str], Any]] = {
@@ -56,13 +56,13 @@ def parse_options(job: Callable, assignments: Sequence[str]) -> dict[str, Any]:
     return options
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyhouse", description="Warehouse, brokerage and cost analytics.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list all jobs")
-    commands.add_parser("describe", help="show a job's options").add_argument("job", choices=JOBS, metavar="job")
+    commands.add_parser("describe", help="show a job's options").add_argument("job", choices=jobs, metavar="job")
     run = commands.add_parser("run", help="run a job and show the first rows of its result")
-    run.add_argument("job", choices=JOBS, metavar="job")
+    run.add_argument("job", choices=jobs, metavar="job")
     run.add_argument("data_dir", help="the folder of the raw tables")
     run.add_argument("options", nargs="*", metavar="name=value", help="lists and records as JSON, durations in seconds")
     run.add_argument("--save", metavar="FOLDER", help="write the whole result to this new folder instead")
@@ -70,17 +70,18 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Carry out one command."""
-    parser = _parser()
+def main(argv: Sequence[str] | None = None, subjects: Sequence[ModuleType] = SUBJECTS) -> None:
+    """Carry out one command on the jobs of some packages."""
+    jobs = jobs_of(subjects)
+    parser = _parser(jobs)
     arguments = parser.parse_args(argv)
     if arguments.command == "list":
-        for subject in SUBJECTS:
+        for subject in subjects:
             print(f"\n{subject.__doc__.splitlines()[0]}")
             for name in subject.__all__:
-                print(f"  {name:31}{JOBS[name].__doc__.splitlines()[0]}")
+                print(f"  {name:31}{jobs[name].__doc__.splitlines()[0]}")
         return
-    job = JOBS[arguments.job]
+    job = jobs[arguments.job]
     if arguments.command == "describe":
         print(inspect.getdoc(job))
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
