@@ -8,13 +8,13 @@ from tallyhouse.operators.joins import lookup_join
 from tallyhouse.sources.scratch import materialize
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, worth_bytes: int = 0) -> DataFrame:
     """Every ``node`` of an edge, with the least node that it reaches as its ``component``.
 
     Each task contracts the pieces of the graph that it holds to one hub each. Hubs that share a node form the
     next, smaller graph, and so on until no edge is left; then the labels are handed back down. Hubs are chosen by
     a fresh hash at every step, which shrinks even a long chain by a constant factor. However many edges a node has,
-    it is shuffled once for each task that saw it.
+    it is shuffled once for each task that saw it. ``worth_bytes`` is as for ``lookup_join``.
     """
     steps = [_contract(edges, seed=0)]
     while not (between_hubs := _shared_nodes(steps[-1])).isEmpty():
@@ -22,10 +22,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = steps.pop().select("node", F.array_min("hubs").alias("root"))
     for step in reversed(steps):
         members = step.select("node", F.array_min("hubs").alias("hub"))
-        inherited = lookup_join(members, labels.toDF("hub", "root"), ["hub"], "left")
+        inherited = lookup_join(members, labels.toDF("hub", "root"), ["hub"], "left", worth_bytes=worth_bytes)
         labels = materialize(inherited.select("node", F.coalesce("root", "hub").alias("root")))
     least = labels.groupBy("root").agg(F.min("node").alias("component"))
-    return lookup_join(labels, least, ["root"]).drop("root")
+    return lookup_join(labels, least, ["root"], worth_bytes=worth_bytes).drop("root")
 
 
 def _contract(edges: DataFrame, seed: int) -> DataFrame:
