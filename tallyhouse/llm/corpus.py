@@ -15,7 +15,7 @@ from tallyhouse.operators.sizing import fits_broadcast, shuffle_partitions
 VECTORS = "name string, vector binary"
 
 # Shuffling a corpus to attach a few bytes to each text costs far more than broadcasting a stored table of this size.
-_WORTH_BROADCASTING = 16 * 1024**2
+WORTH_BROADCASTING = 16 * 1024**2
 
 
 def text_or_empty(column: str = "text") -> Column:
@@ -54,12 +54,12 @@ def identified(docs: DataFrame) -> DataFrame:
 
 def join_by_id(docs: DataFrame, stored: DataFrame, how: str = "inner") -> DataFrame:
     """Join a stored table on ``doc_id``: by broadcast if its files are small, and else by a shuffle."""
-    return docs.join(F.broadcast(stored) if fits_broadcast(stored, _WORTH_BROADCASTING) else stored, "doc_id", how)
+    return docs.join(F.broadcast(stored) if fits_broadcast(stored, WORTH_BROADCASTING) else stored, "doc_id", how)
 
 
 def look_up(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Like ``join_by_id``, for keys that may be very frequent in ``rows``: a shuffle splits those."""
-    return lookup_join(rows, table, keys, how, worth_bytes=_WORTH_BROADCASTING)
+    return lookup_join(rows, table, keys, how, worth_bytes=WORTH_BROADCASTING)
 
 
 def in_fold(folds: int, remainder: int) -> Column:

@@ -16,11 +16,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import bitmaps
-from tallyhouse.llm.corpus import identified, join_by_id, look_up, map_texts
+from tallyhouse.llm.corpus import WORTH_BROADCASTING, identified, join_by_id, look_up, map_texts
 from tallyhouse.llm.parcels import Capacity
 from tallyhouse.llm.rare_shingles import Similarity, profile_sets, shared_prefixes
 from tallyhouse.operators.components import connected_components
-from tallyhouse.operators.joins import lookup_join
 from tallyhouse.sources.scratch import keep_only_result, materialize
 
 TILE_SIZE = 128
@@ -145,18 +144,18 @@ class _Join:
         seat = F.struct("doc_id", "size", "leading", "component", "weight", "signature").alias("seat")
         # Listing a tile's seats before the shuffle would save nothing, and costs a sort of all the signatures.
         together = signed.select(tile_id, "alone", seat).repartition("tile_id")
-        tiles = together.groupBy("tile_id", "alone").agg(F.collect_list("seat").alias("tile"))
+        tiles = materialize(together.groupBy("tile_id", "alone").agg(F.collect_list("seat").alias("tile")))
         crowded = materialize(tiles.where(~F.col("alone")).drop("alone"))
         # The tile pairs of a crowded block come from one task, so at least one of these joins must spread them.
         pairs = _tile_pairs(strips.where(~F.col("alone")), allowance).join(crowded.hint("shuffle_hash"), "tile_id")
-        pairs = pairs.join(crowded.toDF("other_tile_id", "other_tile"), "other_tile_id")
+        pairs = look_up(pairs, crowded.toDF("other_tile_id", "other_tile"), ["other_tile_id"])
         return pairs.select("tile", "other_tile").union(tiles.where("alone").select("tile", "tile"))
 
     def _verified(self, candidates: DataFrame) -> DataFrame:
         sets, candidates = self.sets.select("doc_id", "shingles"), candidates.select(*_ENDS)
         others = join_by_id(sets, candidates.select(F.col("other_id").alias("doc_id")), "semi")
         others = others.toDF("other_id", "other_shingles")
-        pairs = lookup_join(join_by_id(sets, candidates), others, ["other_id"], profile=candidates)
+        pairs = look_up(join_by_id(sets, candidates), materialize(others), ["other_id"])
         overlap = F.arrow_udf(bitmaps.overlaps, "bigint").asNondeterministic()("shingles", "other_shingles")
         both_sizes = F.expr("length(shingles) div 8 + length(other_shingles) div 8")
         measured = pairs.select(*_ENDS, overlap.alias("overlap"), both_sizes.alias("both_sizes"))
@@ -216,7 +215,7 @@ def _open_strips(seats: DataFrame, tile_size: int) -> DataFrame:
 
 def _strip_pairs(strips: DataFrame) -> DataFrame:
     others = strips.select("block", F.col("strip").alias("other_strip"), F.col("tiles").alias("other_tiles"))
-    return strips.join(others, "block").where((F.col("strip") != F.col("other_strip")) | F.col("mixed"))
+    return look_up(strips, others, ["block"]).where((F.col("strip") != F.col("other_strip")) | F.col("mixed"))
 
 
 def _tile_pairs(strips: DataFrame, allowance: int) -> DataFrame:
@@ -238,7 +237,8 @@ def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
     """The labels after the linked components have joined."""
     if links.isEmpty():
         return labels
-    merges = connected_components(links.select("component", "other_component").toDF("source", "target"))
+    edges = links.select("component", "other_component").toDF("source", "target")
+    merges = connected_components(edges, WORTH_BROADCASTING)
     moved = look_up(labels, merges.toDF("component", "merged"), ["component"], "left")
     moved = moved.select("doc_id", F.coalesce("merged", "component").alias("component"))
     weights = materialize(moved.groupBy("component").agg(F.count("*").alias("weight")))
