@@ -7,7 +7,7 @@ from html.parser import HTMLParser
 
 import pyarrow as pa
 
-MEASURES = ("words", "link_density", "heading", "running_text", "furniture", "zone", "with_title", "share")
+MEASURES = ("words", "link_density", "heading", "running_text", "markup", "with_title", "share")
 BLOCKS = f"array<struct<text string, {', '.join(f'{name} double' for name in MEASURES)}>>"
 
 # HTML elements by their part in the layout. All others are inline and don't interrupt a block.
@@ -35,6 +35,8 @@ _FURNITURE = set(
 )
 _CONTENT = {"article", "content", "entry", "main", "post", "story"}
 
+_BYLINE_WORDS = 10
+
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -99,7 +101,9 @@ class _Flattener(HTMLParser):
             self._linked += len(data.strip()) if self._in_link else 0
 
     def close(self) -> None:
-        super().close()
+        # The standard parser would pass on a tag or comment that the page breaks off in as text.
+        if not self.rawdata.startswith("<"):
+            super().close()
         while self._current.unshown:
             self._leave()
         self._end_block()
@@ -155,17 +159,22 @@ def _plain_words(block: _Block) -> int:
 
 
 def _mark_story(elements: list[_Element], blocks: list[_Block]) -> None:
-    """Mark what lies in the smallest element that holds the page's title and a fair part of its plain words."""
-    headings = [block for block in blocks if block.element.tag in ("h1", "h2")]
-    titles = [block.element for block in headings if _plain_words(block) or block.element.zone]
-    if not titles:
+    """Mark the title's article, or else the smallest element around the title with more words than a byline.
+
+    On a page without a title, the longest plain block stands in for it.
+    """
+    if not any(map(_plain_words, blocks)):
         return
     for block in blocks:
         block.element.plain_words += 0 if block.element.tag in _HEADINGS else _plain_words(block)
     for element in reversed(elements[1:]):
         element.parent.plain_words += element.plain_words
-    story = min(titles, key=lambda title: (title.tag, -title.zone))
-    while story.parent and story.tag != "article" and 8 * story.plain_words <= elements[0].plain_words:
+    headings = [block for block in blocks if block.element.tag in ("h1", "h2")]
+    titles = [block.element for block in headings if _plain_words(block) or block.element.zone]
+    anchor = min(titles, key=lambda title: (title.tag, -title.zone), default=max(blocks, key=_plain_words).element)
+    story = anchor.parent if anchor.parent and anchor.zone == anchor.parent.zone else anchor
+    is_in_article = story.zone == 2
+    while story.parent and story.zone == story.parent.zone and (is_in_article or story.plain_words < _BYLINE_WORDS):
         story = story.parent
     story.with_title = True
     for element in elements[1:]:
@@ -175,8 +184,8 @@ def _mark_story(elements: list[_Element], blocks: list[_Block]) -> None:
 def page_blocks(html: str) -> list[tuple]:
     """The text and ``MEASURES`` of each block that a browser would show, in page order.
 
-    ``zone`` is 1 in the page's best-marked content, -1 outside it, and 0 if the page marks none. ``share`` is the
-    part of the page's plain words that lies directly in the block's container.
+    ``markup`` is -2 in furniture, -1 outside the page's best-marked content, and else the zone of that content.
+    ``share`` is the part of the page's plain words that lies directly in the block's container.
     """
     page = _Flattener()
     # The standard parser raises an error on a marked section that it doesn't know; browsers read it as a comment.
@@ -196,8 +205,7 @@ def page_blocks(html: str) -> list[tuple]:
             block.link_density,
             float((block.element.tag in _HEADINGS) + (block.element.tag == "h1")),
             float(block.element.tag in _RUNNING_TEXT or block.element.tag == "td"),
-            float(block.element.furniture),
-            best_zone and (1 if block.element.zone >= best_zone else -1),
+            -2 if block.element.furniture else -1 if block.element.zone < best_zone else best_zone,
             float(block.element.with_title),
             plain[block.element.container] / total,
         )

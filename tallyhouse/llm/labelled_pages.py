@@ -6,9 +6,10 @@ and bare divisions. The classifier sees only counts and structure, so their word
 
 from random import Random
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-_PAGES_PER_STYLE = 50
+_PAGES_PER_STYLE = 100
 
 
 class _Layout:
@@ -50,13 +51,17 @@ class _Layout:
 
     def _article(self) -> str:
         title = self._main(self._random.choice(["h1", "h1", "h2"]), 1, 14) if self._random.random() < 0.85 else ""
-        if self._style == "elements" and self._random.random() < 0.3:
-            title = f"<header>{title}</header>" if title.startswith("<h1>") else title
-        paragraph = "div" if self._random.random() < 0.15 else "p"
+        if title.startswith("<h1>") and self._random.random() < 0.3:
+            title = self._box("header", "post-header", title)
+        elif self._random.random() < 0.15:
+            title = f"<div>{title}{self._main('p', 8, 30)}</div>"
+        paragraph, wrapper = self._random.choices([("p", "{}"), ("div", "{}"), ("p", "<div>{}</div>")], [7, 1, 1])[0]
         body = [self._main(paragraph, 10, 120)]
         for _ in range(self._random.randint(0, 9)):
-            body.append(self._main(paragraph, 2, 200) if self._random.random() < 0.65 else self._inset())
-        return self._box("article", "post", title + "".join(body))
+            body.append(self._main(paragraph, 1, 200) if self._random.random() < 0.6 else self._inset())
+        text = self._random.choice(["{}", "{}", "<div>{}</div>"]).format("".join(map(wrapper.format, body)))
+        appendix = f'<div id="comments">{self._comments()}</div>' if self._style != "bare" else ""
+        return self._box("article", "post", title + text + self._some(self._some(self._some(appendix))))
 
     def _inset(self) -> str:
         match self._random.randrange(6):
@@ -70,7 +75,8 @@ class _Layout:
                 return f"<table><tr>{self._main('td', 1, 9)}{self._main('td', 1, 9)}</table>"
             case 4:
                 return self._box("div", "share", self._links(4, 6))
-        return "" if self._style == "bare" else f'<div class="advert"><p>{self._filler(3, 50)}</div>'
+        advert = self._random.choice(['<div class="advert"><p>{}</div>', '<p class="promo">{}</p>'])
+        return "" if self._style == "bare" else advert.format(self._filler(3, 50))
 
     def _masthead(self) -> str:
         name = self._random.choice(['<h1><a href="/">{}</a></h1>', "<div>{}</div>"]).format(self._filler(1, 4))
@@ -107,5 +113,5 @@ class _Layout:
 def labelled_pages(spark: SparkSession, seeds: range = range(_PAGES_PER_STYLE)) -> DataFrame:
     """A page's ``html`` and the texts of its ``main_blocks``, for each seed and each style of markup."""
     layouts = [_Layout(style, seed) for style in ("elements", "named", "bare") for seed in seeds]
-    rows = [(layout.page(), layout.main_blocks) for layout in layouts]
-    return spark.createDataFrame(rows, "html string, main_blocks array<string>").coalesce(1)
+    rows = [{"html": layout.page(), "main_blocks": layout.main_blocks} for layout in layouts]
+    return spark.createDataFrame(pa.Table.from_pylist(rows)).coalesce(1)

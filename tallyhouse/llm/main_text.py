@@ -39,13 +39,14 @@ def fit_block_tree(labelled: DataFrame, max_depth: int = 8) -> Split | bool:
     def example(block: Column, place: Column) -> Column:
         features = F.array(*[_feature(F.col("blocks"), place, *feature) for feature in FEATURES])
         is_main = F.coalesce(F.array_contains("main_blocks", block["text"]), F.lit(False))
-        return F.struct(features.alias("features"), is_main.cast("double").alias("label"))
+        weight = F.sqrt(block["words"]).alias("weight")
+        return F.struct(features.alias("features"), is_main.cast("double").alias("label"), weight)
 
     pages = labelled.select("main_blocks", _blocks().alias("blocks"))
     examples = materialize(pages.select(F.inline(F.transform("blocks", example))))
     if examples.isEmpty():
         raise ValueError("the labelled pages have no text to learn from")
-    learner = DecisionTreeClassifier(maxDepth=max_depth, minInstancesPerNode=4, impurity="entropy", seed=0)
+    learner = DecisionTreeClassifier(maxDepth=max_depth, minInstancesPerNode=10, weightCol="weight", impurity="entropy")
     model = learner.fit(examples.withColumn("features", array_to_vector("features")))
     return _from_java(model._java_obj.rootNode())
 
