@@ -28,26 +28,26 @@ USER_HISTORY = ChangingDimension(
 )
 
 
-def upsert_users(load: DataFrame, output_dir: str, **notes: Any) -> StoredTable:
+def upsert_users(rows: DataFrame, output_dir: str, **notes: Any) -> StoredTable:
     """Merge one load into the ``users`` table, in which its last row of each user replaces the stored one.
 
     Rows that lack a required column go to ``rejected_users``, once. If the merged table would have a repeated
     ``user_id``, the run fails and nothing is published. ``_load`` and ``_action`` tell what last wrote a row.
     """
-    spark = load.sparkSession
+    spark = rows.sparkSession
     table = StoredTable(spark, f"{output_dir}/users", ["user_id"], draft=True)
     load_no = table.version.number + 1
     rejected = StoredTable(spark, f"{output_dir}/rejected_users", ["_seq"], batch=load_no)
     missing = all_labels({name: F.col(name).isNull() for name in REQUIRED_COLUMNS})
 
-    accepted = latest_versions(load.where(present(*REQUIRED_COLUMNS)).select(*USER_COLUMNS, "_seq"), "user_id")
+    accepted = latest_versions(rows.where(present(*REQUIRED_COLUMNS)).select(*USER_COLUMNS, "_seq"), "user_id")
     stored = table.read_or_empty(accepted).select("user_id", F.lit(True).alias("is_known"))
     merged = accepted.join(stored, "user_id", "left").select(
         *USER_COLUMNS,
         F.lit(load_no).alias("_load"),
         first_label({"updated": F.col("is_known")}, "inserted").alias("_action"),
     )
-    incomplete = load.where(~present(*REQUIRED_COLUMNS)).withColumn("null_columns", missing)
+    incomplete = rows.where(~present(*REQUIRED_COLUMNS)).withColumn("null_columns", missing)
     run_together(spark, lambda: table.upsert(merged, **notes), lambda: rejected.replace(incomplete, incomplete))
     enforce({"users": table.read()}, [PrimaryKey("users_pk", "users", ["user_id"])])
     table.publish()

@@ -78,7 +78,8 @@ def train_classifier(train: DataFrame, model_dir: str) -> int | None:
         .agg(vector_to_array(Summarizer.sum(array_to_vector(F.col("sums")))).alias("sums"))
     )
     products = [sums for _, sums in sorted(equations.where(present("row")).select("row", "sums").collect())]
-    inverse = np.linalg.inv(products + RIDGE * np.eye(len(products)))
+    # The intercept isn't penalised, so that the scores of all labels add up to 1.
+    inverse = np.linalg.inv(products + np.diag(RIDGE * (np.arange(len(products)) > 0)))
 
     @F.arrow_udf("array<double>")
     def solved(sums: pa.Array) -> pa.Array:
