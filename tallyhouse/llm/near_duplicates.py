@@ -79,6 +79,7 @@ class _Join:
     membership: DataFrame
     seats: DataFrame
     sets: DataFrame
+    signatures: DataFrame
 
     @classmethod
     def prepare(cls, docs: DataFrame, similarity: Similarity, tile_size: int, capacity: Capacity) -> "_Join":
@@ -93,11 +94,11 @@ class _Join:
         seats = materialize(_seats(prefixes, similarity))
         seated = join_by_id(docs, materialize(seats.where(F.col("choice") == 1).select("doc_id")), "semi")
         sets = materialize(map_texts(seated, partial(bitmaps.sign_sets, similarity), bitmaps.SIGNED_SETS))
-        return cls(similarity, tile_size, membership, seats, sets)
+        return cls(similarity, tile_size, membership, seats, sets.drop("signature"), materialize(sets.drop("shingles")))
 
     def singletons(self) -> DataFrame:
         """The labels before any link is known. A component's ``weight`` is its number of sets."""
-        return materialize(self.sets.selectExpr("doc_id", "doc_id AS component", "1L AS weight"))
+        return self.signatures.selectExpr("doc_id", "doc_id AS component", "1L AS weight")
 
     def groups(self) -> DataFrame:
         """Every document with its ``component_id``, once every link is accounted for."""
@@ -139,7 +140,7 @@ class _Join:
     def _paired_tiles(self, seats: DataFrame, strips: DataFrame, allowance: int) -> DataFrame:
         """Each ``tile`` beside each ``other_tile`` that it meets. Most are alone in their block and need no join."""
         placed = look_up(seats, strips.select("strip", "tiles", "alone"), ["strip"])
-        signed = join_by_id(placed, self.sets.select("doc_id", "signature"))
+        signed = join_by_id(placed, self.signatures)
         tile_id = F.xxhash64("strip", F.pmod(F.xxhash64("doc_id", "block"), "tiles")).alias("tile_id")
         seat = F.struct("doc_id", "size", "leading", "component", "weight", "signature").alias("seat")
         # Listing a tile's seats before the shuffle would save nothing, and costs a sort of all the signatures.
@@ -152,10 +153,11 @@ class _Join:
         return pairs.select("tile", "other_tile").union(tiles.where("alone").select("tile", "tile"))
 
     def _verified(self, candidates: DataFrame) -> DataFrame:
-        sets, candidates = self.sets.select("doc_id", "shingles"), candidates.select(*_ENDS)
+        sets, candidates = self.sets, candidates.select(*_ENDS)
         others = join_by_id(sets, candidates.select(F.col("other_id").alias("doc_id")), "semi")
         others = others.toDF("other_id", "other_shingles")
-        pairs = look_up(join_by_id(sets, candidates), materialize(others), ["other_id"])
+        # The sets are bulky, so they go from task to task at every size. Adaptive execution splits a popular one.
+        pairs = join_by_id(sets, candidates).join(others.hint("shuffle_hash"), "other_id")
         overlap = F.arrow_udf(bitmaps.overlaps, "bigint").asNondeterministic()("shingles", "other_shingles")
         both_sizes = F.expr("length(shingles) div 8 + length(other_shingles) div 8")
         measured = pairs.select(*_ENDS, overlap.alias("overlap"), both_sizes.alias("both_sizes"))
