@@ -148,7 +148,7 @@ class _Join:
         tiles = materialize(together.groupBy("tile_id", "alone").agg(F.collect_list("seat").alias("tile")))
         crowded = materialize(tiles.where(~F.col("alone")).drop("alone"))
         # The tile pairs of a crowded block come from one task, so at least one of these joins must spread them.
-        pairs = _tile_pairs(strips.where(~F.col("alone")), allowance).join(crowded.hint("shuffle_hash"), "tile_id")
+        pairs = _tile_pairs(strips.where(~F.col("alone")), allowance).join(crowded.hint("merge"), "tile_id")
         pairs = look_up(pairs, crowded.toDF("other_tile_id", "other_tile"), ["other_tile_id"])
         return pairs.select("tile", "other_tile").union(tiles.where("alone").select("tile", "tile"))
 
@@ -157,7 +157,7 @@ class _Join:
         others = join_by_id(sets, candidates.select(F.col("other_id").alias("doc_id")), "semi")
         others = others.toDF("other_id", "other_shingles")
         # The sets are bulky, so they go from task to task at every size. Adaptive execution splits a popular one.
-        pairs = join_by_id(sets, candidates).join(others.hint("shuffle_hash"), "other_id")
+        pairs = join_by_id(sets, candidates).join(others.hint("merge"), "other_id")
         overlap = F.arrow_udf(bitmaps.overlaps, "bigint").asNondeterministic()("shingles", "other_shingles")
         both_sizes = F.expr("length(shingles) div 8 + length(other_shingles) div 8")
         measured = pairs.select(*_ENDS, overlap.alias("overlap"), both_sizes.alias("both_sizes"))
@@ -202,9 +202,9 @@ def _open_strips(seats: DataFrame, tile_size: int) -> DataFrame:
     A large component has a strip of its own in a block, which needn't meet itself. All others share a ``mixed`` one.
     """
     strips = seats.groupBy("block", "strip").agg(
-        F.ceil(
-            F.count("*") / tile_size
-        ).alias("tiles"), F.min("component").alias("low"), F.max("component").alias("high")
+        F.ceil(F.count("*") / tile_size).alias("tiles"),
+        F.min("component").alias("low"),
+        F.max("component").alias("high"),
     )
     block = Window.partitionBy("block")
     marks = {
