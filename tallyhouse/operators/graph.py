@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.sources.scratch import materialize, materialize_all
+from tallyhouse.sources.scratch import materialize, materialize_all, scratch_dir
 
 
 def _extended(paths: DataFrame, span: int) -> DataFrame:
@@ -19,16 +19,20 @@ def _extended(paths: DataFrame, span: int) -> DataFrame:
 
 
 def _single_hops(edges: DataFrame) -> DataFrame:
-    return materialize(edges.select("source", "target", F.lit(1).alias("hops")).distinct())
+    return edges.select("source", "target", F.lit(1).alias("hops")).distinct()
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """Every pair connected by one or more edges, with the least number of ``hops``. Cycles are allowed."""
-    paths, span = _single_hops(edges), 1
-    while not paths.where(F.col("hops") == span).isEmpty():
-        paths = materialize(_extended(paths, span).groupBy("source", "target").agg(F.min("hops").alias("hops")))
-        span *= 2
-    return paths
+    spark, new, span = edges.sparkSession, _single_hops(edges), 1
+    folder = scratch_dir(spark)
+    while True:
+        new.write.parquet(f"{folder}/{span}")
+        paths = spark.read.schema(new.schema).parquet(folder, recursiveFileLookup=True)
+        if not paths.where(F.col("hops") == span).count():
+            return paths
+        shortest = _extended(paths, span).groupBy("source", "target").agg(F.min("hops").alias("hops"))
+        new, span = shortest.where(F.col("hops") > span), span * 2
 
 
 def longest_paths(edges: DataFrame) -> DataFrame:
@@ -38,7 +42,7 @@ def longest_paths(edges: DataFrame) -> DataFrame:
     any, its longest. Finite lengths leave no gaps (a longest path of n hops contains one of n - 1), so once a
     step settles no source, the remaining ones go on for ever.
     """
-    walks, span, unsettled = _single_hops(edges), 1, None
+    walks, span, unsettled = materialize(_single_hops(edges)), 1, None
     while True:
         span *= 2
         is_open = F.col("hops") == span

@@ -10,8 +10,8 @@ task. It can be stated with running sums instead:
 * The average cost is the mean of the opening prices weighted by those parts. Realised profit is then all cash
   from trading plus the cost of what is still held.
 
-A run of trades acts like a single trade with its own openings and survival fraction, so the trades are combined
-block by block first, and then the blocks.
+A run of trades acts like a single trade with its own openings and survival fraction, so the trades of a very busy
+position are combined block by block first, and then the blocks. Any other position needs just one window.
 """
 
 from collections.abc import Sequence
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import present
 from tallyhouse.functions.numbers import or_zero, percent, ratio
 from tallyhouse.operators.ordered import in_order, running_sum
+from tallyhouse.operators.skew import HotKeys
 from tallyhouse.plans.markets.prices import latest_closes
 from tallyhouse.plans.portfolio.trades import current_trades, join_on_ticker
 from tallyhouse.sources.raw import read_table
@@ -62,6 +63,18 @@ def _combine(steps: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     )
 
 
+def _combine_positions(trades: DataFrame, busy: HotKeys) -> DataFrame:
+    """Turn each position's trades into one step."""
+    is_busy, so_far = busy.parts(*_POSITION) > 1, Window.partitionBy(*_POSITION).orderBy(*_TRADE_ORDER)
+    held = trades.where(~is_busy).withColumn("after", F.sum("shares").over(so_far))
+    positions = _combine(_as_steps(held), _POSITION, _TRADE_ORDER)
+    if not busy.parts_by_hash:
+        return positions
+    held = in_order(trades.where(is_busy), _POSITION, _TRADE_ORDER, keep_block=True, after=running_sum("shares"))
+    blocks = _combine(_as_steps(held), [*_POSITION, "_block"], _TRADE_ORDER)
+    return positions.union(_combine(blocks, _POSITION, ["_block"]))
+
+
 def average_cost_positions(raw_trades: DataFrame, prices: DataFrame) -> DataFrame:
     """Per account and ticker, long or short: the cost of the holding and the profit made on it.
 
@@ -74,9 +87,8 @@ def average_cost_positions(raw_trades: DataFrame, prices: DataFrame) -> DataFram
         .where((F.col("quantity") > 0) & present("price"))
         .select(*_POSITION, *_TRADE_ORDER, "shares", "price", "commission")
     )
-    held = in_order(trades, _POSITION, _TRADE_ORDER, keep_block=True, after=running_sum("shares"))
-    blocks = _combine(_as_steps(held), [*_POSITION, "_block"], _TRADE_ORDER)
-    positions = _combine(blocks, _POSITION, ["_block"]).withColumns(
+    busy = HotKeys.of(raw_trades.withColumn("ticker", F.upper("ticker")), _POSITION)
+    positions = _combine_positions(trades, busy).withColumns(
         {"net_quantity": F.col("shares"), "avg_cost": ratio("open_cost", "open_shares")}
     )
     quantity, cost = F.col("net_quantity"), F.col("avg_cost")
