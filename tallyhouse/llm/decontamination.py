@@ -138,9 +138,8 @@ class _Block:
         }
         found = [np.empty((6, 0), np.int64)]
         for index, item_ids in self.indexes:
-            found.append(
-                _verified(index, item_ids, hashes, words.bounds, _possible_starts(index, strange, len(hashes)))
-            )
+            starts = _possible_starts(index, strange, len(hashes))
+            found.append(_verified(index, item_ids, hashes, words.bounds, starts))
         owner, item_id, length, edits, start, end = np.concatenate(found, axis=1)
         order = np.lexsort((end, start, edits, -length, item_id, owner))
         best = order[runs(owner[order], item_id[order])[0]]

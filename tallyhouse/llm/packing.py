@@ -95,9 +95,8 @@ def pack_pieces(
         if not (exchanges_left and has_partners and saved):
             break
         finished.append(placed.where(~can_improve))
-        pool, dealt_by, first_partition = placed.where(can_improve), F.xxhash64(
-            "sequence_id"
-        ), first_partition + partitions
+        pool, dealt_by = placed.where(can_improve), F.xxhash64("sequence_id")
+        first_partition += partitions
 
     place = unused_name(numbered, "_place")
     places = reduce(DataFrame.unionByName, finished, placed).select("item", F.struct("sequence_id", "offset", "gap"))

@@ -31,9 +31,8 @@ def test_words_are_equal_exactly_when_their_hashes_are(texts):
 
 
 def test_every_byte_of_a_long_word_counts():
-    long_words = ["".join(parts) for parts in product(["aaaaaaaa", "bbbbbbbb"], repeat=6)] + [
-        "a" * n for n in (7, 8, 9)
-    ]
+    long_words = ["".join(parts) for parts in product(["aaaaaaaa", "bbbbbbbb"], repeat=6)]
+    long_words += ["a" * length for length in (7, 8, 9)]
     assert len(set(Words.of(pa.array(long_words)).hashes())) == len(long_words)
 
 

@@ -64,9 +64,8 @@ def test_case_punctuation_and_position_do_not_hide_a_leak(spark):
 
 def test_a_benchmark_in_several_blocks_or_none(spark):
     items = [" ".join(prose(Random(seed), 20)) for seed in range(6)]
-    docs, table = documents(spark, dict(enumerate([*items, " ".join(items), "clean"]))), benchmark(
-        spark, *enumerate(items)
-    )
+    docs = documents(spark, dict(enumerate([*items, " ".join(items), "clean"])))
+    table = benchmark(spark, *enumerate(items))
     in_blocks = Matching(block_bytes=400)
     leaked = [
         [leak.item_id for leak in row.leaks] for row in find_leaks(docs, table, in_blocks).orderBy("doc_id").collect()
