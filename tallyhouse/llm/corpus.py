@@ -5,12 +5,14 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import SLICE_BYTES, slices
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.sizing import fits_broadcast, shuffle_partitions
+from tallyhouse.session import settings
+from tallyhouse.sources.scratch import keep_only_result
 
 VECTORS = "name string, vector binary"
 
@@ -67,13 +69,26 @@ def in_fold(folds: int, remainder: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == remainder, F.lit(False))
 
 
+def stored_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """``keep_only_result`` for steps on whole texts, ten thousand of which would make a needlessly large batch."""
+    with settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": 4 * SLICE_BYTES}):
+        return keep_only_result(spark, compute)
+
+
+def _return_memory() -> None:
+    """A worker outlives its task, and shouldn't sit on Arrow's freed buffers meanwhile."""
+    pa.default_memory_pool().release_unused()
+
+
 def per_text(
     kernel: Callable[[pa.Array], pa.Array], result_type: str, column: str = "text", slice_bytes: int = SLICE_BYTES
 ) -> Column:
     """A column computed by a kernel that gives one value for each of a slice of valid, non-null texts."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(texts[part]) for part in slices(texts, slice_bytes)])
+        values = pa.concat_arrays([kernel(texts[part]) for part in slices(texts, slice_bytes)])
+        _return_memory()
+        return values
 
     # The mark keeps the optimizer from running the kernel a second time for a filter on its result.
     return F.arrow_udf(apply, result_type).asNondeterministic()(F.make_valid_utf8(text_or_empty(column)))
@@ -91,6 +106,7 @@ def map_texts(
         for batch in batches:
             for part in slices(batch["text"], slice_bytes):
                 yield kernel(batch["doc_id"][part].to_numpy(), batch["text"][part])
+        _return_memory()
 
     return docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text")).mapInArrow(apply, schema)
 

@@ -16,11 +16,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import bitmaps
-from tallyhouse.llm.corpus import WORTH_BROADCASTING, identified, join_by_id, look_up, map_texts
+from tallyhouse.llm.corpus import WORTH_BROADCASTING, identified, join_by_id, look_up, map_texts, stored_result
 from tallyhouse.llm.parcels import Capacity
 from tallyhouse.llm.rare_shingles import Similarity, profile_sets, shared_prefixes
 from tallyhouse.operators.components import connected_components
-from tallyhouse.sources.scratch import keep_only_result, materialize
+from tallyhouse.sources.scratch import materialize
 
 TILE_SIZE = 128
 
@@ -41,7 +41,7 @@ def near_duplicates(
     empty table gives no rows.
     """
     docs = identified(docs)
-    return keep_only_result(docs.sparkSession, lambda: _Join.prepare(docs, similarity, tile_size, capacity).groups())
+    return stored_result(docs.sparkSession, lambda: _Join.prepare(docs, similarity, tile_size, capacity).groups())
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -52,7 +52,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
         groups = _Join.prepare(docs, similarity, TILE_SIZE, Capacity()).groups()
         return groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
 
-    return join_by_id(docs, keep_only_result(docs.sparkSession, surplus), "anti")
+    return join_by_id(docs, stored_result(docs.sparkSession, surplus), "anti")
 
 
 def similar_pairs(

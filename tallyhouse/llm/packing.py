@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import bounds_of
-from tallyhouse.llm.corpus import unused_name, with_fields
+from tallyhouse.llm.corpus import stored_result, unused_name, with_fields
 from tallyhouse.sources.scratch import materialize
 
 _PLACED = (
@@ -76,7 +76,7 @@ def pack_pieces(
     the end. Other columns pass through, unless they are named like an added one.
     """
     item = unused_name(pieces, "_item")
-    numbered = materialize(pieces.withColumn(item, F.monotonically_increasing_id()))
+    numbered = stored_result(pieces.sparkSession, lambda: pieces.withColumn(item, F.monotonically_increasing_id()))
     pool = numbered.select(
         F.col(item).alias("item"),
         F.coalesce(F.col("length").cast("bigint"), F.lit(0)).alias("length"),

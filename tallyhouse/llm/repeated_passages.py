@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import GOLDEN, Words, as_lists, as_structs, owners_of, ramp, runs, slices, window_hashes
-from tallyhouse.llm.corpus import identified, join_by_id, map_texts, text_or_empty, unused_name
+from tallyhouse.llm.corpus import identified, join_by_id, map_texts, stored_result, text_or_empty, unused_name
 from tallyhouse.llm.parcels import PARCELS, Capacity, Route, bucket_of_id
-from tallyhouse.sources.scratch import keep_only_result, materialize
+from tallyhouse.sources.scratch import materialize
 
 _SPANS = "array<struct<start int, end int>>"
 _BYTES_PER_WORD = 6
@@ -43,7 +43,7 @@ def drop_repeated_passages(docs: DataFrame, window: int = 13, capacity: Capacity
     documents as ``corpus.identified`` says. Other columns pass through, unless they are named like an added one.
     """
     docs = identified(docs)
-    found = keep_only_result(docs.sparkSession, lambda: _repeated_spans(docs, window, capacity))
+    found = stored_result(docs.sparkSession, lambda: _repeated_spans(docs, window, capacity))
     words, spans = unused_name(docs, "_words"), unused_name(docs, "_spans")
     marked = join_by_id(docs, found.toDF("doc_id", spans), "left").withColumns(
         {

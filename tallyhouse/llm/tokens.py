@@ -24,7 +24,7 @@ _ID = np.dtype("<u4")
 _BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 # The larger a slice, the more of its words are repeats.
-_SLICE_BYTES = 6 * 1024**2
+_SLICE_BYTES = 4 * 1024**2
 
 
 class Encoder:
