@@ -36,8 +36,11 @@ class Capacity:
     fan_out: int = 2048
 
     def buckets(self, rows: DataFrame, records: int) -> int:
-        """Enough buckets for so many records, and for every shuffle partition to get some."""
-        return max(2 * shuffle_partitions(rows), -(-records // self.records))
+        """Enough buckets for so many records, and for every shuffle partition unless that would leave them tiny.
+
+        Every bucket answers every other, so more of them also means more and smaller parcels.
+        """
+        return max(min(2 * shuffle_partitions(rows), 16 * records // self.records), records // self.records + 1)
 
 
 @dataclass(frozen=True)
