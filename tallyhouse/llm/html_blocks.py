@@ -1,6 +1,7 @@
 """Flattening a web page into blocks of text, each with the few measures that tell content from furniture."""
 
 import re
+import sys
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -35,7 +36,7 @@ _FURNITURE = set(
 )
 _CONTENT = {"article", "content", "entry", "main", "post", "story"}
 
-_BYLINE_WORDS = 10
+_BYLINE_WORDS, _LEAD_WORDS = 10, 40
 
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -52,6 +53,7 @@ class _Element:
     unshown: bool = False
     words: int = 0
     plain_words: int = 0
+    next_block: int = sys.maxsize
     holds_title: bool = False
     with_title: bool = False
     container: "_Element | None" = None
@@ -125,6 +127,7 @@ class _Flattener(HTMLParser):
     def _leave(self) -> str:
         self._end_block()
         left, self._current = self._current, self._current.parent
+        left.next_block = len(self.blocks)
         self._open[left.tag] -= 1
         self._in_link &= left.tag not in _CONTAINERS
         return left.tag
@@ -158,12 +161,19 @@ def _plain_words(block: _Block) -> int:
     return 0 if block.element.furniture else round(block.words * (1 - block.link_density))
 
 
-def _mark_story(elements: list[_Element], blocks: list[_Block]) -> None:
-    """Mark the title's article, or else the smallest element around the title with more words than a byline.
+def _only_leads_in(element: _Element, blocks: list[_Block]) -> bool:
+    """Whether an element has no more than a byline, or than a lead paragraph that plain text goes on from."""
+    following = blocks[element.next_block : element.next_block + 1]
+    goes_on = any(_plain_words(block) >= _BYLINE_WORDS for block in following)
+    return element.plain_words < (_LEAD_WORDS if goes_on else _BYLINE_WORDS)
 
-    On a page without a title, the longest plain block stands in for it.
+
+def _mark_story(elements: list[_Element], blocks: list[_Block], plain: Counter[_Element]) -> None:
+    """Mark the title's article, or else the smallest element around the title that does more than lead in.
+
+    On a page without a title, the search starts from the best-marked container with the most ``plain`` words.
     """
-    if not any(map(_plain_words, blocks)):
+    if not plain.total():
         return
     for block in blocks:
         block.element.plain_words += 0 if block.element.tag in _HEADINGS else _plain_words(block)
@@ -171,10 +181,10 @@ def _mark_story(elements: list[_Element], blocks: list[_Block]) -> None:
         element.parent.plain_words += element.plain_words
     headings = [block for block in blocks if block.element.tag in ("h1", "h2")]
     titles = [block.element for block in headings if _plain_words(block) or block.element.zone]
-    anchor = min(titles, key=lambda title: (title.tag, -title.zone), default=max(blocks, key=_plain_words).element)
-    story = anchor.parent if anchor.parent and anchor.zone == anchor.parent.zone else anchor
-    is_in_article = story.zone == 2
-    while story.parent and story.zone == story.parent.zone and (is_in_article or story.plain_words < _BYLINE_WORDS):
+    story = max(+plain, key=lambda container: (container.zone, container.plain_words * plain[container]))
+    if titles:
+        story = min(titles, key=lambda title: (title.tag, -title.zone)).container
+    while story.parent and story.zone == story.parent.zone and (story.zone == 2 or _only_leads_in(story, blocks)):
         story = story.parent
     story.with_title = True
     for element in elements[1:]:
@@ -192,10 +202,10 @@ def page_blocks(html: str) -> list[tuple]:
     page.feed(html.replace("<![", "<!-["))
     page.close()
     _mark_furniture(page.elements, page.blocks)
-    _mark_story(page.elements, page.blocks)
     plain: Counter[_Element] = Counter()
     for block in page.blocks:
         plain[block.element.container] += _plain_words(block)
+    _mark_story(page.elements, page.blocks, plain)
     best_zone = max((block.element.zone for block in page.blocks if _plain_words(block)), default=0)
     total = max(plain.total(), 1)
     return [
