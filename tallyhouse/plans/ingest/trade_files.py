@@ -96,9 +96,9 @@ def load_trade_files(
         if on_error == "abort" and (culprit := faulty.orderBy("_source", "line_no").first()):
             raise ValueError(f"line {culprit.line_no} of {culprit['_source']} has a bad {culprit.error}")
         if on_error == "skip_file":
-            skipped = faulty.select("_source", F.lit("file_skipped").alias("verdict")).distinct()
+            skipped = faulty.select("_source", F.lit("file_skipped").alias("file_error")).distinct()
             judged = lookup_join(lines, skipped, ["_source"], "left")
-            lines = judged.withColumn("error", F.coalesce("error", "verdict")).drop("verdict")
+            lines = judged.withColumn("error", F.coalesce("error", "file_error")).drop("file_error")
         bad = lines.where(present("error")).select("_source", "line_no", "line", "error")
         good = lines.where(F.col("error").isNull()).drop("line", "error").withColumn("_ingested_at", F.localtimestamp())
         run_together(
