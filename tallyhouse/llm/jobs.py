@@ -100,7 +100,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str, matching: Matching = Mat
         "doc_id",
         (F.size("leaks") > 0).alias("contaminated"),
         F.size("leaks").cast("bigint").alias("n_items"),
-        F.col("leaks.item_id").alias("item_ids"),
+        F.array_join(F.col("leaks.item_id").cast("array<string>"), ",").alias("leaked_items"),
         F.array_min("leaks.edits").alias("fewest_edits"),
     )
 

@@ -78,9 +78,9 @@ def test_a_benchmark_in_several_blocks_or_none(spark):
 def test_the_sample_leaks_and_nothing_else(spark, sample_dir):
     verbatim = "SELECT doc_id, item_id FROM documents d JOIN benchmark b ON contains(upper(d.text), upper(b.text))"
     rows = benchmark_leaks(spark, sample_dir).collect()
-    found = {(row.doc_id, item_id) for row in rows for item_id in row.item_ids}
+    found = {(row.doc_id, int(item_id)) for row in rows for item_id in row.leaked_items.split(",") if item_id}
     assert found == set(connect(sample_dir).sql(verbatim).fetchall())
-    assert all(row.contaminated == bool(row.item_ids) for row in rows)
+    assert all(row.contaminated == bool(row.leaked_items) for row in rows)
 
 
 def test_unreachable_settings_are_refused():

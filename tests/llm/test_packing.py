@@ -18,7 +18,7 @@ from tallyhouse.llm.tokens import Encoder, token_pieces
 from tests.llm.support import ODD_TEXTS, assert_clashing_columns_kept, documents, with_clashing_columns
 from tests.support import connect
 
-FRAGMENTS = [*" \n\t\r.,'  　\u0085é中😀1!", "  ", "the", "s", "ll", "Word", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r.,'\u00a0\u2003\u3000\u0085é中😀1!", "  ", "the", "s", "ll", "Word", "<|endoftext|>"]
 
 
 def tokenizer_file(name="byte_bpe_50k.json"):
