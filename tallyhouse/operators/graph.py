@@ -7,14 +7,14 @@ thousand levels deep therefore takes ten steps, not a thousand. Every step is wr
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import lookup_join, many_to_many_join
 from tallyhouse.sources.scratch import materialize, materialize_all, scratch_dir
 
 
 def _extended(paths: DataFrame, span: int) -> DataFrame:
     """The paths, plus each one of exactly ``span`` hops continued by every path that starts where it ends."""
     longest = paths.where(F.col("hops") == span).select("source", F.col("target").alias("via"))
-    continued = lookup_join(longest, paths.withColumnRenamed("source", "via"), ["via"])
+    continued = many_to_many_join(longest, paths.withColumnRenamed("source", "via"), ["via"])
     return paths.union(continued.select("source", "target", F.col("hops") + span))
 
 

@@ -54,12 +54,33 @@ def lookup_join(
     hot = HotKeys.of(rows if profile is None else profile, on)
     if not hot.parts_by_hash:
         return key_join(rows, lookup, on, how, null_safe=null_safe)
-    same_typed_keys = [F.col(name).try_cast(rows.schema[name].dataType) for name in on]
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.parts(*same_typed_keys) - 1)))
-    scattered = rows.withColumn("_salt", F.pmod(row_salt(rows), hot.parts(*on)).cast("int"))
+    scattered, copies = _salted(rows, lookup, on, hot, "_salt")
     return key_join(scattered, copies, [*on, "_salt"], how, null_safe=null_safe).drop("_salt")
 
 
+def many_to_many_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join of stored rows in which a key may be very frequent on either side, or on both.
+
+    Unless ``right`` is small enough to broadcast, each side's hot keys are scattered and the other side's rows copied
+    to match. A key that is hot on both is thereby joined in a grid of tasks.
+    """
+    if fits_broadcast(right):
+        return key_join(left, F.broadcast(right), on)
+    left_hot, right_hot = HotKeys.of(left, on), HotKeys.of(right, on)
+    left, right = _salted(left, right, on, left_hot, "_left_salt")
+    right, left = _salted(right, left, on, right_hot, "_right_salt")
+    return key_join(left, right, [*on, "_left_salt", "_right_salt"]).drop("_left_salt", "_right_salt")
+
+
+def _salted(
+    rows: DataFrame, other: DataFrame, on: Sequence[str], hot: HotKeys, salt: str
+) -> tuple[DataFrame, DataFrame]:
+    """Each of ``rows`` with one ``salt`` of its key, and each row of ``other`` with every one."""
+    same_typed_keys = [F.col(name).try_cast(rows.schema[name].dataType) for name in on]
+    copies = other.withColumn(salt, F.explode(F.sequence(F.lit(0), hot.parts(*same_typed_keys) - 1)))
+    return rows.withColumn(salt, F.pmod(row_salt(rows), hot.parts(*on)).cast("int")), copies
+
+
 def _pruned_for(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Drop, by constants that reach the scan, some of the rows that can't match ``keys``.
 

@@ -10,23 +10,27 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ColumnOrName, present
+from tallyhouse.operators.joins import lookup_join
 
 
 def top_per_group(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[ColumnOrName],
-    count: int,
-    rank: str = "rank",
-    *,
-    keep_ties: bool = False,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int, rank: str = "rank"
 ) -> DataFrame:
-    """The first ``count`` rows of each group, numbered from 1 in the column ``rank``.
+    """The first ``count`` rows of each group, numbered from 1 in the column ``rank``."""
+    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn(rank, position).where(F.col(rank) <= count)
+
 
-    With ``keep_ties``, equal rows share a rank and all stay.
+def top_with_ties(rows: DataFrame, keys: Sequence[str], value: str, count: int) -> DataFrame:
+    """The rows of each group whose ``rank`` by descending value is at most ``count``, with their ``dense_rank`` too.
+
+    Any number of rows can tie, so only the distinct values are ranked. The rows are read twice.
     """
-    position = (F.rank() if keep_ties else F.row_number()).over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn(rank, position).where(F.col(rank) <= count)
+    tied = rows.groupBy(*keys, value).agg(F.count("*").alias("_tied"))
+    best = top_per_group(tied, keys, [F.desc(value)], count, "dense_rank")
+    ahead = F.sum("_tied").over(Window.partitionBy(*keys).orderBy("dense_rank")) - F.col("_tied")
+    ranks = best.select(*keys, value, (ahead + 1).try_cast("int").alias("rank"), "dense_rank")
+    return lookup_join(rows, ranks.where(F.col("rank") <= count), [*keys, value], null_safe=True)
 
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:

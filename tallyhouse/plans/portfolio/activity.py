@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import is_weekday, weekday_number
 from tallyhouse.functions.numbers import sum_money
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.operators.picking import latest_versions, top_per_group
+from tallyhouse.operators.picking import latest_versions, top_with_ties
 from tallyhouse.plans.portfolio.trades import current_trades
 from tallyhouse.sources.raw import read_table
+from tallyhouse.sources.scratch import materialize
 
 KEY_SEGMENTS = ("premium", "institution")
 
@@ -35,9 +36,8 @@ def most_traded_by_country(
         .groupBy("country", "ticker")
         .agg(F.count("*").alias("trades"), sum_money("notional").alias("traded_notional"))
     )
-    leaders = top_per_group(totals, ["country"], [F.desc("trades")], count, "trade_rank", keep_ties=True)
-    dense_rank = F.dense_rank().over(Window.partitionBy("country").orderBy(F.desc("trades")))
-    return leaders.withColumn("dense_trade_rank", dense_rank)
+    leaders = top_with_ties(materialize(totals), ["country"], "trades", count)
+    return leaders.withColumnsRenamed({"rank": "trade_rank", "dense_rank": "dense_trade_rank"})
 
 
 def weekday_streaks(raw_trades: DataFrame) -> DataFrame:

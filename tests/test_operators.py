@@ -11,7 +11,8 @@ from tallyhouse.operators import constraints, ordered
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.graph import longest_paths, shortest_paths
 from tallyhouse.operators.intervals import overlaps_and_depths
-from tallyhouse.operators.joins import as_of_join, key_join, lookup_join, matching_rows
+from tallyhouse.operators.joins import as_of_join, key_join, lookup_join, many_to_many_join, matching_rows
+from tallyhouse.operators.picking import top_with_ties
 from tallyhouse.operators.skew import HotKeys
 from tests.support import assert_same_rows, tuples
 
@@ -80,6 +81,21 @@ def test_matching_rows_equal_a_null_safe_semi_join(spark, skewed, keys):
     assert tuples(found) == [row for row in tuples(skewed) if row[0] in keys]
 
 
+def test_a_many_to_many_join_splits_keys_that_are_hot_on_either_side(spark, as_if_large):
+    left = spark.range(200).selectExpr("CASE WHEN id < 60 THEN -1 WHEN id < 150 THEN 550 ELSE id END AS key", "id AS a")
+    right = spark.range(600).selectExpr("CASE WHEN id < 99 THEN -1 WHEN id < 500 THEN 170 ELSE id END AS key", "id AS b")
+    joined = many_to_many_join(left, right, ["key"]).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row[:3] for row in joined) == tuples(left.join(right, "key"))
+    assert all(len({row.task for row in joined if row.key == key}) > 1 for key in (-1, 170, 550))
+
+
+def test_tied_leaders_equal_plain_ranks(spark, as_if_large):
+    rows = spark.range(900).selectExpr("nullif(id % 3, 2) AS key", "IF(id < 10, id div 4 + 1, 0) AS score", "id")
+    by_score = Window.partitionBy("key").orderBy(F.desc("score"))
+    ranked = rows.withColumns({"rank": F.rank().over(by_score), "dense_rank": F.dense_rank().over(by_score)})
+    assert tuples(top_with_ties(rows, ["key"], "score", 4)) == tuples(ranked.where("rank <= 4"))
+
+
 def test_salting_splits_the_hot_keys_only(spark, skewed):
     assert len(HotKeys.of(skewed, ["key"]).parts_by_hash) == 2
     joined = lookup_join(skewed, spark.range(40).toDF("key"), ["key"], "left").withColumn(
