@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import first_label, present
@@ -12,7 +12,7 @@ from tallyhouse.functions.trading import is_buy, notional_is_off
 from tallyhouse.plans.markets.prices import latest_closes
 from tallyhouse.plans.portfolio.trades import current_trades, join_on_ticker
 from tallyhouse.sources.raw import read_table
-from tallyhouse.sources.scratch import cached, materialize, output_or_scratch
+from tallyhouse.sources.scratch import materialize, output_or_scratch
 from tallyhouse.sources.stored import write_tables
 
 SETTLEMENT_CYCLES = (1, 2)
@@ -40,15 +40,29 @@ def net_settlements(raw_trades: DataFrame, cycle_days: int = 1) -> DataFrame:
     return obligations.withColumns({"net_payment": F.abs(balance), "payer": payer})
 
 
-def _position_book(trades: DataFrame, raw_trades: DataFrame, prices: DataFrame, report_date: date) -> DataFrame:
-    """Everything that the reports need, per account and ticker."""
+def _ledger(trades: DataFrame, report_date: date) -> DataFrame:
+    """The trades summed per account and ticker in one pass. Each that a report lists has its own ``listed`` row."""
     net_cash, is_settled = F.col("cash") - F.col("commission"), F.col("settlement_date") <= report_date
-    book = trades.groupBy("account_id", "ticker").agg(
+    is_listed = (F.col("trade_date") == report_date) | present("break_reason")
+    details = F.struct(*_TRADE_DETAILS, "commission", "settlement_date", "break_reason")
+    return trades.groupBy("account_id", "ticker", F.when(is_listed, details).alias("listed")).agg(
+        F.sum("shares").alias("shares"),
+        sum_if(is_settled, net_cash).alias("settled_cash"),
+        sum_if(~is_settled, net_cash).alias("pending_cash"),
+    )
+
+
+def _cash_totals() -> list[Column]:
+    return [sum_money(name).alias(name) for name in ("settled_cash", "pending_cash")]
+
+
+def _position_book(ledger: DataFrame, raw_trades: DataFrame, prices: DataFrame, report_date: date) -> DataFrame:
+    """Everything that the reports need, per account and ticker."""
+    book = ledger.groupBy("account_id", "ticker").agg(
         F.sum("shares").alias("net_quantity"),
-        sum_if(is_settled, net_cash).cast(MONEY).alias("settled_cash"),
-        sum_if(~is_settled, net_cash).cast(MONEY).alias("pending_cash"),
-        F.count_if(F.col("trade_date") == report_date).alias("trades_today"),
-        F.count("break_reason").alias("breaks"),
+        *_cash_totals(),
+        F.count_if(F.col("listed.trade_date") == report_date).alias("trades_today"),
+        F.count("listed.break_reason").alias("breaks"),
     )
     closes = latest_closes(prices.where(F.col("price_date") <= report_date))
     quantity = F.col("net_quantity")
@@ -77,24 +91,21 @@ def write_end_of_day(raw_trades: DataFrame, prices: DataFrame, output_dir: str,
         .where(F.col("trade_date") <= report_date)
         .withColumns({"settlement_date": add_weekdays("trade_date", 1), "break_reason": break_reason})
     )
-    cash = [sum_money(name).alias(name) for name in ("settled_cash", "pending_cash")]
-    with cached(booked) as trades:
-        book = materialize(_position_book(trades, raw_trades, prices, report_date))
-        todays = trades.where(F.col("trade_date") == report_date)
-        write_tables(
-            f"{output_dir}/{report_date}",
-            positions=book.select(
-                "account_id", "ticker", "position_state", "net_quantity", "last_close", "market_value"
-            ),
-            profit=book.select("account_id", "ticker", "market_value", "settled_cash", "pending_cash", "net_pnl"),
-            activity=todays.select(*_TRADE_DETAILS, "commission", "settlement_date"),
-            cash=book.groupBy("account_id").agg(*cash),
-            breaks=trades.where(present("break_reason")).select(*_TRADE_DETAILS, "break_reason"),
-        )
+    ledger = materialize(_ledger(booked, report_date))
+    book, listed = materialize(_position_book(ledger, raw_trades, prices, report_date)), ledger.select("listed.*")
+    todays = listed.where(F.col("trade_date") == report_date)
+    write_tables(
+        f"{output_dir}/{report_date}",
+        positions=book.select("account_id", "ticker", "position_state", "net_quantity", "last_close", "market_value"),
+        profit=book.select("account_id", "ticker", "market_value", "settled_cash", "pending_cash", "net_pnl"),
+        activity=todays.select(*_TRADE_DETAILS, "commission", "settlement_date"),
+        cash=book.groupBy("account_id").agg(*_cash_totals()),
+        breaks=listed.where(present("break_reason")).select(*_TRADE_DETAILS, "break_reason"),
+    )
     return book.groupBy("account_id").agg(
         F.count_if(F.col("net_quantity") != 0).alias("open_positions"),
         F.sum("market_value").alias("market_value"),
-        *cash,
+        *_cash_totals(),
         *[F.sum(name).alias(name) for name in ("net_pnl", "trades_today", "breaks")],
     )
 

@@ -12,9 +12,8 @@ from tallyhouse.functions.trading import signed_cashflow, signed_quantity
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.picking import latest_versions
 from tallyhouse.plans.star.dimensions import known_accounts, priced_tickers
-from tallyhouse.session import run_together
 from tallyhouse.sources.raw import read_table
-from tallyhouse.sources.scratch import cached, output_or_scratch
+from tallyhouse.sources.scratch import output_or_scratch
 from tallyhouse.sources.stored import StoredTable
 
 TRADE_MEASURES = ("side", "quantity", "price", "notional", "commission", "signed_quantity", "signed_cashflow")
@@ -90,13 +89,9 @@ def write_trade_facts(
 ) -> None:
     """Overwrite ``fact`` with the resolved trades under ``keys``, and ``dropped`` with all the others."""
     without_id = trades.where(F.col("trade_id").isNull()).withColumn("drop_reason", F.lit("missing_trade_id"))
-    with cached(resolved) as rows:
-        rejected = rows.where(present("drop_reason")).select(*trades.columns, "drop_reason")
-        run_together(
-            fact.spark,
-            lambda: fact.overwrite(rows.where(F.col("drop_reason").isNull()).select(*keys, *TRADE_MEASURES)),
-            lambda: dropped.overwrite(rejected.union(without_id)),
-        )
+    if_rejected = F.when(present("drop_reason"), F.struct(*trades.columns, "drop_reason")).alias("_rejected")
+    with fact.overwriting_except(resolved.select(*keys, *TRADE_MEASURES, if_rejected), "_rejected") as rejected:
+        dropped.overwrite(rejected.union(without_id))
 
 
 def fct_daily_prices_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -13,6 +13,7 @@ Nothing is ever deleted, so earlier versions stay readable. A table has one writ
 import json
 import uuid
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, datetime
 from functools import partial
@@ -24,7 +25,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.reshape import stack
 from tallyhouse.operators.sizing import estimated_bytes
-from tallyhouse.session import run_together
+from tallyhouse.session import run_together, settings
 from tallyhouse.sources import files
 
 # Each layer adds files, and often a join, to every read. Beyond this many the newest ones are merged.
@@ -169,6 +170,28 @@ class StoredTable:
         folder = self._write(rows, self._sort_by)
         return self._advance([Layer(folder)], rows.schema, notes)
 
+    @contextmanager
+    def overwriting_except(self, rows: DataFrame, rejected: str) -> Iterator[DataFrame]:
+        """Replace the contents with the rows whose struct column ``rejected`` is null; the block gets the others'.
+
+        One pass writes both kinds side by side, so costly rows are neither computed twice nor cached. The table
+        changes only if the block succeeds, and the column doesn't become part of it.
+        """
+        if self._format != "parquet":
+            raise ValueError(f"to set rows aside, {self.path} must be a Parquet table")
+        folder, marked = self._new_folder(), rows.withColumn("_kept", rows[rejected].isNull())
+        with files.transient_folder(self.spark, f"{self.path}/data", "_staging") as staging:
+            writer = marked.sortWithinPartitions("_kept", *self._sort_by).write if self._sort_by else marked.write
+            # With a file open for each kind, a task needn't sort its rows by kind.
+            with settings(self.spark, {"spark.sql.maxConcurrentOutputFileWriters": 3}):
+                writer.partitionBy("_kept").parquet(f"{staging}/rows")
+            kept, others = (f"{staging}/rows/_kept={value}" for value in ("true", "false"))
+            for possibly_empty in (kept, others):
+                files.make_folder(self.spark, possibly_empty)
+            yield self.spark.read.schema(rows.schema).parquet(others).select(f"{rejected}.*")
+            files.rename(self.spark, kept, f"{self.path}/{folder}")
+        self._advance([Layer(folder)], rows.drop(rejected).schema, {})
+
     def append(self, rows: DataFrame, **notes: Any) -> DataFrame:
         """Add rows."""
         folder = self._write(rows, self._sort_by)
@@ -243,8 +266,11 @@ class StoredTable:
         folders = [layer.keys for layer in version.layers[first_layer:] if layer.keys]
         return self._scan(folders, StructType([schema[name] for name in version.key]))
 
+    def _new_folder(self) -> str:
+        return f"data/{self._newest + 1:08d}-{uuid.uuid4().hex}"
+
     def _write(self, rows: DataFrame, sort_by: Sequence[str] = ()) -> str:
-        folder = f"data/{self._newest + 1:08d}-{uuid.uuid4().hex}"
+        folder = self._new_folder()
         writer = rows.sortWithinPartitions(*sort_by).write.options(**_SORTED_FILE_OPTIONS) if sort_by else rows.write
         writer.save(f"{self.path}/{folder}", self._format, **FORMAT_OPTIONS[self._format])
         return folder

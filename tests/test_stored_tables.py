@@ -154,3 +154,13 @@ def test_a_scratch_scope_removes_only_what_was_made_inside_it(spark):
         inside = materialize_all(spark.range(1), spark.range(2))
     exists = [Path(urlparse(rows.inputFiles()[0]).path).exists() for rows in (outside, *inside)]
     assert exists == [True, False, False]
+
+
+@pytest.mark.parametrize("kept", [0, 3, 5])
+def test_one_write_keeps_some_rows_and_hands_over_the_others(spark, tmp_path, kept):
+    rows = spark.range(5).selectExpr("id", f"IF(id >= {kept}, named_struct('id', id, 'why', 'large'), NULL) AS bad")
+    with StoredTable(spark, str(tmp_path)).overwriting_except(rows, "bad") as rejected:
+        assert tuples(rejected) == [(number, "large") for number in range(kept, 5)]
+        assert not StoredTable(spark, str(tmp_path)).exists
+    assert tuples(StoredTable(spark, str(tmp_path)).read()) == [(number,) for number in range(kept)]
+    assert len(list((tmp_path / "data").iterdir())) == 1
