@@ -1,6 +1,7 @@
 """Each operator as a job over a data folder's whole tables, with a compact result to audit it by."""
 
 import os
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from tallyhouse.llm.repeated_passages import drop_repeated_passages
 from tallyhouse.llm.sharding import assign_shards, write_shards
 from tallyhouse.llm.tokens import token_pieces
 from tallyhouse.operators.sizing import file_count, spread
+from tallyhouse.sources import files
 from tallyhouse.sources.raw import read_table
 from tallyhouse.sources.scratch import output_or_scratch
 
@@ -61,9 +63,15 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str, similarity: Simila
 def document_shards(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, max_bytes: int = 16 * 1024**2
 ) -> DataFrame:
-    """Write the documents as shards of bounded size, and list the shard that each went to."""
+    """Write the documents as shards of bounded size, and list the shard that each went to.
+
+    Each run takes the next free folder ``shards/<number>``, so it never disturbs a training job that reads an earlier
+    one. A folder is complete once it has its ``_SUCCESS`` file.
+    """
+    parent = f"{output_or_scratch(spark, output_dir)}/shards"
+    folders = (f"{parent}/{number:04d}" for number in count(1))
     sharded = assign_shards(read_table(spark, data_dir, "documents"), max_bytes)
-    written = write_shards(sharded, f"{output_or_scratch(spark, output_dir)}/shards")
+    written = write_shards(sharded, next(folder for folder in folders if not files.exists(spark, folder)))
     return written.select("doc_id", "shard", "shard_depth", "shard_prefix", "n_bytes")
 
 

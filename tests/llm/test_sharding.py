@@ -2,9 +2,10 @@ from collections import Counter, defaultdict
 from pathlib import Path
 from random import Random
 
+from tallyhouse.llm import document_shards
 from tallyhouse.llm.sharding import assign_shards, write_shards
 from tests.llm.support import assert_clashing_columns_kept, documents, with_clashing_columns
-from tests.support import tuples
+from tests.support import land, records, tuples
 
 LIMIT = 1000
 
@@ -47,3 +48,11 @@ def test_each_shard_is_one_file_and_they_read_back_whole(spark, output):
     written = write_shards(assign_shards(documents(spark, rows), LIMIT), output)
     assert tuples(written, "doc_id", "text") == rows
     assert len(list(Path(output).glob("shard=*/*.parquet"))) == 3
+
+
+def test_a_second_run_leaves_earlier_shards_readable(spark, inbox, output):
+    for doc_id in (1, 2):
+        land(inbox, "documents", records("doc_id text", (doc_id, "a")))
+        assert document_shards(spark, inbox, output).count() == doc_id
+    first, second = (tuples(spark.read.parquet(f"{output}/shards/{run}"), "doc_id") for run in ("0001", "0002"))
+    assert (first, second) == ([(1,)], [(1,), (2,)])
