@@ -82,8 +82,8 @@ def test_matching_rows_equal_a_null_safe_semi_join(spark, skewed, keys):
 
 
 def test_a_many_to_many_join_splits_keys_that_are_hot_on_either_side(spark, as_if_large):
-    left = spark.range(200).selectExpr("CASE WHEN id < 60 THEN -1 WHEN id < 150 THEN 550 ELSE id END AS key", "id AS a")
-    right = spark.range(600).selectExpr("CASE WHEN id < 99 THEN -1 WHEN id < 500 THEN 170 ELSE id END AS key", "id AS b")
+    left = spark.range(200).selectExpr("IF(id < 60, -1, IF(id < 150, 550, id)) AS key", "id AS a")
+    right = spark.range(600).selectExpr("IF(id < 99, -1, IF(id < 500, 170, id)) AS key", "id AS b")
     joined = many_to_many_join(left, right, ["key"]).withColumn("task", F.spark_partition_id()).collect()
     assert sorted(row[:3] for row in joined) == tuples(left.join(right, "key"))
     assert all(len({row.task for row in joined if row.key == key}) > 1 for key in (-1, 170, 550))
