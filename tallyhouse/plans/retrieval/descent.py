@@ -12,6 +12,9 @@ from tallyhouse.plans.retrieval.kernels import as_lists, unit_rows
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# The most cosines that the exact search holds at once.
+_BLOCK_SIZE = 500_000
+
 
 def hyperplane_buckets(hashes: int, bits: int) -> Callable[[pa.Array], pa.Array]:
     """A function that gives each vector a bucket for each hash: its side of ``bits`` random planes."""
@@ -55,3 +58,16 @@ def keep_best(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
         counts = np.bincount(rows[kept], minlength=len(batch))
         cut = {"others": as_lists(others[kept], counts), "cosines": as_lists(cosines[kept], counts)}
         yield pa.record_batch({name: cut.get(name, batch[name]) for name in batch.column_names})
+
+
+def closest_rows(count: int, rows: pa.Table, probes: pa.Table) -> pa.Table:
+    """Each probe's ``count`` most similar rows, by comparing one block of probes at a time with all of them."""
+    directions, count = unit_rows(rows["embedding"]), min(count, len(rows))
+    step, answers = max(1, _BLOCK_SIZE // len(rows)), []
+    for first in range(0, len(probes), step):
+        cosines = unit_rows(probes["embedding"][first : first + step]) @ directions.T
+        best = np.argpartition(cosines, -count, axis=1)[:, -count:]
+        answers.append((best.flatten(), np.take_along_axis(cosines, best, 1).ravel().clip(-1, 1)))
+    best, cosines = map(np.concatenate, zip(*answers, strict=True))
+    asking = np.repeat(np.arange(len(probes)), count)
+    return pa.table({"id": probes["id"].take(asking), "other": rows["id"].take(best), "cosine": cosines})

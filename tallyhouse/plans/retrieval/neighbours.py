@@ -3,7 +3,9 @@
 Vectors are compared only within small meetings. The first meetings are the buckets of a few random-hyperplane hashes.
 After that, every vector hosts a meeting of the vectors that list it, since two vectors with a common neighbour are
 likely to be near each other. A step therefore costs in proportion to the collection. How long the lists must be depends
-on how well the data is clustered, so they grow until longer ones no longer improve the answers.
+on how well the data is clustered, so they grow until enough of the true neighbours are found. That share, the recall,
+is measured against an exact search for some of the vectors, the probes. Once longer lists would cost more than an exact
+search for all vectors, that search finishes the job.
 """
 
 import math
@@ -15,22 +17,31 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import record
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.picking import top_per_group
-from tallyhouse.plans.retrieval.descent import compare_guests, hyperplane_buckets, keep_best
+from tallyhouse.operators.sharded_search import search_everywhere
+from tallyhouse.plans.retrieval.descent import closest_rows, compare_guests, hyperplane_buckets, keep_best
 from tallyhouse.plans.retrieval.vectors import distinct_embeddings, read_embeddings
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import keep_only_result, materialize
 
 MEETING_SIZE = 256
 
 _HASHES = 6
 _LIST_GROWTH = 1.5
-# The lists grow when a step improves less than this share of the answers.
+# The lists grow when a step finds less than this share of the neighbours that were still missing.
 _SLOW_PROGRESS = 0.25
+# Shuffling a vector to a meeting, and its offers back, is taken to cost as much as this many comparisons.
+_GUEST_COST = 2000
+
+_PROBE_EVERY = 100
+_DRAWN_PROBES = 1000
+_SAMPLES = ("is_round", "is_drawn")
+# The same cosine can differ in its last digits from one matrix product to another.
+_ROUNDING = 1e-12
 
 _LISTS = "others array<bigint>, cosines array<double>"
 
 
-def _step(lists: DataFrame, meetings: Column, length: int, count: int) -> DataFrame:
-    """Each vector's best ``length`` others after its ``meetings``, and how many of its best ``count`` are new."""
+def _step(lists: DataFrame, meetings: Column, length: int) -> DataFrame:
+    """Each vector's best ``length`` others after its ``meetings``."""
     to_beat = F.coalesce(F.get("cosines", length - 1), F.lit(-math.inf)).alias("to_beat")
     guests = lists.select(F.explode(meetings).alias("meeting"), "id", "embedding", to_beat)
     # A popular meeting is held in several rooms, drawn anew whenever the guest's list has changed.
@@ -44,48 +55,84 @@ def _step(lists: DataFrame, meetings: Column, length: int, count: int) -> DataFr
     )
     everything = F.collect_list(F.struct("others", "cosines"))
     pooled = (
-        lists.withColumn("answers", F.slice("others", 1, count))
-        .unionByName(offers, allowMissingColumns=True)
+        lists.unionByName(offers, allowMissingColumns=True)
         .groupBy("id")
         .agg(
-            *[F.any_value(name, True).alias(name) for name in ("embedding", "answers")],
+            F.any_value("embedding", True).alias("embedding"),
             *[F.flatten(everything[name]).alias(name) for name in ("others", "cosines")],
         )
     )
-    best = pooled.mapInArrow(partial(keep_best, length), pooled.schema.toNullable())
-    new_answers = F.size(F.array_except(F.slice("others", 1, count), "answers"))
-    return materialize(best.withColumn("new_answers", new_answers).drop("answers"))
+    return materialize(pooled.mapInArrow(partial(keep_best, length), pooled.schema.toNullable()))
+
+
+def _exact_nearest(vectors: DataFrame, probes: DataFrame, count: int) -> DataFrame:
+    """``id``, ``other`` and ``cosine`` of each probe's true nearest others, by comparing it with every vector."""
+    closest, schema = partial(closest_rows, count + 1), "id bigint, other bigint, cosine double"
+    pairs = search_everywhere(vectors, probes.select("id", "embedding"), closest, schema)
+    return top_per_group(pairs.where("id != other"), ["id"], [F.desc("cosine"), "other"], count).drop("rank")
+
+
+def _probe_targets(vectors: DataFrame, copies: DataFrame, size: int, count: int) -> DataFrame:
+    """For each probe, how many neighbours are ``wanted`` and the cosine of the ``worst`` true one.
+
+    One sample is the vectors with a round ``vec_id``. As those may be few or untypical, another is drawn by hash.
+    """
+    round_ids = copies.where(F.col("vec_id") % _PROBE_EVERY == 0).select("id", F.lit(True).alias("is_round")).distinct()
+    is_drawn = F.pmod(F.hash("id"), F.lit(size // _DRAWN_PROBES + 1)) == 0
+    marked = vectors.join(round_ids, "id", "left").withColumn("is_drawn", is_drawn)
+    probes = materialize(marked.where("is_round OR is_drawn"))
+    nearest = _exact_nearest(vectors, probes, count)
+    targets = nearest.groupBy("id").agg(F.count("*").alias("wanted"), F.min("cosine").alias("worst"))
+    return materialize(targets.join(probes.drop("embedding"), "id"))
+
+
+def _measured_recall(lists: DataFrame, targets: DataFrame) -> float:
+    """The share of the true neighbours that the lists hold, in the sample where it is lower."""
+    good = F.filter(F.slice("cosines", 1, F.col("wanted")), lambda cosine: cosine >= F.col("worst") - _ROUNDING)
+    probed = lists.join(targets, "id").withColumn("found", F.size(good))
+    shares = [F.expr(f"sum(IF({sample}, found, NULL)) / sum(IF({sample}, wanted, NULL))") for sample in _SAMPLES]
+    return probed.agg(F.least(*shares, F.lit(1.0))).first()[0]
 
 
-def _nearest_distinct(vectors: DataFrame, count: int, tolerance: float) -> DataFrame:
+def _nearest_distinct(vectors: DataFrame, copies: DataFrame, count: int, recall: float) -> DataFrame:
     """``id``, ``other`` and ``cosine`` of each distinct vector's nearest other ones."""
     size, length = vectors.count(), 4 * count
     hashed = F.arrow_udf(hyperplane_buckets(_HASHES, bits=(size // MEETING_SIZE).bit_length()), "array<bigint>")
     # One more meeting, by chance alone, makes sure that even an outlier meets enough vectors to fill its answer.
     by_chance = -1 - F.pmod(F.xxhash64("id"), F.lit(size // MEETING_SIZE + 1))
     empty = {"others": F.array().cast("array<bigint>"), "cosines": F.array().cast("array<double>")}
-    lists = _step(vectors.withColumns(empty), F.array_append(hashed("embedding"), by_chance), length, count)
+    targets = _probe_targets(vectors, copies, size, count)
+    lists = _step(vectors.withColumns(empty), F.array_append(hashed("embedding"), by_chance), length)
+    hosts, before = F.array_append("others", F.col("id")), 0.0
     while True:
-        lists = _step(lists, F.array_append("others", F.col("id")), length, count)
-        improved = (lists.agg(F.avg("new_answers")).first()[0] or 0) / count
-        if improved <= tolerance:
+        lists = _step(lists, hosts, length)
+        reached = _measured_recall(lists, targets)
+        if reached >= recall:
             answers = F.slice(F.arrays_zip("others", "cosines"), 1, count)
             return lists.select("id", F.inline(answers).alias("other", "cosine"))
-        if improved < _SLOW_PROGRESS:
+        if reached - before < _SLOW_PROGRESS * (1 - before):
             length = math.ceil(length * _LIST_GROWTH)
+            if length * (length + _GUEST_COST) >= size:
+                return _exact_nearest(vectors, vectors, count)
+            # This step only fills the longer lists. They are judged after the next, whose meetings come from them.
+            lists = _step(lists, hosts, length)
+        before = reached
 
 
-def nearest_neighbours(embeddings: DataFrame, count: int = 5, tolerance: float = 0.05) -> DataFrame:
+def nearest_neighbours(embeddings: DataFrame, count: int = 5, recall: float = 0.9) -> DataFrame:
     """For every usable vector, ``count`` others by descending cosine, nearly all of them the true nearest.
 
-    The descent ends with a step that improves at most the share ``tolerance`` of all answers. Copies of a vector are
+    The descent ends only when the probes have the share ``recall`` of their true neighbours. Copies of a vector are
     searched for once. They are each other's nearest neighbours, and only the first few can appear in any answer.
     """
+    if not 0 <= recall <= 1:
+        raise ValueError(f"recall must be between 0 and 1, not {recall}")
     vectors, copies = distinct_embeddings(embeddings)
     first_copies = top_per_group(copies, ["id"], ["vec_id"], count + 1).select(
         F.col("id").alias("other"), F.col("vec_id").alias("neighbour_id")
     )
-    candidates = _nearest_distinct(vectors, count, tolerance).union(vectors.select("id", "id", F.lit(1.0)))
+    nearest = keep_only_result(vectors.sparkSession, partial(_nearest_distinct, vectors, copies, count, recall))
+    candidates = nearest.union(vectors.select("id", "id", F.lit(1.0)))
     best_first = F.sort_array(F.collect_list(record(negated=-F.col("cosine"), neighbour_id=F.col("neighbour_id"))))
     answers = candidates.join(first_copies, "other").groupBy("id").agg(F.slice(best_first, 1, count + 1).alias("best"))
     others = F.slice(F.filter("best", lambda candidate: candidate.neighbour_id != F.col("vec_id")), 1, count)
@@ -101,6 +148,6 @@ def nearest_neighbours(embeddings: DataFrame, count: int = 5, tolerance: float =
     )
 
 
-def embedding_neighbours(spark: SparkSession, data_dir: str, count: int = 5, tolerance: float = 0.05) -> DataFrame:
+def embedding_neighbours(spark: SparkSession, data_dir: str, count: int = 5, recall: float = 0.9) -> DataFrame:
     """Semantic search for the whole collection: the most similar vectors of every vector."""
-    return nearest_neighbours(read_embeddings(spark, data_dir), count, tolerance)
+    return nearest_neighbours(read_embeddings(spark, data_dir), count, recall)

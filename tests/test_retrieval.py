@@ -1,6 +1,7 @@
 """The vector jobs against brute force and held-out data. The texts and vectors are made up for the tests."""
 
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -86,10 +87,41 @@ def test_neighbours_in_tiny_collections(spark, inbox, picks):
 
 def test_neighbours_are_found_by_descent_when_meetings_are_small(spark, inbox, monkeypatch):
     monkeypatch.setattr(neighbours, "MEETING_SIZE", 32)
+    monkeypatch.setattr(neighbours, "_GUEST_COST", 0)
     scattered, around_one = blobs(1200, 1, 100)[0], blobs(400, 1, 0.1, seed=1)[0]
     assert_good_neighbours(spark, land_vectors(inbox, [*scattered, *around_one, around_one.mean(axis=0)]))
 
 
+def test_settled_clusters_do_not_end_the_search_for_scattered_vectors(spark, inbox):
+    random = np.random.default_rng(0)
+    clustered = np.repeat(random.normal(size=(1000, 64)), 20, axis=0) + 0.1 * random.normal(size=(20_000, 64))
+    unit = directions(land_vectors(inbox, [*clustered, *random.normal(size=(10_000, 64))]))
+    matrix = np.array(list(unit.values()))
+    rows = retrieval.embedding_neighbours(spark, inbox).where("vec_id % 100 < 3").collect()
+    fifth_best = {n: np.partition(matrix @ unit[n], -6)[-6] for n in unit if n % 100 < 3}
+    assert Counter(row.vec_id for row in rows) == dict.fromkeys(fifth_best, 5)
+    hits = np.array([row.cosine >= fifth_best[row.vec_id] - 1e-12 for row in rows])
+    is_probe = np.array([row.vec_id % 100 == 0 for row in rows])
+    assert hits[is_probe].mean() >= 0.9
+    assert hits[~is_probe].mean() >= 0.85
+
+
+def test_longer_lists_are_tried_until_the_recall_is_reached(spark, inbox, monkeypatch):
+    step, exact = Mock(wraps=neighbours._step), Mock(wraps=neighbours._exact_nearest)
+    for name, value in {"MEETING_SIZE": 32, "_GUEST_COST": 0, "_step": step, "_exact_nearest": exact}.items():
+        monkeypatch.setattr(neighbours, name, value)
+    assert_good_neighbours(spark, land_vectors(inbox, blobs(3000, 1, 100)[0]))
+    lengths = [call.args[2] for call in step.call_args_list]
+    assert lengths[0] < lengths[-2] == lengths[-1]
+    assert exact.call_count == 1
+
+
+def test_neighbours_are_found_when_the_descent_stalls_and_no_id_is_a_round_number(spark, inbox, monkeypatch):
+    monkeypatch.setattr(neighbours, "MEETING_SIZE", 1)
+    rows = [(2 * n + 1, list(vector), 0) for n, vector in enumerate(blobs(800, 1, 100)[0])]
+    assert_good_neighbours(spark, land(inbox, "embeddings", records("vec_id embedding label", *rows)))
+
+
 def test_neighbours_along_one_line(spark, inbox):
     assert_good_neighbours(spark, land_vectors(inbox, [np.full(64, scale) for scale in (1, 2, 4, -1, -2, -4, 8)]))
 
