@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,8 @@ from tallyhouse.functions.numbers import growth_percent, sum_if
 from tallyhouse.operators.reshape import stack
 from tallyhouse.plans.costs import fingerprints, recommendations, services, spend, warehouses
 from tallyhouse.plans.costs.investigation import LAST_QUARTER, Investigation
-from tallyhouse.sources.exports import export_files
+from tallyhouse.session import run_together
+from tallyhouse.sources.exports import export_csv_folders, export_files
 from tallyhouse.sources.raw import read_checked
 from tallyhouse.sources.scratch import materialize_all, output_or_scratch
 
@@ -94,22 +96,30 @@ def verdict(comparison: DataFrame, metering: DataFrame, investigation: Investiga
 def cost_forensics_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, investigation: Investigation = LAST_QUARTER
 ) -> DataFrame:
-    """Run every cost analysis for one date range, export each as a CSV file, and return the verdict on the bill."""
+    """Run every cost analysis for one date range, export each as CSV, and return the verdict on the bill."""
     evidence = Evidence.gather(spark, data_dir, investigation)
-    granularities = [investigation.granularity]
-    export_files(
-        output_or_scratch(spark, output_dir),
-        "csv",
-        recommendations=evidence.findings().orderBy("priority", "area", "target"),
-        serverless_spend=services.costliest_objects(evidence.serverless, investigation),
-        changepoints=spend.changepoints(evidence.scoped, investigation),
-        period_rankings=spend.rank_changes(evidence.comparison()),
-        credit_trend=spend.trend(evidence.scoped, investigation, granularities),
-        load_trend=warehouses.load_trend(evidence.account_log, investigation, granularities),
-        warehouse_health=evidence.health,
-        warehouse_churn=evidence.churn,
-        query_fingerprints=recommendations.with_flags(fingerprints.costliest(evidence.shapes), investigation),
-        database_compute=fingerprints.costliest_databases(evidence.query_history, investigation),
-        transfers=services.transfers(evidence.account_log, investigation),
+    folder, granularities = output_or_scratch(spark, output_dir), [investigation.granularity]
+    findings = evidence.findings().orderBy("priority", "area", "target")
+    serverless = services.costliest_objects(evidence.serverless, investigation)
+    credit_trend = spend.trend(evidence.scoped, investigation, granularities)
+    load_trend = warehouses.load_trend(evidence.account_log, investigation, granularities)
+    growing = {
+        "serverless_spend": serverless.orderBy("service_type", "spend_rank"),
+        "changepoints": spend.changepoints(evidence.scoped, investigation).orderBy("scope", "subject"),
+        "period_rankings": spend.rank_changes(evidence.comparison()).orderBy("scope", "delta_rank"),
+        "credit_trend": credit_trend.orderBy("scope", "subject", "bucket_start"),
+        "load_trend": load_trend.orderBy("warehouse_name", "bucket_start"),
+        "warehouse_health": evidence.health.orderBy("warehouse_name"),
+        "warehouse_churn": evidence.churn.orderBy("warehouse_name"),
+        "transfers": services.transfers(evidence.account_log, investigation).orderBy("route", "transfer_day"),
+    }
+    top_lists = {
+        "query_fingerprints": recommendations.with_flags(fingerprints.costliest(evidence.shapes), investigation),
+        "database_compute": fingerprints.costliest_databases(evidence.query_history, investigation),
+    }
+    run_together(
+        spark,
+        partial(export_csv_folders, folder, **growing),
+        partial(export_files, folder, "csv", recommendations=findings, **top_lists),
     )
     return verdict(evidence.comparison(), evidence.metering, investigation)

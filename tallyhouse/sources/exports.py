@@ -1,18 +1,24 @@
-"""Reports as single files with fixed names, for people and tools that know nothing of this library."""
+"""Reports as plain files with fixed names, for people and tools that know nothing of this library."""
 
+import csv
+import io
+import shutil
 from functools import partial
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 
 from tallyhouse.session import run_together
 from tallyhouse.sources import files
 from tallyhouse.sources.stored import FORMAT_OPTIONS
 
+_PART_NAME = "part-{:06d}.csv"
+
 
 def export_files(output_dir: str, file_format: str, **reports: DataFrame) -> None:
     """Write each report, in its own order, as ``<name>.<file_format>``. A later export writes the same file again.
 
-    One task writes a file, so this is for summaries, and not for tables that grow with the raw rows.
+    One task writes a file, so this is for reports of bounded size. For those that grow, see ``export_csv_folders``.
     """
     spark = next(iter(reports.values())).sparkSession
 
@@ -22,3 +28,40 @@ def export_files(output_dir: str, file_format: str, **reports: DataFrame) -> Non
             files.copy_file(spark, f"{folder}/rows/part-*", f"{output_dir}/{name}.{file_format}")
 
     run_together(spark, *[partial(export, name) for name in reports])
+
+
+def export_csv_folders(output_dir: str, **reports: DataFrame) -> None:
+    """Have the executors write each report, in its own order, as ``<name>/part-<number>.csv``, each with a header.
+
+    A later export writes the same files again. Nothing is deleted, so a part it has no rows for holds just the header.
+    """
+    spark = next(iter(reports.values())).sparkSession
+
+    def export(name: str) -> None:
+        report, folder = reports[name], f"{output_dir}/{name}"
+        with files.transient_folder(spark, folder, "_export") as staging:
+            report.write.save(f"{staging}/rows", "csv", **FORMAT_OPTIONS["csv"] | {"header": "false"})
+            staged = files.matching_names(spark, f"{staging}/rows/part-*")
+            parts = sorted(staged, key=lambda part: (int(part.split("-")[1]), len(part), part))
+            while not parts or files.exists(spark, f"{folder}/{_PART_NAME.format(len(parts))}"):
+                parts.append(None)
+            _publish_parts(report, staging, parts)
+
+    run_together(spark, *[partial(export, name) for name in reports])
+
+
+def _publish_parts(report: DataFrame, staging: str, parts: list[str | None]) -> None:
+    """Write each numbered file beside ``staging`` in a task of its own: the header, and its staged part if any."""
+    spark, line = report.sparkSession, io.StringIO()
+    csv.writer(line, lineterminator="\n").writerow(report.columns)
+    header, uri = line.getvalue().encode(), files.qualified(spark, staging).replace("s3a://", "s3://", 1)
+
+    def write(numbered: tuple[int, str | None]) -> None:
+        (number, part), (system, root) = numbered, FileSystem.from_uri(uri)
+        with system.open_output_stream(f"{root.rpartition('/')[0]}/{_PART_NAME.format(number)}") as stream:
+            stream.write(header)
+            if part:
+                with system.open_input_stream(f"{root}/rows/{part}") as source:
+                    shutil.copyfileobj(source, stream)
+
+    spark.sparkContext.parallelize(enumerate(parts), len(parts)).foreach(write)

@@ -15,12 +15,20 @@ from tallyhouse.sources.stored import FORMAT_OPTIONS
 from tests.support import connect, land, records, stored, tuples
 
 METERING = "service_type entity_name start_time credits_used"
+SINGLE_FILES = ("recommendations", "query_fingerprints", "database_compute")
+
+
+def export_path(output, name):
+    return Path(output, f"{name}.csv" if name in SINGLE_FILES else name)
 
 
 def exported(output, name):
     """An export as any CSV reader would see it."""
-    with Path(output, f"{name}.csv").open(encoding="utf-8", newline="") as file:
-        return list(csv.DictReader(file))
+    path, rows = export_path(output, name), []
+    for part in [path] if name in SINGLE_FILES else sorted(path.iterdir()):
+        with part.open(encoding="utf-8", newline="") as file:
+            rows += csv.DictReader(file)
+    return rows
 
 
 def daily_credits(name, *credits):
@@ -60,7 +68,7 @@ def test_the_report_exports_what_the_investigation_covers_and_a_rerun_replaces_i
     assert findings == sorted(findings)
     assert len(findings) == sum(job(spark, sample_dir).count() for job in rule_jobs)
     for name in ("period_rankings", "changepoints", "query_fingerprints", "database_compute", "transfers"):
-        plain_read = spark.read.csv(f"{output}/{name}.csv", **FORMAT_OPTIONS["csv"])
+        plain_read = spark.read.csv(str(export_path(output, name)), **FORMAT_OPTIONS["csv"])
         assert len(exported(output, name)) == plain_read.count() > 0
     assert any(row["flags"] for row in exported(output, "query_fingerprints"))
 
@@ -116,6 +124,19 @@ def test_only_the_newest_completed_events_are_exported(spark, inbox, output):
     ) == list(range(10, 510))
 
 
+def test_many_tasks_export_the_events_and_a_smaller_rerun_leaves_no_old_rows(spark, inbox, output, as_if_large):
+    # The reason is made up for the test, from characters that CSV must quote.
+    details = {"event_name": "resume_warehouse", "event_reason": ' a,"b"\nc → é'}
+    events = [("EVENT", f"W{n:02d}", datetime(2026, 5, 1 + n), details) for n in range(30)]
+    land(inbox, "account_log", records("record_type entity_name logged_at wh_event", *events))
+    for days in (30, 1):
+        costs.warehouse_event_churn(spark, inbox, output, Investigation(date(2026, 5, 1), date(2026, 5, days)))
+        assert len(list(Path(output, "warehouse_events").glob("part-*.csv"))) > 1
+        rows = [(row["warehouse_name"], row["event_reason"]) for row in exported(output, "warehouse_events")]
+        assert rows == [(f"W{n:02d}", details["event_reason"]) for n in range(days)]
+        assert spark.read.csv(f"{output}/warehouse_events", **FORMAT_OPTIONS["csv"]).count() == days
+
+
 def test_the_wide_table_has_a_column_for_every_service_found(spark, inbox, output):
     services = {"PIPE": 1, "pipe": 2, "A.I `x`": 4, "usage date": 8}
     land(inbox, "metering_history", records(METERING, *[(name, None, "2026-01-01", n) for name, n in services.items()]))
