@@ -1,4 +1,4 @@
-"""Tables whose old rows are frozen: refreshes neither recompute nor rewrite them, whatever the sources do."""
+"""Tables whose old rows are frozen: refreshes don't recompute them, and rewrite only months with live rows."""
 
 from dataclasses import dataclass
 from datetime import datetime, timedelta
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import holds
 from tallyhouse.functions.dates import within
+from tallyhouse.sources.partitioning import by_month
 from tallyhouse.sources.stored import StoredTable
 
 
@@ -58,4 +59,4 @@ def backfill(path: str, definition: DataFrame, rule: FreezeRule, now: datetime,
 def _open(path: str, definition: DataFrame, rule: FreezeRule) -> StoredTable:
     if rule.column not in definition.columns:
         raise ValueError(f"rows can be frozen only by a column of the table, and {rule.column!r} isn't one")
-    return StoredTable(definition.sparkSession, path, [rule.column])
+    return StoredTable(definition.sparkSession, path, [rule.column], by_month(rule.column))

@@ -12,6 +12,7 @@ from tallyhouse.functions.dates import moment
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.ordered import following, in_order, position, previous
 from tallyhouse.operators.picking import greatest_per_key
+from tallyhouse.sources.partitioning import by_hash
 from tallyhouse.sources.stored import StoredTable
 
 
@@ -33,10 +34,10 @@ class ChangingDimension:
     def load(self, path: str, rows: DataFrame) -> DataFrame:
         """Apply the landing rows that arrived after all those loaded before, and return the whole dimension.
 
-        Only the members they mention are rewritten. A version's surrogate ``version_key`` is the feed position
+        Only the members they mention are computed. A version's surrogate ``version_key`` is the feed position
         of the row that opened it, which is unique and never changes.
         """
-        table = StoredTable(rows.sparkSession, path, [self.key])
+        table = StoredTable(rows.sparkSession, path, [self.key], by_hash(self.key))
         arrival = F.struct("valid_from", "version_key")
         fresh = rows.where(present(self.key)).withColumnsRenamed({"_ingested_at": "valid_from", "_seq": "version_key"})
         if mark := table.notes.get("loaded_through"):
@@ -47,7 +48,7 @@ class ChangingDimension:
 
         members = greatest_per_key(fresh, [self.key], arrival).select(self.key, *self.overwritten)
         observed = fresh.select("version_key", self.key, *self.tracked, "valid_from").distinct()
-        known = lookup_join(table.read_or_empty(observed).select(*observed.columns), members, [self.key], "semi")
+        known = lookup_join(table.read_near(observed).select(*observed.columns), members, [self.key], "semi")
         versions = lookup_join(self._versions(known.union(observed)), members, [self.key], profile=fresh)
         table.replace(members, versions, loaded_through=mark)
         return table.read()

@@ -1,4 +1,4 @@
-"""The MERGE statements that the jobs need, against stored tables. Each writes only the rows that change."""
+"""The MERGE statements that the jobs need, against stored tables. Each opens only its rows' partitions."""
 
 from collections.abc import Sequence
 from typing import Any
@@ -27,7 +27,7 @@ def with_surrogate_keys(rows: DataFrame, unique: Sequence[str], name: str, after
 
 def _stored_rows(table: StoredTable, rows: DataFrame, *values: Column) -> DataFrame:
     """The table's keys and ``values``, for at least the keys of ``rows``."""
-    stored = table.read_or_empty(rows).select(*table.key, *values)
+    stored = table.read_near(rows).select(*table.key, *values)
     return narrowed_to(stored, rows.select(*table.key)) if table.exists else stored
 
 
@@ -56,4 +56,4 @@ def upsert_newer(
     compared = key_join(arrived, stored, table.key, "left", null_safe=True)
     newer = compared.where(F.col("_stored").isNull() | (version > F.col("_stored._version")))
     kept = {name: F.coalesce(f"_stored.{name}", name) for name in keep}
-    return table.upsert(newer.withColumns(kept | {"_stored": F.isnotnull("_stored")}), is_update="_stored", **notes)
+    return table.upsert(newer.withColumns(kept).drop("_stored"), **notes)

@@ -14,6 +14,7 @@ from tallyhouse.operators.history import ChangingDimension
 from tallyhouse.operators.picking import latest_versions
 from tallyhouse.session import run_together
 from tallyhouse.sources.loads import last_load, next_load
+from tallyhouse.sources.partitioning import by_id
 from tallyhouse.sources.raw import ingested, read_table
 from tallyhouse.sources.scratch import output_or_scratch
 from tallyhouse.sources.stored import StoredTable
@@ -35,13 +36,13 @@ def upsert_users(rows: DataFrame, output_dir: str, **notes: Any) -> StoredTable:
     ``user_id``, the run fails and nothing is published. ``_load`` and ``_action`` tell what last wrote a row.
     """
     spark = rows.sparkSession
-    table = StoredTable(spark, f"{output_dir}/users", ["user_id"], draft=True)
+    table = StoredTable(spark, f"{output_dir}/users", ["user_id"], by_id("user_id"), draft=True)
     load_no = table.version.number + 1
-    rejected = StoredTable(spark, f"{output_dir}/rejected_users", ["_seq"], batch=load_no)
+    rejected = StoredTable(spark, f"{output_dir}/rejected_users", ["_seq"], by_id("_seq"), batch=load_no)
     missing = all_labels({name: F.col(name).isNull() for name in REQUIRED_COLUMNS})
 
     accepted = latest_versions(rows.where(present(*REQUIRED_COLUMNS)).select(*USER_COLUMNS, "_seq"), "user_id")
-    stored = table.read_or_empty(accepted).select("user_id", F.lit(True).alias("is_known"))
+    stored = table.read_near(rows).select("user_id", F.lit(True).alias("is_known"))
     merged = accepted.join(stored, "user_id", "left").select(
         *USER_COLUMNS,
         F.lit(load_no).alias("_load"),

@@ -11,6 +11,7 @@ from tallyhouse.functions.text import lower_ascii
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.ordered import in_order, position
 from tallyhouse.operators.reshape import with_placeholders
+from tallyhouse.sources.partitioning import by_id
 from tallyhouse.sources.raw import read_table
 from tallyhouse.sources.scratch import materialize, output_or_scratch
 from tallyhouse.sources.stored import StoredTable, write_tables
@@ -26,7 +27,7 @@ def is_active() -> Column:
 
 def stored_bank(source: DataFrame, output_dir: str) -> StoredTable:
     """The editable copy of the bank in an output folder. It is made from ``source`` the first time."""
-    table = StoredTable(source.sparkSession, f"{output_dir}/question_bank", ["question_id"])
+    table = StoredTable(source.sparkSession, f"{output_dir}/question_bank", ["question_id"], by_id("question_id"))
     if not table.exists:
         table.overwrite(source.withColumn("edits_applied", F.lit(0).cast("bigint")))
     return table

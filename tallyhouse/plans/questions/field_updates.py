@@ -1,19 +1,21 @@
 """Editing questions by key from an ordered feed of partial updates.
 
 The edits aren't replayed one by one: a column's final value is simply the last one that an accepted edit supplies.
+Each question remembers in ``set_at`` the feed position behind each value, so edits may arrive in any order.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import all_labels, present
+from tallyhouse.functions.columns import all_labels, present, record
 from tallyhouse.functions.text import strip_ascii
 from tallyhouse.operators.joins import lookup_join, narrowed_to
 from tallyhouse.plans.questions.bank import LIST_COLUMNS
 from tallyhouse.plans.questions.uploads import DIFFICULTIES
 from tallyhouse.sources.loads import unseen_changes
+from tallyhouse.sources.partitioning import by_id
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.stored import StoredTable
 
@@ -39,11 +41,19 @@ def judge_updates(edits: DataFrame, bank: DataFrame) -> DataFrame:
 def updated_rows(judged: DataFrame, questions: DataFrame) -> DataFrame:
     """The final rows of the questions that the edits mention."""
     applies = F.col("reasons") == ""
-    last_values = [F.max_by(name, F.when(applies & present(name), F.col("position"))).alias(name) for name in EDITABLE]
+    supplied_at = {name: F.when(applies & present(name), F.col("position")) for name in EDITABLE}
+    last_values = [F.max_by(name, position).alias(name) for name, position in supplied_at.items()]
+    set_at = record(**{name: F.max(position) for name, position in supplied_at.items()}).alias("set_at")
     counts = F.count_if(applies).alias("edits_applied"), F.count_if(~applies).alias("edits_rejected")
-    effects = materialize(judged.groupBy("question_id").agg(F.struct(*last_values, *counts).alias("new")))
+    effects = materialize(judged.groupBy("question_id").agg(F.struct(*last_values, set_at, *counts).alias("new")))
+
+    def final_value(name: str) -> Column:
+        is_later = F.col(f"new.set_at.{name}") > F.col(f"set_at.{name}")
+        return F.when(is_later, strip_ascii(f"new.{name}")).otherwise(F.col(name))
+
     changes = {
-        **{name: F.coalesce(strip_ascii(f"new.{name}"), name) for name in EDITABLE},
+        **{name: final_value(name) for name in EDITABLE},
+        "set_at": record(**{name: F.greatest(f"set_at.{name}", f"new.set_at.{name}") for name in EDITABLE}),
         **{name: F.col(name) + F.col(f"new.{name}") for name in _COUNTERS},
         "updated_at": F.when(F.col("new.edits_applied") > 0, F.localtimestamp()).otherwise(F.col("updated_at")),
     }
@@ -56,18 +66,23 @@ def apply_updates(feed: DataFrame, order: Sequence[str], bank: DataFrame, output
 
     ``feed`` has ``question_id``, the integer columns of its ``order``, and any of the ``EDITABLE`` columns, in which
     null means no change. Values are stored without outer white space. An edit with an unknown question, level or
-    topic goes to ``rejected_updates`` instead. No edit is applied twice, however often the feed is given.
+    topic goes to ``rejected_updates`` instead. No edit is applied twice, however often the feed is given, and one
+    that comes late has the effect it would have had in its turn.
     """
-    spark = feed.sparkSession
-    table = StoredTable(spark, f"{output_dir}/updated_questions", ["question_id"], sort_by=["question_id"])
+    spark, key = feed.sparkSession, ["question_id"]
+    table = StoredTable(spark, f"{output_dir}/updated_questions", key, by_id("question_id"), sort_by=key)
     if not table.exists:
-        counters = dict.fromkeys(_COUNTERS, F.lit(0).cast("bigint"))
-        table.overwrite(bank.withColumns(counters | {"updated_at": F.lit(None).cast("timestamp_ntz")}))
+        unedited = dict.fromkeys(_COUNTERS, F.lit(0).cast("bigint")) | {
+            "updated_at": F.lit(None).cast("timestamp_ntz"),
+            "set_at": record(**dict.fromkeys(EDITABLE, F.array().cast("array<bigint>"))),
+        }
+        table.overwrite(bank.withColumns(unedited))
     absent = {name: F.lit(None).cast("string") for name in EDITABLE if name not in feed.columns}
-    edits, position = unseen_changes(table, feed.withColumns(absent).select(*order, "question_id", *EDITABLE), order)
-    if position:
+    feed, batch = feed.withColumns(absent).select(*order, *key, *EDITABLE), table.version.number
+    edits = unseen_changes(feed, order, f"{output_dir}/seen_updates", batch)
+    if edits is not None:
         judged = materialize(judge_updates(edits, bank))
-        rejected = StoredTable(spark, f"{output_dir}/rejected_updates", batch=table.version.number)
+        rejected = StoredTable(spark, f"{output_dir}/rejected_updates", batch=batch)
         rejected.append(judged.where(F.col("reasons") != "").drop("position"))
-        table.upsert(updated_rows(judged, table.read()), position=position)
+        table.upsert(updated_rows(judged, table.read_near(judged)))
     return table.read()

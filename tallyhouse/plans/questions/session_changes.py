@@ -14,6 +14,7 @@ from tallyhouse.functions.numbers import or_zero
 from tallyhouse.operators.joins import lookup_join, matching_rows
 from tallyhouse.plans.questions.sessions import placements
 from tallyhouse.sources.loads import unseen_changes
+from tallyhouse.sources.partitioning import by_hash
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.stored import StoredTable
 
@@ -34,7 +35,10 @@ def _with_fate(changes: DataFrame, stored: DataFrame, keys: Sequence[str], endin
 
 
 def judge_changes(changes: DataFrame, sessions: DataFrame, placed: DataFrame) -> DataFrame:
-    """Add an ``ignore_reason``, which is null for the changes that apply."""
+    """Add an ``ignore_reason``, which is null for the changes that apply.
+
+    A change is ``late`` if one that follows it in the feed has already been applied to its session.
+    """
     is_on_question = F.col("action").isin(*QUESTION_ACTIONS)
     reasons = {
         "unknown_action": ~holds(F.col("action").isin(*ACTIONS)),
@@ -43,9 +47,12 @@ def judge_changes(changes: DataFrame, sessions: DataFrame, placed: DataFrame) ->
         "question_not_in_session": is_on_question & F.col("question.is_stored").isNull(),
         "question_removed": is_on_question & (F.col("position") > F.col("question.ends")),
     }
-    fated = _with_fate(changes, sessions, _SESSION, "delete_session", "session")
+    timed = lookup_join(changes, sessions.select(*_SESSION, "last_position"), _SESSION, "left")
+    is_late = holds(F.col("position") < F.col("last_position"))
+    fated = _with_fate(timed.where(~is_late), sessions, _SESSION, "delete_session", "session")
     fated = _with_fate(fated, placed, _PLACE, "remove_question", "question")
-    return fated.select(*changes.columns, first_label(reasons).alias("ignore_reason"))
+    in_turn = fated.select(*changes.columns, first_label(reasons).alias("ignore_reason"))
+    return in_turn.union(timed.where(is_late).select(*changes.columns, F.lit("late")))
 
 
 def _change_placements(table: StoredTable, placed: DataFrame, applied: DataFrame) -> None:
@@ -54,7 +61,7 @@ def _change_placements(table: StoredTable, placed: DataFrame, applied: DataFrame
     on_questions = applied.where(action.isin(*QUESTION_ACTIONS)).groupBy(*_PLACE)
     effects = on_questions.agg(F.bool_or(action == "remove_question").alias("is_removed"))
     fated = lookup_join(lookup_join(placed, deleted, _SESSION, "left"), effects, _PLACE, "left", profile=placed)
-    touched = fated.where(present("is_deleted") | present("is_removed"))
+    touched = materialize(fated.where(present("is_deleted") | present("is_removed")))
     marked = touched.where(F.col("is_deleted").isNull() & ~F.col("is_removed"))
     table.replace(touched, marked.withColumn("was_used", F.lit(1)).select(*placed.columns))
 
@@ -63,6 +70,7 @@ def _changed_sessions(sessions: DataFrame, applied: DataFrame) -> DataFrame:
     status = translate("action", STATUS_AFTER)
     effects = applied.groupBy(*_SESSION).agg(
         F.count("*").alias("changes"),
+        F.max("position").alias("position"),
         F.bool_or(F.col("action") == "delete_session").alias("is_deleted"),
         F.max_by(status, F.when(present(status), F.col("position"))).alias("new_status"),
     )
@@ -70,6 +78,7 @@ def _changed_sessions(sessions: DataFrame, applied: DataFrame) -> DataFrame:
         "session_name",
         F.coalesce("new_status", "status").alias("status"),
         (F.col("changes_applied") + F.col("changes")).alias("changes_applied"),
+        F.col("position").alias("last_position"),
     )
 
 
@@ -80,27 +89,31 @@ def apply_session_changes(
 
     ``feed`` has ``session_name``, ``question_id``, one of the ``ACTIONS`` as ``action``, and the integer columns of its
     ``order``. The tables start from the bank's placements, and the bank itself never changes. Changes that don't
-    apply go to ``ignored_session_changes``. The sessions are published last, with the feed's position, so no placement
-    outlives its session and no change is applied twice.
+    apply go to ``ignored_session_changes`` with their reason, whenever they arrive. The sessions are published last,
+    which completes a batch, so no placement outlives its session and no change is applied twice.
     """
-    spark = feed.sparkSession
-    sessions = StoredTable(spark, f"{output_dir}/class_sessions", _SESSION, sort_by=_SESSION)
+    spark, by_session = feed.sparkSession, by_hash("session_name")
+    sessions = StoredTable(spark, f"{output_dir}/class_sessions", _SESSION, by_session, sort_by=_SESSION)
 
-    def companion(name: str, key: Sequence[str] = ()) -> StoredTable:
-        return StoredTable(spark, f"{output_dir}/{name}", key, batch=sessions.version.number, sort_by=key)
+    def open_placements() -> StoredTable:
+        path = f"{output_dir}/class_placements"
+        return StoredTable(spark, path, _PLACE, by_session, batch=sessions.version.number, sort_by=_PLACE)
 
     if not sessions.exists:
-        names = companion("class_placements", _PLACE).overwrite(placements(bank)).select(*_SESSION).distinct()
-        sessions.overwrite(names.withColumns({"status": F.lit("planned"), "changes_applied": F.lit(0).cast("bigint")}))
-    table = companion("class_placements", _PLACE)
-    changes, position = unseen_changes(sessions, feed.select(*order, *_PLACE, "action"), order)
-    if position:
-        placed = matching_rows(table.read(), changes.select(*_SESSION).distinct())
-        judged = materialize(judge_changes(changes, sessions.read(), placed))
+        names = open_placements().overwrite(placements(bank)).select(*_SESSION).distinct()
+        unchanged = {"changes_applied": F.lit(0).cast("bigint"), "last_position": F.lit(None).cast("array<bigint>")}
+        sessions.overwrite(names.withColumns({"status": F.lit("planned")} | unchanged))
+    table, batch = open_placements(), sessions.version.number
+    changes = unseen_changes(feed.select(*order, *_PLACE, "action"), order, f"{output_dir}/seen_session_changes", batch)
+    if changes is not None:
+        names = materialize(changes.select(*_SESSION).distinct())
+        named, placed = (matching_rows(stored.read_near(names), names) for stored in (sessions, table))
+        judged = materialize(judge_changes(changes, named, placed))
         applied = judged.where(F.col("ignore_reason").isNull())
-        companion("ignored_session_changes").append(judged.where(present("ignore_reason")).drop("position"))
+        ignored = StoredTable(spark, f"{output_dir}/ignored_session_changes", batch=batch)
+        ignored.append(judged.where(present("ignore_reason")).drop("position"))
         _change_placements(table, placed, applied)
-        sessions.replace(applied, _changed_sessions(sessions.read(), applied), position=position)
+        sessions.replace(applied, _changed_sessions(named, applied))
     return sessions.read(), table.read()
 
 

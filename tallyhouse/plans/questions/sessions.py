@@ -14,6 +14,7 @@ from tallyhouse.operators.ordered import in_order, position
 from tallyhouse.operators.picking import top_per_group
 from tallyhouse.plans.questions.bank import is_active
 from tallyhouse.sources.documents import write_documents
+from tallyhouse.sources.partitioning import by_hash
 from tallyhouse.sources.raw import read_table
 from tallyhouse.sources.scratch import materialize, output_or_scratch
 from tallyhouse.sources.stored import StoredTable
@@ -81,7 +82,8 @@ def weekly_proposals(bank: DataFrame, curriculum: DataFrame, per_topic: int = QU
 
 def stored_placements(bank: DataFrame, output_dir: str) -> StoredTable:
     """The editable table of placements in an output folder. It is made from the bank the first time."""
-    table = StoredTable(bank.sparkSession, f"{output_dir}/session_placements", ["session_name", "question_id"])
+    path, key = f"{output_dir}/session_placements", ["session_name", "question_id"]
+    table = StoredTable(bank.sparkSession, path, key, by_hash("session_name"))
     if not table.exists:
         table.overwrite(placements(bank, "topic"))
     return table

@@ -14,6 +14,7 @@ from tallyhouse.operators.ordered import exact_quantile
 from tallyhouse.operators.reshape import stack
 from tallyhouse.plans.shop.orders import clean_orders, order_totals
 from tallyhouse.sources.loads import next_load
+from tallyhouse.sources.partitioning import by_id
 from tallyhouse.sources.raw import ingested, read_table, visible_at
 from tallyhouse.sources.refresh_log import RefreshLog
 from tallyhouse.sources.scratch import output_or_scratch
@@ -52,7 +53,7 @@ def load_order_state(
     and ``last_run`` tell which runs brought an order and its current row; a finished run isn't repeated.
     """
     spark = orders.sparkSession
-    table = StoredTable(spark, f"{output_dir}/current_orders", ["order_id"])
+    table = StoredTable(spark, f"{output_dir}/current_orders", ["order_id"], by_id("order_id"))
     rejected = StoredTable(spark, f"{output_dir}/rejected_orders", batch=table.version.number + 1)
     if full_refresh:
         table.start_over()

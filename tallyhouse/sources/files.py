@@ -38,10 +38,10 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toASCIIString()
 
 
-def matching_names(spark: SparkSession, pattern: str) -> list[str]:
-    """The names, without their folder, of the files that match a pattern."""
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match a pattern."""
     system, wanted = _locate(spark, pattern)
-    return [status.getPath().getName() for status in system.globStatus(wanted)]
+    return [status.getPath().toString() for status in system.globStatus(wanted)]
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

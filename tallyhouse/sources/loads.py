@@ -7,8 +7,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import integer_array
+from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.reshape import stack
+from tallyhouse.sources.partitioning import by_id
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.stored import StoredTable
 
@@ -48,13 +49,17 @@ def next_load(table: StoredTable, cutoff: datetime | None, *landing_tables: Data
     return Load(last.number + 1, through, checksum) if checksum != last.checksum else None
 
 
-def unseen_changes(table: StoredTable, feed: DataFrame, order: Sequence[str]) -> tuple[DataFrame, list[int] | None]:
-    """The rows of a feed that come after the table's note ``position``, and the position of the last of them.
+def unseen_changes(feed: DataFrame, order: Sequence[str], path: str, batch: int) -> DataFrame | None:
+    """The rows of a feed whose position no earlier batch has seen, however late they come; None if there are none.
 
-    ``order`` names the integer columns that order the feed. Commit the new position together with the changed rows.
+    ``order`` names the integer columns that order the feed, and the rows get them as the array ``position``. The
+    positions are added to the table at ``path``. A ``batch`` that is redone is given its rows again.
     """
+    seen = StoredTable(feed.sparkSession, path, order, by_id(order[0]), batch=batch)
     position = F.array(*[F.col(name).cast("bigint") for name in order])
-    if seen := table.notes.get("position"):
-        feed = feed.where((F.col(order[0]) >= seen[0]) & (position > integer_array(seen)))
-    unseen = materialize(feed.withColumn("position", position))
-    return unseen, unseen.agg(F.max("position")).first()[0]
+    unseen = lookup_join(feed, seen.read_near(feed.select(*order)), order, "anti", null_safe=True)
+    unseen = materialize(unseen.withColumn("position", position))
+    if unseen.isEmpty():
+        return None
+    seen.append(unseen.select(*order).distinct())
+    return unseen

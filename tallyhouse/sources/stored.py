@@ -1,35 +1,33 @@
-"""Result tables that survive a failed or repeated write.
+"""Partitioned result tables that survive a failed or repeated write.
 
-Plain Parquet folders have no MERGE and can't be overwritten while they are read. So every write goes to a new
-folder, and becomes visible only when a small version file that lists the table's folders is created::
+A Parquet folder can't be overwritten while it is read, nor all at once. So every write goes to a new folder, and
+becomes visible only when a small version file that lists the table's partitions is created::
 
-    <table>/data/<id>/part-*.parquet
+    <table>/data/<write>/month_key=202606/part-*.parquet
     <table>/versions/00000001.json
 
-A change to some keys writes just those keys' rows; reading leaves out the older rows with the same keys.
-Nothing is ever deleted, so earlier versions stay readable. A table has one writer at a time.
+The listed partitions hold exactly the table's rows, so reading is a plain scan for any engine. A change to some keys
+is an anti join and a union over the partitions that those keys fall in; the others aren't opened. Nothing is ever
+deleted, so earlier versions stay readable. A table has one writer at a time.
 """
 
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.operators.reshape import stack
-from tallyhouse.operators.sizing import estimated_bytes
 from tallyhouse.session import run_together, settings
 from tallyhouse.sources import files
-
-# Each layer adds files, and often a join, to every read. Beyond this many the newest ones are merged.
-MAX_LAYERS = 16
+from tallyhouse.sources.partitioning import Partitioning
 
 FORMAT_OPTIONS = {
     "parquet": {},
@@ -47,13 +45,10 @@ FORMAT_OPTIONS = {
 # Parquet keeps each page's least and greatest value, so in a sorted file a search reads one page of this many rows.
 _SORTED_FILE_OPTIONS = {"parquet.page.row.count.limit": "2000"}
 
-
-@dataclass(frozen=True)
-class Layer:
-    """A folder of rows, and any folder of keys whose rows in earlier layers no longer count."""
-
-    rows: str
-    keys: str | None = None
+# The value of each of a partitioning's expressions, with -1 for null. An unpartitioned table has the one partition ().
+Partition = tuple[int, ...]
+# Written folders, each with those of its partitions that belong to the table.
+Writes = dict[str, list[Partition]]
 
 
 @dataclass(frozen=True)
@@ -67,7 +62,8 @@ class Version:
     file_format: str = "parquet"
     schema: dict[str, Any] | None = None
     key: list[str] = field(default_factory=list)
-    layers: list[Layer] = field(default_factory=list)
+    partition_by: Partitioning = field(default_factory=dict)
+    writes: Writes = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
 
     @property
@@ -75,17 +71,28 @@ class Version:
         """The time from which this was the table's state."""
         return datetime.fromisoformat(self.time)
 
+    @property
+    def folders(self) -> dict[str, Partition]:
+        """The folders that hold the rows, relative to the table, each with its partition."""
+        return {
+            "/".join([write, *map("{}={}".format, self.partition_by, partition)]): partition
+            for write, partitions in self.writes.items()
+            for partition in partitions
+        }
+
 
 class StoredTable:
     """A handle on a result table, showing the version it was opened at plus its own writes.
 
     Args:
         key: the columns by which ``upsert`` and ``replace`` find stored rows. Null equals null.
+        partition_by: how the rows are divided by their key. An existing table keeps its own until it is overwritten.
         batch: names the unit of work. If the newest version was written under the same name, the handle starts
             from the version before it, so redoing an interrupted batch never applies it twice.
         draft: hold writes back until ``publish`` is called, so that they can be checked first.
         sort_by: columns that every written file is sorted by, so that a search by them reads little of it.
         file_format: parquet, orc, json or csv. An existing table keeps its own.
+        options: further options for Spark's writer.
 
     Keyword arguments of the write methods are notes, such as a high-water mark. They are committed together
     with the rows and carried into later versions.
@@ -96,11 +103,13 @@ class StoredTable:
         spark: SparkSession,
         path: str,
         key: Sequence[str] = (),
+        partition_by: Partitioning | None = None,
         *,
         batch: int | str | None = None,
         draft: bool = False,
         sort_by: Sequence[str] = (),
         file_format: str = "parquet",
+        options: dict[str, str] | None = None,
     ) -> None:
         if file_format not in FORMAT_OPTIONS:
             raise ValueError(f"file_format must be one of {', '.join(FORMAT_OPTIONS)}, not {file_format!r}")
@@ -111,9 +120,11 @@ class StoredTable:
         while batch is not None and self.version.batch == batch:
             self.version = self._load(self.version.parent)
         self.key = list(key) or self.version.key
-        if any(layer.keys for layer in self.version.layers) and self.key != self.version.key:
-            raise ValueError(f"{path} is keyed by {self.version.key}, not {self.key}")
         self._format = self.version.file_format if self.exists else file_format
+        self._options = FORMAT_OPTIONS[self._format] | (_SORTED_FILE_OPTIONS if sort_by else {}) | (options or {})
+        tasks = spark.conf.get("spark.sql.shuffle.partitions")
+        sized = {name: expression.format(tasks=tasks) for name, expression in (partition_by or {}).items()}
+        self._partition_by = sized or self.version.partition_by
 
     @property
     def exists(self) -> bool:
@@ -125,6 +136,11 @@ class StoredTable:
         """The notes committed so far."""
         return self.version.notes
 
+    @property
+    def partitions(self) -> set[Partition]:
+        """The partitions that have files."""
+        return set().union(*self.version.writes.values())
+
     @property
     def versions_folder(self) -> str:
         """The folder that gains a file whenever a version is published."""
@@ -137,38 +153,51 @@ class StoredTable:
             yield version
             version = self._load(version.parent)
 
-    def read(self, version: Version | None = None) -> DataFrame:
-        """The rows of a version, by default the current one. Later writes don't change the result."""
+    def partitions_of(self, keys: DataFrame) -> set[Partition]:
+        """The partitions that rows with these keys fall in. The partitioning bounds their number, not the rows."""
+        if not self.version.partition_by:
+            return {()}
+        return set(map(tuple, keys.select(*_partition_columns(self.version.partition_by)).distinct().collect()))
+
+    def read(self, version: Version | None = None, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """The rows of a version, by default the current one, or of some partitions. Later writes don't change them."""
         version = version or self.version
         if version.schema is None:
             raise FileNotFoundError(f"no table has been published at {self.path}")
-        schema, parts, folders = StructType.fromJson(version.schema), [], []
-        for place, layer in enumerate(version.layers):
-            if layer.keys and folders:
-                earlier, withdrawn = self._scan(folders, schema), self._withdrawn_keys(version, place)
-                parts.append(lookup_join(earlier, withdrawn, version.key, "anti", null_safe=True))
-                folders = []
-            folders.append(layer.rows)
-        return stack([*parts, self._scan(folders, schema)])
+        paths = [
+            f"{self.path}/{folder}"
+            for folder, partition in version.folders.items()
+            if partitions is None or partition in partitions
+        ]
+        schema = StructType.fromJson(version.schema)
+        rows = self.spark.read.load(paths, self._format, schema, **FORMAT_OPTIONS[self._format])
+        return rows if paths else rows.limit(0)
 
     def read_or_empty(self, like: DataFrame) -> DataFrame:
         """The rows, or no rows with the columns of ``like`` before the first write."""
         return self.read() if self.exists else like.limit(0)
 
+    def read_near(self, keys: DataFrame, like: DataFrame | None = None) -> DataFrame:
+        """The partitions that these keys fall in. Before the first write, no rows like ``like``, or like the keys."""
+        if not self.partitions:
+            return self.read_or_empty(keys if like is None else like)
+        return self.read(partitions=self.partitions_of(keys))
+
     def read_appended(self, after: int) -> DataFrame:
-        """The rows that an append-only table has gained since a version, and any older ones merged with them."""
-        seen = self._load(after).layers
-        added = [layer.rows for layer in self.version.layers if layer not in seen]
-        return self._scan(added, StructType.fromJson(self.version.schema))
+        """The rows that an append-only table has gained since a version."""
+        seen = self._load(after).writes
+        added = {write: partitions for write, partitions in self.version.writes.items() if write not in seen}
+        return self.read(replace(self.version, writes=added))
 
     def start_over(self) -> None:
         """Make this handle see an empty table, so that its next write replaces the rows and the notes."""
         self.version = Version(number=self.version.number)
 
     def overwrite(self, rows: DataFrame, **notes: Any) -> DataFrame:
-        """Replace the contents. Like every write, returns the written rows as read back from storage."""
-        folder = self._write(rows, self._sort_by)
-        return self._advance([Layer(folder)], rows.schema, notes)
+        """Replace the contents. Like every write, returns the given rows as read back from storage."""
+        added = self._write(rows, self._partition_by)
+        self.version = replace(self.version, partition_by=self._partition_by)
+        return self._advance({}, added, rows.schema, notes)
 
     @contextmanager
     def overwriting_except(self, rows: DataFrame, rejected: str) -> Iterator[DataFrame]:
@@ -177,8 +206,8 @@ class StoredTable:
         One pass writes both kinds side by side, so costly rows are neither computed twice nor cached. The table
         changes only if the block succeeds, and the column doesn't become part of it.
         """
-        if self._format != "parquet":
-            raise ValueError(f"to set rows aside, {self.path} must be a Parquet table")
+        if self._format != "parquet" or self._partition_by:
+            raise ValueError(f"to set rows aside, {self.path} must be an unpartitioned Parquet table")
         folder, marked = self._new_folder(), rows.withColumn("_kept", rows[rejected].isNull())
         with files.transient_folder(self.spark, f"{self.path}/data", "_staging") as staging:
             writer = marked.sortWithinPartitions("_kept", *self._sort_by).write if self._sort_by else marked.write
@@ -190,35 +219,37 @@ class StoredTable:
                 files.make_folder(self.spark, possibly_empty)
             yield self.spark.read.schema(rows.schema).parquet(others).select(f"{rejected}.*")
             files.rename(self.spark, kept, f"{self.path}/{folder}")
-        self._advance([Layer(folder)], rows.drop(rejected).schema, {})
+        self._advance({}, {folder: [()]}, rows.drop(rejected).schema, {})
 
-    def append(self, rows: DataFrame, **notes: Any) -> DataFrame:
-        """Add rows."""
-        folder = self._write(rows, self._sort_by)
-        return self._advance([*self.version.layers, Layer(folder)], rows.schema, notes)
+    def overwrite_partitions(self, rows: DataFrame, **notes: Any) -> DataFrame:
+        """Replace the partitions that any of the rows fall in, and leave the files of all others as they are."""
+        if not self.exists:
+            return self.overwrite(rows, **notes)
+        added = self._write(rows, self.version.partition_by)
+        return self._advance(self._writes_except(set().union(*added.values())), added, rows.schema, notes)
 
-    def upsert(self, rows: DataFrame, is_update: str | None = None, **notes: Any) -> DataFrame:
-        """Add rows, one per key, in place of the stored rows with the same key.
+    def append(self, rows: DataFrame, **notes: Any) -> DataFrame:
+        """Add rows, as new files of their partitions."""
+        if not self.exists:
+            return self.overwrite(rows, **notes)
+        return self._advance(self.version.writes, self._write(rows, self.version.partition_by), rows.schema, notes)
 
-        If the caller knows which keys are stored already, it can name that boolean column as ``is_update``. It
-        doesn't become part of the table, and later reads have only those few keys to look out for.
-        """
-        folder = key_folder = self._write(rows, self._sort_by)
-        if is_update and self.exists:
-            key_folder = self._write(self._scan([folder], rows.schema).where(is_update).select(*self.key))
-        schema = StructType([column for column in rows.schema if column.name != is_update])
-        return self._advance([*self.version.layers, Layer(folder, key_folder)], schema, notes)
+    def upsert(self, rows: DataFrame, **notes: Any) -> DataFrame:
+        """Add rows in place of the stored rows with the same keys."""
+        if not self.exists:
+            return self.overwrite(rows, **notes)
+        added = self._write(rows, self.version.partition_by)
+        kept = self._rewrite_without(self.read(replace(self.version, writes=added)))
+        return self._advance(kept, added, rows.schema, notes)
 
     def replace(self, keys: DataFrame, rows: DataFrame, **notes: Any) -> DataFrame:
-        """Withdraw every stored row whose key occurs in ``keys``, and add ``rows``."""
+        """Withdraw every stored row whose key occurs in ``keys``, which are read twice, and add ``rows``."""
         if not self.exists:
             return self.overwrite(rows, **notes)
-        folder, key_folder = run_together(
-            self.spark,
-            lambda: self._write(rows, self._sort_by),
-            lambda: self._write(keys.select(*self.key).distinct()),
+        kept, added = run_together(
+            self.spark, partial(self._rewrite_without, keys), partial(self._write, rows, self.version.partition_by)
         )
-        return self._advance([*self.version.layers, Layer(folder, key_folder)], rows.schema, notes)
+        return self._advance(kept, added, rows.schema, notes)
 
     def note(self, **notes: Any) -> None:
         """Add notes to a draft, to be committed when it is published."""
@@ -231,53 +262,53 @@ class StoredTable:
         version = replace(
             self.version, number=number, parent=self.version.number, time=time.isoformat(), batch=self._batch
         )
-        files.create_text(self.spark, self._version_file(number), json.dumps(asdict(version)))
+        files.create_text(self.spark, self._version_file(number), json.dumps(vars(version)))
         self.version, self._newest = version, number
 
-    def _advance(self, layers: list[Layer], schema: StructType, notes: dict) -> DataFrame:
-        if layers[-1].keys and (not self.key or self._format == "csv"):
-            raise ValueError(f"to have rows replaced, {self.path} needs a key and a format with named columns")
+    def _rewrite_without(self, keys: DataFrame) -> Writes:
+        """The table's writes once the partitions of these keys have been written again without their rows."""
+        if not self.key:
+            raise ValueError(f"to have rows replaced, {self.path} needs a key")
+        keys = keys.select(*self.key)
+        stale = self.partitions_of(keys) & self.partitions
+        if not stale:
+            return self.version.writes
+        others = lookup_join(self.read(partitions=stale), keys.distinct(), self.key, "anti", null_safe=True)
+        return self._writes_except(stale) | self._write(others, self.version.partition_by)
+
+    def _writes_except(self, stale: set[Partition]) -> Writes:
+        remaining = {write: sorted(set(partitions) - stale) for write, partitions in self.version.writes.items()}
+        return {write: partitions for write, partitions in remaining.items() if partitions}
+
+    def _advance(self, kept: Writes, added: Writes, schema: StructType, notes: dict) -> DataFrame:
         self.version = replace(
             self.version,
             file_format=self._format,
             schema=schema.jsonValue(),
             key=self.key,
-            layers=layers,
+            writes=kept | added,
             notes=self.notes | notes,
         )
-        if len(layers) > MAX_LAYERS:
-            self._merge_newest_layers()
         if not self._draft:
             self.publish()
-        return self._scan([layers[-1].rows], schema)
-
-    def _merge_newest_layers(self) -> None:
-        """Rewrite as one the layers from the first that is no larger than all after it. A large base is spared."""
-        layers, schema = self.version.layers, StructType.fromJson(self.version.schema)
-        sizes = [estimated_bytes(self._scan([layer.rows], schema)) for layer in layers]
-        first = next((at for at, size in enumerate(sizes[:-2]) if size <= sum(sizes[at + 1 :])), len(layers) - 2)
-        rows = self._write(self.read(replace(self.version, layers=layers[first:])), self._sort_by)
-        withdraws = first > 0 and any(layer.keys for layer in layers[first:])
-        keys = self._write(self._withdrawn_keys(self.version, first).distinct()) if withdraws else None
-        self.version = replace(self.version, layers=[*layers[:first], Layer(rows, keys)])
-
-    def _withdrawn_keys(self, version: Version, first_layer: int) -> DataFrame:
-        schema = StructType.fromJson(version.schema)
-        folders = [layer.keys for layer in version.layers[first_layer:] if layer.keys]
-        return self._scan(folders, StructType([schema[name] for name in version.key]))
+        return self.read(replace(self.version, writes=added))
 
     def _new_folder(self) -> str:
         return f"data/{self._newest + 1:08d}-{uuid.uuid4().hex}"
 
-    def _write(self, rows: DataFrame, sort_by: Sequence[str] = ()) -> str:
-        folder = self._new_folder()
-        writer = rows.sortWithinPartitions(*sort_by).write.options(**_SORTED_FILE_OPTIONS) if sort_by else rows.write
-        writer.save(f"{self.path}/{folder}", self._format, **FORMAT_OPTIONS[self._format])
-        return folder
-
-    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        return self.spark.read.load(paths, self._format, schema, **FORMAT_OPTIONS[self._format])
+    def _write(self, rows: DataFrame, partition_by: Partitioning) -> Writes:
+        folder, names = self._new_folder(), list(partition_by)
+        if names:
+            # A rebalance gives a partition few files, yet splits one that a hot key has made too large for a task.
+            rows = rows.select("*", *_partition_columns(partition_by)).hint("rebalance", *names)
+        if self._sort_by:
+            rows = rows.sortWithinPartitions(*names, *self._sort_by)
+        rows.write.save(f"{self.path}/{folder}", self._format, partitionBy=names or None, **self._options)
+        if not names:
+            return {folder: [()]}
+        leaves = files.matching_paths(self.spark, "/".join([self.path, folder, *(f"{name}=*" for name in names)]))
+        partitions = [tuple(int(step.partition("=")[2]) for step in leaf.split("/")[-len(names) :]) for leaf in leaves]
+        return {folder: partitions} if partitions else {}
 
     def _version_file(self, number: int) -> str:
         return f"{self.versions_folder}/{number:08d}.json"
@@ -286,7 +317,8 @@ class StoredTable:
         if number == 0:
             return Version()
         fields = json.loads(files.read_text(self.spark, self._version_file(number)))
-        return Version(**fields | {"layers": [Layer(**layer) for layer in fields["layers"]]})
+        writes = {write: list(map(tuple, partitions)) for write, partitions in fields["writes"].items()}
+        return Version(**fields | {"writes": writes})
 
     def _newest_number(self) -> int:
         """Versions are numbered without gaps, so a few probes find the last one without listing them all."""
@@ -299,6 +331,10 @@ class StoredTable:
         return newest
 
 
+def _partition_columns(partition_by: Partitioning) -> list[Column]:
+    return [F.expr(f"coalesce(int({expression}), -1)").alias(name) for name, expression in partition_by.items()]
+
+
 def write_tables(output_dir: str, **tables: DataFrame) -> dict[str, DataFrame]:
     """Overwrite several tables in one folder side by side, and return each as read back, by name."""
     spark = next(iter(tables.values())).sparkSession

@@ -23,9 +23,10 @@ def version_as_of(table: StoredTable, time: datetime, retention: timedelta = DEF
 
 def clone(table: StoredTable, path: str) -> StoredTable:
     """Copy the current version to a new table. They share no files, so neither can affect the other."""
-    copy = StoredTable(table.spark, path, table.key, draft=True, file_format=table.version.file_format)
+    original = table.version
+    copy = StoredTable(table.spark, path, table.key, original.partition_by, draft=True, file_format=original.file_format)
     copy.overwrite(table.read(), **table.notes)
-    copy.publish(table.version.published_at)
+    copy.publish(original.published_at)
     return copy
 
 
@@ -34,7 +35,6 @@ def expired_folders(table: StoredTable, retention: timedelta = DEFAULT_RETENTION
     needed, expired = set(), set()
     is_readable = True
     for version in table.history():
-        folders = {folder for layer in version.layers for folder in (layer.rows, layer.keys) if folder}
-        (needed if is_readable else expired).update(folders)
+        (needed if is_readable else expired).update(version.folders)
         is_readable = is_readable and version.published_at > table.version.published_at - retention
     return [f"{table.path}/{folder}" for folder in sorted(expired - needed)]

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.functions.columns import present
 from tallyhouse.operators.joins import matching_rows
 from tallyhouse.operators.merge import upsert_newer
+from tallyhouse.sources.partitioning import Partitioning, by_day, by_id, by_month
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.stored import StoredTable
 from tallyhouse.streaming.runner import CATCH_UP, Schedule, StreamedTable, for_each_batch
@@ -28,22 +29,26 @@ def daily_bars(trades: DataFrame) -> DataFrame:
 
 
 def maintain_daily_bars(trades: DataFrame, output_dir: str, schedule: Schedule = CATCH_UP) -> StreamingQuery:
-    """Keep ``daily_bars``, and behind it the current version of every trade.
+    """Keep ``daily_bars``, and behind it the current version of every trade, partitioned once by id and once by bar.
 
     A high or low can't be taken back out of a bar. So when a correction arrives, both the bar that the trade
     leaves and the bar that it enters are built again from their current trades.
     """
 
     def apply(rows: DataFrame, batch: int) -> None:
-        # Ids grow with the dates, so this order serves searches by bar and by id alike.
-        spark, order = rows.sparkSession, ["trade_date", "ticker"]
-        current = StoredTable(spark, f"{output_dir}/bar_trades", ["trade_id"], batch=batch, sort_by=order)
-        bars = StoredTable(spark, f"{output_dir}/daily_bars", _BAR, batch=batch)
-        before = current.read_or_empty(rows)
+        def table(name: str, key: list[str], partition_by: Partitioning) -> StoredTable:
+            return StoredTable(rows.sparkSession, f"{output_dir}/{name}", key, partition_by, batch=batch, sort_by=key)
+
+        current = table("trades_by_id", ["trade_id"], by_id("trade_id"))
+        by_bar = table("trades_by_bar", ["trade_date", "ticker", "trade_id"], by_day("trade_date", "ticker"))
+        bars = table("daily_bars", list(_BAR), by_month("trade_date"))
+        before = current.read_near(rows)
         entering = upsert_newer(current, rows, F.col("_seq"))
         leaving = matching_rows(before, entering.select("trade_id"))
-        touched = materialize(entering.union(leaving).select(*_BAR).dropna().distinct())
-        bars.replace(touched, daily_bars(matching_rows(current.read(), touched)))
+        moved = materialize(entering.union(leaving).select(*by_bar.key))
+        by_bar.replace(moved, entering)
+        touched = materialize(moved.select(*_BAR).dropna().distinct())
+        bars.replace(touched, daily_bars(matching_rows(by_bar.read_near(touched), touched)))
 
     versions = trades.where(present("trade_id")).select(
         "trade_id", F.upper("ticker").alias("ticker"), "trade_date", "price", "quantity", "_seq"

@@ -6,6 +6,7 @@
 
 When a customer changes, their enriched orders are withdrawn and added again. ``order_changes`` records both with
 opposite signs, so a mart catches up by adding the changes it hasn't seen to its totals, on its own schedule.
+The tables are partitioned by customer, and the revenue marts by month; a batch opens only its own partitions.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -20,11 +21,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.functions.columns import present
 from tallyhouse.functions.dates import day_of, hour_of
 from tallyhouse.functions.numbers import sum_money
-from tallyhouse.operators.joins import matching_rows, narrowed_to
+from tallyhouse.operators.joins import lookup_join, matching_rows, narrowed_to
 from tallyhouse.operators.merge import upsert_newer
 from tallyhouse.plans.shop.orders import customer_versions, enrich, staged_orders
 from tallyhouse.session import run_together
 from tallyhouse.sources import files
+from tallyhouse.sources.partitioning import Partitioning, by_id, by_month
 from tallyhouse.sources.refresh_log import RefreshLog
 from tallyhouse.sources.scratch import materialize, output_or_scratch
 from tallyhouse.sources.stored import StoredTable
@@ -32,14 +34,19 @@ from tallyhouse.streaming.feeds import open_feed
 from tallyhouse.streaming.runner import CATCH_UP, Schedule, await_all, for_each_batch
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Mart:
     """Order totals per ``key``. ``details`` gives further aggregates, which must also merge their own results."""
 
     name: str
     key: Sequence[str]
+    partition_by: Partitioning
     details: Callable[[], list[Column]] = list
 
+    def table(self, spark: SparkSession, output_dir: str) -> StoredTable:
+        """The mart's table in an output folder."""
+        return StoredTable(spark, f"{output_dir}/{self.name}", self.key, self.partition_by, sort_by=self.key)
+
     def summarise(self, rows: DataFrame) -> DataFrame:
         """Add up changes, or the mart's own rows. Amounts are counted so that revenue can go back to null."""
         amounts, revenue = F.sum("amount_count"), sum_money("revenue")
@@ -61,9 +68,9 @@ def _customer_details() -> list[Column]:
     ]
 
 
-HOURLY_REVENUE = Mart("hourly_region_revenue", ("sales_region", "order_hour"))
-DAILY_REVENUE = Mart("daily_region_revenue", ("sales_region", "order_day"))
-LIFETIME_VALUE = Mart("lifetime_value", ("customer_id",), _customer_details)
+HOURLY_REVENUE = Mart("hourly_region_revenue", ("sales_region", "order_hour"), by_month("order_hour"))
+DAILY_REVENUE = Mart("daily_region_revenue", ("sales_region", "order_day"), by_month("order_day"))
+LIFETIME_VALUE = Mart("lifetime_value", ("customer_id",), by_id("customer_id"), _customer_details)
 
 
 def _as_changes(enriched: DataFrame, sign: int, batch: int) -> DataFrame:
@@ -81,16 +88,20 @@ def _as_changes(enriched: DataFrame, sign: int, batch: int) -> DataFrame:
     )
 
 
+def _upstream_tables(spark: SparkSession, output_dir: str, batch: int | None = None) -> list[StoredTable]:
+    key = ["customer_id"]
+    return [
+        StoredTable(spark, f"{output_dir}/{name}", key, by_id("customer_id"), batch=batch, sort_by=key)
+        for name in ("staged_orders", "staged_customers", "enriched_orders")
+    ]
+
+
 def _refresh_upstream(output_dir: str, rows: DataFrame, batch: int) -> None:
     """Take one batch of orders and customer versions through staging and enrichment."""
     spark, log = rows.sparkSession, RefreshLog(rows.sparkSession, output_dir)
-    orders, customers, enriched = (
-        StoredTable(spark, f"{output_dir}/{name}", ["customer_id"], batch=batch, sort_by=["customer_id"])
-        for name in ("staged_orders", "staged_customers", "enriched_orders")
-    )
+    orders, customers, enriched = _upstream_tables(spark, output_dir, batch)
     changes = StoredTable(spark, f"{output_dir}/order_changes", batch=batch)
     arrived_orders, arrived_customers = (rows.where(present(name)).select(f"{name}.*") for name in rows.columns)
-    earlier_orders = orders.read_or_empty(arrived_orders)
 
     def stage_orders() -> DataFrame:
         with log.refreshing("staged_orders", "INCREMENTAL"):
@@ -102,45 +113,41 @@ def _refresh_upstream(output_dir: str, rows: DataFrame, batch: int) -> None:
 
     new_orders, changed = run_together(spark, stage_orders, stage_customers)
     with log.refreshing("enriched_orders", "INCREMENTAL"):
-        affected = new_orders.union(matching_rows(earlier_orders, changed))
+        of_unchanged = lookup_join(new_orders, changed, ["customer_id"], "anti")
+        affected = of_unchanged.union(matching_rows(orders.read_near(changed), changed))
         mentioned = new_orders.select("customer_id").union(changed)
-        due = enrich(affected, narrowed_to(customers.read(), mentioned))
-        withdrawn = matching_rows(enriched.read_or_empty(due), changed)
+        due = enrich(affected, narrowed_to(customers.read_near(mentioned), mentioned))
+        withdrawn = matching_rows(enriched.read_near(changed, due), changed)
         added = enriched.replace(changed, due)
         changes.append(_as_changes(added, 1, batch).union(_as_changes(withdrawn, -1, batch)))
 
 
 def refresh_mart(spark: SparkSession, output_dir: str, mart: Mart) -> None:
     """Apply the changes that a mart hasn't seen. A group left without orders disappears."""
-    changes = StoredTable(spark, f"{output_dir}/order_changes")
-    table = StoredTable(spark, f"{output_dir}/{mart.name}", mart.key, sort_by=mart.key)
+    changes, table = StoredTable(spark, f"{output_dir}/order_changes"), mart.table(spark, output_dir)
     seen_version, seen_batch = table.notes.get("seen", (0, -1))
     has_news = changes.exists and changes.version.batch > seen_batch
     with RefreshLog(spark, output_dir).refreshing(mart.name, "INCREMENTAL" if has_news else "NO_DATA"):
         if not has_news:
             return
-        # Newer files can also hold a batch that was repeated or merged, so the batch number decides.
+        # Newer files can also hold a batch that was repeated, so the batch number decides.
         deltas = mart.summarise(changes.read_appended(seen_version).where(F.col("batch") > seen_batch))
         totals = deltas
         if table.exists:
             deltas = materialize(deltas)
-            totals = mart.summarise(matching_rows(table.read(), deltas.select(*mart.key)).union(deltas))
+            totals = mart.summarise(matching_rows(table.read_near(deltas), deltas.select(*mart.key)).union(deltas))
         table.replace(deltas, totals.where(F.col("order_count") > 0), seen=_position(changes))
 
 
 def rebuild_from_staging(spark: SparkSession, output_dir: str, marts: Sequence[Mart]) -> None:
     """Recompute the enriched orders and the marts in full. The streams must not be running."""
-    log = RefreshLog(spark, output_dir)
-    orders, customers, enriched, changes = (
-        StoredTable(spark, f"{output_dir}/{name}", sort_by=["customer_id"])
-        for name in ("staged_orders", "staged_customers", "enriched_orders", "order_changes")
-    )
+    log, changes = RefreshLog(spark, output_dir), StoredTable(spark, f"{output_dir}/order_changes")
+    orders, customers, enriched = _upstream_tables(spark, output_dir)
     with log.refreshing("enriched_orders", "FULL", "requested"):
         everything = _as_changes(enriched.overwrite(enrich(orders.read(), customers.read())), 1, changes.version.batch)
     for mart in marts:
         with log.refreshing(mart.name, "FULL", "requested"):
-            table = StoredTable(spark, f"{output_dir}/{mart.name}", mart.key, sort_by=mart.key)
-            table.overwrite(mart.summarise(everything), seen=_position(changes))
+            mart.table(spark, output_dir).overwrite(mart.summarise(everything), seen=_position(changes))
 
 
 def _position(changes: StoredTable) -> tuple[int, int]:

@@ -12,6 +12,7 @@ from tallyhouse.functions.dates import bucket_start, floor_minutes
 from tallyhouse.functions.numbers import sum_credits
 from tallyhouse.operators.joins import matching_rows
 from tallyhouse.operators.merge import insert_new
+from tallyhouse.sources.partitioning import by_month
 from tallyhouse.sources.raw import log_records
 from tallyhouse.sources.stored import StoredTable
 from tallyhouse.streaming.runner import CATCH_UP, Schedule, StreamedTable, for_each_batch
@@ -52,12 +53,12 @@ def maintain_budget_alerts(
 
     def apply(rows: DataFrame, batch: int) -> None:
         spend, alerts = (
-            StoredTable(rows.sparkSession, f"{output_dir}/{name}", _BUDGET, batch=batch)
+            StoredTable(rows.sparkSession, f"{output_dir}/{name}", _BUDGET, by_month("month_start"), batch=batch)
             for name in ("hourly_spend", "budget_alerts")
         )
         added = spend.append(rows.groupBy(*_BUDGET, "start_time").agg(sum_credits("credits_used").alias("credits")))
         touched = added.select(*_BUDGET).distinct()
-        alerts.replace(touched, threshold_crossings(matching_rows(spend.read(), touched), quota))
+        alerts.replace(touched, threshold_crossings(matching_rows(spend.read_near(touched), touched), quota))
 
     billed = metering.where(is_warehouse_metering() & present("entity_name")).select(
         F.col("entity_name").alias("warehouse_name"),
@@ -72,11 +73,11 @@ def maintain_failure_alerts(account_log: DataFrame, output_dir: str, schedule: S
     """Keep ``failure_alerts``: one row per ten-minute period in which a table's own refresh failed."""
 
     def apply(rows: DataFrame, batch: int) -> None:
-        spark = rows.sparkSession
-        known = StoredTable(spark, f"{output_dir}/refresh_failures", ["entity_name", "logged_at"], batch=batch)
+        spark, months = rows.sparkSession, by_month("window_start")
+        known = StoredTable(spark, f"{output_dir}/refresh_failures", rows.columns, months, batch=batch)
         touched = insert_new(known, rows.distinct()).select("window_start").distinct()
-        periods = matching_rows(known.read(), touched).groupBy("window_start")
-        StoredTable(spark, f"{output_dir}/failure_alerts", ["window_start"], batch=batch).upsert(
+        periods = matching_rows(known.read_near(touched), touched).groupBy("window_start")
+        StoredTable(spark, f"{output_dir}/failure_alerts", ["window_start"], months, batch=batch).upsert(
             periods.agg(
                 F.count("*").alias("failures"),
                 F.count_distinct("entity_name").alias("failed_tables"),

@@ -1,9 +1,10 @@
 """Order tables whose published rows change or disappear as more orders arrive.
 
 Per-customer and per-order state would grow without bound in Spark's state store, since no row may be dropped as
-late. The stored table is the state instead, and a batch rewrites only the keys it touches.
+late. The stored table is the state instead, and a batch opens only the partitions that its keys fall in.
 """
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from tallyhouse.operators.ordered import with_running_total
 from tallyhouse.plans.shop.orders import ORDER_COLUMNS, is_return, order_totals
 from tallyhouse.session import run_together
 from tallyhouse.sources.exports import export_files
+from tallyhouse.sources.partitioning import by_id, by_month
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.stored import StoredTable
 from tallyhouse.streaming.runner import CATCH_UP, Schedule, StreamedTable, for_each_batch
@@ -48,8 +50,8 @@ def maintain_latest_orders(orders: DataFrame, output_dir: str, schedule: Schedul
     lateness = record(untimed=F.col("order_ts").isNull(), time=F.col("order_ts"), seq=F.col("_seq"))
 
     def apply(rows: DataFrame, batch: int) -> None:
-        key = ["customer_id"]
-        table = StoredTable(rows.sparkSession, f"{output_dir}/latest_orders", key, batch=batch, sort_by=key)
+        path, key = f"{output_dir}/latest_orders", ["customer_id"]
+        table = StoredTable(rows.sparkSession, path, key, by_id("customer_id"), batch=batch, sort_by=key)
         upsert_newer(table, rows, lateness)
 
     narrow = orders.select("customer_id", "order_id", "order_ts", "amount", "_seq")
@@ -60,17 +62,23 @@ def maintain_running_totals(orders: DataFrame, output_dir: str, schedule: Schedu
     """Keep ``running_totals``: every order with its customer's spend up to its time.
 
     A batch restates each customer it mentions from the earliest day it mentions. The days before enter as one
-    opening balance: the customer's stored closing balance less the restated rows. So a new order of a big customer
-    neither reads nor rewrites that customer's history.
+    opening balance: the customer's stored closing balance less the restated rows. The table is partitioned by
+    customer and month, so a new order of a big customer neither reads nor rewrites that customer's earlier months.
     """
 
     def apply(rows: DataFrame, batch: int) -> None:
         spark, customer, key = rows.sparkSession, ["customer_id"], ["customer_id", "order_day"]
-        table = StoredTable(spark, f"{output_dir}/running_totals", key, batch=batch, sort_by=key)
-        balances = StoredTable(spark, f"{output_dir}/closing_balances", customer, batch=batch, sort_by=customer)
+        by_customer = by_id("customer_id")
+        table, balances = (
+            StoredTable(spark, f"{output_dir}/{name}", columns, partition_by, batch=batch, sort_by=columns)
+            for name, columns, partition_by in (
+                ("running_totals", key, by_customer | by_month("order_day")),
+                ("closing_balances", customer, by_customer),
+            )
+        )
         touched = materialize(rows.groupBy("customer_id").agg(F.min("order_day").alias("from_day")))
-        restated = materialize(_from_touched_days(table.read_or_empty(rows).select(*rows.columns), touched))
-        closing = matching_rows(balances.read_or_empty(_balances(_entries(rows))), touched.select(*customer))
+        restated = materialize(_from_touched_days(table, touched)) if table.exists else rows.limit(0)
+        closing = matching_rows(balances.read_near(touched, _balances(_entries(rows))), touched.select(*customer))
         opening = _balances(closing.union(_entries(restated, sign=-1))).where(F.col("amounts") > 0)
 
         ledger = restated.union(rows)
@@ -87,9 +95,12 @@ def maintain_running_totals(orders: DataFrame, output_dir: str, schedule: Schedu
     return for_each_batch(dated, apply, output_dir, "running_totals", schedule)
 
 
-def _from_touched_days(stored: DataFrame, touched: DataFrame) -> DataFrame:
-    """Each touched customer's stored rows from their ``from_day`` on."""
-    recent = stored.where(F.col("order_day") >= F.lit(touched.agg(F.min("from_day")).first()[0]))
+def _from_touched_days(table: StoredTable, touched: DataFrame) -> DataFrame:
+    """Each touched customer's stored orders from their ``from_day`` on."""
+    starts = table.partitions_of(touched.withColumnRenamed("from_day", "order_day"))
+    first_month = dict(sorted(starts, reverse=True))
+    later = {(stripe, month) for stripe, month in table.partitions if month >= first_month.get(stripe, math.inf)}
+    recent = table.read(partitions=later).drop("running_total")
     own = lookup_join(narrowed_to(recent, touched.select("customer_id")), touched, ["customer_id"], null_safe=True)
     return own.where(F.col("order_day") >= F.col("from_day")).drop("from_day")
 
@@ -109,11 +120,11 @@ def maintain_unrefunded_orders(orders: DataFrame, output_dir: str, schedule: Sch
 
     def apply(rows: DataFrame, batch: int) -> None:
         returned, unrefunded = (
-            StoredTable(rows.sparkSession, f"{output_dir}/{name}", ["order_id"], batch=batch)
+            StoredTable(rows.sparkSession, f"{output_dir}/{name}", ["order_id"], by_id("order_id"), batch=batch)
             for name in ("returned_orders", "unrefunded_orders")
         )
         new_returns = insert_new(returned, rows.where(is_return() & present("order_id")).select("order_id").distinct())
-        barred = narrowed_to(returned.read(), rows.select("order_id"))
+        barred = narrowed_to(returned.read_near(rows), rows.select("order_id"))
         unrefunded.replace(new_returns, lookup_join(rows.drop("order_status"), barred, ["order_id"], "anti"))
 
     narrow = orders.select("order_id", "customer_id", "amount", "order_status")

@@ -1,4 +1,4 @@
-"""Partial updates of questions and changes to sessions, from feeds that are given in full each time."""
+"""Partial updates of questions and changes to sessions, from feeds that repeat rows or deliver them late."""
 
 from tallyhouse.plans.questions.field_updates import apply_updates
 from tallyhouse.plans.questions.session_changes import apply_session_changes, summarise_sessions
@@ -69,3 +69,27 @@ def test_sessions_follow_their_changes_through_a_stop(spark, output):
         (8, "unknown_session"),
         (9, "unknown_action"),
     ]
+
+
+def test_late_edits_have_the_effect_they_would_have_had_in_their_turn(spark, output):
+    bank = raw_rows(spark, "question_bank", records("question_id topic difficulty", (1, "t", "hard"), (2, "t", "hard")))
+    columns = "seq int, question_id bigint, difficulty string, hint_text string"
+    late = [(5, 2, None, "other"), (6, 1, "simple", "older"), (7, 1, "easy", None)]
+    for delivery in ([(10, 1, None, "newer")], late, late):
+        rows = apply_updates(spark.createDataFrame(delivery, columns), ["seq"], bank, output)
+    assert tuples(rows, "question_id", "difficulty", "hint_text", *COUNTERS) == [
+        (1, "simple", "newer", 2, 1),
+        (2, "hard", "other", 1, 0),
+    ]
+    assert tuples(stored(spark, output, "rejected_updates"), "seq", "reasons") == [(7, "unknown_level")]
+
+
+def test_a_late_session_change_is_applied_unless_its_session_has_moved_on(spark, output):
+    places = [{"session_name": name, "order_index": 1, "was_used": 0} for name in "ab"]
+    bank = raw_rows(spark, "question_bank", records("question_id placements", (1, places)))
+    columns = "seq int, session_name string, question_id bigint, action string"
+    late = [(5, "b", 1, "mark_used"), (6, "a", None, "delete_session"), (11, "a", 1, "mark_used")]
+    for delivery in ([(10, "a", None, "start")], late, late):
+        tables = apply_session_changes(spark.createDataFrame(delivery, columns), ["seq"], bank, output)
+    assert tuples(summarise_sessions(*tables)) == [("a", "in_progress", 1, 1, [1], 2), ("b", "planned", 1, 1, [1], 1)]
+    assert tuples(stored(spark, output, "ignored_session_changes"), "seq", "ignore_reason") == [(6, "late")]

@@ -1,6 +1,7 @@
 """Properties of the physical plans that matter on large data."""
 
 import re
+from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
@@ -14,8 +15,10 @@ from tallyhouse.operators.skew import HotKeys
 from tallyhouse.plans import costs, portfolio, workload
 from tallyhouse.plans.portfolio import revaluation
 from tallyhouse.session import settings
+from tallyhouse.sources.partitioning import IDS_PER_STRIPE
 from tallyhouse.sources.raw import read_table
 from tallyhouse.sources.schemas import SCHEMAS
+from tallyhouse.sources.stored import StoredTable
 from tests.support import assert_matches_sql
 
 
@@ -83,23 +86,41 @@ def rows_read_by(spark, action):
     return sum(context._jsc.sc().statusStore().lastStageAttempt(stage).inputRecords() for stage in ran)
 
 
+def land_numbered(numbers, inbox):
+    rows = numbers.selectExpr(
+        *[f"id % 200000 AS {key}" for key in ("order_id", "customer_id", "user_id", "trade_id")],
+        *[f"date_add('2026-01-01', int(id % 200000 / 2000)) AS {day}" for day in ("order_ts", "trade_date")],
+        *["id AS _seq", "'shipped' AS order_status", "id % 50 AS ticker", "1 AS price", "1 AS quantity"],
+    )
+    for table in ("raw_orders", "raw_users", "raw_trades"):
+        known = [field for field in StructType.fromDDL(SCHEMAS[table]) if field.name in rows.columns]
+        typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in known])
+        typed.write.parquet(f"{inbox}/{table}.parquet", "append")
+
+
 @pytest.mark.parametrize(
-    "job", ["order_marts_refresh", "running_customer_total", "latest_order_per_customer", "trade_ohlcv_bars"]
+    ("job", "name"),
+    [
+        ("order_marts_refresh", "enriched_orders"),
+        ("running_customer_total", "running_totals"),
+        ("latest_order_per_customer", "latest_orders"),
+        ("trade_ohlcv_bars", "trades_by_id"),
+    ],
 )
-def test_ten_new_rows_read_little_of_a_large_stored_table(spark, inbox, output, job):
-    def land_numbered(first, count):
-        rows = spark.range(first, first + count, 1, 1).selectExpr(
-            *[f"id % 200000 AS {key}" for key in ("order_id", "customer_id", "user_id", "trade_id")],
-            *[f"date_add('2026-01-01', int(id % 200000 / 2000)) AS {day}" for day in ("order_ts", "trade_date")],
-            *["id AS _seq", "'shipped' AS order_status", "id % 50 AS ticker", "1 AS price", "1 AS quantity"],
-        )
-        for table in ("raw_orders", "raw_users", "raw_trades"):
-            known = [field for field in StructType.fromDDL(SCHEMAS[table]) if field.name in rows.columns]
-            typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in known])
-            typed.write.parquet(f"{inbox}/{table}.parquet", "append")
-
-    land_numbered(0, 200_000)
+def test_a_batch_reads_only_its_own_partitions_of_a_large_stored_table(spark, inbox, output, job, name):
+    land_numbered(spark.range(0, 200_000, 1, 1), inbox)
     JOBS[job](spark, inbox, output)
-    land_numbered(323_456, 10)
+    land_numbered(spark.range(323_456, 323_466, 1, 1), inbox)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
         assert 0 < rows_read_by(spark, lambda: JOBS[job](spark, inbox, output)) < 100_000
+
+    # 5,000 keys from both ends, so that their range rules out nothing. Opening any other stripe's file would fail.
+    land_numbered(spark.range(397_500, 402_500, 1, 1), inbox)
+    own = {0, 199_999 // IDS_PER_STRIPE}
+    for stripe in set(range(max(own))) - own:
+        for file in Path(output).glob(f"*/data/*/id_stripe={stripe}/**/*.parquet"):
+            file.write_bytes(b"spoilt for the test")
+    before = StoredTable(spark, f"{output}/{name}").version.folders
+    JOBS[job](spark, inbox, output)
+    after = StoredTable(spark, f"{output}/{name}").version.folders
+    assert {partition[0] for _, partition in after.items() ^ before.items()} == own

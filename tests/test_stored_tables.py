@@ -1,16 +1,20 @@
 from datetime import datetime, timedelta
 from pathlib import Path
+from random import Random
 from urllib.parse import urlparse
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.merge import insert_new, upsert_newer, with_surrogate_keys
+from tallyhouse.operators.sizing import is_plain_scan
 from tallyhouse.session import settings
+from tallyhouse.sources.partitioning import IDS_PER_STRIPE, by_hash, by_id
 from tallyhouse.sources.scratch import materialize, materialize_all, scratch_dir, scratch_scope
-from tallyhouse.sources.stored import MAX_LAYERS, StoredTable
+from tallyhouse.sources.stored import StoredTable
 from tallyhouse.sources.versions import clone, expired_folders, version_as_of
-from tests.support import tuples
+from tests.support import assert_same_rows, tuples
 
 
 @pytest.fixture
@@ -69,28 +73,67 @@ def test_a_second_writer_is_refused(spark, output, rows):
         second.append(rows((2, "b")))
 
 
-def test_many_changes_are_merged_without_rewriting_a_large_base(spark, output, rows):
-    table = StoredTable(spark, output, ["id"])
-    table.overwrite(
-        spark.range(5000).select(F.col("id").cast("int"), F.sha2(F.col("id").cast("string"), 256).alias("value"))
-    )
-    expected, base = dict(tuples(table.read())), table.version.layers[0]
-    for step in range(MAX_LAYERS + 3):
-        table.replace(rows((step, ""), (step + 1, "")), rows((step + 1, f"step {step}")))
-        expected.pop(step)
-        expected[step + 1] = f"step {step}"
-    assert tuples(table.read()) == sorted(expected.items())
-    assert len(table.version.layers) <= MAX_LAYERS
-    assert table.version.layers[0] == base
-
-
-def test_many_appends_are_merged_and_new_rows_can_still_be_found(spark, output, rows):
+def files_by_partition(table):
+    return {partition: set(table.read(partitions={partition}).inputFiles()) for partition in table.partitions}
+
+
+@pytest.mark.parametrize("partition_by", [None, {"ten": "id div 10"}, by_hash("id") | {"odd": "id % 2"}])
+def test_any_mix_of_changes_leaves_folders_that_hold_exactly_the_current_rows(spark, output, rows, partition_by):
+    random, ids = Random(0), [None, *range(-15, 25)]
+    table, expected = StoredTable(spark, output, ["id"], partition_by), {}
+    for step in range(6):
+        added, withdrawn = dict.fromkeys(random.sample(ids, 12), f"step {step}"), random.sample(ids, 9)
+        if step % 2:
+            table.replace(rows(*[(key, "") for key in (*added, *withdrawn)]), rows(*added.items()))
+            expected = {key: value for key, value in expected.items() if key not in withdrawn}
+        else:
+            table.upsert(rows(*added.items()))
+        expected |= added
+    reopened = StoredTable(spark, output)
+    plain = duckdb.read_parquet([f"{output}/{folder}/*.parquet" for folder in reopened.version.folders])
+    assert_same_rows(plain.select("id, value").fetchall(), list(expected.items()))
+    assert_same_rows(reopened.read().collect(), list(expected.items()))
+    assert is_plain_scan(reopened.read())
+
+
+def test_a_change_leaves_the_files_of_other_partitions_alone(spark, output, rows):
+    table = StoredTable(spark, output, ["id"], {"ten": "id div 10"})
+    table.overwrite(rows(*[(key, "old") for key in (1, 11, 12, 21, 31, 32)]))
+    before = files_by_partition(table)
+    table.replace(rows((11, ""), (21, "")), rows((41, "new")))
+    table.overwrite_partitions(rows((33, "new")))
+    table.overwrite_partitions(rows())
+    after = files_by_partition(table)
+    assert tuples(table.read()) == [(1, "old"), (12, "old"), (33, "new"), (41, "new")]
+    assert [partition for partition in after if after[partition] == before.get(partition)] == [(0,)]
+    assert sorted(after) == [(0,), (1,), (3,), (4,)]
+    assert set(table.read_near(rows((5, ""), (99, ""))).inputFiles()) == before[0,]
+    assert tuples(spark.read.parquet(*expired_folders(table, timedelta(0))), "id") == [(11,), (12,), (21,), (31,), (32,)]
+
+
+def test_a_table_keeps_its_partitions_in_a_larger_session_until_it_is_overwritten(spark, output, rows):
+    far_apart = rows(*[(number * IDS_PER_STRIPE, "") for number in range(8)])
+    for tasks, write, partitions in ((1, "overwrite", 4), (2, "upsert", 4), (2, "overwrite", 8)):
+        with settings(spark, {"spark.sql.shuffle.partitions": tasks}):
+            table = StoredTable(spark, output, ["id"], by_id("id"))
+            getattr(table, write)(far_apart)
+        assert (len(table.partitions), table.read().count()) == (partitions, 8)
+
+
+def test_a_hot_partition_is_written_by_several_tasks(spark, output):
+    table = StoredTable(spark, output, ["key"], by_id("key"))
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"}):
+        table.overwrite(spark.range(0, 200_000, 1, 8).withColumn("key", F.lit(7)))
+    assert len(files_by_partition(table)[0,]) >= 4
+
+
+def test_appended_rows_can_be_read_alone(spark, output, rows):
     table = StoredTable(spark, output)
-    for step in range(MAX_LAYERS + 3):
+    for step in range(4):
         table.append(rows((step, "")))
-    assert len(table.version.layers) == 3
-    assert tuples(table.read(), "id") == tuples(table.read_appended(1), "id") == [(n,) for n in range(MAX_LAYERS + 3)]
-    assert tuples(table.read_appended(MAX_LAYERS + 2), "id") == [(MAX_LAYERS + 2,)]
+    assert tuples(table.read_appended(0), "id") == [(0,), (1,), (2,), (3,)]
+    assert tuples(table.read_appended(3), "id") == [(3,)]
+    assert table.read_appended(4).isEmpty()
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "orc", "json", "csv"])

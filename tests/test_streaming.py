@@ -20,9 +20,9 @@ USER = "user_id user_name sales_region _seq"
 
 
 def last_written(spark, output, name):
-    """The rows that the last batch wrote to a table."""
+    """The rows that the last batch computed for a table, as against those it carried over."""
     table = StoredTable(spark, f"{output}/{name}")
-    return spark.read.parquet(f"{table.path}/{table.version.layers[-1].rows}")
+    return spark.read.parquet(f"{table.path}/{list(table.version.writes)[-1]}")
 
 
 @pytest.mark.parametrize(
@@ -39,9 +39,7 @@ def last_written(spark, output, name):
         ("region_revenue_refresh", "enriched_orders"),
     ],
 )
-def test_a_stop_within_a_batch_neither_loses_nor_doubles_rows(spark, tiny_dir, output, monkeypatch, job, table):
-    # The tables' layers are merged after three batches here, as they are after many in a long-running stream.
-    monkeypatch.setattr("tallyhouse.sources.stored.MAX_LAYERS", 2)
+def test_a_stop_within_a_batch_neither_loses_nor_doubles_rows(spark, tiny_dir, output, job, table):
     with crash_on_publishing(table, after=1):
         JOBS[job](spark, tiny_dir, output)
     assert_matches_sql(JOBS[job](spark, tiny_dir, output), SQL[job], tiny_dir)
