@@ -2,7 +2,6 @@
 
 from dataclasses import dataclass
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +12,7 @@ from tallyhouse.functions.numbers import growth_percent, sum_if
 from tallyhouse.operators.reshape import stack
 from tallyhouse.plans.costs import fingerprints, recommendations, services, spend, warehouses
 from tallyhouse.plans.costs.investigation import LAST_QUARTER, Investigation
-from tallyhouse.session import run_together
-from tallyhouse.sources.exports import export_csv_folders, export_files
+from tallyhouse.sources.exports import export_csv
 from tallyhouse.sources.raw import read_checked
 from tallyhouse.sources.scratch import materialize_all, output_or_scratch
 
@@ -117,9 +115,5 @@ def cost_forensics_report(
         "query_fingerprints": recommendations.with_flags(fingerprints.costliest(evidence.shapes), investigation),
         "database_compute": fingerprints.costliest_databases(evidence.query_history, investigation),
     }
-    run_together(
-        spark,
-        partial(export_csv_folders, folder, **growing),
-        partial(export_files, folder, "csv", recommendations=findings, **top_lists),
-    )
+    export_csv(f"{folder}/cost_report", growing, {"recommendations": findings} | top_lists)
     return verdict(evidence.comparison(), evidence.metering, investigation)

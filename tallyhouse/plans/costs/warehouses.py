@@ -15,7 +15,7 @@ from tallyhouse.operators.picking import top_per_group
 from tallyhouse.operators.reshape import tag_matches
 from tallyhouse.plans.costs.investigation import LAST_QUARTER, Investigation
 from tallyhouse.plans.costs.spend import buckets
-from tallyhouse.sources.exports import export_csv_folders
+from tallyhouse.sources.exports import export_csv
 from tallyhouse.sources.raw import log_records, read_table
 from tallyhouse.sources.scratch import output_or_scratch
 
@@ -127,7 +127,7 @@ def warehouse_event_churn(
     listed = events.select("warehouse_name", "logged_at", *details)
     newest = top_per_group(listed, ["warehouse_name"], [F.desc("logged_at"), *details], EXPORTED_EVENTS, "recency")
     in_order = newest.orderBy("warehouse_name", "recency")
-    export_csv_folders(output_or_scratch(spark, output_dir), warehouse_events=in_order)
+    export_csv(f"{output_or_scratch(spark, output_dir)}/event_log", {"warehouse_events": in_order})
     return event_churn(events, investigation)
 
 

@@ -1,67 +1,56 @@
-"""Reports as plain files with fixed names, for people and tools that know nothing of this library."""
+"""Reports as plain files, for people and tools that know nothing of this library."""
 
-import csv
-import io
-import shutil
+from collections.abc import Mapping
 from functools import partial
 
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.session import run_together
 from tallyhouse.sources import files
 from tallyhouse.sources.stored import FORMAT_OPTIONS
 
-_PART_NAME = "part-{:06d}.csv"
+_POINTER = "LATEST"
 
 
-def export_files(output_dir: str, file_format: str, **reports: DataFrame) -> None:
-    """Write each report, in its own order, as ``<name>.<file_format>``. A later export writes the same file again.
+def export_file(rows: DataFrame, output_dir: str, name: str, file_format: str) -> None:
+    """Write a report of bounded size as the one file ``<name>.<file_format>``. A later export writes it again."""
+    with files.transient_folder(rows.sparkSession, output_dir, "_export") as folder:
+        rows.coalesce(1).write.save(f"{folder}/rows", file_format, **FORMAT_OPTIONS[file_format])
+        files.copy_file(rows.sparkSession, f"{folder}/rows/part-*", f"{output_dir}/{name}.{file_format}")
 
-    One task writes a file, so this is for reports of bounded size. For those that grow, see ``export_csv_folders``.
-    """
-    spark = next(iter(reports.values())).sparkSession
-
-    def export(name: str) -> None:
-        with files.transient_folder(spark, output_dir, "_export") as folder:
-            reports[name].coalesce(1).write.save(f"{folder}/rows", file_format, **FORMAT_OPTIONS[file_format])
-            files.copy_file(spark, f"{folder}/rows/part-*", f"{output_dir}/{name}.{file_format}")
 
-    run_together(spark, *[partial(export, name) for name in reports])
+def export_csv(
+    folder: str, reports: Mapping[str, DataFrame], single_files: Mapping[str, DataFrame] | None = None
+) -> None:
+    """Write reports that belong together, each in its own order, as the next numbered export in ``folder``::
 
+        <folder>/000002/<report>/part-*.csv
+        <folder>/000002/<single file>.csv
+        <folder>/LATEST
 
-def export_csv_folders(output_dir: str, **reports: DataFrame) -> None:
-    """Have the executors write each report, in its own order, as ``<name>/part-<number>.csv``, each with a header.
-
-    A later export writes the same files again. Nothing is deleted, so a part it has no rows for holds just the header.
+    An export appears whole or not at all, and ``LATEST`` then holds its number. Earlier exports stay as they are, so
+    nobody ever reads a mix of two. One task writes each of the ``single_files``, which should therefore be short.
     """
-    spark = next(iter(reports.values())).sparkSession
-
-    def export(name: str) -> None:
-        report, folder = reports[name], f"{output_dir}/{name}"
-        with files.transient_folder(spark, folder, "_export") as staging:
-            report.write.save(f"{staging}/rows", "csv", **FORMAT_OPTIONS["csv"] | {"header": "false"})
-            staged = files.matching_names(spark, f"{staging}/rows/part-*")
-            parts = sorted(staged, key=lambda part: (int(part.split("-")[1]), len(part), part))
-            while not parts or files.exists(spark, f"{folder}/{_PART_NAME.format(len(parts))}"):
-                parts.append(None)
-            _publish_parts(report, staging, parts)
+    spark, single_files = next(iter(reports.values())).sparkSession, single_files or {}
+    with files.transient_folder(spark, folder, "_export") as staging:
 
-    run_together(spark, *[partial(export, name) for name in reports])
+        def write_folder(name: str) -> None:
+            reports[name].write.save(f"{staging}/whole/{name}", "csv", **FORMAT_OPTIONS["csv"])
 
+        def write_file(name: str) -> None:
+            single_files[name].coalesce(1).write.save(f"{staging}/single/{name}", "csv", **FORMAT_OPTIONS["csv"])
+            [part] = files.matching_paths(spark, f"{staging}/single/{name}/part-*")
+            files.rename(spark, part, f"{staging}/whole/{name}.csv")
 
-def _publish_parts(report: DataFrame, staging: str, parts: list[str | None]) -> None:
-    """Write each numbered file beside ``staging`` in a task of its own: the header, and its staged part if any."""
-    spark, line = report.sparkSession, io.StringIO()
-    csv.writer(line, lineterminator="\n").writerow(report.columns)
-    header, uri = line.getvalue().encode(), files.qualified(spark, staging).replace("s3a://", "s3://", 1)
+        files.make_folder(spark, f"{staging}/whole")
+        writes = [partial(write_folder, name) for name in reports]
+        writes += [partial(write_file, name) for name in single_files]
+        run_together(spark, *writes)
+        number = files.next_number(spark, folder)
+        files.rename(spark, f"{staging}/whole", f"{folder}/{number}")
+    files.write_text(spark, f"{folder}/{_POINTER}", number)
 
-    def write(numbered: tuple[int, str | None]) -> None:
-        (number, part), (system, root) = numbered, FileSystem.from_uri(uri)
-        with system.open_output_stream(f"{root.rpartition('/')[0]}/{_PART_NAME.format(number)}") as stream:
-            stream.write(header)
-            if part:
-                with system.open_input_stream(f"{root}/rows/{part}") as source:
-                    shutil.copyfileobj(source, stream)
 
-    spark.sparkContext.parallelize(enumerate(parts), len(parts)).foreach(write)
+def latest_export(spark: SparkSession, folder: str) -> str:
+    """The folder of the current export."""
+    return f"{folder}/{files.read_text(spark, f'{folder}/{_POINTER}')}"

@@ -32,6 +32,12 @@ def stamp(spark: SparkSession, path: str) -> str:
     return f"{status.getModificationTime()}-{status.getLen()}"
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path with its file system, which is the cluster's default one unless the path names another."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path as a full URI, resolved against the cluster's default file system."""
     system, location = _locate(spark, path)
@@ -44,6 +50,12 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(wanted)]
 
 
+def next_number(spark: SparkSession, parent: str) -> str:
+    """The name for one more of a folder's numbered subfolders: 000001, 000002 and so on."""
+    taken = [int(path[-6:]) for path in matching_paths(spark, f"{parent}/{'[0-9]' * 6}")]
+    return f"{max(taken, default=0) + 1:06d}"
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless it exists."""
     system, location = _locate(spark, path)
@@ -96,13 +108,18 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small UTF-8 file that readers see whole or not at all."""
-    pending = f"{path.rpartition('/')[0]}/_pending-{uuid.uuid4().hex}"
-    system, location = _locate(spark, pending)
-    stream = system.create(location, False)
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Set the contents of a small UTF-8 file."""
+    system, location = _locate(spark, path)
+    stream = system.create(location, True)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small UTF-8 file that readers see whole or not at all."""
+    pending = f"{path.rpartition('/')[0]}/_pending-{uuid.uuid4().hex}"
+    write_text(spark, pending, text)
     rename(spark, pending, path)

@@ -19,7 +19,7 @@ from tallyhouse.operators.merge import insert_new, upsert_newer
 from tallyhouse.operators.ordered import with_running_total
 from tallyhouse.plans.shop.orders import ORDER_COLUMNS, is_return, order_totals
 from tallyhouse.session import run_together
-from tallyhouse.sources.exports import export_files
+from tallyhouse.sources.exports import export_file
 from tallyhouse.sources.partitioning import by_id, by_month
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.stored import StoredTable
@@ -38,7 +38,7 @@ def maintain_daily_revenue(orders: DataFrame, output_dir: str, schedule: Schedul
         changed_days = materialize(changed_days)
         untouched = key_join(table.read_or_empty(changed_days), changed_days, ["order_day"], "anti", null_safe=True)
         days = table.overwrite(untouched.union(changed_days).coalesce(1).sortWithinPartitions("order_day"))
-        export_files(output_dir, "parquet", daily_revenue=days)
+        export_file(days, output_dir, "daily_revenue", "parquet")
 
     totals = orders.groupBy(day_of("order_ts").alias("order_day")).agg(*order_totals())
     # Each task sums its own orders first, so one partition of state is enough.

@@ -10,6 +10,7 @@ import pytest
 from tallyhouse.plans import costs, workload
 from tallyhouse.plans.costs.intents import FALLBACK_INTENT, INTENT_KEYWORDS
 from tallyhouse.plans.costs.investigation import Investigation
+from tallyhouse.sources.exports import export_csv, latest_export
 from tallyhouse.sources.raw import SourceError
 from tallyhouse.sources.stored import FORMAT_OPTIONS
 from tests.support import connect, land, records, stored, tuples
@@ -19,13 +20,14 @@ SINGLE_FILES = ("recommendations", "query_fingerprints", "database_compute")
 
 
 def export_path(output, name):
-    return Path(output, f"{name}.csv" if name in SINGLE_FILES else name)
+    [pointer] = Path(output).glob("*/LATEST")
+    return pointer.with_name(pointer.read_text()) / (f"{name}.csv" if name in SINGLE_FILES else name)
 
 
 def exported(output, name):
     """An export as any CSV reader would see it."""
     path, rows = export_path(output, name), []
-    for part in [path] if name in SINGLE_FILES else sorted(path.iterdir()):
+    for part in [path] if name in SINGLE_FILES else sorted(path.glob("part-*.csv")):
         with part.open(encoding="utf-8", newline="") as file:
             rows += csv.DictReader(file)
     return rows
@@ -82,7 +84,7 @@ def test_the_report_exports_what_the_investigation_covers_and_a_rerun_replaces_i
     assert verdict.credits_current == sum(Decimal(row["credits"]) for row in trend if row["subject"] == "PIPE")
     assert {row["service_type"] for row in exported(output, "serverless_spend")} == {"PIPE"}
     assert len(exported(output, "warehouse_health")) == 1
-    assert len(list(Path(output).rglob("*.csv"))) == 11
+    assert len(list(Path(latest_export(spark, f"{output}/cost_report")).glob("[a-z]*"))) == 11
 
 
 def test_a_source_without_its_columns_is_refused(spark, tmp_path):
@@ -131,10 +133,31 @@ def test_many_tasks_export_the_events_and_a_smaller_rerun_leaves_no_old_rows(spa
     land(inbox, "account_log", records("record_type entity_name logged_at wh_event", *events))
     for days in (30, 1):
         costs.warehouse_event_churn(spark, inbox, output, Investigation(date(2026, 5, 1), date(2026, 5, days)))
-        assert len(list(Path(output, "warehouse_events").glob("part-*.csv"))) > 1
+        folder = export_path(output, "warehouse_events")
+        assert (len(list(folder.glob("part-*.csv"))) > 1) == (days > 1)
         rows = [(row["warehouse_name"], row["event_reason"]) for row in exported(output, "warehouse_events")]
         assert rows == [(f"W{n:02d}", details["event_reason"]) for n in range(days)]
-        assert spark.read.csv(f"{output}/warehouse_events", **FORMAT_OPTIONS["csv"]).count() == days
+        assert spark.read.csv(str(folder), **FORMAT_OPTIONS["csv"]).count() == days
+
+
+def test_a_stopped_export_leaves_the_last_one_whole(spark, output):
+    export_csv(f"{output}/report", {"first": spark.range(2), "second": spark.range(3)})
+    with pytest.raises(Exception, match="stopped"):
+        failing = spark.sql("SELECT int(raise_error('stopped'))")
+        export_csv(f"{output}/report", {"first": spark.range(9), "second": failing})
+    assert [len(exported(output, name)) for name in ("first", "second")] == [2, 3]
+    assert [path.name for path in Path(output, "report").iterdir() if path.is_dir()] == ["000001"]
+
+
+@pytest.mark.parametrize(
+    ("job", "name"),
+    [(costs.cost_forensics_report, "recommendations"), (costs.warehouse_event_churn, "warehouse_events")],
+)
+def test_exports_reach_a_path_that_only_hadoop_can_open(spark, tiny_dir, tmp_path, job, name):
+    mount = name.replace("_", "-")
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{mount}.link./reports", tmp_path.as_uri())
+    job(spark, tiny_dir, f"viewfs://{mount}/reports/output")
+    assert exported(tmp_path / "output", name)
 
 
 def test_the_wide_table_has_a_column_for_every_service_found(spark, inbox, output):
