@@ -31,24 +31,34 @@ def price_drop_reason() -> Column:
     )
 
 
+def usable_bars(prices: DataFrame) -> DataFrame:
+    """The raw rows with a ticker (upper-cased), a date and a finite close. Versions still repeat."""
+    usable = prices.where(present("ticker", "price_date") & is_finite("close_price"))
+    return usable.withColumn("ticker", F.upper("ticker"))
+
+
+def price_fact_columns(previous_close: Column, first_close: Column) -> list[Column]:
+    """A bar's row of the fact, given its ticker's previous and first close before rounding."""
+    return [
+        F.col("ticker"),
+        date_key("price_date").alias("date_key"),
+        *[as_price(name).alias(name) for name in _BAR_PRICES],
+        F.col("volume"),
+        as_price(previous_close).alias("prev_close"),
+        (ratio("close_price", previous_close) - 1).alias("daily_return"),
+        (ratio("close_price", first_close) - 1).alias("cumulative_return"),
+    ]
+
+
 def daily_price_facts(prices: DataFrame) -> DataFrame:
     """One row per upper-cased ticker and date, from its last version that has a finite close.
 
     ``prev_close`` and ``daily_return`` refer to the ticker's previous such date, however long ago, and
     ``cumulative_return`` to its first. Returns come from the closes before rounding.
     """
-    usable = prices.where(is_finite("close_price")).withColumn("ticker", F.upper("ticker"))
     series = Window.partitionBy("ticker").orderBy("price_date")
-    previous_close = F.lag("close_price").over(series)
-    return latest_versions(usable, "ticker", "price_date").select(
-        "ticker",
-        date_key("price_date").alias("date_key"),
-        *[as_price(name).alias(name) for name in _BAR_PRICES],
-        "volume",
-        as_price(previous_close).alias("prev_close"),
-        (ratio("close_price", previous_close) - 1).alias("daily_return"),
-        (ratio("close_price", F.first("close_price").over(series)) - 1).alias("cumulative_return"),
-    )
+    columns = price_fact_columns(F.lag("close_price").over(series), F.first("close_price").over(series))
+    return latest_versions(usable_bars(prices), "ticker", "price_date").select(*columns)
 
 
 def signed_trades(trades: DataFrame) -> DataFrame:

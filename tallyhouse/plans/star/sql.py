@@ -80,8 +80,10 @@ WITH {_model()}
 SELECT account_id, account_type, opening_balance, user_id, user_name, country, segment, signup_date
 FROM accounts JOIN users USING (user_id)"""
 
-FCT_DAILY_PRICES_LOAD = f"""
-WITH {_model()}
+
+def _price_facts(cutoff: str = "9999-12-31") -> str:
+    return f"""
+WITH {_model(cutoff)}
 SELECT ticker, strftime(price_date, '%Y%m%d')::INT AS date_key,
        TRY_CAST(open_price::VARCHAR AS DECIMAL(18,4)) AS open_price,
        TRY_CAST(high_price::VARCHAR AS DECIMAL(18,4)) AS high_price,
@@ -91,6 +93,29 @@ SELECT ticker, strftime(price_date, '%Y%m%d')::INT AS date_key,
        b.close_price / nullif(first_value(b.close_price) OVER w, 0) - 1 AS cumulative_return
 FROM bars b WINDOW w AS (PARTITION BY ticker ORDER BY price_date)"""
 
+
+FCT_DAILY_PRICES_LOAD = _price_facts()
+
+PRICE_FACT_PARTITION_RELOAD = f"""
+WITH runs AS (
+    SELECT 1 AS run_no, f FROM ({_price_facts("2026-05-01")}) f
+    UNION ALL SELECT 2, f FROM ({_price_facts("2026-06-05")}) f
+    UNION ALL SELECT 3, f FROM ({_price_facts()}) f),
+compared AS (SELECT *, lag(f) OVER (PARTITION BY f.ticker, f.date_key ORDER BY run_no) AS earlier FROM runs)
+SELECT run_no, f.date_key // 100 AS month_key, count(*) FILTER (earlier IS NULL) AS rows_added,
+       count(earlier) FILTER (earlier IS DISTINCT FROM f) AS rows_changed, count(*) AS row_count,
+       sum(f.close_price) AS close_total, sum(f.prev_close) AS prev_close_total
+FROM compared GROUP BY ALL HAVING rows_added + rows_changed > 0"""
+
+CATALOG_TABLES_PUBLISH = """
+WITH trades AS (
+    FROM raw_trades WHERE trade_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY trade_id ORDER BY _seq DESC) = 1),
+accounts AS (FROM raw_accounts QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY _seq DESC) = 1)
+SELECT account_id, a._seq IS NOT NULL AS is_known, user_id, account_type, count(trade_id) AS trades,
+       sum(notional) AS traded_notional, max(trade_date) AS last_trade_date
+FROM trades FULL JOIN accounts a USING (account_id) WHERE account_id IS NOT NULL GROUP BY ALL"""
+
 FCT_TRADES_LOAD = f"""
 WITH {_model()}
 SELECT trade_id, strftime(trade_date, '%Y%m%d')::INT AS trade_date_key, * EXCLUDE (trade_id, trade_date)

@@ -24,7 +24,8 @@ def version_as_of(table: StoredTable, time: datetime, retention: timedelta = DEF
 def clone(table: StoredTable, path: str) -> StoredTable:
     """Copy the current version to a new table. They share no files, so neither can affect the other."""
     original = table.version
-    copy = StoredTable(table.spark, path, table.key, original.partition_by, draft=True, file_format=original.file_format)
+    layout = {"partition_by": original.partition_by, "file_format": original.file_format}
+    copy = StoredTable(table.spark, path, table.key, draft=True, **layout)
     copy.overwrite(table.read(), **table.notes)
     copy.publish(original.published_at)
     return copy

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyhouse.session import settings
 from tallyhouse.sources.schemas import SCHEMAS
 from tallyhouse.sources.stored import StoredTable
 
@@ -129,6 +130,12 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(found, key=lambda row: _sort_key(row, set()))
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text, with nothing cut short."""
+    with settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": 10_000}):
+        return rows._jdf.queryExecution().executedPlan().toString()
+
+
 class Crash(Exception):
     """Stands in for the application being killed."""
 

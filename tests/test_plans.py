@@ -19,12 +19,7 @@ from tallyhouse.sources.partitioning import IDS_PER_STRIPE
 from tallyhouse.sources.raw import read_table
 from tallyhouse.sources.schemas import SCHEMAS
 from tallyhouse.sources.stored import StoredTable
-from tests.support import assert_matches_sql
-
-
-def plan_of(rows):
-    with settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": 10_000}):
-        return rows._jdf.queryExecution().executedPlan().toString()
+from tests.support import assert_matches_sql, plan_of
 
 
 def test_filters_and_nested_columns_reach_the_scan(spark, sample_dir):

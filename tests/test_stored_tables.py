@@ -108,7 +108,8 @@ def test_a_change_leaves_the_files_of_other_partitions_alone(spark, output, rows
     assert [partition for partition in after if after[partition] == before.get(partition)] == [(0,)]
     assert sorted(after) == [(0,), (1,), (3,), (4,)]
     assert set(table.read_near(rows((5, ""), (99, ""))).inputFiles()) == before[0,]
-    assert tuples(spark.read.parquet(*expired_folders(table, timedelta(0))), "id") == [(11,), (12,), (21,), (31,), (32,)]
+    expired = spark.read.parquet(*expired_folders(table, timedelta(0)))
+    assert tuples(expired, "id") == [(11,), (12,), (21,), (31,), (32,)]
 
 
 def test_a_table_keeps_its_partitions_in_a_larger_session_until_it_is_overwritten(spark, output, rows):
