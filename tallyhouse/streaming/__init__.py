@@ -5,10 +5,11 @@ runs one of them until it has caught up with the raw tables, and returns the res
 same ``output_dir``, it processes only the files that have arrived since. Under a continuous schedule, a job runs
 until its streams are stopped.
 
-No row is dropped for being late, and the results don't depend on how the rows are batched.
+No row is dropped for being late. Only closed hours, which set late rows aside, depend on how the rows are batched.
 """
 
 from tallyhouse.streaming.bars import trade_ohlcv_bars
+from tallyhouse.streaming.closing import hourly_close_stream
 from tallyhouse.streaming.marts import order_marts_refresh, region_revenue_refresh
 from tallyhouse.streaming.monitors import budget_burn_alerts, refresh_failure_alerts
 from tallyhouse.streaming.order_feeds import clean_orders_stream, order_events_stream
@@ -23,6 +24,7 @@ __all__ = [
     "budget_burn_alerts",
     "clean_orders_stream",
     "daily_revenue_stream",
+    "hourly_close_stream",
     "latest_order_per_customer",
     "order_events_stream",
     "order_marts_refresh",

@@ -2,12 +2,16 @@
 
 import math
 import uuid
+from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import within
 from tallyhouse.operators.sizing import file_count
 from tallyhouse.sources import files
-from tallyhouse.sources.raw import SourceError, read_table, table_path
+from tallyhouse.sources.raw import SourceError, ingested, read_table, table_path
 from tallyhouse.sources.schemas import SCHEMAS
 from tallyhouse.sources.scratch import materialize
 
@@ -17,6 +21,8 @@ BACKLOG_BATCHES = 3
 # By default Spark would ignore a file whose modification time is a week behind the newest.
 KEEP_ALL_FILES = {"maxFileAge": "36500d"}
 
+_DELIVERY_NAME = "before-%Y%m%dT%H%M%S%f"
+
 
 def watch_folder(spark: SparkSession, folder: str, table: str, batches: int | None = None) -> DataFrame:
     """The stream of Parquet files that are in a folder or arrive there, under a raw table's declared schema.
@@ -64,3 +70,40 @@ def open_feed(spark: SparkSession, data_dir: str, table: str, output_dir: str, c
         folder = f"{output_dir}/inbox/{table}"
         deliver_new_rows(spark, data_dir, table, folder, BACKLOG_BATCHES)
     return watch_folder(spark, folder, table, None if continuous else BACKLOG_BATCHES)
+
+
+@dataclass(frozen=True)
+class Deliveries:
+    """A landing table, handed to a stream by arrival time. Each row gets the number of its ``delivery``, from 1."""
+
+    rows: DataFrame
+    inbox: str
+
+    def stream(self) -> DataFrame:
+        """The stream of what is sent. A batch never splits a delivery."""
+        spark = self.rows.sparkSession
+        files.make_folder(spark, self.inbox)
+        reader = spark.readStream.schema(self._numbered(0).schema).options(recursiveFileLookup=True, **KEEP_ALL_FILES)
+        return reader.parquet(self.inbox)
+
+    def send(self, before: datetime | None = None) -> None:
+        """Deliver the rows that arrived since the last delivery and before a time, or all of them, unless done."""
+        paths = files.matching_paths(self.rows.sparkSession, f"{self.inbox}/before-*")
+        sent = [datetime.strptime(path.rpartition("/")[2], _DELIVERY_NAME) for path in paths]
+        since = max(sent, default=None)
+        if before is None:
+            is_behind = within("_ingested_at", None, since)
+            newest, behind = self.rows.agg(F.max("_ingested_at"), F.count_if(is_behind)).first()
+            before = newest and newest + datetime.resolution
+            if sent and behind != self.rows.sparkSession.read.schema(self.rows.schema).parquet(*paths).count():
+                raise SourceError(f"the rows that arrived before {since} are no longer those that were delivered")
+        if before and (since is None or since < before):
+            due = ingested(self._numbered(len(sent) + 1), since=since, before=before)
+            deliver(due, self.inbox, before.strftime(_DELIVERY_NAME), pieces=1)
+
+    def send_nothing(self) -> None:
+        """Deliver a file without rows, which makes the stream run a batch."""
+        deliver(self._numbered(0).limit(0), self.inbox, f"nothing-{uuid.uuid4().hex}", pieces=1)
+
+    def _numbered(self, delivery: int) -> DataFrame:
+        return self.rows.withColumn("delivery", F.lit(delivery))

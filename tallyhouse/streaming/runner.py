@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyhouse.session import settings
+from tallyhouse.sources import files
 from tallyhouse.sources.scratch import output_or_scratch, scratch_scope
 from tallyhouse.sources.stored import StoredTable
 from tallyhouse.streaming.feeds import open_feed
@@ -63,8 +64,9 @@ def for_each_batch(
     name: str,
     schedule: Schedule,
     state_partitions: int | None = None,
+    output_mode: str = "update",
 ) -> StreamingQuery:
-    """Start a stream that calls ``apply(rows, batch)`` with the new or updated rows of every batch.
+    """Start a stream that calls ``apply(rows, batch)`` with each batch's new or updated rows, or its final ones.
 
     After a failure Spark repeats the batch under the same number. Tables opened with that number as their
     ``batch`` take it exactly once.
@@ -74,10 +76,15 @@ def for_each_batch(
         with scratch_scope(rows.sparkSession):
             apply(rows, batch)
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(apply_and_tidy)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply_and_tidy)
     return start(stream.sparkSession, writer, output_dir, name, schedule, state_partitions)
 
 
+def is_committed(spark: SparkSession, output_dir: str, name: str, batch: int) -> bool:
+    """Whether a stream has finished a recent batch."""
+    return files.exists(spark, f"{output_dir}/checkpoints/{name}/commits/{batch}")
+
+
 def await_all(queries: Sequence[StreamingQuery]) -> None:
     """Wait for streams that belong together. When one stops or fails, so do the others."""
     try:

@@ -63,3 +63,17 @@ SELECT upper(ticker) AS ticker, trade_date, first(price ORDER BY trade_id) AS op
 FROM (SELECT * FROM raw_trades WHERE trade_id IS NOT NULL
       QUALIFY row_number() OVER (PARTITION BY trade_id ORDER BY _seq DESC) = 1)
 WHERE ticker IS NOT NULL AND trade_date IS NOT NULL AND price IS NOT NULL AND quantity > 0 GROUP BY 1, 2"""
+
+HOURLY_CLOSE_STREAM = f"""
+WITH kept AS (
+    SELECT sales_region, order_ts, date_trunc('hour', order_ts) AS order_hour, amount,
+           1 + (raw_orders._ingested_at >= '2026-04-01')::INT + (raw_orders._ingested_at >= '2026-05-01')::INT
+             + (raw_orders._ingested_at >= '2026-06-01')::INT AS delivery
+    {_ENRICHED} AND order_ts IS NOT NULL),
+marks AS (SELECT delivery, max(order_ts) - INTERVAL 7 DAY AS mark FROM kept GROUP BY ALL),
+closed AS (
+    SELECT *, (SELECT min(m.delivery) FROM marks m WHERE order_hour + INTERVAL 1 HOUR <= mark) AS closed_by FROM kept)
+SELECT sales_region, order_hour, closed_by,
+       count(*) FILTER (delivery <= closed_by) AS order_count, sum(amount) FILTER (delivery <= closed_by) AS revenue,
+       count(*) FILTER (delivery > closed_by) AS late_count, sum(amount) FILTER (delivery > closed_by) AS late_revenue
+FROM closed WHERE closed_by IS NOT NULL GROUP BY ALL"""
