@@ -1,4 +1,4 @@
-"""Decisions that depend on how large a DataFrame is, taken from Spark's estimate without running it."""
+"""How large a DataFrame is, mostly by Spark's estimate and without running it, and decisions that depend on that."""
 
 from pyspark.sql import DataFrame
 
@@ -23,6 +23,14 @@ def is_plain_scan(rows: DataFrame) -> bool:
     return (plan.child() if plan.nodeName() == "Project" else plan).children().isEmpty()
 
 
+def rows_scanned(filtered_scan: DataFrame) -> int:
+    """Run a filter over a file scan, and tell how many rows the reader couldn't skip."""
+    plan = filtered_scan.select("*")._jdf.queryExecution().executedPlan()
+    plan.execute().count()
+    leaf = plan.collectLeaves().head()
+    return leaf.metrics().apply("numOutputRows").value()
+
+
 def fits_broadcast(rows: DataFrame, worth_bytes: int = 0) -> bool:
     """Whether the rows are within ``spark.sql.autoBroadcastJoinThreshold``, or within what a broadcast is worth.
 

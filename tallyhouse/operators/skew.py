@@ -4,6 +4,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,3 +49,13 @@ def row_salt(rows: DataFrame) -> Column:
     """
     hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
     return F.xxhash64(F.spark_partition_id(), *hashable)
+
+
+def stored_row_salt(rows: DataFrame) -> Column:
+    """Like ``row_salt``. If the rows come straight from Parquet files, it parts neighbouring copies too."""
+    try:
+        salt = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+        rows.select(salt)
+    except AnalysisException:
+        return row_salt(rows)
+    return salt

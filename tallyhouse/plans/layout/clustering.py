@@ -13,7 +13,7 @@ from tallyhouse.operators.intervals import overlaps_and_depths
 from tallyhouse.operators.ordered import in_order, position
 from tallyhouse.operators.reshape import with_placeholders
 from tallyhouse.operators.sizing import estimated_bytes
-from tallyhouse.operators.skew import row_salt
+from tallyhouse.operators.skew import stored_row_salt
 from tallyhouse.plans.layout.blocks import FILE_LAYOUT, block_ranges, in_file_blocks, read_blocked_orders
 from tallyhouse.sources.raw import read_table
 from tallyhouse.sources.scratch import materialize, output_or_scratch
@@ -48,17 +48,33 @@ def clustering_depth(blocked: DataFrame, columns: Sequence[str], layouts: Iterab
     )
 
 
-def recluster(rows: DataFrame, path: str, key: str, file_count: int | None = None) -> tuple[DataFrame, DataFrame]:
+def files_needed(rows: DataFrame, at_least: int) -> int:
+    """The number of files that gives each about the target size."""
+    return max(at_least, math.ceil(estimated_bytes(rows) / TARGET_FILE_BYTES))
+
+
+def publish_if_whole(source: DataFrame, table: StoredTable, listing: StoredTable) -> None:
+    """Publish the drafts of a rewritten table and of its list of files, unless rows were lost or gained."""
+    expected, found = source.count(), listing.read().agg(or_zero(F.sum("row_count"))).first()[0]
+    if found != expected:
+        raise RuntimeError(f"the clustered copy has {found} rows instead of {expected}, and was not published")
+    table.publish()
+    listing.publish()
+
+
+def recluster(
+    rows: DataFrame, path: str, key: str, file_count: int | None = None, options: dict[str, str] | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Store the rows as sorted files of similar size with consecutive ranges of ``key``, nulls first.
 
     Returns the new table, and the list of its files that is stored beside it as ``<path>_files``. A value too
     frequent for one file continues into the next. Nothing is published unless the row count is unchanged.
     """
     spark = rows.sparkSession
-    file_count = file_count or max(MIN_FILES, math.ceil(estimated_bytes(rows) / TARGET_FILE_BYTES))
-    table = StoredTable(spark, path, draft=True, sort_by=[key])
+    file_count = file_count or files_needed(rows, MIN_FILES)
+    table = StoredTable(spark, path, draft=True, sort_by=[key], options=options)
     listing = StoredTable(spark, f"{path}_files", draft=True)
-    ranged = rows.withColumn("_salt", row_salt(rows)).repartitionByRange(file_count, key, "_salt")
+    ranged = rows.withColumn("_salt", stored_row_salt(rows)).repartitionByRange(file_count, key, "_salt")
     written = table.overwrite(ranged.drop("_salt"))
     contents = (
         in_file_blocks(written)
@@ -67,11 +83,7 @@ def recluster(rows: DataFrame, path: str, key: str, file_count: int | None = Non
     )
     # A file is named after its range partition; the length comes first for numbers that outgrow their padding.
     files = listing.overwrite(in_order(contents, [], [F.length("file_path"), "file_path"], file_no=position()))
-    expected, found = rows.count(), files.agg(or_zero(F.sum("row_count"))).first()[0]
-    if found != expected:
-        raise RuntimeError(f"the clustered copy has {found} rows instead of {expected}, and was not published")
-    table.publish()
-    listing.publish()
+    publish_if_whole(rows, table, listing)
     return written, files
 
 

@@ -65,3 +65,22 @@ WITH {_BLOCKED}, days AS (SELECT * FROM blocked WHERE layout = 'clustered')
 SELECT *, CASE WHEN blocks_holding * 5 >= (SELECT count(DISTINCT block) FROM days) THEN 'scattered'
                WHEN blocks_holding = blocks_in_range THEN 'redundant' ELSE 'index_helps' END AS advice
 FROM ({" UNION ALL ".join(map(_indexed, ("customer_id", "product_sku", "order_status")))})"""
+
+ORDERS_PER_FILTER_VALUE = """
+SELECT 'order_day' AS column_name, order_ts::DATE::VARCHAR AS filter_value, count(*) AS row_count,
+       sum(amount) AS amount_total
+FROM raw_orders WHERE order_ts IS NOT NULL GROUP BY ALL
+UNION ALL
+SELECT 'customer_id', customer_id::VARCHAR, count(*), sum(amount)
+FROM raw_orders WHERE customer_id IS NOT NULL GROUP BY ALL"""
+
+ORDERS_POINT_LOOKUP = """
+SELECT probe, _seq AS row_seq, count(*) AS copies, order_id, customer_id, order_ts, order_status, amount, product_sku
+FROM raw_orders, (VALUES ('customer'), ('sku'), ('order'), ('cancelled'), ('customer_june')) probes(probe)
+WHERE CASE probe
+    WHEN 'customer' THEN customer_id = 1042
+    WHEN 'sku' THEN product_sku = 'P-0000099'
+    WHEN 'order' THEN order_id = 7000000042
+    WHEN 'cancelled' THEN order_status = 'cancelled'
+    ELSE customer_id = 1042 AND date_trunc('month', order_ts) = '2026-06-01' END
+GROUP BY ALL"""
