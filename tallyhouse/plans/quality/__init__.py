@@ -3,6 +3,7 @@
 from tallyhouse.plans.quality.anomalies import credit_anomaly_flags
 from tallyhouse.plans.quality.audits import key_constraint_audit, rule_violations, source_freshness
 from tallyhouse.plans.quality.join_health import join_fanout_check, join_key_skew_report, sampled_row_estimates
+from tallyhouse.plans.quality.profile import landing_column_profile
 from tallyhouse.plans.quality.reconciliation import price_feed_reconciliation
 
 __all__ = [
@@ -10,6 +11,7 @@ __all__ = [
     "join_fanout_check",
     "join_key_skew_report",
     "key_constraint_audit",
+    "landing_column_profile",
     "price_feed_reconciliation",
     "rule_violations",
     "sampled_row_estimates",

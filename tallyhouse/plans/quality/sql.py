@@ -125,3 +125,30 @@ SELECT key_name, (row_number() OVER (PARTITION BY key_name ORDER BY row_count DE
        quantile_cont(row_count, 0.5) OVER k AS median_rows, quantile_cont(row_count, 0.99) OVER k AS p99_rows,
        row_count / median_rows AS skew_ratio
 FROM counts WINDOW k AS (PARTITION BY key_name) QUALIFY hot_rank <= 10"""
+
+_LANDING_CELLS = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, column_name, day, cell.kind, cell.text FROM (
+        UNPIVOT (SELECT _ingested_at::DATE AS day, {{kind: typeof(COLUMNS(*)), text: COLUMNS(*)::VARCHAR}} AS "\\0"
+                 FROM {table})
+        ON COLUMNS(* EXCLUDE day) INTO NAME column_name VALUE cell)"""
+    for table in ("raw_trades", "raw_prices", "raw_users", "raw_accounts", "raw_orders")
+)
+
+LANDING_COLUMN_PROFILE = f"""
+WITH cells AS (
+    SELECT *, CASE WHEN kind <> 'DOUBLE' THEN text WHEN isfinite(text::DOUBLE) THEN (text::DOUBLE + 0)::VARCHAR END AS v
+    FROM ({_LANDING_CELLS})),
+measured AS (
+    SELECT *, count(v) OVER (PARTITION BY table_name, column_name, v) AS frequency,
+           100.0 * count_if(v IS NULL) OVER days / count(*) OVER days AS null_pct,
+           CASE WHEN kind IN ('DATE', 'TIMESTAMP') THEN v::TIMESTAMP END AS moment,
+           CASE WHEN kind = 'VARCHAR' THEN length(v) WHEN kind NOT IN ('DATE', 'TIMESTAMP') THEN v::DOUBLE END AS number
+    FROM cells WINDOW days AS (PARTITION BY table_name, column_name, day))
+SELECT table_name, column_name, count(kind) AS row_count, count(kind) - count(v) AS null_count,
+       count(DISTINCT v) AS distinct_count, coalesce(max(frequency), 0) AS top_count, min(number) AS min_number,
+       max(number) AS max_number, min(moment) AS min_time, max(moment) AS max_time,
+       first(day ORDER BY null_pct DESC, day) FILTER (null_pct > 0) AS worst_day,
+       max(null_pct) FILTER (null_pct > 0) AS worst_null_pct
+FROM information_schema.columns LEFT JOIN measured USING (table_name, column_name)
+WHERE table_name IN ('raw_trades', 'raw_prices', 'raw_users', 'raw_accounts', 'raw_orders') GROUP BY ALL"""
