@@ -26,6 +26,7 @@ def search_shards(
     probe_count: int,
     answer: Callable[[pa.Table, pa.Table], pa.Table],
     schema: str,
+    probes_per_task: int | None = None,
 ) -> DataFrame:
     """Call ``answer(rows, probes)`` for every ``shard`` that has both.
 
@@ -36,9 +37,9 @@ def search_shards(
     both = collection.withColumn("is_probe", F.lit(False)).unionByName(
         probes.withColumn("is_probe", F.lit(True)), allowMissingColumns=True
     )
-    task = ["shard"]
-    if probe_count > MAX_PROBES_PER_TASK:
-        demand = probes.groupBy("shard").agg(F.ceil(F.count("*") / MAX_PROBES_PER_TASK).alias("copies"))
+    task, probes_per_task = ["shard"], probes_per_task or MAX_PROBES_PER_TASK
+    if probe_count > probes_per_task:
+        demand = probes.groupBy("shard").agg(F.ceil(F.count("*") / probes_per_task).alias("copies"))
         one_copy, every_copy = F.array(F.pmod(F.xxhash64("id"), "copies") + 1), F.sequence(F.lit(1), "copies")
         both = lookup_join(both, demand, ["shard"])
         both = both.withColumn("copy", F.explode(F.when(F.col("is_probe"), one_copy).otherwise(every_copy)))

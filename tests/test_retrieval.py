@@ -13,29 +13,8 @@ from tallyhouse.plans.retrieval import classifier, neighbours
 from tallyhouse.plans.retrieval.classifier import classify
 from tallyhouse.plans.retrieval.clusters import assign_clusters
 from tallyhouse.plans.retrieval.vectors import read_embeddings
-from tests.support import assert_matches_sql, connect, land, records, stored, tuples
-
-UNUSABLE = [None, [], [1.0] * 63, [0.0] * 64, [None] + [1.0] * 63, [float("nan")] * 64, [float("inf")] + [1.0] * 63]
-
-
-def land_vectors(folder, vectors, labels=None):
-    labels = [0] * len(vectors) if labels is None else labels
-    rows = [(n, list(vector), label) for n, (vector, label) in enumerate(zip(vectors, labels, strict=True))]
-    rows += [(-n, vector, 0) for n, vector in enumerate(UNUSABLE, start=1)]
-    return land(folder, "embeddings", records("vec_id embedding label", *rows))
-
-
-def blobs(count, centres, noise, seed=0):
-    random = np.random.default_rng(seed)
-    labels = random.integers(centres, size=count)
-    return random.normal(size=(centres, 64))[labels] + noise * random.normal(size=(count, 64)), labels
-
-
-def directions(data_dir):
-    """Each usable vector scaled to length 1, by id."""
-    rows = connect(data_dir).sql("SELECT vec_id, embedding FROM embeddings WHERE len(embedding) = 64").fetchall()
-    vectors = {vec_id: np.array(values, "float64") for vec_id, values in rows}
-    return {n: v / np.linalg.norm(v) for n, v in vectors.items() if np.isfinite(v).all() and v.any()}
+from tests.support import assert_matches_sql, land, records, stored, tuples
+from tests.vectors import blobs, directions, land_vectors
 
 
 def assert_good_neighbours(spark, data_dir):
