@@ -26,6 +26,7 @@ NEVER_NULL = {
     "pages": {"page_id"},
     "embeddings": {"vec_id"},
     "benchmark": {"item_id"},
+    "conversations": {"conv_id"},
 }
 HOT_COLUMNS = {
     "raw_trades": ("account_id", "ticker"),
@@ -39,6 +40,7 @@ HOT_COLUMNS = {
     "question_bank": ("question_text",),
     "documents": ("text",),
     "embeddings": ("embedding",),
+    "conversations": ("conv_id",),
 }
 MAY_REPEAT = ("raw_trades", "raw_prices", "raw_users", "raw_accounts", "raw_orders", "metering_history", "account_log")
 
