@@ -1,10 +1,12 @@
 """What the operators share: which rows count as documents, how texts reach a kernel, and how results return."""
 
 import math
+import pickle
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -64,6 +66,16 @@ def look_up(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inne
     return lookup_join(rows, table, keys, how, worth_bytes=WORTH_BROADCASTING)
 
 
+def broadcast[Value](spark: SparkSession, value: Value) -> Broadcast[Value]:
+    """Broadcast a value of bounded size together with its classes, which the executors may not have installed."""
+
+    class ByValue:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(ByValue())
+
+
 def in_fold(folds: int, remainder: int) -> Column:
     """Whether the CRC-32 of a row's ``doc_id``, written as text, leaves this remainder. False without an id."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == remainder, F.lit(False))

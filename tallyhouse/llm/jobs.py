@@ -1,30 +1,45 @@
 """Each operator as a job over a data folder's whole tables, with a compact result to audit it by."""
 
 import os
+from collections.abc import Mapping
 from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.conversations import repair_conversations
 from tallyhouse.llm.corpus import in_fold
 from tallyhouse.llm.decontamination import Matching, find_leaks
 from tallyhouse.llm.exact_duplicates import exact_duplicates
 from tallyhouse.llm.labelled_pages import labelled_pages
 from tallyhouse.llm.languages import fit_languages, label_languages
+from tallyhouse.llm.lexical_search import Ranking, rank_documents
 from tallyhouse.llm.main_text import extract_main_text, fit_block_tree
 from tallyhouse.llm.near_duplicates import near_duplicates
 from tallyhouse.llm.packing import pack_pieces
 from tallyhouse.llm.quality import QualityModel, fit_quality, score_quality
 from tallyhouse.llm.rare_shingles import Similarity
+from tallyhouse.llm.repair_grammar import Costs
 from tallyhouse.llm.repeated_lines import drop_repeated_lines
 from tallyhouse.llm.repeated_passages import drop_repeated_passages
 from tallyhouse.llm.sharding import assign_shards, write_shards
 from tallyhouse.llm.tokens import token_pieces
+from tallyhouse.llm.url_filter import Reputation, judge_urls
 from tallyhouse.operators.sizing import file_count, spread
 from tallyhouse.sources import files
 from tallyhouse.sources.raw import read_table
 from tallyhouse.sources.scratch import output_or_scratch
 
+# The default rules for addresses: a host followed by the start of a path, with its verdict.
+URL_RULES = {
+    "org/": "allow",
+    "example.org/es/": "block",
+    "example.org/en/1": "block",
+    "com/fr/": "allow",
+    "com/de/": "block",
+}
+
 
 def read_texts(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
     """A table of texts. A small one in a single file, which one task would read, is spread over the cores by id."""
@@ -129,3 +144,24 @@ def packed_sequences(
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose texts are equal but for the case of A-Z; the largest id of each group stays."""
     return exact_duplicates(read_texts(spark, data_dir), keep="largest")
+
+
+def page_verdicts(
+    spark: SparkSession, data_dir: str, rules: Mapping[str, str] = URL_RULES, reputation: Reputation = Reputation()
+) -> DataFrame:
+    """Allow or block every page: by the longest rule that fits its address, or else by the links of its host."""
+    parts = [(*rule.partition("/"), verdict) for rule, verdict in rules.items()]
+    rows = [{"host": host, "path": slash + rest, "verdict": verdict} for host, slash, rest, verdict in parts]
+    table = pa.Table.from_pylist(rows, pa.schema(dict.fromkeys(("host", "path", "verdict"), pa.string())))
+    judged = judge_urls(read_table(spark, data_dir, "pages"), spark.createDataFrame(table).coalesce(1), reputation)
+    return judged.drop("url", "html")
+
+
+def benchmark_search(spark: SparkSession, data_dir: str, ranking: Ranking = Ranking()) -> DataFrame:
+    """Rank all documents for each benchmark item by BM25, and list the ten best."""
+    return rank_documents(read_texts(spark, data_dir), read_table(spark, data_dir, "benchmark"), ranking)
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str, costs: Costs = Costs()) -> DataFrame:
+    """Repair the order of roles in every conversation, and return the turns that are left to train on."""
+    return repair_conversations(read_table(spark, data_dir, "conversations"), costs).turns()

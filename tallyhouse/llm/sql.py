@@ -1,4 +1,4 @@
-"""The deduplication jobs' results, stated by brute force in DuckDB SQL."""
+"""The jobs' results, stated by brute force in DuckDB SQL."""
 
 from string import ascii_lowercase, ascii_uppercase
 
@@ -66,3 +66,32 @@ SELECT doc_id, max(doc_id) OVER alike AS keep_id, count(*) OVER alike AS group_s
     doc_id = max(doc_id) OVER alike AS kept, sha256(body) AS text_sha256
 FROM folded WINDOW alike AS (PARTITION BY body)
 """
+
+_TERMS = rf"""unnest(regexp_extract_all({_lower("text")}, '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term"""
+
+BENCHMARK_SEARCH = f"""
+WITH postings AS (SELECT doc_id, term, count(*) AS tf FROM (SELECT doc_id, {_TERMS} FROM documents) GROUP BY ALL),
+corpus AS (SELECT count(DISTINCT doc_id) AS docs, sum(tf) AS terms FROM postings),
+weights AS (
+    SELECT term, floor(1000 * ln((2 * docs + 2) / (2 * count(*) + 1)))::BIGINT AS w
+    FROM postings, corpus GROUP BY term, docs),
+norms AS (
+    SELECT doc_id, 100 - 90 + 90 * sum(tf) * docs // terms AS m FROM postings, corpus GROUP BY doc_id, docs, terms),
+scores AS (
+    SELECT item_id, doc_id, sum(w * (1000000000 * tf // (1000 * tf + 8 * m)))::BIGINT AS score
+    FROM (SELECT DISTINCT item_id, {_TERMS} FROM (SELECT item_id, max(text) AS text FROM benchmark GROUP BY item_id))
+    JOIN postings USING (term) JOIN weights USING (term) JOIN norms USING (doc_id) GROUP BY ALL)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""
+
+PAGES_WITH_RULES = f"""
+WITH located AS (
+    SELECT page_id, {_lower("regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1)")} AS host,
+        regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages),
+rules(rule_host, rule_path) AS (
+    VALUES ('org', '/'), ('example.org', '/es/'), ('example.org', '/en/1'), ('com', '/fr/'), ('com', '/de/'))
+SELECT page_id, host, path, arg_max(rule_host || rule_path, length(rule_host || rule_path)) AS rule
+FROM located LEFT JOIN rules ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path) GROUP BY ALL
+"""

@@ -11,7 +11,8 @@ ODD_TEXTS = [None, "", " \t\r\n\v\f", "one", "É é 😀 x\0y", "z" * 70_000, "
 # Names that the operators use for their own working and result columns.
 CLASHING = (
     "row code slot bucket entry size token count rank _rank key line place spans words _words _spans _lines _dropped "
-    "_record _placement _item _place _leaks _blocks _salt component fingerprint statistics target item partition"
+    "_record _placement _item _place _leaks _blocks _salt component fingerprint statistics target item partition "
+    "stem suffix pages _judgement section copy through rows"
 ).split()
 
 
