@@ -7,9 +7,13 @@ thousand levels deep therefore takes ten steps, not a thousand. Every step is wr
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.numbers import or_zero
 from tallyhouse.operators.joins import lookup_join, many_to_many_join
 from tallyhouse.sources.scratch import materialize, materialize_all, scratch_dir
 
+# A walk round a cycle stops growing at this length, so that two of them can still be added.
+_ENDLESS = 2**30 - 1
+
 
 def _extended(paths: DataFrame, span: int) -> DataFrame:
     """The paths, plus each one of exactly ``span`` hops continued by every path that starts where it ends."""
@@ -38,19 +42,33 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
 def longest_paths(edges: DataFrame) -> DataFrame:
     """Per ``source``, the ``hops`` of the longest path from it; null if it reaches a cycle and so has no longest.
 
-    Only two kinds of walk are carried along: all those of exactly the current span, and for a source without
-    any, its longest. Finite lengths leave no gaps (a longest path of n hops contains one of n - 1), so once a
-    step settles no source, the remaining ones go on for ever.
+    The state is one row per source: its longest walk so far, and the ``end`` of that. A step tries each edge followed
+    by its target's walk, and the source's own walk followed by its end's, which doubles the lengths along a chain.
+
+    Walks that are shorter than all that have just grown are final. Finite lengths leave no gaps, so once all the other
+    walks are more than one hop longer than those, they go on for ever.
     """
-    walks, span, unsettled = materialize(_single_hops(edges)), 1, None
+    edges = materialize(_single_hops(edges).withColumnRenamed("target", "end"))
+    walks = edges.groupBy("source").agg(F.min("end").alias("end"), F.min("hops").alias("hops"))
     while True:
-        span *= 2
-        is_open = F.col("hops") == span
-        by_open_end = _extended(walks, span // 2).groupBy("source", F.when(is_open, F.col("target")).alias("target"))
-        walks = materialize(by_open_end.agg(F.max("hops").alias("hops")))
-        before, unsettled = unsettled, walks.where(is_open).select("source").distinct().count()
-        if unsettled in (0, before):
-            return walks.groupBy("source").agg(F.nullif(F.max("hops"), F.lit(span)).alias("hops"))
+        starts = edges.withColumn("before", F.lit(None)).union(walks.withColumn("before", F.col("hops")))
+        offers = lookup_join(starts, walks.toDF("end", "far_end", "far_hops"), ["end"], "left")
+        hops = F.least(F.col("hops") + or_zero("far_hops"), F.lit(_ENDLESS))
+        stepped = materialize(
+            offers.groupBy("source").agg(
+                F.max_by(F.coalesce("far_end", "end"), hops).alias("end"),
+                F.max(hops).alias("hops"),
+                F.max("before").alias("before"),
+            )
+        )
+        least_open = stepped.where("hops > before").agg(F.min("before")).first()[0] or _ENDLESS
+        is_final = F.col("before") < least_open
+        longest_final, shortest_other = stepped.agg(
+            or_zero(F.max(F.when(is_final, F.col("hops")))), F.min(F.when(~is_final, F.col("hops")))
+        ).first()
+        if shortest_other is None or shortest_other > longest_final + 1:
+            return stepped.select("source", F.when(is_final, F.col("hops")).alias("hops"))
+        walks = stepped.drop("before")
 
 
 def labels_reached(edges: DataFrame, labels: DataFrame, least_only: bool = False) -> DataFrame:

@@ -141,6 +141,18 @@ def test_paths_through_a_deep_chain_a_shortcut_and_cycles(spark):
     assert dict(longest_paths(edges).collect()) == {n: n for n in range(1, 38)} | endless
 
 
+def test_longest_paths_of_a_random_graph_with_cycles_that_lead_out(spark):
+    chance = random.Random(0)
+    pairs = [(node, chance.randrange(max(node - 30, 0), node)) for node in range(1, 120) for _ in range(2)]
+    pairs += [(95, 100), (100, 95), (200, 200), (200, 0), (201, 200), (201, 60)]
+    hops = dict.fromkeys(range(202), 0)
+    for _ in range(500):
+        for source, target in pairs:
+            hops[source] = max(hops[source], hops[target] + 1)
+    expected = {source: hops[source] if hops[source] < 202 else None for source, _ in pairs}
+    assert dict(longest_paths(spark.createDataFrame(pairs, "source int, target int")).collect()) == expected
+
+
 def test_components_of_a_chain_a_star_and_a_loop(spark, as_if_large):
     chain, star = [(node + 1, node) for node in range(300)], [(2000, node) for node in range(1000, 1200)]
     edges = spark.createDataFrame([*chain, *star, (-5, -5)], "source bigint, target bigint").repartition(16, "target")
