@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import first_label, present
+from tallyhouse.functions.numbers import or_zero
 from tallyhouse.plans.retrieval.kernels import as_lists, unit_rows
 from tallyhouse.plans.retrieval.vectors import read_embeddings
 from tallyhouse.sources.scratch import materialize, output_or_scratch
@@ -32,6 +33,8 @@ LABELS_PER_BLOCK = 1000
 
 # The waves count for less than the direction, so that they take up only what no plane explains.
 _WAVE_STRENGTH = 0.3
+# The offsets that are tried lie so far apart, and so many steps to either side of 0.
+_OFFSET_STEP, _OFFSET_STEPS = 1e-4, 10_000
 _GUESS = "struct<score double, label int>"
 
 
@@ -87,8 +90,28 @@ def train_classifier(train: DataFrame, model_dir: str) -> int | None:
 
     # The first feature is 1, so its sum is the label's number of rows.
     model = equations.where(present("label")).select("label", F.col("sums")[0], solved("sums"))
-    stored = write_tables(model_dir, label_weights=model.toDF("label", "rows", "weights"))["label_weights"]
-    return stored.agg(F.min_by("label", F.struct(-F.col("rows"), "label"))).first()[0]
+    model = materialize(model.toDF("label", "rows", "weights"))
+    commonest = model.agg(F.min_by("label", F.struct(-F.col("rows"), "label"))).first()[0]
+    is_commonest = F.col("label") == F.lit(commonest)
+    offset = F.when(is_commonest, _best_offset(train, model.where(is_commonest), model.where(~is_commonest)))
+    shifted = F.transform("weights", lambda weight, place: weight + or_zero(F.when(place == 0, offset)))
+    write_tables(model_dir, label_weights=model.withColumn("weights", shifted))
+    return commonest
+
+
+def _best_offset(train: DataFrame, commonest: DataFrame, others: DataFrame) -> float:
+    """The least that must be added to the commonest label's score to get the most training rows right.
+
+    Least squares shrinks the scores towards the labels' shares, so that without it a rare label may never win.
+    """
+    guessed = _with_guess(_with_guess(train, commonest).withColumnRenamed("guess", "usual"), others)
+    lead = F.ceil((F.col("guess.score") - F.col("usual.score")) / _OFFSET_STEP).alias("lead")
+    gain = F.count_if(F.col("usual.label") == F.col("label")) - F.count_if(F.col("guess.label") == F.col("label"))
+    gains = np.zeros(2 * _OFFSET_STEPS + 1)
+    for steps, rows in guessed.groupBy(lead).agg(gain).where(F.abs("lead") <= _OFFSET_STEPS).collect():
+        gains[steps + _OFFSET_STEPS] = rows
+    totals = gains.cumsum()
+    return float(min(np.flatnonzero(totals == totals.max()) - _OFFSET_STEPS, key=abs) * _OFFSET_STEP)
 
 
 def _best_guess(block: DataFrame) -> Column:
@@ -107,13 +130,17 @@ def _best_guess(block: DataFrame) -> Column:
     return guess("embedding") if len(model) else F.lit(None)
 
 
-def classify(embeddings: DataFrame, model_dir: str) -> DataFrame:
-    """Add ``predicted_label`` and ``confidence``, its estimated probability, from a stored model to usable vectors."""
-    model = StoredTable(embeddings.sparkSession, f"{model_dir}/label_weights").read()
+def _with_guess(embeddings: DataFrame, model: DataFrame) -> DataFrame:
     blocks, guessed = -(-model.count() // LABELS_PER_BLOCK), embeddings.withColumn("guess", F.lit(None).cast(_GUESS))
     for block in range(blocks):
         rival = _best_guess(model.where(F.pmod(F.hash("label"), F.lit(blocks)) == block))
         guessed = (materialize(guessed) if block else guessed).withColumn("guess", F.greatest("guess", rival))
+    return guessed
+
+
+def classify(embeddings: DataFrame, model_dir: str) -> DataFrame:
+    """Add ``predicted_label`` and ``confidence``, its estimated probability, from a stored model to usable vectors."""
+    guessed = _with_guess(embeddings, StoredTable(embeddings.sparkSession, f"{model_dir}/label_weights").read())
     confidence = F.when(present("guess"), F.least(F.greatest("guess.score", F.lit(0.0)), F.lit(1.0)))
     return guessed.withColumns({"predicted_label": F.col("guess.label"), "confidence": confidence}).drop("guess")
 

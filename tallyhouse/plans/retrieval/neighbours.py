@@ -4,8 +4,7 @@ Vectors are compared only within small meetings. The first meetings are the buck
 After that, every vector hosts a meeting of the vectors that list it, since two vectors with a common neighbour are
 likely to be near each other. A step therefore costs in proportion to the collection. How long the lists must be depends
 on how well the data is clustered, so they grow until enough of the true neighbours are found. That share, the recall,
-is measured against an exact search for some of the vectors, the probes. Once longer lists would cost more than an exact
-search for all vectors, that search finishes the job.
+is measured against an exact search for a fixed number of the vectors, the probes, which is linear work too.
 """
 
 import math
@@ -28,12 +27,10 @@ _HASHES = 6
 _LIST_GROWTH = 1.5
 # The lists grow when a step finds less than this share of the neighbours that were still missing.
 _SLOW_PROGRESS = 0.25
-# Shuffling a vector to a meeting, and its offers back, is taken to cost as much as this many comparisons.
-_GUEST_COST = 2000
 
-_PROBE_EVERY = 100
-_DRAWN_PROBES = 1000
-_SAMPLES = ("is_round", "is_drawn")
+_PROBES = 1000
+# The probes' recall must exceed the target by this many standard errors.
+_MARGIN = 3
 # The same cosine can differ in its last digits from one matrix product to another.
 _ROUNDING = 1e-12
 
@@ -72,58 +69,49 @@ def _exact_nearest(vectors: DataFrame, probes: DataFrame, count: int) -> DataFra
     return top_per_group(pairs.where("id != other"), ["id"], [F.desc("cosine"), "other"], count).drop("rank")
 
 
-def _probe_targets(vectors: DataFrame, copies: DataFrame, size: int, count: int) -> DataFrame:
-    """For each probe, how many neighbours are ``wanted`` and the cosine of the ``worst`` true one.
-
-    One sample is the vectors with a round ``vec_id``. As those may be few or untypical, another is drawn by hash.
-    """
-    round_ids = copies.where(F.col("vec_id") % _PROBE_EVERY == 0).select("id", F.lit(True).alias("is_round")).distinct()
-    is_drawn = F.pmod(F.hash("id"), F.lit(size // _DRAWN_PROBES + 1)) == 0
-    marked = vectors.join(round_ids, "id", "left").withColumn("is_drawn", is_drawn)
-    probes = materialize(marked.where("is_round OR is_drawn"))
+def _probe_targets(vectors: DataFrame, size: int, count: int) -> DataFrame:
+    """For each probe, drawn by hash, how many neighbours are ``wanted`` and the cosine of the ``worst`` true one."""
+    probes = materialize(vectors.where(F.pmod(F.hash("id"), F.lit(size // _PROBES + 1)) == 0))
     nearest = _exact_nearest(vectors, probes, count)
-    targets = nearest.groupBy("id").agg(F.count("*").alias("wanted"), F.min("cosine").alias("worst"))
-    return materialize(targets.join(probes.drop("embedding"), "id"))
+    return materialize(nearest.groupBy("id").agg(F.count("*").alias("wanted"), F.min("cosine").alias("worst")))
 
 
-def _measured_recall(lists: DataFrame, targets: DataFrame) -> float:
-    """The share of the true neighbours that the lists hold, in the sample where it is lower."""
+def _assured_recall(lists: DataFrame, targets: DataFrame) -> float:
+    """The share of the probes' true neighbours that the lists hold, less the margin for their being a sample."""
     good = F.filter(F.slice("cosines", 1, F.col("wanted")), lambda cosine: cosine >= F.col("worst") - _ROUNDING)
-    probed = lists.join(targets, "id").withColumn("found", F.size(good))
-    shares = [F.expr(f"sum(IF({sample}, found, NULL)) / sum(IF({sample}, wanted, NULL))") for sample in _SAMPLES]
-    return probed.agg(F.least(*shares, F.lit(1.0))).first()[0]
+    shares = lists.join(targets, "id").select((F.size(good) / F.col("wanted")).alias("share"))
+    assured = F.avg("share") - _MARGIN * F.try_divide(F.stddev_pop("share"), F.sqrt(F.count("*")))
+    return shares.agg(F.coalesce(assured, F.lit(1.0))).first()[0]
+
+
+def _by_chance(size: int, length: int) -> Column:
+    """A meeting drawn anew for each length of the lists, so that even an outlier or a closed circle meets others."""
+    return -1 - F.pmod(F.xxhash64("id", F.lit(length)), F.lit(size // MEETING_SIZE + 1))
 
 
-def _nearest_distinct(vectors: DataFrame, copies: DataFrame, count: int, recall: float) -> DataFrame:
+def _descend(vectors: DataFrame, count: int, recall: float) -> DataFrame:
     """``id``, ``other`` and ``cosine`` of each distinct vector's nearest other ones."""
     size, length = vectors.count(), 4 * count
     hashed = F.arrow_udf(hyperplane_buckets(_HASHES, bits=(size // MEETING_SIZE).bit_length()), "array<bigint>")
-    # One more meeting, by chance alone, makes sure that even an outlier meets enough vectors to fill its answer.
-    by_chance = -1 - F.pmod(F.xxhash64("id"), F.lit(size // MEETING_SIZE + 1))
     empty = {"others": F.array().cast("array<bigint>"), "cosines": F.array().cast("array<double>")}
-    targets = _probe_targets(vectors, copies, size, count)
-    lists = _step(vectors.withColumns(empty), F.array_append(hashed("embedding"), by_chance), length)
+    targets = _probe_targets(vectors, size, count)
+    lists = _step(vectors.withColumns(empty), F.array_append(hashed("embedding"), _by_chance(size, length)), length)
     hosts, before = F.array_append("others", F.col("id")), 0.0
-    while True:
-        lists = _step(lists, hosts, length)
-        reached = _measured_recall(lists, targets)
-        if reached >= recall:
-            answers = F.slice(F.arrays_zip("others", "cosines"), 1, count)
-            return lists.select("id", F.inline(answers).alias("other", "cosine"))
-        if reached - before < _SLOW_PROGRESS * (1 - before):
+    while (reached := _assured_recall(lists, targets)) < recall:
+        if reached - before < _SLOW_PROGRESS * (1 - before) and before:
             length = math.ceil(length * _LIST_GROWTH)
-            if length * (length + _GUEST_COST) >= size:
-                return _exact_nearest(vectors, vectors, count)
             # This step only fills the longer lists. They are judged after the next, whose meetings come from them.
-            lists = _step(lists, hosts, length)
-        before = reached
+            lists = _step(lists, F.array_append(hosts, _by_chance(size, length)), length)
+        lists, before = _step(lists, hosts, length), reached
+    return lists.select("id", F.inline(F.slice(F.arrays_zip("others", "cosines"), 1, count)).alias("other", "cosine"))
 
 
-def nearest_neighbours(embeddings: DataFrame, count: int = 5, recall: float = 0.9) -> DataFrame:
+def nearest_neighbours(embeddings: DataFrame, count: int = 5, recall: float = 0.9, exact: bool = False) -> DataFrame:
     """For every usable vector, ``count`` others by descending cosine, nearly all of them the true nearest.
 
-    The descent ends only when the probes have the share ``recall`` of their true neighbours. Copies of a vector are
-    searched for once. They are each other's nearest neighbours, and only the first few can appear in any answer.
+    The descent ends only when the probes have the share ``recall`` of their true neighbours. With ``exact``, all pairs
+    are compared instead, which is faster for some tens of thousands of vectors. Copies of a vector are searched for
+    once. They are each other's nearest neighbours, and only the first few can appear in any answer.
     """
     if not 0 <= recall <= 1:
         raise ValueError(f"recall must be between 0 and 1, not {recall}")
@@ -131,7 +119,8 @@ def nearest_neighbours(embeddings: DataFrame, count: int = 5, recall: float = 0.
     first_copies = top_per_group(copies, ["id"], ["vec_id"], count + 1).select(
         F.col("id").alias("other"), F.col("vec_id").alias("neighbour_id")
     )
-    nearest = keep_only_result(vectors.sparkSession, partial(_nearest_distinct, vectors, copies, count, recall))
+    search = partial(_exact_nearest, vectors, vectors, count) if exact else partial(_descend, vectors, count, recall)
+    nearest = keep_only_result(vectors.sparkSession, search)
     candidates = nearest.union(vectors.select("id", "id", F.lit(1.0)))
     best_first = F.sort_array(F.collect_list(record(negated=-F.col("cosine"), neighbour_id=F.col("neighbour_id"))))
     answers = candidates.join(first_copies, "other").groupBy("id").agg(F.slice(best_first, 1, count + 1).alias("best"))
@@ -148,6 +137,8 @@ def nearest_neighbours(embeddings: DataFrame, count: int = 5, recall: float = 0.
     )
 
 
-def embedding_neighbours(spark: SparkSession, data_dir: str, count: int = 5, recall: float = 0.9) -> DataFrame:
+def embedding_neighbours(
+    spark: SparkSession, data_dir: str, count: int = 5, recall: float = 0.9, exact: bool = False
+) -> DataFrame:
     """Semantic search for the whole collection: the most similar vectors of every vector."""
-    return nearest_neighbours(read_embeddings(spark, data_dir), count, recall)
+    return nearest_neighbours(read_embeddings(spark, data_dir), count, recall, exact)

@@ -17,8 +17,8 @@ from tests.support import assert_matches_sql, land, records, stored, tuples
 from tests.vectors import blobs, directions, land_vectors
 
 
-def assert_good_neighbours(spark, data_dir):
-    unit, rows = directions(data_dir), tuples(retrieval.embedding_neighbours(spark, data_dir))
+def assert_good_neighbours(spark, data_dir, exact=False):
+    unit, rows = directions(data_dir), tuples(retrieval.embedding_neighbours(spark, data_dir, exact=exact))
     matrix, count, hits = np.array(list(unit.values())), min(5, len(unit) - 1), 0
     assert [row[:2] for row in rows] == [(n, rank) for n in sorted(unit) for rank in range(1, count + 1)]
     for first in range(0, len(rows), max(count, 1)):
@@ -28,7 +28,7 @@ def assert_good_neighbours(spark, data_dir):
         order = [(-cosine, other) for cosine, other in zip(cosines, others, strict=True)]
         assert order == sorted(order)
         hits += sum(cosine >= np.sort(matrix @ unit[vec_id])[-count - 1] - 1e-12 for cosine in cosines)
-    assert hits >= 0.85 * len(rows)
+    assert hits >= (1 if exact else 0.9) * len(rows)
 
 
 def assert_good_clusters(spark, data_dir, output):
@@ -66,7 +66,6 @@ def test_neighbours_in_tiny_collections(spark, inbox, picks):
 
 def test_neighbours_are_found_by_descent_when_meetings_are_small(spark, inbox, monkeypatch):
     monkeypatch.setattr(neighbours, "MEETING_SIZE", 32)
-    monkeypatch.setattr(neighbours, "_GUEST_COST", 0)
     scattered, around_one = blobs(1200, 1, 100)[0], blobs(400, 1, 0.1, seed=1)[0]
     assert_good_neighbours(spark, land_vectors(inbox, [*scattered, *around_one, around_one.mean(axis=0)]))
 
@@ -87,7 +86,7 @@ def test_settled_clusters_do_not_end_the_search_for_scattered_vectors(spark, inb
 
 def test_longer_lists_are_tried_until_the_recall_is_reached(spark, inbox, monkeypatch):
     step, exact = Mock(wraps=neighbours._step), Mock(wraps=neighbours._exact_nearest)
-    for name, value in {"MEETING_SIZE": 32, "_GUEST_COST": 0, "_step": step, "_exact_nearest": exact}.items():
+    for name, value in {"MEETING_SIZE": 32, "_step": step, "_exact_nearest": exact}.items():
         monkeypatch.setattr(neighbours, name, value)
     assert_good_neighbours(spark, land_vectors(inbox, blobs(3000, 1, 100)[0]))
     lengths = [call.args[2] for call in step.call_args_list]
@@ -95,10 +94,10 @@ def test_longer_lists_are_tried_until_the_recall_is_reached(spark, inbox, monkey
     assert exact.call_count == 1
 
 
-def test_neighbours_are_found_when_the_descent_stalls_and_no_id_is_a_round_number(spark, inbox, monkeypatch):
-    monkeypatch.setattr(neighbours, "MEETING_SIZE", 1)
+@pytest.mark.parametrize("exact", [False, True])
+def test_neighbours_of_scattered_vectors_with_odd_ids(spark, inbox, exact):
     rows = [(2 * n + 1, list(vector), 0) for n, vector in enumerate(blobs(800, 1, 100)[0])]
-    assert_good_neighbours(spark, land(inbox, "embeddings", records("vec_id embedding label", *rows)))
+    assert_good_neighbours(spark, land(inbox, "embeddings", records("vec_id embedding label", *rows)), exact)
 
 
 def test_neighbours_along_one_line(spark, inbox):
@@ -160,6 +159,13 @@ def test_labels_that_no_plane_separates_still_beat_guessing(spark, inbox):
     assert_beats_guessing(retrieval.embedding_classifier(spark, inbox).collect())
 
 
+def test_a_rare_label_is_predicted_where_that_beats_guessing(spark, inbox):
+    random = np.random.default_rng(0)
+    land_vectors(inbox, random.normal(size=(5000, 64)), (random.random(5000) < 0.1).astype(int).tolist())
+    train = retrieval.embedding_classifier(spark, inbox).where("data_split = 'train'").collect()
+    assert sum(row.predicted_label == row.label for row in train) > sum(row.label == 0 for row in train) + 20
+
+
 @pytest.mark.parametrize(("labels", "expected"), [([3, None], (None, None)), ([3, 8], (8, 1.0))])
 def test_classifier_with_one_label_or_none(spark, inbox, labels, expected):
     scored = retrieval.embedding_classifier(spark, land_vectors(inbox, blobs(2, 2, 1)[0], labels))
