@@ -1,7 +1,7 @@
 """NumPy views of Arrow text: bytes, words and their hashes, without a Python object for each word."""
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
@@ -123,6 +123,26 @@ class Words:
         """The number of words in each text."""
         return np.diff(self.bounds)
 
+    def cut_at(self, places: np.ndarray) -> "Words":
+        """The words once they have been cut before each of some bytes."""
+        is_inside = self.starts.searchsorted(places) > self.ends.searchsorted(places, "right")
+        if not is_inside.any():
+            return self
+        starts, ends = (np.union1d(edges, places[is_inside]) for edges in (self.starts, self.ends))
+        return replace(self, starts=starts, ends=ends, bounds=starts.searchsorted(self.text_bounds))
+
+    def characters(self, least_first_byte: int) -> tuple[np.ndarray, np.ndarray]:
+        """The place and code point of each character of valid UTF-8 that begins with at least this byte."""
+        places = np.flatnonzero(self.data >= least_first_byte)
+        places = places[self.data[places] >> 6 != 0b10]
+        codes = self.data[places].astype(np.uint32)
+        further = np.searchsorted([0xC0, 0xE0, 0xF0], codes, "right")
+        codes &= np.array([0x7F, 0x1F, 0x0F, 0x07], np.uint32)[further]
+        for step in (1, 2, 3):
+            longer = np.flatnonzero(further >= step)
+            codes[longer] = codes[longer] << 6 | self.data[places[longer] + step] & 0x3F
+        return places, codes
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each whole word."""
         lengths = self.ends - self.starts

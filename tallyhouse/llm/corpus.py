@@ -68,12 +68,17 @@ def look_up(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inne
 
 def broadcast[Value](spark: SparkSession, value: Value) -> Broadcast[Value]:
     """Broadcast a value of bounded size together with its classes, which the executors may not have installed."""
+    return broadcast_pickled(spark, cloudpickle.dumps(value))
 
-    class ByValue:
+
+def broadcast_pickled(spark: SparkSession, pickled: bytes) -> Broadcast:
+    """Broadcast a value that is pickled already. Each worker unpickles it once."""
+
+    class Packed:
         def __reduce__(self) -> tuple:
-            return pickle.loads, (cloudpickle.dumps(value),)
+            return pickle.loads, (pickled,)
 
-    return spark.sparkContext.broadcast(ByValue())
+    return spark.sparkContext.broadcast(Packed())
 
 
 def in_fold(folds: int, remainder: int) -> Column:

@@ -4,6 +4,9 @@ The items are indexed by CGK embeddings and bit-sampling hashes (``edit_index``)
 looks up the item-sized windows of its own documents and verifies every collision by exact edit distance. The corpus is
 never shuffled. A window is embedded unless it has too many short word n-grams that no item has: an edit can account for
 only n of them, so skipping those windows loses nothing.
+
+A long item is indexed in pieces of bounded length, and verified whole wherever one of them is found. That loses nothing
+either: if the item is within the edit rate, so is at least one of its pieces.
 """
 
 import math
@@ -13,28 +16,35 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import Words, as_lists, as_structs, runs, window_hashes
-from tallyhouse.llm.corpus import per_text, text_or_empty, unused_name
-from tallyhouse.llm.edit_index import EditIndex, HashSet
+from tallyhouse.llm.arrays import Words, as_lists, as_structs, owners_of, ramp, runs, window_hashes
+from tallyhouse.llm.corpus import broadcast_pickled, look_up, per_text, text_or_empty, unused_name
+from tallyhouse.llm.edit_index import EditIndex, HashSet, align, edits_allowed
+from tallyhouse.operators.reshape import stack
 from tallyhouse.sources.scratch import materialize
 
 _LEAKS = "array<struct<item_id bigint, words bigint, edits bigint, start bigint, end bigint>>"
 
-# Passages whose lengths differ by less than this factor are looked up with the same windows.
+# Pieces whose lengths differ by less than this factor are looked up with the same windows.
 _SIZE_STEP = 1.25
+_LONGEST_PIECE = 64
 _NGRAM_LENGTHS = (3, 2, 1)
 
+# The half-open ranges of the scripts that are written without spaces: Thai to Myanmar, Khmer, kana, and Han.
+_UNSPACED = np.ravel([(0x0E00, 0x10A0), (0x1780, 0x1800), (0x3040, 0xA000), (0xF900, 0xFB00), (0x20000, 0x40000)])
+
 
 @dataclass(frozen=True)
 class Matching:
     """What counts as a leak, and how much of the benchmark is held in memory at once.
 
     A leak is a stretch of a document that is at most ``max_edit_rate`` word edits per word away from a whole item, or
-    from one of its lines that has ``min_line_words``. Words are runs of letters and digits, in lower case. An item
-    with fewer than ``min_item_words`` would be found in clean text, and isn't looked for.
+    from one of its lines that has ``min_line_words``. Words are runs of letters and digits, in lower case; in a script
+    without spaces each character is one. An item of under five words must match exactly. Such an item may well occur
+    in clean text, so raise ``min_item_words`` if the benchmark has bare answers, or filter the leaks by their length.
 
     A verbatim leak is always found, and one with all the allowed edits with about the probability ``recall``. The
     benchmark is indexed in blocks of about ``block_bytes`` of text, with one pass over the documents for each.
@@ -42,72 +52,103 @@ class Matching:
 
     max_edit_rate: float = 0.2
     recall: float = 0.99
-    min_item_words: int = 5
+    min_item_words: int = 1
     min_line_words: int = 13
     block_bytes: int = 8 * 1024**2
 
     def __post_init__(self) -> None:
         if not (0 <= self.max_edit_rate < 0.5 and 0 < self.recall < 1):
             raise ValueError("max_edit_rate must be from 0 to under 0.5, and recall between 0 and 1")
-        if min(self.min_item_words, self.min_line_words) < 5:
-            raise ValueError("a passage needs five words at least")
+        if min(self.min_item_words, self.min_line_words) < 1:
+            raise ValueError("a passage needs a word at least")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """Every row with its ``leaks``: for each leaked ``item_id`` in order, the best match in the row's ``text``.
 
     A match has the number of ``words`` of the item or line, its ``edits``, and its half-open range of words from
-    ``start`` to ``end``. Null and empty texts have no leaks, nor has any text if the benchmark is empty; an item
-    without an id is reported as -1. Each row is judged by itself, and other columns pass through, unless one is named
-    ``leaks``.
+    ``start`` to ``end``. Texts and items of any length are matched whole. Null and empty texts have no leaks, nor has
+    any text if the benchmark is empty; an item without an id is reported as -1. Each row is judged by itself, repeated
+    ones too, and an empty table gives no rows. Other columns pass through, unless one is named ``leaks``.
     """
     name = unused_name(docs, "_leaks")
-    found = docs.withColumn(name, F.array().cast(_LEAKS))
-    for number, leaks in enumerate(_searches(benchmark, matching)):
-        found = (materialize(found) if number else found).withColumn(name, F.concat(name, leaks))
-    return found.withColumn("leaks", F.sort_array(name)).drop(name)
+    return _with_leaks(docs, benchmark, matching, name).withColumn("leaks", F.col(name)).drop(name)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The rows without any leak, unchanged."""
-    for number, leaks in enumerate(_searches(benchmark, matching)):
-        docs = (materialize(docs) if number else docs).where(F.size(leaks) == 0)
-    return docs
+    name = unused_name(docs, "_leaks")
+    return _with_leaks(docs, benchmark, matching, name).where(F.size(name) == 0).drop(name)
 
 
-def _searches(benchmark: DataFrame, matching: Matching) -> Iterator[Column]:
-    """For each block of the benchmark, the column of a text's leaks from it."""
+def _with_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching, name: str) -> DataFrame:
+    """One block is searched within the rows. Of several, each pass stores just the leaks, under the text's digest."""
     item_id = F.coalesce(F.col("item_id").cast("bigint"), F.lit(-1)).alias("item_id")
     items = benchmark.select(item_id, F.make_valid_utf8(text_or_empty()).alias("text")).distinct()
     blocks = math.ceil((items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0) / matching.block_bytes)
-    for block in range(blocks):
-        table = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).toArrow()
-        if len(table):
-            shared = benchmark.sparkSession.sparkContext.broadcast(_Block.of(table, matching))
+    searches, no_leaks = _searches(items, blocks, matching), F.array().cast(_LEAKS)
+    if blocks < 2:
+        return docs.withColumn(name, next(searches) if blocks else no_leaks)
+    key, digest = unused_name(docs, "_digest"), F.sha2(text_or_empty(), 256)
+    passes = (docs.select("text", leaks.alias("leaks")).where(F.size("leaks") > 0) for leaks in searches)
+    found = stack(materialize(rows.select(digest.alias(key), F.explode("leaks").alias("leak"))) for rows in passes)
+    by_text = materialize(found.groupBy(key).agg(F.sort_array(F.collect_set("leak")).alias(name)))
+    marked = look_up(docs.withColumn(key, digest), by_text, [key], "left")
+    return marked.withColumn(name, F.coalesce(name, no_leaks)).drop(key)
+
+
+def _searches(items: DataFrame, blocks: int, matching: Matching) -> Iterator[Column]:
+    """For each block of the items, the column of a text's leaks from it. Tasks build the blocks side by side."""
+
+    def build(block: pa.Table) -> pa.Table:
+        return pa.table({"block": block["block"][:1], "index": [cloudpickle.dumps(_Block.of(block, matching))]})
+
+    dealt = items.withColumn("block", F.pmod(F.xxhash64("item_id"), F.lit(blocks))).repartition(blocks, "block")
+    built = materialize(dealt.groupBy("block").applyInArrow(build, "block bigint, index binary"))
+    for number in range(blocks):
+        for (index,) in built.where(F.col("block") == number).select("index").collect():
+            shared = broadcast_pickled(items.sparkSession, index)
             yield per_text(lambda texts, shared=shared: shared.value.leaks(texts), _LEAKS)
 
 
 def _is_letter_or_digit(data: np.ndarray) -> np.ndarray:
-    """Of lower-case UTF-8: a-z, 0-9, and all beyond ASCII but for the Latin-1, general and CJK punctuation blocks."""
+    """Of lower-case UTF-8: a-z, 0-9, and all beyond ASCII but for Latin-1, general, CJK and full-width punctuation."""
     inside = (data - ord("a") < 26) | (data - ord("0") < 10) | (data >= 0x80)
-    leads = np.flatnonzero((data == 0xC2) | (data - 0xE2 < 2))
-    first, second = data[leads], data[leads + 1]
+    leads = np.flatnonzero((data == 0xC2) | (data - 0xE2 < 2) | (data == 0xEF))
+    first, second, third = data[leads], data[leads + 1], data[leads + 2]
     inside[leads[first == 0xC2, None] + np.arange(2)] = False
     is_wide_mark = ((first == 0xE2) & (second <= 0x81)) | ((first == 0xE3) & (second == 0x80))
+    is_wide_mark |= (first == 0xEF) & (second == 0xBC) & (third - 0x90 >= 10)
     inside[leads[is_wide_mark, None] + np.arange(3)] = False
     return inside
 
 
 def _words(texts: pa.Array) -> Words:
-    return Words.of(pc.utf8_lower(texts), _is_letter_or_digit)
+    words = Words.of(pc.utf8_lower(texts), _is_letter_or_digit)
+    places, codes = words.characters(0xE0)
+    is_unspaced = _UNSPACED.searchsorted(codes, "right") % 2 == 1
+    return words.cut_at(np.concatenate([places[is_unspaced], (places + 3 + (codes > 0xFFFF))[is_unspaced]]))
+
+
+@dataclass(frozen=True)
+class _SizeClass:
+    """An index of pieces of about the same length, with the passage that each is from and its offset there."""
+
+    index: EditIndex
+    passages: np.ndarray
+    offsets: np.ndarray
 
 
 @dataclass(frozen=True)
 class _Block:
-    """A block of the benchmark: its n-grams of each length, and for each size class an index with its items' ids."""
+    """A block of the benchmark. Its passages, which are items and lines, are runs of ``words`` between ``bounds``."""
 
+    item_ids: np.ndarray
+    words: np.ndarray
+    bounds: np.ndarray
+    allowed_edits: np.ndarray
     ngrams: dict[int, HashSet]
-    indexes: list[tuple[EditIndex, np.ndarray]]
+    classes: list[_SizeClass]
 
     @classmethod
     def of(cls, items: pa.Table, matching: Matching) -> "_Block":
@@ -118,56 +159,75 @@ class _Block:
         line_ids = np.repeat(ids[is_split.to_numpy(zero_copy_only=False)], lines.value_lengths())
         words = _words(pa.concat_arrays([texts, lines.flatten()]))
         least = np.repeat([matching.min_item_words, matching.min_line_words], [len(ids), len(line_ids)])
-        hashes, ids = words.hashes(), np.concatenate([ids, line_ids])
-        passages = np.split(hashes, words.bounds[1:-1])
-        classes = np.where(words.counts >= least, np.log(words.counts.clip(1)) // np.log(_SIZE_STEP), -1)
-        indexes = []
-        for members in (np.flatnonzero(classes == size) for size in np.unique(classes[classes >= 0])):
-            index = EditIndex.build([passages[at] for at in members], matching.max_edit_rate, matching.recall)
-            indexes.append((index, ids[members]))
-        return cls({length: HashSet.of(window_hashes(hashes, length)) for length in _NGRAM_LENGTHS}, indexes)
+        hashes, lengths = words.hashes(), words.counts
+
+        pieces = np.where(lengths >= least, -(-lengths // _LONGEST_PIECE), 0)
+        passages = owners_of(pieces)
+        offsets, ends = ((ramp(pieces) + step) * lengths[passages] // pieces[passages] for step in (0, 1))
+        sizes, classes = np.log(ends - offsets) // np.log(_SIZE_STEP), []
+        for members in (np.flatnonzero(sizes == size) for size in np.unique(sizes)):
+            sought = [hashes[words.bounds[passages[at]] :][offsets[at] : ends[at]] for at in members]
+            index = EditIndex.build(sought, matching.max_edit_rate, matching.recall)
+            classes.append(_SizeClass(index, passages[members], offsets[members]))
+        ngrams = {length: HashSet.of(window_hashes(hashes, length)) for length in _NGRAM_LENGTHS}
+        allowed_edits = edits_allowed(lengths, matching.max_edit_rate)
+        return cls(np.concatenate([ids, line_ids]), hashes, words.bounds, allowed_edits, ngrams, classes)
 
     def leaks(self, texts: pa.Array) -> pa.Array:
         """For each text, the longest and then closest match of each item."""
         words = _words(texts)
         hashes = words.hashes()
-        widest = max((index.walks.width for index, _ in self.indexes), default=0)
         strange = {
-            length: np.cumsum(np.pad(~known.holds(window_hashes(hashes, length)), (1, widest)), dtype=np.int32)
+            length: np.cumsum(np.pad(~known.holds(window_hashes(hashes, length)), (1, _LONGEST_PIECE)), dtype=np.int32)
             for length, known in self.ngrams.items()
         }
-        found = [np.empty((6, 0), np.int64)]
-        for index, item_ids in self.indexes:
-            starts = _possible_starts(index, strange, len(hashes))
-            found.append(_verified(index, item_ids, hashes, words.bounds, starts))
-        owner, item_id, length, edits, start, end = np.concatenate(found, axis=1)
+        matches = [np.empty((6, 0), np.int64)]
+        for size in self.classes:
+            matches.append(_verified(size, hashes, words.bounds, _possible_starts(size.index, strange, len(hashes))))
+        matches, lengths = np.concatenate(matches, axis=1), np.diff(self.bounds)
+        is_piece = lengths[matches[1]] > _LONGEST_PIECE
+        found = [matches[:5, ~is_piece], *self._verified_whole(matches[:, is_piece], hashes, words.bounds)]
+        owner, passage, edits, start, end = np.concatenate(found, axis=1)
+        item_id, length, origin = self.item_ids[passage], lengths[passage], words.bounds[owner]
         order = np.lexsort((end, start, edits, -length, item_id, owner))
         best = order[runs(owner[order], item_id[order])[0]]
-        leaks = as_structs(item_id=item_id, words=length, edits=edits, start=start, end=end).take(best)
-        return as_lists(leaks, np.bincount(owner[best], minlength=len(texts)))
+        leaks = as_structs(item_id=item_id, words=length, edits=edits, start=start - origin, end=end - origin)
+        return as_lists(leaks.take(best), np.bincount(owner[best], minlength=len(texts)))
+
+    def _verified_whole(self, pieces: np.ndarray, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
+        """The true matches of long passages around the matches of their pieces, which mostly point to one region."""
+        for passage in np.unique(pieces[1]):
+            sought, allowed = self.words[self.bounds[passage] : self.bounds[passage + 1]], self.allowed_edits[passage]
+            owners, _, _, starts, _, offsets = pieces[:, pieces[1] == passage]
+            slack = allowed + 2 * _LONGEST_PIECE
+            owners, origins = np.unique(np.stack([owners, (starts - offsets) // slack * slack]), axis=1)
+            lows = np.maximum(origins - slack, bounds[owners])
+            highs = np.minimum(origins + len(sought) + 2 * slack, bounds[owners + 1])
+            rows, lengths = np.broadcast_to(sought, (len(lows), len(sought))), np.full(len(lows), len(sought))
+            edits, first, end = align(hashes, lows, highs, rows, lengths)
+            yield np.stack([owners, np.full(len(owners), passage), edits, first, end])[:, edits <= allowed]
 
 
 def _possible_starts(index: EditIndex, strange: dict[int, np.ndarray], count: int) -> np.ndarray:
     """The windows whose strange n-grams, given as running totals, are few enough to be due to edits."""
     width, edits, starts = index.walks.width, int(index.allowed_edits.max()), slice(count)
     for length, totals in strange.items():
-        possible = totals[width - length + 1 :][starts] - totals[starts] <= length * edits
-        starts = np.flatnonzero(possible) if isinstance(starts, slice) else starts[possible]
+        if length <= width:
+            possible = totals[width - length + 1 :][starts] - totals[starts] <= length * edits
+            starts = np.flatnonzero(possible) if isinstance(starts, slice) else starts[possible]
     return starts
 
 
-def _verified(
-    index: EditIndex, item_ids: np.ndarray, hashes: np.ndarray, bounds: np.ndarray, starts: np.ndarray
-) -> np.ndarray:
-    """The text, item, length, edits, start and end of each true match near a window that collides with a passage."""
-    starts, passages = index.candidates(hashes, starts)
-    # Neighbouring windows collide with the same passage, so one region is verified for all those in a stretch.
+def _verified(size: _SizeClass, hashes: np.ndarray, bounds: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The text, passage, edits, start, end and offset of each true match near a window that collides with a piece."""
+    index = size.index
+    starts, pieces = index.candidates(hashes, starts)
+    # Neighbouring windows collide with the same piece, so one region is verified for all those in a stretch.
     stretch = index.walks.width
     owners = bounds.searchsorted(np.minimum(starts + stretch // 3, len(hashes) - 1), "right") - 1
-    owners, starts, passages = np.unique(np.stack([owners, starts // stretch * stretch, passages]), axis=1)
-    lengths, allowed = index.lengths[passages], index.allowed_edits[passages]
+    owners, starts, pieces = np.unique(np.stack([owners, starts // stretch * stretch, pieces]), axis=1)
+    lengths, allowed = index.lengths[pieces], index.allowed_edits[pieces]
     lows = np.maximum(starts - allowed - 2, bounds[owners])
     highs = np.minimum(starts + stretch + lengths + 2 * allowed + 2, bounds[owners + 1])
-    edits, first, end = index.align(hashes, lows, highs, passages)
-    columns = [owners, item_ids[passages], lengths, edits, first - bounds[owners], end - bounds[owners]]
-    return np.stack(columns)[:, edits <= allowed]
+    edits, first, end = align(hashes, lows, highs, index.words[pieces], lengths)
+    return np.stack([owners, size.passages[pieces], edits, first, end, size.offsets[pieces]])[:, edits <= allowed]

@@ -16,6 +16,7 @@ from tallyhouse.llm.arrays import bounds_of, mix, owners_of, ramp
 _SAMPLED_STEPS = 4
 _SAMPLES_PER_WALK = 4
 _TRIALS = 400
+_FEWEST_EDITABLE_WORDS = 5
 _CELLS_AT_ONCE = 2**16
 
 
@@ -91,19 +92,21 @@ class EditIndex:
     @classmethod
     def build(cls, passages: Sequence[np.ndarray], max_edit_rate: float, recall: float) -> "EditIndex":
         """An index with enough walks to find so many of the copies that have as many edits as are allowed."""
+        tried = passages[:: len(passages) // _TRIALS + 1]
+        width, repetitions = min(map(len, passages)), 4
+        trials = _edited_copies(tried, edits_allowed(np.array(list(map(len, tried))), max_edit_rate))
+        while cls._of(tried, max_edit_rate, walks := Walks.draw(width, repetitions))._share_found(*trials) < recall:
+            repetitions += repetitions // 2
+        return cls._of(passages, max_edit_rate, walks)
+
+    @classmethod
+    def _of(cls, passages: Sequence[np.ndarray], max_edit_rate: float, walks: Walks) -> "EditIndex":
         lengths = np.array([len(passage) for passage in passages])
         words = np.zeros((len(passages), lengths.max()), np.uint64)
         words[owners_of(lengths), ramp(lengths)] = np.concatenate(passages)
-        allowed_edits, repetitions = (lengths * max_edit_rate + 1e-9).astype(int), 4
-        trials = _edited_copies(passages, allowed_edits)
-        while True:
-            walks = Walks.draw(int(lengths.min()), repetitions)
-            keys = walks.keys(words.ravel(), np.arange(len(words)) * words.shape[1]).ravel()
-            order = np.argsort(keys)
-            index = cls(words, lengths, allowed_edits, walks, keys[order], order % len(words), HashSet.of(keys))
-            if index._share_found(*trials) >= recall:
-                return index
-            repetitions += repetitions // 2
+        keys = walks.keys(words.ravel(), np.arange(len(words)) * words.shape[1]).ravel()
+        order, allowed_edits = np.argsort(keys), edits_allowed(lengths, max_edit_rate)
+        return cls(words, lengths, allowed_edits, walks, keys[order], order % len(words), HashSet.of(keys))
 
     def candidates(self, words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each pair of a window's start and a passage that have a key in common, once."""
@@ -117,30 +120,6 @@ class EditIndex:
             pairs.append(np.unique(np.repeat(part[likely % len(part)], counts) * len(self.words) + passages))
         return np.divmod(np.concatenate(pairs), len(self.words))
 
-    def align(self, words: np.ndarray, lows: np.ndarray, highs: np.ndarray, passages: np.ndarray) -> np.ndarray:
-        """The exact edit distance, start and end of each passage's best match in the words from its low to its high."""
-        step = max(_CELLS_AT_ONCE // int((highs - lows).max(initial=1)), 1)
-        parts = (slice(at, at + step) for at in range(0, len(passages), step))
-        found = [self._align(words, lows[part], highs[part], passages[part]) for part in parts]
-        return np.concatenate([np.empty((3, 0), np.int64), *found], axis=1)
-
-    def _align(self, words: np.ndarray, lows: np.ndarray, highs: np.ndarray, passages: np.ndarray) -> np.ndarray:
-        """Levenshtein's recurrence, free to start anywhere. A cost carries its match's start as a remainder."""
-        columns = np.arange((highs - lows).max() + 1)
-        edit, lengths = len(columns), self.lengths[passages]
-        regions = words.take(lows[:, None] + columns[:-1], mode="clip")
-        costs = np.tile(columns, (len(lows), 1))
-        final = np.empty_like(costs)
-        for row in range(lengths.max()):
-            replaced = costs[:, :-1] + edit * (regions != self.words[passages, row, None])
-            costs += edit
-            np.minimum(costs[:, 1:], replaced, out=costs[:, 1:])
-            costs = np.minimum.accumulate(costs - edit * columns, axis=1) + edit * columns
-            final[lengths == row + 1] = costs[lengths == row + 1]
-        ends = np.where(columns <= (highs - lows)[:, None], final, final.max() + 1).argmin(axis=1)
-        edits, starts = np.divmod(final[np.arange(len(lows)), ends], edit)
-        return np.stack([edits, lows + starts, lows + ends])
-
     def _share_found(self, words: np.ndarray, bounds: np.ndarray, originals: np.ndarray) -> float:
         shifts = np.add.outer(bounds[:-1], np.arange(-2, 3)).ravel()
         starts, passages = self.candidates(words, np.unique(shifts.clip(0)))
@@ -148,6 +127,40 @@ class EditIndex:
         return len(np.unique(trials[originals[trials] == passages])) / len(originals)
 
 
+def edits_allowed(lengths: np.ndarray, max_edit_rate: float) -> np.ndarray:
+    """How many edits a copy of a passage of each length may have."""
+    return np.where(lengths < _FEWEST_EDITABLE_WORDS, 0, lengths * max_edit_rate + 1e-9).astype(int)
+
+
+def align(
+    words: np.ndarray, lows: np.ndarray, highs: np.ndarray, sought: np.ndarray, lengths: np.ndarray
+) -> np.ndarray:
+    """The exact edit distance, start and end of each ``sought`` row's best match in the words from its low to high."""
+    step = max(_CELLS_AT_ONCE // int((highs - lows).max(initial=1)), 1)
+    parts = (slice(at, at + step) for at in range(0, len(lows), step))
+    found = [_align(words, lows[part], highs[part], sought[part], lengths[part]) for part in parts]
+    return np.concatenate([np.empty((3, 0), np.int64), *found], axis=1)
+
+
+def _align(
+    words: np.ndarray, lows: np.ndarray, highs: np.ndarray, sought: np.ndarray, lengths: np.ndarray
+) -> np.ndarray:
+    """Levenshtein's recurrence, free to start anywhere. A cost carries its match's start as a remainder."""
+    columns = np.arange((highs - lows).max() + 1)
+    edit, regions = len(columns), words.take(lows[:, None] + columns[:-1], mode="clip")
+    costs = np.tile(columns, (len(lows), 1))
+    final = np.empty_like(costs)
+    for row in range(lengths.max()):
+        replaced = costs[:, :-1] + edit * (regions != sought[:, row, None])
+        costs += edit
+        np.minimum(costs[:, 1:], replaced, out=costs[:, 1:])
+        costs = np.minimum.accumulate(costs - edit * columns, axis=1) + edit * columns
+        final[lengths == row + 1] = costs[lengths == row + 1]
+    ends = np.where(columns <= (highs - lows)[:, None], final, final.max() + 1).argmin(axis=1)
+    edits, starts = np.divmod(final[np.arange(len(lows)), ends], edit)
+    return np.stack([edits, lows + starts, lows + ends])
+
+
 def _edited_copies(passages: Sequence[np.ndarray], allowed_edits: np.ndarray) -> tuple[np.ndarray, ...]:
     """The words and bounds of copies with random deletions, insertions and substitutions, and their originals."""
     random = np.random.default_rng(0)

@@ -1,8 +1,8 @@
 """Language identification, down to the spans of a text that mixes languages.
 
-A word's script rules out the languages that aren't written in it. The others score the word by its hashed letter
-n-grams. The Viterbi algorithm then finds the best labelling of the whole text, where each change of language costs a
-penalty, so that a borrowed word or a name doesn't start a span but a foreign sentence does.
+A word ends at white space or where the script changes. Its script rules out the languages that aren't written in it,
+and the others score it by its hashed letter n-grams. The Viterbi algorithm then finds the best labelling of the whole
+text, where each change of language costs a penalty, so that a borrowed word doesn't start a span but a sentence does.
 """
 
 from collections import defaultdict
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import arrays
 from tallyhouse.llm.arrays import GOLDEN, Words, as_lists, as_structs, bounds_of, owners_of, ramp, run_sums, runs
-from tallyhouse.llm.corpus import VECTORS, per_text, sum_vectors, text_or_empty, vector_rows, with_fields
+from tallyhouse.llm.corpus import VECTORS, broadcast, per_text, sum_vectors, text_or_empty, vector_rows, with_fields
 
 UNDETERMINED = "und"
 
@@ -64,9 +64,10 @@ _SCRIPTS, _RANGE_SCRIPTS = np.unique(list(_SCRIPT_RANGES.values()), return_inver
 
 _LONGEST_NGRAM = 4
 _ENTRIES_AT_ONCE = 4096
-_CELLS_PER_LANGUAGE = 2**17
-# All languages together have at most this many weights, which bounds the broadcast model at 64 MB.
-_MOST_CELLS = 2**24
+# All languages together may have this many weights, which bounds the broadcast model at 256 MB.
+_MOST_WEIGHTS = 2**26
+# In UTF-8, no letter of another script than Latin begins with a smaller byte.
+_BEYOND_LATIN = 0xCD
 # A language is written in a script if at least this share of its words are.
 _LEAST_SCRIPT_SHARE = 0.01
 # The most that one word can count against a language, in nats.
@@ -107,7 +108,7 @@ class _Spellings:
         letters = np.where(codes == 0x20, 0, codes)
         starts = np.flatnonzero(letters == 0)[::2]
         initials = letters[starts + 1]
-        scripts = np.where(initials > 0, _RANGE_SCRIPTS[_RANGE_STARTS.searchsorted(initials, "right") - 1], -1)
+        scripts = np.where(initials > 0, _scripts_of(initials), -1)
         return cls(encoded.indices.to_numpy(), letters, np.append(starts, len(letters)), scripts)
 
     def parts(self) -> Iterator["_Spellings"]:
@@ -126,12 +127,33 @@ class _Spellings:
             yield np.where(room >= length, ((rolled >> 32) * (cells - 1) >> 32).view(np.int64) + 1, 0)
 
 
-def fit_languages(labelled: DataFrame) -> LanguageModel:
-    """Count the scripts and letter n-grams of every ``text`` that has a ``lang``. Each row counts once."""
+def _scripts_of(letters: np.ndarray) -> np.ndarray:
+    return _RANGE_SCRIPTS[_RANGE_STARTS.searchsorted(letters, "right") - 1]
+
+
+def _words(texts: pa.Array) -> Words:
+    """The runs between white space, cut before each letter whose script isn't that of the letter before."""
+    words = Words.of(texts)
+    if not np.strings.isalpha(words.characters(_BEYOND_LATIN)[1].view("U1")).any():
+        return words
+    places, codes = words.characters(ord("A"))
+    is_letter = np.strings.isalpha(codes.view("U1"))
+    changes, places = runs(_scripts_of(codes[is_letter]))[0][1:], places[is_letter]
+    word_before, word_after = (words.ends.searchsorted(places[at], "right") for at in (changes - 1, changes))
+    return words.cut_at(places[changes[word_before == word_after]])
+
+
+def fit_languages(labelled: DataFrame, cells: int = 2**17) -> LanguageModel:
+    """Count the scripts and letter n-grams of every ``text`` that has a ``lang``. Each row counts once.
+
+    Each language's n-grams are hashed into so many ``cells``. An empty table gives a model without languages.
+    """
     examples = labelled.where(F.col("lang").isNotNull()).select(
         F.col("lang").cast("string"), F.make_valid_utf8(text_or_empty()).alias("text")
     )
-    cells = max(min(_CELLS_PER_LANGUAGE, _MOST_CELLS // max(examples.select("lang").distinct().count(), 1)), 2)
+    most_cells = _MOST_WEIGHTS // max(examples.select("lang").distinct().count(), 1)
+    if not 2 <= cells <= most_cells:
+        raise ValueError(f"for so many languages, cells must be from 2 to {most_cells}")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = defaultdict(lambda: np.zeros(len(_SCRIPTS) + cells))
@@ -160,10 +182,10 @@ def label_languages(docs: DataFrame, model: LanguageModel, switch_penalty: float
     letters, and of equals the first by name. The score is its share of the letters times its probability on them.
 
     A text that is null or has no letter is ``und``, with score 0 and no spans; so is any text if the model learned no
-    language. A script that no language is written in rules none out. Each row is judged by itself, and other columns
-    pass through, unless they are named like an added one.
+    language. A script that no language is written in rules none out. Each row is judged by itself, so an empty table
+    gives no rows. Other columns pass through, unless they are named like an added one.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = broadcast(docs.sparkSession, model)
     slice_bytes = 16 * arrays.SLICE_BYTES // max(len(model.languages), 8)
     labels = per_text(lambda texts: _label(texts, shared.value, switch_penalty), _RESULT, slice_bytes=slice_bytes)
     return with_fields(docs, labels)
@@ -171,7 +193,7 @@ def label_languages(docs: DataFrame, model: LanguageModel, switch_penalty: float
 
 def _counts(texts: pa.Array, cells: int) -> np.ndarray:
     """How many words of the texts are in each script, followed by how many of their n-grams are in each cell."""
-    spellings = _Spellings.of(Words.of(texts))
+    spellings = _Spellings.of(_words(texts))
     uses = np.bincount(spellings.word_entries) * (spellings.scripts >= 0)
     ngrams = np.zeros(cells)
     for part, first in zip(spellings.parts(), range(0, len(uses), _ENTRIES_AT_ONCE), strict=True):
@@ -222,7 +244,7 @@ def _label(texts: pa.Array, model: LanguageModel, switch_penalty: float) -> pa.A
     if not model.languages:
         blank = LanguageModel((UNDETERMINED,), np.zeros((2, 1), np.float32), np.ones((len(_SCRIPTS), 1), bool))
         return _label(pa.repeat("", len(texts)), blank, switch_penalty)
-    words = Words.of(texts)
+    words = _words(texts)
     spellings = _Spellings.of(words)
     spelled = np.flatnonzero(spellings.scripts[spellings.word_entries] >= 0)
     entries, lengths = spellings.word_entries[spelled], np.diff(spelled.searchsorted(words.bounds))

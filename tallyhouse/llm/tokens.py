@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyhouse.llm.arrays import as_binary, as_bytes, bounds_of, owners_of, ramp
-from tallyhouse.llm.corpus import identified, map_texts, text_or_empty
+from tallyhouse.llm.corpus import broadcast, identified, map_texts, text_or_empty
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 _ID = np.dtype("<u4")
@@ -137,10 +137,10 @@ def token_pieces(
     the checksum ``ids_crc32`` and, ``with_ids``, the ``ids`` themselves, all as little-endian 32-bit integers. Only a
     longer document is cut, and only its first piece may be short.
 
-    A null or empty text is one piece of just ``end_id``. Rows are documents as ``corpus.identified`` says, and other
-    columns are ignored. The tokenizer's file is read where the job is submitted, and broadcast.
+    A null or empty text is one piece of just ``end_id``. Rows are documents as ``corpus.identified`` says, other
+    columns are ignored, and an empty table gives no rows. The tokenizer's file is read where the job is submitted.
     """
-    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(Path(tokenizer_file).read_text("utf-8")))
+    encoder = broadcast(docs.sparkSession, Encoder(Path(tokenizer_file).read_text("utf-8")))
 
     def cut(doc_ids: np.ndarray, texts: pa.Array) -> pa.RecordBatch:
         ids, bounds = encoder.value.encode(texts)

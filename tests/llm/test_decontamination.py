@@ -58,10 +58,37 @@ def test_case_punctuation_and_position_do_not_hide_a_leak(spark):
         support.with_clashing_columns(documents(spark, [(None, text) for text in texts])), items
     ).collect()
     assert [row.leaks for row in rows[:2]] == [[(item, 16, 0, at, at + 16) for item in (-1, 1)] for at in (0, 100_000)]
-    assert not any(row.leaks for row in rows[2:])
+    assert [(row.text, row.leaks) for row in rows[2:] if row.leaks] == [("yes", [(2, 1, 0, 0, 1)])]
     support.assert_clashing_columns_kept(rows)
 
 
+def test_short_items_and_those_without_spaces_are_found_inside_longer_text(spark):
+    chinese = "小明有三个苹果，又买了5个，现在一共有几个？"
+    items = benchmark(spark, (1, chinese), (2, "Who wrote Silent Harbour?"), (3, "ทะเล"))
+    texts = [chinese, f"练习题{chinese.replace('苹果', '橘子').replace('，', ', ')}答案如下", "so who wrote silent harbour, then"]
+    texts += [texts[2], "ไปทะเลกัน", "Who wrote Silent Spring?", "小明有三个朋友"]
+    docs = documents(spark, [(7, text) for text in texts])
+    assert [row.leaks for row in find_leaks(docs, items).collect()] == [
+        [(1, 19, 0, 0, 19)],
+        [(1, 19, 2, 3, 22)],
+        *[[(2, 4, 0, 1, 5)]] * 2,
+        [(3, 4, 0, 2, 6)],
+        *[[]] * 2,
+    ]
+    assert drop_contaminated(docs, items, Matching(min_item_words=5)).count() == 5
+
+
+def test_very_long_items_are_matched_whole(spark):
+    random = Random(0)
+    items = [prose(random, 5000, vocabulary=300), prose(random, 200, vocabulary=300)]
+    leaked = [edited(random, item, len(item) // 5) for item in [*items * 3, *[items[1]] * 40]]
+    texts = [" ".join(prose(random, 500) + words) for words in [*leaked, items[0][:3500], items[1][60:]]]
+    rows = find_leaks(documents(spark, dict(enumerate(texts))), benchmark(spark, *enumerate(map(" ".join, items))))
+    leaks = [row.leaks for row in rows.orderBy("doc_id").collect()]
+    assert [[leak.words for leak in own] for own in leaks] == [[5000], [200]] * 3 + [[200]] * 40 + [[], []]
+    assert [own[0].edits for own in leaks[6:46]] == [distance_to_best_stretch(items[1], words) for words in leaked[6:]]
+
+
 def test_a_benchmark_in_several_blocks_or_none(spark):
     items = [" ".join(prose(Random(seed), 20)) for seed in range(6)]
     docs = documents(spark, dict(enumerate([*items, " ".join(items), "clean"])))

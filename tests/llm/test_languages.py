@@ -47,6 +47,15 @@ def test_spans_follow_sentences_and_scripts_but_not_single_words(spark, model):
     assert (row.lang_pred, row.score) == ("en", pytest.approx(0.66, abs=0.02))
 
 
+def test_a_word_ends_where_the_script_changes(spark):
+    chinese = "孩子们和母亲一起穿过小镇想着明天的天气" * 8
+    rows = [("en", SENTENCES["en"]), ("zh", chinese)]
+    model = fit_languages(spark.createDataFrame(rows, "lang string, text string"))
+    phone, letter, tie = labelled(spark, model, f"iPhone{chinese}", f"A{chinese}，the", "孩子们the")
+    assert phone.spans == [(0, 6, "en"), (6, 6 + len(chinese), "zh")]
+    assert [row.lang_pred for row in (phone, letter, tie)] == ["zh", "zh", "en"]
+
+
 def test_texts_without_letters_are_undetermined(spark, model):
     rows = labelled(spark, model, None, "", " \n", "12 ½ ... 😀", "", None)
     assert [(row.lang_pred, row.score, row.spans, row.key) for row in rows] == [("und", 0, [], "key")] * 6
