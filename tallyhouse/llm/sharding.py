@@ -1,8 +1,8 @@
 """Shards of bounded size, by extendible hashing. Only Spark's own functions are used.
 
-A row's code is a 1 followed by 62 bits of hash. A bucket of depth ``d`` is named by the 1 and the next ``d`` bits, so
-the halves of bucket ``b`` are ``2b`` and ``2b + 1``. Only a bucket over the limit is split. When the corpus grows,
-every shard that still fits keeps its name and its rows.
+A row's code is a 1 followed by 62 bits of its key's hash. A bucket of depth ``d`` is named by the 1 and the next ``d``
+bits, so the halves of bucket ``b`` are ``2b`` and ``2b + 1``. Only a bucket over the limit is split. When the corpus
+grows, every shard that still fits keeps its name and its rows.
 """
 
 from dataclasses import dataclass
@@ -34,7 +34,7 @@ def assign_shards(docs: DataFrame, max_bytes: int, key: str = "doc_id") -> DataF
     """Every row with its ``n_bytes`` of UTF-8 text and its ``shard``, ``shard_depth`` and ``shard_prefix``.
 
     A shard holds the rows whose hash begins with the ``shard_depth`` bits of ``shard_prefix``, and has at most
-    ``max_bytes`` of text. No hash can part rows of equal key and size; if they alone are too much, they fill numbered
+    ``max_bytes`` of text. No hash can part rows of equal key; if they alone are too much, they fill numbered
     overflow shards of their bucket. Only a row that is itself over the limit makes a larger shard, and is alone in it.
 
     Every row is kept, repeated ones and those with a null key too. A null text has no bytes, and an empty table has
@@ -43,8 +43,7 @@ def assign_shards(docs: DataFrame, max_bytes: int, key: str = "doc_id") -> DataF
     if max_bytes < 1:
         raise ValueError("max_bytes must be positive")
     n_bytes = F.octet_length(text_or_empty()).cast("bigint")
-    code = F.shiftrightunsigned(F.xxhash64(key, n_bytes), 64 - _HASH_BITS).bitwiseOR(1 << _HASH_BITS)
-    rows = docs.select(F.struct("*").alias("row"), code.alias("code"), n_bytes.alias("n_bytes"))
+    rows = docs.select(F.struct("*").alias("row"), _code(key).alias("code"), n_bytes.alias("n_bytes"))
     sizes = materialize(rows.drop("row"))
     pages = _directory(sizes, max_bytes)
 
@@ -56,11 +55,11 @@ def assign_shards(docs: DataFrame, max_bytes: int, key: str = "doc_id") -> DataF
     if any(not page.entries.where(F.col("entry.overflows")).isEmpty() for page in pages):
         rows = _number_overflow(rows, max_bytes)
     else:
-        rows = rows.withColumn("overflow", F.lit(0))
+        rows = rows.withColumn("overflow", F.lit("0"))
 
     placement = F.struct(
         "n_bytes",
-        F.format_string("b%x-%d", "bucket.id", "overflow").alias("shard"),
+        F.format_string("b%x-%s", "bucket.id", "overflow").alias("shard"),
         F.col("bucket.depth").alias("shard_depth"),
         F.expr("bucket.id - shiftleft(1L, bucket.depth)").alias("shard_prefix"),
     )
@@ -69,9 +68,29 @@ def assign_shards(docs: DataFrame, max_bytes: int, key: str = "doc_id") -> DataF
 
 
 def write_shards(sharded: DataFrame, folder: str) -> DataFrame:
-    """Write each shard as one Parquet file in ``folder/shard=<name>``, and read them back. The folder must be new."""
+    """Write each shard as one Parquet file in ``folder/shard=<name>``, and read them back. The folder must be new.
+
+    The directory goes to ``<folder>_directory``: each shard with its depth, prefix, ``n_rows`` and ``n_bytes``.
+    """
     sharded.repartition("shard").write.partitionBy("shard").parquet(folder)
-    return sharded.sparkSession.read.schema(sharded.schema).parquet(folder)
+    written = sharded.sparkSession.read.schema(sharded.schema).parquet(folder)
+    sizes = F.count("*").alias("n_rows"), F.sum("n_bytes").alias("n_bytes")
+    written.groupBy("shard", "shard_depth", "shard_prefix").agg(*sizes).write.parquet(f"{folder}_directory")
+    return written
+
+
+def locate_shards(keys: DataFrame, folder: str) -> DataFrame:
+    """Each distinct key of a one-column table with the written ``shard`` it would be in, or each overflow shard."""
+    [key], directory = keys.columns, keys.sparkSession.read.parquet(f"{folder}_directory")
+    depths = F.lit(directory.agg(F.collect_set("shard_depth")).first()[0]).cast("array<int>")
+    tried = keys.distinct().select(key, _code(key), F.explode(depths)).toDF("key", "code", "shard_depth")
+    prefix = F.expr(f"shiftright(code, {_HASH_BITS} - shard_depth) - shiftleft(1L, shard_depth)")
+    found = lookup_join(tried.withColumn("shard_prefix", prefix), directory, ["shard_depth", "shard_prefix"])
+    return found.select(F.col("key").alias(key), "shard")
+
+
+def _code(key: str) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(key), 64 - _HASH_BITS).bitwiseOR(1 << _HASH_BITS)
 
 
 def _prefix(depth: int) -> Column:
@@ -114,9 +133,10 @@ def _entries(slots: DataFrame, shallowest: int, depth: int, max_bytes: int) -> D
 
 
 def _number_overflow(rows: DataFrame, max_bytes: int) -> DataFrame:
-    """Deal the equally large rows of each bucket that can't be split into ``overflow`` shards from 0."""
-    alike = rows.where("bucket.overflows").withColumn("serial", F.monotonically_increasing_id())
-    numbered = in_order(materialize(alike), ["code"], ["serial"], number=position())
-    dealt = numbered.withColumn("overflow", F.expr(f"(number - 1) div greatest({max_bytes} div n_bytes, 1)"))
-    others = rows.where(~F.col("bucket.overflows")).withColumn("overflow", F.lit(0))
-    return others.unionByName(dealt.drop("serial", "number"))
+    """Deal the rows of each bucket that can't be split into ``overflow`` shards, by how many of their size ``fit``."""
+    fit = F.expr(f"greatest({max_bytes} div greatest(n_bytes, 1), 1)")
+    alike = rows.where("bucket.overflows").withColumns({"fit": fit, "serial": F.monotonically_increasing_id()})
+    numbered = in_order(materialize(alike), ["code", "fit"], ["serial"], number=position())
+    dealt = numbered.withColumn("overflow", F.format_string("%dx%d", "fit", F.expr("(number - 1) div fit")))
+    others = rows.where(~F.col("bucket.overflows")).withColumn("overflow", F.lit("0"))
+    return others.unionByName(dealt.drop("fit", "serial", "number"))

@@ -2,8 +2,10 @@ from collections import Counter, defaultdict
 from pathlib import Path
 from random import Random
 
+import xxhash
+
 from tallyhouse.llm import document_shards
-from tallyhouse.llm.sharding import assign_shards, write_shards
+from tallyhouse.llm.sharding import assign_shards, locate_shards, write_shards
 from tests.llm.support import assert_clashing_columns_kept, documents, with_clashing_columns
 from tests.support import land, records, tuples
 
@@ -33,6 +35,23 @@ def test_shards_fit_and_only_oversized_buckets_were_split(spark, as_if_large):
     assert not {(row.shard_depth, row.shard_prefix) for row in placed} & set(below)
 
 
+def plain_shards(sizes, depth=0):
+    """Each id's depth and prefix, by halving the ids on their hash's next bit until they fit."""
+    hashes = {key: xxhash.xxh64_intdigest(key.to_bytes(8, "little", signed=True), 42) for key in sizes}
+    if sum(sizes.values()) <= LIMIT:
+        return [(key, depth, code >> (64 - depth)) for key, code in hashes.items()]
+    halves = ({key: sizes[key] for key in sizes if hashes[key] >> (63 - depth) & 1 == bit} for bit in (0, 1))
+    return sorted(placed for half in halves for placed in plain_shards(half, depth + 1))
+
+
+def test_shards_equal_plain_splitting_and_are_found_from_the_id_alone(spark, output):
+    rows = even_rows(150)
+    written = write_shards(assign_shards(documents(spark, rows), LIMIT), f"{output}/shards")
+    sizes = {doc_id: len(text.encode()) for doc_id, text in rows}
+    assert tuples(written, "doc_id", "shard_depth", "shard_prefix") == plain_shards(sizes)
+    assert tuples(locate_shards(spark.range(150), f"{output}/shards")) == tuples(written, "doc_id", "shard")
+
+
 def test_growth_only_splits_shards(spark):
     before, after = (
         {row.doc_id: row for row in assign_shards(documents(spark, even_rows(count)), LIMIT).collect()}
