@@ -64,13 +64,13 @@ def fewest_bins(lengths: np.ndarray, capacity: int) -> int:
 
 
 def pack_pieces(
-    pieces: DataFrame, capacity: int = 2048, partition_size: int = 100_000, exchanges: int = 4
+    pieces: DataFrame, capacity: int = 2048, partition_size: int = 100_000, exchange: bool = True
 ) -> DataFrame:
     """Every piece with its ``sequence_id``, and its ``offset`` there, without gaps from 0.
 
     ``pieces`` has ``doc_id``, ``piece`` and a ``length`` from 0 to ``capacity``; null counts as 0, and any other length
     is an error. ``gap`` is by how many sequences the partition that last packed the piece may exceed the optimum.
-    Exchanges end when they save nothing, when at most one partition has a gap, or after ``exchanges`` of them.
+    Exchanges end when they save nothing, or when at most one partition has a gap. An empty table gives no rows.
 
     Every row is placed, repeated ones too, and the same rows are always packed alike. Only lengths are shuffled until
     the end. Other columns pass through, unless they are named like an added one.
@@ -85,14 +85,14 @@ def pack_pieces(
     )
     finished, first_partition, pooled, dealt_by = [], 0, numbered.count(), F.col("tiebreak")
     can_improve = (F.col("gap") > 0) & (F.col("room") > 0)
-    for exchanges_left in range(exchanges, -1, -1):
+    while True:
         partitions = max(-(-pooled // partition_size), 1)
         placed = materialize(_pack_partitions(pool, first_partition + F.pmod(dealt_by, F.lit(partitions)), capacity))
         with_gaps = F.when(can_improve, F.col("partition"))
         pooled, has_partners, saved = placed.agg(
             F.count(with_gaps), F.min(with_gaps) < F.max(with_gaps), F.max("saved")
         ).first()
-        if not (exchanges_left and has_partners and saved):
+        if not (exchange and has_partners and saved):
             break
         finished.append(placed.where(~can_improve))
         pool, dealt_by = placed.where(can_improve), F.xxhash64("sequence_id")

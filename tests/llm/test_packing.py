@@ -83,12 +83,18 @@ def test_exchanges_between_partitions_save_sequences(spark, as_if_large):
     random = Random(0)
     rows = [(doc_id, 0, random.randint(20, 60)) for doc_id in range(1500)] + [(None, None, None), (3, 0, 100)] * 2
     pieces = with_clashing_columns(spark.createDataFrame(rows, "doc_id bigint, piece int, length bigint"))
-    alone, exchanged = (pack_pieces(pieces, 100, partition_size=100, exchanges=count).collect() for count in (0, 3))
+    alone, exchanged = (pack_pieces(pieces, 100, partition_size=100, exchange=on).collect() for on in (False, True))
     assert len(exchanged) == len(rows)
     assert sequences_of(exchanged, 100) < sequences_of(alone, 100)
     assert_clashing_columns_kept(exchanged)
 
 
+def test_equally_long_pieces_are_packed_alike_in_any_order(spark):
+    pieces = spark.range(200).selectExpr("id AS doc_id", "0 AS piece", "3 + id % 2 AS length")
+    one, other = (sorted(pack_pieces(rows, 10).collect()) for rows in (pieces, pieces.repartition(3)))
+    assert one == other
+
+
 def test_a_piece_that_cannot_fit_is_refused(spark):
     with pytest.raises(Exception, match="length from 0 to 10"):
         pack_pieces(spark.createDataFrame([(1, 0, 11)], "doc_id bigint, piece int, length bigint"), 10)
