@@ -1,15 +1,43 @@
-"""Flattening a web page into blocks of text, each with the few measures that tell content from furniture."""
+"""Flattening a web page into blocks of text, each with the counts and tag names that tell content from furniture.
+
+Nothing here decides what is content. A ``share`` is a part of the page's words outside links, its plain words.
+"""
 
 import re
-import sys
 from collections import Counter
+from collections.abc import Mapping
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from statistics import fmean
 
 import pyarrow as pa
 
-MEASURES = ("words", "link_density", "heading", "running_text", "markup", "with_title", "share")
+MEASURES = (
+    "words",
+    "link_density",
+    # What the block's own tag is: a heading (3 for h1, 2 for h2, else 1), or a paragraph, list item or the like.
+    "heading",
+    "running_text",
+    # The share of the neighbours that are directly in the same container.
+    "share",
+    # Of the neighbours in the smallest container of several blocks: their share, link density and own heading.
+    "group_share",
+    "group_link_density",
+    "group_heading",
+    # The most plain words that lie close together in any container around the block, against the most on the page.
+    "concentration",
+    # How many groups lie between the block and that container.
+    "remoteness",
+    # Whether the block is in an article element.
+    "in_article",
+    # 1 in an article element that stands out by its heading and share, -1 outside it, and 0 if the page has none.
+    "article",
+    # How often the labelled pages had main text under the least promising name around it. A name that covers most of
+    # a page, or a whole article, sets nothing apart and isn't counted.
+    "name_rate",
+)
 BLOCKS = f"array<struct<text string, {', '.join(f'{name} double' for name in MEASURES)}>>"
+NAME_USES = "array<struct<text string, name string, weight double>>"
 
 # HTML elements by their part in the layout. All others are inline and don't interrupt a block.
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
@@ -20,23 +48,17 @@ _CONTAINERS = set(
     "body main article section div td center header footer nav aside menu form fieldset dialog details summary "
     "address hgroup".split()
 )
+_TELLING_TAGS = _CONTAINERS - {"body", "main", "article", "section", "div", "td", "center"}
 _UNSHOWN = set(
     "title script style template noscript svg iframe object canvas video audio select textarea button".split()
 )
 _CHILDLESS = set("area base br col embed hr img input link meta source track wbr".split())
 _CLOSED_BY_SIBLING = {"li", "dt", "dd", "tr", "td", "th"}
 
-# Element names, roles and words in ids and classes that pages commonly give to their furniture and their content.
-_FURNITURE = set(
-    "ad ads advert adverts advertisement alert aside banner breadcrumb breadcrumbs comment comments complementary "
-    "consent contentinfo cookie cookies copyright dialog disclaimer discussion foot footer form gdpr legal login "
-    "masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended related "
-    "replies reply respond responses share sharing side sidebar signup social sponsor sponsored subscribe toolbar "
-    "topbar widget".split()
-)
-_CONTENT = {"article", "content", "entry", "main", "post", "story"}
-
-_BYLINE_WORDS, _LEAD_WORDS = 10, 40
+_HEADING_RANKS = dict.fromkeys(_HEADINGS, 1) | {"h1": 3, "h2": 2}
+_GROUP_BLOCKS = 2
+# Towards a container's close words, those of a group within it count for this much, and those of a mere wrapper more.
+_GROUP_FADE, _WRAPPER_FADE = 0.35, 0.7
 
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -44,19 +66,19 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 @dataclass(slots=True, eq=False)
 class _Element:
-    """A block-level element. ``zone`` is 2 inside an article element, 1 inside other marked content, else 0."""
+    """A block-level element, with the ``names`` in its tag, id, class and role, and totals over all that it holds."""
 
     tag: str
     parent: "_Element | None"
-    furniture: bool = False
-    zone: int = 0
+    names: frozenset[str] = frozenset()
     unshown: bool = False
-    words: int = 0
-    plain_words: int = 0
-    next_block: int = sys.maxsize
-    holds_title: bool = False
-    with_title: bool = False
     container: "_Element | None" = None
+    article: "_Element | None" = None
+    blocks: int = 0
+    words: int = 0
+    plain_words: float = 0
+    close_words: float = 0
+    heading: int = 0
 
 
 @dataclass(slots=True)
@@ -66,6 +88,10 @@ class _Block:
     link_density: float
     element: _Element
 
+    @property
+    def plain_words(self) -> float:
+        return self.words * (1 - self.link_density)
+
 
 class _Flattener(HTMLParser):
     """Collects a page's ``blocks`` and its ``elements``, parents first. It forgives unclosed and stray tags."""
@@ -116,10 +142,11 @@ class _Flattener(HTMLParser):
             if self._current.tag in ("p", "title") or (tag == self._current.tag and tag in _CLOSED_BY_SIBLING):
                 self._leave()
         labels = " ".join(values.get(name) or "" for name in ("id", "class", "role")) if values else ""
-        names = {tag, *map(str.lower, _NAME_WORDS.findall(labels))}
-        parent = self._current
-        zone = max(parent.zone, 2 if tag == "article" else int(not names.isdisjoint(_CONTENT)))
-        self._current = _Element(tag, parent, not names.isdisjoint(_FURNITURE), zone, unshown or parent.unshown)
+        names, parent = set(map(str.lower, _NAME_WORDS.findall(labels))), self._current
+        if tag in _TELLING_TAGS:
+            names.add(f"<article><{tag}>" if parent.article else f"<{tag}>")
+        self._current = _Element(tag, parent, frozenset(names), unshown or parent.unshown)
+        self._current.article = self._current if tag == "article" else parent.article
         self._current.container = self._current if tag in _CONTAINERS else parent.container
         self.elements.append(self._current)
         self._open[tag] += 1
@@ -127,7 +154,6 @@ class _Flattener(HTMLParser):
     def _leave(self) -> str:
         self._end_block()
         left, self._current = self._current, self._current.parent
-        left.next_block = len(self.blocks)
         self._open[left.tag] -= 1
         self._in_link &= left.tag not in _CONTAINERS
         return left.tag
@@ -145,85 +171,93 @@ def _is_block(tag: str) -> bool:
     return tag in _RUNNING_TEXT or tag in _CONTAINERS or tag in _HEADINGS
 
 
-def _mark_furniture(elements: list[_Element], blocks: list[_Block]) -> None:
-    """Hand the mark of furniture down. An element with the title and most words is a wrapper, whatever its name."""
-    for block in blocks:
-        block.element.words += block.words
-    for element in reversed(elements[1:]):
-        element.parent.words += element.words
-        element.parent.holds_title |= element.holds_title or element.tag in ("h1", "main")
-    for element in elements[1:]:
-        is_wrapper = element.holds_title and 2 * element.words > elements[0].words
-        element.furniture = element.parent.furniture or (element.furniture and not is_wrapper)
-
-
-def _plain_words(block: _Block) -> int:
-    return 0 if block.element.furniture else round(block.words * (1 - block.link_density))
-
-
-def _only_leads_in(element: _Element, blocks: list[_Block]) -> bool:
-    """Whether an element has no more than a byline, or than a lead paragraph that plain text goes on from."""
-    following = blocks[element.next_block : element.next_block + 1]
-    goes_on = any(_plain_words(block) >= _BYLINE_WORDS for block in following)
-    return element.plain_words < (_LEAD_WORDS if goes_on else _BYLINE_WORDS)
-
-
-def _mark_story(elements: list[_Element], blocks: list[_Block], plain: Counter[_Element]) -> None:
-    """Mark the title's article, or else the smallest element around the title that does more than lead in.
-
-    On a page without a title, the search starts from the best-marked container with the most ``plain`` words.
-    """
-    if not plain.total():
-        return
-    for block in blocks:
-        block.element.plain_words += 0 if block.element.tag in _HEADINGS else _plain_words(block)
-    for element in reversed(elements[1:]):
-        element.parent.plain_words += element.plain_words
-    headings = [block for block in blocks if block.element.tag in ("h1", "h2")]
-    titles = [block.element for block in headings if _plain_words(block) or block.element.zone]
-    story = max(+plain, key=lambda container: (container.zone, container.plain_words * plain[container]))
-    if titles:
-        story = min(titles, key=lambda title: (title.tag, -title.zone)).container
-    while story.parent and story.zone == story.parent.zone and (story.zone == 2 or _only_leads_in(story, blocks)):
-        story = story.parent
-    story.with_title = True
-    for element in elements[1:]:
-        element.with_title |= element.parent.with_title
-
-
-def page_blocks(html: str) -> list[tuple]:
-    """The text and ``MEASURES`` of each block that a browser would show, in page order.
-
-    ``markup`` is -2 in furniture, -1 outside the page's best-marked content, and else the zone of that content.
-    ``share`` is the part of the page's plain words that lies directly in the block's container.
-    """
+def _flattened(html: str) -> _Flattener:
     page = _Flattener()
     # The standard parser raises an error on a marked section that it doesn't know; browsers read it as a comment.
     page.feed(html.replace("<![", "<!-["))
     page.close()
-    _mark_furniture(page.elements, page.blocks)
-    plain: Counter[_Element] = Counter()
     for block in page.blocks:
-        plain[block.element.container] += _plain_words(block)
-    _mark_story(page.elements, page.blocks, plain)
-    best_zone = max((block.element.zone for block in page.blocks if _plain_words(block)), default=0)
-    total = max(plain.total(), 1)
-    return [
-        (
-            block.text,
-            block.words,
-            block.link_density,
-            float((block.element.tag in _HEADINGS) + (block.element.tag == "h1")),
-            float(block.element.tag in _RUNNING_TEXT or block.element.tag == "td"),
-            -2 if block.element.furniture else -1 if block.element.zone < best_zone else best_zone,
-            float(block.element.with_title),
-            plain[block.element.container] / total,
-        )
-        for block in page.blocks
-    ]
-
-
-def flatten_pages(pages: pa.Array) -> pa.Array:
+        heading = _HEADING_RANKS.get(block.element.tag, 0) if block.plain_words else 0
+        _add(block.element, 1, block.words, block.plain_words, block.plain_words, heading)
+    for element in reversed(page.elements[1:]):
+        fade = _GROUP_FADE if element.blocks >= _GROUP_BLOCKS and element.tag != "section" else _WRAPPER_FADE
+        close_words = element.close_words * (fade if element.container is element else 1)
+        heading = element.heading if _is_mere_head(element) else 0
+        _add(element.parent, element.blocks, element.words, element.plain_words, close_words, heading)
+    return page
+
+
+def _is_mere_head(element: _Element) -> bool:
+    """Whether a heading in an element also heads what follows the element, which holds a lead at most."""
+    has_own_outline = element.tag in ("article", "section") or (element.tag in _TELLING_TAGS and not element.article)
+    return element.blocks <= _GROUP_BLOCKS and not has_own_outline
+
+
+def _add(element: _Element, blocks: int, words: int, plain_words: float, close_words: float, heading: int) -> None:
+    element.blocks += blocks
+    element.words += words
+    element.plain_words += plain_words
+    element.close_words += close_words
+    element.heading = max(element.heading, heading)
+
+
+def page_blocks(html: str, name_rates: Mapping[str, float] | None = None) -> list[tuple]:
+    """The text and ``MEASURES`` of each block that a browser would show, in page order. Unknown names have rate 1."""
+    page, rates = _flattened(html), name_rates or {}
+    total, closest = page.elements[0].plain_words or 1, max(element.close_words for element in page.elements) or 1
+
+    def share(words: float, of: float = total) -> float:
+        """In tenths, so that a tree can't tell the labelled pages apart by their shares."""
+        return round(words / of, 1)
+
+    # Each element takes over its parent's surroundings, except where it is a group, is denser or has a worse name.
+    around: dict[_Element | None, tuple] = {None: ((0, 0, 0), 0, 0, 1)}
+    for element in page.elements:
+        group, concentration, remoteness, name_rate = around[element.parent]
+        if element.container is element and element.blocks >= _GROUP_BLOCKS:
+            link_density = share(element.words - element.plain_words, element.words)
+            group = share(element.plain_words), link_density, element.heading
+            remoteness += element.tag != "section"
+        known = [rates[name] for name in element.names if name in rates]
+        if known and element.tag != "article" and 2 * element.plain_words < total:
+            name_rate = min(name_rate, round(fmean(known), 1))
+        if (own := share(element.close_words, closest)) >= concentration:
+            concentration, remoteness = own, 0
+        around[element] = group, concentration, remoteness, name_rate
+
+    direct: Counter[_Element] = Counter()
+    for block in page.blocks:
+        direct[block.element.container] += block.plain_words
+    prominence = {one: one.heading + 4 * share(one.plain_words) for one in page.elements if one.tag == "article"}
+    prominent = max(max(prominence.values(), default=0) - 1, _HEADING_RANKS["h1"])
+    beside_article = -any(value >= prominent for value in prominence.values())
+
+    def measured(block: _Block) -> tuple:
+        element, (group, *closeness, name_rate) = block.element, around[block.element]
+        tags = _HEADING_RANKS.get(element.tag, 0), float(element.tag in _RUNNING_TEXT or element.tag == "td")
+        is_prominent = prominence.get(element.article, 0) >= prominent
+        articles = float(bool(element.article)), 1 if is_prominent else beside_article
+        own = block.text, block.words, block.link_density, *tags
+        return *own, share(direct[element.container]), *group, *closeness, *articles, name_rate
+
+    return list(map(measured, page.blocks))
+
+
+def flatten_pages(name_rates: Mapping[str, float], pages: pa.Array) -> pa.Array:
     """The blocks of each page, as ``BLOCKS``."""
     block = pa.struct([("text", pa.string()), *[(name, pa.float64()) for name in MEASURES]])
-    return pa.array([page_blocks(html) for html in pages.to_pylist()], pa.list_(block))
+    return pa.array([page_blocks(html, name_rates) for html in pages.to_pylist()], pa.list_(block))
+
+
+def name_uses(pages: pa.Array) -> pa.Array:
+    """Each page's blocks with each name around them, as ``NAME_USES``. A name on most of a page weighs little."""
+
+    def uses(page: _Flattener) -> list[tuple[str, str, float]]:
+        around: dict[_Element | None, list] = {None: []}
+        for element in page.elements:
+            weight = (1 - element.words / max(page.elements[0].words, 1)) / max(element.blocks, 1)
+            around[element] = around[element.parent] + [(name, weight) for name in element.names]
+        return [(block.text, *use) for block in page.blocks for use in around[block.element]]
+
+    use = pa.struct([("text", pa.string()), ("name", pa.string()), ("weight", pa.float64())])
+    return pa.array([uses(_flattened(html)) for html in pages.to_pylist()], pa.list_(use))

@@ -1,7 +1,8 @@
 """The small labelled table that main-text extraction learns from, unless the caller has pages of their own.
 
 The pages are put together from the usual parts of a site, in three styles of markup: HTML5 elements, named divisions
-and bare divisions. The classifier sees only counts and structure, so their words are filler.
+and bare divisions. The classifier sees only counts and structure, so their words are filler. As on real sites,
+some names mislead: a page or story is named after what it has or is about, and teasers and comments are articles too.
 """
 
 from random import Random
@@ -9,7 +10,11 @@ from random import Random
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-_PAGES_PER_STYLE = 100
+_PAGES_PER_STYLE = 300
+
+# Names that content management systems give to a whole page or story, and that authors give to a section of one.
+_WRAPPER_NAMES = "no-sidebar has-sidebar fixed-footer menu-open ad-free category-legal comments-open tag-cookie".split()
+_SECTION_NAMES = "discussion related-work market-share notice-period methods results".split()
 
 
 class _Layout:
@@ -17,6 +22,10 @@ class _Layout:
 
     def __init__(self, style: str, seed: int) -> None:
         self._style, self._random = style, Random(f"{style} {seed}")
+        self._clutter = self._random.choice([0, 0.2, 0.4, 0.6, 0.8, 0.8])
+        self._is_article = self._random.random() < 0.8
+        # Only markup can tell a story of a few words from the furniture.
+        self._is_brief = style == "elements" and self._random.random() < 0.5
         self.main_blocks: list[str] = []
 
     def page(self) -> str:
@@ -25,16 +34,23 @@ class _Layout:
         if self._random.random() < 0.5:
             column = self._box("main", "content", column)
         columns = self._random.sample([column, self._some(self._sidebar())], 2)
-        return f"<html><body>{top}{''.join(columns)}{self._some(self._advert(), self._footer(), self._notice())}"
+        whole = top + "".join(columns) + self._some(self._advert(), self._footer(), self._notice())
+        wrapper = self._random.choice(["{}", "{}", f"<div{self._misleading()}>{{}}</div>", "<form>{}</form>"])
+        return f"<html><body{self._misleading()}>{wrapper.format(whole)}"
+
+    def _misleading(self, names: list[str] = _WRAPPER_NAMES) -> str:
+        is_named = self._style != "bare" and self._random.random() < 0.5
+        return f' id="{self._random.choice(names)}"' if is_named else ""
 
     def _some(self, *parts: str) -> str:
-        return "".join(part for part in parts if self._random.random() < 0.65)
+        return "".join(part for part in parts if self._random.random() < self._clutter)
 
-    def _box(self, element: str, name: str, inside: str) -> str:
-        if self._style == "elements" and element != "div":
-            return f"<{element}>{inside}</{element}>"
-        is_named = self._style != "bare" and (element == "article" or self._random.random() < 0.8)
-        return f'<div class="{name}">{inside}</div>' if is_named else f"<div>{inside}</div>"
+    def _box(self, element: str, names: str, inside: str) -> str:
+        name, topic = self._random.choice(names.split()), self._misleading() if element == "article" else ""
+        if self._style == "elements" and element != "div" and (element != "article" or self._is_article):
+            return f"<{element}{topic}>{inside}</{element}>"
+        is_named = self._style != "bare" and self._random.random() < 0.8
+        return f'<div class="{name}"{topic}>{inside}</div>' if is_named else f"<div>{inside}</div>"
 
     def _filler(self, fewest: int, most: int, word: str = "aside") -> str:
         return " ".join([word] * round(fewest * (most / fewest) ** self._random.random()))
@@ -50,21 +66,25 @@ class _Layout:
         return f'<{tag}>{plain} <a href="/">{linked}</a></{tag}>'
 
     def _article(self) -> str:
+        if self._is_brief:
+            blocks = [self._main("h1", 1, 14), *(self._main("p", 1, 30) for _ in range(self._random.randint(0, 3)))]
+            return f"<article{self._misleading()}>{''.join(blocks)}</article>"
         title = self._main(self._random.choice(["h1", "h1", "h2"]), 1, 14) if self._random.random() < 0.85 else ""
         if title.startswith("<h1>") and self._random.random() < 0.3:
-            title = self._box("header", "post-header", title)
+            title = self._box("header" if self._is_article else "div", "post-header", title)
         elif self._random.random() < 0.15:
             title = f"<div>{title}{self._main('p', 8, 30)}</div>"
         paragraph, wrapper = self._random.choices([("p", "{}"), ("div", "{}"), ("p", "<div>{}</div>")], [7, 1, 1])[0]
         body = [self._main(paragraph, 10, 120)]
-        for _ in range(self._random.randint(0, 9)):
+        for _ in range(self._random.randint(0, 9 if self._style == "bare" else self._random.choice([3, 9]))):
             body.append(self._main(paragraph, 1, 200) if self._random.random() < 0.6 else self._inset())
         text = self._random.choice(["{}", "{}", "<div>{}</div>"]).format("".join(map(wrapper.format, body)))
-        appendix = f'<div id="comments">{self._comments()}</div>' if self._style != "bare" else ""
-        return self._box("article", "post", title + text + self._some(self._some(self._some(appendix))))
+        appendices = f'<div id="comments">{self._comments()}</div>', f"<footer>{self._filler(2, 12)}</footer>"
+        appendix = self._some(self._some(*appendices)) if self._style != "bare" else ""
+        return self._box("article", "post entry-content story article-body", title + text + appendix)
 
     def _inset(self) -> str:
-        match self._random.randrange(6):
+        match self._random.randrange(8):
             case 0:
                 return self._main("h2", 1, 9) + self._main("p", 10, 120)
             case 1:
@@ -75,39 +95,52 @@ class _Layout:
                 return f"<table><tr>{self._main('td', 1, 9)}{self._main('td', 1, 9)}</table>"
             case 4:
                 return self._box("div", "share", self._links(4, 6))
-        advert = self._random.choice(['<div class="advert"><p>{}</div>', '<p class="promo">{}</p>'])
+            case 5 | 6:
+                tags = self._random.choice([["h2"], ["h3"], []])
+                section = "".join(self._main(tag, 1, 5) for tag in tags) + self._main("p", 10, 120)
+                return f"<section{self._misleading(_SECTION_NAMES)}>{section}</section>"
+        name = self._random.choice(["ad-slot", "advert", "promo"])
+        advert = self._random.choice([f'<div class="{name}"><p>{{}}</div>', f'<p class="{name}">{{}}</p>'])
         return "" if self._style == "bare" else advert.format(self._filler(3, 50))
 
     def _masthead(self) -> str:
-        name = self._random.choice(['<h1><a href="/">{}</a></h1>', "<div>{}</div>"]).format(self._filler(1, 4))
-        return self._box("header", "masthead", name + self._some(f"<p>{self._filler(3, 12)}</p>"))
+        name = self._random.choice(['<h1><a href="/">{}</a></h1>', "<h1>{}</h1>", "<div>{}</div>"])
+        name = name.format(self._filler(1, 4))
+        return self._box("header", "masthead site-header banner", name + self._some(f"<p>{self._filler(3, 30)}</p>"))
 
     def _menu(self) -> str:
-        return self._box("nav", "menu", self._links(6, 2))
+        return self._box("nav", "menu navbar breadcrumb", self._links(6, 2))
 
     def _notice(self) -> str:
-        return self._box("div", "cookie-notice", f'<p>{self._filler(8, 45)} <a href="/">{self._filler(1, 2)}</a></p>')
+        link = self._some(f'<a href="/">{self._filler(1, 2)}</a>')
+        return self._box("div", "cookie-notice consent cookie-banner popup", f"<p>{self._filler(8, 45)} {link}</p>")
 
     def _advert(self) -> str:
-        return self._box("div", "ad", self._filler(3, 25))
+        return self._box("div", "ad ad ads advertisement sponsored", self._filler(3, 25))
 
     def _teasers(self) -> str:
-        return self._box("div", "related", f"<h3>{self._filler(1, 3)}</h3>{self._links(4, 12)}")
+        if self._style == "elements" and self._random.random() < 0.5:
+            heading = self._random.choice(["<h2>{}</h2>", "<h3>{}</h3>", '<h3><a href="/">{}</a></h3>', ""])
+            return f"<article>{heading.format(self._filler(2, 8))}<p>{self._filler(5, 20)}</p></article>"
+        return self._box("div", "related recommended", f"<h3>{self._filler(1, 3)}</h3>{self._links(4, 12)}")
 
     def _sidebar(self) -> str:
         blurb = self._some(f"<p>{self._filler(8, 60)}</p>")
-        return self._box("aside", "sidebar", f"<h3>{self._filler(1, 3)}</h3>{blurb}{self._links(5, 8)}")
+        return self._box("aside", "sidebar widget", f"<h3>{self._filler(1, 3)}</h3>{blurb}{self._links(5, 8)}")
 
     def _comments(self) -> str:
         author = f'<a href="/">{self._filler(1, 2)}</a> {self._filler(1, 4)}'
-        posts = [f"<div>{author}<p>{self._filler(3, 80)}</p></div>" for _ in range(self._random.randint(1, 4))]
-        return self._box("div", "comments", f"<h3>{self._filler(1, 2)}</h3>{''.join(posts)}")
+        post = self._random.choice([f"<div>{author}<p>{{}}</p></div>", "<article><p>{}</article>", "<p>{}</p>"])
+        posts = "".join(post.format(self._filler(3, 60)) for _ in range(self._random.randint(1, 4)))
+        heading = f"<h3>{self._filler(1, 2)}</h3>" if self._style == "bare" or self._random.random() < 0.8 else ""
+        return self._box("div", "comments comments comment-list replies responses", heading + posts)
 
     def _signup(self) -> str:
         return f"<form><p>{self._filler(2, 25)}</p><input><button>{self._filler(1, 2)}</button></form>"
 
     def _footer(self) -> str:
-        return self._box("footer", "footer", self._some(self._links(4, 2)) + f"<p>{self._filler(3, 40)}</p>")
+        small_print = self._random.choice(["<p>{}</p>", " {}"]).format(self._filler(3, 40))
+        return self._box("footer", "footer site-footer contentinfo", self._some(self._links(4, 2)) + small_print)
 
 
 def labelled_pages(spark: SparkSession, seeds: range = range(_PAGES_PER_STYLE)) -> DataFrame:

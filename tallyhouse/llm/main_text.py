@@ -1,10 +1,12 @@
 """The main text of web pages, by classifying their flat text blocks with a decision tree.
 
-The tree looks at the word count and link density of a block and its two neighbours, and at what the markup around the
-block says. Spark ML trains it, and it is then applied as one expression within each page's row, so nothing is shuffled.
+The tree looks at the word count and link density of a block, of its neighbours and of the groups of blocks around it,
+and at tag names. What an id or class says is learned from the same labelled pages, misleading ones among them. Spark ML
+trains the tree, and it is then applied as one expression within each page's row, so nothing is shuffled.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from py4j.java_gateway import JavaObject
 from pyspark.ml.classification import DecisionTreeClassifier
@@ -13,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import per_text, unused_name
-from tallyhouse.llm.html_blocks import BLOCKS, MEASURES, flatten_pages
+from tallyhouse.llm.html_blocks import BLOCKS, MEASURES, NAME_USES, flatten_pages, name_uses
 from tallyhouse.sources.scratch import materialize
 
 # Each feature is a measure of the block at some distance from the one that is judged.
@@ -33,38 +35,56 @@ class Split:
     above: "Split | bool"
 
 
-def fit_block_tree(labelled: DataFrame, max_depth: int = 8) -> Split | bool:
-    """Learn a tree from pages with their ``html`` and the texts of their ``main_blocks``."""
+@dataclass(frozen=True)
+class BlockTree:
+    """A decision tree, and the share of main text that its labelled pages had under each name."""
+
+    root: Split | bool
+    name_rates: dict[str, float]
+
+
+def fit_block_tree(labelled: DataFrame, max_depth: int = 12, max_names: int = 10_000) -> BlockTree:
+    """Learn from pages with their ``html`` and the texts of their ``main_blocks``. Without any text, that is an error.
+
+    Of the words in their ids and classes, the ``max_names`` most used are remembered.
+    """
+    uses = labelled.select("main_blocks", F.inline(per_text(name_uses, NAME_USES, "html")))
+    on_main_text = F.sum(F.when(F.array_contains("main_blocks", F.col("text")), F.col("weight")).otherwise(0.0))
+    names = uses.groupBy("name").agg(F.sum("weight").alias("uses"), on_main_text.alias("main")).where("uses >= 2")
+    name_rates = {name: round(main / used, 2) for name, used, main in names.sort(F.desc("uses")).take(max_names)}
 
     def example(block: Column, place: Column) -> Column:
         features = F.array(*[_feature(F.col("blocks"), place, *feature) for feature in FEATURES])
         is_main = F.coalesce(F.array_contains("main_blocks", block["text"]), F.lit(False))
-        weight = F.sqrt(block["words"]).alias("weight")
+        # Losing main text is worse than keeping furniture.
+        weight = (F.sqrt(block["words"]) * F.when(is_main, 2).otherwise(1)).alias("weight")
         return F.struct(features.alias("features"), is_main.cast("double").alias("label"), weight)
 
-    pages = labelled.select("main_blocks", _blocks().alias("blocks"))
+    pages = labelled.select("main_blocks", _blocks(name_rates).alias("blocks"))
     examples = materialize(pages.select(F.inline(F.transform("blocks", example))))
     if examples.isEmpty():
         raise ValueError("the labelled pages have no text to learn from")
     learner = DecisionTreeClassifier(maxDepth=max_depth, minInstancesPerNode=10, weightCol="weight", impurity="entropy")
     model = learner.fit(examples.withColumn("features", array_to_vector("features")))
-    return _from_java(model._java_obj.rootNode())
+    return BlockTree(_from_java(model._java_obj.rootNode()), name_rates)
 
 
-def extract_main_text(pages: DataFrame, tree: Split | bool) -> DataFrame:
+def extract_main_text(pages: DataFrame, tree: BlockTree) -> DataFrame:
     """Every row with the main ``text`` of its ``html``.
 
     Character references are decoded, white space within a block becomes one space, and the main blocks are joined in
     page order by one space. A null or empty page, or one with no main block, gives the empty text. Broken markup is
-    read as far as it goes. Each row is judged by itself; other columns pass through, unless one is named ``text``.
+    read as far as it goes. Each row is judged by itself, repeated ones too, and an empty table gives no rows. Other
+    columns pass through, unless one is named ``text``.
     """
     name = unused_name(pages, "_blocks")
-    main = F.filter(name, lambda _, place: _decision(tree, F.col(name), place))
-    return pages.withColumn(name, _blocks()).withColumn("text", F.array_join(main["text"], " ")).drop(name)
+    main = F.filter(name, lambda _, place: _decision(tree.root, F.col(name), place))
+    flattened = pages.withColumn(name, _blocks(tree.name_rates))
+    return flattened.withColumn("text", F.array_join(main["text"], " ")).drop(name)
 
 
-def _blocks() -> Column:
-    return per_text(flatten_pages, BLOCKS, "html")
+def _blocks(name_rates: dict[str, float]) -> Column:
+    return per_text(partial(flatten_pages, name_rates), BLOCKS, "html")
 
 
 def _feature(blocks: Column, place: Column, measure: str, distance: int) -> Column:

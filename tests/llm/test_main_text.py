@@ -48,6 +48,25 @@ def test_the_same_story_in_different_layouts(spark, tree):
     assert extracted(spark, tree, LAYOUTS) == [MAIN] * len(LAYOUTS)
 
 
+def test_misleading_names_and_tags_do_not_cost_the_story(spark, tree):
+    untitled, teaser = STORY.replace("h1>", "h2>"), "<h3>Next week</h3><p>We take the night train over the pass.</p>"
+    sections = f'<section id="related-work"><h2>Others</h2><p>{FIRST}</section><section id="discussion"><p>{SECOND}'
+    pages = {
+        f'<body class="no-sidebar"><nav>{LINKS}</nav><article>{untitled}</article>': MAIN,
+        f'<body class="with-ads fixed-nav"><div>{LINKS}</div><div>{untitled}</div>': MAIN,
+        f'<nav>{LINKS}</nav><article class="post category-legal">{untitled}</article><footer>Printed here': MAIN,
+        f"<article>{STORY}{sections}</article>": f"{MAIN} Others {FIRST} {SECOND}",
+        f"<header><h1>The Gazette</h1><p>{CHATTER}</p></header><div>{untitled}</div>": MAIN,
+        f'<nav>{LINKS}</nav><div class="content">{STORY}</div><article>{teaser}</article>': MAIN,
+    }
+    assert extracted(spark, tree, [*pages, *pages]) == [*pages.values()] * 2
+
+
+def test_nothing_can_be_learned_from_no_pages(spark):
+    with pytest.raises(ValueError, match="no text to learn from"):
+        fit_block_tree(labelled_pages(spark, range(1)).limit(0))
+
+
 def test_empty_broken_and_very_long_pages(spark, tree):
     pages = {
         None: "",
