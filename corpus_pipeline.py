@@ -1,14 +1,14 @@
 """From raw documents to packed training sequences, in five stages.
 
 A stage takes a session, the documents that the stage before it kept, and the data folder. All but the last return
-documents with the columns that they were given. Odd rows are treated as each stage's operator says.
+documents with the columns that they were given. Every stage reads long texts whole, and gives no rows for none.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.decontamination import drop_contaminated
-from tallyhouse.llm.jobs import learn_quality, pack_documents, read_texts
+from tallyhouse.llm.jobs import learn_quality, pack_documents, read_texts, write_sequences
 from tallyhouse.llm.near_duplicates import drop_near_duplicates
 from tallyhouse.llm.quality import drop_low_quality
 from tallyhouse.llm.repeated_lines import drop_repeated_lines
@@ -17,29 +17,45 @@ from tallyhouse.sources.scratch import materialize
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, trained on the folder's labels, rejects."""
+    """Drop the documents that a classifier, trained on the folder's labels, rejects.
+
+    Null and empty texts go. Each row is judged by its text alone, so repeated rows and those without an id may stay.
+    """
     return drop_low_quality(docs, learn_quality(spark, sf_dir))
 
 
 def strip_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that many documents share. Every document stays, and ``n_chars`` follows its new text."""
-    stripped = drop_repeated_lines(docs, with_counts=False)
+    """Remove the lines that many documents share. ``n_chars`` follows the new text.
+
+    A document that is left with nothing but white space goes, as does a null text and a row without an id. Of rows
+    with the same id, the one with the greatest text stays.
+    """
+    stripped = drop_repeated_lines(docs, with_counts=False).where(F.col("text").rlike(r"\S"))
     return stripped.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else stripped
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, keep the document with the smallest id."""
+    """Of each group of near duplicates, keep the document with the smallest id.
+
+    Null and empty texts are like no other, and stay. A row without an id goes, and a repeated id stays once.
+    """
     return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark."""
+    """Drop the documents that hold an item of the folder's benchmark.
+
+    Null and empty texts stay. Each row is judged by its text alone, whatever its id.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
-def pack_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents, and give each piece its place in a training sequence."""
-    return pack_documents(docs)
+def pack_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Tokenize the documents, give each piece its place in a sequence, and write the sequences to any ``output_dir``.
+
+    A null or empty text is just the end token. A row without an id goes, and a repeated id is packed once.
+    """
+    return write_sequences(docs, output_dir) if output_dir else pack_documents(docs)
 
 
 STAGES = [
@@ -51,9 +67,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written as Parquet and read back for the next."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents. Each result is written as Parquet and read back for the next.
+
+    With an ``output_dir``, which must be new, the sequences of token ids are written there, ready to train on.
+    """
     docs = read_texts(spark, sf_dir)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        options = {"output_dir": output_dir} if stage is pack_for_training else {}
+        docs = materialize(stage(spark, docs, sf_dir, **options))
     return docs

@@ -17,7 +17,7 @@ from tallyhouse.llm.languages import fit_languages, label_languages
 from tallyhouse.llm.lexical_search import Ranking, rank_documents
 from tallyhouse.llm.main_text import extract_main_text, fit_block_tree
 from tallyhouse.llm.near_duplicates import near_duplicates
-from tallyhouse.llm.packing import pack_pieces
+from tallyhouse.llm.packing import assemble_sequences, pack_pieces
 from tallyhouse.llm.quality import QualityModel, fit_quality, score_quality
 from tallyhouse.llm.rare_shingles import Similarity
 from tallyhouse.llm.repair_grammar import Costs
@@ -29,7 +29,7 @@ from tallyhouse.llm.url_filter import Reputation, judge_urls
 from tallyhouse.operators.sizing import file_count, spread
 from tallyhouse.sources import files
 from tallyhouse.sources.raw import read_table
-from tallyhouse.sources.scratch import output_or_scratch
+from tallyhouse.sources.scratch import materialize, output_or_scratch
 
 # The default rules for addresses: a host followed by the start of a path, with its verdict.
 URL_RULES = {
@@ -61,13 +61,22 @@ def learn_quality(spark: SparkSession, data_dir: str) -> QualityModel:
     return fit_quality(read_texts(spark, data_dir), labels)
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, sequence_length: int = 2048) -> DataFrame:
-    """Where each piece of each document lies in the training sequences, with the CRC-32 of its ids.
+def pack_documents(
+    docs: DataFrame, tokenizer_file: str | None = None, sequence_length: int = 2048, with_ids: bool = False
+) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with its ids' CRC-32, or the ids too.
 
     Without a file, the tokenizer is ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names.
     """
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return pack_pieces(token_pieces(docs, tokenizer_file, sequence_length, with_ids=False), sequence_length)
+    return pack_pieces(token_pieces(docs, tokenizer_file, sequence_length, with_ids=with_ids), sequence_length)
+
+
+def write_sequences(docs: DataFrame, folder: str) -> DataFrame:
+    """Pack the documents, write the sequences of token ids to a new folder, and return where each piece lies."""
+    packed = materialize(pack_documents(docs, with_ids=True))
+    assemble_sequences(packed).write.parquet(folder)
+    return packed.drop("ids")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str, similarity: Similarity = Similarity()) -> DataFrame:
@@ -124,6 +133,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str, matching: Matching = Mat
         (F.size("leaks") > 0).alias("contaminated"),
         F.size("leaks").cast("bigint").alias("n_items"),
         F.array_join(F.col("leaks.item_id").cast("array<string>"), ",").alias("leaked_items"),
+        F.array_max("leaks.words").alias("longest_item_words"),
         F.array_min("leaks.edits").alias("fewest_edits"),
     )
 

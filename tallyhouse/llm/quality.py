@@ -129,8 +129,8 @@ def fit_quality(
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Every row with the ``score`` of its ``text``, from 0 to 1, and ``predicted``: 1 from a score of 0.5, else 0.
 
-    A text that is null or has no word scores 0. Each row is judged by itself, and other columns pass through, unless
-    they are named like an added one.
+    A text that is null or has no word scores 0. Each row is judged by itself, repeated ones too, and an empty table
+    gives no rows. Other columns pass through, unless they are named like an added one.
     """
     scored = docs.withColumn("score", per_text(model.score, "double"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

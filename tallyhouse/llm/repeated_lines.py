@@ -20,7 +20,8 @@ def drop_repeated_lines(
     loses all its lines, except in the document with the largest id. Keys are compared by a 128-bit hash.
 
     A null or empty text is one empty line and comes back empty, as does a text that loses every line. Rows are
-    documents as ``corpus.identified`` says. Other columns pass through, unless they are named like a count.
+    documents as ``corpus.identified`` says, and an empty table gives no rows. Other columns pass through, unless they
+    are named like a count.
     """
     docs = identified(docs)
     drops = keep_only_result(docs.sparkSession, lambda: _lines_to_drop(docs, min_length, min_documents))

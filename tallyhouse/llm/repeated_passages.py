@@ -40,7 +40,8 @@ def drop_repeated_passages(docs: DataFrame, window: int = 13, capacity: Capacity
     Windows are judged on the input, and a repeat within one document doesn't count.
 
     A null text has no words and comes back empty; a text shorter than the window keeps all its words. Rows are
-    documents as ``corpus.identified`` says. Other columns pass through, unless they are named like an added one.
+    documents as ``corpus.identified`` says, and an empty table gives no rows. Other columns pass through, unless they
+    are named like an added one.
     """
     docs = identified(docs)
     found = stored_result(docs.sparkSession, lambda: _repeated_spans(docs, window, capacity))

@@ -1,6 +1,11 @@
 """The jobs and the pipeline as wholes."""
 
+import os
 import re
+import subprocess
+import sys
+import zlib
+from pathlib import Path
 
 import pytest
 from pyspark.sql.classic.dataframe import DataFrame
@@ -10,8 +15,8 @@ from tallyhouse import llm
 from tallyhouse.llm import sql
 from tallyhouse.sources.raw import read_table
 from tallyhouse.sources.scratch import materialize
-from tests.llm.support import assert_clashing_columns_kept, with_clashing_columns
-from tests.support import assert_matches_sql, connect, raw_rows, records
+from tests.llm.support import assert_clashing_columns_kept, documents, with_clashing_columns
+from tests.support import assert_matches_sql, connect, raw_rows, records, tuples
 
 WITH_SQL = [name for name in llm.__all__ if hasattr(sql, name.upper())]
 
@@ -71,6 +76,21 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir):
     assert_clashing_columns_kept(results[3])
 
 
-def test_the_pipeline_keeps_most_of_a_damaged_corpus(spark, rough_dir):
-    pieces = corpus_pipeline.run(spark, rough_dir).collect()
+def test_a_document_that_loses_every_line_goes(spark, sample_dir):
+    notice = "This notice is printed at the foot of every single page.\n"
+    docs = documents(spark, dict(enumerate([None, f"{notice}Own words.", *[notice] * 4])))
+    assert tuples(corpus_pipeline.strip_shared_lines(spark, docs, sample_dir)) == [(1, "Own words."), (5, notice)]
+
+
+def test_every_job_runs_on_workers_that_cannot_import_the_library(tiny_dir, tmp_path):
+    environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    script = Path(__file__).with_name("run_uninstalled.py")
+    subprocess.run([sys.executable, script, tiny_dir], cwd=tmp_path, env=environment, check=True, timeout=900)
+
+
+def test_the_pipeline_writes_most_of_a_damaged_corpus_as_token_ids(spark, rough_dir, output):
+    pieces = corpus_pipeline.run(spark, rough_dir, output).collect()
+    sequences = dict(spark.read.parquet(output).select("sequence_id", "ids").collect())
+    for piece in pieces:
+        assert zlib.crc32(sequences[piece.sequence_id][4 * piece.offset :][: 4 * piece.length]) == piece.ids_crc32
     assert len({row.doc_id for row in pieces}) > 0.4 * read_table(spark, rough_dir, "documents").count()
