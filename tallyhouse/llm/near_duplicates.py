@@ -20,12 +20,14 @@ from tallyhouse.llm.corpus import WORTH_BROADCASTING, identified, join_by_id, lo
 from tallyhouse.llm.parcels import Capacity
 from tallyhouse.llm.rare_shingles import Similarity, profile_sets, shared_prefixes
 from tallyhouse.operators.components import connected_components
+from tallyhouse.operators.sizing import shuffle_partitions
 from tallyhouse.sources.scratch import materialize
 
 TILE_SIZE = 128
 
 _OPENING_BLOCKS = 3
 _ALLOWANCE_GROWTH = 30
+_LEAST_LANE_SHARE = 4
 _UNLIMITED = 2**31 - 1
 _ENDS = ("doc_id", "component", "other_id", "other_component")
 
@@ -116,25 +118,27 @@ class _Join:
     def sweep(self, seats: DataFrame, labels: DataFrame, allowance: int) -> tuple[DataFrame, DataFrame]:
         """Verified links between components, and each ``block`` that may hold further ones.
 
-        Each tile meets the first ``allowance`` tiles of each strip of its block, and each component has its
-        ``allowance`` most promising pairs verified.
+        Each tile meets the first ``allowance`` tiles of each strip of its block, and each component has about
+        ``allowance`` promising pairs verified. Its pairs are dealt into lanes, each of which ranks its own share.
         """
         large_component = F.when(F.col("weight") > self.tile_size, F.col("component"))
         seats = join_by_id(seats, labels).withColumn("strip", F.xxhash64("block", large_component))
         strips = materialize(_open_strips(seats, self.tile_size))
         compare = partial(bitmaps.compare_tiles, self.similarity, allowance)
         passing = self._paired_tiles(seats, strips, allowance).mapInArrow(compare, bitmaps.CANDIDATES)
-        best_first = Window.partitionBy("component").orderBy(F.desc("bound"), "doc_id", "other_id")
+        lanes = min(allowance // _LEAST_LANE_SHARE + 1, shuffle_partitions(seats))
+        lane, share = F.pmod(F.xxhash64("doc_id", "other_id"), F.lit(lanes)), -(-allowance // lanes)
+        best_first = Window.partitionBy("component", lane).orderBy(F.desc("bound"), "doc_id", "other_id")
         candidates = materialize(
             passing.withColumn("rank", F.dense_rank().over(best_first))
-            .where(F.col("rank") <= allowance + 1)
+            .where(F.col("rank") <= share + 1)
             .groupBy(*_ENDS)
-            .agg(F.min("rank").alias("rank"), F.bool_or(F.col("more") | (F.col("rank") > allowance)).alias("more"))
+            .agg(F.min("rank").alias("rank"), F.bool_or(F.col("more") | (F.col("rank") > share)).alias("more"))
         )
         cut_short = materialize(candidates.where("more").select("component"))
         unverified = look_up(seats, cut_short, ["component"], "semi").select("block")
         unmet = _strip_pairs(strips.where(F.col("tiles") > allowance)).select("block")
-        links = materialize(self._verified(candidates.where(F.col("rank") <= allowance)))
+        links = materialize(self._verified(candidates.where(F.col("rank") <= share)))
         return links, unverified.union(unmet).distinct()
 
     def _paired_tiles(self, seats: DataFrame, strips: DataFrame, allowance: int) -> DataFrame:
