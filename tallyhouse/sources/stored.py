@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.sizing import fits_broadcast
 from tallyhouse.session import run_together, settings
 from tallyhouse.sources import files
 from tallyhouse.sources.partitioning import Partitioning
@@ -178,8 +179,8 @@ class StoredTable:
         return self.read() if self.exists else like.limit(0)
 
     def read_near(self, keys: DataFrame, like: DataFrame | None = None) -> DataFrame:
-        """The partitions that these keys fall in. Before the first write, no rows like ``like``, or like the keys."""
-        if not self.partitions:
+        """The partitions that these keys fall in, or the only one. Before any write, no rows like ``like`` or them."""
+        if len(self.partitions) < 2:
             return self.read_or_empty(keys if like is None else like)
         return self.read(partitions=self.partitions_of(keys))
 
@@ -239,7 +240,7 @@ class StoredTable:
         if not self.exists:
             return self.overwrite(rows, **notes)
         added = self._write(rows, self.version.partition_by)
-        kept = self._rewrite_without(self.read(replace(self.version, writes=added)))
+        kept = self._rewrite_without(self.read(replace(self.version, writes=added)), set().union(*added.values()))
         return self._advance(kept, added, rows.schema, notes)
 
     def replace(self, keys: DataFrame, rows: DataFrame, **notes: Any) -> DataFrame:
@@ -265,15 +266,16 @@ class StoredTable:
         files.create_text(self.spark, self._version_file(number), json.dumps(vars(version)))
         self.version, self._newest = version, number
 
-    def _rewrite_without(self, keys: DataFrame) -> Writes:
+    def _rewrite_without(self, keys: DataFrame, partitions: set[Partition] | None = None) -> Writes:
         """The table's writes once the partitions of these keys have been written again without their rows."""
         if not self.key:
             raise ValueError(f"to have rows replaced, {self.path} needs a key")
         keys = keys.select(*self.key)
-        stale = self.partitions_of(keys) & self.partitions
+        stale = self.partitions & (self.partitions_of(keys) if partitions is None else partitions)
         if not stale:
             return self.version.writes
-        others = lookup_join(self.read(partitions=stale), keys.distinct(), self.key, "anti", null_safe=True)
+        withdrawn = keys if fits_broadcast(keys) else keys.distinct()
+        others = lookup_join(self.read(partitions=stale), withdrawn, self.key, "anti", null_safe=True)
         return self._writes_except(stale) | self._write(others, self.version.partition_by)
 
     def _writes_except(self, stale: set[Partition]) -> Writes:

@@ -10,6 +10,7 @@ The tables are partitioned by customer, and the revenue marts by month; a batch
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from copy import copy
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
@@ -21,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.functions.columns import present
 from tallyhouse.functions.dates import day_of, hour_of
 from tallyhouse.functions.numbers import sum_money
-from tallyhouse.operators.joins import lookup_join, matching_rows, narrowed_to
+from tallyhouse.operators.joins import matching_rows, narrowed_to
 from tallyhouse.operators.merge import upsert_newer
 from tallyhouse.plans.shop.orders import customer_versions, enrich, staged_orders
 from tallyhouse.session import run_together
@@ -102,19 +103,20 @@ def _refresh_upstream(output_dir: str, rows: DataFrame, batch: int) -> None:
     orders, customers, enriched = _upstream_tables(spark, output_dir, batch)
     changes = StoredTable(spark, f"{output_dir}/order_changes", batch=batch)
     arrived_orders, arrived_customers = (rows.where(present(name)).select(f"{name}.*") for name in rows.columns)
+    orders_before = copy(orders)
 
     def stage_orders() -> DataFrame:
         with log.refreshing("staged_orders", "INCREMENTAL"):
             return orders.append(arrived_orders)
 
-    def stage_customers() -> DataFrame:
+    def stage_customers() -> tuple[DataFrame, DataFrame]:
         with log.refreshing("staged_customers", "INCREMENTAL"):
-            return upsert_newer(customers, arrived_customers, F.col("_seq")).select("customer_id")
+            changed = upsert_newer(customers, arrived_customers, F.col("_seq")).select("customer_id")
+        return changed, orders_before.read_near(changed, arrived_orders)
 
-    new_orders, changed = run_together(spark, stage_orders, stage_customers)
+    new_orders, (changed, earlier_orders) = run_together(spark, stage_orders, stage_customers)
     with log.refreshing("enriched_orders", "INCREMENTAL"):
-        of_unchanged = lookup_join(new_orders, changed, ["customer_id"], "anti")
-        affected = of_unchanged.union(matching_rows(orders.read_near(changed), changed))
+        affected = new_orders.union(matching_rows(earlier_orders, changed))
         mentioned = new_orders.select("customer_id").union(changed)
         due = enrich(affected, narrowed_to(customers.read_near(mentioned), mentioned))
         withdrawn = matching_rows(enriched.read_near(changed, due), changed)
