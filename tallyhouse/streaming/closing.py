@@ -141,8 +141,8 @@ def hourly_close_stream(
         deliveries.send(boundary)
         maintain_closed_hours(orders, folder, CATCH_UP, close_after)
     closings = StoredTable(spark, f"{folder}/closings")
-    if closings.exists and not is_committed(spark, folder, "closed_hours", closings.version.batch + 1):
-        # A run was stopped just after a delivery, and a restarted stream closes hours only when a file arrives.
+    if not is_committed(spark, folder, "closed_hours", closings.version.batch + 1 if closings.exists else 0):
+        # Hours close in the batch after their delivery, and a restarted stream runs one only when a file arrives.
         deliveries.send_nothing()
         maintain_closed_hours(orders, folder, CATCH_UP, close_after)
     return closed_with_late(spark, folder)
