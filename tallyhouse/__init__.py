@@ -1,3 +1,3 @@
 """Warehouse, brokerage and cost analytics as PySpark jobs."""
 
-__version__ = "0.1.0"
+__version__ = "0.3.0"
