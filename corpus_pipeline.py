@@ -30,7 +30,9 @@ def strip_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     A document that is left with nothing but white space goes, as does a null text and a row without an id. Of rows
     with the same id, the one with the greatest text stays.
     """
-    stripped = drop_repeated_lines(docs, with_counts=False).where(F.col("text").rlike(r"\S"))
+    # A plain filter would be pushed below the step that joins the lines, and so do that work a second time.
+    unless_blank = F.explode(F.filter(F.array("text"), lambda text: text.rlike(r"\S")))
+    stripped = drop_repeated_lines(docs, with_counts=False).withColumn("text", unless_blank)
     return stripped.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else stripped
 
 
