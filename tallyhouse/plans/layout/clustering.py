@@ -2,9 +2,11 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.functions.columns import holds
 from tallyhouse.functions.dates import day_of
@@ -87,6 +89,16 @@ def recluster(
     return written, files
 
 
+def read_files(spark: SparkSession, path: str, may_match: Column) -> DataFrame:
+    """Only those files of a clustered table whose row in its list of files meets a condition.
+
+    This spares opening the others, which Spark's reader wouldn't even skip by the range of a zone-less timestamp.
+    """
+    listed = StoredTable(spark, f"{path}_files").read().where(may_match).select("file_path").collect()
+    schema = StructType.fromJson(StoredTable(spark, path).version.schema)
+    return spark.read.load([unquote(file) for (file,) in listed], "parquet", schema)
+
+
 def clustering_depth_report(
     spark: SparkSession, data_dir: str, columns: Sequence[str] = ("order_ts", "customer_id"), real_files: bool = False
 ) -> DataFrame:

@@ -16,7 +16,7 @@ from tallyhouse.functions.numbers import ratio, sum_money
 from tallyhouse.operators.ordered import in_order, running_sum
 from tallyhouse.operators.reshape import stack
 from tallyhouse.operators.skew import stored_row_salt
-from tallyhouse.plans.layout.clustering import files_needed, publish_if_whole
+from tallyhouse.plans.layout.clustering import files_needed, publish_if_whole, read_files
 from tallyhouse.plans.layout.hilbert import curve_position
 from tallyhouse.session import run_together, settings
 from tallyhouse.sources.raw import read_table
@@ -57,9 +57,15 @@ def cluster_by_curve(
     return written, files
 
 
+def read_between(spark: SparkSession, path: str, name: str, low: Column, high: Column) -> DataFrame:
+    """The rows with one clustering column from ``low`` to ``high``, from just the files whose range overlaps that."""
+    overlaps = (F.col("least")[name] <= high) & (F.col("greatest")[name] >= low)
+    return read_files(spark, path, overlaps).where(F.col(name).between(low, high))
+
+
 def file_ranges(rows: DataFrame, file: ColumnOrName, columns: Sequence[str]) -> DataFrame:
     """For each file, its ``row_count``, and structs of the ``least`` and ``greatest`` value of each column."""
-    return rows.groupBy(column(file).alias("file")).agg(
+    return rows.groupBy(column(file).alias("file_path")).agg(
         F.count("*").alias("row_count"),
         record(**{name: F.min(name) for name in columns}).alias("least"),
         record(**{name: F.max(name) for name in columns}).alias("greatest"),

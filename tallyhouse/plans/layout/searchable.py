@@ -13,7 +13,7 @@ from functools import partial
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import all_of, record
@@ -21,7 +21,7 @@ from tallyhouse.functions.dates import within
 from tallyhouse.functions.numbers import percent
 from tallyhouse.operators.reshape import stack
 from tallyhouse.operators.sizing import rows_scanned
-from tallyhouse.plans.layout.clustering import files_needed, recluster
+from tallyhouse.plans.layout.clustering import files_needed, read_files, recluster
 from tallyhouse.session import run_together
 from tallyhouse.sources.raw import read_table
 from tallyhouse.sources.scratch import output_or_scratch
@@ -39,10 +39,12 @@ class Lookup:
     since: date | None = None
     before: date | None = None
 
-    def condition(self, table: DataFrame, time: str) -> Column:
-        """The filter, with constants of the columns' own types so that it reaches the scan. Null matches nothing."""
+    def rows(self, spark: SparkSession, path: str, time: str) -> DataFrame:
+        """The matching rows of a searchable table that is clustered by ``time``. Null matches nothing."""
+        table = read_files(spark, path, within("greatest", self.since, None) & within("least", None, self.before))
         typed = {name: F.lit(value).try_cast(table.schema[name].dataType) for name, value in self.equals.items()}
-        return all_of(F.col(name) == value for name, value in typed.items()) & within(time, self.since, self.before)
+        is_equal = all_of(F.col(name) == value for name, value in typed.items())
+        return table.where(is_equal & within(time, self.since, self.before))
 
 
 ORDER_LOOKUPS = {
@@ -100,11 +102,11 @@ def search_storage(table: StoredTable) -> DataFrame:
     return sizes.withColumn("extra_pct", percent("index_bytes", F.col("total_bytes") - F.col("index_bytes")))
 
 
-def answer_lookups(table: DataFrame, lookups: Mapping[str, Column], output_dir: str) -> DataFrame:
-    """The rows that each ``probe`` finds. The rows that it had to read for them are stored in ``lookup_costs``."""
-    if not lookups:
+def answer_lookups(table: DataFrame, found: Mapping[str, DataFrame], output_dir: str) -> DataFrame:
+    """Stack each ``probe``'s filtered scan of a table, and store how many rows it read in ``lookup_costs``."""
+    if not found:
         raise ValueError("give at least one lookup")
-    spark, found = table.sparkSession, {probe: table.where(condition) for probe, condition in lookups.items()}
+    spark = table.sparkSession
     total, *read = run_together(spark, table.count, *[partial(rows_scanned, rows) for rows in found.values()])
     costs = [
         record(probe=F.lit(probe), rows_read=F.lit(rows).cast("bigint"), table_rows=F.lit(total).cast("bigint"))
@@ -129,8 +131,8 @@ def orders_point_lookup(
     path = f"{folder}/searchable_orders"
     if not reuse_copy:
         write_searchable(read_table(spark, data_dir, "raw_orders"), path, "order_ts", SEARCH_COLUMNS)
-    orders = StoredTable(spark, path).read()
-    found = answer_lookups(orders, {name: one.condition(orders, "order_ts") for name, one in lookups.items()}, folder)
+    scans = {probe: lookup.rows(spark, path, "order_ts") for probe, lookup in lookups.items()}
+    found = answer_lookups(StoredTable(spark, path).read(), scans, folder)
     shown = ("order_id", "customer_id", "order_ts", "order_status", "amount", "product_sku")
     counted = found.groupBy("probe", F.col("_seq").alias("row_seq"), *shown).agg(F.count("*").alias("copies"))
     return counted.select("probe", "row_seq", "copies", *shown)

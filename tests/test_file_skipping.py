@@ -1,5 +1,6 @@
 """Layouts under which filters skip real files: a Hilbert curve through several columns, and Bloom filters."""
 
+from datetime import date
 from itertools import product
 from urllib.parse import urlparse
 
@@ -8,12 +9,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import moment
 from tallyhouse.operators.sizing import rows_scanned
 from tallyhouse.plans.layout import orders_multikey_cluster, orders_point_lookup
 from tallyhouse.plans.layout.hilbert import hilbert_index
-from tallyhouse.plans.layout.multikey import cluster_by_curve
+from tallyhouse.plans.layout.multikey import cluster_by_curve, read_between
 from tallyhouse.plans.layout.searchable import Lookup, answer_lookups, write_searchable
 from tallyhouse.plans.layout.sql import ORDERS_PER_FILTER_VALUE
+from tallyhouse.sources.raw import read_table
 from tests.support import assert_matches_sql, land, records, stored, tuples
 
 
@@ -40,6 +43,10 @@ def test_either_column_of_the_orders_rules_out_most_files(spark, data_dir, outpu
     for row in report.where("column_name = 'customer_id'").collect():
         enclosing = sum(low is not None and low <= int(row.filter_value) <= high for low, high, _ in ranges)
         assert (row.files_in_range, row.files_total) == (enclosing, 64)
+    week = [moment(date(2026, 3, day)) for day in (2, 9)]
+    narrow = read_between(spark, f"{output}/orders_by_time_and_customer", "order_ts", *week)
+    assert narrow.count() == read_table(spark, data_dir, "raw_orders").where(F.col("order_ts").between(*week)).count()
+    assert 0 < len(narrow.inputFiles()) < 24
     skipped = {(name, layout): share for name, layout, share in tuples(stored(spark, output, "skipped_shares"))}
     assert min(skipped["customer_id", "curve"], skipped["order_day", "curve"]) > 0.75
     assert skipped["customer_id", "time_only"] < 0.3 < 0.9 < skipped["order_day", "time_only"]
@@ -61,7 +68,8 @@ def test_bloom_filters_skip_what_ranges_cannot(spark, output):
     rows = spark.range(40_000).selectExpr("id", "md5(string(id)) AS token")
     table = write_searchable(rows, f"{output}/table", "id", ["token"], file_count=20)
     lookups = {"rare": F.expr("token = md5('123')"), "absent": F.expr("token = md5('none')")}
-    assert tuples(answer_lookups(table, lookups, output), "probe", "id") == [("rare", 123)]
+    scans = {probe: table.where(condition) for probe, condition in lookups.items()}
+    assert tuples(answer_lookups(table, scans, output), "probe", "id") == [("rare", 123)]
     absent, rare = tuples(stored(spark, output, "lookup_costs"))
     assert absent == ("absent", 0, 40_000)
     assert 0 < rare[1] < 3000
