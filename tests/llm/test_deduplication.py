@@ -111,3 +111,19 @@ def test_one_of_each_text_stays_with_its_columns(spark):
     kept = drop_exact_duplicates(with_clashing_columns(documents(spark, rows))).collect()
     assert sorted(row[:2] for row in kept) == [(1, "A"), (3, "")]
     support.assert_clashing_columns_kept(kept)
+
+
+def test_lines_equal_a_plain_count(spark):
+    random, holders = Random(0), defaultdict(set)
+    lines = ["", "ab", *(form.format(n) for n in range(40) for form in ("line é{}", " LINE é{}\r", "LINE É{}"))]
+    texts = numbered([*ODD_TEXTS, *("\n".join(random.choices(lines, k=4)) for _ in range(60))])
+    keyed = {
+        doc_id: [(line, lower_a_to_z(line).strip(" \t\v\f\r")) for line in (text or "").split("\n")]
+        for doc_id, text in texts.items()
+    }
+    for doc_id, own in keyed.items():
+        for _, key in own:
+            holders[key].add(doc_id)
+    keeper = {key: max(ids) for key, ids in holders.items() if len(key) >= 3 and len(ids) >= 4}
+    expected = {n: "\n".join(line for line, key in own if keeper.get(key, n) == n) for n, own in keyed.items()}
+    assert dict(tuples(drop_repeated_lines(documents(spark, texts), 3, 4), "doc_id", "text")) == expected
