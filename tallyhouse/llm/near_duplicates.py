@@ -27,7 +27,7 @@ TILE_SIZE = 128
 
 _OPENING_BLOCKS = 3
 _ALLOWANCE_GROWTH = 30
-_LEAST_LANE_SHARE = 4
+_ALLOWANCE_PER_LANE = 4
 _UNLIMITED = 2**31 - 1
 _ENDS = ("doc_id", "component", "other_id", "other_component")
 
@@ -118,16 +118,18 @@ class _Join:
     def sweep(self, seats: DataFrame, labels: DataFrame, allowance: int) -> tuple[DataFrame, DataFrame]:
         """Verified links between components, and each ``block`` that may hold further ones.
 
-        Each tile meets the first ``allowance`` tiles of each strip of its block, and each component has about
-        ``allowance`` promising pairs verified. Its pairs are dealt into lanes, each of which ranks its own share.
+        Each tile meets the first ``allowance`` tiles of each strip of its block, and each component has its most
+        promising pairs verified, that many or more. They are dealt into lanes, each of which ranks its own share.
         """
         large_component = F.when(F.col("weight") > self.tile_size, F.col("component"))
         seats = join_by_id(seats, labels).withColumn("strip", F.xxhash64("block", large_component))
         strips = materialize(_open_strips(seats, self.tile_size))
         compare = partial(bitmaps.compare_tiles, self.similarity, allowance)
         passing = self._paired_tiles(seats, strips, allowance).mapInArrow(compare, bitmaps.CANDIDATES)
-        lanes = min(allowance // _LEAST_LANE_SHARE + 1, shuffle_partitions(seats))
-        lane, share = F.pmod(F.xxhash64("doc_id", "other_id"), F.lit(lanes)), -(-allowance // lanes)
+        lanes = min(allowance // _ALLOWANCE_PER_LANE + 1, shuffle_partitions(seats))
+        lane = F.pmod(F.xxhash64("doc_id", "other_id"), F.lit(lanes))
+        # With a smaller share, pairs that fall in one lane by chance would cost a further sweep.
+        share = max(-(-allowance // lanes), min(allowance, _ALLOWANCE_GROWTH))
         best_first = Window.partitionBy("component", lane).orderBy(F.desc("bound"), "doc_id", "other_id")
         candidates = materialize(
             passing.withColumn("rank", F.dense_rank().over(best_first))
