@@ -11,7 +11,7 @@ from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.reshape import numbered_lines
 from tallyhouse.session import run_together
 from tallyhouse.sources import files
-from tallyhouse.sources.documents import write_documents
+from tallyhouse.sources.documents import document_name, write_documents
 from tallyhouse.sources.raw import read_payloads
 from tallyhouse.sources.schemas import TRADE_FIELDS
 from tallyhouse.sources.scratch import materialize, output_or_scratch
@@ -57,14 +57,14 @@ def _number_lines(staged: DataFrame) -> DataFrame:
 
     A line's number is its place in its split plus the lines of the file's earlier splits.
     """
-    split, line = ["_source", "file_block_start"], F.col("line")
+    split, line = ["file_path", "file_block_start"], F.col("line")
     lines = materialize(staged.withColumn("serial", F.monotonically_increasing_id()))
     counted = lines.groupBy(*split, "file_size").agg(
         F.count("*").alias("lines"),
         F.sum(F.octet_length(line) + 1).alias("bytes"),
         F.max("serial").alias("last_serial"),
     )
-    so_far = Window.partitionBy("_source").orderBy("file_block_start")
+    so_far = Window.partitionBy("file_path").orderBy("file_block_start")
     # Every line was counted with a line feed, and the reader drops a byte order mark, which has three bytes.
     ends_open = (F.sum("bytes").over(so_far) - F.col("file_size")).isin(1, -2).alias("ends_open")
     splits = counted.select(*split, "last_serial", F.sum("lines").over(so_far).alias("last_line_no"), ends_open)
@@ -80,7 +80,7 @@ def _number_lines(staged: DataFrame) -> DataFrame:
 def load_trade_files(
     spark: SparkSession, stage_dir: str, output_dir: str, on_error: str = "continue", schedule: Schedule = CATCH_UP
 ) -> StreamingQuery:
-    """Append the trades of every staged file not yet loaded to ``landed_trades``.
+    """Append the trades of every staged file not yet loaded, in subfolders too, to ``landed_trades``.
 
     Bad lines go to ``rejected_trade_lines``. Under ``continue`` the rest of their file is loaded, and under
     ``skip_file`` it goes there too, with the error ``file_skipped``. Under ``abort`` the load fails and stores
@@ -107,12 +107,25 @@ def load_trade_files(
             lambda: StoredTable(spark, f"{output_dir}/rejected_trade_lines", batch=batch).append(bad),
         )
 
-    text = spark.readStream.options(**KEEP_ALL_FILES).text(stage_dir, lineSep="\n")
-    located = text.select("value", "_metadata.file_name", "_metadata.file_block_start", "_metadata.file_size")
-    named = located.withColumnsRenamed({"value": "line", "file_name": "_source"})
+    text = spark.readStream.options(**KEEP_ALL_FILES).text(stage_dir, lineSep="\n", recursiveFileLookup=True)
+    location = [f"_metadata.{name}" for name in ("file_path", "file_block_start", "file_size")]
+    named = text.select(F.col("value").alias("line"), document_name().alias("_source"), *location)
     return for_each_batch(named, apply, output_dir, "landed_trades", schedule)
 
 
+def _stage(delivered: DataFrame, stage_dir: str) -> None:
+    """Write each ``text`` as the document ``_source``, unless the stage has that already."""
+    spark, text = delivered.sparkSession, F.col("text")
+    if files.exists(spark, stage_dir):
+        listing = spark.read.load(stage_dir, "binaryFile", recursiveFileLookup=True)
+        delivered = delivered.join(materialize(listing.select(document_name().alias("_source"))), "_source", "anti")
+        if delivered.isEmpty():
+            return
+    # A last carriage return is data, and must not join the line feed that closes the file.
+    closed = F.when(text.endswith("\r"), F.concat(text, F.lit("\r\n"))).otherwise(text)
+    write_documents(delivered, stage_dir, F.col("_source"), closed)
+
+
 def staged_trade_files_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, on_error: str = "continue"
 ) -> DataFrame:
@@ -120,10 +133,7 @@ def staged_trade_files_load(
     folder = output_or_scratch(spark, output_dir)
     payloads = read_payloads(spark, data_dir, "trade_csv")
     staged = payloads.select(F.concat("payload_id", F.lit(".csv")).alias("_source"), F.col("body").alias("text"))
-    if files.exists(spark, f"{folder}/stage"):
-        listing = spark.read.load(f"{folder}/stage", "binaryFile").select(F.col("_metadata.file_name").alias("_source"))
-        staged = staged.join(materialize(listing), "_source", "anti")
-    write_documents(staged, f"{folder}/stage", F.col("_source"), F.col("text"))
+    _stage(staged, f"{folder}/stage")
     load_trade_files(spark, f"{folder}/stage", folder, on_error)
     landed, rejected = (StoredTable(spark, f"{folder}/{name}") for name in ("landed_trades", "rejected_trade_lines"))
     lines = parse_trade_lines(numbered_lines(staged.limit(0), "text"))

@@ -13,7 +13,7 @@ from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.ordered import in_order, position
 from tallyhouse.operators.picking import top_per_group
 from tallyhouse.plans.questions.bank import is_active
-from tallyhouse.sources.documents import write_documents
+from tallyhouse.sources.exports import export_documents
 from tallyhouse.sources.partitioning import by_hash
 from tallyhouse.sources.raw import read_table
 from tallyhouse.sources.scratch import materialize, output_or_scratch
@@ -21,6 +21,8 @@ from tallyhouse.sources.stored import StoredTable
 
 QUESTIONS_PER_TOPIC = 3
 
+_CLOSING_RULE = "---"
+
 
 def placements(bank: DataFrame, *columns: str) -> DataFrame:
     """One row per placement of a question in a named session, with any further columns of the question."""
@@ -41,7 +43,7 @@ def _question_markdown() -> Column:
         paragraph("**Hint:** %s", "hint_text"),
         F.when(F.size(points) > 0, F.concat_ws("\n- ", F.lit("**Discussion Points:**"), points)),
         paragraph("**Sample Answer (facilitator):** %s", "sample_answer"),
-        F.lit("---"),
+        F.lit(_CLOSING_RULE),
     )
 
 
@@ -114,10 +116,11 @@ def reorder_session(table: StoredTable, session_name: str, question_ids: Sequenc
 
 @allowing_repeated_keys
 def session_markdown_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """List every class session, and export each as a Markdown file in the folder ``sessions``."""
+    """List every class session, and export their Markdown documents to the next numbered folder in ``sessions``."""
     sessions = materialize(session_documents(read_table(spark, data_dir, "question_bank")))
-    file_name = F.concat(path_safe_name("session_name"), F.lit(".md"))
-    write_documents(sessions, f"{output_or_scratch(spark, output_dir)}/sessions", file_name, F.col("markdown"))
+    folder = f"{output_or_scratch(spark, output_dir)}/sessions"
+    name = F.concat(path_safe_name("session_name"), F.lit(".md"))
+    export_documents(sessions, folder, name, F.col("markdown"), _CLOSING_RULE)
     return sessions
 
 

@@ -1,35 +1,28 @@
-"""Writing one named text file per row, which Spark's own writers can't do."""
+"""One named text document per row, written by Spark and so to any file system that the session can reach."""
 
-import uuid
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.sources import files
 
 
-def write_documents(rows: DataFrame, folder: str, name: Column, text: Column) -> int:
-    """Write each row's ``text`` as the UTF-8 file ``name`` in ``folder``, and return how many were written.
+def write_documents(rows: DataFrame, folder: str, name: Column, text: Column, ending: str = "\n") -> str:
+    """Write each row's ``text`` as a UTF-8 file in the next numbered subfolder, and return that number::
+
+        <folder>/000002/document=<name>/part-*.txt
 
-    Names must be distinct and path-safe. The executors write the files, each under a hidden name first, so a
-    retried task leaves no half-written document behind.
+    Names must be distinct and path-safe. Every file ends in ``ending``, which is added to a text that lacks it. The
+    documents appear all at once or not at all, and earlier ones stay as they are.
     """
     spark = rows.sparkSession
-    files.make_folder(spark, folder)
-    uri = files.qualified(spark, folder).replace("s3a://", "s3://", 1)
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = FileSystem.from_uri(uri)
-        for batch in batches:
-            for file_name, body in zip(batch["name"].to_pylist(), batch["text"], strict=True):
-                pending = f"{root}/_pending-{uuid.uuid4().hex}"
-                with system.open_output_stream(pending) as stream:
-                    stream.write(body.as_buffer())
-                system.move(pending, f"{root}/{file_name}")
-            yield pa.record_batch({"written": [batch.num_rows]})
-
-    documents = rows.select(name.alias("name"), F.coalesce(text, F.lit("")).alias("text"))
-    return documents.mapInArrow(write, "written bigint").agg(F.sum("written")).first()[0] or 0
+    body = F.when(text.endswith(ending), F.left(text, F.length(text) - len(ending))).otherwise(text)
+    documents = rows.select(name.alias("document"), body.alias("value"))
+    with files.transient_folder(spark, folder, "_documents") as staging:
+        documents.write.partitionBy("document").text(f"{staging}/whole", lineSep=ending)
+        return files.publish_numbered(spark, f"{staging}/whole", folder)
+
+
+def document_name() -> Column:
+    """In a scan of files, the name under which a document was written; for any other file, its own name."""
+    given = F.regexp_extract("_metadata.file_path", "/document=([^/]+)/[^/]+$", 1)
+    return F.when(given != "", given).otherwise(F.col("_metadata.file_name"))

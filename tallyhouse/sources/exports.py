@@ -3,10 +3,11 @@
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tallyhouse.session import run_together
 from tallyhouse.sources import files
+from tallyhouse.sources.documents import write_documents
 from tallyhouse.sources.stored import FORMAT_OPTIONS
 
 _POINTER = "LATEST"
@@ -46,11 +47,15 @@ def export_csv(
         writes = [partial(write_folder, name) for name in reports]
         writes += [partial(write_file, name) for name in single_files]
         run_together(spark, *writes)
-        number = files.next_number(spark, folder)
-        files.rename(spark, f"{staging}/whole", f"{folder}/{number}")
+        number = files.publish_numbered(spark, f"{staging}/whole", folder)
     files.write_text(spark, f"{folder}/{_POINTER}", number)
 
 
+def export_documents(rows: DataFrame, folder: str, name: Column, text: Column, ending: str = "\n") -> None:
+    """Write a document for each row, as ``write_documents`` does, and make them the folder's current export."""
+    files.write_text(rows.sparkSession, f"{folder}/{_POINTER}", write_documents(rows, folder, name, text, ending))
+
+
 def latest_export(spark: SparkSession, folder: str) -> str:
     """The folder of the current export."""
     return f"{folder}/{files.read_text(spark, f'{folder}/{_POINTER}')}"

@@ -38,12 +38,6 @@ def absolute(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """The path as a full URI, resolved against the cluster's default file system."""
-    system, location = _locate(spark, path)
-    return system.makeQualified(location).toUri().toASCIIString()
-
-
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that match a pattern."""
     system, wanted = _locate(spark, pattern)
@@ -90,6 +84,13 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise FileExistsError(f"cannot create {target}: another writer got there first")
 
 
+def publish_numbered(spark: SparkSession, finished: str, parent: str) -> str:
+    """Make a finished folder the next numbered subfolder of ``parent``, and return its number."""
+    number = next_number(spark, parent)
+    rename(spark, finished, f"{parent}/{number}")
+    return number
+
+
 def copy_file(spark: SparkSession, pattern: str, target: str) -> None:
     """Write the contents of the one file that matches a pattern to ``target``."""
     (source_system, wanted), (target_system, location) = _locate(spark, pattern), _locate(spark, target)

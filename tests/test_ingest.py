@@ -10,6 +10,7 @@ from xml.etree import ElementTree
 import pytest
 
 from tallyhouse.plans.ingest import quote_files_parse, staged_trade_files_load
+from tallyhouse.plans.ingest.trade_files import load_trade_files
 from tallyhouse.session import settings
 from tests.support import assert_same_rows, land_payloads, payloads, stored, tuples
 
@@ -127,9 +128,20 @@ def test_a_large_file_is_read_by_several_tasks_and_staged_once(spark, inbox, out
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "10k"}):
         assert_trades_match(spark, inbox, output)
     assert len(stored(spark, output, "landed_trades").inputFiles()) > 2
-    staged = Path(output, "stage/1.csv").stat().st_mtime_ns
+    staged = {file: file.stat().st_mtime_ns for file in Path(output, "stage").rglob("part-*")}
+    assert sorted(file.parent.name for file in staged) == ["document=1.csv", "document=2.csv"]
     assert_trades_match(spark, inbox, output)
-    assert Path(output, "stage/1.csv").stat().st_mtime_ns == staged
+    assert {file: file.stat().st_mtime_ns for file in Path(output, "stage").rglob("part-*")} == staged
+
+
+def test_delivered_files_of_one_name_are_numbered_apart(spark, tmp_path, output):
+    stage = tmp_path / "stage"
+    (stage / "east").mkdir(parents=True)
+    (stage / "day.csv").write_bytes(f"\ufeff{HEADER}\n{GOOD}\r\n{GOOD}\r".encode())
+    (stage / "east/day.csv").write_bytes(f"{HEADER}\r\n\r\n\r\n{GOOD}\r\n".encode())
+    load_trade_files(spark, str(stage), output)
+    assert tuples(stored(spark, output, "landed_trades"), "_source", "line_no") == [("day.csv", 2), ("day.csv", 4)]
+    assert tuples(stored(spark, output, "rejected_trade_lines"), "line_no", "line") == [(3, f"{GOOD}\r")]
 
 
 def test_sample_quote_files(spark, data_dir, output):

@@ -103,7 +103,8 @@ def test_edits_apply_in_order_and_only_once(spark, bank, output):
 def test_sessions_with_similar_names_get_their_own_files(spark, bank, output):
     documents = [markdown for (markdown,) in tuples(questions.session_markdown_export(spark, bank, output), "markdown")]
     assert documents == [f"# {name}\n\n## Q1: Is LUCK fair?\n\n---" for name in ("A B", "a/b")]
-    assert sorted(file.read_text("utf-8") for file in Path(output, "sessions").glob("a-b-*.md")) == documents
+    exported = Path(output, "sessions/000001").glob("document=a-b-*.md/part-*")
+    assert sorted(file.read_text("utf-8") for file in exported) == documents
 
 
 def test_appending_twice_adds_nothing_and_reordering_counts_from_zero(spark, bank, output):
