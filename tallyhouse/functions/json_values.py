@@ -11,9 +11,12 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import ColumnOrName, column
+from tallyhouse.functions.columns import ColumnOrName, column, holds
 from tallyhouse.session import settings
 
+# Spark's parser takes strings of this many characters and variants of 128 MiB. No text of this size exceeds either.
+ALWAYS_FITTING_BYTES = 20_000_000
+
 
 def allowing_repeated_keys(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Let a job take the last value of a key that repeats in an object, where Spark would call the text malformed.
@@ -46,6 +49,11 @@ def parse(text: ColumnOrName) -> Column:
     return F.transform(F.array(pair), first_element)[0]
 
 
+def is_too_large(text: ColumnOrName, parsed: ColumnOrName) -> Column:
+    """Whether ``parse`` gave null for a text of over ``ALWAYS_FITTING_BYTES``, which may therefore be valid JSON."""
+    return column(parsed).isNull() & holds(F.octet_length(text) > ALWAYS_FITTING_BYTES)
+
+
 def member(value: ColumnOrName, name: str) -> Column:
     """An object's field; null if it is missing or the value is no object."""
     return F.try_variant_get(value, f"$.{name}", "variant")

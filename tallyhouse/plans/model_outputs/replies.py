@@ -40,6 +40,7 @@ def extract_questions(replies: DataFrame) -> DataFrame:
     parse_error = first_label(
         {
             "no_object": ~holds(text.contains("{") & text.contains("}")),
+            "too_large": json_values.is_too_large("braced", "document"),
             "bad_json": F.col("document").isNull(),
             "no_questions": ~holds((F.size(questions) > 0) & F.forall(questions, json_values.is_object)),
         }

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import json_values
-from tallyhouse.functions.columns import all_labels, holds, record
+from tallyhouse.functions.columns import all_labels, first_label, holds, record
 from tallyhouse.functions.json_values import as_number, as_string, as_string_list, as_whole_number
 from tallyhouse.functions.numbers import growth_percent
 from tallyhouse.functions.trading import reward_to_risk
@@ -64,8 +64,12 @@ OUTPUT_SCHEMAS: dict[str, dict[str, FieldType]] = {
 
 
 def validate_outputs(payloads: DataFrame) -> DataFrame:
-    """Add ``is_valid``, the sorted ``bad_fields`` (or ``body``), and the typed fields in a struct named by kind."""
-    typed, faults = {}, [F.when(~json_values.is_object("document"), "body")]
+    """Add ``is_valid``, the sorted ``bad_fields``, and the typed fields in a struct named by kind.
+
+    If there is no object to take fields from, ``bad_fields`` is ``body`` or ``too_large``.
+    """
+    unreadable = {"too_large": json_values.is_too_large("body", "document"), "body": ~json_values.is_object("document")}
+    typed, faults = {}, [first_label(unreadable)]
     for kind, fields in OUTPUT_SCHEMAS.items():
         is_this_kind = F.col("payload_kind") == kind
         values = {name: read(json_values.member("document", name)) for name, read in fields.items()}

@@ -25,6 +25,7 @@ def parse_edits(payloads: DataFrame) -> DataFrame:
         "payload_id",
         "question_id",
         "body",
+        json_values.is_too_large("body", "edit").alias("is_too_large"),
         json_values.is_object("edit").alias("is_readable"),
         json_values.as_string(json_values.member("edit", "op")).alias("op"),
         F.coalesce(json_values.text_of(json_values.member("edit", "tags")), F.lit("")).alias("tags"),
@@ -42,6 +43,7 @@ def judge_edits(edits: DataFrame, bank: DataFrame) -> DataFrame:
     )
     reason = first_label(
         {
+            "too_large": F.col("is_too_large"),
             "malformed_body": ~F.col("is_readable"),
             "unknown_operation": ~holds(F.col("op").isin(*OPERATIONS)),
             "unknown_question": F.col("is_known").isNull(),

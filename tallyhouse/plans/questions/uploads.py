@@ -45,15 +45,17 @@ def parse_uploads(payloads: DataFrame) -> DataFrame:
         return F.coalesce(json_values.text_of(field(name)), F.lit(""))
 
     is_unreadable = F.col("items").isNull()
+    file_error = first_label({"too_large": json_values.is_too_large("body", "document"), "file": is_unreadable})
     elements = (
-        payloads.withColumn("items", json_values.as_array(json_values.parse("body")))
-        .withColumns({"is_unreadable": is_unreadable, "body": F.when(is_unreadable, F.col("body"))})
+        payloads.withColumn("document", json_values.parse("body"))
+        .withColumn("items", json_values.as_array("document"))
+        .withColumns({"file_error": file_error, "body": F.when(is_unreadable, F.col("body"))})
         .select("*", F.posexplode_outer("items").alias("index", "item"))
     )
     return elements.select(
         "payload_id",
-        F.when(F.col("is_unreadable"), 0).otherwise(F.col("index") + 1).alias("item_no"),
-        first_label({"file": F.col("is_unreadable"), "item": ~json_values.is_object("item")}).alias("malformed"),
+        F.when(present("file_error"), 0).otherwise(F.col("index") + 1).alias("item_no"),
+        F.coalesce("file_error", F.when(~json_values.is_object("item"), "item")).alias("malformed"),
         F.coalesce("body", F.to_json("item")).alias("original"),
         F.col("sent_at").alias("created_at"),
         *[json_values.as_string(field(source)).alias(name) for name, source in _REQUIRED_FIELDS.items()],
