@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.sizing import spread
 from tallyhouse.sources import files
 
 
@@ -16,7 +17,7 @@ def write_documents(rows: DataFrame, folder: str, name: Column, text: Column, en
     """
     spark = rows.sparkSession
     body = F.when(text.endswith(ending), F.left(text, F.length(text) - len(ending))).otherwise(text)
-    documents = rows.select(name.alias("document"), body.alias("value"))
+    documents = spread(rows.select(name.alias("document"), body.alias("value")), "document")
     with files.transient_folder(spark, folder, "_documents") as staging:
         documents.write.partitionBy("document").text(f"{staging}/whole", lineSep=ending)
         return files.publish_numbered(spark, f"{staging}/whole", folder)
