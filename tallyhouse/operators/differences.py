@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, IntegralType, StructField
+from pyspark.sql.types import ArrayType, AtomicType, DataType, IntegralType, MapType, StructType, VariantType
 
 from tallyhouse.functions.columns import first_label, present
 from tallyhouse.functions.numbers import or_zero
@@ -34,7 +34,8 @@ def differing_rows(
 ) -> DataFrame:
     """Each ``key`` whose rows differ, with its ``diff_type``, ``changed_columns``, and ``source`` and ``target`` rows.
 
-    The result is that of a full outer join. Values are compared exactly; null equals only null, in the key too. Both
+    The result is that of a full outer join. Values are compared exactly; null equals only null, in the key too. The
+    order of a map's entries doesn't matter, and variants are compared as JSON; neither can be part of the key. Both
     tables are read twice. They must have the same columns and types, in any order, and neither may repeat a key.
     Proving that for the source takes a shuffle of its keys, unless it is trusted; for the target it then follows.
     """
@@ -51,20 +52,22 @@ def differing_rows(
         *[F.any_value(F.when(F.col("side") == side, F.col("row")), True).alias(side) for side in sides],
         F.count_if(F.col("side") == "target").alias("in_target"),
     )
-    differing = materialize(paired.where(~F.col("source").eqNullSafe(F.col("target")) | (F.col("in_target") > 1)))
-    _refuse_repeats(differing, "target")
 
     def if_changed(name: str) -> Column:
-        return F.when(present(*sides) & ~F.col("source")[name].eqNullSafe(F.col("target")[name]), name)
+        in_source, in_target = (_comparable(F.col(side)[name], source.schema[name].dataType) for side in sides)
+        return F.when(present(*sides) & ~in_source.eqNullSafe(in_target), name)
 
+    compared = paired.withColumn("changed_columns", F.array_compact(F.array(*map(if_changed, sorted(source.columns)))))
+    differs = ~present(*sides) | (F.size("changed_columns") > 0)
+    differing = materialize(compared.where(differs | (F.col("in_target") > 1)))
+    _refuse_repeats(differing, "target")
     diff_type = first_label({f"missing_in_{side}": F.isnull(side) for side in sides}, "changed")
-    changed = F.array_compact(F.array(*map(if_changed, sorted(source.columns))))
-    return differing.select("key", diff_type.alias("diff_type"), changed.alias("changed_columns"), *sides)
+    return differing.select("key", diff_type.alias("diff_type"), "changed_columns", *sides)
 
 
 def suspect_rows(both: DataFrame) -> DataFrame:
     """Of both tables' ``side``, ``position`` and ``row``, those in the smallest ranges that are known to differ."""
-    values = [part for field in both.schema["row"].dataType for part in _hashable(field)]
+    values = [part for field in both.schema["row"].dataType for part in _hashable(field.name, field.dataType)]
     halves = [F.xxhash64(F.lit(half), *values).alias(half) for half in ("high", "low")]
     prints = materialize(both.select("position", F.expr("IF(side = 'source', 1, -1) AS surplus"), *halves))
     least, greatest, scanned = prints.agg(or_zero(F.min("position")), or_zero(F.max("position")), F.count("*")).first()
@@ -97,10 +100,34 @@ def _keyed(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return packed.select(position, F.struct(*keys), F.struct(*values.values())).toDF("position", "key", "row")
 
 
-def _hashable(field: StructField) -> tuple[Column, Column]:
+def _comparable(value: Column, kind: DataType) -> Column:
+    """A form that Spark can compare and hash: at any depth, a map as its sorted entries and a variant as JSON."""
+    match kind:
+        case VariantType():
+            return F.to_json(value)
+        case MapType():
+            entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+            return F.sort_array(_comparable(F.map_entries(value), ArrayType(entry)))
+        case ArrayType() if not _is_comparable(kind):
+            return F.transform(value, lambda element: _comparable(element, kind.elementType))
+        case StructType() if not _is_comparable(kind):
+            fields = [_comparable(value[field.name], field.dataType).alias(field.name) for field in kind]
+            return F.when(value.isNotNull(), F.struct(*fields))
+    return value
+
+
+def _is_comparable(kind: DataType) -> bool:
+    if isinstance(kind, StructType):
+        return all(_is_comparable(field.dataType) for field in kind)
+    if isinstance(kind, ArrayType):
+        return _is_comparable(kind.elementType)
+    return not isinstance(kind, MapType | VariantType)
+
+
+def _hashable(name: str, kind: DataType) -> tuple[Column, Column]:
     """Spark's hash skips nulls, at any depth, and so couldn't tell in which place one is."""
-    value = F.col("row")[field.name]
-    return value.isNull(), value if isinstance(field.dataType, AtomicType) else F.to_json(value, _EXACT_TIMES)
+    value = _comparable(F.col("row")[name], kind)
+    return value.isNull(), value if isinstance(kind, AtomicType) else F.to_json(value, _EXACT_TIMES)
 
 
 def _refuse_repeats(counted: DataFrame, side: str) -> None:

@@ -30,6 +30,21 @@ def test_every_kind_of_difference_under_a_composite_key(spark, output):
     assert [count for _, count in tuples(stored(spark, output, "difference_counts"))] == [2, 1, 1]
 
 
+def test_maps_and_variants_are_compared_by_content_at_any_depth(spark):
+    def table(*texts):
+        rows = spark.createDataFrame(enumerate(texts), "id int, text string").coalesce(1)
+        parsed = rows.selectExpr("id", "from_json(text, 'map<string, int>') AS pairs", "parse_json(text) AS document")
+        return parsed.selectExpr("*", "array(named_struct('inner', map('k', pairs))) AS nested")
+
+    source = table('{"a": 1, "b": 2}', '{"a": 1, "b": null}', "{}", None)
+    target = table('{"b": 2, "a": 1}', '{"a": null, "b": 1}', None, None)
+    found = differing_rows(source, target, ["id"], trust_source_key=True)
+    assert tuples(found, "key.id", "changed_columns", "source.pairs") == [
+        (1, ["document", "nested", "pairs"], {"a": 1, "b": None}),
+        (2, ["document", "nested", "pairs"], {}),
+    ]
+
+
 @pytest.mark.parametrize(
     ("key", "max_ranges", "most_compared"), [("id * 7 - 999", 1000, 200), ("string(id)", 1000, 200), ("id", 2, 200_000)]
 )
