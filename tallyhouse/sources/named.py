@@ -3,6 +3,7 @@
 The tables are external, and each publication has its own folder. It is built under a draft name and takes over the
 real one only when it is complete. So a failed publication changes nothing, a running query keeps its files, and a table
 may be published from itself. The names last as long as the catalog does: with Spark's in-memory one, for the session.
+Each publication keeps its definition beside its files, so a later session can attach it again, buckets and all.
 """
 
 import re
@@ -17,8 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.sizing import shuffle_partitions
 from tallyhouse.sources import files
+from tallyhouse.sources.scratch import scratch_dir
 from tallyhouse.sources.stored import FORMAT_OPTIONS, StoredTable
 
+_DEFINITION_FILE = "_definition.sql"
 _HOT_BUCKET_FACTOR = 4
 _PARTITIONS_PER_STATEMENT = 500
 
@@ -31,17 +34,43 @@ def publish_table(
     Tables with the same ``bucket_by`` columns and number of ``buckets`` (by default that of the session's shuffle
     partitions) are joined and grouped on those columns without a shuffle.
     """
-    spark, writer = rows.sparkSession, rows.write
+    spark, writer, layout = rows.sparkSession, rows.write, "USING parquet"
     if bucket_by:
         buckets = buckets or shuffle_partitions(rows)
+        quoted = [f"`{column.replace('`', '``')}`" for column in bucket_by]
         # The shuffle hashes as the buckets do, so a bucket is one file unless it is too large for one task.
-        writer = rows.hint("rebalance", buckets, *bucket_by).write.bucketBy(buckets, *bucket_by).sortBy(*bucket_by)
+        writer = rows.hint("rebalance", buckets, *quoted).write.bucketBy(buckets, *bucket_by).sortBy(*bucket_by)
+        listed = ", ".join(quoted)
+        layout += f" CLUSTERED BY ({listed}) SORTED BY ({listed}) INTO {buckets} BUCKETS"
     with _replacing(spark, name) as draft:
         folder = f"{location}/{files.next_number(spark, location)}"
         writer.saveAsTable(draft, "parquet", path=files.absolute(spark, folder))
+        files.create_text(spark, f"{folder}/{_DEFINITION_FILE}", f"({spark.table(draft).schema.toDDL()}) {layout}")
     return spark.table(name)
 
 
+def attach_table(spark: SparkSession, name: str, location: str) -> DataFrame:
+    """Give the newest complete publication under ``location`` a name in this catalog, without copying it."""
+    definitions = files.matching_paths(spark, f"{location}/*/{_DEFINITION_FILE}")
+    if not definitions:
+        raise FileNotFoundError(f"no table has been published at {location}")
+    newest = max(definitions)
+    with _replacing(spark, name) as draft:
+        folder = newest.removesuffix(f"/{_DEFINITION_FILE}")
+        spark.sql(f"CREATE TABLE {draft} {files.read_text(spark, newest)} LOCATION {_quoted(folder)}")
+    return spark.table(name)
+
+
+@contextmanager
+def bucketed(rows: DataFrame, by: Sequence[str]) -> Iterator[DataFrame]:
+    """The rows in shared scratch storage, bucketed so that a block can join them many times and never shuffle them."""
+    spark, name = rows.sparkSession, f"scratch_{uuid.uuid4().hex}"
+    try:
+        yield publish_table(rows, name, scratch_dir(spark), by)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def register_stored(table: StoredTable, name: str) -> DataFrame:
     """Make a stored table's current version readable by name, without copying it, and return it.
 

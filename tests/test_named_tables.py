@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.plans.star import catalog_tables_publish
 from tallyhouse.session import settings
-from tallyhouse.sources.named import publish_table, read_for_grouping, register_stored
+from tallyhouse.sources.named import attach_table, publish_table, read_for_grouping, register_stored
 from tallyhouse.sources.stored import StoredTable
 from tests.support import connect, plan_of, tuples
 
@@ -31,6 +31,21 @@ def test_a_table_is_replaced_even_from_itself_but_not_by_a_failed_query(spark, o
     assert earlier.count() == 3
 
 
+def test_a_catalog_that_has_lost_a_table_attaches_its_last_whole_publication(spark, output, as_if_large):
+    location = f"{output}/a folder's name"
+    with pytest.raises(FileNotFoundError):
+        attach_table(spark, "attached", location)
+    for size in (2, 9):
+        rows = spark.range(size).selectExpr("id % 3 AS `the key`", "named_struct('n', id) AS nested")
+        written = publish_table(rows, "forgotten", location, ["the key"], 3).inputFiles()
+    with pytest.raises(Exception, match="stopped"):
+        publish_table(spark.sql("SELECT int(raise_error('stopped')) AS n"), "forgotten", location)
+    spark.sql("DROP TABLE forgotten")
+    assert sorted(attach_table(spark, "attached", location).inputFiles()) == sorted(written)
+    totals = spark.sql("SELECT `the key`, sum(nested.n) FROM attached GROUP BY 1")
+    assert ("Exchange" in plan_of(totals), tuples(totals)) == (False, [(0, 9), (1, 12), (2, 15)])
+
+
 def test_a_managed_table_is_never_replaced(spark, output):
     spark.range(2).write.saveAsTable("managed_elsewhere")
     with pytest.raises(ValueError, match="not an external table"):
