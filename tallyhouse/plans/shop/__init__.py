@@ -1,5 +1,6 @@
 """The shop's orders in batch: refreshed and versioned tables, sales reports, and sharing with outsiders."""
 
+from tallyhouse.plans.shop.change_feed import orders_change_feed
 from tallyhouse.plans.shop.consumption import share_consumption_daily
 from tallyhouse.plans.shop.frozen_tables import hourly_revenue_frozen, orders_backfill_migration
 from tallyhouse.plans.shop.refreshed_tables import (
@@ -17,6 +18,7 @@ __all__ = [
     "global_running_revenue",
     "hourly_revenue_frozen",
     "orders_backfill_migration",
+    "orders_change_feed",
     "orders_incremental_upsert",
     "orders_table_versions",
     "product_ticket_sketches",

@@ -75,3 +75,26 @@ SELECT accessed_at::DATE AS usage_date, share_name, consumer, count(*) AS querie
        sum(len(list_distinct(coalesce(objects_accessed, []))))::BIGINT AS object_reads,
        sum(rows_returned)::BIGINT AS rows_returned, sum(bytes_scanned)::BIGINT AS bytes_scanned
 FROM (SELECT DISTINCT * FROM share_access_log) GROUP BY 1, 2, 3"""
+
+ORDERS_CHANGE_FEED = """
+WITH states AS (
+    SELECT run_no, order_id, amount, customer_id, order_status, order_ts, product_sku
+    FROM raw_orders JOIN (VALUES (1), (2)) runs(run_no) ON run_no = 2 OR _ingested_at < TIMESTAMP '2026-06-01'
+    WHERE order_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY run_no, order_id ORDER BY _seq DESC) = 1
+        AND order_status IS DISTINCT FROM 'returned'),
+earlier AS (SELECT * REPLACE (run_no + 1 AS run_no) FROM states WHERE run_no = 1),
+compared AS (
+    SELECT run_no, order_id,
+           CASE WHEN b.order_id IS NULL THEN 'insert' WHEN a.order_id IS NULL THEN 'delete' ELSE 'update' END AS change,
+           list_filter([
+               if(a.amount IS DISTINCT FROM b.amount, 'amount', NULL),
+               if(a.customer_id IS DISTINCT FROM b.customer_id, 'customer_id', NULL),
+               if(a.order_status IS DISTINCT FROM b.order_status, 'order_status', NULL),
+               if(a.order_ts IS DISTINCT FROM b.order_ts, 'order_ts', NULL),
+               if(a.product_sku IS DISTINCT FROM b.product_sku, 'product_sku', NULL)
+           ], lambda name: name IS NOT NULL) AS unequal,
+           (coalesce(a.amount, 0) - coalesce(b.amount, 0))::DECIMAL(38, 2) AS amount_change
+    FROM states a FULL JOIN earlier b USING (run_no, order_id))
+SELECT run_no, order_id, change, if(change = 'update', unequal, []) AS changed_columns, amount_change
+FROM compared WHERE change <> 'update' OR len(unequal) > 0"""
