@@ -1,4 +1,4 @@
-"""A stored vector index that can be added to, and searched without the source table.
+"""A stored vector index that can be kept current, and searched without the source table.
 
 A store is three tables: the ``quantiser``, the ``codes`` by cell, and the ``vectors`` by id. A query visits the cells
 closest to it, and their codes give a short list of candidates. Only the candidates' vectors are fetched, for their
@@ -7,7 +7,7 @@ exact cosines. Cells are packed into shards of bounded size, and one that many c
 
 import math
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +19,7 @@ from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.merge import insert_new
 from tallyhouse.operators.picking import greatest_per_key, top_per_group
 from tallyhouse.operators.sharded_search import search_everywhere, search_shards
+from tallyhouse.operators.snapshots import apply_snapshot
 from tallyhouse.plans.retrieval.descent import closest_rows
 from tallyhouse.plans.retrieval.kernels import true_columns
 from tallyhouse.plans.retrieval.quantiser import Quantiser, directions
@@ -46,45 +47,79 @@ class Effort:
     candidates: int
 
 
+@dataclass(frozen=True)
+class Training:
+    """A quantiser gives codes of ``code_bytes``, which must divide the dimensions, and learns from at most ``rows``."""
+
+    code_bytes: int = 32
+    rows: int = 50_000
+
+
 class VectorStore:
     """A handle on the store in a folder.
 
     Vectors have a ``vec_id``, queries a distinct ``query_id``, and both an ``embedding``. Rows without an id or a
-    usable embedding are ignored.
+    usable embedding are ignored. Every change takes effect wholly or, if it is stopped, not at all.
     """
 
     def __init__(self, spark: SparkSession, path: str, dimensions: int = DIMENSIONS) -> None:
-        self._spark, self._path = spark, path
-        self._model = StoredTable(spark, f"{path}/quantiser")
-        self._dimensions = self._model.notes.get("dimensions", dimensions)
+        self._spark, self._path, self._dimensions = spark, path, dimensions
         self._reopen()
 
-    def add(self, embeddings: DataFrame, code_bytes: int = 32, training_rows: int = 50_000) -> int:
-        """Store the vectors whose id is new, all or none, and return their number. Stored files are never rewritten.
+    @property
+    def size(self) -> int:
+        """The number of stored vectors."""
+        return sum(self._codes.notes.get("cell_sizes", ()))
 
-        The first vectors also fit the quantiser, on at most ``training_rows`` of them, with about as many cells as the
-        square root of their number. ``code_bytes`` must divide the dimensions.
+    def add(self, embeddings: DataFrame, training: Training = Training()) -> int:
+        """Store the vectors whose id is new, and return their number. Stored files aren't rewritten.
+
+        The first vectors also fit the quantiser, with about as many cells as the square root of their number.
         """
         self._reopen()
-        usable = self._usable(embeddings, "vec_id")
-        arrived = materialize(greatest_per_key(usable, ["vec_id"], F.xxhash64("embedding")))
-        new = insert_new(self._vectors, arrived.withColumn("norm", norm("embedding")))
+        new = insert_new(self._vectors, self._arrived(embeddings))
         if added := new.count():
-            if not self._model.exists:
-                self._fit(_drawn(new, "vec_id", training_rows), added, code_bytes)
-            sizes = self._codes.notes.get("cell_sizes") or [0] * len(self._quantiser.centres)
-            for cell, size in self._codes.append(self._encoded(new)).groupBy("cell").count().collect():
-                sizes[cell] += size
-            self._codes.note(cell_sizes=sizes)
-            self._codes.publish()
-            self._vectors.publish()
-        self._reopen()
+            self._index(new, training)
+            self._publish()
         return added
 
+    def remove(self, ids: DataFrame) -> int:
+        """Withdraw the vectors with any ``vec_id`` of a table, and return their number. Unknown ids are ignored."""
+        self._reopen()
+        if not (before := self.size):
+            return 0
+        gone = self._unindex(ids.select(F.col("vec_id").cast("bigint")).distinct())
+        if self.size < before:
+            self._vectors.replace(gone, self._vectors.read().limit(0))
+            self._publish()
+        return before - self.size
+
+    def sync(self, embeddings: DataFrame, training: Training = Training()) -> dict[str, int]:
+        """Make the store hold just these vectors, and count each kind of change. Only changed ones are encoded."""
+        self._reopen()
+        changes = apply_snapshot(self._vectors, self._arrived(embeddings), trust_key=True)
+        counts = dict(changes.groupBy("change").count().collect())
+        if counts.keys() - {"insert"}:
+            self._unindex(changes.where(F.isnotnull("before")).select("key.vec_id"))
+        if counts.keys() - {"delete"}:
+            self._index(changes.where(F.isnotnull("after")).select("after.*"), training)
+        if counts:
+            self._publish()
+        return counts
+
+    def refit(self, training: Training = Training()) -> None:
+        """Fit a new quantiser to the stored vectors and encode them again, once they have outgrown the old cells."""
+        self._reopen()
+        if self.size:
+            self._model.start_over()
+            self._codes.start_over()
+            self._index(self._vectors.read(), training)
+            self._publish()
+
     def search(self, queries: DataFrame, effort: Effort, count: int = 10) -> DataFrame:
         """Each query's ``count`` nearest found, or all if there are fewer, by descending exact cosine and then id."""
         asked = self._usable(queries, "query_id")
-        if not self._vectors.exists:
+        if not self.size:
             return asked.limit(0).selectExpr("query_id", "1 AS result_rank", "query_id AS vec_id", "1D AS cosine")
         distinct, copies = distinct_embeddings(asked.withColumnRenamed("query_id", "vec_id"))
         candidates = self._candidates(distinct, Effort(effort.cells, max(effort.candidates, count)))
@@ -106,7 +141,7 @@ class VectorStore:
         if not 0 < recall <= 1:
             raise ValueError(f"recall must be above 0 and at most 1, not {recall}")
         sample = materialize(_drawn(self._usable(queries, "query_id"), "query_id", sample_rows))
-        if not self._vectors.exists or sample.isEmpty():
+        if not self.size or sample.isEmpty():
             return Effort(1, count)
         truth = materialize(self.search_exactly(sample, count))
         cells = lookup_join(self._codes.read().drop("code"), truth, ["vec_id"]).join(sample, "query_id").toArrow()
@@ -119,7 +154,7 @@ class VectorStore:
 
     def search_exactly(self, queries: DataFrame, count: int = 10) -> DataFrame:
         """Each query's true nearest, by comparing it with every stored vector, a block of queries at a time."""
-        if not self._vectors.exists:
+        if not self.size:
             return self.search(queries, Effort(1, count))
         vectors = self._vectors.read().selectExpr("vec_id AS id", "embedding")
         probes = materialize(self._usable(queries, "query_id").toDF("id", "embedding"))
@@ -129,12 +164,44 @@ class VectorStore:
         return best.selectExpr("id AS query_id", "rank AS result_rank", "other AS vec_id", "cosine")
 
     def _reopen(self) -> None:
-        """The vectors are published last, so the codes of an addition that was stopped before then don't count."""
+        """The vectors are published last, so the codes and quantiser of a change that was stopped don't count."""
         spark, path = self._spark, self._path
         key = ["vec_id"]
         self._vectors = StoredTable(spark, f"{path}/vectors", key, by_id("vec_id"), draft=True, sort_by=key)
         batch = self._vectors.version.number
-        self._codes = StoredTable(spark, f"{path}/codes", ["cell"], by_hash("cell"), batch=batch, draft=True)
+        self._codes = StoredTable(spark, f"{path}/codes", ["cell", *key], by_hash("cell"), batch=batch, draft=True)
+        self._model = StoredTable(spark, f"{path}/quantiser", batch=batch)
+        self._dimensions = self._model.notes.get("dimensions", self._dimensions)
+        self._fitted: Quantiser | None = None
+
+    def _publish(self) -> None:
+        try:
+            self._codes.publish()
+            self._vectors.publish()
+        finally:
+            self._reopen()
+
+    def _arrived(self, embeddings: DataFrame) -> DataFrame:
+        one_each = greatest_per_key(self._usable(embeddings, "vec_id"), ["vec_id"], F.xxhash64("embedding"))
+        return materialize(one_each).withColumn("norm", norm("embedding"))
+
+    def _index(self, vectors: DataFrame, training: Training) -> None:
+        if not self._model.exists:
+            self._fit(_drawn(vectors, "vec_id", training.rows), vectors.count(), training.code_bytes)
+        self._resize_cells(self._codes.append(self._encoded(vectors)), 1)
+
+    def _unindex(self, ids: DataFrame) -> DataFrame:
+        """Drop the codes of some ids, and return the ``cell`` and ``vec_id`` of those that had one."""
+        gone = materialize(lookup_join(self._codes.read().drop("code"), ids, ["vec_id"], "semi"))
+        self._codes.replace(gone, self._codes.read().limit(0))
+        self._resize_cells(gone, -1)
+        return gone
+
+    def _resize_cells(self, codes: DataFrame, sign: int) -> None:
+        sizes = list(self._codes.notes.get("cell_sizes") or [0] * len(self._quantiser.centres))
+        for cell, count in codes.groupBy("cell").count().collect():
+            sizes[cell] += sign * count
+        self._codes.note(cell_sizes=sizes)
 
     def _usable(self, rows: DataFrame, name: str) -> DataFrame:
         typed = rows.select(F.col(name).cast("bigint"), F.col("embedding").cast("array<float>"))
@@ -146,10 +213,13 @@ class VectorStore:
         fitted = Quantiser.fit(points, min(math.isqrt(4 * total), len(points) // _LEAST_ROWS_PER_CELL + 1), code_bytes)
         arrays = pa.table({name: [values.tolist()] for name, values in vars(fitted).items()})
         self._model.overwrite(self._spark.createDataFrame(arrays), dimensions=self._dimensions)
+        self._fitted = None
 
-    @cached_property
+    @property
     def _quantiser(self) -> Quantiser:
-        return Quantiser(*(np.array(values, np.float32) for values in self._model.read().first()))
+        if self._fitted is None:
+            self._fitted = Quantiser(*(np.array(values, np.float32) for values in self._model.read().first()))
+        return self._fitted
 
     def _encoded(self, vectors: DataFrame) -> DataFrame:
         quantiser = self._quantiser

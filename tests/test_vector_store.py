@@ -7,7 +7,7 @@ import numpy as np
 from tallyhouse.plans.retrieval import store, vector_store_recall
 from tallyhouse.plans.retrieval.store import Effort, VectorStore
 from tallyhouse.sources.raw import read_table
-from tests.support import crash_on_publishing, stored
+from tests.support import crash_on_publishing, stored, tuples
 from tests.vectors import assert_nearest, blobs, directions, land_vectors
 
 
@@ -54,3 +54,34 @@ def test_a_store_grows_from_nothing_through_a_stop_and_never_takes_an_id_twice(s
     assert sorted(Path(output).glob("*/versions/*")) == published
     assert first_files < set(stored(spark, output, "codes").inputFiles())
     assert_nearest(VectorStore(spark, output).search(queries, least), vectors, vectors, recall=1)
+
+
+def test_a_store_follows_its_source_through_updates_and_removals(spark, inbox, output):
+    before, _ = blobs(8, 8, 1)
+    after = directions(land_vectors(f"{inbox}-after", [-before[0], *before[1:6]]))
+    land_vectors(inbox, before)
+    first, second = (read_table(spark, folder, "embeddings") for folder in (inbox, f"{inbox}-after"))
+    queries, kept = as_queries(spark, f"{inbox}-after"), VectorStore(spark, output)
+    kept.add(first.where("vec_id != 3"))
+    with crash_on_publishing("vectors"):
+        kept.remove(first)
+    assert kept.size == 7
+    assert kept.sync(second) == {"insert": 1, "update": 1, "delete": 2}
+    assert tuples(stored(spark, output, "codes"), "vec_id") == [(vec_id,) for vec_id in after]
+    assert_nearest(VectorStore(spark, output).search(queries, Effort(1, 1)), after, after, recall=1)
+    assert (kept.remove(first.where("vec_id > 5")), kept.remove(first.union(first))) == (0, 6)
+    assert kept.search(queries, kept.tune(queries)).isEmpty()
+    assert stored(spark, output, "vectors").isEmpty()
+
+
+def test_an_outgrown_quantiser_is_replaced_together_with_its_codes(spark, inbox, output):
+    vectors = directions(land_vectors(inbox, blobs(600, 20, 0.3)[0]))
+    rows, grown = read_table(spark, inbox, "embeddings"), VectorStore(spark, output)
+    assert (grown.add(rows.where("vec_id < 3")), grown.add(rows)) == (3, 597)
+    queries, asked = as_queries(spark, inbox).where("query_id < 30"), {n: vectors[n] for n in range(30)}
+    with crash_on_publishing("codes"):
+        grown.refit()
+    assert_nearest(VectorStore(spark, output).search(queries, Effort(1, 40)), asked, vectors)
+    grown.refit()
+    assert (grown.size, stored(spark, output, "codes").select("cell").distinct().count() > 10) == (600, True)
+    assert_nearest(grown.search(queries, Effort(3, 40)), asked, vectors)
