@@ -4,6 +4,7 @@ from tallyhouse.plans.layout.clustering import clustering_depth_report, orders_r
 from tallyhouse.plans.layout.lookup_index import lookup_index_build
 from tallyhouse.plans.layout.multikey import orders_multikey_cluster
 from tallyhouse.plans.layout.pruning import block_pruning_report
+from tallyhouse.plans.layout.range_scans import orders_range_scan
 from tallyhouse.plans.layout.searchable import orders_point_lookup
 
 __all__ = [
@@ -12,5 +13,6 @@ __all__ = [
     "lookup_index_build",
     "orders_multikey_cluster",
     "orders_point_lookup",
+    "orders_range_scan",
     "orders_recluster",
 ]

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -55,9 +56,32 @@ def files_needed(rows: DataFrame, at_least: int) -> int:
     return max(at_least, math.ceil(estimated_bytes(rows) / TARGET_FILE_BYTES))
 
 
-def publish_if_whole(source: DataFrame, table: StoredTable, listing: StoredTable) -> None:
-    """Publish the drafts of a rewritten table and of its list of files, unless rows were lost or gained."""
-    expected, found = source.count(), listing.read().agg(or_zero(F.sum("row_count"))).first()[0]
+def open_drafts(spark: SparkSession, path: str, batch: str | None, **layout: Any) -> tuple[StoredTable, StoredTable]:
+    """Drafts of a clustered table and of its list of files: empty, or as they were before the named ``batch``."""
+    table = StoredTable(spark, path, batch=batch, draft=True, **layout)
+    listing = StoredTable(spark, f"{path}_files", batch=batch, draft=True)
+    if batch is None:
+        table.start_over()
+        listing.start_over()
+    return table, listing
+
+
+def refuse_other_layout(table: StoredTable, rows: DataFrame, columns: Sequence[str]) -> None:
+    """Raise unless rows that are clustered by these columns can be added to the table and its list of files."""
+    if table.exists and (table.notes.get("clustered_by"), table.read().dtypes) != (list(columns), rows.dtypes):
+        raise ValueError(f"a batch must have the columns of {table.path}, and be clustered by the same ones")
+
+
+def files_to_add(rows: DataFrame, listing: StoredTable, at_least: int) -> int:
+    """Like ``files_needed``, but a small batch isn't cut finer than the files that are listed already."""
+    usual_rows = listing.read().agg(F.max("row_count")).first()[0] if listing.exists else None
+    needed = files_needed(rows, at_least)
+    return min(needed, rows.count() // usual_rows + 1) if usual_rows else needed
+
+
+def publish_if_whole(source: DataFrame, new_files: DataFrame, table: StoredTable, listing: StoredTable) -> None:
+    """Publish the drafts of a table and of its list of files, unless the new files have lost or gained rows."""
+    expected, found = source.count(), new_files.agg(or_zero(F.sum("row_count"))).first()[0]
     if found != expected:
         raise RuntimeError(f"the clustered copy has {found} rows instead of {expected}, and was not published")
     table.publish()
@@ -65,28 +89,36 @@ def publish_if_whole(source: DataFrame, table: StoredTable, listing: StoredTable
 
 
 def recluster(
-    rows: DataFrame, path: str, key: str, file_count: int | None = None, options: dict[str, str] | None = None
+    rows: DataFrame,
+    path: str,
+    key: str,
+    file_count: int | None = None,
+    options: dict[str, str] | None = None,
+    batch: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Store the rows as sorted files of similar size with consecutive ranges of ``key``, nulls first.
 
-    Returns the new table, and the list of its files that is stored beside it as ``<path>_files``. A value too
-    frequent for one file continues into the next. Nothing is published unless the row count is unchanged.
+    Returns the table, and the list of its files that is stored beside it as ``<path>_files``. A value too frequent
+    for one file continues into the next. Nothing is published unless the row count is unchanged.
+
+    The rows of a named ``batch`` are added to the table, clustered among themselves, and must have its columns and
+    key. Giving the newest batch's name again replaces that batch, so a rerun doubles nothing.
     """
-    spark = rows.sparkSession
-    file_count = file_count or files_needed(rows, MIN_FILES)
-    table = StoredTable(spark, path, draft=True, sort_by=[key], options=options)
-    listing = StoredTable(spark, f"{path}_files", draft=True)
+    table, listing = open_drafts(rows.sparkSession, path, batch, sort_by=[key], options=options)
+    refuse_other_layout(table, rows, [key])
+    file_count = file_count or files_to_add(rows, listing, MIN_FILES)
     ranged = rows.withColumn("_salt", stored_row_salt(rows)).repartitionByRange(file_count, key, "_salt")
-    written = table.overwrite(ranged.drop("_salt"))
+    written = table.append(ranged.drop("_salt"), clustered_by=[key])
     contents = (
         in_file_blocks(written)
         .groupBy(F.col("block").alias("file_path"))
         .agg(F.count("*").alias("row_count"), F.min(key).alias("least"), F.max(key).alias("greatest"))
     )
     # A file is named after its range partition; the length comes first for numbers that outgrow their padding.
-    files = listing.overwrite(in_order(contents, [], [F.length("file_path"), "file_path"], file_no=position()))
-    publish_if_whole(rows, table, listing)
-    return written, files
+    numbered = in_order(contents, [], [F.length("file_path"), "file_path"], file_no=position())
+    earlier = listing.read().count() if listing.exists else 0
+    publish_if_whole(rows, listing.append(numbered.withColumn("file_no", F.col("file_no") + earlier)), table, listing)
+    return table.read(), listing.read()
 
 
 def read_files(spark: SparkSession, path: str, may_match: Column) -> DataFrame:

@@ -6,22 +6,29 @@ of about the square root of the number of files.
 
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import ColumnOrName, column, present, record
+from tallyhouse.functions.columns import ColumnOrName, all_of, column, present, record
 from tallyhouse.functions.dates import day_of
 from tallyhouse.functions.numbers import ratio, sum_money
 from tallyhouse.operators.ordered import in_order, running_sum
 from tallyhouse.operators.reshape import stack
 from tallyhouse.operators.skew import stored_row_salt
-from tallyhouse.plans.layout.clustering import files_needed, publish_if_whole, read_files
+from tallyhouse.plans.layout.clustering import (
+    files_to_add,
+    open_drafts,
+    publish_if_whole,
+    read_files,
+    refuse_other_layout,
+)
 from tallyhouse.plans.layout.hilbert import curve_position
 from tallyhouse.session import run_together, settings
 from tallyhouse.sources.raw import read_table
 from tallyhouse.sources.scratch import materialize, output_or_scratch
-from tallyhouse.sources.stored import StoredTable, write_tables
+from tallyhouse.sources.stored import write_tables
 
 MIN_FILES = 64
 
@@ -36,31 +43,44 @@ _WRITE_SETTINGS = {
 
 
 def cluster_by_curve(
-    rows: DataFrame, path: str, columns: Sequence[str], file_count: int | None = None
+    rows: DataFrame,
+    path: str,
+    columns: Sequence[str],
+    file_count: int | None = None,
+    batch: str | None = None,
+    **notes: Any,
 ) -> tuple[DataFrame, DataFrame]:
     """Store the rows as files of similar size, each of which has a narrow range of every one of the columns.
 
-    Returns the new table, and the list of its files that is stored beside it as ``<path>_files``. Nothing is published
-    unless the row count is unchanged.
+    Returns the table, and the list of its files that is stored beside it as ``<path>_files``, last and with the notes.
+    Nothing is published unless the row count is unchanged. A named ``batch`` is added, as in ``recluster``.
     """
     if len(set(columns)) < 2:
         raise ValueError("a curve needs two or more columns; for one, use recluster")
     spark = rows.sparkSession
-    table, listing = (StoredTable(spark, name, draft=True) for name in (path, f"{path}_files"))
+    table, listing = open_drafts(spark, path, batch)
+    refuse_other_layout(table, rows, columns)
     salted = rows.withColumn("_salt", stored_row_salt(rows))
     placed = salted.withColumn("_place", curve_position(rows, columns, F.col("_salt")))
-    ranged = placed.repartitionByRange(file_count or files_needed(rows, MIN_FILES), "_place", "_salt")
+    ranged = placed.repartitionByRange(file_count or files_to_add(rows, listing, MIN_FILES), "_place", "_salt")
     with settings(spark, _WRITE_SETTINGS):
-        written = table.overwrite(ranged.sortWithinPartitions("_place").drop("_place", "_salt"))
-    files = listing.overwrite(file_ranges(written, F.col("_metadata.file_path"), columns))
-    publish_if_whole(rows, table, listing)
-    return written, files
+        written = table.append(ranged.sortWithinPartitions("_place").drop("_place", "_salt"), clustered_by=columns)
+    new_files = listing.append(file_ranges(written, F.col("_metadata.file_path"), columns), **notes)
+    publish_if_whole(rows, new_files, table, listing)
+    return table.read(), listing.read()
+
+
+def read_within(spark: SparkSession, path: str, ranges: Mapping[str, Sequence[Column]]) -> DataFrame:
+    """The rows with each of some clustering columns in a closed range, from just the files that overlap them all."""
+    least, greatest = F.col("least"), F.col("greatest")
+    overlaps = all_of((least[name] <= high) & (greatest[name] >= low) for name, (low, high) in ranges.items())
+    is_within = all_of(F.col(name).between(*ends) for name, ends in ranges.items())
+    return read_files(spark, path, overlaps).where(is_within)
 
 
 def read_between(spark: SparkSession, path: str, name: str, low: Column, high: Column) -> DataFrame:
     """The rows with one clustering column from ``low`` to ``high``, from just the files whose range overlaps that."""
-    overlaps = (F.col("least")[name] <= high) & (F.col("greatest")[name] >= low)
-    return read_files(spark, path, overlaps).where(F.col(name).between(low, high))
+    return read_within(spark, path, {name: (low, high)})
 
 
 def file_ranges(rows: DataFrame, file: ColumnOrName, columns: Sequence[str]) -> DataFrame:

@@ -21,7 +21,7 @@ from tallyhouse.functions.dates import within
 from tallyhouse.functions.numbers import percent
 from tallyhouse.operators.reshape import stack
 from tallyhouse.operators.sizing import rows_scanned
-from tallyhouse.plans.layout.clustering import files_needed, read_files, recluster
+from tallyhouse.plans.layout.clustering import files_to_add, open_drafts, read_files, recluster
 from tallyhouse.session import run_together
 from tallyhouse.sources.raw import read_table
 from tallyhouse.sources.scratch import output_or_scratch
@@ -63,13 +63,16 @@ def write_searchable(
     columns: Sequence[str],
     file_count: int | None = None,
     false_positives: float = 0.001,
+    batch: str | None = None,
 ) -> DataFrame:
     """Store the rows clustered by one column and searchable by equality on others, and return the table.
 
     A lookup reads about the share ``false_positives`` of the row groups that don't have its value. What that costs is
-    stored as ``<path>_storage``.
+    stored as ``<path>_storage``. A named ``batch`` is added, as in ``recluster``, and has its own row there.
     """
-    file_count = file_count or files_needed(rows, MIN_FILES)
+    spark = rows.sparkSession
+    _, listing = open_drafts(spark, path, batch)
+    file_count = file_count or files_to_add(rows, listing, MIN_FILES)
     total, *distinct = rows.agg(F.count("*"), *map(F.approx_count_distinct, columns)).first()
     options = {}
     for name, values in zip(columns, distinct, strict=True):
@@ -78,13 +81,16 @@ def write_searchable(
         options[f"parquet.bloom.filter.fpp#{name}"] = str(false_positives)
     # Parquet's own limit would leave the filter of a large row group too full to rule anything out.
     options["parquet.bloom.filter.max.bytes"] = str(32 * 1024**2)
-    table, _ = recluster(rows, path, cluster_by, file_count, options)
-    StoredTable(rows.sparkSession, f"{path}_storage").overwrite(search_storage(StoredTable(rows.sparkSession, path)))
+    table, _ = recluster(rows, path, cluster_by, file_count, options, batch)
+    storage = StoredTable(spark, f"{path}_storage", batch=batch)
+    if batch is None:
+        storage.start_over()
+    storage.append(search_storage(StoredTable(spark, path)))
     return table
 
 
 def search_storage(table: StoredTable) -> DataFrame:
-    """A Parquet table's ``total_bytes``, and the ``index_bytes`` among them: its Bloom filters and page indexes."""
+    """The ``total_bytes`` of a table's newest write, and the ``index_bytes`` of its Bloom filters and page indexes."""
 
     @F.arrow_udf("bigint")
     def data_bytes(footers: pa.Array) -> pa.Array:
@@ -95,7 +101,7 @@ def search_storage(table: StoredTable) -> DataFrame:
     # A file is a 4-byte mark, the data, the indexes, a footer, its length in 4 bytes from low to high, and the mark.
     footer_length = F.conv(F.hex(F.concat(*[F.substring("content", -at, 1) for at in (5, 6, 7, 8)])), 16, 10)
     tail = footer_length.cast("int") + 8
-    contents = table.spark.read.load([f"{table.path}/{folder}" for folder in table.version.folders], "binaryFile")
+    contents = table.spark.read.load(f"{table.path}/{max(table.version.folders)}", "binaryFile")
     footers = contents.select("length", F.substring("content", -tail, tail).alias("footer"))
     indexes = F.sum(F.col("length") - 4 - data_bytes("footer") - F.length("footer"))
     sizes = footers.agg(F.count("*").alias("files"), F.sum("length").alias("total_bytes"), indexes.alias("index_bytes"))

@@ -84,3 +84,12 @@ WHERE CASE probe
     WHEN 'cancelled' THEN order_status = 'cancelled'
     ELSE customer_id = 1042 AND date_trunc('month', order_ts) = '2026-06-01' END
 GROUP BY ALL"""
+
+ORDERS_RANGE_SCAN = """
+SELECT probe, order_status, count(*) AS row_count, sum(amount) AS amount_total
+FROM raw_orders, (VALUES ('week'), ('customers'), ('customers_june')) probes(probe)
+WHERE CASE probe
+    WHEN 'week' THEN order_ts BETWEEN '2026-03-02' AND '2026-03-09'
+    WHEN 'customers' THEN customer_id BETWEEN 1000 AND 1050
+    ELSE customer_id BETWEEN 1000 AND 1050 AND order_ts BETWEEN '2026-06-01' AND '2026-07-01' END
+GROUP BY ALL"""

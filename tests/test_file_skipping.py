@@ -1,6 +1,6 @@
 """Layouts under which filters skip real files: a Hilbert curve through several columns, and Bloom filters."""
 
-from datetime import date
+from datetime import date, datetime
 from itertools import product
 from urllib.parse import urlparse
 
@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import moment
 from tallyhouse.operators.sizing import rows_scanned
-from tallyhouse.plans.layout import orders_multikey_cluster, orders_point_lookup
+from tallyhouse.plans.layout import orders_multikey_cluster, orders_point_lookup, orders_range_scan
 from tallyhouse.plans.layout.hilbert import hilbert_index
 from tallyhouse.plans.layout.multikey import cluster_by_curve, read_between
+from tallyhouse.plans.layout.range_scans import TABLE
 from tallyhouse.plans.layout.searchable import Lookup, answer_lookups, write_searchable
-from tallyhouse.plans.layout.sql import ORDERS_PER_FILTER_VALUE
+from tallyhouse.plans.layout.sql import ORDERS_PER_FILTER_VALUE, ORDERS_RANGE_SCAN
 from tallyhouse.sources.raw import read_table
-from tests.support import assert_matches_sql, land, records, stored, tuples
+from tests.support import assert_matches_sql, crash_on_publishing, land, records, stored, tuples
 
 
 def local_files(table):
@@ -87,3 +88,28 @@ def test_later_lookups_need_only_the_searchable_copy(spark, inbox, output):
     lookups = {"new": Lookup({"order_status": "new"}), "null": Lookup({"order_status": None})}
     found = orders_point_lookup(spark, "nowhere", output, lookups, reuse_copy=True)
     assert tuples(found, "probe", "row_seq", "copies") == [("new", 1, 2)]
+
+
+def test_a_clustered_table_grows_through_a_stop_and_a_rerun_and_keeps_its_files(spark, tiny_dir, output):
+    orders_range_scan(spark, tiny_dir, output, cutoffs=[datetime(2026, 5, 1)])
+    first_files = set(stored(spark, output, TABLE).inputFiles())
+    with crash_on_publishing(f"{TABLE}_files", after=1):
+        orders_range_scan(spark, tiny_dir, output, cutoffs=[None, datetime(2026, 6, 1)])
+    assert_matches_sql(orders_range_scan(spark, tiny_dir, output), ORDERS_RANGE_SCAN, tiny_dir)
+    assert tuples(stored(spark, output, TABLE)) == tuples(read_table(spark, tiny_dir, "raw_orders"))
+    assert first_files < set(stored(spark, output, TABLE).inputFiles())
+    costs = {probe: read / total for probe, read, total in tuples(stored(spark, output, "lookup_costs"))}
+    assert max(costs["week"], costs["customers_june"]) < 0.4
+
+
+def test_a_batch_is_searchable_once_however_often_it_is_added(spark, output):
+    rows, path = spark.range(4000).selectExpr("id", "md5(string(id)) AS token"), f"{output}/table"
+    write_searchable(rows.where("id < 3000"), path, "id", ["token"], file_count=2)
+    for _ in range(2):
+        table = write_searchable(rows.where("id >= 3000"), path, "id", ["token"], batch="second")
+    assert tuples(Lookup({"token": rows.tail(1)[0].token}).rows(spark, path, "id"), "id") == [(3999,)]
+    assert (table.count(), rows_scanned(table.where("token = md5('none')"))) == (4000, 0)
+    assert tuples(stored(spark, output, "table_files"), "file_no") == [(1,), (2,), (3,)]
+    assert tuples(stored(spark, output, "table_storage"), "files") == [(1,), (2,)]
+    with pytest.raises(ValueError, match="clustered by the same"):
+        write_searchable(rows, path, "token", ["id"], batch="third")
