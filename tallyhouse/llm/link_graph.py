@@ -4,8 +4,15 @@ Good sites seldom link to bad ones. So trust flows along the links from trusted
 from blocked seeds: each is a personalised PageRank. A host's score is its own seed weight plus, damped, an equal share
 of the score of each host that passes it on. Scores aren't divided by their total, so that a threshold means the same
 in a crawl of any size.
+
+The links are shuffled into buckets once, as lists of bounded length. Every step then moves only scores, and a host that
+a third of the web links to has its lists in many buckets.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,9 +20,15 @@ from tallyhouse.functions.columns import record
 from tallyhouse.functions.text import lower_ascii
 from tallyhouse.llm.corpus import look_up, text_or_empty
 from tallyhouse.operators.reshape import stack
+from tallyhouse.sources.named import bucketed
 from tallyhouse.sources.scratch import materialize
 
 SCORES = ("trust", "distrust")
+# The hosts to which one host passes a score are cut into lists of about this many.
+HOSTS_PER_LIST = 4096
+
+_SENDER = ["host", "kind"]
+_LIST = [*_SENDER, "list_no"]
 
 # Comments, scripts and styles are matched only to be stepped over; the second group is an anchor's attributes.
 _ANCHOR = r"(?is)<(?:!--.*?(?:-->|\z)|(script|style)\b.*?(?:</\1|\z)|a(\s[^<>]*+))"
@@ -42,24 +55,50 @@ def propagate(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, toleran
         raise ValueError("damping must be between 0 and 1, and tolerance positive")
     weights = F.array(*[record(kind=F.lit(kind), mass=F.col(kind).cast("double")) for kind in SCORES])
     steps = [materialize(seeds.select("host", F.inline(weights)).where(F.isnotnull("host") & (F.col("mass") > 0)))]
-    arcs, fan_outs = _arcs(edges)
     seeded = moving = _totals(steps[0])
-    while any(mass > tolerance * seeded[kind] for kind, mass in moving.items()):
-        shares = steps[-1].join(fan_outs, ["host", "kind"]).withColumn("mass", damping * F.col("mass") / F.col("count"))
-        passed = look_up(arcs, shares, ["host", "kind"]).groupBy(F.col("next").alias("host"), "kind")
-        steps.append(materialize(passed.agg(F.sum("mass").alias("mass"))))
-        moving = _totals(steps[-1])
+    with stored_graph(edges) as graph:
+        while any(mass > tolerance * seeded[kind] for kind, mass in moving.items()):
+            steps.append(materialize(graph.pass_on(steps[-1], damping)))
+            moving = _totals(steps[-1])
     scores = [F.sum(F.when(F.col("kind") == kind, F.col("mass")).otherwise(0.0)).alias(kind) for kind in SCORES]
     return stack(steps).groupBy("host").agg(*scores)
 
 
-def _arcs(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The ``next`` hosts to which each ``host`` passes each ``kind`` of score, and their ``count``."""
+@dataclass(frozen=True)
+class Graph:
+    """The ``lists`` of hosts to which each host passes each kind of score, and the ``hubs`` that have several."""
+
+    lists: DataFrame
+    hubs: DataFrame
+
+    def pass_on(self, masses: DataFrame, damping: float) -> DataFrame:
+        """The ``mass`` of each ``kind`` that each ``host`` receives when these masses go one link further."""
+        copies = _with_list_count(masses, self.hubs).withColumn("list_no", F.explode(F.sequence(F.lit(1), "lists")))
+        share = (damping * F.col("mass") / F.col("fan_out")).alias("mass")
+        passed = self.lists.join(copies, _LIST).select(F.explode("receivers").alias("host"), "kind", share)
+        return passed.groupBy(*_SENDER).agg(F.sum("mass").alias("mass"))
+
+
+@contextmanager
+def stored_graph(edges: DataFrame) -> Iterator[Graph]:
+    """The graph of some edges, in shared storage for the length of a block."""
     links = edges.select("source", "target").where(F.col("source") != F.col("target")).distinct()
     forward = record(host=F.col("source"), kind=F.lit("trust"), next=F.col("target"))
     backward = record(host=F.col("target"), kind=F.lit("distrust"), next=F.col("source"))
     arcs = materialize(links.select(F.inline(F.array(forward, backward))))
-    return arcs, materialize(arcs.groupBy("host", "kind").count())
+    fan_outs = arcs.groupBy(*_SENDER).agg(F.count("*").alias("hub_size"))
+    hubs = materialize(fan_outs.withColumn("lists", F.ceil(F.col("hub_size") / HOSTS_PER_LIST)).where("lists > 1"))
+    lists = (
+        _with_list_count(arcs, hubs)
+        .groupBy(*_SENDER, (F.pmod(F.xxhash64("next"), "lists") + 1).alias("list_no"))
+        .agg(F.collect_list("next").alias("receivers"), F.coalesce(F.max("hub_size"), F.count("*")).alias("fan_out"))
+    )
+    with bucketed(lists, _LIST) as stored:
+        yield Graph(stored, hubs.drop("hub_size"))
+
+
+def _with_list_count(senders: DataFrame, hubs: DataFrame) -> DataFrame:
+    return look_up(senders, hubs, _SENDER, "left").fillna({"lists": 1})
 
 
 def _totals(masses: DataFrame) -> dict[str, float]:

@@ -3,13 +3,14 @@
 import numpy as np
 import pytest
 
-from tallyhouse.llm import page_verdicts
+from tallyhouse.llm import link_graph, page_verdicts
 from tallyhouse.llm.jobs import URL_RULES
-from tallyhouse.llm.link_graph import linked_hosts, propagate
+from tallyhouse.llm.link_graph import linked_hosts, propagate, stored_graph
 from tallyhouse.llm.sql import PAGES_WITH_RULES
 from tallyhouse.llm.url_filter import judge_urls
+from tallyhouse.sources.scratch import materialize
 from tests.llm.support import assert_clashing_columns_kept, with_clashing_columns
-from tests.support import assert_matches_sql, tuples
+from tests.support import assert_matches_sql, plan_of, tuples
 
 
 def judged(spark, pages, rules):
@@ -25,7 +26,8 @@ def linking(*hosts):
     return "".join(f'<a href="https://{host}/page">more</a>' for host in hosts)
 
 
-def test_scores_solve_the_pagerank_equations(spark):
+def test_scores_solve_the_pagerank_equations(spark, monkeypatch):
+    monkeypatch.setattr(link_graph, "HOSTS_PER_LIST", 4)
     random, size, damping = np.random.default_rng(0), 40, 0.3
     links = random.random((size, size)) < 0.06
     links[:, 0], links[1] = True, False
@@ -47,6 +49,20 @@ def test_scores_solve_the_pagerank_equations(spark):
         assert scores[:, kind] == pytest.approx(solution, abs=1e-4)
 
 
+def test_a_step_leaves_the_links_in_their_buckets_and_a_hub_is_spread_over_them(spark, monkeypatch, as_if_large):
+    monkeypatch.setattr(link_graph, "HOSTS_PER_LIST", 100)
+    edges = spark.range(10_000).selectExpr("string(id) AS source", "'hub' AS target")
+    with stored_graph(edges) as graph:
+        step = graph.pass_on(materialize(spark.sql("SELECT 'hub' host, 'distrust' kind, 2D mass")), 0.5)
+        # Spark reads by bucket only where that spares the scan a shuffle.
+        assert "Bucketed: true" in plan_of(step)
+        assert tuples(step.groupBy("mass").count()) == [(1 / 10_000, 10_000)]
+        hub_lists = graph.lists.where("host = 'hub'").selectExpr("size(receivers) size", "_metadata.file_name file")
+        longest, files = hub_lists.selectExpr("max(size)", "count(DISTINCT file)").first()
+        assert (longest < 150, files) == (True, 8)
+    assert spark.catalog.listTables(pattern="scratch_*") == []
+
+
 def test_hosts_without_a_rule_are_judged_by_their_links(spark, as_if_large):
     sites = {
         "library.good": (linking("blog.test", "reporter.test"), "allow"),
