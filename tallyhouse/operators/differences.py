@@ -65,6 +65,12 @@ def differing_rows(
     return differing.select("key", diff_type.alias("diff_type"), "changed_columns", *sides)
 
 
+def all_missing(source: DataFrame, key: Sequence[str]) -> DataFrame:
+    """What ``differing_rows`` gives for a trusted key and an empty target, without a search or a shuffle."""
+    labels = "'missing_in_target' AS diff_type", "CAST(array() AS array<string>) AS changed_columns"
+    return _keyed(source, key).selectExpr("key", *labels, "row AS source", "IF(false, row, NULL) AS target")
+
+
 def suspect_rows(both: DataFrame) -> DataFrame:
     """Of both tables' ``side``, ``position`` and ``row``, those in the smallest ranges that are known to differ."""
     values = [part for field in both.schema["row"].dataType for part in _hashable(field.name, field.dataType)]

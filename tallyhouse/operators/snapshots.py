@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import first_label, present
-from tallyhouse.operators.differences import differing_rows
+from tallyhouse.operators.differences import all_missing, differing_rows
 from tallyhouse.sources.stored import StoredTable
 
 
@@ -15,10 +15,16 @@ def apply_snapshot(table: StoredTable, snapshot: DataFrame, trust_key: bool = Fa
     key ranges with a change are shuffled, and only partitions with one are rewritten. The snapshot is read more than
     once and must meet the demands of ``differing_rows``. An empty one empties the table.
     """
+    if trust_key and not table.exists:
+        return _as_changes(all_missing(table.overwrite(snapshot), table.key))
     differences = differing_rows(snapshot, table.read_or_empty(snapshot), table.key, trust_key)
     if not (table.exists and differences.isEmpty()):
         values = [F.col("source")[name].alias(name) for name in table.read_or_empty(snapshot).columns]
         table.replace(differences.select("key.*"), differences.where(present("source")).select(*values))
+    return _as_changes(differences)
+
+
+def _as_changes(differences: DataFrame) -> DataFrame:
     change = first_label({"insert": F.isnull("target"), "delete": F.isnull("source")}, "update").alias("change")
     rows = F.col("target").alias("before"), F.col("source").alias("after")
     return differences.select("key", change, "changed_columns", *rows)
