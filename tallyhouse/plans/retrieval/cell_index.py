@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import integer_array
 from tallyhouse.operators.sharded_search import search_shards
-from tallyhouse.plans.retrieval.kernels import true_columns, unit_rows
+from tallyhouse.plans.retrieval.kernels import row_blocks, true_columns, unit_rows
 from tallyhouse.plans.retrieval.vectors import with_direction, with_features
 from tallyhouse.sources.scratch import materialize
 
@@ -43,20 +43,26 @@ class CellIndex:
     shard_cells: list[range]
 
     @classmethod
-    def build(cls, vectors: DataFrame, size: int) -> "CellIndex":
+    def build(cls, vectors: DataFrame, size: int, centres: np.ndarray | None = None) -> "CellIndex":
         """Index a stored table of ``size`` (at least one) distinct vectors with ``id`` and ``embedding``.
 
         The cells are laid end to end and cut into shards of equal size. So small cells share a shard, and a
-        crowded one is spread over several.
+        crowded one is spread over several. Unless ``centres`` are given, a few are learnt for each shard.
         """
         per_shard = min(MAX_SHARD_VECTORS, math.ceil(size / vectors.sparkSession.sparkContext.defaultParallelism))
-        centres = _learn_centres(vectors, CELLS_PER_SHARD * math.ceil(size / per_shard))
+        if centres is None:
+            centres = _learn_centres(vectors, CELLS_PER_SHARD * math.ceil(size / per_shard))
+        # Opposite vectors can average to nothing; any direction serves for such a centre.
+        centres = np.where(centres.any(axis=1, keepdims=True), centres, 1).astype("float64")
+        centres /= np.linalg.norm(centres, axis=1, keepdims=True)
 
         @F.arrow_udf("cell int, angle double")
         def nearest_centre(embeddings: pa.Array) -> pa.Array:
-            cosines = unit_rows(embeddings) @ centres.T
-            found = [cosines.argmax(axis=1).astype("int32"), np.arccos(cosines.max(axis=1).clip(-1, 1))]
-            return pa.StructArray.from_arrays(found, ["cell", "angle"])
+            cells, angles = np.empty(len(embeddings), "int32"), np.empty(len(embeddings))
+            for block in row_blocks(len(embeddings), len(centres)):
+                cosines = unit_rows(embeddings[block]) @ centres.T
+                cells[block], angles[block] = cosines.argmax(axis=1), np.arccos(cosines.max(axis=1).clip(-1, 1))
+            return pa.StructArray.from_arrays([cells, angles], ["cell", "angle"])
 
         placed = materialize(vectors.withColumn("at", nearest_centre("embedding")).select("id", "embedding", "at.*"))
         sizes, radii = np.zeros(len(centres), "int64"), np.zeros(len(centres))
@@ -99,7 +105,4 @@ class CellIndex:
 def _learn_centres(vectors: DataFrame, cells: int) -> np.ndarray:
     """Up to so many centres, from all the vectors. They decide only the cost of a search, so a few steps will do."""
     kmeans = KMeans(k=cells, initMode="random", maxIter=3, seed=SEED, solver="row")
-    centres = np.array(kmeans.fit(with_features(with_direction(vectors))).clusterCenters())
-    # Opposite vectors can average to nothing; any direction serves for such a centre.
-    centres[~centres.any(axis=1)] = 1
-    return centres / np.linalg.norm(centres, axis=1, keepdims=True)
+    return np.array(kmeans.fit(with_features(with_direction(vectors))).clusterCenters())

@@ -26,6 +26,12 @@ def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
+def row_blocks(rows: int, width: int) -> Iterator[slice]:
+    """Runs of rows that are short enough for a task to hold ``width`` scores for each."""
+    step = max(1, _TILE_SIZE // width)
+    return (slice(first, first + step) for first in range(0, rows, step))
+
+
 def as_lists(values: np.ndarray, counts: np.ndarray) -> pa.ListArray:
     """Consecutive values as lists of the given lengths."""
     return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(counts)]).astype("int32"), values)

@@ -1,117 +1,102 @@
-"""The most similar vectors of every vector, by nearest-neighbour descent.
+"""The most similar vectors of every vector, by a search of the cells around it.
 
-Vectors are compared only within small meetings. The first meetings are the buckets of a few random-hyperplane hashes.
-After that, every vector hosts a meeting of the vectors that list it, since two vectors with a common neighbour are
-likely to be near each other. A step therefore costs in proportion to the collection. How long the lists must be depends
-on how well the data is clustered, so they grow until enough of the true neighbours are found. That share, the recall,
-is measured against an exact search for a fixed number of the vectors, the probes, which is linear work too.
+The vectors are sorted into small cells, and the cells are packed into shards. Each vector has a list of the cells
+closest to it and meets their members. It travels to a shard once, however many of its cells lie there, so longer lists
+cost arithmetic but no more copies than there are shards. How long the lists must be depends on how well the data is
+clustered, so they grow until enough of the true neighbours are found. That share, the recall, is measured against an
+exact search for a fixed number of the vectors, the probes. Only then is the whole collection searched, once.
 """
 
 import math
+from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import record
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.picking import top_per_group
-from tallyhouse.operators.sharded_search import search_everywhere
-from tallyhouse.plans.retrieval.descent import closest_rows, compare_guests, hyperplane_buckets, keep_best
-from tallyhouse.plans.retrieval.vectors import distinct_embeddings, read_embeddings
-from tallyhouse.sources.scratch import keep_only_result, materialize
-
+from tallyhouse.operators.sharded_search import search_everywhere, search_shards
+from tallyhouse.plans.retrieval.cell_index import CellIndex
+from tallyhouse.plans.retrieval.closest import ROUNDING, closest_in_cells, closest_rows, visit_shards
+from tallyhouse.plans.retrieval.quantiser import directions, k_means
+from tallyhouse.plans.retrieval.vectors import distinct_embeddings, drawn, read_embeddings
+from tallyhouse.sources.scratch import keep_only_result, materialize, materialize_all
+
+# How many others a vector meets in a cell, on average.
 MEETING_SIZE = 256
 
-_HASHES = 6
+# The centres are learnt from a sample of so many rows for each, which makes 65,536 rows at most.
+_MAX_CELLS = 4096
+_SAMPLE_PER_CELL = 16
 _LIST_GROWTH = 1.5
-# The lists grow when a step finds less than this share of the neighbours that were still missing.
-_SLOW_PROGRESS = 0.25
 
 _PROBES = 1000
 # The probes' recall must exceed the target by this many standard errors.
 _MARGIN = 3
-# The same cosine can differ in its last digits from one matrix product to another.
-_ROUNDING = 1e-12
-
-_LISTS = "others array<bigint>, cosines array<double>"
-
-
-def _step(lists: DataFrame, meetings: Column, length: int) -> DataFrame:
-    """Each vector's best ``length`` others after its ``meetings``."""
-    to_beat = F.coalesce(F.get("cosines", length - 1), F.lit(-math.inf)).alias("to_beat")
-    guests = lists.select(F.explode(meetings).alias("meeting"), "id", "embedding", to_beat)
-    # A popular meeting is held in several rooms, drawn anew whenever the guest's list has changed.
-    rooms = guests.groupBy("meeting").agg(F.ceil(F.count("*") / (2 * MEETING_SIZE)).alias("rooms")).where("rooms > 1")
-    offers = (
-        lookup_join(guests, rooms, ["meeting"], "left")
-        .groupBy("meeting", F.pmod(F.xxhash64("meeting", "id", "to_beat"), "rooms"))
-        .agg(F.collect_list(F.struct("id", "embedding", "to_beat")).alias("guests"))
-        .select("guests")
-        .mapInArrow(partial(compare_guests, length), f"id bigint, {_LISTS}")
-    )
-    everything = F.collect_list(F.struct("others", "cosines"))
-    pooled = (
-        lists.unionByName(offers, allowMissingColumns=True)
-        .groupBy("id")
-        .agg(
-            F.any_value("embedding", True).alias("embedding"),
-            *[F.flatten(everything[name]).alias(name) for name in ("others", "cosines")],
-        )
-    )
-    return materialize(pooled.mapInArrow(partial(keep_best, length), pooled.schema.toNullable()))
 
+_PAIRS = "id bigint, other bigint, cosine double"
 
-def _exact_nearest(vectors: DataFrame, probes: DataFrame, count: int) -> DataFrame:
-    """``id``, ``other`` and ``cosine`` of each probe's true nearest others, by comparing it with every vector."""
-    closest, schema = partial(closest_rows, count + 1), "id bigint, other bigint, cosine double"
-    pairs = search_everywhere(vectors, probes.select("id", "embedding"), closest, schema)
+
+def _best_others(pairs: DataFrame, count: int) -> DataFrame:
     return top_per_group(pairs.where("id != other"), ["id"], [F.desc("cosine"), "other"], count).drop("rank")
 
 
-def _probe_targets(vectors: DataFrame, size: int, count: int) -> DataFrame:
-    """For each probe, drawn by hash, how many neighbours are ``wanted`` and the cosine of the ``worst`` true one."""
-    probes = materialize(vectors.where(F.pmod(F.hash("id"), F.lit(size // _PROBES + 1)) == 0))
-    nearest = _exact_nearest(vectors, probes, count)
-    return materialize(nearest.groupBy("id").agg(F.count("*").alias("wanted"), F.min("cosine").alias("worst")))
+def _step(index: CellIndex, asking: DataFrame, length: int, count: int) -> DataFrame:
+    """``id``, ``other`` and ``cosine`` of some stored vectors' nearest others in the ``length`` cells around each."""
+    route = partial(visit_shards, length, index.centres, index.sizes > 0, index.shard_cells)
+    vectors = asking.select("id", "embedding")
+    visits = vectors.mapInArrow(route, vectors.schema.toNullable().add("reach", "double").add("shard", "integer"))
+    closest = partial(closest_in_cells, count + 1, index.centres)
+    return _best_others(search_shards(index.members, visits, asking.count(), closest, _PAIRS), count)
+
 
+def _exact_nearest(vectors: DataFrame, probes: DataFrame, count: int) -> DataFrame:
+    """``id``, ``other`` and ``cosine`` of each probe's true nearest others, by comparing it with every vector."""
+    closest = partial(closest_rows, count + 1)
+    return _best_others(search_everywhere(vectors, probes.select("id", "embedding"), closest, _PAIRS), count)
 
-def _assured_recall(lists: DataFrame, targets: DataFrame) -> float:
-    """The share of the probes' true neighbours that the lists hold, less the margin for their being a sample."""
-    good = F.filter(F.slice("cosines", 1, F.col("wanted")), lambda cosine: cosine >= F.col("worst") - _ROUNDING)
-    shares = lists.join(targets, "id").select((F.size(good) / F.col("wanted")).alias("share"))
+
+def _assured_recall(found: DataFrame, targets: DataFrame) -> float:
+    """The share of the probes' true neighbours that were found, less the margin for their being a sample."""
+    good = F.count_if(F.col("cosine") >= F.col("worst") - ROUNDING)
+    shares = targets.join(found, "id", "left").groupBy("id", "wanted").agg((good / F.col("wanted")).alias("share"))
     assured = F.avg("share") - _MARGIN * F.try_divide(F.stddev_pop("share"), F.sqrt(F.count("*")))
     return shares.agg(F.coalesce(assured, F.lit(1.0))).first()[0]
 
 
-def _by_chance(size: int, length: int) -> Column:
-    """A meeting drawn anew for each length of the lists, so that even an outlier or a closed circle meets others."""
-    return -1 - F.pmod(F.xxhash64("id", F.lit(length)), F.lit(size // MEETING_SIZE + 1))
+def _centres(vectors: DataFrame, size: int) -> np.ndarray:
+    cells = min(size // MEETING_SIZE + 1, _MAX_CELLS)
+    sample = drawn(vectors.select("id", "embedding"), "id", _SAMPLE_PER_CELL * cells)
+    return k_means(directions(sample.toArrow()["embedding"]), cells, by_angle=True)
 
 
-def _descend(vectors: DataFrame, count: int, recall: float) -> DataFrame:
+def _search(vectors: DataFrame, count: int, recall: float) -> DataFrame:
     """``id``, ``other`` and ``cosine`` of each distinct vector's nearest other ones."""
-    size, length = vectors.count(), 4 * count
-    hashed = F.arrow_udf(hyperplane_buckets(_HASHES, bits=(size // MEETING_SIZE).bit_length()), "array<bigint>")
-    empty = {"others": F.array().cast("array<bigint>"), "cosines": F.array().cast("array<double>")}
-    targets = _probe_targets(vectors, size, count)
-    lists = _step(vectors.withColumns(empty), F.array_append(hashed("embedding"), _by_chance(size, length)), length)
-    hosts, before = F.array_append("others", F.col("id")), 0.0
-    while (reached := _assured_recall(lists, targets)) < recall:
-        if reached - before < _SLOW_PROGRESS * (1 - before) and before:
-            length = math.ceil(length * _LIST_GROWTH)
-            # This step only fills the longer lists. They are judged after the next, whose meetings come from them.
-            lists = _step(lists, F.array_append(hosts, _by_chance(size, length)), length)
-        lists, before = _step(lists, hosts, length), reached
-    return lists.select("id", F.inline(F.slice(F.arrays_zip("others", "cosines"), 1, count)).alias("other", "cosine"))
+    if not (size := vectors.count()):
+        return vectors.selectExpr("id", "id AS other", "1D AS cosine")
+    index, length = CellIndex.build(vectors, size, _centres(vectors, size)), 4 * count
+    probes = materialize(vectors.where(F.pmod(F.hash("id"), F.lit(size // _PROBES + 1)) == 0))
+    truth = materialize(_exact_nearest(vectors, probes, count))
+    # Whether a true neighbour is found depends only on its cell, so a trial needs no other members.
+    targets, sought = materialize_all(
+        truth.groupBy("id").agg(F.count("*").alias("wanted"), F.min("cosine").alias("worst")),
+        lookup_join(index.members, truth.select(F.col("other").alias("id")), ["id"], "semi"),
+    )
+    trial = replace(index, members=sought)
+    while _assured_recall(_step(trial, probes, length, count), targets) < recall and length < len(index.centres):
+        length = math.ceil(length * _LIST_GROWTH)
+    return _step(index, vectors, length, count)
 
 
 def nearest_neighbours(embeddings: DataFrame, count: int = 5, recall: float = 0.9, exact: bool = False) -> DataFrame:
     """For every usable vector, ``count`` others by descending cosine, nearly all of them the true nearest.
 
-    The descent ends only when the probes have the share ``recall`` of their true neighbours. With ``exact``, all pairs
-    are compared instead, which is faster for some tens of thousands of vectors. Copies of a vector are searched for
-    once. They are each other's nearest neighbours, and only the first few can appear in any answer.
+    The lists of cells grow until the probes have the share ``recall`` of their true neighbours. With ``exact``, all
+    pairs are compared instead. Copies of a vector are searched for once. They are each other's nearest neighbours, and
+    only the first few can appear in any answer.
     """
     if not 0 <= recall <= 1:
         raise ValueError(f"recall must be between 0 and 1, not {recall}")
@@ -119,7 +104,7 @@ def nearest_neighbours(embeddings: DataFrame, count: int = 5, recall: float = 0.
     first_copies = top_per_group(copies, ["id"], ["vec_id"], count + 1).select(
         F.col("id").alias("other"), F.col("vec_id").alias("neighbour_id")
     )
-    search = partial(_exact_nearest, vectors, vectors, count) if exact else partial(_descend, vectors, count, recall)
+    search = partial(_exact_nearest, vectors, vectors, count) if exact else partial(_search, vectors, count, recall)
     nearest = keep_only_result(vectors.sparkSession, search)
     candidates = nearest.union(vectors.select("id", "id", F.lit(1.0)))
     best_first = F.sort_array(F.collect_list(record(negated=-F.col("cosine"), neighbour_id=F.col("neighbour_id"))))

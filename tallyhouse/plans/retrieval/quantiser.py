@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
-from tallyhouse.plans.retrieval.kernels import unit_rows
+from tallyhouse.plans.retrieval.kernels import row_blocks, unit_rows
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -22,14 +22,15 @@ _TILE_ROWS = 1024
 
 
 def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return (points @ centres.T - (centres**2).sum(axis=1) / 2).argmax(axis=1)
+    offsets, blocks = (centres**2).sum(axis=1) / 2, row_blocks(len(points), len(centres))
+    return np.concatenate([(points[block] @ centres.T - offsets).argmax(axis=1) for block in blocks])
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True).clip(1e-12)
 
 
-def _k_means(points: np.ndarray, count: int, by_angle: bool = False) -> np.ndarray:
+def k_means(points: np.ndarray, count: int, by_angle: bool = False) -> np.ndarray:
     """Lloyd's algorithm from the first points, which must be in no particular order."""
     centres = points[:count].copy()
     for _ in range(_ITERATIONS):
@@ -57,11 +58,11 @@ class Quantiser:
         """Learn from some directions. Too few are made up with random ones, so that later vectors find codewords."""
         random = np.random.default_rng(0)
         sample = random.permutation(np.unique(sample, axis=0))
-        centres = _k_means(sample, cells, by_angle=True)
+        centres = k_means(sample, cells, by_angle=True)
         filler = _unit(random.standard_normal((max(2 * _CODEWORDS - len(sample), 0), sample.shape[1]), np.float32))
         points = np.concatenate([sample[-_ROWS_PER_CODEBOOK:], filler])
         residuals = points - centres[_nearest(points, _unit(centres))]
-        return cls(centres, np.stack([_k_means(part, _CODEWORDS) for part in np.split(residuals, parts, axis=1)]))
+        return cls(centres, np.stack([k_means(part, _CODEWORDS) for part in np.split(residuals, parts, axis=1)]))
 
     def closeness(self, vectors: np.ndarray) -> np.ndarray:
         """The cosine of each direction with each cell's centre."""
@@ -88,13 +89,13 @@ class Quantiser:
             for first in range(start, start + size, _TILE_ROWS) if len(visitors) else ():
                 members = self.decode(cell, codes[first : min(first + _TILE_ROWS, start + size)])
                 for asking in np.array_split(visitors, len(visitors) // _TILE_ROWS + 1):
-                    _improve(scores, best, asking, queries[asking] @ members.T, first)
+                    improve_lists(scores, best, asking, queries[asking] @ members.T, first)
         asking, place = np.nonzero(np.isfinite(scores))
         found = rows["vec_id"].take(best[asking, place])
         return pa.table({"id": probes["id"].take(asking), "vec_id": found, "estimate": scores[asking, place]})
 
 
-def _improve(scores: np.ndarray, best: np.ndarray, asking: np.ndarray, tile: np.ndarray, first: int) -> None:
+def improve_lists(scores: np.ndarray, best: np.ndarray, asking: np.ndarray, tile: np.ndarray, first: int) -> None:
     """Merge the scores of consecutive rows into some probes' lists, each of which has its worst entry in front."""
     gains, keep = tile.max(axis=1) > scores[asking, 0], scores.shape[1]
     asking, pooled = asking[gains], np.hstack([scores[asking[gains]], tile[gains]])

@@ -20,10 +20,17 @@ from tallyhouse.operators.merge import insert_new
 from tallyhouse.operators.picking import greatest_per_key, top_per_group
 from tallyhouse.operators.sharded_search import search_everywhere, search_shards
 from tallyhouse.operators.snapshots import apply_snapshot
-from tallyhouse.plans.retrieval.descent import closest_rows
+from tallyhouse.plans.retrieval.closest import closest_rows
 from tallyhouse.plans.retrieval.kernels import true_columns
 from tallyhouse.plans.retrieval.quantiser import Quantiser, directions
-from tallyhouse.plans.retrieval.vectors import DIMENSIONS, distinct_embeddings, norm, read_embeddings, usable_embeddings
+from tallyhouse.plans.retrieval.vectors import (
+    DIMENSIONS,
+    distinct_embeddings,
+    drawn,
+    norm,
+    read_embeddings,
+    usable_embeddings,
+)
 from tallyhouse.sources.partitioning import by_hash, by_id
 from tallyhouse.sources.scratch import materialize, output_or_scratch
 from tallyhouse.sources.stored import StoredTable
@@ -140,7 +147,7 @@ class VectorStore:
         """
         if not 0 < recall <= 1:
             raise ValueError(f"recall must be above 0 and at most 1, not {recall}")
-        sample = materialize(_drawn(self._usable(queries, "query_id"), "query_id", sample_rows))
+        sample = materialize(drawn(self._usable(queries, "query_id"), "query_id", sample_rows))
         if not self.size or sample.isEmpty():
             return Effort(1, count)
         truth = materialize(self.search_exactly(sample, count))
@@ -187,7 +194,7 @@ class VectorStore:
 
     def _index(self, vectors: DataFrame, training: Training) -> None:
         if not self._model.exists:
-            self._fit(_drawn(vectors, "vec_id", training.rows), vectors.count(), training.code_bytes)
+            self._fit(drawn(vectors, "vec_id", training.rows), vectors.count(), training.code_bytes)
         self._resize_cells(self._codes.append(self._encoded(vectors)), 1)
 
     def _unindex(self, ids: DataFrame) -> DataFrame:
@@ -273,12 +280,6 @@ class VectorStore:
         return route("embedding")
 
 
-def _drawn(rows: DataFrame, name: str, count: int) -> DataFrame:
-    """At most so many rows, chosen by the hash of their id, and so the same in every run."""
-    likely = rows.where(F.pmod(F.xxhash64(name), F.lit(max(rows.count() // (2 * count), 1))) == 0)
-    return likely.orderBy(F.xxhash64(name)).limit(count)
-
-
 def _with_hits(found: DataFrame, truth: DataFrame) -> DataFrame:
     """Add whether each result ``is_hit``: as similar to its query as the worst of the true nearest."""
     worst = truth.groupBy("query_id").agg((F.min("cosine") - _DOUBLE_ROUNDING).alias("worst"))

@@ -38,6 +38,12 @@ def distinct_embeddings(embeddings: DataFrame) -> tuple[DataFrame, DataFrame]:
     return vectors.drop("hash"), materialize(copies.select("vec_id", "id"))
 
 
+def drawn(rows: DataFrame, name: str, count: int) -> DataFrame:
+    """At most so many rows, chosen by the hash of their id, and so the same in every run."""
+    likely = rows.where(F.pmod(F.xxhash64(name), F.lit(max(rows.count() // (2 * count), 1))) == 0)
+    return likely.orderBy(F.xxhash64(name)).limit(count)
+
+
 def with_direction(embeddings: DataFrame) -> DataFrame:
     """Add ``direction``: the embedding scaled to length 1."""
     lengths = F.array_repeat(norm("embedding"), F.size("embedding"))

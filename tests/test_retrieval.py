@@ -1,7 +1,7 @@
 """The vector jobs against brute force and held-out data. The texts and vectors are made up for the tests."""
 
 from collections import Counter
-from unittest.mock import Mock
+from unittest.mock import DEFAULT, Mock
 
 import numpy as np
 import pytest
@@ -94,6 +94,23 @@ def test_longer_lists_are_tried_until_the_recall_is_reached(spark, inbox, monkey
     assert exact.call_count == 1
 
 
+def test_long_lists_do_not_multiply_the_vectors_written_or_shuffled(spark, inbox, monkeypatch):
+    def bytes_written():
+        return sum(each.getBytesWritten() for each in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+    search, size = Mock(wraps=sharded_search.search_shards), 3000
+    monkeypatch.setattr(neighbours, "MEETING_SIZE", 16)
+    monkeypatch.setattr(neighbours, "search_shards", search, raising=False)
+    land_vectors(inbox, blobs(size, 1, 100)[0])
+    before, visits = bytes_written(), []
+    search.side_effect = lambda rows, probes, *rest: visits.append(probes.count()) or DEFAULT
+    assert_good_neighbours(spark, inbox)
+    assert bytes_written() - before < 6 * size * 64 * 4
+    *trials, whole = visits
+    assert max(trials) < whole / 2
+    assert whole <= size * spark.sparkContext.defaultParallelism
+
+
 @pytest.mark.parametrize("exact", [False, True])
 def test_neighbours_of_scattered_vectors_with_odd_ids(spark, inbox, exact):
     rows = [(2 * n + 1, list(vector), 0) for n, vector in enumerate(blobs(800, 1, 100)[0])]
