@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import or_zero
-from tallyhouse.operators.joins import lookup_join, many_to_many_join
+from tallyhouse.operators.joins import many_to_many_join, repeated_lookup_join
 from tallyhouse.sources.scratch import materialize, materialize_all, scratch_dir
 
 # A walk round a cycle stops growing at this length, so that two of them can still be added.
@@ -52,7 +52,7 @@ def longest_paths(edges: DataFrame) -> DataFrame:
     walks = edges.groupBy("source").agg(F.min("end").alias("end"), F.min("hops").alias("hops"))
     while True:
         starts = edges.withColumn("before", F.lit(None)).union(walks.withColumn("before", F.col("hops")))
-        offers = lookup_join(starts, walks.toDF("end", "far_end", "far_hops"), ["end"], "left")
+        offers = repeated_lookup_join(starts, walks.toDF("end", "far_end", "far_hops"), ["end"], "left")
         hops = F.least(F.col("hops") + or_zero("far_hops"), F.lit(_ENDLESS))
         stepped = materialize(
             offers.groupBy("source").agg(
@@ -81,10 +81,10 @@ def labels_reached(edges: DataFrame, labels: DataFrame, least_only: bool = False
     shortcuts = edges.groupBy("source").agg(F.min("target").alias("target"))
     known, keys = labels.select("node", "label"), ["node"] if least_only else ["node", "label"]
     while True:
-        offered = lookup_join(edges.union(shortcuts), known.toDF("target", "label"), ["target"])
+        offered = repeated_lookup_join(edges.union(shortcuts), known.toDF("target", "label"), ["target"])
         offers = known.withColumn("is_new", F.lit(False)).union(offered.select("source", "label", F.lit(True)))
         best = offers.groupBy(*keys).agg(F.min(F.struct("label", "is_new")).alias("best")).select("node", "best.*")
-        onward = lookup_join(shortcuts, shortcuts.toDF("target", "beyond"), ["target"], "left")
+        onward = repeated_lookup_join(shortcuts, shortcuts.toDF("target", "beyond"), ["target"], "left")
         best, shortcuts = materialize_all(best, onward.select("source", F.coalesce("beyond", "target").alias("target")))
         known = best.drop("is_new")
         if best.where("is_new").isEmpty():

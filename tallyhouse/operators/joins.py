@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from tallyhouse.functions.columns import all_of, present
-from tallyhouse.operators.sizing import fits_broadcast, is_plain_scan
+from tallyhouse.operators.sizing import estimated_bytes, fits_broadcast, is_plain_scan
 from tallyhouse.operators.skew import HotKeys, row_salt
 from tallyhouse.sources.scratch import materialize
 
 _LISTED_KEYS = 500
+_REPEATED_BROADCAST_BYTES = 128 * 1024
 
 
 def key_join(
@@ -51,7 +52,23 @@ def lookup_join(
         lookup = materialize(lookup)
     if fits_broadcast(lookup, worth_bytes):
         return key_join(rows, F.broadcast(lookup), on, how, null_safe=null_safe)
-    hot = HotKeys.of(rows if profile is None else profile, on)
+    return _shuffled_join(rows, lookup, on, how, HotKeys.of(rows if profile is None else profile, on), null_safe)
+
+
+def repeated_lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """``lookup_join`` for a join that runs many times, as in the steps of a loop.
+
+    A broadcast passes through the driver, and those of all the steps add up. So only a tiny ``lookup`` is broadcast,
+    and adaptive execution is kept from broadcasting either side of any other.
+    """
+    if fits_broadcast(lookup) and estimated_bytes(lookup) <= _REPEATED_BROADCAST_BYTES:
+        return key_join(rows, F.broadcast(lookup), on, how)
+    return _shuffled_join(rows, lookup.hint("merge"), on, how, HotKeys.of(rows, on))
+
+
+def _shuffled_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, hot: HotKeys, null_safe: bool = False
+) -> DataFrame:
     if not hot.parts_by_hash:
         return key_join(rows, lookup, on, how, null_safe=null_safe)
     scattered, copies = _salted(rows, lookup, on, hot, "_salt")

@@ -7,7 +7,7 @@ from tallyhouse.functions.columns import holds, present
 from tallyhouse.functions.dates import duration_seconds
 from tallyhouse.functions.numbers import or_zero
 from tallyhouse.operators.graph import labels_reached, longest_paths, shortest_paths
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import lookup_join, repeated_lookup_join
 from tallyhouse.session import run_together
 from tallyhouse.sources.raw import read_table
 
@@ -63,16 +63,17 @@ def layers(tables: DataFrame) -> DataFrame:
     has no level.
     """
     is_suspended = holds(F.col("scheduling_state") == "SUSPENDED")
-    edges = lookup_join(reads(tables), _as(tables, "target"), ["target"], "semi")
+    edges = repeated_lookup_join(reads(tables), _as(tables, "target"), ["target"], "semi")
     suspended = _as(tables.where(is_suspended), "node", F.col("qualified_name").alias("label"))
     depths, reached = run_together(
         tables.sparkSession, lambda: longest_paths(edges), lambda: labels_reached(edges, suspended)
     )
     stalls = reached.where(F.col("node") != F.col("label")).groupBy(F.col("node").alias("source")).count()
+    # Both grow with the catalog, so they are merged with it and not broadcast through the driver.
     return (
         _as(tables, "source", "scheduling_state")
-        .join(depths.withColumn("has_inputs", F.lit(True)), "source", "left")
-        .join(stalls, "source", "left")
+        .join(depths.withColumn("has_inputs", F.lit(True)).hint("merge"), "source", "left")
+        .join(stalls.hint("merge"), "source", "left")
         .select(
             F.col("source").alias("qualified_name"),
             F.when(F.col("has_inputs"), F.col("hops")).otherwise(0).alias("refresh_level"),
