@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
-from tallyhouse.plans.retrieval.kernels import row_blocks, unit_rows
+from tallyhouse.plans.retrieval.kernels import row_blocks, true_columns, unit_rows
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -19,6 +19,9 @@ _CODEWORDS = 256
 _ROWS_PER_CODEBOOK = 16 * _CODEWORDS
 _ITERATIONS = 8
 _TILE_ROWS = 1024
+_PROBES_PER_PASS = 8 * _TILE_ROWS
+# The same cosine differs in its last digits from one way of adding it up to another.
+_SINGLE_ROUNDING = 1e-5
 
 
 def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -70,7 +73,8 @@ class Quantiser:
 
     def encode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each direction's cell, and its row of code bytes."""
-        cells = self.closeness(vectors).argmax(axis=1)
+        blocks = row_blocks(len(vectors), len(self.centres))
+        cells = np.concatenate([self.closeness(vectors[block]).argmax(axis=1) for block in blocks])
         parts = np.split(vectors - self.centres[cells], len(self.codebooks), axis=1)
         return cells.astype(np.int32), np.stack(list(map(_nearest, parts, self.codebooks)), axis=1).astype(np.uint8)
 
@@ -78,10 +82,28 @@ class Quantiser:
         """The directions that some codes of one cell stand for."""
         return _unit(self.centres[cell] + self.codebooks[np.arange(len(self.codebooks)), codes].reshape(len(codes), -1))
 
+    def route(self, sizes: np.ndarray, cells: int, candidates: int, embeddings: pa.Array) -> pa.StructArray:
+        """The ``cells`` that each query visits, more if they hold too few candidates, and the ``reach`` of the last."""
+        routes = []
+        for block in row_blocks(len(embeddings), len(sizes)):
+            closeness = self.closeness(directions(embeddings[block]))
+            order, queries = np.argsort(-closeness, axis=1), np.arange(len(closeness))
+            last = (sizes[order].cumsum(axis=1) < candidates).sum(axis=1).clip(cells - 1).clip(max=len(sizes) - 1)
+            reach = closeness[queries, order[queries, last]] - _SINGLE_ROUNDING
+            visited = true_columns((closeness >= reach[:, None]) & (sizes > 0), 0)
+            routes.append(pa.StructArray.from_arrays([reach, visited], ["reach", "cells"]))
+        return pa.concat_arrays(routes)
+
     def scan(self, keep: int, rows: pa.Table, probes: pa.Table) -> pa.Table:
         """Each probe's ``keep`` most similar coded rows, in the cells that are at least as close as its ``reach``."""
-        rows, queries = rows.sort_by([("cell", "ascending"), ("vec_id", "ascending")]), directions(probes["embedding"])
-        codes = np.frombuffer(b"".join(rows["code"].to_pylist()), np.uint8).reshape(len(rows), -1)
+        rows = rows.select(["cell", "vec_id", "code"]).sort_by([("cell", "ascending"), ("vec_id", "ascending")])
+        packed = rows["code"].cast(pa.binary(width := len(self.codebooks))).combine_chunks()
+        codes = np.frombuffer(packed.buffers()[1], np.uint8, len(rows) * width, packed.offset * width)
+        passes = (probes.slice(first, _PROBES_PER_PASS) for first in range(0, len(probes), _PROBES_PER_PASS))
+        return pa.concat_tables(self._scan_once(keep, rows, codes.reshape(-1, width), some) for some in passes)
+
+    def _scan_once(self, keep: int, rows: pa.Table, codes: np.ndarray, probes: pa.Table) -> pa.Table:
+        queries = directions(probes["embedding"])
         keep, reach, axes = min(keep, len(rows)), probes["reach"].to_numpy(), _unit(self.centres)
         scores, best = np.full((len(queries), keep), -np.inf, np.float32), np.zeros((len(queries), keep), np.int64)
         for cell, start, size in zip(*np.unique(rows["cell"], return_index=True, return_counts=True), strict=True):

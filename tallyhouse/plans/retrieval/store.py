@@ -21,7 +21,6 @@ from tallyhouse.operators.picking import greatest_per_key, top_per_group
 from tallyhouse.operators.sharded_search import search_everywhere, search_shards
 from tallyhouse.operators.snapshots import apply_snapshot
 from tallyhouse.plans.retrieval.closest import closest_rows
-from tallyhouse.plans.retrieval.kernels import true_columns
 from tallyhouse.plans.retrieval.quantiser import Quantiser, directions
 from tallyhouse.plans.retrieval.vectors import (
     DIMENSIONS,
@@ -43,7 +42,7 @@ _LEAST_ROWS_PER_CELL = 32
 # Fetching by shuffle moves a vector for every candidate, which is worth a broadcast of stored files of this size.
 _WORTH_BROADCASTING = 32 * 1024**2
 # The same cosine differs in its last digits from one way of adding it up to another.
-_SINGLE_ROUNDING, _DOUBLE_ROUNDING = 1e-5, 1e-12
+_DOUBLE_ROUNDING = 1e-12
 
 
 @dataclass(frozen=True)
@@ -270,12 +269,7 @@ class VectorStore:
 
         @F.arrow_udf("struct<reach float, cells array<int>>")
         def route(embeddings: pa.Array) -> pa.Array:
-            closeness = quantiser.closeness(directions(embeddings))
-            order, queries = np.argsort(-closeness, axis=1), np.arange(len(closeness))
-            last = (sizes[order].cumsum(axis=1) < candidates).sum(axis=1).clip(cells - 1).clip(max=len(sizes) - 1)
-            reach = closeness[queries, order[queries, last]] - _SINGLE_ROUNDING
-            visited = true_columns((closeness >= reach[:, None]) & (sizes > 0), 0)
-            return pa.StructArray.from_arrays([reach, visited], ["reach", "cells"])
+            return quantiser.route(sizes, cells, candidates, embeddings)
 
         return route("embedding")
 

@@ -1,10 +1,14 @@
 """The vector store against brute force."""
 
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 
 from tallyhouse.plans.retrieval import store, vector_store_recall
+from tallyhouse.plans.retrieval.kernels import as_lists
+from tallyhouse.plans.retrieval.quantiser import Quantiser
 from tallyhouse.plans.retrieval.store import Effort, VectorStore
 from tallyhouse.sources.raw import read_table
 from tests.support import crash_on_publishing, stored, tuples
@@ -85,3 +89,31 @@ def test_an_outgrown_quantiser_is_replaced_together_with_its_codes(spark, inbox,
     grown.refit()
     assert (grown.size, stored(spark, output, "codes").select("cell").distinct().count() > 10) == (600, True)
     assert_nearest(grown.search(queries, Effort(3, 40)), asked, vectors)
+
+
+def within_megabytes(limit, work, *arguments):
+    tracemalloc.start()
+    try:
+        result = work(*arguments)
+        assert tracemalloc.get_traced_memory()[1] < limit * 1e6
+    finally:
+        tracemalloc.stop()
+    return result
+
+
+def test_a_task_needs_little_memory_however_many_cells_and_queries_it_has():
+    random = np.random.default_rng(0)
+    vectors = random.standard_normal((60_000, 64), np.float32)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    embeddings = as_lists(vectors.ravel(), np.full(len(vectors), 64))
+    quantiser = Quantiser(vectors[:1500], 0.1 * random.standard_normal((32, 256, 2), np.float32))
+    cells, codes = within_megabytes(40, quantiser.encode, vectors[:10_000])
+    routes = within_megabytes(40, quantiser.route, np.bincount(cells), 1, 1, embeddings[:10_000])
+    assert all(cell in visited for cell, visited in zip(cells, routes.field("cells").to_pylist(), strict=True))
+    held = np.flatnonzero(cells < 20)
+    rows = pa.table({"cell": cells[held], "vec_id": held, "code": list(map(bytes, codes[held]))})
+    probes = pa.table({"id": np.arange(len(vectors)), "embedding": embeddings, "reach": np.full(len(vectors), -2.0)})
+    found = within_megabytes(40, quantiser.scan, 1, rows, probes)
+    decoded = np.concatenate([quantiser.decode(cells[n], codes[[n]]) for n in held])
+    assert found["id"].equals(probes["id"])
+    assert np.allclose(found["estimate"], (vectors @ decoded.T).max(axis=1), atol=1e-5)
