@@ -5,9 +5,10 @@ nearly all pairs. Instead each document is one row of weighted terms, and each t
 back only its best few per question.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import present
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.picking import top_per_group
 from tallyhouse.operators.sharded_search import search_everywhere
@@ -20,20 +21,33 @@ from tallyhouse.sources.scratch import materialize
 # Scores that agree to this many places are tied, so that rounding noise doesn't decide a ranking.
 SCORE_PLACES = 9
 
+# No text has this term. Every document is counted under it, so the pass that counts terms counts documents too.
+_EVERY_DOCUMENT = ""
+
 
 def terms(text: str) -> Column:
     """The runs of letters and digits in the lower-cased text."""
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
-def _as_search_rows(weighted: DataFrame, embeddings: DataFrame) -> DataFrame:
+def _as_search_rows(weighted: DataFrame, vectors: DataFrame) -> DataFrame:
     """Store each ``id`` with its ``terms``, their ``weights``, and any ``embedding`` with the same id."""
-    vectors = embeddings.select(F.col("vec_id").alias("id"), "embedding")
     return materialize(weighted.toDF("id", "terms", "weights").join(vectors, "id", "left"))
 
 
+def _with_vectors(documents: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Every document's ``id`` and ``text`` with any ``embedding``. ``vector_no`` numbers several of the same id.
+
+    Texts are joined before they are split, since their terms and weights take more room. A document without an id
+    can't be found, so it loses its text and is only counted.
+    """
+    texts = documents.select(F.col("doc_id").alias("id"), F.when(present("doc_id"), F.col("text")).alias("text"))
+    numbered = vectors.withColumn("vector_no", F.row_number().over(Window.partitionBy("id").orderBy("id")))
+    return spread(texts, "id").join(numbered, "id", "left").fillna({"vector_no": 1})
+
+
 def _term_frequencies(documents: DataFrame) -> DataFrame:
-    """Each document's distinct terms and damped counts. Sorted within the row, equal terms form runs."""
+    """Replace each text by its distinct terms and damped counts. Sorted within the row, equal terms form runs."""
     words, starts = F.col("words"), F.col("starts")
     run_starts = F.transform(words, lambda word, place: F.when(~word.eqNullSafe(F.get(words, place - 1)), place))
 
@@ -41,20 +55,26 @@ def _term_frequencies(documents: DataFrame) -> DataFrame:
         return 1 + F.log(F.coalesce(F.get(starts, number + 1), F.size(words)) - start)
 
     return (
-        spread(documents.select("doc_id", "text").dropna(), "doc_id")
-        .withColumn("words", F.sort_array(terms("text")))
+        documents.withColumn("words", F.sort_array(terms("text")))
         .withColumn("starts", F.array_compact(run_starts))
-        .select("doc_id", F.transform(starts, lambda start: words[start]), F.transform(starts, weight))
+        .withColumns({"terms": F.transform(starts, lambda start: words[start]), "weights": F.transform(starts, weight)})
+        .drop("text", "words", "starts")
     )
 
 
-def _term_rarities(questions: DataFrame, indexed: DataFrame, document_count: int) -> DataFrame:
+def _term_rarities(questions: DataFrame, indexed: DataFrame) -> DataFrame:
     """Each question's distinct terms that some document has, and their inverse document frequencies."""
-    asked = questions.select("item_id", F.explode(F.array_distinct(terms("text"))).alias("term"))
-    held = lookup_join(indexed.select(F.explode("terms").alias("term")), asked.select("term").distinct(), ["term"])
-    rarity = held.groupBy("term").agg(F.log(1 + document_count / F.count("*")).alias("weight"))
-    postings = F.collect_list(F.struct("term", "weight"))
-    return lookup_join(asked, rarity, ["term"]).groupBy("item_id").agg(postings.term, postings.weight)
+    sought = F.array_append(F.array_distinct(terms("text")), _EVERY_DOCUMENT)
+    counted = F.array_append(F.coalesce("terms", F.array()), F.when(F.col("vector_no") == 1, _EVERY_DOCUMENT))
+    asked = questions.select("item_id", F.explode(sought).alias("term"))
+    held = lookup_join(indexed.select(F.explode(counted).alias("term")), asked.select("term").distinct(), ["term"])
+    frequencies = held.groupBy("term").agg(F.count("*").alias("holders"))
+    is_total = F.col("term") == _EVERY_DOCUMENT
+    postings = F.collect_list(F.when(~is_total, F.struct("term", "holders"))).alias("postings")
+    total = F.max(F.when(is_total, F.col("holders"))).alias("total")
+    found = lookup_join(asked, frequencies, ["term"]).groupBy("item_id").agg(postings, total)
+    rarities = F.transform("postings.holders", lambda holders: F.log(1 + F.col("total") / holders))
+    return found.where(F.size("postings") > 0).select("item_id", "postings.term", rarities)
 
 
 def retrieve(questions: DataFrame, documents: DataFrame, embeddings: DataFrame, count: int = 5) -> DataFrame:
@@ -63,12 +83,14 @@ def retrieve(questions: DataFrame, documents: DataFrame, embeddings: DataFrame,
     The score is the mean of the tf-idf score, relative to the question's best, and the cosine of the two usable
     embeddings (0 without both). The first pass over the documents finds that best, and the second ranks.
     """
-    indexed = _as_search_rows(_term_frequencies(documents), embeddings)
-    weighted = _as_search_rows(_term_rarities(questions, indexed, documents.count()), embeddings)
-    keywords = indexed.drop("embedding"), weighted.drop("embedding")
+    vectors = embeddings.select(F.col("vec_id").alias("id"), "embedding")
+    indexed = materialize(_term_frequencies(_with_vectors(documents, vectors)))
+    weighted = _as_search_rows(_term_rarities(questions, indexed), vectors)
+    searchable = indexed.where(present("terms")).drop("vector_no")
+    keywords = searchable.drop("embedding"), weighted.drop("embedding")
     best_per_task = search_everywhere(*keywords, best_keyword_scores, "id bigint, best double")
     candidates = search_everywhere(
-        indexed,
+        searchable,
         materialize(weighted.join(best_per_task.groupBy("id").agg(F.max("best").alias("best")), "id")),
         lambda held, asked: best_documents(held, asked, count, SCORE_PLACES, DIMENSIONS),
         "item_id bigint, doc_id bigint, keyword_score double, vector_score double",

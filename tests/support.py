@@ -2,7 +2,7 @@
 
 import json
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
@@ -15,6 +15,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -136,6 +137,19 @@ def plan_of(rows: DataFrame) -> str:
         return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_read_by(spark: SparkSession, action: Callable[[], Any]) -> int:
+    """How many rows the tasks of an action read from files."""
+    context = spark.sparkContext
+
+    def newest_stage() -> int:
+        return context.runJob(context.range(1, numSlices=1), lambda _: [TaskContext.get().stageId()])[0]
+
+    first, _, last = newest_stage(), action(), newest_stage()
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    ran = [stage for stage in range(first, last) if context.statusTracker().getStageInfo(stage)]
+    return sum(context._jsc.sc().statusStore().lastStageAttempt(stage).inputRecords() for stage in ran)
+
+
 class Crash(Exception):
     """Stands in for the application being killed."""
 

@@ -4,7 +4,6 @@ import re
 from pathlib import Path
 
 import pytest
-from pyspark import TaskContext
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,7 +18,7 @@ from tallyhouse.sources.partitioning import IDS_PER_STRIPE
 from tallyhouse.sources.raw import read_table
 from tallyhouse.sources.schemas import SCHEMAS
 from tallyhouse.sources.stored import StoredTable
-from tests.support import assert_matches_sql, plan_of
+from tests.support import assert_matches_sql, plan_of, rows_read_by
 
 
 def test_filters_and_nested_columns_reach_the_scan(spark, sample_dir):
@@ -68,19 +67,6 @@ def test_revaluation_never_joins_histories_to_positions(spark, tiny_dir, as_if_l
     assert_matches_sql(rows, SQL[job], tiny_dir, 1e-6)
 
 
-def rows_read_by(spark, action):
-    """How many rows the tasks of an action read from files."""
-    context = spark.sparkContext
-
-    def newest_stage():
-        return context.runJob(context.range(1, numSlices=1), lambda _: [TaskContext.get().stageId()])[0]
-
-    first, _, last = newest_stage(), action(), newest_stage()
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    ran = [stage for stage in range(first, last) if context.statusTracker().getStageInfo(stage)]
-    return sum(context._jsc.sc().statusStore().lastStageAttempt(stage).inputRecords() for stage in ran)
-
-
 def land_numbered(numbers, inbox):
     rows = numbers.selectExpr(
         *[f"id % 200000 AS {key}" for key in ("order_id", "customer_id", "user_id", "trade_id")],

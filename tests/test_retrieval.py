@@ -13,7 +13,7 @@ from tallyhouse.plans.retrieval import classifier, neighbours
 from tallyhouse.plans.retrieval.classifier import classify
 from tallyhouse.plans.retrieval.clusters import assign_clusters
 from tallyhouse.plans.retrieval.vectors import read_embeddings
-from tests.support import assert_matches_sql, land, records, stored, tuples
+from tests.support import assert_matches_sql, land, records, rows_read_by, stored, tuples
 from tests.vectors import blobs, directions, land_vectors
 
 
@@ -212,3 +212,21 @@ def test_retrieval_breaks_ties_by_id_and_needs_a_shared_term(spark, inbox):
     assert tuples(found.where("item_id > 1"), "result_rank", "doc_id", "score") == [
         (n, n + 2, 0.5) for n in range(1, 6)
     ]
+
+
+def test_retrieval_counts_every_document_once_whatever_its_id_text_or_vectors(spark, inbox):
+    documents = [(1, "rare"), (2, "common"), (2, "common"), (3, "common"), (4, None), (5, ""), (None, "rare")]
+    land(inbox, "documents", records("doc_id text", *documents))
+    land(inbox, "benchmark", records("item_id text", (9, "rare common"), (None, "rare")))
+    land(inbox, "embeddings", records("vec_id embedding", *[(vec_id, [1.0] * 64) for vec_id in (3, 3, 4, 4, None)]))
+    common = pytest.approx(np.log(1 + 7 / 4) / np.log(1 + 7))
+    found = tuples(retrieval.hybrid_retrieval(spark, inbox), "doc_id", "keyword_score")
+    assert found == [(1, 1), (2, common), (2, common), (3, common), (3, common)]
+
+
+def test_retrieval_reads_the_documents_once_and_their_index_three_times(spark, inbox):
+    size = 5000
+    land(inbox, "documents", records("doc_id text", *[(doc_id, f"word{doc_id % 7}") for doc_id in range(size)]))
+    land(inbox, "benchmark", records("item_id text", (1, "word3")))
+    land_vectors(inbox, blobs(5, 2, 1)[0])
+    assert rows_read_by(spark, lambda: retrieval.hybrid_retrieval(spark, inbox).collect()) // size == 4
