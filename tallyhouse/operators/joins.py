trade_ohlcv_bars: find the trades that a batch corrects only once

Symptom: Every batch searched the stored trades several times, and withdrew all of its keys from both trade tables although a new trade replaces nothing.
Evidence: 45,277,219 rows read in 176 stages for 1,833,507 trades, among them passes that looked for hot keys in tables whose keys are unique.
Fix: One search finds the stored versions of a batch's trades, and only the superseded ones are withdrawn. Bars are summed before they are matched, which needs no pass for hot keys.
Effect: at 1 GB of input CPU 1442 -> 1333 s, shuffle 4.57 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 3.98 -> 2.62 GB, longest task 7 -> 11 s, peak JVM execution memory of a task 306 -> 306 MB; at 6 GB of input CPU 6411 -> 4256 s, shuffle 34.19 -> 18.37 GB, spill 0.00 -> 0.00 GB, read 22.90 -> 12.65 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 537 -> 369 MB; with hot keys, at 1 GB of input CPU 1988 -> 1339 s, shuffle 3.95 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 3.69 -> 2.44 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 273 -> 273 MB.

@@ -125,9 +125,13 @@ def _among(field: StructField, texts: set[str | None]) -> Column:
     return is_listed | F.isnull(field.name) if None in texts else is_listed
 
 
-def matching_rows(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows whose key, null included, occurs in ``keys``. This is how a batch finds what it affects."""
-    return lookup_join(_pruned_for(rows, keys), keys, keys.columns, "semi", null_safe=True)
+def matching_rows(rows: DataFrame, keys: DataFrame, *, unique: bool = False) -> DataFrame:
+    """The rows whose key, null included, occurs in ``keys``. This is how a batch finds what it affects.
+
+    Rows that are ``unique`` by that key have no hot keys, which spares the pass that would look for them.
+    """
+    join = key_join if unique else lookup_join
+    return join(_pruned_for(rows, keys), keys, keys.columns, "semi", null_safe=True)
 
 
 def narrowed_to(table: DataFrame, keys: DataFrame) -> DataFrame:

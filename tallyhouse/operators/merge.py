@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import key_join, narrowed_to
 from tallyhouse.operators.picking import greatest_per_key
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.stored import StoredTable
 
 # Fixed, so that surrogate keys don't depend on the size of the cluster.
@@ -43,17 +44,42 @@ def insert_new(table: StoredTable, rows: DataFrame, surrogate: str | None = None
     return table.append(new, **notes)
 
 
+def known_versions(table: StoredTable, rows: DataFrame, version: Column) -> DataFrame:
+    """The stored rows whose key comes again in ``rows``, and whether a greater version has ``superseded`` each.
+
+    They have the columns of ``rows``, whose keys may not be null. The table is searched once, however often the
+    result is read.
+    """
+    if not table.exists:
+        return rows.limit(0).withColumn("superseded", F.lit(False))
+    stored = _stored_rows(table, rows, *[F.col(name) for name in rows.columns if name not in table.key])
+    newest = greatest_per_key(rows.select(*table.key, version.alias("_newest")), table.key, F.col("_newest"))
+    compared = key_join(stored, newest, table.key).withColumn("superseded", F.col("_newest") > version)
+    return materialize(compared.drop("_newest"))
+
+
 def upsert_newer(
-    table: StoredTable, rows: DataFrame, version: Column, keep: Sequence[str] = (), **notes: Any
+    table: StoredTable,
+    rows: DataFrame,
+    version: Column,
+    keep: Sequence[str] = (),
+    *,
+    known: DataFrame | None = None,
+    **notes: Any,
 ) -> DataFrame:
     """Store the row with the greatest ``version`` for each key, and return the rows that were written.
 
     A late row with a smaller version than the stored one changes nothing, so arrival order doesn't matter. The
-    columns in ``keep`` are set on insert and never updated.
+    columns in ``keep`` are set on insert and never updated. Given the rows' ``known_versions``, the table isn't
+    searched again, and only the partitions that lose a row are rewritten.
     """
     arrived = greatest_per_key(rows, table.key, version)
-    stored = _stored_rows(table, rows, F.struct(version.alias("_version"), *keep).alias("_stored"))
+    values = F.struct(version.alias("_version"), *keep).alias("_stored")
+    if known is None:
+        stored, replaced = _stored_rows(table, rows, values), None
+    else:
+        stored, replaced = known.select(*table.key, values), known.where("superseded")
     compared = key_join(arrived, stored, table.key, "left", null_safe=True)
     newer = compared.where(F.col("_stored").isNull() | (version > F.col("_stored._version")))
     kept = {name: F.coalesce(f"_stored.{name}", name) for name in keep}
-    return table.upsert(newer.withColumns(kept).drop("_stored"), **notes)
+    return table.upsert(newer.withColumns(kept).drop("_stored"), replaced=replaced, **notes)

@@ -235,10 +235,15 @@ class StoredTable:
             return self.overwrite(rows, **notes)
         return self._advance(self.version.writes, self._write(rows, self.version.partition_by), rows.schema, notes)
 
-    def upsert(self, rows: DataFrame, **notes: Any) -> DataFrame:
-        """Add rows in place of the stored rows with the same keys."""
+    def upsert(self, rows: DataFrame, *, replaced: DataFrame | None = None, **notes: Any) -> DataFrame:
+        """Add rows in place of the stored rows with the same keys.
+
+        Given those stored rows as ``replaced``, it rewrites only their partitions, and not those that just gain rows.
+        """
         if not self.exists:
             return self.overwrite(rows, **notes)
+        if replaced is not None:
+            return self.replace(replaced, rows, **notes)
         added = self._write(rows, self.version.partition_by)
         kept = self._rewrite_without(self.read(replace(self.version, writes=added)), set().union(*added.values()))
         return self._advance(kept, added, rows.schema, notes)

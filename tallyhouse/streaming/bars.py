@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.columns import present
 from tallyhouse.operators.joins import matching_rows
-from tallyhouse.operators.merge import upsert_newer
+from tallyhouse.operators.merge import known_versions, upsert_newer
 from tallyhouse.sources.partitioning import Partitioning, by_day, by_id, by_month
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.stored import StoredTable
@@ -32,7 +32,8 @@ def maintain_daily_bars(trades: DataFrame, output_dir: str, schedule: Schedule =
     """Keep ``daily_bars``, and behind it the current version of every trade, partitioned once by id and once by bar.
 
     A high or low can't be taken back out of a bar. So when a correction arrives, both the bar that the trade
-    leaves and the bar that it enters are built again from their current trades.
+    leaves and the bar that it enters are built again from their current trades. A trade seen for the first
+    time replaces nothing, so stored trades are rewritten only in the partitions that a corrected one leaves.
     """
 
     def apply(rows: DataFrame, batch: int) -> None:
@@ -42,13 +43,12 @@ def maintain_daily_bars(trades: DataFrame, output_dir: str, schedule: Schedule =
         current = table("trades_by_id", ["trade_id"], by_id("trade_id"))
         by_bar = table("trades_by_bar", ["trade_date", "ticker", "trade_id"], by_day("trade_date", "ticker"))
         bars = table("daily_bars", list(_BAR), by_month("trade_date"))
-        before = current.read_near(rows)
-        entering = upsert_newer(current, rows, F.col("_seq"))
-        leaving = matching_rows(before, entering.select("trade_id"))
-        moved = materialize(entering.union(leaving).select(*by_bar.key))
-        by_bar.replace(moved, entering)
-        touched = materialize(moved.select(*_BAR).dropna().distinct())
-        bars.replace(touched, daily_bars(matching_rows(by_bar.read_near(touched), touched)))
+        known = known_versions(current, rows.select(*by_bar.key, "_seq"), F.col("_seq"))
+        entering = upsert_newer(current, rows, F.col("_seq"), known=known)
+        leaving = known.where("superseded")
+        by_bar.replace(leaving, entering)
+        touched = materialize(entering.select(*_BAR).union(leaving.select(*_BAR)).dropna().distinct())
+        bars.replace(touched, matching_rows(daily_bars(by_bar.read_near(touched)), touched, unique=True))
 
     versions = trades.where(present("trade_id")).select(
         "trade_id", F.upper("ticker").alias("ticker"), "trade_date", "price", "quantity", "_seq"

@@ -96,6 +96,31 @@ def test_a_correction_moves_a_trade_to_another_bar(spark, inbox, output):
     assert tuples(streaming.trade_ohlcv_bars(spark, inbox, output)) == [("A", date(2026, 1, 6), 8, 8, 7, 7, 3, 2)]
 
 
+def test_new_repeated_and_outdated_trades_rewrite_no_stored_trade(spark, inbox, output):
+    def folders_after(*trades):
+        land(inbox, "raw_trades", records("trade_id ticker trade_date price quantity _seq", *trades))
+        assert_matches_sql(streaming.trade_ohlcv_bars(spark, inbox, output), SQL["trade_ohlcv_bars"], inbox)
+        tables = [StoredTable(spark, f"{output}/{name}") for name in ("trades_by_id", "trades_by_bar")]
+        return {folder for table in tables for folder in table.version.folders}
+
+    first, second = (1, "A", "2026-01-05", 9, 1, 5), (2, "A", "2026-01-05", 7, 1, 6)
+    outdated, new = (2, "A", "2026-01-05", 1, 1, 1), (3, "A", "2026-01-05", 8, 1, 7)
+    assert folders_after(first, second) < folders_after(first, outdated, new)
+
+
+def test_corrections_to_and_from_null_fields_move_a_trade_once(spark, inbox, output, as_if_large):
+    day = "2026-01-05"
+    first = [(1, None, day, 9, 1, 1), (2, "A", None, 7, 1, 2), (3, "B", day, 5, 1, 3), (None, "A", day, 1, 1, 4)]
+    later = [(1, "a", day, 9, 1, 5), (2, "C", day, 7, 1, 6), (2, "A", day, 6, 2, 7), (3, None, None, 5, 1, 8)]
+    for trades in (first, later * 2, []):
+        land(inbox, "raw_trades", records("trade_id ticker trade_date price quantity _seq", *trades))
+        bars = streaming.trade_ohlcv_bars(spark, inbox, output)
+    assert tuples(bars) == [("A", date(2026, 1, 5), 9, 9, 6, 6, 3, 2)]
+    by_id, by_bar = (stored(spark, output, name) for name in ("trades_by_id", "trades_by_bar"))
+    assert tuples(by_id, "trade_id", "_seq") == [(1, 5), (2, 7), (3, 8)]
+    assert tuples(by_bar) == tuples(by_id)
+
+
 def test_late_credits_move_a_crossing_earlier(spark, inbox, output):
     def alerts_after(day, credits):
         billed = ("WAREHOUSE_METERING", "W", datetime(2026, 1, day), credits)
