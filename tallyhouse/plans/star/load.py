@@ -2,10 +2,10 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import present, translate
+from tallyhouse.functions.columns import present, record, translate
 from tallyhouse.functions.numbers import VALUATION
 from tallyhouse.operators.constraints import ForeignKey, PrimaryKey, check_constraints, raise_if_any, violating_rows
 from tallyhouse.operators.joins import key_join, lookup_join
@@ -14,7 +14,7 @@ from tallyhouse.plans.star import dimensions, facts, marts
 from tallyhouse.session import run_together
 from tallyhouse.sources.loads import Load, next_load
 from tallyhouse.sources.raw import ingested, read_checked
-from tallyhouse.sources.scratch import output_or_scratch
+from tallyhouse.sources.scratch import materialize_all, output_or_scratch
 from tallyhouse.sources.stored import StoredTable
 
 # The model's tables with their business keys, each after the tables it refers to.
@@ -71,8 +71,12 @@ def load_star_schema(
         for name in (*SIDE_OUTPUTS, *MODEL)
     }
     if load := next_load(tables[_MART], cutoff, *landed):
-        _merge_dimensions(tables, raw, listings, load)
-        _rebuild_facts(tables, raw)
+        price_digest, trade_digest = materialize_all(
+            _digest(raw["raw_prices"], _if_unusable("raw_prices"), "price_date", "ticker"),
+            _digest(raw["raw_trades"], F.when(F.col("trade_id").isNull(), F.struct("*")), "trade_date"),
+        )
+        _merge_dimensions(tables, raw, price_digest, trade_digest, listings, load)
+        _rebuild_facts(tables, raw, _dropped(trade_digest))
         _rebuild_mart(tables)
         contents = {name: tables[name].read() for name in MODEL}
         tables[_MART].note(load=load, key_violations=_audit(contents))
@@ -83,6 +87,22 @@ def load_star_schema(
     return tables
 
 
+def _digest(rows: DataFrame, if_dropped: Column, day: str, *others: str) -> DataFrame:
+    """What a load needs of a large feed besides its facts, from one scan.
+
+    That is every value of ``day`` and of each other column, and in ``dropped`` every non-null ``if_dropped``. Dropped
+    rows are numbered, so that copies of one stay apart.
+    """
+    marked = rows.select(day, *others, if_dropped.alias("dropped"))
+    numbered = marked.withColumn("number", F.when(present("dropped"), F.monotonically_increasing_id()))
+    groups = [[day, "dropped", "number"], *([name] for name in others)]
+    return numbered.groupingSets(groups, *numbered.columns).count().select(*marked.columns)
+
+
+def _dropped(rows: DataFrame) -> DataFrame:
+    return rows.where(present("dropped")).select("dropped.*")
+
+
 def _audit(contents: dict[str, DataFrame]) -> dict[str, int]:
     """The number of each table's rows that break a key. Any such row fails the load."""
     violations = violating_rows(check_constraints(contents, CONSTRAINTS))
@@ -100,7 +120,12 @@ def _control_values(contents: dict[str, DataFrame]) -> DataFrame:
 
 
 def _merge_dimensions(
-    tables: dict[str, StoredTable], raw: dict[str, DataFrame], listings: DataFrame, load: Load
+    tables: dict[str, StoredTable],
+    raw: dict[str, DataFrame],
+    price_digest: DataFrame,
+    trade_digest: DataFrame,
+    listings: DataFrame,
+    load: Load,
 ) -> None:
     def merge_users_then_accounts() -> None:
         dimensions.merge_users(tables["dim_user"], raw["raw_users"])
@@ -111,33 +136,30 @@ def _merge_dimensions(
     run_together(
         listings.sparkSession,
         merge_users_then_accounts,
-        lambda: dimensions.merge_dates(tables["dim_date"], raw["raw_prices"], raw["raw_trades"]),
-        lambda: dimensions.merge_securities(tables["dim_security"], raw["raw_prices"], listings, load),
-        lambda: tables["dropped_rows"].overwrite(_unusable_rows(raw)),
+        lambda: dimensions.merge_dates(tables["dim_date"], price_digest, trade_digest),
+        lambda: dimensions.merge_securities(tables["dim_security"], price_digest, listings, load),
+        lambda: tables["dropped_rows"].overwrite(_unusable_rows(raw, price_digest)),
     )
 
 
-def _unusable_rows(raw: dict[str, DataFrame]) -> DataFrame:
-    """The price, user and account rows that no table can take, each as JSON with the reason."""
-    reasons = {
+def _if_unusable(name: str) -> Column:
+    """A price, user or account row that no table can take, as JSON with the reason; null for any other."""
+    reason = {
         "raw_prices": facts.price_drop_reason(),
         "raw_users": F.when(F.col("user_id").isNull(), "missing_user_id"),
         "raw_accounts": F.when(F.col("account_id").isNull(), "missing_account_id"),
-    }
-    return stack(
-        raw[name]
-        .where(present(reason))
-        .select(
-            F.lit(name).alias("source_table"),
-            "_seq",
-            reason.alias("drop_reason"),
-            F.to_json(F.struct("*")).alias("raw_row"),
-        )
-        for name, reason in reasons.items()
-    )
+    }[name]
+    row = record(source_table=F.lit(name), _seq="_seq", drop_reason=reason, raw_row=F.to_json(F.struct("*")))
+    return F.when(present(reason), row)
+
+
+def _unusable_rows(raw: dict[str, DataFrame], price_digest: DataFrame) -> DataFrame:
+    """The price, user and account rows that no table can take."""
+    others = [raw[name].select(_if_unusable(name).alias("dropped")) for name in ("raw_users", "raw_accounts")]
+    return stack(map(_dropped, [price_digest, *others]))
 
 
-def _rebuild_facts(tables: dict[str, StoredTable], raw: dict[str, DataFrame]) -> None:
+def _rebuild_facts(tables: dict[str, StoredTable], raw: dict[str, DataFrame], trades_without_id: DataFrame) -> None:
     securities = tables["dim_security"].read().select("ticker", "security_key")
     accounts = tables["dim_account"].read().select("account_id", "account_key", "user_key")
     prices = facts.daily_price_facts(raw["raw_prices"])
@@ -148,7 +170,7 @@ def _rebuild_facts(tables: dict[str, StoredTable], raw: dict[str, DataFrame]) ->
         securities.sparkSession,
         lambda: tables["fct_daily_prices"].overwrite(linked_prices),
         lambda: facts.write_trade_facts(
-            tables["fct_trades"], tables["dropped_trades"], raw["raw_trades"], resolved, trade_keys
+            tables["fct_trades"], tables["dropped_trades"], trades_without_id, resolved, trade_keys
         ),
     )
 

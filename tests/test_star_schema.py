@@ -1,4 +1,4 @@
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
@@ -8,7 +8,7 @@ from tallyhouse.plans import star
 from tallyhouse.plans.star.load import MODEL, load_star_schema
 from tallyhouse.sources.raw import SourceError
 from tallyhouse.sources.stored import StoredTable
-from tests.support import crash_on_publishing, land, records, stored, tuples
+from tests.support import crash_on_publishing, land, records, rows_read_by, stored, tuples
 
 EARLY, LATE, CUTOFF = "2026-01-01", "2026-05-01", datetime(2026, 4, 1)
 
@@ -106,3 +106,31 @@ def test_nothing_is_published_if_a_key_breaks(spark, brokerage, output):
 def test_a_missing_source_is_named(spark, inbox, output):
     with pytest.raises(SourceError, match="cannot read raw_trades"):
         load_star_schema(spark, inbox, output)
+
+
+def test_dropped_rows_keep_their_copies_and_still_give_dates_and_tickers(spark, brokerage, output):
+    prices = [("ccc", "2026-02-02", -0.0, 50), (None, None, None, 51)]
+    land(brokerage, "raw_prices", records("ticker price_date open_price _seq", *prices * 2))
+    land(brokerage, "raw_trades", records("ticker trade_date _seq", *[("aaa", "2026-02-03", 50), (None, None, 51)] * 2))
+    report = star.star_schema_load(spark, brokerage, output, [None])
+    dropped = stored(spark, output, "dropped_rows").where("_seq >= 50")
+    assert tuples(dropped, "_seq", "drop_reason") == [(50, "no_finite_close")] * 2 + [(51, "missing_ticker")] * 2
+    assert '"ticker":"ccc","price_date":"2026-02-02","open_price":-0.0' in tuples(dropped, "_seq", "raw_row")[0][1]
+    without_id = stored(spark, output, "dropped_trades").where("drop_reason = 'missing_trade_id'")
+    assert tuples(without_id, "_seq", "ticker") == [(9, "AAA"), (50, "aaa"), (50, "aaa"), (51, None), (51, None)]
+    counts = [5, 3, 2, 2, 2, 4, 2]
+    assert tuples(report, "table_name", "first_rows", "final_rows") == sorted(zip(MODEL, counts, counts, strict=True))
+
+
+@pytest.mark.parametrize("feed", ["raw_prices", "raw_trades"])
+def test_a_load_reads_a_large_feed_twice_and_its_fact_three_times(spark, brokerage, output, feed):
+    size = 5000
+    days = [date(2020, 1, 1) + timedelta(number % 50) for number in range(size)]
+    rows = [
+        {"ticker": f"T{number // 50}", "price_date": day, "close_price": 1.0}
+        if feed == "raw_prices"
+        else {"trade_id": 100 + number, "account_id": 10, "ticker": "AAA", "trade_date": day}
+        for number, day in enumerate(days)
+    ]
+    land(brokerage, feed, rows)
+    assert rows_read_by(spark, lambda: load_star_schema(spark, brokerage, output, CUTOFF)) // size == 5
